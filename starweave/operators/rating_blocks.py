@@ -1,0 +1,175 @@
+"""Ratings cut into blocks by user, for the iterative trainers.
+
+A user's ratings lie in one block, so their parameters, which are most of any model, stay there.
+Only a user who would unbalance a block is split over several; like every movie, such a user is
+then shared, and their sums are added up across blocks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from math import ceil
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starweave.functions.arrays import sum_by, to_table
+from starweave.functions.draws import random_bucket
+from starweave.operators.blocks import Block, Blocks, State, Step, Sums, block_count, fused
+from starweave.sources.storage import materialize
+
+# A block is made smaller until one number per row and factor stays within this many values ...
+MAX_BLOCK_VALUES = 64_000_000
+# ... and idle cores get blocks of their own only while these keep this many rows.
+MIN_BLOCK_ROWS = 16_000
+# A user is split if they would fill more than one such part of a block.
+BLOCK_PARTS = 4
+
+_COLUMNS = ("row_id", "user_id", "movie_id", "rating")
+
+
+class RatingBlocks(Blocks):
+    """Training ratings in blocks, together with `held_out` ratings on which to follow the error.
+
+    A block has the array `rating`, the slices `train` and `held` of its rows, and the axes "user"
+    and "movie". `extend` may add more from the table's `extra_columns`. `width` is the number of
+    values that the trainer needs per rating, and `bytes_per_movie` the size of a movie's sums.
+    """
+
+    def __init__(
+        self,
+        training: DataFrame,
+        held_out: DataFrame | None = None,
+        *,
+        width: int,
+        bytes_per_movie: int,
+        extra_columns: tuple[str, ...] = (),
+        extend: Callable[[Block, pa.Table], None] | None = None,
+    ):
+        rows = training.select(*_COLUMNS, *extra_columns, F.lit(False).alias("held"))
+        if held_out is not None:
+            rows = rows.union(held_out.select(*_COLUMNS, *extra_columns, F.lit(True)))
+        n_rows, n_movies, self.mean = rows.selectExpr(
+            "count(*)", "approx_count_distinct(movie_id)", "avg(rating) FILTER (WHERE NOT held)"
+        ).first()
+        count = block_count(rows, n_rows, MAX_BLOCK_VALUES // width, MIN_BLOCK_ROWS)
+
+        # No more than BLOCK_PARTS users per block can be this large, which bounds the broadcast.
+        piece_rows = max(ceil(n_rows / (count * BLOCK_PARTS)), 1)
+        pieces = F.least(F.ceil(F.count("*") / piece_rows), F.lit(count)).alias("pieces")
+        split = materialize(rows.groupBy("user_id").agg(pieces).filter("pieces > 1"))
+        self.has_split_users = not split.isEmpty()
+        piece = random_bucket(F.coalesce("pieces", F.lit(1)), 1, "row_id")
+        placed = rows.join(F.broadcast(split), "user_id", "left").select(
+            *rows.columns,
+            F.isnotnull("pieces").alias("is_split"),
+            ((random_bucket(count, 0, "user_id") + piece) % count).alias("block"),
+        )
+        sums_bytes = min(n_rows, n_movies * count) * bytes_per_movie
+        super().__init__(placed, count, _preparing(extend), sums_bytes)
+
+    def via_users(self, *steps: Step) -> list[Step]:
+        """Steps that pass on sums by user only: a single step, unless some user is split."""
+        return list(steps) if self.has_split_users else [fused(*steps)]
+
+    def parameters(
+        self, axis: str, columns: Callable[[Block, State], dict[str, np.ndarray]], schema: str
+    ) -> DataFrame:
+        """One row per key of `axis` with training ratings: the key and the given `columns`."""
+        keys = {"user_day": ["user_id", "day_no"], "bin": ["time_bin"]}.get(axis, [f"{axis}_id"])
+
+        def unpack(block: Block, state: State) -> pa.Table:
+            seen = state.counts[axis] > 0
+            values = dict(zip(keys, block.axes[axis].key_values, strict=True)) | columns(block, state)
+            return to_table(**{name: column[seen] for name, column in values.items()})
+
+        is_shared = self.has_split_users or not axis.startswith("user")
+        keyed_schema = ", ".join([*(f"{key} bigint" for key in keys), schema])
+        return self.table(unpack, keyed_schema, keys if is_shared else ())
+
+
+def make_axis(ids: np.ndarray, is_shared: np.ndarray | None = None) -> SimpleNamespace:
+    """The axis of a column of ids: its distinct `ids`, its `size` and each row's `index` in it.
+
+    `is_shared` tells per row whether other blocks may hold its id; by default they all may.
+    """
+    distinct, first_row, index = np.unique(ids, return_index=True, return_inverse=True)
+    shared = np.arange(len(distinct)) if is_shared is None else np.flatnonzero(is_shared[first_row])
+    distinct = distinct.astype(np.int64)
+    return SimpleNamespace(
+        ids=distinct,
+        key_values=[distinct],
+        size=len(distinct),
+        index=index.astype(np.int32),
+        shared=shared,
+        shared_ids=distinct[shared],
+    )
+
+
+def training_index(block: Block, axis: str) -> np.ndarray:
+    """The index in `axis` of each training row."""
+    return block.axes[axis].index[block.train]
+
+
+def training_sums(block: Block, axis: str, values: np.ndarray) -> np.ndarray:
+    """Per key of `axis`, the sum of `values` over its training rows in this block."""
+    return sum_by(training_index(block, axis), values, block.axes[axis].size)
+
+
+def block_shares(block: Block, state: State, axis: str) -> np.ndarray:
+    """This block's share of each key's ratings: weights under which every key counts once."""
+    return training_sums(block, axis, np.ones(block.train.stop)) / state.counts[axis].clip(min=1)
+
+
+def count_ratings(block: Block, state: State, totals: Sums) -> Sums:
+    """The first step of every trainer; `note_counts` must follow it."""
+    ones = np.ones(block.train.stop)
+    return {axis: training_sums(block, axis, ones) for axis in block.axes}
+
+
+def note_counts(block: Block, state: State, totals: Sums) -> Sums:
+    """Keep each key's number of training ratings, over all blocks, in `state.counts`."""
+    state.counts = {axis: totals.pop(axis) for axis in block.axes}
+    return totals
+
+
+def error_sums(**errors: np.ndarray) -> Sums:
+    """Sums from which `error_figures` gets the RMSE of each named set of errors."""
+    return {
+        f"error.{name}": np.array([[len(values), np.square(values, dtype=np.float64).sum()]])
+        for name, values in errors.items()
+    }
+
+
+def error_figures(totals: Sums) -> dict[str, float]:
+    """`<name>_rmse` and `<name>_rows` from the totals of `error_sums`, for the sets with rows."""
+    figures = {}
+    for key, sums in totals.items():
+        kind, _, name = key.partition(".")
+        if kind == "error" and sums[0, 0]:
+            rows, squares = sums[0].tolist()
+            figures |= {f"{name}_rmse": (squares / rows) ** 0.5, f"{name}_rows": int(rows)}
+    return figures
+
+
+def _preparing(extend: Callable[[Block, pa.Table], None] | None) -> Callable[[pa.Table], Block]:
+    def prepare(rows: pa.Table) -> Block:
+        rows = rows.sort_by([(name, "ascending") for name in ("held", "user_id", "row_id")])
+        n_train = int((~rows["held"].to_numpy()).sum())
+        block = Block(
+            rating=rows["rating"].to_numpy().astype(np.float32),
+            train=slice(0, n_train),
+            held=slice(n_train, rows.num_rows),
+            axes={
+                "user": make_axis(rows["user_id"].to_numpy(), rows["is_split"].to_numpy()),
+                "movie": make_axis(rows["movie_id"].to_numpy()),
+            },
+        )
+        if extend:
+            extend(block, rows)
+        return block
+
+    return prepare
