@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,6 +33,10 @@ from starweave.operators.rating_blocks import (
 
 Values = dict[str, np.ndarray]
 
+MIN_BATCHES = 16
+MAX_BATCH_ROWS = 2000
+
+_NUMBER_COLUMNS = {"bias", "weight", "drift", "mean_day"}
 _CURVATURE_ROWS = 256
 _TINY = 1e-30
 
@@ -63,10 +68,14 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True, kw_only=True)
 class Descent(ABC):
-    """The schedule and the steps of the descent. A subclass supplies the model."""
+    """The schedule and the steps of the descent. A subclass supplies the model.
+
+    Without `batch_rows`, mini-batches are small enough to follow descent rating by rating. Rates
+    are multiplied by `decay` after each epoch.
+    """
 
     epochs: int = 20
-    batch_rows: int = 2000
+    batch_rows: int | None = None
     decay: float = 1.0
     track_training_error: bool = False
     seed: int = 0
@@ -171,8 +180,9 @@ class Descent(ABC):
 
         random = np.random.default_rng([self.seed, state.epoch, block.number])
         shuffled = random.permutation(block.train.stop)
-        for start in range(0, len(shuffled), self.batch_rows):
-            self._step(block, state, shuffled[start : start + self.batch_rows], pulls or {})
+        size = self.batch_rows or min(len(shuffled) // MIN_BATCHES + 1, MAX_BATCH_ROWS)
+        for start in range(0, len(shuffled), size):
+            self._step(block, state, shuffled[start : start + size], pulls or {})
 
         sums = {}
         for name, rows in shared.items():
@@ -227,12 +237,25 @@ class Descent(ABC):
     def _errors(self, block: Block, state: State, part: slice) -> np.ndarray:
         rows = np.arange(part.start, part.stop)
         errors = block.rating[part] - state.mean
-        for start in range(0, len(rows), self.batch_rows):
-            batch = slice(start, start + self.batch_rows)
+        for start in range(0, len(rows), MAX_BATCH_ROWS):
+            batch = slice(start, start + MAX_BATCH_ROWS)
             errors[batch] -= self.forward(self.gather(block, state, rows[batch]))[0]
         return errors
 
 
+def value_table(blocks: RatingBlocks, axis: str, names: Sequence[str]) -> DataFrame:
+    """Trained values as a table, in which "user_bias" is the column `bias`, and so on."""
+    titles = {name: name.partition("_")[2] for name in names}
+
+    def columns(block: Block, state: State) -> Values:
+        values = {title: state.values[name] for name, title in titles.items()}
+        numbers = values.keys() & _NUMBER_COLUMNS
+        return values | {title: values[title][:, 0].astype(np.float64) for title in numbers}
+
+    types = {t: "double" if t in _NUMBER_COLUMNS else "array<float>" for t in titles.values()}
+    return blocks.parameters(axis, columns, ", ".join(map(" ".join, types.items())))
+
+
 def reach(strain: np.ndarray) -> np.ndarray:
     """The share of the way to its optimum that a parameter moves under a given strain."""
     return -np.expm1(-strain)

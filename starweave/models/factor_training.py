@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starweave.domain import DRIFT_EXPONENT, LAST_DAY, N_BINS
+from starweave.domain import DRIFT_EXPONENT, N_BINS
 from starweave.functions.arrays import row_dots
 from starweave.functions.timeline import half_open_bin
-from starweave.models.descent import Descent, Learning, Term, Values, reach
+from starweave.models.descent import Descent, Learning, Term, Values, reach, value_table
 from starweave.models.factors import FactorModel
 from starweave.operators.blocks import Block, State, Sums
 from starweave.operators.rating_blocks import (
@@ -20,6 +22,7 @@ from starweave.operators.rating_blocks import (
     training_index,
     training_sums,
 )
+from starweave.sources.storage import materialize
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -58,8 +61,11 @@ class FactorTrainer(Descent):
             held_out = held_out and held_out.withColumn("time_bin", half_open_bin())
         with self.blocks(training, held_out, *columns) as blocks:
             history = self.train(blocks)
-            tables = [self._table(blocks, axis, names) for axis, names in self.saved().items()]
-        return FactorModel(blocks.mean, self.rank, *tables, clipped=self.clipped, history=history)
+            tables = {axis: value_table(blocks, axis, names) for axis, names in self.saved().items()}
+        if self.day_bias:
+            tables["movie"] = _with_bin_biases(tables["movie"], tables["movie_bin"])
+        users, movies, days = (tables.get(axis) for axis in ("user", "movie", "user_day"))
+        return FactorModel(blocks.mean, self.rank, users, movies, days, self.clipped, history=history)
 
     def terms(self) -> dict[str, Term]:
         terms = {
@@ -76,12 +82,12 @@ class FactorTrainer(Descent):
         return {name: term for name, term in terms.items() if term.learning}
 
     def saved(self) -> dict[str, list[str]]:
-        """Per table of the model, the values that become its columns."""
-        axes = ("user", "movie", "user_day") if self.day_bias else ("user", "movie")
-        saved = {a: [name for name, term in self.terms().items() if term.axis == a] for a in axes}
+        """Per axis, the values that go into the model."""
+        saved = defaultdict(list)
+        for name, term in self.terms().items():
+            saved[term.axis].append(name)
         if self.day_bias:
             saved["user"].append("user_mean_day")
-            saved["movie"].append("movie_bin_biases")
         return saved
 
     def forward(self, values: Values) -> tuple[np.ndarray, Values]:
@@ -115,8 +121,8 @@ class FactorTrainer(Descent):
         super().extend(block, rows)
         if self.day_bias:
             block.day = rows["day_no"].to_numpy().astype(np.int16)
-            block.axes["user_day"] = _period_axis(block.axes["user"], block.day)
-            block.axes["movie_bin"] = _period_axis(block.axes["movie"], rows["time_bin"].to_numpy())
+            block.axes["user_day"] = make_axis(rows, "user_day")
+            block.axes["movie_bin"] = make_axis(rows, "movie_bin")
 
     def count(self, block: Block, state: State, totals: Sums) -> Sums:
         sums = super().count(block, state, totals)
@@ -130,25 +136,6 @@ class FactorTrainer(Descent):
             mean_days = totals["user.days"] / state.counts["user"].clip(min=1)
             state.values["user_mean_day"] = mean_days[:, None]
 
-    def _table(self, blocks: RatingBlocks, axis: str, names: list[str]) -> DataFrame:
-        titles = {name: name.partition("_")[2] for name in names}
-        numbers = {"bias", "drift", "mean_day"}
-
-        def columns(block: Block, state: State) -> dict[str, np.ndarray]:
-            values = state.values
-            if "movie_bin_biases" in titles:
-                cells = block.axes["movie_bin"]
-                grid = np.zeros((block.axes["movie"].size, N_BINS), np.float32)
-                grid[cells.owner, cells.key_values[1]] = values["bin_bias"][:, 0]
-                values["movie_bin_biases"] = grid
-            return {
-                title: values[name][:, 0].astype(np.float64) if title in numbers else values[name]
-                for name, title in titles.items()
-            }
-
-        types = (f"{t} {'double' if t in numbers else 'array<float>'}" for t in titles.values())
-        return blocks.parameters(axis, columns, ", ".join(types))
-
 
 @dataclass(frozen=True, kw_only=True)
 class ImplicitFactorTrainer(FactorTrainer):
@@ -235,18 +222,10 @@ def _norms(state: State) -> np.ndarray:
     return (state.counts["user"].clip(min=1) ** -0.5).astype(np.float32)[:, None]
 
 
-def _period_axis(owners, period: np.ndarray):
-    """The axis of (user, day) or (movie, bin) cells; a cell is shared if its owner is."""
-    stride = LAST_DAY + 2
-    axis = make_axis(owners.index.astype(np.int64) * stride + period)
-    axis.owner, periods = np.divmod(axis.ids, stride)
-    axis.key_values = [owners.ids[axis.owner], periods]
-    # Across blocks a cell goes by its owner's id. The odd stride keeps wrapped ids well apart.
-    axis.ids = owners.ids[axis.owner] * stride + periods
-    shared = np.flatnonzero(np.isin(axis.owner, owners.shared))
-    axis.shared = shared[np.argsort(axis.ids[shared])]
-    axis.shared_ids = axis.ids[axis.shared]
-    return axis
+def _with_bin_biases(movies: DataFrame, cells: DataFrame) -> DataFrame:
+    slots = ", ".join(f"sum(IF(time_bin = {number}, bias, 0D))" for number in range(N_BINS))
+    grids = cells.groupBy("movie_id").agg(F.expr(f"array({slots}) AS bin_biases"))
+    return materialize(movies.join(grids, "movie_id"))
 
 
 def uniform_trainer(rank: int, learning: Learning, **settings: object) -> FactorTrainer:
@@ -280,6 +259,7 @@ SVDPP = ImplicitFactorTrainer(
 MINIBATCH_SVDPP = ImplicitFactorTrainer(
     rank=100,
     epochs=20,
+    batch_rows=1000,
     track_training_error=True,
     user_bias=Learning(0.005, 0.02),
     movie_bias=Learning(0.005, 0.02),

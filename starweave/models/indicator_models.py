@@ -18,11 +18,11 @@ from starweave.functions.arrays import row_dots
 from starweave.functions.timeline import closed_bin
 from starweave.functions.vectors import dot
 from starweave.models.base import RatingModel, attach
-from starweave.models.descent import Descent, Learning, Term, Values
+from starweave.models.descent import Descent, Learning, Term, Values, value_table
 from starweave.operators.blocks import Block, State, Sums
-from starweave.operators.rating_blocks import RatingBlocks, make_axis
+from starweave.operators.rating_blocks import AXIS_KEYS, make_axis
 
-INDICATORS = {"user": "user_id", "movie": "movie_id", "bin": "time_bin"}
+INDICATORS = ("user", "movie", "bin")
 
 
 @dataclass
@@ -38,8 +38,8 @@ class FactorizationMachine(RatingModel):
     def predict(self, rows: DataFrame) -> DataFrame:
         """The intercept, the three weights and the three pairwise products; unseen ones add 0."""
         joined = rows.withColumn("time_bin", closed_bin())
-        for (name, key), table in zip(INDICATORS.items(), (self.users, self.movies, self.bins), strict=True):
-            joined = attach(joined, table, [key], name)
+        for name, table in zip(INDICATORS, (self.users, self.movies, self.bins), strict=True):
+            joined = attach(joined, table, AXIS_KEYS[name], name)
         weights = [F.coalesce(f"{name}_weight", F.lit(0.0)) for name in INDICATORS]
         pairs = [dot(f"{a}_factors", f"{b}_factors", self.rank) for a, b in combinations(INDICATORS, 2)]
         pred = sum(weights + pairs, F.lit(self.intercept).cast("double"))
@@ -64,7 +64,7 @@ class FactorizationMachineTrainer(Descent):
         held_out = held_out and held_out.withColumn("time_bin", closed_bin())
         with self.blocks(training, held_out, "time_bin") as blocks:
             history = self.train(blocks)
-            tables = [self._table(blocks, axis) for axis in INDICATORS]
+            tables = [value_table(blocks, a, [f"{a}_weight", f"{a}_factors"]) for a in INDICATORS]
         return FactorizationMachine(blocks.mean, self.rank, *tables, history=history)
 
     def terms(self) -> dict[str, Term]:
@@ -87,14 +87,7 @@ class FactorizationMachineTrainer(Descent):
 
     def extend(self, block: Block, rows: pa.Table) -> None:
         super().extend(block, rows)
-        block.axes["bin"] = make_axis(rows["time_bin"].to_numpy())
-
-    def _table(self, blocks: RatingBlocks, axis: str) -> DataFrame:
-        def columns(block: Block, state: State) -> dict[str, np.ndarray]:
-            weights = state.values[f"{axis}_weight"][:, 0]
-            return {"weight": weights.astype(np.float64), "factors": state.values[f"{axis}_factors"]}
-
-        return blocks.parameters(axis, columns, "weight double, factors array<float>")
+        block.axes["bin"] = make_axis(rows, "bin")
 
 
 @dataclass
@@ -133,7 +126,7 @@ class OneHotNetworkTrainer(Descent):
         with self.blocks(training, held_out) as blocks:
             history = self.train(blocks)
             dense = getattr(blocks.progress(), "dense", ([], [], None))
-            users, movies = (self._table(blocks, axis) for axis in ("user", "movie"))
+            users, movies = (value_table(blocks, a, [f"{a}_weights"]) for a in ("user", "movie"))
         return OneHotNetwork(*dense, users, movies, history=history)
 
     def terms(self) -> dict[str, Term]:
@@ -156,7 +149,7 @@ class OneHotNetworkTrainer(Descent):
 
     def extend(self, block: Block, rows: pa.Table) -> None:
         super().extend(block, rows)
-        block.axes["dense"] = make_axis(np.zeros(rows.num_rows, np.int64))
+        block.axes["dense"] = make_axis(rows, "dense")
 
     def merge(self, block: Block, state: State, totals: Sums) -> None:
         super().merge(block, state, totals)
@@ -164,9 +157,3 @@ class OneHotNetworkTrainer(Descent):
             state.values[name][0].tolist() for name in ("hidden_biases", "output_weights", "output_bias")
         )
         state.progress.dense = (biases, weights, state.mean + offset)
-
-    def _table(self, blocks: RatingBlocks, axis: str) -> DataFrame:
-        def columns(block: Block, state: State) -> dict[str, np.ndarray]:
-            return {"weights": state.values[f"{axis}_weights"]}
-
-        return blocks.parameters(axis, columns, "weights array<float>")

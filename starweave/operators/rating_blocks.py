@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.domain import LAST_DAY
 from starweave.functions.arrays import sum_by, to_table
 from starweave.functions.draws import random_bucket
 from starweave.operators.blocks import Block, Blocks, State, Step, Sums, block_count, fused
@@ -28,6 +29,18 @@ MIN_BLOCK_ROWS = 16_000
 # A user is split if they would fill more than one such part of a block.
 BLOCK_PARTS = 4
 
+# The kinds of key that parameters can have. "dense" has a single key, which all ratings share.
+AXIS_KEYS = {
+    "user": ["user_id"],
+    "movie": ["movie_id"],
+    "user_day": ["user_id", "day_no"],
+    "movie_bin": ["movie_id", "time_bin"],
+    "bin": ["time_bin"],
+    "dense": [],
+}
+
+# Makes one id of a key and a day or bin. It is odd, so that even ids that wrap around stay apart.
+_PERIOD_STRIDE = 2 * LAST_DAY + 1
 _COLUMNS = ("row_id", "user_id", "movie_id", "rating")
 
 
@@ -79,33 +92,33 @@ class RatingBlocks(Blocks):
         self, axis: str, columns: Callable[[Block, State], dict[str, np.ndarray]], schema: str
     ) -> DataFrame:
         """One row per key of `axis` with training ratings: the key and the given `columns`."""
-        keys = {"user_day": ["user_id", "day_no"], "bin": ["time_bin"]}.get(axis, [f"{axis}_id"])
+        keys = AXIS_KEYS[axis]
 
         def unpack(block: Block, state: State) -> pa.Table:
             seen = state.counts[axis] > 0
-            values = dict(zip(keys, block.axes[axis].key_values, strict=True)) | columns(block, state)
+            values = block.axes[axis].keys | columns(block, state)
             return to_table(**{name: column[seen] for name, column in values.items()})
 
-        is_shared = self.has_split_users or not axis.startswith("user")
+        is_shared = self.has_split_users or "user_id" not in keys
         keyed_schema = ", ".join([*(f"{key} bigint" for key in keys), schema])
         return self.table(unpack, keyed_schema, keys if is_shared else ())
 
 
-def make_axis(ids: np.ndarray, is_shared: np.ndarray | None = None) -> SimpleNamespace:
-    """The axis of a column of ids: its distinct `ids`, its `size` and each row's `index` in it.
-
-    `is_shared` tells per row whether other blocks may hold its id; by default they all may.
-    """
-    distinct, first_row, index = np.unique(ids, return_index=True, return_inverse=True)
-    shared = np.arange(len(distinct)) if is_shared is None else np.flatnonzero(is_shared[first_row])
-    distinct = distinct.astype(np.int64)
+def make_axis(rows: pa.Table, name: str) -> SimpleNamespace:
+    """One of `AXIS_KEYS` in a block: its `size` distinct `keys`, and each row's `index` in them."""
+    columns = {key: rows[key].to_numpy().astype(np.int64) for key in AXIS_KEYS[name]}
+    row_ids = np.zeros(rows.num_rows, np.int64)
+    for column in columns.values():
+        row_ids = row_ids * _PERIOD_STRIDE + column
+    ids, first_row, index = np.unique(row_ids, return_index=True, return_inverse=True)
+    is_shared = rows["is_split"].to_numpy()[first_row] | ("user_id" not in columns)
     return SimpleNamespace(
-        ids=distinct,
-        key_values=[distinct],
-        size=len(distinct),
+        keys={key: column[first_row] for key, column in columns.items()},
+        ids=ids,
+        size=len(ids),
         index=index.astype(np.int32),
-        shared=shared,
-        shared_ids=distinct[shared],
+        shared=np.flatnonzero(is_shared),
+        shared_ids=ids[is_shared],
     )
 
 
@@ -163,10 +176,7 @@ def _preparing(extend: Callable[[Block, pa.Table], None] | None) -> Callable[[pa
             rating=rows["rating"].to_numpy().astype(np.float32),
             train=slice(0, n_train),
             held=slice(n_train, rows.num_rows),
-            axes={
-                "user": make_axis(rows["user_id"].to_numpy(), rows["is_split"].to_numpy()),
-                "movie": make_axis(rows["movie_id"].to_numpy()),
-            },
+            axes={name: make_axis(rows, name) for name in ("user", "movie")},
         )
         if extend:
             extend(block, rows)

@@ -143,8 +143,11 @@ def write_triple_files(
     *,
     expected: Iterable[str] = (),
 ) -> None:
-    """Write one headerless file `<set>.txt` of triples per set, from rows sorted by `order_by`."""
-    lines = rows.withColumns(
+    """Write one headerless file `<set>.txt` of triples per set; a null rating is written as 0.
+
+    The partitions of `rows` must be ranges of `order_by`.
+    """
+    lines = rows.fillna(0, "rating").withColumns(
         {"file_name": F.concat(set_name, F.lit(".txt")), "line": F.concat_ws(" ", *TRIPLE)}
     )
     write_line_files(lines, folder, order_by, in_order=True, expected=[f"{s}.txt" for s in expected])

@@ -1,0 +1,58 @@
+from collections import Counter
+from pathlib import Path
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from starweave.operators.blocks import fused
+from starweave.operators.rating_blocks import RatingBlocks, count_ratings, note_counts
+from starweave.operators.splits import rated_rows
+from starweave.sources.storage import shared_folder
+from tests.made_up import BUSY_USER
+
+
+@pytest.mark.parametrize("direct_bytes", [0, 10**9])
+def test_sums_are_added_up_across_blocks(odd_ratings, configure, direct_bytes):
+    configure({"spark.starweave.maxBlockRows": 70, "spark.starweave.directExchangeBytes": direct_bytes})
+    training = rated_rows(odd_ratings)
+    with RatingBlocks(training, rated_rows(odd_ratings, [4]), width=1, bytes_per_movie=8) as blocks:
+        blocks.run([count_ratings, note_counts])
+        for side in ("user", "movie"):
+            counts = blocks.parameters(side, lambda _, state, s=side: {"n": state.counts[s]}, "n double")
+            expected = Counter(key for (key,) in training.select(f"{side}_id").collect())
+            assert sorted(counts.collect()) == sorted(expected.items())
+
+
+def test_a_busy_user_is_split_and_the_others_are_not(spark, configure):
+    configure({"spark.starweave.maxBlockRows": 3000})
+    ratings = spark.range(30_000).selectExpr(
+        "id AS row_id", f"IF(id % 3 = 0, {BUSY_USER}, id DIV 20) AS user_id", "1L AS movie_id", "3 AS rating"
+    )
+    placed = RatingBlocks(ratings, width=1, bytes_per_movie=8).rows
+    assert placed.groupBy("block").count().agg(F.max("count")).first()[0] < 1.5 * 3000
+    spread = placed.groupBy("user_id").agg(F.count_distinct("block").alias("n")).filter("n > 1")
+    assert [row.user_id for row in spread.collect()] == [BUSY_USER]
+
+
+def test_steps_stop_when_done_and_survive_the_loss_of_the_cache(spark, odd_ratings):
+    def tick(block, state, totals):
+        state.progress.history.append(float(totals.get("rows", np.zeros(1))[0]))
+        state.progress.done = len(state.progress.history) == 5
+        return {"rows": np.array([len(block.rating)])}
+
+    training = rated_rows(odd_ratings)
+    with RatingBlocks(training, width=1, bytes_per_movie=8) as blocks:
+        blocks.run([tick, tick])
+        spark.catalog.clearCache()
+        blocks.run([tick, tick, fused(tick, tick), tick], until_done=True)
+        assert blocks.progress().history == [0] + [training.count()] * 4
+
+
+def test_training_leaves_no_scratch_files_and_no_changed_settings(spark, odd_ratings):
+    settings = spark.conf.getAll
+    with RatingBlocks(rated_rows(odd_ratings), width=1, bytes_per_movie=8) as blocks:
+        blocks.run([count_ratings])
+        assert list(Path(shared_folder(spark)).glob("starweave-scratch-*"))
+    assert not list(Path(shared_folder(spark)).glob("starweave-scratch-*"))
+    assert spark.conf.getAll == settings
