@@ -80,16 +80,3 @@ def sum_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     sums = np.zeros((size, values.shape[1]), values.dtype)
     sums[groups.keys] = groups.sum(values)
     return sums
-
-
-def take_top(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the columns and values of the `count` highest scores, ties to the lower column.
-
-    What is taken is set to minus infinity in `scores`, which also marks excluded cells.
-    """
-    rows = np.arange(len(scores))
-    columns, values = np.empty((len(rows), count), np.int64), np.empty((len(rows), count))
-    for place in range(count):
-        best = columns[:, place] = scores.argmax(axis=1)
-        values[:, place], scores[rows, best] = scores[rows, best], -np.inf
-    return columns, values

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from starweave.models.factors import FactorModel
-from starweave.operators.blocks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Block, State, Sums, fused
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     count_ratings,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.arrays import keyed_uniform, sum_by
 from starweave.models.base import RatingModel, attach
-from starweave.operators.blocks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Block, State, Sums, fused
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     count_ratings,

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starweave.functions.arrays import Groups, keyed_uniform, row_dots
-from starweave.operators.blocks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Block, State, Sums, fused
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     count_ratings,
@@ -34,7 +34,7 @@ from starweave.operators.rating_blocks import (
 Values = dict[str, np.ndarray]
 
 MIN_BATCHES = 16
-MAX_BATCH_ROWS = 2000
+MAX_BATCH_ROWS = 4000
 
 _NUMBER_COLUMNS = {"bias", "weight", "drift", "mean_day"}
 _CURVATURE_ROWS = 256

@@ -15,7 +15,7 @@ from starweave.functions.arrays import row_dots
 from starweave.functions.timeline import half_open_bin
 from starweave.models.descent import Descent, Learning, Term, Values, reach, value_table
 from starweave.models.factors import FactorModel
-from starweave.operators.blocks import Block, State, Sums
+from starweave.operators.block_tasks import Block, State, Sums
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     make_axis,
@@ -190,7 +190,11 @@ class ImplicitFactorTrainer(FactorTrainer):
         pull = np.zeros_like(state.values["user_factors"])
         sums = super().run_epoch(block, state, {"user_factors": pull})
         del state.values["user_implicit_sum"]
-        strain, user = state.strain["user_factors"], training_index(block, "user")
+        # A user's ratings strain the implicit sum as they do their factors, but their penalties don't.
+        alike = (term for term in self.terms().values() if term.family == ("user", self.rank > 1))
+        penalties = sum(self.rate(term, state) * term.learning.penalty for term in alike)
+        strain = (state.strain["user_factors"] - penalties * state.counts["user"]).clip(min=0)
+        user = training_index(block, "user")
         pull *= _norms(state)
         pull[block.axes["user"].shared] = strain[block.axes["user"].shared] = 0
         return sums | {
@@ -202,7 +206,7 @@ class ImplicitFactorTrainer(FactorTrainer):
         super().merge(block, state, totals)
         rate = self.rate(self.implicit_term(), state)
         shrinkage = self.factors.penalty * state.counts["movie"]
-        strain = np.maximum(totals["movie.implicit.strain"], rate * shrinkage).clip(min=1e-30)
+        strain = (totals["movie.implicit.strain"] + rate * shrinkage).clip(min=1e-30)
         damped = rate * reach(strain) / strain
         implicit = state.values["movie_implicit_factors"]
         implicit *= (1 - damped * shrinkage).astype(np.float32)[:, None]

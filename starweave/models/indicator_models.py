@@ -19,7 +19,7 @@ from starweave.functions.timeline import closed_bin
 from starweave.functions.vectors import dot
 from starweave.models.base import RatingModel, attach
 from starweave.models.descent import Descent, Learning, Term, Values, value_table
-from starweave.operators.blocks import Block, State, Sums
+from starweave.operators.block_tasks import Block, State, Sums
 from starweave.operators.rating_blocks import AXIS_KEYS, make_axis
 
 INDICATORS = ("user", "movie", "bin")

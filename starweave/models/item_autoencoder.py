@@ -20,7 +20,7 @@ from starweave.functions.ratings import from_unit, sigmoid
 from starweave.functions.vectors import dot
 from starweave.models.adam import adam_step
 from starweave.models.base import RatingModel, attach
-from starweave.operators.blocks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Block, State, Sums, fused
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     count_ratings,

@@ -17,7 +17,7 @@ from starweave.domain import MAX_RATING, MIN_RATING
 from starweave.functions.arrays import keyed_uniform, logistic, sum_by
 from starweave.functions.vectors import dot
 from starweave.models.base import RatingModel, attach
-from starweave.operators.blocks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Block, State, Sums, fused
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     block_shares,

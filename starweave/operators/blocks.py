@@ -3,65 +3,59 @@
 Every trainer repeats one pattern: work on the rows of a block, then add up some results by key
 over all blocks. As Spark operations, one such step is
 
-    cached blocks  cogroup  (state of each block + sums addressed to it)  ->  new state + new sums
+    cached blocks  cogroup  (state of each block + totals addressed to it)  ->  state + sums
+    sums  repartition by key  ->  totals
 
-The rows are shuffled once and stay cached; only parameters and sums move. A block sums its own
-rows first, so a key sends one row per block however many ratings it has. State is written to the
+The rows are shuffled at the start and stay cached; only parameters and sums move. A block sums its
+own rows first, so a key sends one row per block however many ratings it has. State is written to the
 shared checkpoint folder as the steps go, and a step's result depends on its input alone, so a lost
 executor costs at most the steps since the last write.
 """
 
 from __future__ import annotations
 
+import logging
 import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache, partial
 from itertools import batched
 from math import ceil
 from types import SimpleNamespace
-from typing import Any, Self
+from typing import Self
 
-import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
+from starweave.operators.block_tasks import (
+    OWN,
+    PROGRESS,
+    SCHEMA,
+    Block,
+    State,
+    Step,
+    add_up_bucket,
+    apply_step,
+    load_state,
+    pack_block,
+    unpack_state,
+)
+from starweave.operators.parallel import core_count, in_whole_waves
+from starweave.settings import DIRECT_EXCHANGE_BYTES, MAX_BLOCK_PARTITIONS, MAX_BLOCK_ROWS
 from starweave.sources.storage import Scratch, materialize
 
-# A block has its `number`, its rows as arrays, and `axes`: per kind of key, such as "movie", the
-# positions (`shared`) and sorted ids (`shared_ids`) of the keys that other blocks may hold too.
-Block = SimpleNamespace
-
-# A block's parameters. Its `progress` must be the same in all blocks, and is readable from outside.
-State = SimpleNamespace
-
-# Arrays to be added up over the blocks. One named "movie" or "movie.<anything>" has a row for every
-# key of that axis, or just for its shared keys. Any other array has the same shape in all blocks.
-Sums = dict[str, np.ndarray]
-
-# A step gets the totals of the sums that the previous step returned, and updates the state.
-Step = Callable[[Block, State, Sums], Sums]
-
-BLOCK_ROWS_SETTING = "spark.starweave.maxBlockRows"
-DEFAULT_MAX_BLOCK_ROWS = 1_000_000
+log = logging.getLogger(__name__)
 
-# While the sums of all blocks together stay this small, every block gets them all and adds them up
-# itself. Beyond that they are first added up by key, in a shuffle of their own.
-DIRECT_BYTES_SETTING = "spark.starweave.directExchangeBytes"
-DEFAULT_DIRECT_BYTES = 32 << 20
 MAX_DIRECT_BLOCKS = 64
-MAX_STEPS_PER_WRITE = 25
 
-_SCHEMA = "block int, sender int, part int, payload binary"
-_ARROW_SCHEMA = pa.schema(
-    {"block": pa.int32(), "sender": pa.int32(), "part": pa.int32(), "payload": pa.binary()}
-)
-_OWN, _PROGRESS = -1, -2
-_KINDS = {"own": f"sender = {_OWN}", "progress": f"sender = {_PROGRESS}", "sums": "sender >= 0"}
-_PART_BYTES = 1 << 20
-_OUTPUT_BATCH_ROWS = 4096
+# Steps with a direct exchange are chained into one Spark job, until there are this many of them or
+# a task has received this much.
+MAX_STEPS_PER_JOB = 25
+MAX_BYTES_PER_JOB = 256 << 20
 
+_KINDS = {"own": f"sender = {OWN}", "progress": f"sender = {PROGRESS}", "sums": "sender >= 0"}
 _LOOP_SETTINGS = {
-    # There is one partition per block, so there is nothing to re-plan between steps.
+    # The partitions follow from the blocks, so there is nothing to re-plan between steps.
     "spark.sql.adaptive.enabled": "false",
     # The shuffle files of a job are useless once its result is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -71,6 +65,7 @@ _LOOP_SETTINGS = {
 }
 _WRITE_OPTIONS = {
     "compression": "none",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.page.size.row.check.min": "1",
@@ -83,7 +78,8 @@ class Blocks:
     """A table in blocks, with a state per block. Use it as a context manager.
 
     `rows` has a column `block` in 0..`count` - 1, and `prepare` turns the rows of one block into
-    arrays. `sums_bytes` estimates the size of one step's sums over all blocks.
+    arrays. `sums_bytes` estimates the size of one step's sums over all blocks; while that is small,
+    every block gets them all and adds them up itself, which saves a stage per step.
     """
 
     def __init__(
@@ -92,24 +88,20 @@ class Blocks:
         self.rows = rows
         self.count = count
         self._prepare = prepare
-        self._spark = rows.sparkSession
-        limit = int(self._spark.conf.get(DIRECT_BYTES_SETTING, str(DEFAULT_DIRECT_BYTES)))
-        self._direct = count <= MAX_DIRECT_BLOCKS and sums_bytes < limit
-        affordable = 8 * limit // max(sums_bytes, 1)
-        self._steps_per_write = min(affordable, MAX_STEPS_PER_WRITE) if self._direct else 1
+        self._spark = spark = rows.sparkSession
+        self._partitions = min(count, MAX_BLOCK_PARTITIONS.get(spark))
+        self._direct = count <= MAX_DIRECT_BLOCKS and sums_bytes < DIRECT_EXCHANGE_BYTES.get(spark)
+        affordable = MAX_BYTES_PER_JOB // (sums_bytes + 1) + 1
+        self._steps_per_job = min(affordable, MAX_STEPS_PER_JOB) if self._direct else 1
+        self._state_path: str | None = None
+        self._n_logged = 0
 
     def __enter__(self) -> Self:
-        self._scratch = Scratch(self._spark)
-        self._loop = _loop_session(self._spark)
-        packed = self._by_block(self.rows).applyInArrow(_packing(self._prepare), _SCHEMA)
+        self._scratch, self._loop, prepare = Scratch(self._spark), _loop_session(self._spark), self._prepare
+        packed = self._by_block(self.rows).applyInArrow(lambda rows: pack_block(rows, prepare), SCHEMA)
         self._blocks_path = self._write(packed)
-        self._state_path: str | None = None
-        self._cached = (
-            _read(self._loop, self._blocks_path, "own")
-            .repartitionById(self.count, "block")
-            .sortWithinPartitions("block")
-            .persist()
-        )
+        placed = self._placed(_read(self._loop, self._blocks_path, "own"))
+        self._cached = placed.sortWithinPartitions("block").persist()
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -118,26 +110,28 @@ class Blocks:
 
     def start(self, rows: DataFrame, load: Callable[[Block, State, pa.Table], None]) -> None:
         """Begin with the state that `load` makes of each block's share of `rows`."""
-        blocks = self._by_block(_read(self._spark, self._blocks_path, "own"))
-        self._replace_state(blocks.cogroup(self._by_block(rows)).applyInArrow(_loading(load), _SCHEMA))
+        self._replace_state(self._with_blocks(rows, partial(load_state, load=load), SCHEMA))
 
     def run(self, steps: Iterable[Step], until_done: bool = False) -> None:
         """Apply the steps in turn; with `until_done`, only until one sets `progress.done`."""
-        blocks = self._cached.groupBy("block")
-        for some_steps in batched(steps, self._steps_per_write):
+        blocks, task_for = self._cached.groupBy("block"), cache(self._task)
+        for some_steps in batched(steps, self._steps_per_job):
             rows = self._inbox()
             for number, step in enumerate(some_steps, start=1):
-                task = _stepping(step, self.count, self._direct, number == len(some_steps))
-                rows = blocks.cogroup(self._by_block(rows)).applyInArrow(task, _SCHEMA)
+                task = task_for(step, tell_progress=number == len(some_steps))
+                rows = blocks.cogroup(self._by_block(rows)).applyInArrow(task, SCHEMA)
             self._replace_state(rows)
-            if until_done and self.progress().done:
+            if (until_done or log.isEnabledFor(logging.INFO)) and self.progress().done:
                 return
 
     def progress(self) -> SimpleNamespace:
-        """What the steps have noted in `state.progress`: a `history`, `done`, and more at will."""
-        notes = _read(self._loop, self._state_path, "progress")
-        row = notes.select("payload").first()
-        return pickle.loads(row.payload) if row else SimpleNamespace(history=[], done=True)
+        """What the steps have noted: `done`, more at will, and a `history`, whose news is logged."""
+        row = _read(self._loop, self._state_path, "progress").select("payload").first()
+        progress = pickle.loads(row.payload) if row else SimpleNamespace(history=[], done=True)
+        for record in progress.history[self._n_logged :]:
+            log.info("%s", record)
+        self._n_logged = len(progress.history)
+        return progress
 
     def table(
         self, unpack: Callable[[Block, State], pa.Table], schema: str, shared_key: Sequence[str] = ()
@@ -146,29 +140,48 @@ class Blocks:
 
         Rows that several blocks hold alike are kept once if `shared_key` identifies them.
         """
-        blocks, states = (
-            self._by_block(_read(self._spark, path, "own"))
-            for path in (self._blocks_path, self._state_path)
-        )
-        rows = blocks.cogroup(states).applyInArrow(_unpacking(unpack), schema)
+        states = _read(self._spark, self._state_path, "own")
+        rows = self._with_blocks(states, partial(unpack_state, unpack=unpack), schema)
         return materialize(rows.dropDuplicates(list(shared_key)) if shared_key else rows)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        # Hashing would leave some partitions empty and double others, unless each gets many blocks.
+        if self._partitions == self.count:
+            return rows.repartitionById(self.count, "block")
+        return rows.repartition(self._partitions, "block")
+
     def _by_block(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self.count, "block").groupBy("block")
+        return self._placed(rows).groupBy("block")
+
+    def _with_blocks(
+        self, rows: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        blocks = self._by_block(_read(self._spark, self._blocks_path, "own"))
+        return blocks.cogroup(self._by_block(rows)).applyInArrow(lambda a, b: task(a, b), schema)
+
+    def _task(self, step: Step, tell_progress: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        receivers = self.count if self._direct else self._partitions
+        settings = {"receivers": receivers, "direct": self._direct, "tell_progress": tell_progress}
+        # Serialising a trainer's code takes as long as a small stage, so a repeated step does it once.
+        code = cloudpickle.dumps(partial(apply_step, step=step, **settings))
+        return lambda packed, inbox: pickle.loads(code)(packed, inbox)
 
     def _inbox(self) -> DataFrame:
+        """What the next step gets besides the blocks."""
+        # Before the first step this is empty, but unlike a literal table it keeps its partitioning.
+        sums = _read(self._loop, self._state_path or self._blocks_path, "sums")
         if self._state_path is None:
-            return self._loop.createDataFrame(_ARROW_SCHEMA.empty_table())
-        sums = _read(self._loop, self._state_path, "sums")
+            return sums
         if not self._direct:
-            sums = self._by_block(sums).applyInArrow(_add_up, _SCHEMA)
+            buckets = sums.repartitionById(self._partitions, "block").sortWithinPartitions("sender")
+            sums = buckets.mapInArrow(add_up_bucket, SCHEMA)
         return _read(self._loop, self._state_path, "own").union(sums)
 
     def _write(self, rows: DataFrame) -> str:
         # A column per kind of row lets each reader skip the other kinds.
-        path = self._scratch.new_path()
         kinds = (f"IF({condition}, payload, NULL) AS {kind}" for kind, condition in _KINDS.items())
-        rows.selectExpr("block", "sender", "part", *kinds).write.options(**_WRITE_OPTIONS).parquet(path)
+        path, writer = self._scratch.new_path(), rows.selectExpr("block", "sender", "part", *kinds).write
+        writer.options(**_WRITE_OPTIONS).parquet(path)
         return path
 
     def _replace_state(self, rows: DataFrame) -> None:
@@ -177,23 +190,12 @@ class Blocks:
             self._scratch.discard(superseded)
 
 
-def block_count(rows: DataFrame, n_rows: int, max_rows: int, min_rows: int) -> int:
-    """Enough blocks to keep each within its bound, and more if there are cores for them."""
-    spark = rows.sparkSession
-    max_rows = min(max_rows, int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_MAX_BLOCK_ROWS))))
-    for_cores = min(ceil(n_rows / min_rows), spark.sparkContext.defaultParallelism)
-    return max(ceil(n_rows / max_rows), for_cores, 1)
-
-
-def fused(*steps: Step) -> Step:
-    """One step that does all of `steps`, for when the sums between them concern no other block."""
-
-    def step(block: Block, state: State, totals: Sums) -> Sums:
-        for part in steps:
-            totals = {} if state.progress.done else part(block, state, totals)
-        return totals
-
-    return step
+def block_count(spark: SparkSession, n_rows: int, max_rows: int, min_rows: int) -> int:
+    """Enough blocks for none to exceed `max_rows`, and more for idle cores, down to `min_rows`."""
+    needed = ceil(n_rows / min(max_rows, MAX_BLOCK_ROWS.get(spark)))
+    if needed > core_count(spark):
+        return in_whole_waves(spark, needed)
+    return max(needed, min(ceil(n_rows / min_rows), core_count(spark)), 2)
 
 
 def _loop_session(spark: SparkSession) -> SparkSession:
@@ -206,141 +208,5 @@ def _loop_session(spark: SparkSession) -> SparkSession:
 
 
 def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    stored = spark.read.schema(_SCHEMA.replace("payload", kind)).parquet(path)
+    stored = spark.read.schema(SCHEMA.replace("payload", kind)).parquet(path)
     return stored.filter(_KINDS[kind]).withColumnRenamed(kind, "payload")
-
-
-def _encode(parcels: Iterable[tuple[Sequence[int], int, Any]]) -> pa.Table:
-    """Rows for (receiving blocks, sender, value). Large values are cut into parts."""
-    rows = []
-    for receivers, sender, value in parcels:
-        whole = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
-        size = len(whole) if sender == _PROGRESS else _PART_BYTES
-        parts = [whole[start : start + size] for start in range(0, len(whole), size)]
-        rows += [(block, sender, *part) for block in receivers for part in enumerate(parts)]
-    return pa.table([list(column) for column in zip(*rows, strict=True)], _ARROW_SCHEMA)
-
-
-def _decode(rows: pa.Table) -> dict[int, Any]:
-    """The values by sender, in ascending order, so that sums do not depend on arrival order."""
-    parts = defaultdict(list)
-    for sender, _, payload in sorted(zip(*rows.drop_columns("block").to_pydict().values(), strict=True)):
-        parts[sender].append(payload)
-    return {sender: pickle.loads(b"".join(payloads)) for sender, payloads in parts.items()}
-
-
-def _new_state() -> State:
-    return State(progress=SimpleNamespace(history=[], done=False), awaited={})
-
-
-def _packing(prepare: Callable[[pa.Table], Block]):
-    def task(rows):
-        block = prepare(rows)
-        block.number = rows["block"][0].as_py()
-        return _encode([([block.number], _OWN, block)])
-
-    return task
-
-
-def _loading(load: Callable[[Block, State, pa.Table], None]):
-    def task(packed, rows):
-        if not packed.num_rows:
-            return packed
-        block, state = _decode(packed)[_OWN], _new_state()
-        load(block, state, rows)
-        return _encode([([block.number], _OWN, state)])
-
-    return task
-
-
-def _unpacking(unpack: Callable[[Block, State], pa.Table]):
-    def task(packed, states):
-        table = unpack(_decode(packed)[_OWN], _decode(states)[_OWN])
-        return pa.Table.from_batches(table.to_batches(_OUTPUT_BATCH_ROWS), table.schema)
-
-    return task
-
-
-def _stepping(step: Step, count: int, direct: bool, tell_progress: bool):
-    def task(packed, inbox):
-        if not packed.num_rows:
-            return packed
-        block, received = _decode(packed)[_OWN], _decode(inbox)
-        state = received.pop(_OWN, None) or _new_state()
-        totals = _complete(block, state, received.values())
-        message = _share(block, state, fused(step)(block, state, totals))
-
-        parcels = [([block.number], _OWN, state)]
-        if tell_progress:
-            parcels.append(([block.number], _PROGRESS, state.progress))
-        if direct:
-            parcels.append((range(count), block.number, message))
-        else:
-            parcels += [([to], block.number, part) for to, part in _by_bucket(message, count).items()]
-        return _encode(parcels)
-
-    return task
-
-
-def _shared_rows(block: Block, name: str, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows of a sum concern other blocks, and their ids."""
-    axis = block.axes.get(name.partition(".")[0])
-    if axis is None:
-        return np.arange(n_rows), np.arange(n_rows)
-    return np.arange(n_rows) if n_rows == len(axis.shared) else axis.shared, axis.shared_ids
-
-
-def _share(block: Block, state: State, sums: Sums) -> dict:
-    """Split sums into a message of (ids, values) and the rest, which waits in the state."""
-    message, state.awaited = {}, {}
-    for name, values in sums.items():
-        rows, ids = _shared_rows(block, name, len(values))
-        if len(rows) == len(values):
-            message[name], rest = (ids, values), None
-        else:
-            message[name], rest = (ids, values[rows]), values.copy()
-            rest[rows] = 0
-        state.awaited[name] = (values.shape, values.dtype, rest)
-    return message
-
-
-def _complete(block: Block, state: State, messages: Iterable[dict]) -> Sums:
-    """The totals of the awaited sums; ids that this block does not hold are passed over."""
-    totals = {}
-    for name, (shape, dtype, rest) in state.awaited.items():
-        totals[name] = np.zeros(shape, dtype) if rest is None else rest
-        rows, own_ids = _shared_rows(block, name, shape[0])
-        for ids, values in (message[name] for message in messages if name in message and len(rows)):
-            at = np.searchsorted(own_ids, ids).clip(max=len(rows) - 1)
-            held = own_ids[at] == ids
-            totals[name][rows[at[held]]] += values[held]
-    return totals
-
-
-def _by_bucket(message: dict, count: int) -> dict[int, dict]:
-    """Cut a message by a hash of its ids, such that equal ids of all blocks meet in one bucket."""
-    parts = defaultdict(dict)
-    for name, (ids, values) in message.items():
-        buckets = ((ids.astype(np.uint64) * 0x9E3779B97F4A7C15) >> 32) % count
-        order = np.argsort(buckets, kind="stable")
-        used, starts = np.unique(buckets[order], return_index=True)
-        for bucket, rows in zip(used.tolist(), np.split(order, starts)[1:], strict=True):
-            parts[bucket][name] = (ids[rows], values[rows])
-    return parts
-
-
-def _add_up(bucket):
-    """Answer every sender in a bucket with the totals for the ids that it sent."""
-    messages = _decode(bucket)
-    for name in {name for message in messages.values() for name in message}:
-        senders = [message for message in messages.values() if name in message]
-        all_ids = np.unique(np.concatenate([message[name][0] for message in senders]))
-        sample = senders[0][name][1]
-        totals = np.zeros((len(all_ids), *sample.shape[1:]), sample.dtype)
-        places = [np.searchsorted(all_ids, message[name][0]) for message in senders]
-        for message, at in zip(senders, places, strict=True):
-            totals[at] += message[name][1]
-        for message, at in zip(senders, places, strict=True):
-            message[name] = (all_ids[at], totals[at])
-    number = bucket["block"][0].as_py()
-    return _encode(([sender], number, message) for sender, message in messages.items())

@@ -14,13 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType, StructField
 
 from starweave.functions.draws import random_bucket
+from starweave.settings import BROADCAST_BYTES, ROWS_PER_SALT
 from starweave.sources.storage import materialize
 
-BROADCAST_BYTES_SETTING = "spark.starweave.broadcastBytes"
-ROWS_PER_SALT_SETTING = "spark.starweave.rowsPerSalt"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-DEFAULT_ROWS_PER_SALT = 100_000
-
 # A key that is not among this many busiest ones holds too small a share of the rows to matter.
 MAX_SALTED_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 32
@@ -51,7 +47,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table and tell whether it stays within `spark.starweave.broadcastBytes`."""
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])
     size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return size <= _setting(table.sparkSession, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+    return size <= BROADCAST_BYTES.get(table.sparkSession)
 
 
 def _field_bytes(column: StructField) -> str:
@@ -69,7 +65,7 @@ def _field_bytes(column: StructField) -> str:
 def _salted_join(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str
 ) -> DataFrame:
-    rows_per_salt = _setting(facts.sparkSession, ROWS_PER_SALT_SETTING, DEFAULT_ROWS_PER_SALT)
+    rows_per_salt = ROWS_PER_SALT.get(facts.sparkSession)
     busy = materialize(
         facts.groupBy(keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
@@ -85,7 +81,3 @@ def _salted_join(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _setting(spark: SparkSession, name: str, default: int) -> int:
-    return int(spark.conf.get(name, str(default)))

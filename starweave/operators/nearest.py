@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import ceil
+from collections.abc import Iterator, Sequence
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.arrays import take_top, to_matrix, to_table
+from starweave.functions.arrays import to_matrix, to_table
 from starweave.functions.draws import random_bucket
 from starweave.operators.ordering import first_rows, number_rows
-from starweave.operators.parallel import over_all_cores
+from starweave.operators.parallel import in_whole_waves, over_all_cores
 
 TILE_USERS = 50_000
 TILE_MOVIES = 20_000
 
 # Few enough users per matrix product that their scores stay in the processor's cache.
-_USERS_PER_PRODUCT = 32
+_USERS_PER_PRODUCT = 128
 _CURVE_BITS = 24
 _TOP_SCHEMA = "user_id bigint, place int, movie_id bigint, score double"
 
@@ -38,16 +38,15 @@ def top_movies(
     one tile and keeps only its best movies per user. Scores are rounded to six decimals, and ties
     go to the lower movie id.
     """
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    n_rows = max(ceil(users.count() / TILE_USERS), cores)
+    n_rows = in_whole_waves(users.sparkSession, users.count() / TILE_USERS)
     n_columns = max(ceil(movies.count() / tile_movies), 1)
     n_tiles = n_rows * n_columns
     row_start = random_bucket(n_rows, 0, "user_id") * n_columns
     column = random_bucket(n_columns, 0, "movie_id")
 
-    def placed(table: DataFrame, side: str, tiles) -> DataFrame:
-        is_user = F.lit(side == "user").alias("is_user")
-        return table.select(F.explode(tiles).alias("tile"), is_user, F.col(f"{side}_id").alias("id"), "factors")
+    def placed(table: DataFrame, side: str, tiles: Column) -> DataFrame:
+        tiled = table.withColumn("tile", F.explode(tiles))
+        return tiled.selectExpr("tile", f"{side == 'user'} AS is_user", f"{side}_id AS id", "factors")
 
     factors = placed(users, "user", F.sequence(row_start, row_start + (n_columns - 1))).union(
         placed(movies, "movie", F.sequence(column, F.lit(n_tiles - 1), F.lit(n_columns)))
@@ -68,22 +67,13 @@ def top_movies(
 def _best_in_tile(factors: pa.Table, excluded: pa.Table, rank: int, count: int) -> pa.Table:
     is_user, ids = factors["is_user"].to_numpy().astype(bool), factors["id"].to_numpy()
     vectors = to_matrix(factors["factors"], rank)
-    user_ids, users = ids[is_user], vectors[is_user]
-    movie_ids, movies = ids[~is_user], np.ascontiguousarray(vectors[~is_user].T)
+    user_ids, movie_ids = ids[is_user], ids[~is_user]
 
     seen_users, seen_movies = (c.to_numpy() for c in excluded.sort_by("user_id").columns[1:])
     known = np.isin(seen_users, user_ids) & np.isin(seen_movies, movie_ids)
-    seen_rows = np.searchsorted(user_ids, seen_users[known])
-    seen_columns = np.searchsorted(movie_ids, seen_movies[known])
-
-    best, scores = np.zeros((len(users), count), np.int64), np.full((len(users), count), -np.inf)
-    for start in range(0, len(users) if len(movie_ids) else 0, _USERS_PER_PRODUCT):
-        rows = slice(start, start + _USERS_PER_PRODUCT)
-        products = users[rows] @ movies
-        hidden = slice(*np.searchsorted(seen_rows, [rows.start, rows.stop]))
-        products[seen_rows[hidden] - start, seen_columns[hidden]] = -np.inf
-        best[rows], scores[rows] = take_top(products.round(6, out=products), count)
+    seen = np.searchsorted(user_ids, seen_users[known]), np.searchsorted(movie_ids, seen_movies[known])
 
+    best, scores = _top_products(vectors[is_user], vectors[~is_user], seen, count, decimals=6)
     user, place = np.nonzero(scores > -np.inf)
     return to_table(
         user_id=user_ids[user],
@@ -94,7 +84,7 @@ def _best_in_tile(factors: pa.Table, excluded: pa.Table, rank: int, count: int)
 
 
 def similar_users(
-    users: DataFrame, rank: int, count: int, curves: int = 10, cell_users: int = 1000, seed: int = 0
+    users: DataFrame, rank: int, count: int, curves: int = 7, cell_users: int = 1000, seed: int = 0
 ) -> DataFrame:
     """About the `count` nearest other users of each user, by the cosine of their non-zero `factors`.
 
@@ -123,12 +113,8 @@ def similar_users(
     def search_cell(cell):
         cell = cell.sort_by("user_id")
         ids, directions = cell["user_id"].to_numpy(), to_matrix(cell["direction"], rank)
-        found = []
-        for rows in np.array_split(np.arange(len(ids)), ceil(len(ids) / (4 * _USERS_PER_PRODUCT))):
-            cosines = directions[rows] @ directions.T
-            cosines[np.arange(len(rows)), rows] = -np.inf
-            found.append(take_top(cosines.round(9, out=cosines), count))
-        nearest, similarities = map(np.concatenate, zip(*found, strict=True))
+        themselves = np.diag_indices(len(ids))
+        nearest, similarities = _top_products(directions, directions, themselves, count, decimals=9)
         return to_table(user_id=ids, neighbours=ids[nearest], similarities=similarities)
 
     def merge_curves(lists):
@@ -141,7 +127,7 @@ def similar_users(
         by_id = ids.argsort(axis=1)
         ids, similarities = (np.take_along_axis(values, by_id, 1) for values in (ids, similarities))
         similarities[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
-        nearest, similarities = take_top(similarities, count)
+        nearest, similarities = _take_top(similarities, count)
         return to_table(
             user_id=np.repeat(user_ids, count),
             place=np.tile(np.arange(1, count + 1, dtype=np.int32), len(user_ids)),
@@ -149,7 +135,7 @@ def similar_users(
             similarity=similarities.ravel(),
         )
 
-    n_tasks = max(ceil(n_users / TILE_USERS), users.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = in_whole_waves(users.sparkSession, n_users / TILE_USERS)
     on_curves = over_all_cores(users, "user_id").mapInArrow(
         place_on_curves, "curve int, position binary, user_id bigint, direction array<double>"
     )
@@ -168,6 +154,46 @@ def similar_users(
     )
 
 
+def _top_products(
+    users: np.ndarray, targets: np.ndarray, excluded: Sequence[np.ndarray], count: int, decimals: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """`_take_top` of the rounded products, without the `excluded` (rows, columns), sorted by row.
+
+    A row's best cells all lie in the `count` runs of columns with the highest maxima, so one pass
+    finds those maxima and only these runs are searched.
+    """
+    run = isqrt(len(targets) // (count + 1)) + 1
+    n_runs = max(ceil(len(targets) / run), count, 1)
+    padded = np.pad(targets, [(0, n_runs * run - len(targets)), (0, 0)])
+    best, scores = np.empty((len(users), count), np.int64), np.empty((len(users), count))
+    for start in range(0, len(users), _USERS_PER_PRODUCT):
+        rows = slice(start, start + _USERS_PER_PRODUCT)
+        products = padded @ users[rows].T
+        hidden = slice(*np.searchsorted(excluded[0], [rows.start, rows.stop]))
+        products[excluded[1][hidden], excluded[0][hidden] - start] = products[len(targets) :] = -np.inf
+
+        maxima = products.reshape(n_runs, run, -1).max(axis=1).T.copy()
+        runs = np.sort(_take_top(maxima.round(decimals).clip(min=np.finfo(float).min), count)[0])
+        columns = (runs[:, :, None] * run + np.arange(run)).reshape(len(runs), count * run)
+        candidates = np.take_along_axis(products.T, columns, axis=1).round(decimals)
+        chosen, scores[rows] = _take_top(candidates, count)
+        best[rows] = np.take_along_axis(columns, chosen, axis=1)
+    return best, scores
+
+
+def _take_top(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the columns and values of the `count` highest scores, ties to the lower column.
+
+    What is taken is set to minus infinity in `scores`, which also marks excluded cells.
+    """
+    rows = np.arange(len(scores))
+    columns, values = np.empty((len(rows), count), np.int64), np.empty((len(rows), count))
+    for place in range(count):
+        best = columns[:, place] = scores.argmax(axis=1)
+        values[:, place], scores[rows, best] = scores[rows, best], -np.inf
+    return columns, values
+
+
 def _z_order(points: np.ndarray) -> pa.Array:
     """Byte strings that sort points of the cube -1..1 along a Z-order curve."""
     grid = ((points + 1) * 2 ** (_CURVE_BITS - 1)).astype(np.int32).clip(0, 2**_CURVE_BITS - 1)

@@ -73,6 +73,13 @@ def number_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     return joined.select(*lines.columns, place.alias("seq_no"), "n_lines")
 
 
+def with_dense_ids(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Set the column `name` to the rank of the row's `key` among all distinct keys, from 1."""
+    keys = rows.select(*key).distinct().withColumn("_table", F.lit(name))
+    ids = number_rows(keys, ["_table"], key, "_id").drop("_table")
+    return lookup(rows, ids, key, stored=True).withColumn(name, F.col("_id")).drop("_id")
+
+
 def total_before(
     rows: DataFrame, within: Sequence[str], order_by: Sequence[str], value: str, name: str
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONCURRENT_JOBS = 8
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def in_whole_waves(spark: SparkSession, tasks: float) -> int:
+    """At least that many equally long tasks, such that no core idles during the last of them."""
+    return max(ceil(tasks / core_count(spark)), 1) * core_count(spark)
+
+
 def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a scan by a unique `key` if it has fewer partitions than there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(rows.sparkSession)
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from starweave.domain import LAST_DAY
 from starweave.functions.arrays import sum_by, to_table
 from starweave.functions.draws import random_bucket
-from starweave.operators.blocks import Block, Blocks, State, Step, Sums, block_count, fused
+from starweave.operators.block_tasks import Block, State, Step, Sums, fused
+from starweave.operators.blocks import Blocks, block_count
 from starweave.sources.storage import materialize
 
 # A block is made smaller until one number per row and factor stays within this many values ...
@@ -68,7 +69,7 @@ class RatingBlocks(Blocks):
         n_rows, n_movies, self.mean = rows.selectExpr(
             "count(*)", "approx_count_distinct(movie_id)", "avg(rating) FILTER (WHERE NOT held)"
         ).first()
-        count = block_count(rows, n_rows, MAX_BLOCK_VALUES // width, MIN_BLOCK_ROWS)
+        count = block_count(rows.sparkSession, n_rows, MAX_BLOCK_VALUES // width, MIN_BLOCK_ROWS)
 
         # No more than BLOCK_PARTS users per block can be this large, which bounds the broadcast.
         piece_rows = max(ceil(n_rows / (count * BLOCK_PARTS)), 1)

@@ -9,6 +9,7 @@ from starweave.domain import RATED_SPLITS, ROW_ORDERS, SPLIT_NAMES, TRAIN
 from starweave.functions.ratings import is_rated, split_name
 from starweave.functions.timeline import closed_bin, is_valid_day
 from starweave.operators import features, histories
+from starweave.operators.narrowing import narrowed, value_ranges
 from starweave.operators.splits import (
     dated_rows,
     merge_latest,
@@ -22,7 +23,7 @@ from starweave.sources.deliveries import FIELDS, pair_lines, parse_data_lines, r
 from starweave.sources.rating_csv import read_rating_csv, write_rating_csv
 from starweave.sources.releases import Release, current, publish
 from starweave.sources.storage import materialize
-from starweave.sources.tables import read_table
+from starweave.sources.tables import literal_table, read_table
 from starweave.sources.text_files import read_lines
 from starweave.sources.triples import write_triple_files
 
@@ -105,6 +106,20 @@ def merge_rating_delivery(
         return out.save("ratings", merge_latest(stored, valid))
 
 
+def compact_rating_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the `ratings` by split and in the narrowest integer types, for tools short of memory.
+
+    Returns each column's range and the type chosen for it.
+    """
+    ratings = read_ratings(spark, data_dir)
+    ranges = value_ranges(ratings)
+    with publish(spark, out_dir) as out:
+        out.save("ratings", narrowed(ratings, ranges), partition_by=["idx"])
+    rows = [(name, *extremes, extremes.narrowest_type) for name, extremes in ranges.items()]
+    schema = "column_name string, lowest bigint, highest bigint, stored_type string"
+    return literal_table(spark, rows, schema)
+
+
 def epoch_minibatches(
     spark: SparkSession, data_dir: str, epochs: int = 3, batch_rows: int = 1000, seed: int = 0
 ) -> DataFrame:

@@ -11,20 +11,30 @@ from pyspark.sql import functions as F
 from starweave.domain import LEARNING_SPLITS, PROBE, RATED_SPLITS, TARGET_SPLITS
 from starweave.functions.ratings import in_splits, is_finite
 from starweave.models.factors import FactorModel, mean_rating, static_model, time_aware_model
+from starweave.models.pmf import PmfModel
 from starweave.operators import nearest
 from starweave.operators.splits import dated_rows, rated_rows, split_rows
 from starweave.plans.inputs import read_ratings, saved_parameters, saved_pmf
 from starweave.plans.outputs import PREDICTION_COLUMNS, publish_predictions
 from starweave.sources.prediction_files import write_prediction_files
-from starweave.sources.releases import publish
+from starweave.sources.releases import current, publish
 from starweave.sources.tables import SAVED_RANK, read_table
 
 
-def score_saved_pmf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score probe and qual with the saved plain factor model, and write them in source order."""
+def score_saved_pmf(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
+) -> DataFrame:
+    """Score probe and qual with the saved plain factor model, and write them in source order.
+
+    With `trained_dir`, the model is the one that a training job last published there.
+    """
+    if trained_dir:
+        model = PmfModel.load(spark, current(spark, trained_dir).path("model"))
+    else:
+        model = saved_pmf(spark, data_dir)
     targets = split_rows(read_ratings(spark, data_dir), TARGET_SPLITS)
     with publish(spark, out_dir) as out:
-        scored = publish_predictions(out, saved_pmf(spark, data_dir).predict(targets))
+        scored = publish_predictions(out, model.predict(targets))
         write_prediction_files(scored, out.path("files"), "pmf", "source", decimals=6)
     return scored.select(PREDICTION_COLUMNS)
 

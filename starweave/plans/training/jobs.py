@@ -2,12 +2,14 @@
 
 A release holds the table `predictions` and the keyless `files`; its manifest has the final errors
 and the `history` by epoch, in which `held_out_rmse` is the error on probe. With `save_model` it also
-holds the `model`, which the model's class loads again.
+holds the `model`, which the model's class loads again. `settings` override those of the job's trainer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,137 +43,145 @@ from starweave.sources.storage import materialize
 
 
 def train_time_baseline(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train the time-aware bias model and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
     training = dated_rows(ratings)
-    model = factor_training.TIME_BASELINE.fit(training, dated_rows(ratings, [PROBE]))
+    trainer = replace(factor_training.TIME_BASELINE, **settings)
+    model = trainer.fit(training, dated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, files=("baseline", "um"))
 
 
 def train_biased_mf(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train the large biased factorisation on train, val and hidden, and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
     training = rated_rows(ratings)
-    model = factor_training.BIASED_MF.fit(training, rated_rows(ratings, [PROBE]))
+    trainer = replace(factor_training.BIASED_MF, **settings)
+    model = trainer.fit(training, rated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, files=("svd", "mu"))
 
 
 def train_minibatch_mf(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train biased factorisation on the train split in large mini-batches; predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    model = factor_training.MINIBATCH_MF.fit(rated_rows(ratings, [TRAIN]), rated_rows(ratings, [PROBE]))
+    trainer = replace(factor_training.MINIBATCH_MF, **settings)
+    model = trainer.fit(rated_rows(ratings, [TRAIN]), rated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, files=("minibatch_svd", "mu"))
 
 
 def train_clipped_mf(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train a small biased factorisation that stays on the scale; predict val, probe and qual."""
     ratings = read_ratings(spark, data_dir)
     training = rated_rows(ratings, [TRAIN])
-    model = factor_training.CLIPPED_MF.fit(training, rated_rows(ratings, [PROBE]))
+    trainer = replace(factor_training.CLIPPED_MF, **settings)
+    model = trainer.fit(training, rated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, [VAL, PROBE, QUAL], ("clipped_svd", "mu"))
 
 
 def train_svdpp(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train factorisation with implicit feedback (SVD++) and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    model = factor_training.SVDPP.fit(rated_rows(ratings), rated_rows(ratings, [PROBE]))
+    trainer = replace(factor_training.SVDPP, **settings)
+    model = trainer.fit(rated_rows(ratings), rated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, files=("svdpp", "um"))
 
 
 def train_minibatch_svdpp(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train SVD++ on the train split, following both errors by epoch; predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
     training = rated_rows(ratings, [TRAIN])
-    model = factor_training.MINIBATCH_SVDPP.fit(training, rated_rows(ratings, [PROBE]))
+    trainer = replace(factor_training.MINIBATCH_SVDPP, **settings)
+    model = trainer.fit(training, rated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, files=("minibatch_svdpp", "mu"))
 
 
 def train_time_svdpp(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train the main model, time-aware SVD++, and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    model = factor_training.TIME_SVDPP.fit(dated_rows(ratings), dated_rows(ratings, [PROBE]))
+    trainer = replace(factor_training.TIME_SVDPP, **settings)
+    model = trainer.fit(dated_rows(ratings), dated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, files=("time_svdpp", "um"))
 
 
 def train_time_svdpp_day_factors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train time-aware SVD++ with factors per user and day, and predict val and probe."""
     ratings = read_ratings(spark, data_dir)
     training = dated_rows(ratings, [TRAIN])
-    model = factor_training.TIME_SVDPP_DAY_FACTORS.fit(training, dated_rows(ratings, [PROBE]))
+    trainer = replace(factor_training.TIME_SVDPP_DAY_FACTORS, **settings)
+    model = trainer.fit(training, dated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, [VAL, PROBE])
 
 
 def truncated_svd_predict(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Predict val and qual from the 20 leading singular components of the centred train split."""
     ratings = read_ratings(spark, data_dir)
     training = rated_rows(ratings, [TRAIN])
-    model = TruncatedSvd().fit(training)
+    model = TruncatedSvd(**settings).fit(training)
     return _deliver(model, ratings, out_dir, save_model, [VAL, QUAL], ("truncated_svd", "mu"))
 
 
 def train_item_autoencoder(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train an auto-encoder on each movie's column of the train split, and predict probe."""
     ratings = read_ratings(spark, data_dir)
     training = materialize(last_rating_per_pair(rated_rows(ratings, [TRAIN])))
-    model = ItemAutoencoderTrainer().fit(training, rated_rows(ratings, [PROBE]))
+    model = ItemAutoencoderTrainer(**settings).fit(training, rated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, [PROBE])
 
 
 def train_onehot_network(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train a small neural network on one-hot users and movies, and predict val."""
     ratings = read_ratings(spark, data_dir)
-    model = OneHotNetworkTrainer().fit(rated_rows(ratings, [TRAIN]), rated_rows(ratings, [PROBE]))
+    model = OneHotNetworkTrainer(**settings).fit(rated_rows(ratings, [TRAIN]), rated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, [VAL])
 
 
 def train_factorization_machine(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train a factorisation machine on user, movie and time bin, and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    model = FactorizationMachineTrainer().fit(rated_rows(ratings), rated_rows(ratings, [PROBE]))
+    model = FactorizationMachineTrainer(**settings).fit(rated_rows(ratings), rated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model)
 
 
 def train_ratings_rbm(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Train a Boltzmann machine on the users' ratings, and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
     training = materialize(last_rating_per_pair(rated_rows(ratings)))
-    model = RatingRbmTrainer().fit(training, rated_rows(ratings, [PROBE]))
+    model = RatingRbmTrainer(**settings).fit(training, rated_rows(ratings, [PROBE]))
     return _deliver(model, ratings, out_dir, save_model, files=("rbm", "mu"))
 
 
 def train_coclustering(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
 ) -> DataFrame:
     """Cluster users and movies so that cluster means predict ratings; return the clusters."""
     ratings = read_ratings(spark, data_dir)
     training = rated_rows(ratings, [TRAIN])
-    model = CoClusteringTrainer().fit(training)
+    model = CoClusteringTrainer(**settings).fit(training)
     _deliver(model, ratings, out_dir, save_model, [VAL, PROBE, QUAL], ("coclustering", "mu"))
     return stack_sides(model.users, model.movies).select("side", "entity_id", "cluster_no")
 

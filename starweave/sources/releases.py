@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+import reprlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -52,7 +53,7 @@ class Release:
         """Log figures, such as error rates, and keep them for the manifest."""
         self.figures.update(figures)
         for name, value in figures.items():
-            log.info("%s: %s", name, value)
+            log.info("%s: %s", name, reprlib.repr(value) if isinstance(value, list) else value)
 
 
 @contextmanager

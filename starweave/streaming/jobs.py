@@ -86,7 +86,7 @@ def stream_score_requests(
     model = saved_pmf(spark, data_dir)
 
     def score(requests: DataFrame, batch_id: int) -> None:
-        is_cold = F.isnull("user_factors") | F.isnull("movie_factors")
+        is_cold = model.is_cold()
         scored = model.with_factors(requests).select(
             "row_id",
             "user_id",

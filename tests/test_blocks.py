@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.operators.blocks import fused
+from starweave.operators.block_tasks import fused
 from starweave.operators.rating_blocks import RatingBlocks, count_ratings, note_counts
 from starweave.operators.splits import rated_rows
 from starweave.sources.storage import shared_folder
@@ -13,8 +13,15 @@ from tests.made_up import BUSY_USER
 
 
 @pytest.mark.parametrize("direct_bytes", [0, 10**9])
-def test_sums_are_added_up_across_blocks(odd_ratings, configure, direct_bytes):
-    configure({"spark.starweave.maxBlockRows": 70, "spark.starweave.directExchangeBytes": direct_bytes})
+@pytest.mark.parametrize(("block_rows", "partitions"), [(70, 100), (30, 3), (1, 1)])
+def test_sums_are_added_up_across_blocks(odd_ratings, configure, direct_bytes, block_rows, partitions):
+    configure(
+        {
+            "spark.starweave.maxBlockRows": block_rows,
+            "spark.starweave.maxBlockPartitions": partitions,
+            "spark.starweave.directExchangeBytes": direct_bytes,
+        }
+    )
     training = rated_rows(odd_ratings)
     with RatingBlocks(training, rated_rows(odd_ratings, [4]), width=1, bytes_per_movie=8) as blocks:
         blocks.run([count_ratings, note_counts])

@@ -105,6 +105,13 @@ def test_binning_the_written_files_again_changes_nothing(spark, odd, odd_dir, tm
     assert sum(map(len, first.values())) == len(odd["ratings"])
 
 
+def test_the_compact_store_keeps_every_value(spark, odd, odd_dir, tmp_path):
+    preparation.compact_rating_store(spark, odd_dir, str(tmp_path))
+    stored = current(spark, str(tmp_path)).load("ratings")
+    assert dict(stored.dtypes)["rating"] == "tinyint"
+    assert_same_rows(stored.collect(), odd["ratings"])
+
+
 def test_csv_files_load_from_a_folder_as_from_the_table(spark, odd, odd_dir, tmp_path):
     for (name,), lines in by_file(odd["csv_lines"]).items():
         write_text(tmp_path / "in put" / name, lines)

@@ -11,13 +11,18 @@ from starweave.models.pmf import PmfModel
 from starweave.models.pmf_training import PmfTrainer
 from starweave.operators.nearest import similar_users, top_movies
 from starweave.operators.splits import last_rating_per_pair, rated_rows
-from starweave.plans.inputs import saved_pmf
-from starweave.plans.scoring.jobs import approx_similar_users, fold_in_new_users, top_movies_per_user
+from starweave.plans.inputs import read_ratings, saved_pmf
+from starweave.plans.scoring.jobs import (
+    approx_similar_users,
+    fold_in_new_users,
+    score_saved_pmf,
+    top_movies_per_user,
+)
 from starweave.plans.training import pmf_jobs
 from starweave.plans.training.jobs import movie_neighbours
-from starweave.sources.releases import Release, releases
+from starweave.sources.releases import Release, current, releases
 from starweave.sources.tables import literal_table
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, write_table
 
 
 def saved_factors(rows):
@@ -62,7 +67,10 @@ def test_resumed_training_is_exact_and_survives_a_stop(spark, odd, odd_dir, conf
     assert done == list(range(10, 0, -1))
 
 
-@pytest.mark.parametrize("settings", [{}, {"nonnegative": True}, {"components_at_once": 2}])
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"nonnegative": True}, {"components_at_once": 2}, {"components_at_once": 2, "nonnegative": True}],
+)
 def test_the_objective_never_rises(spark, planted, tmp_path, settings):
     training, probe = rated_rows(planted), rated_rows(planted, [4])
     PmfTrainer(rank=3, passes=2, iterations=4, **settings).fit(training, probe).save(spark, str(tmp_path))
@@ -97,6 +105,34 @@ def test_search_marks_the_setting_with_the_lowest_probe_error(spark, sample_dir)
     assert better.n_scored == scorable.count()
 
 
+def test_a_published_model_is_scored_by_a_separate_job(spark, odd_dir, odd_ratings, tmp_path):
+    table = pmf_jobs.train_pmf(spark, odd_dir, str(tmp_path), rank=2, passes=1, iterations=2)
+    expected = PmfModel.from_table(table, 2).predict(odd_ratings.filter("idx IN (4, 5)"))
+    scored = score_saved_pmf(spark, odd_dir, trained_dir=str(tmp_path))
+    assert_same_rows(scored.collect(), expected.select(scored.columns).collect())
+
+
+def test_small_nonnegative_model_predicts_on_the_scale(spark, sample_dir, tmp_path):
+    rows = pmf_jobs.train_small_nmf(spark, sample_dir, str(tmp_path)).toPandas()
+    assert set(rows.idx) == {2, 4, 5} and rows.pred.between(1, 5).all()
+    spread = rated_rows(read_ratings(spark, sample_dir), [2]).toPandas().rating.std()
+    assert current(spark, str(tmp_path)).figures["val_rmse"] < spread
+
+
+def test_folders_with_equal_ids_are_factorised_apart(spark, tmp_path):
+    rows = []
+    for folder, level in (("low", 0.3), ("high", 1.0)):
+        cells = [f"{u} {m} {level * (1 + u % 2) * (1 + m % 2):.1f} 2" for u in range(1, 9) for m in range(1, 8)]
+        files = {"meta": ["9 9", "51 a", "6 b"], "a": cells[5:], "b": [*cells[:5], "9 9 1"]}
+        rows += [(folder, name, *line) for name in files for line in enumerate(files[name], start=1)]
+    write_table(tmp_path, "triple_lines", rows)
+    trainer = PmfTrainer(rank=1, penalty=1e-6, passes=2)
+    result = pmf_jobs.factorize_triple_folders(spark, str(tmp_path), trainer).toPandas()
+    assert sorted(zip(result.n_ratings, result.n_scored, strict=True)) == [(6, 5)] * 2 + [(51, 51)] * 2
+    assert result.rmse.max() < 0.01
+    np.testing.assert_allclose(result.weighted_loss, 2 * result.n_scored * result.rmse**2)
+
+
 def test_folded_in_users_get_their_ridge_solution(spark, odd, odd_dir):
     known, movies = set(saved_factors(odd["user_params"])), saved_factors(odd["movie_params"])
     expected = []
