@@ -16,7 +16,9 @@ from starweave.sources.releases import publish
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job, publish its output if asked to, and show the start of its result."""
     jobs = all_jobs()
-    overview = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    overview = (
+        f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()
+    )
     parser = argparse.ArgumentParser(
         prog="starweave",
         epilog="jobs:\n" + "\n".join(overview),

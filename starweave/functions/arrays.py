@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 
@@ -35,7 +37,7 @@ def logistic(values: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-values))
 
 
-def keyed_uniform(seed: int, keys: np.ndarray, width: int) -> np.ndarray:
+def keyed_uniform(seed: int | list[int], keys: np.ndarray, width: int) -> np.ndarray:
     """`width` uniform numbers in [0, 1) per key, the same in whichever task the key turns up."""
 
     def mix(bits: np.ndarray) -> np.ndarray:
@@ -55,7 +57,9 @@ class Groups:
     WIDE = 48
 
     def __init__(self, index: np.ndarray):
-        self._order = np.argsort(index, kind="stable")
+        # Numpy sorts 16-bit numbers in linear time.
+        short = index.astype(np.uint16) if index.max(initial=0) < 2**16 else index
+        self._order = np.argsort(short, kind="stable")
         ordered = index[self._order]
         self._starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         self.keys = ordered[self._starts]
@@ -63,14 +67,28 @@ class Groups:
 
     def sum(self, values: np.ndarray) -> np.ndarray:
         """The sum of each group's rows, in the order of `keys`."""
-        if values.ndim == 1 or values.shape[1] < self.WIDE:
-            return np.add.reduceat(values[self._order], self._starts)
-        sums = values[self._order[self._starts]]
-        for size in np.unique(self.sizes[self.sizes > 1]):
-            alike = np.flatnonzero(self.sizes == size)
-            sums[alike] = values[self._order[self._starts[alike] + np.arange(size)[:, None]]].sum(0)
+        return self._sum(values, self._order)
+
+    def sum_rows(self, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The same as `sum(table[rows])`, without making that array."""
+        return self._sum(table, rows[self._order])
+
+    def _sum(self, table: np.ndarray, ordered_rows: np.ndarray) -> np.ndarray:
+        if table.ndim == 1 or table.shape[1] < self.WIDE:
+            return np.add.reduceat(table.take(ordered_rows, axis=0), self._starts)
+        sums = table.take(ordered_rows[self._starts], axis=0)
+        for alike, members in self._by_size:
+            sums[alike] = table.take(ordered_rows[members], axis=0).sum(axis=0)
         return sums
 
+    @cached_property
+    def _by_size(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per size above one: the groups of that size, and the sorted positions of their rows."""
+        classes = [(size, np.flatnonzero(self.sizes == size)) for size in np.unique(self.sizes)]
+        return [
+            (at, self._starts[at] + np.arange(size)[:, None]) for size, at in classes if size > 1
+        ]
+
 
 def sum_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Row i of the result sums the rows of `values` whose `index` is i."""

@@ -18,8 +18,3 @@ def random_rank(seed: int, *key: Column | str) -> Column:
 def random_bucket(buckets: int | Column, seed: int, *key: Column | str) -> Column:
     """A uniform integer in 0..`buckets` - 1."""
     return F.pmod(random_rank(seed, *key), F.lit(buckets)).cast("int")
-
-
-def random_fraction(seed: int, *key: Column | str) -> Column:
-    """A uniform number in [0, 1)."""
-    return F.shiftrightunsigned(random_rank(seed, *key), 11) / float(2**53)

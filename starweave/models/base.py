@@ -76,7 +76,9 @@ def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
 def unstack_sides(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The inverse of `stack_sides`."""
     users, movies = (
-        table.filter(F.col("side") == side).drop("side").withColumnRenamed("entity_id", f"{side}_id")
+        table.filter(F.col("side") == side).drop("side").withColumnRenamed(
+            "entity_id", f"{side}_id"
+        )
         for side in ("user", "movie")
     )
     return users, movies

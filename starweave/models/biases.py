@@ -43,13 +43,17 @@ def fit_biases(
             return block.rating - (mean + biases)
 
         def move(state: State, side: str, summed_errors: np.ndarray) -> None:
-            gap = (summed_errors / state.counts[side] - penalty * state.biases[side]) / (1 + penalty)
+            mean_errors = summed_errors / state.counts[side]
+            gap = (mean_errors - penalty * state.biases[side]) / (1 + penalty)
             state.biases[side] += overshoot * gap
             state.unsettled += np.count_nonzero(np.abs(gap) > tolerance)
 
         def sum_movies(block: Block, state: State, totals: Sums) -> Sums:
             error, unsettled, state.unsettled = errors(block, state), state.unsettled, 0
-            sums = {"movie": training_sums(block, "movie", error), "unsettled": np.array([unsettled])}
+            sums = {
+                "movie": training_sums(block, "movie", error),
+                "unsettled": np.array([unsettled]),
+            }
             return sums | error_sums(train=error)
 
         def begin(block: Block, state: State, totals: Sums) -> Sums:

@@ -38,7 +38,9 @@ class CoClustering(RatingModel):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """If the user or the movie is unseen, the other's mean; if both are, the overall mean."""
-        joined = attach(attach(rows, self.users, ["user_id"], "user"), self.movies, ["movie_id"], "movie")
+        joined = attach(
+            attach(rows, self.users, ["user_id"], "user"), self.movies, ["movie_id"], "movie"
+        )
         offsets = F.lit(self.offsets).cast("array<array<double>>")
         offset = F.get(F.get(offsets, "user_cluster_no"), "movie_cluster_no")
         known = F.col("user_mean") + F.col("movie_mean") + offset
@@ -60,8 +62,8 @@ class CoClusteringTrainer:
     starts: int = 6
     seed: int = 0
 
-    def fit(self, training: DataFrame) -> CoClustering:
-        """Cluster the users and movies of `training`."""
+    def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> CoClustering:
+        """Cluster the users and movies of `training`. Only its error counts, not `held_out`'s."""
         width = self.starts * max(self.user_clusters, self.movie_clusters)
         with RatingBlocks(training, width=width, bytes_per_movie=8 * width) as blocks:
             sweep = blocks.via_users(self._move_movies, self._move_users)
@@ -97,9 +99,11 @@ class CoClusteringTrainer:
         return self._summarize(block, state)
 
     def _summarize(self, block: Block, state: State) -> Sums:
-        """Per start and block of clusters: count, rating sum, residual sum and squared residuals."""
+        """Per start and block of clusters: the sums of 1, rating, residual and its square."""
         residual, shape = _residuals(block, state), (self.user_clusters, self.movie_clusters)
-        users, movies = (state.clusters[side][:, training_index(block, side)] for side in OTHER_SIDE)
+        users, movies = (
+            state.clusters[side][:, training_index(block, side)] for side in OTHER_SIDE
+        )
         measures = (np.ones_like(residual), block.rating, residual, residual**2)
         cells = [
             [sum_by(cell, measure, shape[0] * shape[1]).reshape(shape) for measure in measures]

@@ -70,8 +70,8 @@ class Term(NamedTuple):
 class Descent(ABC):
     """The schedule and the steps of the descent. A subclass supplies the model.
 
-    Without `batch_rows`, mini-batches are small enough to follow descent rating by rating. Rates
-    are multiplied by `decay` after each epoch.
+    A mini-batch has at least `batch_rows`, as far as its block does; by default it is small enough
+    to follow descent rating by rating. Rates are multiplied by `decay` after each epoch.
     """
 
     epochs: int = 20
@@ -88,16 +88,21 @@ class Descent(ABC):
     def forward(self, values: Values) -> tuple[np.ndarray, Values]:
         """From each row's values: its prediction less the mean, and its slope by each term."""
 
+    def all_terms(self) -> dict[str, Term]:
+        """The `terms`, and any tables that a subclass moves by steps of its own."""
+        return self.terms()
+
     def gather(self, block: Block, state: State, rows: np.ndarray) -> Values:
         """The values that `forward` needs for some rows of a block."""
         return {
-            name: state.values[name][block.axes[term.axis].index[rows]]
+            name: state.values[name].take(block.axes[term.axis].index[rows], axis=0)
             for name, term in self.terms().items()
         }
 
     def extend(self, block: Block, rows: pa.Table) -> None:
         """Add what the steps need to a new block: here, how much each rating repeats others."""
-        pairs = training_index(block, "user").astype(np.int64) << 32 | training_index(block, "movie")
+        movies = training_index(block, "movie")
+        pairs = training_index(block, "user").astype(np.int64) * block.axes["movie"].size + movies
         _, pair, copies = np.unique(pairs, return_inverse=True, return_counts=True)
         block.repetition = (1 - 1 / copies[pair]).astype(np.float32)
 
@@ -105,20 +110,16 @@ class Descent(ABC):
         self, training: DataFrame, held_out: DataFrame | None, *extra_columns: str
     ) -> RatingBlocks:
         """The ratings in blocks of a size that suits the model."""
-        terms = self.terms().values()
+        terms = self.all_terms().values()
         return RatingBlocks(
             training,
             held_out,
             width=max(term.width for term in terms),
-            bytes_per_movie=self.bytes_per_movie(),
+            bytes_per_movie=sum(4 * term.width + 24 for term in terms if "movie" in term.axis),
             extra_columns=extra_columns,
             extend=self.extend,
         )
 
-    def bytes_per_movie(self) -> int:
-        """The size of the changes that a block reports for one movie."""
-        return sum(4 * term.width + 24 for term in self.terms().values() if "movie" in term.axis)
-
     def train(self, blocks: RatingBlocks) -> list[dict]:
         """Run all epochs, leaving the parameters in `state.values`; return the errors by epoch."""
         mean = blocks.mean or 0.0
@@ -138,7 +139,9 @@ class Descent(ABC):
             parts = {"held_out": block.held}
             if self.track_training_error or state.epoch == self.epochs:
                 parts["train"] = block.train
-            return error_sums(**{name: self._errors(block, state, at) for name, at in parts.items()})
+            return error_sums(
+                **{name: self.errors(block, state, at) for name, at in parts.items()}
+            )
 
         def note_errors(block: Block, state: State, totals: Sums) -> Sums:
             if state.epoch:
@@ -156,33 +159,30 @@ class Descent(ABC):
     def initialize(self, block: Block, state: State, totals: Sums) -> None:
         """Set the start values."""
         state.values = {
-            name: self.start_values(block, state, name, term) for name, term in self.terms().items()
+            name: self.start_values(block, state, name, term)
+            for name, term in self.all_terms().items()
         }
 
     def start_values(self, block: Block, state: State, name: str, term: Term) -> np.ndarray:
         """Start values drawn by key, so all blocks agree. Keys without ratings stay at 0."""
         values = np.full((block.axes[term.axis].size, term.width), term.start, np.float32)
         if term.deviation:
-            draws = keyed_uniform([self.seed, *name.encode()], block.axes[term.axis].ids, term.width)
+            draws = keyed_uniform(
+                [self.seed, *name.encode()], block.axes[term.axis].ids, term.width
+            )
             values += (draws - 0.5) * (np.sqrt(12) * term.deviation)
         values[state.counts[term.axis] == 0] = 0
         return values
 
-    def run_epoch(self, block: Block, state: State, pulls: Values | None = None) -> Sums:
-        """Use every training row once; report how the shared parameters would change.
-
-        `pulls` collects the summed error gradients of the terms that it names.
-        """
-        terms = self.terms()
+    def run_epoch(self, block: Block, state: State) -> Sums:
+        """Use every training row once; report how the shared parameters would change."""
+        terms = self.all_terms()
         shared = {name: block.axes[term.axis].shared for name, term in terms.items()}
         before = {name: state.values[name][rows] for name, rows in shared.items()}
         state.strain = {name: np.zeros(len(state.values[name])) for name in terms}
 
         random = np.random.default_rng([self.seed, state.epoch, block.number])
-        shuffled = random.permutation(block.train.stop)
-        size = self.batch_rows or min(len(shuffled) // MIN_BATCHES + 1, MAX_BATCH_ROWS)
-        for start in range(0, len(shuffled), size):
-            self._step(block, state, shuffled[start : start + size], pulls or {})
+        self.descend(block, state, random.permutation(block.train.stop), {})
 
         sums = {}
         for name, rows in shared.items():
@@ -194,7 +194,7 @@ class Descent(ABC):
 
     def merge(self, block: Block, state: State, totals: Sums) -> None:
         """Apply the changes of all blocks to the shared parameters."""
-        for name, term in self.terms().items():
+        for name, term in self.all_terms().items():
             strain, summed_reach = totals[f"{term.axis}.{name}.strain"].T
             scale = (reach(strain) / (summed_reach + _TINY)).astype(np.float32)
             change = scale[:, None] * totals[f"{term.axis}.{name}"]
@@ -204,6 +204,39 @@ class Descent(ABC):
         """The term's learning rate in the running epoch."""
         return term.learning.rate * self.decay**state.epoch
 
+    def descend(self, block: Block, state: State, rows: np.ndarray, pulls: Values) -> None:
+        """Learn `rows` in mini-batches; `pulls` collects the gradients of the terms it names."""
+        size = self.batch_rows or min(block.train.stop // MIN_BATCHES + 1, MAX_BATCH_ROWS)
+        for batch in np.array_split(rows, max(len(rows) // size, 1)) if len(rows) else ():
+            self._step(block, state, batch, pulls)
+
+    def move(
+        self,
+        state: State,
+        name: str,
+        term: Term,
+        groups: Groups,
+        pull: np.ndarray,
+        strain: np.ndarray,
+    ) -> None:
+        """Take the damped step for the keys of `groups`. This overwrites `pull`."""
+        rate = self.rate(term, state) * reach(strain) / (strain + _TINY)
+        values = state.values[name].take(groups.keys, axis=0)
+        values *= (1 - rate * term.learning.penalty * groups.sizes).astype(np.float32)[:, None]
+        pull *= rate.astype(np.float32)[:, None]
+        values += pull
+        state.values[name][groups.keys] = values
+        state.strain[name][groups.keys] += strain
+
+    def errors(self, block: Block, state: State, part: slice) -> np.ndarray:
+        """Rating minus prediction for a part of the block's rows."""
+        rows = np.arange(part.start, part.stop)
+        errors = block.rating[part] - state.mean
+        for start in range(0, len(rows), MAX_BATCH_ROWS):
+            batch = slice(start, start + MAX_BATCH_ROWS)
+            errors[batch] -= self.forward(self.gather(block, state, rows[batch]))[0]
+        return errors
+
     def _step(self, block: Block, state: State, rows: np.ndarray, pulls: Values) -> None:
         terms = self.terms()
         pred, slopes = self.forward(self.gather(block, state, rows))
@@ -222,25 +255,12 @@ class Descent(ABC):
         axes = {term.axis for term in terms.values()}
         grouped = {axis: Groups(block.axes[axis].index[rows]) for axis in axes}
         for name, term in terms.items():
-            groups, values = grouped[term.axis], state.values[name]
-            strain = groups.sizes * per_row[term.family] + groups.sum(by_copies)
-            rate = self.rate(term, state) * reach(strain) / (strain + _TINY)
-            kept = 1 - rate * term.learning.penalty * groups.sizes
+            groups = grouped[term.axis]
             pull = groups.sum(error * slopes[name])
             if name in pulls:
                 pulls[name][groups.keys] += pull
-            pull *= rate.astype(np.float32)[:, None]
-            pull += values[groups.keys] * kept.astype(np.float32)[:, None]
-            values[groups.keys] = pull
-            state.strain[name][groups.keys] += strain
-
-    def _errors(self, block: Block, state: State, part: slice) -> np.ndarray:
-        rows = np.arange(part.start, part.stop)
-        errors = block.rating[part] - state.mean
-        for start in range(0, len(rows), MAX_BATCH_ROWS):
-            batch = slice(start, start + MAX_BATCH_ROWS)
-            errors[batch] -= self.forward(self.gather(block, state, rows[batch]))[0]
-        return errors
+            strain = groups.sizes * per_row[term.family] + groups.sum(by_copies)
+            self.move(state, name, term, groups, pull, strain)
 
 
 def value_table(blocks: RatingBlocks, axis: str, names: Sequence[str]) -> DataFrame:

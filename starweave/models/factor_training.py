@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.domain import DRIFT_EXPONENT, N_BINS
-from starweave.functions.arrays import row_dots
+from starweave.functions.arrays import Groups, keyed_uniform, row_dots
 from starweave.functions.timeline import half_open_bin
-from starweave.models.descent import Descent, Learning, Term, Values, reach, value_table
+from starweave.models.descent import Descent, Learning, Term, Values, value_table
 from starweave.models.factors import FactorModel
 from starweave.operators.block_tasks import Block, State, Sums
-from starweave.operators.rating_blocks import (
-    RatingBlocks,
-    make_axis,
-    training_index,
-    training_sums,
-)
+from starweave.operators.rating_blocks import RatingBlocks, make_axis, training_sums
 from starweave.sources.storage import materialize
 
+_IMPLICIT, _IMPLICIT_SUM = "movie_implicit_factors", "user_implicit_sum"
+
 
 @dataclass(frozen=True, kw_only=True)
 class FactorTrainer(Descent):
@@ -61,11 +58,15 @@ class FactorTrainer(Descent):
             held_out = held_out and held_out.withColumn("time_bin", half_open_bin())
         with self.blocks(training, held_out, *columns) as blocks:
             history = self.train(blocks)
-            tables = {axis: value_table(blocks, axis, names) for axis, names in self.saved().items()}
+            tables = {
+                axis: value_table(blocks, axis, names) for axis, names in self.saved().items()
+            }
         if self.day_bias:
             tables["movie"] = _with_bin_biases(tables["movie"], tables["movie_bin"])
         users, movies, days = (tables.get(axis) for axis in ("user", "movie", "user_day"))
-        return FactorModel(blocks.mean, self.rank, users, movies, days, self.clipped, history=history)
+        return FactorModel(
+            blocks.mean, self.rank, users, movies, days, self.clipped, history=history
+        )
 
     def terms(self) -> dict[str, Term]:
         terms = {
@@ -84,7 +85,7 @@ class FactorTrainer(Descent):
     def saved(self) -> dict[str, list[str]]:
         """Per axis, the values that go into the model."""
         saved = defaultdict(list)
-        for name, term in self.terms().items():
+        for name, term in self.all_terms().items():
             saved[term.axis].append(name)
         if self.day_bias:
             saved["user"].append("user_mean_day")
@@ -100,7 +101,7 @@ class FactorTrainer(Descent):
             return pred, slopes
 
         movie, taste = values["movie_factors"], values["user_factors"]
-        for name in ("day_factors", "user_implicit_sum"):
+        for name in ("day_factors", _IMPLICIT_SUM):
             if name in values:
                 taste += values[name]
         if self.factor_drift:
@@ -113,8 +114,8 @@ class FactorTrainer(Descent):
         values = super().gather(block, state, rows)
         if self.day_bias:
             mean_day = state.values["user_mean_day"][block.axes["user"].index[rows]]
-            distance = block.day[rows, None] - mean_day
-            values["dev"] = (np.sign(distance) * np.abs(distance) ** DRIFT_EXPONENT).astype(np.float32)
+            distance = (block.day[rows, None] - mean_day).astype(np.float32)
+            values["dev"] = np.sign(distance) * np.abs(distance) ** DRIFT_EXPONENT
         return values
 
     def extend(self, block: Block, rows: pa.Table) -> None:
@@ -141,158 +142,106 @@ class FactorTrainer(Descent):
 class ImplicitFactorTrainer(FactorTrainer):
     """Adds implicit feedback (SVD++).
 
-    A user's implicit sum is held still during an epoch, and the implicit factors take one step
-    after it, which costs two passes over the ratings rather than one per rating. A user who is
-    split over blocks has so many ratings that their own factors can stand in for the sum; it is
-    taken out of them when training ends.
+    An epoch takes a block's users in a few groups. Their implicit sums are held still while their
+    ratings are learned, and the implicit factors then take one step, which costs two passes over
+    these ratings rather than one per rating. A user who is split over blocks has so many ratings
+    that their own factors can stand in for the sum; it is taken out of them when training ends.
     """
 
     implicit_deviation: float = 0.0
+    user_groups: int = 4
 
-    def implicit_term(self) -> Term:
-        """The movies' implicit factors, which learn like the other factors."""
-        return Term("movie", self.factors, self.rank, self.implicit_deviation)
+    def all_terms(self) -> dict[str, Term]:
+        implicit = Term("movie", self.factors, self.rank, self.implicit_deviation)
+        return self.terms() | {_IMPLICIT: implicit}
 
     def saved(self) -> dict[str, list[str]]:
         saved = super().saved()
-        saved["user"].append("user_implicit_sum")
-        saved["movie"].append("movie_implicit_factors")
+        saved["user"].append(_IMPLICIT_SUM)
         return saved
 
-    def bytes_per_movie(self) -> int:
-        return super().bytes_per_movie() + 4 * self.rank
-
     def train(self, blocks: RatingBlocks) -> list[dict]:
-        def sum_split_users(block: Block, state: State, totals: Sums) -> Sums:
-            return {"user": self._implicit_sums(block, state)[block.axes["user"].shared]}
-
-        def separate_sums(block: Block, state: State, totals: Sums) -> Sums:
-            state.values["user_implicit_sum"][block.axes["user"].shared] = totals["user"]
-            state.values["user_factors"][block.axes["user"].shared] -= totals["user"]
-            return {}
-
         history = super().train(blocks)
         if blocks.has_split_users:
-            blocks.run([sum_split_users, separate_sums])
+            blocks.run([_sum_split_users, _separate_sums])
         return history
 
     def initialize(self, block: Block, state: State, totals: Sums) -> None:
         super().initialize(block, state, totals)
-        name = "movie_implicit_factors"
-        state.values[name] = self.start_values(block, state, name, self.implicit_term())
-        self._refresh_sums(block, state)
+        state.values[_IMPLICIT_SUM] = np.zeros_like(state.values["user_factors"])
 
     def gather(self, block: Block, state: State, rows: np.ndarray) -> Values:
-        sums = state.values["user_implicit_sum"][block.axes["user"].index[rows]]
-        return super().gather(block, state, rows) | {"user_implicit_sum": sums}
+        sums = state.values[_IMPLICIT_SUM][block.axes["user"].index[rows]]
+        return super().gather(block, state, rows) | {_IMPLICIT_SUM: sums}
 
-    def run_epoch(self, block: Block, state: State, pulls: Values | None = None) -> Sums:
+    def descend(self, block: Block, state: State, rows: np.ndarray, pulls: Values) -> None:
+        users = block.axes["user"]
         pull = np.zeros_like(state.values["user_factors"])
-        sums = super().run_epoch(block, state, {"user_factors": pull})
-        del state.values["user_implicit_sum"]
-        # A user's ratings strain the implicit sum as they do their factors, but their penalties don't.
-        alike = (term for term in self.terms().values() if term.family == ("user", self.rank > 1))
-        penalties = sum(self.rate(term, state) * term.learning.penalty for term in alike)
-        strain = (state.strain["user_factors"] - penalties * state.counts["user"]).clip(min=0)
-        user = training_index(block, "user")
-        pull *= _norms(state)
-        pull[block.axes["user"].shared] = strain[block.axes["user"].shared] = 0
-        return sums | {
-            "movie.implicit": training_sums(block, "movie", pull[user]),
-            "movie.implicit.strain": training_sums(block, "movie", strain[user]),
-        }
+        groups = min(self.user_groups, max(len(rows) // (2 * (self.batch_rows or 1)), 1))
+        group_of = np.floor(groups * keyed_uniform([self.seed, state.epoch], users.ids, 1)[:, 0])
+        for group in range(groups):
+            own = rows[group_of[users.index[rows]] == group]
+            whole = _of_whole_users(block, own)
+            _refresh_sums(block, state, whole)
+            super().descend(block, state, own, {"user_factors": pull})
+            self._step_implicit(block, state, whole, pull)
+        # The sums follow from the implicit factors, and need not travel with the state.
+        del state.values[_IMPLICIT_SUM]
 
     def merge(self, block: Block, state: State, totals: Sums) -> None:
         super().merge(block, state, totals)
-        rate = self.rate(self.implicit_term(), state)
-        shrinkage = self.factors.penalty * state.counts["movie"]
-        strain = (totals["movie.implicit.strain"] + rate * shrinkage).clip(min=1e-30)
-        damped = rate * reach(strain) / strain
-        implicit = state.values["movie_implicit_factors"]
-        implicit *= (1 - damped * shrinkage).astype(np.float32)[:, None]
-        implicit += damped.astype(np.float32)[:, None] * totals["movie.implicit"]
-        self._refresh_sums(block, state)
+        state.values[_IMPLICIT_SUM] = np.zeros_like(state.values["user_factors"])
+
+    def errors(self, block: Block, state: State, part: slice) -> np.ndarray:
+        user = block.axes["user"].index
+        histories = np.flatnonzero(np.isin(user[block.train], user[part]))
+        _refresh_sums(block, state, _of_whole_users(block, histories))
+        return super().errors(block, state, part)
+
+    def _step_implicit(
+        self, block: Block, state: State, rows: np.ndarray, pull: np.ndarray
+    ) -> None:
+        """Pass the `pull` on each user's taste on to the implicit factors of their movies."""
+        user = block.axes["user"].index[rows]
+        n_ratings = state.counts["user"][user]
+        # A user's ratings strain the implicit sum as they do their factors; the penalties do not.
+        family = self.terms()["user_factors"].family
+        alike = (term for term in self.terms().values() if term.family == family)
+        penalties = sum(self.rate(term, state) * term.learning.penalty for term in alike)
+        by_ratings = (state.strain["user_factors"][user] - penalties * n_ratings).clip(min=0)
 
-    def _implicit_sums(self, block: Block, state: State) -> np.ndarray:
-        rated = state.values["movie_implicit_factors"][training_index(block, "movie")]
-        return training_sums(block, "user", rated) * _norms(state)
+        term, movies = self.all_terms()[_IMPLICIT], Groups(block.axes["movie"].index[rows])
+        strain = movies.sum(by_ratings + self.rate(term, state) * term.learning.penalty)
+        shares = pull[user]
+        shares *= (n_ratings**-0.5).astype(np.float32)[:, None]
+        self.move(state, _IMPLICIT, term, movies, movies.sum(shares), strain)
 
-    def _refresh_sums(self, block: Block, state: State) -> None:
-        state.values["user_implicit_sum"] = self._implicit_sums(block, state)
-        state.values["user_implicit_sum"][block.axes["user"].shared] = 0
 
+def _of_whole_users(block: Block, rows: np.ndarray) -> np.ndarray:
+    users = block.axes["user"]
+    return rows[~np.isin(users.index[rows], users.shared)]
 
-def _norms(state: State) -> np.ndarray:
-    return (state.counts["user"].clip(min=1) ** -0.5).astype(np.float32)[:, None]
+
+def _refresh_sums(block: Block, state: State, rows: np.ndarray) -> None:
+    """Set the implicit sums of the users in `rows` from their movies in these rows."""
+    users = Groups(block.axes["user"].index[rows])
+    sums = users.sum_rows(state.values[_IMPLICIT], block.axes["movie"].index[rows])
+    sums /= np.sqrt(state.counts["user"][users.keys], dtype=np.float32)[:, None]
+    state.values[_IMPLICIT_SUM][users.keys] = sums
+
+
+def _sum_split_users(block: Block, state: State, totals: Sums) -> Sums:
+    _refresh_sums(block, state, np.arange(block.train.stop))
+    return {"user": state.values[_IMPLICIT_SUM][block.axes["user"].shared]}
+
+
+def _separate_sums(block: Block, state: State, totals: Sums) -> Sums:
+    state.values[_IMPLICIT_SUM][block.axes["user"].shared] = totals["user"]
+    state.values["user_factors"][block.axes["user"].shared] -= totals["user"]
+    return {}
 
 
 def _with_bin_biases(movies: DataFrame, cells: DataFrame) -> DataFrame:
     slots = ", ".join(f"sum(IF(time_bin = {number}, bias, 0D))" for number in range(N_BINS))
     grids = cells.groupBy("movie_id").agg(F.expr(f"array({slots}) AS bin_biases"))
     return materialize(movies.join(grids, "movie_id"))
-
-
-def uniform_trainer(rank: int, learning: Learning, **settings: object) -> FactorTrainer:
-    """Biased matrix factorisation in which all parameters learn alike."""
-    return FactorTrainer(
-        user_bias=learning, movie_bias=learning, factors=learning, rank=rank, **settings
-    )
-
-
-# The tuned settings of each model, as Learning(rate, penalty).
-TIME_BASELINE = FactorTrainer(
-    epochs=20,
-    user_bias=Learning(0.003, 0.03),
-    user_drift=Learning(0.00001, 50),
-    day_bias=Learning(0.003, 0.0005),
-    movie_bias=Learning(0.002, 0.03),
-    bin_bias=Learning(0.00005, 0.1),
-)
-BIASED_MF = uniform_trainer(500, Learning(0.005, 0.02), epochs=50)
-MINIBATCH_MF = replace(BIASED_MF, rank=200, epochs=20, batch_rows=10_000, track_training_error=True)
-CLIPPED_MF = uniform_trainer(24, Learning(0.015, 0.04), epochs=20, clipped=True)
-SVDPP = ImplicitFactorTrainer(
-    rank=200,
-    epochs=40,
-    decay=0.8,
-    user_bias=Learning(0.007, 0.005),
-    movie_bias=Learning(0.007, 0.005),
-    factors=Learning(0.007, 0.015),
-    deviation=0.014,
-)
-MINIBATCH_SVDPP = ImplicitFactorTrainer(
-    rank=100,
-    epochs=20,
-    batch_rows=1000,
-    track_training_error=True,
-    user_bias=Learning(0.005, 0.02),
-    movie_bias=Learning(0.005, 0.02),
-    factors=Learning(0.005, 0.02),
-    implicit_deviation=0.1,
-)
-TIME_SVDPP = ImplicitFactorTrainer(
-    rank=100,
-    epochs=30,
-    decay=0.9,
-    user_bias=Learning(0.007, 0.005),
-    user_drift=Learning(0.00002, 10),
-    day_bias=Learning(0.007, 0.005),
-    movie_bias=Learning(0.007, 0.005),
-    bin_bias=Learning(0.007, 0.005),
-    factors=Learning(0.02, 0.03),
-    factor_drift=Learning(0.00002, 10),
-    deviation=0.01,
-)
-TIME_SVDPP_DAY_FACTORS = ImplicitFactorTrainer(
-    rank=20,
-    epochs=10,
-    user_bias=Learning(0.007, 0.03),
-    user_drift=Learning(0.00002, 4),
-    day_bias=Learning(0.007, 0.03),
-    movie_bias=Learning(0.007, 0.03),
-    bin_bias=Learning(0.002, 0.1),
-    factors=Learning(0.008, 0.0015),
-    factor_drift=Learning(0.00001, 50),
-    day_factors=Learning(0.004, 0.01),
-    implicit_deviation=0.1,
-)

@@ -137,7 +137,9 @@ def time_aware_model(
 
     The overall mean and the users' mean days are not saved, and are taken from `training`.
     """
-    users = _cleaned(user_params, "user_id", ["bias", "drift"], {"factors": rank, "factor_drift": rank})
+    users = _cleaned(
+        user_params, "user_id", ["bias", "drift"], {"factors": rank, "factor_drift": rank}
+    )
     mean_days = training.groupBy("user_id").agg(F.avg("day_no").alias("mean_day"))
     movie_vectors = {"bin_biases": N_BINS, "factors": rank, "implicit_factors": rank}
     user_days = (

@@ -39,7 +39,9 @@ class FuzzyClusters:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the `memberships` and the `cluster_no` of the largest."""
-        return self.with_memberships(points).withColumn("cluster_no", position_of_largest("memberships"))
+        return self.with_memberships(points).withColumn(
+            "cluster_no", position_of_largest("memberships")
+        )
 
 
 def fit_fuzzy_clusters(
@@ -60,29 +62,35 @@ def fit_fuzzy_clusters(
     earlier = model
     for iteration in range(1, max_iterations + 1):
         masses = [f"weight * now[{c}] * now[{c}]" for c in range(clusters)]
-        moves = " + ".join(f"(now[{c}] - was[{c}]) * (now[{c}] - was[{c}])" for c in range(clusters))
+        moves = " + ".join(
+            f"(now[{c}] - was[{c}]) * (now[{c}] - was[{c}])" for c in range(clusters)
+        )
         change, *centres = (
             earlier.with_memberships(model.with_memberships(distinct, "now"), "was")
             .selectExpr(
                 f"sqrt(sum(weight * ({moves})))",
-                *(f"sum({mass} * {feature}) / sum({mass})" for mass in masses for feature in features),
+                *(
+                    f"sum({mass} * {feature}) / sum({mass})"
+                    for mass in masses
+                    for feature in features
+                ),
             )
             .first()
         )
         if change is None or (earlier is not model and change < tolerance):
             break
-        earlier, model = model, FuzzyClusters(features, np.reshape(centres, (clusters, -1)), iteration)
+        earlier, model = model, FuzzyClusters(
+            features, np.reshape(centres, (clusters, -1)), iteration
+        )
     return FuzzyClusters(features, model.centres[model.centres[:, 0].argsort()], model.iterations)
 
 
 def _start_from_histogram(
     distinct: DataFrame, features: Sequence[str], bounds: tuple[float, float], clusters: int
 ) -> np.ndarray:
-    cells = (
-        distinct.groupBy([F.expr(f"width_bucket({f}, {bounds[0]}, {bounds[1]}, {GRID_CELLS})") for f in features])
-        .agg(F.sum("weight").alias("mass"), *(F.expr(f"sum(weight * {f}) / sum(weight) AS {f}") for f in features))
-        .toArrow()
-    )
+    grid = [F.expr(f"width_bucket({f}, {bounds[0]}, {bounds[1]}, {GRID_CELLS})") for f in features]
+    means = [F.expr(f"sum(weight * {f}) / sum(weight) AS {f}") for f in features]
+    cells = distinct.groupBy(grid).agg(F.sum("weight").alias("mass"), *means).toArrow()
     if not cells.num_rows:
         return np.zeros((clusters, len(features)))
     mass, places = cells["mass"].to_numpy(), np.array([cells[f].to_numpy() for f in features])

@@ -27,7 +27,7 @@ INDICATORS = ("user", "movie", "bin")
 
 @dataclass
 class FactorizationMachine(RatingModel):
-    """An intercept, and a `weight` and `factors` for every user, movie and time bin (Rendle, 2010)."""
+    """An intercept, and a `weight` and `factors` per user, movie and time bin (Rendle, 2010)."""
 
     intercept: float | None
     rank: int
@@ -41,7 +41,9 @@ class FactorizationMachine(RatingModel):
         for name, table in zip(INDICATORS, (self.users, self.movies, self.bins), strict=True):
             joined = attach(joined, table, AXIS_KEYS[name], name)
         weights = [F.coalesce(f"{name}_weight", F.lit(0.0)) for name in INDICATORS]
-        pairs = [dot(f"{a}_factors", f"{b}_factors", self.rank) for a, b in combinations(INDICATORS, 2)]
+        pairs = [
+            dot(f"{a}_factors", f"{b}_factors", self.rank) for a, b in combinations(INDICATORS, 2)
+        ]
         pred = sum(weights + pairs, F.lit(self.intercept).cast("double"))
         return joined.select(*rows.columns, pred.alias("pred"))
 
@@ -55,6 +57,7 @@ class FactorizationMachineTrainer(Descent):
 
     rank: int = 16
     decay: float = 0.95
+    deviation: float = 0.1
     learning: Learning = Learning(0.02, 0.04)
     bin_learning: Learning = Learning(0.0005, 0.1)
 
@@ -70,7 +73,8 @@ class FactorizationMachineTrainer(Descent):
     def terms(self) -> dict[str, Term]:
         terms = {}
         for axis in INDICATORS:
-            learning, deviation = (self.bin_learning, 0.0) if axis == "bin" else (self.learning, 0.1)
+            learning = self.bin_learning if axis == "bin" else self.learning
+            deviation = 0.0 if axis == "bin" else self.deviation
             terms[f"{axis}_weight"] = Term(axis, learning)
             terms[f"{axis}_factors"] = Term(axis, learning, self.rank, deviation)
         return terms
@@ -102,9 +106,13 @@ class OneHotNetwork(RatingModel):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The network's output; an unseen user or movie sets no indicator."""
-        joined = attach(attach(rows, self.users, ["user_id"], "user"), self.movies, ["movie_id"], "movie")
+        joined = attach(
+            attach(rows, self.users, ["user_id"], "user"), self.movies, ["movie_id"], "movie"
+        )
         pred = F.lit(self.output_bias).cast("double")
-        for i, (bias, weight) in enumerate(zip(self.hidden_biases, self.output_weights, strict=True)):
+        for i, (bias, weight) in enumerate(
+            zip(self.hidden_biases, self.output_weights, strict=True)
+        ):
             inputs = F.expr(f"coalesce(user_weights[{i}], 0D) + coalesce(movie_weights[{i}], 0D)")
             pred += weight * F.greatest(inputs + bias, F.lit(0.0))
         return joined.select(*rows.columns, pred.alias("pred"))
@@ -141,7 +149,8 @@ class OneHotNetworkTrainer(Descent):
         }
 
     def forward(self, values: Values) -> tuple[np.ndarray, Values]:
-        hidden = (values["user_weights"] + values["movie_weights"] + values["hidden_biases"]).clip(min=0)
+        inputs = values["user_weights"] + values["movie_weights"] + values["hidden_biases"]
+        hidden = inputs.clip(min=0)
         backward = values["output_weights"] * (hidden > 0)
         slopes = dict.fromkeys(("user_weights", "movie_weights", "hidden_biases"), backward)
         slopes |= {"output_weights": hidden, "output_bias": np.ones_like(values["output_bias"])}
@@ -154,6 +163,8 @@ class OneHotNetworkTrainer(Descent):
     def merge(self, block: Block, state: State, totals: Sums) -> None:
         super().merge(block, state, totals)
         biases, weights, (offset,) = (
-            state.values[name][0].tolist() for name in ("hidden_biases", "output_weights", "output_bias")
+            state.values[name][0].tolist() for name in (
+                "hidden_biases", "output_weights", "output_bias"
+            )
         )
         state.progress.dense = (biases, weights, state.mean + offset)

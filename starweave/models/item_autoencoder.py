@@ -37,7 +37,7 @@ START_DEVIATION = 0.05
 
 @dataclass
 class ItemAutoencoder(RatingModel):
-    """Per user the `encoder` and `decoder` weights and an output `bias`; per movie its `hidden` code."""
+    """Per user the `encoder` and `decoder` weights and a `bias`; per movie its `hidden` code."""
 
     mean: float | None
     hidden_units: int
@@ -48,7 +48,9 @@ class ItemAutoencoder(RatingModel):
         """The user's output for the movie's training column; the mean if either is unseen."""
         joined = attach(rows, self.users.drop("encoder"), ["user_id"], "user")
         joined = attach(joined, self.movies, ["movie_id"], "movie")
-        output = sigmoid(F.col("user_bias") + dot("user_decoder", "movie_hidden", self.hidden_units))
+        output = sigmoid(
+            F.col("user_bias") + dot("user_decoder", "movie_hidden", self.hidden_units)
+        )
         known = F.when(F.isnotnull("movie_hidden"), from_unit(output))
         return joined.select(*rows.columns, F.coalesce(known, F.lit(self.mean)).alias("pred"))
 
@@ -79,7 +81,13 @@ class ItemAutoencoderTrainer:
 
             epoch = [_decode, *blocks.via_users(_propagate_back, self._update)]
             blocks.run(
-                [count_ratings, fused(note_counts, begin), *epoch * self.epochs, _decode, _note_errors]
+                [
+                    count_ratings,
+                    fused(note_counts, begin),
+                    *epoch * self.epochs,
+                    _decode,
+                    _note_errors,
+                ]
             )
             history = blocks.progress().history
             users = blocks.parameters(
@@ -115,7 +123,9 @@ def _unit_ratings(block: Block) -> np.ndarray:
 
 def _encode(block: Block, state: State) -> Sums:
     inputs = state.weights["encoder"][training_index(block, "user")]
-    return {"movie": training_sums(block, "movie", inputs * _unit_ratings(block)[block.train, None])}
+    return {
+        "movie": training_sums(block, "movie", inputs * _unit_ratings(block)[block.train, None])
+    }
 
 
 def _decode(block: Block, state: State, totals: Sums) -> Sums:

@@ -45,8 +45,10 @@ class RatingRbm(RatingModel):
     movies: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """The movie's expected rating given the user's hidden units; the mean for an unseen movie."""
-        joined = attach(attach(rows, self.users, ["user_id"], "user"), self.movies, ["movie_id"], "movie")
+        """The expected rating given the user's hidden units; the mean for an unseen movie."""
+        joined = attach(
+            attach(rows, self.users, ["user_id"], "user"), self.movies, ["movie_id"], "movie"
+        )
         width = len(self.resting_hidden)
         scores = [
             F.col("movie_biases")[i] + dot("hidden", f"movie_weights_{level}", width)
@@ -99,7 +101,7 @@ class RatingRbmTrainer:
         return RatingRbm(mean, resting, users, movies, history=progress.history)
 
     def _initialize(self, block: Block, state: State, totals: Sums) -> Sums:
-        """Weights are (movie, rating, unit); unit 0 is always on and so holds the visible biases."""
+        """Weights are (movie, rating, unit); unit 0 is always on and holds the visible biases."""
         movies, shape = block.axes["movie"], (len(LEVELS), self.hidden_units + 1)
         draws = keyed_uniform(self.seed, movies.ids, shape[0] * shape[1]).reshape(-1, *shape)
         state.weights = (0.1 * (draws - 0.5)).astype(np.float32)
@@ -112,7 +114,9 @@ class RatingRbmTrainer:
     def _reconstruct(self, block: Block, state: State, totals: Sums) -> Sums:
         """Draw the hidden units by user, so the pieces of a split user agree, then the ratings."""
         state.hidden = _hidden_probabilities(state, totals["user"])
-        draws = keyed_uniform([self.seed, state.epoch], block.axes["user"].ids, self.hidden_units + 1)
+        draws = keyed_uniform(
+            [self.seed, state.epoch], block.axes["user"].ids, self.hidden_units + 1
+        )
         odds = _rating_odds(block, state, block.train, (draws < state.hidden).astype(np.float32))
         bounds = odds.cumsum(axis=1)
         random = np.random.default_rng([self.seed, state.epoch, block.number])
@@ -143,7 +147,9 @@ def _levels(block: Block) -> np.ndarray:
 def _by_level(block: Block, levels: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The training rows' `values`, summed per movie and rating."""
     n_movies = block.axes["movie"].size
-    sums = sum_by(training_index(block, "movie") * len(LEVELS) + levels, values, n_movies * len(LEVELS))
+    sums = sum_by(
+        training_index(block, "movie") * len(LEVELS) + levels, values, n_movies * len(LEVELS)
+    )
     return sums.reshape(n_movies, len(LEVELS), *values.shape[1:])
 
 
@@ -153,7 +159,9 @@ def _count_levels(block: Block, state: State, totals: Sums) -> Sums:
 
 
 def _hidden_inputs(block: Block, state: State, levels: np.ndarray) -> Sums:
-    return {"user": training_sums(block, "user", state.weights[training_index(block, "movie"), levels])}
+    return {
+        "user": training_sums(block, "user", state.weights[training_index(block, "movie"), levels])
+    }
 
 
 def _hidden_probabilities(state: State, inputs: np.ndarray) -> np.ndarray:
@@ -174,7 +182,9 @@ def _contrast(block: Block, state: State, totals: Sums) -> Sums:
     drawn, state.drawn = state.drawn, None
     shares = block_shares(block, state, "user")[None]
     return {
-        "movie": _by_level(block, _levels(block), state.hidden[user]) - _by_level(block, drawn, imagined[user]),
+        "movie": _by_level(block, _levels(block), state.hidden[user]) - _by_level(
+            block, drawn, imagined[user]
+        ),
         "hidden_bias": shares @ (state.hidden - imagined),
         "n_users": shares.sum(axis=1),
         **_held_out_errors(block, state),

@@ -43,8 +43,11 @@ class TruncatedSvd:
     max_iterations: int = 200
     seed: int = 0
 
-    def fit(self, training: DataFrame) -> FactorModel:
-        """User factors AV and movie factors V, without biases; `history` has the singular values."""
+    def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> FactorModel:
+        """User factors AV and movie factors V, without biases; `history` has the singular values.
+
+        `held_out` plays no part: the iteration has a fixed goal and no epochs to follow.
+        """
         width = self.rank + self.spare_vectors
         with RatingBlocks(training, width=2 * width, bytes_per_movie=8 * width) as blocks:
             mean = blocks.mean
@@ -73,21 +76,25 @@ class TruncatedSvd:
         estimates = state.basis @ turn
         residual = float(np.sqrt(totals["misses"].max()))
         history = state.progress.history
-        history.append({"residual": residual, "singular_values": np.sqrt(values[: self.rank]).tolist()})
+        history.append(
+            {"residual": residual, "singular_values": np.sqrt(values[: self.rank]).tolist()}
+        )
         if residual <= self.tolerance or len(history) == self.max_iterations:
             users = state.image @ turn[:, : self.rank]
             state.factors = {"user": users, "movie": estimates[:, : self.rank]}
             return {}
 
         matters = values > _NEGLIGIBLE * values[0]
-        state.basis = np.where(matters, totals["movie"] @ turn / np.where(matters, values, 1), estimates)
+        state.basis = np.where(
+            matters, totals["movie"] @ turn / np.where(matters, values, 1), estimates
+        )
         misses = (state.basis - estimates)[:, : self.rank]
         state.misses = block_shares(block, state, "movie") @ misses**2
         return _multiply(block, state, "user", state.basis)
 
 
 def _multiply(block: Block, state: State, side: str, vectors: np.ndarray) -> Sums:
-    """This block's part of A times movie vectors ("user"), or of A' times user vectors ("movie")."""
+    """This block's part of A times `vectors` for the side "user", or of A' times them."""
     cells = vectors[training_index(block, "movie" if side == "user" else "user")]
     cells *= (block.rating.astype(np.float64) - state.mean)[:, None]
     return {side: training_sums(block, side, cells)}
@@ -118,7 +125,9 @@ def _ritz_pairs(basis_gram: np.ndarray, image_gram: np.ndarray) -> tuple[np.ndar
     whiten = scale[:, None] * directions[:, real] / np.sqrt(spread[real])
     values, turn = np.linalg.eigh(whiten.T @ image_gram @ whiten)
     lacking = (0, np.count_nonzero(~real))
-    return np.pad(values[::-1].clip(min=0), lacking), np.pad(whiten @ turn[:, ::-1], [(0, 0), lacking])
+    return np.pad(values[::-1].clip(min=0), lacking), np.pad(
+        whiten @ turn[:, ::-1], [(0, 0), lacking]
+    )
 
 
 def _table(blocks: RatingBlocks, side: str) -> DataFrame:

@@ -100,7 +100,9 @@ def apply_step(
     if direct:
         parcels.append((range(receivers), block.number, message))
     else:
-        parcels += [([to], block.number, part) for to, part in _by_bucket(message, receivers).items()]
+        parcels += [
+            ([to], block.number, part) for to, part in _by_bucket(message, receivers).items()
+        ]
     return _encode(parcels)
 
 

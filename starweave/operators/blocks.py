@@ -7,9 +7,9 @@ over all blocks. As Spark operations, one such step is
     sums  repartition by key  ->  totals
 
 The rows are shuffled at the start and stay cached; only parameters and sums move. A block sums its
-own rows first, so a key sends one row per block however many ratings it has. State is written to the
-shared checkpoint folder as the steps go, and a step's result depends on its input alone, so a lost
-executor costs at most the steps since the last write.
+own rows first, so a key sends one row per block however many ratings it has. State is written to
+the shared checkpoint folder as the steps go, and a step's result depends on its input alone, so a
+lost executor costs at most the steps since the last write.
 """
 
 from __future__ import annotations
@@ -97,8 +97,12 @@ class Blocks:
         self._n_logged = 0
 
     def __enter__(self) -> Self:
-        self._scratch, self._loop, prepare = Scratch(self._spark), _loop_session(self._spark), self._prepare
-        packed = self._by_block(self.rows).applyInArrow(lambda rows: pack_block(rows, prepare), SCHEMA)
+        self._scratch = Scratch(self._spark)
+        self._loop = _loop_session(self._spark)
+        prepare = self._prepare
+        packed = self._by_block(self.rows).applyInArrow(
+            lambda rows: pack_block(rows, prepare), SCHEMA
+        )
         self._blocks_path = self._write(packed)
         placed = self._placed(_read(self._loop, self._blocks_path, "own"))
         self._cached = placed.sortWithinPartitions("block").persist()
@@ -125,7 +129,7 @@ class Blocks:
                 return
 
     def progress(self) -> SimpleNamespace:
-        """What the steps have noted: `done`, more at will, and a `history`, whose news is logged."""
+        """What the steps have noted, at least `done` and a `history`, whose news is logged."""
         row = _read(self._loop, self._state_path, "progress").select("payload").first()
         progress = pickle.loads(row.payload) if row else SimpleNamespace(history=[], done=True)
         for record in progress.history[self._n_logged :]:
@@ -134,7 +138,10 @@ class Blocks:
         return progress
 
     def table(
-        self, unpack: Callable[[Block, State], pa.Table], schema: str, shared_key: Sequence[str] = ()
+        self,
+        unpack: Callable[[Block, State], pa.Table],
+        schema: str,
+        shared_key: Sequence[str] = (),
     ) -> DataFrame:
         """The rows that `unpack` makes of each block's state. They outlive this context.
 
@@ -162,7 +169,8 @@ class Blocks:
     def _task(self, step: Step, tell_progress: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
         receivers = self.count if self._direct else self._partitions
         settings = {"receivers": receivers, "direct": self._direct, "tell_progress": tell_progress}
-        # Serialising a trainer's code takes as long as a small stage, so a repeated step does it once.
+        # Serialising a trainer's code takes as long as a small stage, so a repeated step does it
+        # once.
         code = cloudpickle.dumps(partial(apply_step, step=step, **settings))
         return lambda packed, inbox: pickle.loads(code)(packed, inbox)
 
@@ -180,7 +188,9 @@ class Blocks:
     def _write(self, rows: DataFrame) -> str:
         # A column per kind of row lets each reader skip the other kinds.
         kinds = (f"IF({condition}, payload, NULL) AS {kind}" for kind, condition in _KINDS.items())
-        path, writer = self._scratch.new_path(), rows.selectExpr("block", "sender", "part", *kinds).write
+        path, writer = self._scratch.new_path(), rows.selectExpr(
+            "block", "sender", "part", *kinds
+        ).write
         writer.options(**_WRITE_OPTIONS).parquet(path)
         return path
 
@@ -199,7 +209,7 @@ def block_count(spark: SparkSession, n_rows: int, max_rows: int, min_rows: int)
 
 
 def _loop_session(spark: SparkSession) -> SparkSession:
-    """A session like `spark` but tuned for the loop, so that the caller's settings stay untouched."""
+    """A session like `spark` but tuned for the loop; the caller's settings stay untouched."""
     session = spark.newSession()
     inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     for name, value in {**inherited, **_LOOP_SETTINGS}.items():

@@ -12,7 +12,7 @@ from itertools import batched, combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.domain import SPLIT_NAMES, QUAL
+from starweave.domain import QUAL, SPLIT_NAMES
 from starweave.functions.ratings import clip_to_scale, is_rated, mse, rmse
 from starweave.operators.joins import lookup
 from starweave.sources.tables import literal_table
@@ -40,7 +40,7 @@ def compare_columns(rated: DataFrame, predictors: Sequence[str]) -> DataFrame:
 
 
 def rank_models(scored: DataFrame, rated: DataFrame) -> DataFrame:
-    """Per split and model: its coverage of `rated`, its error without and with clipping, its place."""
+    """Per split and model: coverage of `rated`, error without and with clipping, and place."""
     errors = scored.groupBy("idx", "model_name").agg(
         F.count("*").alias("n_scored"),
         mse().alias("mse"),
@@ -101,7 +101,9 @@ def correlate_residuals(matrix: DataFrame, models: Sequence[str]) -> DataFrame:
         .filter("n_rows > 0")
         for pairs in batched(combinations(range(len(models)), 2), PAIRS_PER_PASS)
     ]
-    return reduce(DataFrame.unionByName, passes, literal_table(matrix.sparkSession, [], _PAIR_SCHEMA))
+    return reduce(
+        DataFrame.unionByName, passes, literal_table(matrix.sparkSession, [], _PAIR_SCHEMA)
+    )
 
 
 def _pair_figures(models: Sequence[str], first: int, second: int) -> Column:

@@ -31,4 +31,6 @@ def value_ranges(rows: DataFrame) -> dict[str, ValueRange]:
 
 def narrowed(rows: DataFrame, ranges: dict[str, ValueRange]) -> DataFrame:
     """The rows with each measured column in its narrowest type. No value changes."""
-    return rows.withColumns({name: F.col(name).cast(r.narrowest_type) for name, r in ranges.items()})
+    return rows.withColumns(
+        {name: F.col(name).cast(r.narrowest_type) for name, r in ranges.items()}
+    )

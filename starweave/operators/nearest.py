@@ -46,7 +46,9 @@ def top_movies(
 
     def placed(table: DataFrame, side: str, tiles: Column) -> DataFrame:
         tiled = table.withColumn("tile", F.explode(tiles))
-        return tiled.selectExpr("tile", f"{side == 'user'} AS is_user", f"{side}_id AS id", "factors")
+        return tiled.selectExpr(
+            "tile", f"{side == 'user'} AS is_user", f"{side}_id AS id", "factors"
+        )
 
     factors = placed(users, "user", F.sequence(row_start, row_start + (n_columns - 1))).union(
         placed(movies, "movie", F.sequence(column, F.lit(n_tiles - 1), F.lit(n_columns)))
@@ -57,7 +59,9 @@ def top_movies(
     def score_tile(tile_factors, tile_excluded):
         return _best_in_tile(tile_factors.sort_by("id"), tile_excluded, rank, count)
 
-    by_tile = [table.repartitionById(n_tiles, "tile").groupBy("tile") for table in (factors, excluded)]
+    by_tile = [
+        table.repartitionById(n_tiles, "tile").groupBy("tile") for table in (factors, excluded)
+    ]
     best = by_tile[0].cogroup(by_tile[1]).applyInArrow(score_tile, _TOP_SCHEMA)
     if n_columns == 1:
         return best
@@ -71,7 +75,9 @@ def _best_in_tile(factors: pa.Table, excluded: pa.Table, rank: int, count: int)
 
     seen_users, seen_movies = (c.to_numpy() for c in excluded.sort_by("user_id").columns[1:])
     known = np.isin(seen_users, user_ids) & np.isin(seen_movies, movie_ids)
-    seen = np.searchsorted(user_ids, seen_users[known]), np.searchsorted(movie_ids, seen_movies[known])
+    seen = np.searchsorted(user_ids, seen_users[known]), np.searchsorted(
+        movie_ids, seen_movies[known]
+    )
 
     best, scores = _top_products(vectors[is_user], vectors[~is_user], seen, count, decimals=6)
     user, place = np.nonzero(scores > -np.inf)
@@ -86,7 +92,7 @@ def _best_in_tile(factors: pa.Table, excluded: pa.Table, rank: int, count: int)
 def similar_users(
     users: DataFrame, rank: int, count: int, curves: int = 7, cell_users: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """About the `count` nearest other users of each user, by the cosine of their non-zero `factors`.
+    """Each user's `count` nearest others by the cosine of their non-zero `factors`, approximately.
 
     The users are sorted along several space-filling curves, each through a randomly rotated space,
     and every curve is cut into cells of equal size. Neighbours are sought exactly within cells. So
@@ -146,16 +152,24 @@ def similar_users(
         .select("curve", cell.alias("cell"), "user_id", "direction")
         .repartition(n_tasks, "curve", "cell")
         .groupBy("curve", "cell")
-        .applyInArrow(search_cell, "user_id bigint, neighbours array<bigint>, similarities array<double>")
+        .applyInArrow(
+            search_cell, "user_id bigint, neighbours array<bigint>, similarities array<double>"
+        )
         .withColumn("task", random_bucket(n_tasks, seed, "user_id"))
         .repartitionById(n_tasks, "task")
         .groupBy("task")
-        .applyInArrow(merge_curves, "user_id bigint, place int, neighbour_id bigint, similarity double")
+        .applyInArrow(
+            merge_curves, "user_id bigint, place int, neighbour_id bigint, similarity double"
+        )
     )
 
 
 def _top_products(
-    users: np.ndarray, targets: np.ndarray, excluded: Sequence[np.ndarray], count: int, decimals: int
+    users: np.ndarray,
+    targets: np.ndarray,
+    excluded: Sequence[np.ndarray],
+    count: int,
+    decimals: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """`_take_top` of the rounded products, without the `excluded` (rows, columns), sorted by row.
 
@@ -170,7 +184,8 @@ def _top_products(
         rows = slice(start, start + _USERS_PER_PRODUCT)
         products = padded @ users[rows].T
         hidden = slice(*np.searchsorted(excluded[0], [rows.start, rows.stop]))
-        products[excluded[1][hidden], excluded[0][hidden] - start] = products[len(targets) :] = -np.inf
+        products[excluded[1][hidden], excluded[0][hidden] - start] = -np.inf
+        products[len(targets) :] = -np.inf
 
         maxima = products.reshape(n_runs, run, -1).max(axis=1).T.copy()
         runs = np.sort(_take_top(maxima.round(decimals).clip(min=np.finfo(float).min), count)[0])

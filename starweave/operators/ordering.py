@@ -84,7 +84,9 @@ def total_before(
     rows: DataFrame, within: Sequence[str], order_by: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add the sum of `value` over the earlier rows of the group."""
-    ranged = materialize(rows.orderBy(*within, *order_by).withColumn("_run", F.spark_partition_id()))
+    ranged = materialize(
+        rows.orderBy(*within, *order_by).withColumn("_run", F.spark_partition_id())
+    )
     keys = [*within, "_run"]
     starts = (
         ranged.groupBy(keys)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.domain import LEARNING_SPLITS, ROW_ORDERS, TARGET_SPLITS
-from starweave.functions.ratings import both_sides, implicit_norm, in_splits, is_rated
+from starweave.functions.ratings import both_sides, in_splits, is_rated
 from starweave.functions.timeline import half_open_bin, is_valid_day
 from starweave.operators.ordering import first_rows, total_before
 

@@ -12,6 +12,7 @@ from starweave.functions.draws import random_rank
 from starweave.functions.ratings import in_splits, is_rated
 from starweave.functions.timeline import is_valid_day
 from starweave.operators.ordering import number_rows
+from starweave.sources.storage import materialize
 
 MAX_HOLDOUT_ROWS = 100_000
 _HISTOGRAM_BITS = 12
@@ -32,10 +33,11 @@ def dated_rows(ratings: DataFrame, splits: Sequence[int] = LEARNING_SPLITS) -> D
     return rated_rows(ratings, splits).filter(is_valid_day())
 
 
-def last_rating_per_pair(rows: DataFrame) -> DataFrame:
-    """One row per user and movie: the `rating` with the highest `row_id`."""
-    return rows.groupBy("user_id", "movie_id").agg(
-        F.max("row_id").alias("row_id"), F.max_by("rating", "row_id").alias("rating")
+def rated_pairs(ratings: DataFrame, splits: Sequence[int] = LEARNING_SPLITS) -> DataFrame:
+    """Of the `rated_rows` of each user and movie, the one with the highest `row_id`; stored."""
+    pairs = rated_rows(ratings, splits).groupBy("user_id", "movie_id")
+    return materialize(
+        pairs.agg(F.max("row_id").alias("row_id"), F.max_by("rating", "row_id").alias("rating"))
     )
 
 

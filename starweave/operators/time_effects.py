@@ -56,7 +56,9 @@ def compare_effects(predicted: DataFrame, is_training: Column, shrinkage: int =
             F.expr("sqrt(abs(sum(squares - 2 * fix * total + n * fix * fix)) / sum(n)) AS rmse"),
         )
     )
-    effects = literal_table(rows.sparkSession, [*enumerate(EFFECTS)], "effect_no int, effect string")
+    effects = literal_table(
+        rows.sparkSession, [*enumerate(EFFECTS)], "effect_no int, effect string"
+    )
     return effects.join(errors, "effect_no", "left").drop("effect_no").fillna(0, "n_ratings")
 
 

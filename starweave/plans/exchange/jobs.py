@@ -23,7 +23,7 @@ from starweave.sources.text_files import read_folder_lines, read_lines, write_li
 
 
 def load_rating_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load headered CSV files by column name with strict integers; bad input goes to `quarantine`."""
+    """Load headered CSV files by column name with strict integers; `quarantine` gets the rest."""
     return _load_csv(read_table(spark, data_dir, "csv_lines"), out_dir)
 
 
@@ -33,11 +33,13 @@ def load_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None
 
 
 def audit_rating_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each CSV file whether a strict load would succeed, and where and why it would not."""
+    """Tell for each CSV file whether a strict load would succeed, and if not, where and why."""
     return rating_csv.audit_files(rating_csv.judge_lines(read_table(spark, data_dir, "csv_lines")))
 
 
-def load_triple_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_triple_folders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load the train and test matrices that each folder's meta file declares.
 
     Bad lines go to `quarantine`, and what contradicts the meta files to `problems`.
@@ -50,14 +52,18 @@ def load_stored_triples(spark: SparkSession, root: str, out_dir: str | None = No
     return _load_triples(triples.read_triple_lines(spark, root), out_dir)
 
 
-def export_triple_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_triple_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the factorisation trainer's data folder: training triples, probe triples and meta."""
     data_files = ["train.txt", "probe.txt"]
     lines = triples.triple_folder_lines(read_ratings(spark, data_dir), *data_files)
     return _export(lines, data_files, out_dir)
 
 
-def export_matrix_market(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_matrix_market(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export the training set, and qual followed by probe, as Matrix Market text."""
     sets = {
         "train": in_splits(LEARNING_SPLITS) & is_rated(),
@@ -85,12 +91,16 @@ def export_matrix_market_time(
     return _export(matrix_market_lines(binned, sets, files, ["time_bin"]), list(files), out_dir)
 
 
-def export_colon_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_colon_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export the training set as `user::movie::rating::day` lines in movie-user order."""
     training = rated_rows(read_ratings(spark, data_dir)).filter("day_no IS NOT NULL")
     named = training.withColumn("file_name", F.lit("train.dat"))
     lines = number_rows(named, ["file_name"], ROW_ORDERS["mu"], "line_no").select(
-        "file_name", "line_no", F.concat_ws("::", "user_id", "movie_id", "rating", "day_no").alias("line")
+        "file_name",
+        "line_no",
+        F.concat_ws("::", "user_id", "movie_id", "rating", "day_no").alias("line"),
     )
     return _export(lines, ["train.dat"], out_dir).drop("file_name")
 
@@ -103,7 +113,9 @@ def import_engine_predictions(
     The output is read from the file `text_path` if that is given.
     """
     output = read_lines(spark, text_path) if text_path else read_table(spark, data_dir, "mm_lines")
-    predictions = cut_trainer_output(output, split_rows(read_ratings(spark, data_dir), [QUAL]).count())
+    predictions = cut_trainer_output(
+        output, split_rows(read_ratings(spark, data_dir), [QUAL]).count()
+    )
     lines = predictions.selectExpr(
         "concat(dataset, '.pred') AS file_name", "seq_no", "coalesce(string(pred), 'nan') AS line"
     )

@@ -10,13 +10,13 @@ from starweave.models.means import MeanModel, fit_means
 from starweave.operators.alignment import with_places
 from starweave.operators.evaluation import rmse_figures
 from starweave.operators.splits import rated_rows, split_rows
-from starweave.sources.deliveries import FIELDS, pair_lines, rejected_lines
+from starweave.sources.deliveries import FIELDS, FIELDS_SCHEMA, pair_lines, rejected_lines
 from starweave.sources.prediction_files import write_prediction_files
 from starweave.sources.releases import Release, fingerprint, run_stage
 from starweave.sources.storage import fresh_folder, materialize
 from starweave.sources.tables import read_table
 
-_SPLIT_SCHEMA = "row_id bigint, user_id bigint, movie_id bigint, day_no bigint, rating bigint, idx int"
+_SPLIT_SCHEMA = f"row_id bigint, {FIELDS_SCHEMA}, idx int"
 
 
 def raw_files_to_submission(
@@ -27,7 +27,9 @@ def raw_files_to_submission(
     return delivery_to_submission(*delivery, out_dir or fresh_folder(spark, "output"))
 
 
-def delivery_to_submission(data_lines: DataFrame, index_lines: DataFrame, out_dir: str) -> DataFrame:
+def delivery_to_submission(
+    data_lines: DataFrame, index_lines: DataFrame, out_dir: str
+) -> DataFrame:
     """Run the stages `splits`, `means` and `submission`, each published in its own subfolder.
 
     A restart reuses every stage that has finished on the same delivery.

@@ -70,7 +70,9 @@ def recut_probe_holdout(
     with publish(spark, out_dir) as out:
         for name, order in ROW_ORDERS.items():
             rows = materialize(recut.repartitionByRange(*order))
-            write_triple_files(rows, out.path(f"{name}/text"), set_name, order, expected=HOLDOUT_SETS)
+            write_triple_files(
+                rows, out.path(f"{name}/text"), set_name, order, expected=HOLDOUT_SETS
+            )
             write_rating_csv(rows, out.path(f"{name}/csv"), set_name, order, expected=HOLDOUT_SETS)
     return recut
 
@@ -106,7 +108,9 @@ def merge_rating_delivery(
         return out.save("ratings", merge_latest(stored, valid))
 
 
-def compact_rating_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_rating_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the `ratings` by split and in the narrowest integer types, for tools short of memory.
 
     Returns each column's range and the type chosen for it.
@@ -129,7 +133,7 @@ def epoch_minibatches(
 
 
 def user_implicit_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's training movies, days and ratings as lists, and their implicit-feedback weight."""
+    """Each user's training movies, days and ratings as lists, and their implicit weight."""
     ratings = read_ratings(spark, data_dir)
     return histories.whole_histories(histories.history_pages(rated_rows(ratings)), ratings)
 

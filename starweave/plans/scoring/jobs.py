@@ -77,13 +77,15 @@ def approx_similar_users(spark: SparkSession, data_dir: str, count: int = 10) ->
 def score_time_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score probe and qual with the saved bias terms, showing the user's and the movie's share."""
     ratings = read_ratings(spark, data_dir)
-    model = time_aware_model(*saved_parameters(spark, data_dir), rank=0, training=dated_rows(ratings))
+    model = time_aware_model(
+        *saved_parameters(spark, data_dir), rank=0, training=dated_rows(ratings)
+    )
     scored = model.with_terms(split_rows(ratings, TARGET_SPLITS))
     return scored.select("row_id", "idx", "user_term", "movie_term", "pred")
 
 
 def score_svdpp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score probe and qual with the saved biases and factors, without and with implicit feedback."""
+    """Score probe and qual with saved biases and factors, without and with implicit feedback."""
     ratings = read_ratings(spark, data_dir)
     model = _saved_svdpp(spark, data_dir).with_feedback(rated_rows(ratings))
     scored = model.with_terms(split_rows(ratings, TARGET_SPLITS))
@@ -102,7 +104,9 @@ def score_time_svdpp(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def implicit_factor_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full gradient of the training error by every movie's saved implicit factors."""
-    return _saved_svdpp(spark, data_dir).implicit_gradient(rated_rows(read_ratings(spark, data_dir)))
+    return _saved_svdpp(spark, data_dir).implicit_gradient(
+        rated_rows(read_ratings(spark, data_dir))
+    )
 
 
 def _saved_svdpp(spark: SparkSession, data_dir: str) -> FactorModel:

@@ -1,22 +1,32 @@
 """One job per rating model: train it, predict, report its errors and write its prediction files.
 
 A release holds the table `predictions` and the keyless `files`; its manifest has the final errors
-and the `history` by epoch, in which `held_out_rmse` is the error on probe. With `save_model` it also
-holds the `model`, which the model's class loads again. `settings` override those of the job's trainer.
+and the `history` by epoch, in which `held_out_rmse` is the error on probe. With the option
+`save_model` it also holds the `model`, which the model's class loads again. All other `options`
+override the settings of the job's trainer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-from typing import Any
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.domain import MAX_RATING, MIN_RATING, PROBE, QUAL, TARGET_SPLITS, TRAIN, VAL
+from starweave.domain import (
+    LEARNING_SPLITS,
+    MAX_RATING,
+    MIN_RATING,
+    PROBE,
+    QUAL,
+    TARGET_SPLITS,
+    TRAIN,
+    VAL,
+)
 from starweave.functions.ratings import mse
-from starweave.models import factor_training
+from starweave.models import presets
 from starweave.models.base import RatingModel, stack_sides
 from starweave.models.biases import fit_biases
 from starweave.models.coclustering import CoClusteringTrainer
@@ -28,161 +38,210 @@ from starweave.models.neighbours import fit_neighbours
 from starweave.models.rating_rbm import RatingRbmTrainer
 from starweave.models.rbm_classifier import classify_ratings
 from starweave.models.spectral import TruncatedSvd
-from starweave.operators.splits import (
-    dated_rows,
-    exact_sample,
-    last_rating_per_pair,
-    rated_rows,
-    split_rows,
-)
+from starweave.operators.splits import dated_rows, exact_sample, rated_pairs, rated_rows, split_rows
 from starweave.plans.inputs import read_ratings
 from starweave.plans.outputs import PREDICTION_COLUMNS, publish_predictions
 from starweave.sources.prediction_files import write_prediction_files
 from starweave.sources.releases import publish
-from starweave.sources.storage import materialize
+
+
+class Trainer(Protocol):
+    """A dataclass of settings that fits a model and follows its error on held-out rows."""
+
+    def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> RatingModel: ...
+
+
+@dataclass(frozen=True)
+class Experiment:
+    """How a model is trained and what is made of it.
+
+    It learns from the `rows` of the splits `learns_from` and `predicts` other splits. `files` is
+    the model name and the row order of its keyless files for probe and qual, if it has such files.
+    """
+
+    trainer: Trainer
+    rows: Callable[[DataFrame, Sequence[int]], DataFrame] = rated_rows
+    learns_from: Sequence[int] = LEARNING_SPLITS
+    predicts: Sequence[int] = TARGET_SPLITS
+    files: tuple[str, str] | None = None
+
+    def fit(self, ratings: DataFrame, **settings: Any) -> RatingModel:
+        """Train the model, following its error on probe."""
+        probe = (dated_rows if self.rows is dated_rows else rated_rows)(ratings, [PROBE])
+        return replace(self.trainer, **settings).fit(self.rows(ratings, self.learns_from), probe)
+
+    def deliver(
+        self, model: RatingModel, ratings: DataFrame, out_dir: str | None, save_model: bool
+    ) -> DataFrame:
+        """Publish the model's predictions, files and errors, and return the predictions."""
+        spark = ratings.sparkSession
+        with publish(spark, out_dir) as out:
+            out.report(history=model.history, train_rmse=model.train_rmse)
+            scored = publish_predictions(out, model.predict(split_rows(ratings, self.predicts)))
+            if self.files:
+                targets = split_rows(scored, TARGET_SPLITS)
+                write_prediction_files(targets, out.path("files"), *self.files)
+            if save_model:
+                model.save(spark, out.path("model"))
+        return scored.select(PREDICTION_COLUMNS)
+
+    def run(
+        self, ratings: DataFrame, out_dir: str | None, save_model: bool = False, **settings: Any
+    ) -> DataFrame:
+        """Fit and deliver."""
+        return self.deliver(self.fit(ratings, **settings), ratings, out_dir, save_model)
+
+
+EXPERIMENTS = {
+    "baseline": Experiment(presets.TIME_BASELINE, dated_rows, files=("baseline", "um")),
+    "svd": Experiment(presets.BIASED_MF, files=("svd", "mu")),
+    "minibatch_svd": Experiment(
+        presets.MINIBATCH_MF, learns_from=[TRAIN], files=("minibatch_svd", "mu")
+    ),
+    "clipped_svd": Experiment(
+        presets.CLIPPED_MF,
+        learns_from=[TRAIN],
+        predicts=[VAL, PROBE, QUAL],
+        files=("clipped_svd", "mu"),
+    ),
+    "svdpp": Experiment(presets.SVDPP, files=("svdpp", "um")),
+    "minibatch_svdpp": Experiment(
+        presets.MINIBATCH_SVDPP, learns_from=[TRAIN], files=("minibatch_svdpp", "mu")
+    ),
+    "time_svdpp": Experiment(presets.TIME_SVDPP, dated_rows, files=("time_svdpp", "um")),
+    "time_svdpp_day_factors": Experiment(
+        presets.TIME_SVDPP_DAY_FACTORS, dated_rows, learns_from=[TRAIN], predicts=[VAL, PROBE]
+    ),
+    "truncated_svd": Experiment(
+        TruncatedSvd(), learns_from=[TRAIN], predicts=[VAL, QUAL], files=("truncated_svd", "mu")
+    ),
+    "item_autoencoder": Experiment(
+        ItemAutoencoderTrainer(), rated_pairs, learns_from=[TRAIN], predicts=[PROBE]
+    ),
+    "onehot_network": Experiment(OneHotNetworkTrainer(), learns_from=[TRAIN], predicts=[VAL]),
+    "factorization_machine": Experiment(FactorizationMachineTrainer()),
+    "rbm": Experiment(RatingRbmTrainer(), rated_pairs, files=("rbm", "mu")),
+    "coclustering": Experiment(
+        CoClusteringTrainer(),
+        learns_from=[TRAIN],
+        predicts=[VAL, PROBE, QUAL],
+        files=("coclustering", "mu"),
+    ),
+}
 
 
 def train_time_baseline(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Train the time-aware bias model and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    training = dated_rows(ratings)
-    trainer = replace(factor_training.TIME_BASELINE, **settings)
-    model = trainer.fit(training, dated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, files=("baseline", "um"))
+    return EXPERIMENTS["baseline"].run(ratings, out_dir, **options)
 
 
 def train_biased_mf(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
-    """Train the large biased factorisation on train, val and hidden, and predict probe and qual."""
+    """Train the large biased factorisation on train, val and hidden; predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    training = rated_rows(ratings)
-    trainer = replace(factor_training.BIASED_MF, **settings)
-    model = trainer.fit(training, rated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, files=("svd", "mu"))
+    return EXPERIMENTS["svd"].run(ratings, out_dir, **options)
 
 
 def train_minibatch_mf(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
-    """Train biased factorisation on the train split in large mini-batches; predict probe and qual."""
+    """Train biased factorisation on the train split in large batches; predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    trainer = replace(factor_training.MINIBATCH_MF, **settings)
-    model = trainer.fit(rated_rows(ratings, [TRAIN]), rated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, files=("minibatch_svd", "mu"))
+    return EXPERIMENTS["minibatch_svd"].run(ratings, out_dir, **options)
 
 
 def train_clipped_mf(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Train a small biased factorisation that stays on the scale; predict val, probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    training = rated_rows(ratings, [TRAIN])
-    trainer = replace(factor_training.CLIPPED_MF, **settings)
-    model = trainer.fit(training, rated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, [VAL, PROBE, QUAL], ("clipped_svd", "mu"))
+    return EXPERIMENTS["clipped_svd"].run(ratings, out_dir, **options)
 
 
 def train_svdpp(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Train factorisation with implicit feedback (SVD++) and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    trainer = replace(factor_training.SVDPP, **settings)
-    model = trainer.fit(rated_rows(ratings), rated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, files=("svdpp", "um"))
+    return EXPERIMENTS["svdpp"].run(ratings, out_dir, **options)
 
 
 def train_minibatch_svdpp(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Train SVD++ on the train split, following both errors by epoch; predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    training = rated_rows(ratings, [TRAIN])
-    trainer = replace(factor_training.MINIBATCH_SVDPP, **settings)
-    model = trainer.fit(training, rated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, files=("minibatch_svdpp", "mu"))
+    return EXPERIMENTS["minibatch_svdpp"].run(ratings, out_dir, **options)
 
 
 def train_time_svdpp(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Train the main model, time-aware SVD++, and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    trainer = replace(factor_training.TIME_SVDPP, **settings)
-    model = trainer.fit(dated_rows(ratings), dated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, files=("time_svdpp", "um"))
+    return EXPERIMENTS["time_svdpp"].run(ratings, out_dir, **options)
 
 
 def train_time_svdpp_day_factors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Train time-aware SVD++ with factors per user and day, and predict val and probe."""
     ratings = read_ratings(spark, data_dir)
-    training = dated_rows(ratings, [TRAIN])
-    trainer = replace(factor_training.TIME_SVDPP_DAY_FACTORS, **settings)
-    model = trainer.fit(training, dated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, [VAL, PROBE])
+    return EXPERIMENTS["time_svdpp_day_factors"].run(ratings, out_dir, **options)
 
 
 def truncated_svd_predict(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Predict val and qual from the 20 leading singular components of the centred train split."""
     ratings = read_ratings(spark, data_dir)
-    training = rated_rows(ratings, [TRAIN])
-    model = TruncatedSvd(**settings).fit(training)
-    return _deliver(model, ratings, out_dir, save_model, [VAL, QUAL], ("truncated_svd", "mu"))
+    return EXPERIMENTS["truncated_svd"].run(ratings, out_dir, **options)
 
 
 def train_item_autoencoder(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Train an auto-encoder on each movie's column of the train split, and predict probe."""
     ratings = read_ratings(spark, data_dir)
-    training = materialize(last_rating_per_pair(rated_rows(ratings, [TRAIN])))
-    model = ItemAutoencoderTrainer(**settings).fit(training, rated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, [PROBE])
+    return EXPERIMENTS["item_autoencoder"].run(ratings, out_dir, **options)
 
 
 def train_onehot_network(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Train a small neural network on one-hot users and movies, and predict val."""
     ratings = read_ratings(spark, data_dir)
-    model = OneHotNetworkTrainer(**settings).fit(rated_rows(ratings, [TRAIN]), rated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, [VAL])
+    return EXPERIMENTS["onehot_network"].run(ratings, out_dir, **options)
 
 
 def train_factorization_machine(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Train a factorisation machine on user, movie and time bin, and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    model = FactorizationMachineTrainer(**settings).fit(rated_rows(ratings), rated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model)
+    return EXPERIMENTS["factorization_machine"].run(ratings, out_dir, **options)
 
 
 def train_ratings_rbm(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Train a Boltzmann machine on the users' ratings, and predict probe and qual."""
     ratings = read_ratings(spark, data_dir)
-    training = materialize(last_rating_per_pair(rated_rows(ratings)))
-    model = RatingRbmTrainer(**settings).fit(training, rated_rows(ratings, [PROBE]))
-    return _deliver(model, ratings, out_dir, save_model, files=("rbm", "mu"))
+    return EXPERIMENTS["rbm"].run(ratings, out_dir, **options)
 
 
 def train_coclustering(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_model: bool = False, **settings: Any
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Cluster users and movies so that cluster means predict ratings; return the clusters."""
-    ratings = read_ratings(spark, data_dir)
-    training = rated_rows(ratings, [TRAIN])
-    model = CoClusteringTrainer(**settings).fit(training)
-    _deliver(model, ratings, out_dir, save_model, [VAL, PROBE, QUAL], ("coclustering", "mu"))
+    ratings, experiment = read_ratings(spark, data_dir), EXPERIMENTS["coclustering"]
+    save_model = options.pop("save_model", False)
+    model = experiment.fit(ratings, **options)
+    experiment.deliver(model, ratings, out_dir, save_model)
     return stack_sides(model.users, model.movies).select("side", "entity_id", "cluster_no")
 
 
@@ -194,13 +253,13 @@ def fit_static_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each movie's 20 most similar movies from the ratings of their common users."""
-    return fit_neighbours(last_rating_per_pair(rated_rows(read_ratings(spark, data_dir)))).neighbours
+    return fit_neighbours(rated_pairs(read_ratings(spark, data_dir))).neighbours
 
 
 def neighbour_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict probe and qual from each user's ratings of the most similar movies."""
     ratings = read_ratings(spark, data_dir)
-    model = fit_neighbours(last_rating_per_pair(rated_rows(ratings)))
+    model = fit_neighbours(rated_pairs(ratings))
     with publish(spark, out_dir) as out:
         scored = publish_predictions(out, model.predict(split_rows(ratings, TARGET_SPLITS)))
         write_prediction_files(scored, out.path("files"), "knn", "mu")
@@ -226,23 +285,3 @@ def rbm_rating_classifier(
         stored = out.save("classes", classified.select("row_id", "rating", "is_test", "pred_class"))
         out.report(test_mse=stored.filter("is_test").agg(mse("pred_class")).first()[0])
     return stored
-
-
-def _deliver(
-    model: RatingModel,
-    ratings: DataFrame,
-    out_dir: str | None,
-    save_model: bool,
-    splits: Sequence[int] = TARGET_SPLITS,
-    files: tuple[str, str] | None = None,
-) -> DataFrame:
-    """Publish a model's predictions of `splits`; `files` is the name and row order of its files."""
-    spark = ratings.sparkSession
-    with publish(spark, out_dir) as out:
-        out.report(history=model.history, train_rmse=model.train_rmse)
-        scored = publish_predictions(out, model.predict(split_rows(ratings, splits)))
-        if files:
-            write_prediction_files(scored, out.path("files"), *files)
-        if save_model:
-            model.save(spark, out.path("model"))
-    return scored.select(PREDICTION_COLUMNS)

@@ -35,13 +35,17 @@ def lay_out_files(
         before = len(header)
         for section, size in sorted(section_sizes.items()):
             placements[section].append(
-                F.struct(F.lit(name).alias("file_name"), F.lit(before).cast("bigint").alias("before"))
+                F.struct(
+                    F.lit(name).alias("file_name"), F.lit(before).cast("bigint").alias("before")
+                )
             )
             before += size
 
     order = ROW_ORDERS["mu"]
     wanted = rows.filter(F.col("section").isin(*placements))
-    numbered = number_rows(wanted.select("section", *dict.fromkeys([*order, *fields])), ["section"], order)
+    numbered = number_rows(
+        wanted.select("section", *dict.fromkeys([*order, *fields])), ["section"], order
+    )
     files = F.coalesce(
         *(F.when(F.col("section") == key, F.array(places)) for key, places in placements.items())
     )

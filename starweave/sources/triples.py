@@ -150,4 +150,6 @@ def write_triple_files(
     lines = rows.fillna(0, "rating").withColumns(
         {"file_name": F.concat(set_name, F.lit(".txt")), "line": F.concat_ws(" ", *TRIPLE)}
     )
-    write_line_files(lines, folder, order_by, in_order=True, expected=[f"{s}.txt" for s in expected])
+    write_line_files(
+        lines, folder, order_by, in_order=True, expected=[f"{s}.txt" for s in expected]
+    )

@@ -27,7 +27,10 @@ from starweave.streaming.sinks import UpsertTable, append_once, read_appended
 
 
 def stream_split_delivery(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Route a raw delivery into `splits/idx=N` while its data and index lines arrive."""
     folder = out_dir or fresh_folder(spark, "output")
@@ -36,12 +39,19 @@ def stream_split_delivery(
         stream_table(spark, data_dir, "idx_lines", files_per_batch),
     )
     splits = f"{folder}/splits"
-    _drain(halves, folder, partial(route_batch, splits_folder=splits, waiting_folder=f"{folder}/waiting"))
+    _drain(
+        halves,
+        folder,
+        partial(route_batch, splits_folder=splits, waiting_folder=f"{folder}/waiting"),
+    )
     return read_appended(spark, splits, PAIR_SCHEMA)
 
 
 def stream_running_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each user's and movie's rating count, mean rating, mean day and last day current."""
     folder = out_dir or fresh_folder(spark, "output")
@@ -62,7 +72,10 @@ def stream_running_means(
 
 
 def stream_latest_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain each user's latest rating per movie; a late row never replaces a newer one.
 
@@ -79,7 +92,10 @@ def stream_latest_ratings(
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score arriving qual rows with the saved factor model; one that it cannot know `is_cold`."""
     folder = out_dir or fresh_folder(spark, "output")
@@ -96,13 +112,18 @@ def stream_score_requests(
         )
         append_once(scored, f"{folder}/scores", batch_id)
 
-    _drain(split_rows(stream_table(spark, data_dir, "ratings", files_per_batch), [QUAL]), folder, score)
+    _drain(
+        split_rows(stream_table(spark, data_dir, "ratings", files_per_batch), [QUAL]), folder, score
+    )
     schema = "row_id bigint, user_id bigint, movie_id bigint, is_cold boolean, pred double"
     return read_appended(spark, f"{folder}/scores", schema)
 
 
 def stream_model_rmse(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow each model's probe error per time bin; a prediction that is sent again counts once."""
     folder = out_dir or fresh_folder(spark, "output")
@@ -121,13 +142,18 @@ def stream_model_rmse(
 
 
 def stream_online_training(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Update the saved biases and factors with each batch of training ratings, and return them."""
     folder = out_dir or fresh_folder(spark, "output")
     model = OnlineModel(f"{folder}/model", SAVED_RANK)
     model.start_from(static_model(*saved_parameters(spark, data_dir), SAVED_RANK, mean=None))
-    _drain(rated_rows(stream_table(spark, data_dir, "ratings", files_per_batch)), folder, model.learn)
+    _drain(
+        rated_rows(stream_table(spark, data_dir, "ratings", files_per_batch)), folder, model.learn
+    )
     return model.table.read(spark)
 
 

@@ -87,7 +87,8 @@ class OnlineModel:
         )
 
         def moved(value: str, pull: str) -> str:
-            return f"{value} - {rate}D * expm1(-strain) / strain * ({pull} - {penalty}D * n * {value})"
+            damped_rate = f"{rate}D * -expm1(-strain) / strain"
+            return f"{value} + {damped_rate} * ({pull} - {penalty}D * n * {value})"
 
         factors = ", ".join(moved(f"factors[{i}]", f"pull[{i}]") for i in range(rank))
         updated = (

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.sources.deliveries import FIELDS, parse_data_lines, parse_index_lines
+from starweave.sources.deliveries import FIELDS, FIELDS_SCHEMA, parse_data_lines, parse_index_lines
 from starweave.sources.releases import publish, releases
 from starweave.sources.storage import materialize
 from starweave.streaming.sinks import append_once
 
-PAIR_SCHEMA = "line_no bigint, idx int, user_id bigint, movie_id bigint, day_no bigint, rating bigint"
+PAIR_SCHEMA = f"line_no bigint, idx int, {FIELDS_SCHEMA}"
 
 
 def half_pairs(data_lines: DataFrame, index_lines: DataFrame) -> DataFrame:
@@ -35,7 +35,9 @@ def route_batch(halves: DataFrame, batch_id: int, splits_folder: str, waiting_fo
     values = [F.max(name).alias(name) for name in halves.columns if name != "line_no"]
     merged = materialize(lines.groupBy("line_no").agg(*values))
 
-    good = merged.filter("idx IS NOT NULL AND user_id IS NOT NULL").select("line_no", "idx", *FIELDS)
+    good = merged.filter("idx IS NOT NULL AND user_id IS NOT NULL").select(
+        "line_no", "idx", *FIELDS
+    )
     append_once(good, splits_folder, batch_id, partition="idx")
     with publish(spark, waiting_folder) as release:
         release.save("lines", merged.filter("has_data IS NULL OR has_index IS NULL"))

@@ -88,9 +88,8 @@ def append_once(rows: DataFrame, folder: str, batch_id: int, partition: str | No
     """
     spark, staged = rows.sparkSession, f"{folder}/_staged/{uuid.uuid4().hex}"
     rows.write.partitionBy([partition] if partition else []).parquet(staged)
-    names = storage.list_names(spark, staged)
-    parts = [f"/{name}" for name in names if name.startswith(f"{partition}=")] if partition else [""]
-    for part in parts:
+    subfolders = [f"/{name}" for name in storage.list_names(spark, staged) if "=" in name]
+    for part in subfolders if partition else [""]:
         target = f"{folder}{part}/batch={batch_id}"
         if not storage.exists(spark, target):
             storage.make_folder(spark, folder + part)

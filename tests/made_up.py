@@ -98,7 +98,9 @@ def _ratings(draw):
 
 def _delivery(draw):
     lines = [
-        " ".join(map(str, (*map(abs, _pair(draw)), draw.randrange(1, 2500, 150), draw.randint(0, 6))))
+        " ".join(
+            map(str, (*map(abs, _pair(draw)), draw.randrange(1, 2500, 150), draw.randint(0, 6)))
+        )
         for _ in range(250)
     ]
     lines += [*BAD_DATA_LINES, "007 02 0301 05", "1 2 " + "9" * 18 + " " + "9" * 18] * 2
@@ -136,12 +138,29 @@ def _csv_lines(draw):
 
 def _triple_lines(draw):
     def triples(count):
-        good = [f"{draw.randint(0, 11)} {draw.randint(1, 9)} {draw.randint(1, 5)}" for _ in range(count)]
-        odd = ["1 2 -3.5 0.25", "1 2 3 4 5", None, "", "1 2", "1  2 3", "1 2 3 ", "1 2 1e3", "01 2 3."]
+        good = [
+            f"{draw.randint(0, 11)} {draw.randint(1, 9)} {draw.randint(1, 5)}" for _ in range(count)
+        ]
+        odd = [
+            "1 2 -3.5 0.25",
+            "1 2 3 4 5",
+            None,
+            "",
+            "1 2",
+            "1  2 3",
+            "1 2 3 ",
+            "1 2 1e3",
+            "01 2 3.",
+        ]
         return draw.sample(good + odd, count + len(odd))
 
     folders = {
-        "whole": {"meta": ["10 8", "49 a", "14 b"], "a": triples(40), "b": triples(5), "c": ["1 1 1"]},
+        "whole": {
+            "meta": ["10 8", "49 a", "14 b"],
+            "a": triples(40),
+            "b": triples(5),
+            "c": ["1 1 1"],
+        },
         "same_file": {"meta": ["10 9", "12 a", "99 a", "1 b"], "a": triples(20)},
         "no_test": {"meta": ["10 9", "12 a"], "a": triples(3)},
         "no_meta": {"a": triples(3)},
@@ -176,8 +195,20 @@ def _pred_lines(draw, ratings):
 
 
 def _mm_lines(draw, ratings):
-    lines = [f"{row[1]} {row[2]}   {_guess(draw, row[4]):.5f}" for row in ratings if row[5] in (4, 5)]
-    lines[3:12] = [None, "", " a\t \tb  -0.5\t", "1 2", "1 2 3 4", "1 2 nan", "1 2 3\u0085", "1 2 3", "1 2 7"]
+    lines = [
+        f"{row[1]} {row[2]}   {_guess(draw, row[4]):.5f}" for row in ratings if row[5] in (4, 5)
+    ]
+    lines[3:12] = [
+        None,
+        "",
+        " a\t \tb  -0.5\t",
+        "1 2",
+        "1 2 3 4",
+        "1 2 nan",
+        "1 2 3\u0085",
+        "1 2 3",
+        "1 2 7",
+    ]
     lines = [None, "1 2 3.5", "9 9 9", *lines]
     return list(zip(_numbers_with_gaps(draw, len(lines)), lines, strict=True))
 
@@ -196,7 +227,9 @@ def _predictions(draw, ratings):
 
 
 def _value(draw, spread):
-    return draw.choice([None, NAN, INF]) if draw.random() < 0.05 else round(draw.gauss(0, spread), 2)
+    return draw.choice([None, NAN, INF]) if draw.random() < 0.05 else round(
+        draw.gauss(0, spread), 2
+    )
 
 
 def _values(draw, width, spread):
@@ -238,4 +271,7 @@ def _vectors():
 
 def _rbm_weights(draw):
     cells = [(i, j) for i in range(66) for j in range(18) if draw.random() < 0.97]
-    return [(i, j, draw.choice([NAN, INF, 40.0]) if draw.random() < 0.01 else draw.gauss(0, 0.6)) for i, j in cells]
+    return [
+        (i, j, draw.choice([NAN, INF, 40.0]) if draw.random() < 0.01 else draw.gauss(0, 0.6))
+        for i, j in cells
+    ]

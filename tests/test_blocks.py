@@ -14,7 +14,9 @@ from tests.made_up import BUSY_USER
 
 @pytest.mark.parametrize("direct_bytes", [0, 10**9])
 @pytest.mark.parametrize(("block_rows", "partitions"), [(70, 100), (30, 3), (1, 1)])
-def test_sums_are_added_up_across_blocks(odd_ratings, configure, direct_bytes, block_rows, partitions):
+def test_sums_are_added_up_across_blocks(
+    odd_ratings, configure, direct_bytes, block_rows, partitions
+):
     configure(
         {
             "spark.starweave.maxBlockRows": block_rows,
@@ -26,7 +28,9 @@ def test_sums_are_added_up_across_blocks(odd_ratings, configure, direct_bytes, b
     with RatingBlocks(training, rated_rows(odd_ratings, [4]), width=1, bytes_per_movie=8) as blocks:
         blocks.run([count_ratings, note_counts])
         for side in ("user", "movie"):
-            counts = blocks.parameters(side, lambda _, state, s=side: {"n": state.counts[s]}, "n double")
+            counts = blocks.parameters(
+                side, lambda _, state, s=side: {"n": state.counts[s]}, "n double"
+            )
             expected = Counter(key for (key,) in training.select(f"{side}_id").collect())
             assert sorted(counts.collect()) == sorted(expected.items())
 
@@ -34,7 +38,10 @@ def test_sums_are_added_up_across_blocks(odd_ratings, configure, direct_bytes, b
 def test_a_busy_user_is_split_and_the_others_are_not(spark, configure):
     configure({"spark.starweave.maxBlockRows": 3000})
     ratings = spark.range(30_000).selectExpr(
-        "id AS row_id", f"IF(id % 3 = 0, {BUSY_USER}, id DIV 20) AS user_id", "1L AS movie_id", "3 AS rating"
+        "id AS row_id",
+        f"IF(id % 3 = 0, {BUSY_USER}, id DIV 20) AS user_id",
+        "1L AS movie_id",
+        "3 AS rating",
     )
     placed = RatingBlocks(ratings, width=1, bytes_per_movie=8).rows
     assert placed.groupBy("block").count().agg(F.max("count")).first()[0] < 1.5 * 3000

@@ -160,7 +160,11 @@ def test_an_exported_triple_folder_loads_again(spark, sample_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [exchange.export_triple_folder, exchange.export_matrix_market, exchange.export_matrix_market_time],
+    [
+        exchange.export_triple_folder,
+        exchange.export_matrix_market,
+        exchange.export_matrix_market_time,
+    ],
 )
 def test_exported_files_equal_the_returned_lines(spark, odd_dir, tmp_path, job):
     for (name,), lines in by_file(job(spark, odd_dir, str(tmp_path)).collect()).items():
@@ -182,10 +186,14 @@ def test_trainer_output_is_cut_from_a_text_file(spark, odd, odd_dir, tmp_path):
 
 
 def test_submissions_are_named_and_ordered(spark, odd_dir, tmp_path):
-    result = blending.write_submissions(spark, odd_dir, str(tmp_path)).filter("model_name = 'factor'")
+    result = blending.write_submissions(spark, odd_dir, str(tmp_path)).filter(
+        "model_name = 'factor'"
+    )
     for order in ("mu", "um"):
         assert len(list(published(spark, tmp_path, order).glob("*.pred"))) == 14
-        for (idx,), lines in by_file(result.select("idx", f"{order}_line_no", "line").collect()).items():
+        for (idx,), lines in by_file(
+            result.select("idx", f"{order}_line_no", "line").collect()
+        ).items():
             (file,) = published(spark, tmp_path, order).glob(f"{order}_factor_{SPLIT_NAMES[idx]}_*")
             assert re.search(r"_[A-Z][a-z]{2}[0-9]{8}\.pred$", file.name)
             assert file_lines(file) == lines
@@ -198,7 +206,9 @@ def test_saved_model_scores_are_written_in_source_order(spark, odd_dir, tmp_path
     assert current(spark, str(tmp_path)).figures["probe_rmse"] > 0
 
 
-def test_a_stopped_run_to_a_submission_resumes_after_its_last_stage(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_to_a_submission_resumes_after_its_last_stage(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     def stop(*arguments):
         raise InterruptedError
 

@@ -39,7 +39,8 @@ def test_deviation_is_signed_and_damped(spark):
 
 
 def test_clipping_keeps_nulls(spark):
-    assert evaluate(spark, [None, -2.0, 3.5, 9.0], "double", clip_to_scale("x")) == [None, 1, 3.5, 5]
+    clipped = evaluate(spark, [None, -2.0, 3.5, 9.0], "double", clip_to_scale("x"))
+    assert clipped == [None, 1, 3.5, 5]
 
 
 def test_unit_scale_round_trip(spark):
@@ -73,7 +74,9 @@ def test_fixed_point_writes_what_is_no_number_as_nan(spark):
 @pytest.mark.parametrize("width", [3, 100])
 def test_dot_product_of_short_and_long_vectors(spark, width):
     vector = np.arange(width) / 7
-    products = evaluate(spark, [vector.tolist(), None], "array<double>", vectors.dot("x", "x", width))
+    products = evaluate(
+        spark, [vector.tolist(), None], "array<double>", vectors.dot("x", "x", width)
+    )
     assert products == pytest.approx([vector @ vector, 0])
 
 

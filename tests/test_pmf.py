@@ -10,7 +10,7 @@ from starweave.models.neighbours import fit_neighbours
 from starweave.models.pmf import PmfModel
 from starweave.models.pmf_training import PmfTrainer
 from starweave.operators.nearest import similar_users, top_movies
-from starweave.operators.splits import last_rating_per_pair, rated_rows
+from starweave.operators.splits import rated_pairs, rated_rows
 from starweave.plans.inputs import read_ratings, saved_pmf
 from starweave.plans.scoring.jobs import (
     approx_similar_users,
@@ -28,14 +28,18 @@ from tests.support import assert_matches_sql, assert_same_rows, write_table
 def saved_factors(rows):
     """The last column of parameter rows by id, with zeros for all that is missing or broken."""
     present = {row[0]: np.array(row[-1], float) for row in rows if row[-1] is not None}
-    return defaultdict(lambda: np.zeros(10), {k: np.where(np.isfinite(v), v, 0) for k, v in present.items()})
+    return defaultdict(
+        lambda: np.zeros(10), {k: np.where(np.isfinite(v), v, 0) for k, v in present.items()}
+    )
 
 
 def training_triples(odd):
     return [(u, m, r) for _, u, m, _, r, idx in odd["ratings"] if idx <= 3 and r in range(1, 6)]
 
 
-def test_resumed_training_is_exact_and_survives_a_stop(spark, odd, odd_dir, configure, tmp_path, monkeypatch):
+def test_resumed_training_is_exact_and_survives_a_stop(
+    spark, odd, odd_dir, configure, tmp_path, monkeypatch
+):
     configure({"spark.starweave.maxBlockRows": 200})
     triples = training_triples(odd)
     factors = [saved_factors(odd["user_params"]), saved_factors(odd["movie_params"])]
@@ -62,18 +66,26 @@ def test_resumed_training_is_exact_and_survives_a_stop(spark, odd, odd_dir, conf
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Release, "report", report_until_the_fourth)
         pmf_jobs.resume_pmf_training(spark, odd_dir, str(tmp_path))
-    assert_same_rows(pmf_jobs.resume_pmf_training(spark, odd_dir, str(tmp_path)).collect(), expected)
+    assert_same_rows(
+        pmf_jobs.resume_pmf_training(spark, odd_dir, str(tmp_path)).collect(), expected
+    )
     done = [release.figures["components_done"] for release in releases(spark, str(tmp_path))]
     assert done == list(range(10, 0, -1))
 
 
 @pytest.mark.parametrize(
     "settings",
-    [{}, {"nonnegative": True}, {"components_at_once": 2}, {"components_at_once": 2, "nonnegative": True}],
+    [
+        {},
+        {"nonnegative": True},
+        {"components_at_once": 2},
+        {"components_at_once": 2, "nonnegative": True},
+    ],
 )
 def test_the_objective_never_rises(spark, planted, tmp_path, settings):
     training, probe = rated_rows(planted), rated_rows(planted, [4])
-    PmfTrainer(rank=3, passes=2, iterations=4, **settings).fit(training, probe).save(spark, str(tmp_path))
+    trainer = PmfTrainer(rank=3, passes=2, iterations=4, **settings)
+    trainer.fit(training, probe).save(spark, str(tmp_path))
     model = PmfModel.load(spark, str(tmp_path))
     objectives = [record["objective"] for record in model.history]
     assert len(objectives) >= 4 and objectives == sorted(objectives, reverse=True)
@@ -101,7 +113,9 @@ def test_search_marks_the_setting_with_the_lowest_probe_error(spark, sample_dir)
     assert better.train_rmse < better.probe_rmse < worse.probe_rmse
     ratings = spark.read.parquet(f"{sample_dir}/ratings.parquet")
     training = rated_rows(ratings)
-    scorable = rated_rows(ratings, [4]).join(training, "user_id", "semi").join(training, "movie_id", "semi")
+    scorable = rated_rows(ratings, [4]).join(training, "user_id", "semi").join(
+        training, "movie_id", "semi"
+    )
     assert better.n_scored == scorable.count()
 
 
@@ -122,13 +136,20 @@ def test_small_nonnegative_model_predicts_on_the_scale(spark, sample_dir, tmp_pa
 def test_folders_with_equal_ids_are_factorised_apart(spark, tmp_path):
     rows = []
     for folder, level in (("low", 0.3), ("high", 1.0)):
-        cells = [f"{u} {m} {level * (1 + u % 2) * (1 + m % 2):.1f} 2" for u in range(1, 9) for m in range(1, 8)]
+        cells = [
+            f"{u} {m} {level * (1 + u % 2) * (1 + m % 2):.1f} 2"
+            for u in range(1, 9)
+            for m in range(1, 8)
+        ]
         files = {"meta": ["9 9", "51 a", "6 b"], "a": cells[5:], "b": [*cells[:5], "9 9 1"]}
-        rows += [(folder, name, *line) for name in files for line in enumerate(files[name], start=1)]
+        rows += [
+            (folder, name, *line) for name in files for line in enumerate(files[name], start=1)
+        ]
     write_table(tmp_path, "triple_lines", rows)
     trainer = PmfTrainer(rank=1, penalty=1e-6, passes=2)
     result = pmf_jobs.factorize_triple_folders(spark, str(tmp_path), trainer).toPandas()
-    assert sorted(zip(result.n_ratings, result.n_scored, strict=True)) == [(6, 5)] * 2 + [(51, 51)] * 2
+    counts = sorted(zip(result.n_ratings, result.n_scored, strict=True))
+    assert counts == [(6, 5)] * 2 + [(51, 51)] * 2
     assert result.rmse.max() < 0.01
     np.testing.assert_allclose(result.weighted_loss, 2 * result.n_scored * result.rmse**2)
 
@@ -146,27 +167,35 @@ def test_folded_in_users_get_their_ridge_solution(spark, odd, odd_dir):
 
 def test_top_movies_are_the_same_from_small_tiles(spark, odd_dir, odd_ratings):
     model = saved_pmf(spark, odd_dir)
-    tiled = top_movies(model.users, model.movies, odd_ratings.filter("idx <= 3"), 10, 10, tile_movies=3)
+    tiled = top_movies(
+        model.users, model.movies, odd_ratings.filter("idx <= 3"), 10, 10, tile_movies=3
+    )
     assert_matches_sql(tiled, top_movies_per_user, odd_dir)
 
 
 def test_neighbours_are_the_same_from_small_blocks(odd_dir, odd_ratings):
-    model = fit_neighbours(last_rating_per_pair(rated_rows(odd_ratings)), block_rows=5)
+    model = fit_neighbours(rated_pairs(odd_ratings), block_rows=5)
     assert_matches_sql(model.neighbours, movie_neighbours, odd_dir)
 
 
 def test_similar_users_are_mostly_the_true_ones_even_among_many_copies(spark):
     vectors = np.random.default_rng(0).normal(size=(9000, 8))
     vectors[::3] = vectors[0]
-    users = literal_table(spark, list(enumerate(vectors.tolist())), "user_id bigint, factors array<double>")
+    users = literal_table(
+        spark, list(enumerate(vectors.tolist())), "user_id bigint, factors array<double>"
+    )
     found = similar_users(users, 8, 10, cell_users=300).toPandas().sort_values(["user_id", "place"])
-    neighbours, similarities = (found[name].to_numpy().reshape(9000, 10) for name in found.columns[2:])
+    neighbours, similarities = (
+        found[name].to_numpy().reshape(9000, 10) for name in found.columns[2:]
+    )
 
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     checked = np.arange(0, 9000, 7)
     cosines = directions[checked] @ directions.T
     cosines[np.arange(len(checked)), checked] = -np.inf
-    np.testing.assert_allclose(similarities[checked], np.take_along_axis(cosines, neighbours[checked], 1), atol=1e-9)
+    np.testing.assert_allclose(
+        similarities[checked], np.take_along_axis(cosines, neighbours[checked], 1), atol=1e-9
+    )
     assert (np.diff(similarities) <= 0).all() and (np.diff(np.sort(neighbours)) > 0).all()
     assert (similarities[checked] >= np.sort(cosines)[:, [-10]] - 1e-9).mean() > 0.9
 
@@ -177,5 +206,7 @@ def test_a_few_users_get_their_exact_neighbours(spark, odd, odd_dir):
     expected = []
     for user, unit in units.items():
         ranked = sorted((-round(unit @ v, 9), other) for other, v in units.items() if other != user)
-        expected += [(user, n, other, float(-s)) for n, (s, other) in enumerate(ranked[:10], start=1)]
+        expected += [
+            (user, n, other, float(-s)) for n, (s, other) in enumerate(ranked[:10], start=1)
+        ]
     assert_same_rows(approx_similar_users(spark, odd_dir).collect(), expected)

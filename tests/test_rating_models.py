@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.models import factor_training as presets
+from starweave.models import presets
 from starweave.models.biases import fit_biases
 from starweave.models.coclustering import CoClusteringTrainer
 from starweave.models.descent import Learning
@@ -16,7 +16,7 @@ from starweave.models.item_autoencoder import ItemAutoencoderTrainer
 from starweave.models.rating_rbm import RatingRbmTrainer
 from starweave.models.rbm_classifier import classify_ratings
 from starweave.models.spectral import TruncatedSvd
-from starweave.operators.splits import dated_rows, last_rating_per_pair, rated_rows
+from starweave.operators.splits import dated_rows, rated_pairs, rated_rows
 from starweave.plans.training import jobs
 from starweave.sources.releases import current
 from tests.support import assert_same_rows, file_lines, published
@@ -43,7 +43,7 @@ def quickly(trainer):
 
 def training_rows(trainer, ratings):
     one_per_pair = isinstance(trainer, ItemAutoencoderTrainer | RatingRbmTrainer)
-    return last_rating_per_pair(dated_rows(ratings)) if one_per_pair else dated_rows(ratings)
+    return rated_pairs(ratings) if one_per_pair else dated_rows(ratings)
 
 
 @pytest.mark.parametrize("name", ACCURACY)
@@ -72,11 +72,17 @@ def test_joins_score_as_the_blocks_do_and_held_out_rows_teach_nothing(
     other = quickly(trainer).fit(training.repartition(3), probe.withColumn("rating", F.lit(1)))
     other.save(spark, str(tmp_path))
     reloaded = type(model).load(spark, str(tmp_path))
-    assert sorted(reloaded.predict(odd_ratings).collect()) == sorted(model.predict(odd_ratings).collect())
+    assert sorted(reloaded.predict(odd_ratings).collect()) == sorted(
+        model.predict(odd_ratings).collect()
+    )
 
 
 @pytest.mark.parametrize(
-    "trainer", [presets.TIME_SVDPP_DAY_FACTORS, FactorizationMachineTrainer(), OneHotNetworkTrainer()]
+    "trainer", [
+        presets.TIME_SVDPP_DAY_FACTORS,
+        FactorizationMachineTrainer(),
+        OneHotNetworkTrainer(),
+    ]
 )
 def test_slopes_are_the_derivatives_of_the_prediction(trainer):
     draw, terms = np.random.default_rng(0), trainer.terms()
@@ -84,7 +90,9 @@ def test_slopes_are_the_derivatives_of_the_prediction(trainer):
     values |= {"dev": draw.normal(size=(5, 1)), "user_implicit_sum": draw.normal(size=(5, 20))}
 
     def forward(**changes):
-        return trainer.forward({name: value + changes.get(name, 0) for name, value in values.items()})
+        return trainer.forward(
+            {name: value + changes.get(name, 0) for name, value in values.items()}
+        )
 
     pred, slopes = forward()
     for name in terms:
@@ -110,9 +118,11 @@ def test_parallel_descent_ends_where_descent_rating_by_rating_does(planted, conf
     for u, m, rating in np.concatenate([draw.permutation(train) for _ in range(epochs)]):
         step, kept = rate * miss(u, m, rating), 1 - rate * penalty
         user_bias[u], movie_bias[m] = kept * user_bias[u] + step, kept * movie_bias[m] + step
-        tastes[u], traits[m] = kept * tastes[u] + step * traits[m], kept * traits[m] + step * tastes[u]
+        p, q = tastes[u], traits[m]
+        tastes[u], traits[m] = kept * p + step * q, kept * q + step * p
 
-    model = presets.uniform_trainer(rank, Learning(rate, penalty), epochs=epochs).fit(rated_rows(planted))
+    trainer = presets.uniform_trainer(rank, Learning(rate, penalty), epochs=epochs)
+    model = trainer.fit(rated_rows(planted))
     sequential = np.sqrt(np.mean(miss(*probe.T) ** 2))
     assert model.rmse(rated_rows(planted, [4])) == pytest.approx(sequential, rel=0.03)
 
@@ -128,7 +138,12 @@ def test_descent_stays_stable_when_a_third_of_the_rows_are_copies(spark, planted
 def test_both_ways_of_exchanging_sums_train_the_same_model(odd_ratings, configure):
     predictions = []
     for direct_bytes in (0, 10**9):
-        configure({"spark.starweave.maxBlockRows": 150, "spark.starweave.directExchangeBytes": direct_bytes})
+        configure(
+            {
+                "spark.starweave.maxBlockRows": 150,
+                "spark.starweave.directExchangeBytes": direct_bytes,
+            }
+        )
         model = quickly(presets.TIME_SVDPP_DAY_FACTORS).fit(dated_rows(odd_ratings))
         predictions.append(model.predict(odd_ratings).collect())
     assert_same_rows(*predictions)
@@ -158,7 +173,9 @@ def test_static_biases_are_each_others_optimum(odd_ratings, configure, block_row
         np.testing.assert_allclose(rows[f"{side}_term"], best.transform("mean") / 1.03, atol=0.003)
 
 
-@pytest.mark.parametrize(("source", "rank"), [("planted", 5), ("odd_ratings", 5), ("odd_ratings", 30)])
+@pytest.mark.parametrize(
+    ("source", "rank"), [("planted", 5), ("odd_ratings", 5), ("odd_ratings", 30)]
+)
 def test_truncated_svd_equals_the_dense_decomposition(request, configure, source, rank):
     ratings = request.getfixturevalue(source)
     configure({"spark.starweave.maxBlockRows": ratings.count() // 4})
@@ -166,11 +183,15 @@ def test_truncated_svd_equals_the_dense_decomposition(request, configure, source
     mean = rows.rating.mean()
     matrix = (rows.rating - mean).groupby([rows.user_id, rows.movie_id]).sum().unstack(fill_value=0)
     left, values, right = np.linalg.svd(matrix, full_matrices=False)
-    best = pd.DataFrame(left[:, :rank] * values[:rank] @ right[:rank], matrix.index, matrix.columns).stack()
+    best = pd.DataFrame(
+        left[:, :rank] * values[:rank] @ right[:rank], matrix.index, matrix.columns
+    ).stack()
 
     model = TruncatedSvd(rank=rank).fit(rated_rows(ratings))
     predicted = model.predict(ratings).toPandas().set_index(["user_id", "movie_id"]).pred
-    np.testing.assert_allclose(predicted, mean + best.reindex(predicted.index, fill_value=0), atol=1e-3)
+    np.testing.assert_allclose(
+        predicted, mean + best.reindex(predicted.index, fill_value=0), atol=1e-3
+    )
     assert model.train_rmse == pytest.approx(model.rmse(rated_rows(ratings)))
 
 
@@ -187,10 +208,14 @@ def test_coclustering_predicts_by_cluster_means_and_beats_one_cluster(request, c
         return rows.groupby(list(keys)).rating.transform("mean")
 
     levels = mean("user_id") + mean("movie_id")
-    np.testing.assert_allclose(rows.pred, mean("user", "movie") + levels - mean("user") - mean("movie"))
+    np.testing.assert_allclose(
+        rows.pred, mean("user", "movie") + levels - mean("user") - mean("movie")
+    )
     assert rows.user.isin(range(7)).all() and rows.movie.isin(range(5)).all()
     assert model.train_rmse == pytest.approx(np.sqrt(np.mean((rows.pred - rows.rating) ** 2)))
-    assert model.train_rmse < 0.92 * np.sqrt(np.mean((levels - rows.rating.mean() - rows.rating) ** 2))
+    assert model.train_rmse < 0.92 * np.sqrt(
+        np.mean((levels - rows.rating.mean() - rows.rating) ** 2)
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])

@@ -44,7 +44,9 @@ def run_with_a_crash(spark, job, tables, streamed, folder, monkeypatch):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_a_restarted_stream_equals_the_batch_result(spark, odd, odd_dir, tmp_path, monkeypatch, job):
+def test_a_restarted_stream_equals_the_batch_result(
+    spark, odd, odd_dir, tmp_path, monkeypatch, job
+):
     result = run_with_a_crash(spark, job, odd, STREAMED_TABLES[job], tmp_path, monkeypatch)
     assert_matches_sql(result, job, odd_dir)
 
@@ -56,8 +58,12 @@ def test_only_lines_without_a_partner_are_kept_waiting(spark, odd, odd_dir, tmp_
     assert {row.line_no for row in waiting.collect()} == lone
 
 
-def test_online_training_learns_from_every_rating_once(spark, odd, odd_ratings, tmp_path, monkeypatch):
-    result = run_with_a_crash(spark, jobs.stream_online_training, odd, ["ratings"], tmp_path, monkeypatch)
+def test_online_training_learns_from_every_rating_once(
+    spark, odd, odd_ratings, tmp_path, monkeypatch
+):
+    result = run_with_a_crash(
+        spark, jobs.stream_online_training, odd, ["ratings"], tmp_path, monkeypatch
+    )
     rows = result.toPandas()
     assert set(rows.groupby("side").n_ratings.sum()) == {rated_rows(odd_ratings).count()}
     assert np.isfinite(rows.bias).all() and np.isfinite(np.stack(rows.factors)).all()
@@ -77,15 +83,27 @@ def test_online_steps_lower_the_held_out_error(spark, planted, tmp_path):
 
 def test_upserts_survive_compaction_and_replays(spark, tmp_path):
     table = UpsertTable(str(tmp_path), "key int, value string", ["key"], compact_every=2)
-    batches = [(0, [(1, "a"), (2, "a")]), (1, [(2, "b")]), (2, [(3, None)]), (1, [(3, "x")]), (3, [(1, "d")])]
+    batches = [
+        (0, [(1, "a"), (2, "a")]),
+        (1, [(2, "b")]),
+        (2, [(3, None)]),
+        (1, [(3, "x")]),
+        (3, [(1, "d")]),
+    ]
     for batch_id, rows in batches:
         table.upsert(literal_table(spark, rows, table.schema), batch_id)
     assert sorted(table.read(spark).collect()) == [(1, "d"), (2, "b"), (3, None)]
-    assert [r.figures["is_full"] for r in releases(spark, str(tmp_path))] == [False, True, False, True]
+    assert [r.figures["is_full"] for r in releases(spark, str(tmp_path))] == [
+        False,
+        True,
+        False,
+        True,
+    ]
 
 
 def test_a_half_appended_batch_is_completed_not_doubled(spark, tmp_path):
     rows = spark.range(6).selectExpr("id", "int(id % 2) AS idx")
     append_once(rows.filter("idx = 0"), str(tmp_path), 0, partition="idx")
     append_once(rows, str(tmp_path), 0, partition="idx")
-    assert sorted(read_appended(spark, str(tmp_path), "id bigint, idx int").collect()) == rows.collect()
+    stored = read_appended(spark, str(tmp_path), "id bigint, idx int")
+    assert sorted(stored.collect()) == rows.collect()
