@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from starweave.domain import ROW_ORDERS
 from starweave.functions.ratings import split_name
 from starweave.functions.text import fixed_point
-from starweave.sources.text_files import read_lines, write_line_files
+from starweave.sources.text_files import read_named_lines, write_line_files
 
 SUBMISSION_DECIMALS = 3
 TIME_LABEL = "%b%d%H%M%S"
@@ -52,10 +51,10 @@ def write_prediction_files(
 
 def read_prediction_files(spark: SparkSession, paths: Mapping[tuple[str, int], str]) -> DataFrame:
     """Files given by (model name, split number) as (`model_name`, `idx`, `line_no`, `line`)."""
-    files = [
-        read_lines(spark, path).select(
-            F.lit(model_name).alias("model_name"), F.lit(idx).alias("idx"), "line_no", "line"
-        )
-        for (model_name, idx), path in paths.items()
-    ]
-    return reduce(DataFrame.unionByName, files)
+    named = {f"{idx}/{model_name}": path for (model_name, idx), path in paths.items()}
+    return read_named_lines(spark, named).selectExpr(
+        "split(file_name, '/', 2)[1] AS model_name",
+        "int(split(file_name, '/', 2)[0]) AS idx",
+        "line_no",
+        "line",
+    )

@@ -6,7 +6,8 @@ the order of their numbers. The readers take such folders as well as plain files
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,13 @@ _PARTITION_PREFIX = "file_name="
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One text file as (`line_no`, `line`), numbered from 1."""
-    return _numbered(spark.read.text(path), F.lit("file")).drop("file_name")
+    return read_named_lines(spark, {"file": path}).drop("file_name")
+
+
+def read_named_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Text files given by name and path, as (`file_name`, `line_no`, `line`)."""
+    files = (_splits(spark.read.text(path), F.lit(name)) for name, path in paths.items())
+    return _numbered(reduce(DataFrame.union, files))
 
 
 def read_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +39,8 @@ def read_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     relative = F.substr(path, F.lit(len(storage.absolute_path(spark, folder).rstrip("/")) + 2))
     # Every part of a CSV file has its own header, so it stays a file of its own.
     whole_file = F.regexp_replace(relative, _PART_FILE, "")
-    return _numbered(text, F.when(relative.endswith(".csv"), relative).otherwise(whole_file))
+    file_name = F.when(relative.endswith(".csv"), relative).otherwise(whole_file)
+    return _numbered(_splits(text, file_name))
 
 
 def write_line_files(
@@ -65,14 +73,18 @@ def write_csv_files(
     _name_files(rows.sparkSession, folder, expected)
 
 
-def _numbered(text: DataFrame, file_name: Column) -> DataFrame:
-    splits = text.select(
+def _splits(text: DataFrame, file_name: Column) -> DataFrame:
+    """Each line with the part file and the byte offset of the input split that it came from."""
+    return text.select(
         file_name.alias("file_name"),
         F.regexp_extract("_metadata.file_path", _PART_FILE, 1).try_cast("bigint").alias("part_no"),
         F.col("_metadata.file_name").alias("part_name"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("value").alias("line"),
     ).fillna(0, "part_no")
+
+
+def _numbered(splits: DataFrame) -> DataFrame:
     numbered = number_runs(splits, ["file_name"], ["part_no", "part_name", "start"], "line_no")
     return numbered.select("file_name", "line_no", "line")
 
