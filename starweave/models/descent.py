@@ -2,10 +2,11 @@
 
 In an epoch every block takes mini-batch steps on its own ratings, starting from the same shared
 parameters. Their changes must then be merged: adding them diverges for a popular movie, and
-averaging them starves a rare one. Sequential descent shows what lies between. Ratings with summed
-rate times curvature `s` move a parameter the share 1 - exp(-s) of the way to where they want it,
-so changes are added and then scaled to the share that all their ratings together would achieve.
-The same rule damps a mini-batch in which one user or movie has many rows.
+averaging them starves a rare one. Sequential descent shows what lies between. Call the sum of
+rate times curvature over some ratings their `strain`. One by one, they would move a parameter the
+share 1 - exp(-strain) of the way to where they want it: their `reach`. So changes are added and
+then scaled to the reach of all their ratings together. The same rule damps a mini-batch in which
+one user or movie has many rows. A `pull` is a summed error gradient, pointing downhill.
 """
 
 from __future__ import annotations
@@ -80,6 +81,10 @@ class Descent(ABC):
     track_training_error: bool = False
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.epochs < 1:
+            raise ValueError("train for at least one epoch")
+
     @abstractmethod
     def terms(self) -> dict[str, Term]:
         """The model's parameter tables by name."""

@@ -16,6 +16,7 @@ from starweave.functions.timeline import half_open_bin
 from starweave.models.descent import Descent, Learning, Term, Values, value_table
 from starweave.models.factors import FactorModel
 from starweave.operators.block_tasks import Block, State, Sums
+from starweave.operators.joins import join_large
 from starweave.operators.rating_blocks import RatingBlocks, make_axis, training_sums
 from starweave.sources.storage import materialize
 
@@ -42,6 +43,7 @@ class FactorTrainer(Descent):
     clipped: bool = False
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         time_terms = (self.user_drift, self.bin_bias, self.factor_drift, self.day_factors)
         if any(time_terms) and not self.day_bias:
             raise ValueError("a model with time terms needs a day_bias")
@@ -244,4 +246,4 @@ def _separate_sums(block: Block, state: State, totals: Sums) -> Sums:
 def _with_bin_biases(movies: DataFrame, cells: DataFrame) -> DataFrame:
     slots = ", ".join(f"sum(IF(time_bin = {number}, bias, 0D))" for number in range(N_BINS))
     grids = cells.groupBy("movie_id").agg(F.expr(f"array({slots}) AS bin_biases"))
-    return materialize(movies.join(grids, "movie_id"))
+    return materialize(join_large(movies, grids, "movie_id"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 import pickle
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from functools import cache, partial
 from itertools import batched
 from math import ceil
@@ -25,6 +26,7 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from starweave.operators.block_tasks import (
@@ -211,8 +213,11 @@ def block_count(spark: SparkSession, n_rows: int, max_rows: int, min_rows: int)
 def _loop_session(spark: SparkSession) -> SparkSession:
     """A session like `spark` but tuned for the loop; the caller's settings stay untouched."""
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for name, value in {**inherited, **_LOOP_SETTINGS}.items():
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application are refused here, and hold for this session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in _LOOP_SETTINGS.items():
         session.conf.set(name, value)
     return session
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.ratings import implicit_norm
+from starweave.operators.joins import join_large
 from starweave.operators.ordering import number_rows
 
 PAGE_ROWS = 10_000
@@ -40,9 +41,7 @@ def whole_histories(pages: DataFrame, users: DataFrame) -> DataFrame:
     strung = pages.groupBy("user_id").agg(ordered.alias("pages"))
     lists = {name: F.coalesce(F.flatten(F.col("pages")[name]), F.array()) for name in LISTS}
     return (
-        users.select("user_id")
-        .distinct()
-        .join(strung, "user_id", "left")
+        join_large(users.select("user_id").distinct(), strung, "user_id", "left")
         .withColumns(lists)
         .withColumn("n_ratings", F.size("movie_ids").cast("bigint"))
         .select("user_id", "n_ratings", *LISTS, implicit_norm("n_ratings").alias("implicit_norm"))

@@ -1,4 +1,4 @@
-"""Joins of a large fact table to a table with one or a few rows per key.
+"""Joins, above all of a large fact table to a table with one or a few rows per key.
 
 One movie or user may hold a third of all ratings, and the per-key tables grow with the data. So
 such a table is measured first: a small one is broadcast, and a large one is joined with the busy
@@ -43,6 +43,16 @@ def lookup(
     return _salted_join(facts, table, keys, how, spread_by)
 
 
+def join_large(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the data, on keys that are nowhere busy.
+
+    Left to itself, Spark would broadcast a side whose compressed files merely look small.
+    """
+    return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table and tell whether it stays within `spark.starweave.broadcastBytes`."""
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])

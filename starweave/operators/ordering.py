@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.operators.joins import fits_broadcast, lookup
+from starweave.operators.joins import fits_broadcast, join_large, lookup
 from starweave.sources.storage import materialize
 
 
@@ -37,7 +37,7 @@ def number_rows(
     if fits_broadcast(shifts):
         joined = ranged.join(F.broadcast(shifts), keys, "left")
     else:
-        joined = ranged.join(shifts, keys, "left").orderBy("_row")
+        joined = join_large(ranged, shifts, keys, "left").orderBy("_row")
     return joined.select(*rows.columns, (F.col("_row") + F.col("_shift") + first).alias(name))
 
 
@@ -94,7 +94,7 @@ def total_before(
         .select(*keys, _sum_before("_total", within, ["_run"]).alias("_start"))
     )
     total = F.col("_start") + _sum_before(value, keys, order_by)
-    return ranged.join(starts, keys).select(*rows.columns, total.alias(name))
+    return join_large(ranged, starts, keys).select(*rows.columns, total.alias(name))
 
 
 def first_rows(

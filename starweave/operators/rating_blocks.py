@@ -21,6 +21,7 @@ from starweave.functions.arrays import sum_by, to_table
 from starweave.functions.draws import random_bucket
 from starweave.operators.block_tasks import Block, State, Step, Sums, fused
 from starweave.operators.blocks import Blocks, block_count
+from starweave.settings import MAX_BLOCK_ROWS
 from starweave.sources.storage import materialize
 
 # A block is made smaller until one number per row and factor stays within this many values ...
@@ -66,14 +67,23 @@ class RatingBlocks(Blocks):
         rows = training.select(*_COLUMNS, *extra_columns, F.lit(False).alias("held"))
         if held_out is not None:
             rows = rows.union(held_out.select(*_COLUMNS, *extra_columns, F.lit(True)))
-        n_rows, n_movies, self.mean = rows.selectExpr(
-            "count(*)", "approx_count_distinct(movie_id)", "avg(rating) FILTER (WHERE NOT held)"
+        n_train, n_held, n_movies, self.mean = rows.selectExpr(
+            "count_if(NOT held)",
+            "count_if(held)",
+            "approx_count_distinct(movie_id)",
+            "avg(rating) FILTER (WHERE NOT held)",
         ).first()
-        count = block_count(rows.sparkSession, n_rows, MAX_BLOCK_VALUES // width, MIN_BLOCK_ROWS)
 
-        # No more than BLOCK_PARTS users per block can be this large, which bounds the broadcast.
-        piece_rows = max(ceil(n_rows / (count * BLOCK_PARTS)), 1)
-        pieces = F.least(F.ceil(F.count("*") / piece_rows), F.lit(count)).alias("pieces")
+        # The layout can affect a model, so held-out rows have a say only if they would overfill it.
+        max_rows = MAX_BLOCK_VALUES // width
+        count = block_count(rows.sparkSession, n_train, max_rows, MIN_BLOCK_ROWS)
+        max_held = min(max_rows, MAX_BLOCK_ROWS.get(rows.sparkSession))
+        count = max(count, ceil(n_held / max_held))
+
+        # Only a few users per block can be this large, which bounds the broadcast.
+        piece_rows = max(ceil(n_train / (count * BLOCK_PARTS)), 1)
+        shares = f"greatest(count_if(NOT held) / {piece_rows}, count_if(held) / {max_held})"
+        pieces = F.expr(f"least(ceil({shares}), {count}) AS pieces")
         split = materialize(rows.groupBy("user_id").agg(pieces).filter("pieces > 1"))
         self.has_split_users = not split.isEmpty()
         piece = random_bucket(F.coalesce("pieces", F.lit(1)), 1, "row_id")
@@ -82,7 +92,7 @@ class RatingBlocks(Blocks):
             F.isnotnull("pieces").alias("is_split"),
             ((random_bucket(count, 0, "user_id") + piece) % count).alias("block"),
         )
-        sums_bytes = min(n_rows, n_movies * count) * bytes_per_movie
+        sums_bytes = min(n_train + n_held, n_movies * count) * bytes_per_movie
         super().__init__(placed, count, _preparing(extend), sums_bytes)
 
     def via_users(self, *steps: Step) -> list[Step]:

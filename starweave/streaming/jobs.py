@@ -7,9 +7,10 @@ Each reads its tables as file streams, takes in whatever has arrived since its l
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from starweave.domain import PROBE, QUAL, RATED_SPLITS
 from starweave.functions.ratings import both_sides, clip_to_scale, is_finite, rmse
 from starweave.functions.timeline import closed_bin
 from starweave.models.factors import static_model
+from starweave.operators.joins import join_large
 from starweave.operators.splits import dated_rows, rated_rows, split_rows
 from starweave.plans.inputs import saved_parameters, saved_pmf
 from starweave.sources.storage import fresh_folder
@@ -128,10 +130,10 @@ def stream_model_rmse(
     """Follow each model's probe error per time bin; a prediction that is sent again counts once."""
     folder = out_dir or fresh_folder(spark, "output")
     probe = rated_rows(read_table(spark, data_dir, "ratings"), [PROBE])
+    truth = probe.select("row_id", "rating", closed_bin().alias("time_bin"))
+    arriving = stream_table(spark, data_dir, "predictions", files_per_batch)
     errors = (
-        stream_table(spark, data_dir, "predictions", files_per_batch)
-        .filter(is_finite("pred"))
-        .join(probe.select("row_id", "rating", closed_bin().alias("time_bin")), "row_id")
+        join_large(_thin_out_copies(arriving.filter(is_finite("pred"))), truth, "row_id")
         .dropDuplicates(["model_name", "row_id"])
         .groupBy("model_name", "time_bin")
         .agg(F.count("*").alias("n_scored"), rmse().alias("rmse"))
@@ -157,6 +159,21 @@ def stream_online_training(
     return model.table.read(spark)
 
 
+def _thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch.
+
+    A stream's `dropDuplicates` has no step before its shuffle, so a flood of copies of one row
+    would all go to the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def _drain(stream: DataFrame, folder: str, take_batch: Callable[[DataFrame, int], None]) -> None:
     writer = stream.writeStream.outputMode("update").foreachBatch(take_batch)
     query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")

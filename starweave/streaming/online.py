@@ -11,6 +11,7 @@ from starweave.functions.vectors import dot, finite_vector, vector_sum
 from starweave.models.base import attach, stack_sides, unstack_sides
 from starweave.models.descent import Learning
 from starweave.models.factors import FactorModel
+from starweave.operators.joins import join_large
 from starweave.sources.storage import materialize
 from starweave.streaming.sinks import UpsertTable
 
@@ -92,7 +93,7 @@ class OnlineModel:
 
         factors = ", ".join(moved(f"factors[{i}]", f"pull[{i}]") for i in range(rank))
         updated = (
-            sums.join(parameters, KEYS, "left")
+            join_large(sums, parameters, KEYS, "left")
             .fillna(0, ["n_ratings", "bias"])
             .withColumn("factors", finite_vector("factors", rank))
             .selectExpr(

@@ -15,9 +15,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny stages, for which the quick compiler is enough.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starweave.models import presets
@@ -69,7 +70,7 @@ def test_joins_score_as_the_blocks_do_and_held_out_rows_teach_nothing(
     model = quickly(trainer).fit(training, probe)
     assert model.rmse(probe) == pytest.approx(model.history[-1]["held_out_rmse"], rel=1e-5)
 
-    other = quickly(trainer).fit(training.repartition(3), probe.withColumn("rating", F.lit(1)))
+    other = quickly(trainer).fit(training.repartition(3))
     other.save(spark, str(tmp_path))
     reloaded = type(model).load(spark, str(tmp_path))
     assert sorted(reloaded.predict(odd_ratings).collect()) == sorted(
@@ -149,6 +150,20 @@ def test_both_ways_of_exchanging_sums_train_the_same_model(odd_ratings, configur
     assert_same_rows(*predictions)
 
 
+def test_tasks_that_fail_and_are_retried_change_nothing(odd_ratings):
+    class Unlucky(FactorizationMachineTrainer):
+        def run_epoch(self, block, state):
+            sums = super().run_epoch(block, state)
+            assert block.number == 0 or TaskContext.get().attemptNumber() > 0, "made-up failure"
+            return sums
+
+    steady, retried = (
+        kind(epochs=2).fit(rated_rows(odd_ratings)).predict(odd_ratings)
+        for kind in (FactorizationMachineTrainer, Unlucky)
+    )
+    assert sorted(retried.collect()) == sorted(steady.collect())
+
+
 def test_a_training_job_publishes_files_figures_and_the_model(spark, odd, odd_dir, tmp_path):
     rows = jobs.train_time_baseline(spark, odd_dir, str(tmp_path), save_model=True).collect()
     days = {row[0]: row[3] for row in odd["ratings"] if row[5] in (4, 5)}
