@@ -9,6 +9,10 @@ TARGET_SPLITS = (PROBE, QUAL)
 
 MIN_RATING, MAX_RATING = 1, 5
 
+# The two sides of the rating matrix.
+SIDES = ("user", "movie")
+OTHER_SIDE = {"user": "movie", "movie": "user"}
+
 # Days are counts from the start of the data set, not dates.
 FIRST_DAY, LAST_DAY = 1, 2243
 N_BINS = 30

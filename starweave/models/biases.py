@@ -8,6 +8,7 @@ from itertools import cycle, islice
 import numpy as np
 from pyspark.sql import DataFrame
 
+from starweave.domain import SIDES
 from starweave.models.factors import FactorModel
 from starweave.operators.block_tasks import Block, State, Sums, fused
 from starweave.operators.rating_blocks import (
@@ -22,8 +23,6 @@ from starweave.operators.rating_blocks import (
 
 log = logging.getLogger(__name__)
 
-SIDES = ("user", "movie")
-
 
 def fit_biases(
     training: DataFrame, penalty: float = 0.03, tolerance: float = 0.001, max_sweeps: int = 200

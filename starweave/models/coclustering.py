@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.domain import OTHER_SIDE, SIDES
 from starweave.functions.arrays import keyed_uniform, sum_by
 from starweave.models.base import RatingModel, attach
 from starweave.operators.block_tasks import Block, State, Sums, fused
@@ -24,8 +25,6 @@ from starweave.operators.rating_blocks import (
     training_sums,
 )
 
-OTHER_SIDE = {"user": "movie", "movie": "user"}
-
 
 @dataclass
 class CoClustering(RatingModel):
@@ -68,9 +67,9 @@ class CoClusteringTrainer:
         with RatingBlocks(training, width=width, bytes_per_movie=8 * width) as blocks:
             sweep = blocks.via_users(self._move_movies, self._move_users)
             first = [self._sum_ratings, fused(note_counts, self._begin)]
-            blocks.run([*first, *sweep * self.sweeps, self._judge])
+            blocks.run([*first, *sweep * self.sweeps, self._assess])
             progress = blocks.progress()
-            users, movies = (_table(blocks, side) for side in OTHER_SIDE)
+            users, movies = (_table(blocks, side) for side in SIDES)
         offsets = getattr(progress, "offsets", [])
         return CoClustering(blocks.mean, offsets, users, movies, history=progress.history)
 
@@ -78,7 +77,7 @@ class CoClusteringTrainer:
         return self.user_clusters if side == "user" else self.movie_clusters
 
     def _sum_ratings(self, block: Block, state: State, totals: Sums) -> Sums:
-        stars = {f"{side}.stars": training_sums(block, side, block.rating) for side in OTHER_SIDE}
+        stars = {f"{side}.stars": training_sums(block, side, block.rating) for side in SIDES}
         return count_ratings(block, state, totals) | stars
 
     def _begin(self, block: Block, state: State, totals: Sums) -> Sums:
@@ -90,7 +89,7 @@ class CoClusteringTrainer:
         return self._summarize(block, state)
 
     def _move_movies(self, block: Block, state: State, totals: Sums) -> Sums:
-        self._judge(block, state, totals)
+        self._assess(block, state, totals)
         state.clusters["movie"] = _best_clusters(totals["movie"], state.offsets)
         return self._by_other_cluster(block, state, "user")
 
@@ -102,7 +101,7 @@ class CoClusteringTrainer:
         """Per start and block of clusters: the sums of 1, rating, residual and its square."""
         residual, shape = _residuals(block, state), (self.user_clusters, self.movie_clusters)
         users, movies = (
-            state.clusters[side][:, training_index(block, side)] for side in OTHER_SIDE
+            state.clusters[side][:, training_index(block, side)] for side in SIDES
         )
         measures = (np.ones_like(residual), block.rating, residual, residual**2)
         cells = [
@@ -122,7 +121,7 @@ class CoClusteringTrainer:
                 sums[:, i, start] = sum_by(cell, measure, size * n_clusters).reshape(size, -1)
         return {side: sums}
 
-    def _judge(self, block: Block, state: State, totals: Sums) -> Sums:
+    def _assess(self, block: Block, state: State, totals: Sums) -> Sums:
         """Derive each start's offsets from its present clusters, and note which start leads."""
         counts, stars, residuals, squares = totals["cells"].swapaxes(0, 1)
         overall = stars[0].sum() / counts[0].sum()
@@ -142,7 +141,7 @@ class CoClusteringTrainer:
 
 def _residuals(block: Block, state: State) -> np.ndarray:
     """What the offsets have to explain: each rating less its user's and its movie's mean."""
-    return block.rating - sum(state.means[side][training_index(block, side)] for side in OTHER_SIDE)
+    return block.rating - sum(state.means[side][training_index(block, side)] for side in SIDES)
 
 
 def _best_clusters(sums: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -19,11 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starweave.functions.arrays import Groups, keyed_uniform, row_dots
 from starweave.operators.block_tasks import Block, State, Sums, fused
+from starweave.operators.parallel import concurrently
 from starweave.operators.rating_blocks import (
+    AXIS_KEYS,
     RatingBlocks,
     count_ratings,
     error_figures,
@@ -97,6 +99,14 @@ class Descent(ABC):
         """The `terms`, and any tables that a subclass moves by steps of its own."""
         return self.terms()
 
+    def saved(self) -> dict[str, list[str]]:
+        """Per axis with keys, the values that go into the model's table for it."""
+        saved = defaultdict(list)
+        for name, term in self.all_terms().items():
+            if AXIS_KEYS[term.axis]:
+                saved[term.axis].append(name)
+        return saved
+
     def gather(self, block: Block, state: State, rows: np.ndarray) -> Values:
         """The values that `forward` needs for some rows of a block."""
         return {
@@ -112,7 +122,7 @@ class Descent(ABC):
         block.repetition = (1 - 1 / copies[pair]).astype(np.float32)
 
     def blocks(
-        self, training: DataFrame, held_out: DataFrame | None, *extra_columns: str
+        self, training: DataFrame, held_out: DataFrame | None, *extra_columns: Column
     ) -> RatingBlocks:
         """The ratings in blocks of a size that suits the model."""
         terms = self.all_terms().values()
@@ -268,8 +278,14 @@ class Descent(ABC):
             self.move(state, name, term, groups, pull, strain)
 
 
-def value_table(blocks: RatingBlocks, axis: str, names: Sequence[str]) -> DataFrame:
-    """Trained values as a table, in which "user_bias" is the column `bias`, and so on."""
+def value_tables(blocks: RatingBlocks, saved: dict[str, list[str]]) -> dict[str, DataFrame]:
+    """The trained values as one table per axis, in which "user_bias" is the column `bias`, etc."""
+    spark = blocks.rows.sparkSession
+    tables = concurrently(spark, lambda axis: _value_table(blocks, axis, saved[axis]), saved)
+    return dict(zip(saved, tables, strict=True))
+
+
+def _value_table(blocks: RatingBlocks, axis: str, names: Sequence[str]) -> DataFrame:
     titles = {name: name.partition("_")[2] for name in names}
 
     def columns(block: Block, state: State) -> Values:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from starweave.domain import DRIFT_EXPONENT, N_BINS
 from starweave.functions.arrays import Groups, keyed_uniform, row_dots
 from starweave.functions.timeline import half_open_bin
-from starweave.models.descent import Descent, Learning, Term, Values, value_table
+from starweave.models.descent import Descent, Learning, Term, Values, value_tables
 from starweave.models.factors import FactorModel
 from starweave.operators.block_tasks import Block, State, Sums
 from starweave.operators.joins import join_large
@@ -54,15 +53,10 @@ class FactorTrainer(Descent):
 
     def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> FactorModel:
         """Train on `training`, noting the error on `held_out` after every epoch."""
-        columns = ("day_no", "time_bin") if self.day_bias else ()
-        if self.day_bias:
-            training = training.withColumn("time_bin", half_open_bin())
-            held_out = held_out and held_out.withColumn("time_bin", half_open_bin())
+        columns = [F.col("day_no"), half_open_bin().alias("time_bin")] if self.day_bias else []
         with self.blocks(training, held_out, *columns) as blocks:
             history = self.train(blocks)
-            tables = {
-                axis: value_table(blocks, axis, names) for axis, names in self.saved().items()
-            }
+            tables = value_tables(blocks, self.saved())
         if self.day_bias:
             tables["movie"] = _with_bin_biases(tables["movie"], tables["movie_bin"])
         users, movies, days = (tables.get(axis) for axis in ("user", "movie", "user_day"))
@@ -85,10 +79,7 @@ class FactorTrainer(Descent):
         return {name: term for name, term in terms.items() if term.learning}
 
     def saved(self) -> dict[str, list[str]]:
-        """Per axis, the values that go into the model."""
-        saved = defaultdict(list)
-        for name, term in self.all_terms().items():
-            saved[term.axis].append(name)
+        saved = super().saved()
         if self.day_bias:
             saved["user"].append("user_mean_day")
         return saved

@@ -18,7 +18,7 @@ from starweave.functions.arrays import row_dots
 from starweave.functions.timeline import closed_bin
 from starweave.functions.vectors import dot
 from starweave.models.base import RatingModel, attach
-from starweave.models.descent import Descent, Learning, Term, Values, value_table
+from starweave.models.descent import Descent, Learning, Term, Values, value_tables
 from starweave.operators.block_tasks import Block, State, Sums
 from starweave.operators.rating_blocks import AXIS_KEYS, make_axis
 
@@ -63,12 +63,10 @@ class FactorizationMachineTrainer(Descent):
 
     def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> FactorizationMachine:
         """Train on `training`, noting the error on `held_out` after every epoch."""
-        training = training.withColumn("time_bin", closed_bin())
-        held_out = held_out and held_out.withColumn("time_bin", closed_bin())
-        with self.blocks(training, held_out, "time_bin") as blocks:
+        with self.blocks(training, held_out, closed_bin().alias("time_bin")) as blocks:
             history = self.train(blocks)
-            tables = [value_table(blocks, a, [f"{a}_weight", f"{a}_factors"]) for a in INDICATORS]
-        return FactorizationMachine(blocks.mean, self.rank, *tables, history=history)
+            users, movies, bins = map(value_tables(blocks, self.saved()).get, INDICATORS)
+        return FactorizationMachine(blocks.mean, self.rank, users, movies, bins, history=history)
 
     def terms(self) -> dict[str, Term]:
         terms = {}
@@ -134,8 +132,8 @@ class OneHotNetworkTrainer(Descent):
         with self.blocks(training, held_out) as blocks:
             history = self.train(blocks)
             dense = getattr(blocks.progress(), "dense", ([], [], None))
-            users, movies = (value_table(blocks, a, [f"{a}_weights"]) for a in ("user", "movie"))
-        return OneHotNetwork(*dense, users, movies, history=history)
+            tables = value_tables(blocks, self.saved())
+        return OneHotNetwork(*dense, tables["user"], tables["movie"], history=history)
 
     def terms(self) -> dict[str, Term]:
         width = self.hidden_units

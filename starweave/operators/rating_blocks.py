@@ -7,13 +7,13 @@ then shared, and their sums are added up across blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.domain import LAST_DAY
@@ -61,7 +61,7 @@ class RatingBlocks(Blocks):
         *,
         width: int,
         bytes_per_movie: int,
-        extra_columns: tuple[str, ...] = (),
+        extra_columns: Sequence[Column] = (),
         extend: Callable[[Block, pa.Table], None] | None = None,
     ):
         rows = training.select(*_COLUMNS, *extra_columns, F.lit(False).alias("held"))

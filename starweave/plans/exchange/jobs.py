@@ -34,7 +34,7 @@ def load_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None
 
 def audit_rating_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each CSV file whether a strict load would succeed, and if not, where and why."""
-    return rating_csv.audit_files(rating_csv.judge_lines(read_table(spark, data_dir, "csv_lines")))
+    return rating_csv.audit_files(rating_csv.check_lines(read_table(spark, data_dir, "csv_lines")))
 
 
 def load_triple_folders(
@@ -125,10 +125,10 @@ def import_engine_predictions(
 
 
 def _load_csv(lines: DataFrame, out_dir: str | None) -> DataFrame:
-    judged = materialize(rating_csv.judge_lines(lines))
+    checked = materialize(rating_csv.check_lines(lines))
     with publish(lines.sparkSession, out_dir) as out:
-        out.report(rejected_lines=out.save("quarantine", rating_csv.rejected_rows(judged)).count())
-    return rating_csv.good_rows(judged)
+        out.report(rejected_lines=out.save("quarantine", rating_csv.rejected_rows(checked)).count())
+    return rating_csv.good_rows(checked)
 
 
 def _load_triples(lines: DataFrame, out_dir: str | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.domain import RATED_SPLITS, ROW_ORDERS, SPLIT_NAMES, TRAIN
@@ -10,6 +10,7 @@ from starweave.functions.ratings import is_rated, split_name
 from starweave.functions.timeline import closed_bin, is_valid_day
 from starweave.operators import features, histories
 from starweave.operators.narrowing import narrowed, value_ranges
+from starweave.operators.parallel import concurrently
 from starweave.operators.splits import (
     dated_rows,
     merge_latest,
@@ -67,13 +68,15 @@ def recut_probe_holdout(
     Both sets are written as text and as CSV in both row orders, all from the one draw.
     """
     recut, set_name = recut_holdout(read_ratings(spark, data_dir), seed), F.col("set_name")
+
+    def write_in(row_order: str) -> None:
+        folder, order = out.path(row_order), ROW_ORDERS[row_order]
+        rows = materialize(recut.repartitionByRange(*order))
+        write_triple_files(rows, f"{folder}/text", set_name, order, expected=HOLDOUT_SETS)
+        write_rating_csv(rows, f"{folder}/csv", set_name, order, expected=HOLDOUT_SETS)
+
     with publish(spark, out_dir) as out:
-        for name, order in ROW_ORDERS.items():
-            rows = materialize(recut.repartitionByRange(*order))
-            write_triple_files(
-                rows, out.path(f"{name}/text"), set_name, order, expected=HOLDOUT_SETS
-            )
-            write_rating_csv(rows, out.path(f"{name}/csv"), set_name, order, expected=HOLDOUT_SETS)
+        concurrently(spark, write_in, ROW_ORDERS)
     return recut
 
 
@@ -82,16 +85,20 @@ def add_time_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None
     binned = read_ratings(spark, data_dir).withColumn("time_bin", closed_bin())
     set_name = F.coalesce(split_name(), F.concat(F.lit("idx_"), "idx"))
     with publish(spark, out_dir) as out:
-        write_rating_csv(binned, out.path("csv"), set_name, expected=SPLIT_NAMES.values())
+        _write_binned(binned, out, set_name, "row_id")
     return binned
 
 
 def rebin_split_files(spark: SparkSession, out_dir: str) -> None:
     """Replace the CSV files published in `out_dir` by the same rows with fresh time bins."""
     rows = read_rating_csv(spark, current(spark, out_dir).path("csv"))
-    binned = rows.withColumn("time_bin", closed_bin())
     with publish(spark, out_dir) as out:
-        write_rating_csv(binned, out.path("csv"), F.col("set_name"), expected=SPLIT_NAMES.values())
+        _write_binned(rows.withColumn("time_bin", closed_bin()), out, F.col("set_name"), "position")
+
+
+def _write_binned(rows: DataFrame, out: Release, set_name: Column, order: str) -> None:
+    ranged = rows.repartitionByRange(order)
+    write_rating_csv(ranged, out.path("csv"), set_name, [order], expected=SPLIT_NAMES.values())
 
 
 def merge_rating_delivery(

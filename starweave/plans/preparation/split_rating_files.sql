@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT coalesce(d.line_no, i.line_no) AS line_no, d.line,
         CASE
             WHEN d.line_no IS NULL OR i.line_no IS NULL THEN 'unpaired'
@@ -10,7 +10,7 @@ WITH judged AS (
     FROM dta_lines d FULL JOIN idx_lines i ON d.line_no = i.line_no
 ), kept AS (
     SELECT line_no, coalesce(reason, split) AS split_name, if(reason IS NULL, line, NULL) AS line
-    FROM judged
+    FROM checked
 )
 SELECT line_no, split_name,
     TRY_CAST(split_part(line, ' ', 1) AS BIGINT) AS user_id,

@@ -16,7 +16,7 @@ from starweave.functions.text import parse_strict_integer, trim_blanks
 from starweave.operators.joins import lookup
 from starweave.sources.text_files import write_csv_files
 
-LINE_VERDICTS = ("too_few", "too_many", "bad_number", "good")
+LINE_STATUSES = ("too_few", "too_many", "bad_number", "good")
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
@@ -45,17 +45,17 @@ def read_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Parse every line of (`file_name`, `line_no`, `line`) by the header of its file.
 
-    Adds `is_header`, the file's `header_status`, the four numbers and a `verdict`, which is one
-    of `LINE_VERDICTS` for the data lines under a usable header and null otherwise.
+    Adds `is_header`, the file's `header_status`, the four numbers and a `line_status`, which is one
+    of `LINE_STATUSES` for the data lines under a usable header and null otherwise.
     """
     numbers = {
         name: parse_strict_integer(trim_blanks(F.get("fields", F.col(f"{name}_at"))))
         for name in CSV_TITLES
     }
-    verdict = (
+    line_status = (
         F.when(F.col("is_header") | (F.col("header_status") != "ok"), F.lit(None))
         .when(F.size("fields") < F.col("width"), "too_few")
         .when(F.size("fields") > F.col("width"), "too_many")
@@ -67,34 +67,40 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .withColumn("is_header", F.col("line_no") == F.col("header_line"))
         .withColumn("fields", _fields(F.col("line")))
         .withColumns(numbers)
-        .select(*lines.columns, "is_header", "header_status", verdict.alias("verdict"), *CSV_TITLES)
+        .select(
+            *lines.columns,
+            "is_header",
+            "header_status",
+            line_status.alias("line_status"),
+            *CSV_TITLES,
+        )
     )
 
 
-def good_rows(judged: DataFrame) -> DataFrame:
-    """The ratings among the lines of `judge_lines`."""
-    return judged.filter("verdict = 'good'").select("file_name", "line_no", *CSV_TITLES)
+def good_rows(checked: DataFrame) -> DataFrame:
+    """The ratings among the lines of `check_lines`."""
+    return checked.filter("line_status = 'good'").select("file_name", "line_no", *CSV_TITLES)
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
+def rejected_rows(checked: DataFrame) -> DataFrame:
     """Every bad line, and the header line of every rejected file, with the `reason`."""
     bad_header = F.col("is_header") & (F.col("header_status") != "ok")
-    reason = F.coalesce("verdict", F.concat("header_status", F.lit("_column")))
-    return judged.filter(bad_header | (F.col("verdict") != "good")).select(
+    reason = F.coalesce("line_status", F.concat("header_status", F.lit("_column")))
+    return checked.filter(bad_header | (F.col("line_status") != "good")).select(
         "file_name", "line_no", reason.alias("reason"), "line"
     )
 
 
-def audit_files(judged: DataFrame) -> DataFrame:
-    """Per file: its header status, how many lines got each verdict, and its first bad line."""
+def audit_files(checked: DataFrame) -> DataFrame:
+    """Per file: its header status, how many lines got each status, and its first bad line."""
     usable = F.col("header_status") == "ok"
-    return judged.groupBy("file_name", "header_status").agg(
+    return checked.groupBy("file_name", "header_status").agg(
         (F.count("*") - 1).alias("n_lines"),
         *(
-            F.when(usable, F.count_if(F.col("verdict") == verdict)).alias(f"n_{verdict}")
-            for verdict in LINE_VERDICTS
+            F.when(usable, F.count_if(F.col("line_status") == status)).alias(f"n_{status}")
+            for status in LINE_STATUSES
         ),
-        F.min(F.when(F.col("verdict") != "good", F.col("line_no"))).alias("first_bad_line"),
+        F.min(F.when(F.col("line_status") != "good", F.col("line_no"))).alias("first_bad_line"),
     )
 
 
@@ -114,11 +120,20 @@ def write_rating_csv(
 
 
 def read_rating_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back the ratings of `write_rating_csv`, with their `set_name` and without any bin."""
+    """Read back the ratings of `write_rating_csv`, without any bin.
+
+    Each has its `set_name`, and a `position` by which the rows of a set sort as they were written.
+    """
     schema = "user_id bigint, movie_id bigint, day_no bigint, rating bigint, time_bin int"
     rows = spark.read.csv(folder, schema, header=True, recursiveFileLookup=True)
-    set_name = F.regexp_extract("_metadata.file_path", r"([^/]+)\.csv/[^/]+\z", 1)
-    return rows.select(set_name.alias("set_name"), *CSV_TITLES)
+    set_name, part_no = (
+        F.regexp_extract("_metadata.file_path", r"([^/]+)\.csv/part-([0-9]+)[^/]*\z", group)
+        for group in (1, 2)
+    )
+    position = F.array(
+        part_no.cast("bigint"), "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    return rows.select(set_name.alias("set_name"), position.alias("position"), *CSV_TITLES)
 
 
 def _fields(line: Column) -> Column:

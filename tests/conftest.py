@@ -1,13 +1,14 @@
 """The session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from starweave.session import build_session
 from starweave.sources.tables import SCHEMAS
 from tests import made_up
-from tests.support import frame, write_table
+from tests.support import changed_settings, frame, write_table
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +16,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny stages, for which the quick compiler is enough.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     # Every task gets a second attempt, as it would on a cluster.
@@ -28,19 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture

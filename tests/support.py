@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,22 @@ from starweave.sources.releases import current
 from starweave.sources.tables import SCHEMAS, literal_table
 
 
+@contextmanager
+def changed_settings(spark, settings):
+    """Change session settings, and put them back afterwards."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def frame(spark, name, rows):
     """Tuples as a DataFrame with the schema of an input table."""
     return literal_table(spark, rows, SCHEMAS[name])

@@ -96,7 +96,7 @@ def test_both_row_orders_hold_the_same_holdout(spark, odd_dir, tmp_path):
 def test_binning_the_written_files_again_changes_nothing(spark, odd, odd_dir, tmp_path):
     def content():
         files = published(spark, tmp_path, "csv").glob("*.csv")
-        return {file.name: sorted(without_headers(file, f"{CSV_HEADER},bin")) for file in files}
+        return {file.name: without_headers(file, f"{CSV_HEADER},bin") for file in files}
 
     preparation.add_time_bins(spark, odd_dir, str(tmp_path))
     first_release, first = published(spark, tmp_path), content()

@@ -17,10 +17,11 @@ from starweave.models.item_autoencoder import ItemAutoencoderTrainer
 from starweave.models.rating_rbm import RatingRbmTrainer
 from starweave.models.rbm_classifier import classify_ratings
 from starweave.models.spectral import TruncatedSvd
+from starweave.operators.parallel import concurrently
 from starweave.operators.splits import dated_rows, rated_pairs, rated_rows
 from starweave.plans.training import jobs
 from starweave.sources.releases import current
-from tests.support import assert_same_rows, file_lines, published
+from tests.support import assert_same_rows, changed_settings, file_lines, published
 
 FAST = Learning(0.04, 0.02)
 
@@ -47,12 +48,20 @@ def training_rows(trainer, ratings):
     return rated_pairs(ratings) if one_per_pair else dated_rows(ratings)
 
 
+@pytest.fixture(scope="module")
+def planted_models(spark, planted):
+    def fit(name):
+        trainer, _ = ACCURACY[name]
+        return name, trainer.fit(training_rows(trainer, planted), rated_rows(planted, [4]))
+
+    with changed_settings(spark, {"spark.starweave.maxBlockRows": 2500}):
+        return dict(concurrently(spark, fit, ACCURACY))
+
+
 @pytest.mark.parametrize("name", ACCURACY)
-def test_trainer_finds_the_planted_structure(planted, configure, name):
-    configure({"spark.starweave.maxBlockRows": 2500})
-    trainer, limit = ACCURACY[name]
+def test_trainer_finds_the_planted_structure(planted, planted_models, name):
+    (trainer, limit), model = ACCURACY[name], planted_models[name]
     probe = rated_rows(planted, [4])
-    model = trainer.fit(training_rows(trainer, planted), probe)
     assert [record["epoch"] for record in model.history] == list(range(1, trainer.epochs + 1))
     assert model.rmse(probe) < limit * probe.agg(F.stddev_pop("rating")).first()[0]
 
@@ -67,10 +76,10 @@ def test_joins_score_as_the_blocks_do_and_held_out_rows_teach_nothing(
 ):
     configure({"spark.starweave.maxBlockRows": 150})
     training, probe = training_rows(trainer, odd_ratings), dated_rows(odd_ratings, [4])
-    model = quickly(trainer).fit(training, probe)
+    inputs = [(training, probe), (training.repartition(3), None)]
+    model, other = concurrently(spark, lambda pair: quickly(trainer).fit(*pair), inputs)
     assert model.rmse(probe) == pytest.approx(model.history[-1]["held_out_rmse"], rel=1e-5)
 
-    other = quickly(trainer).fit(training.repartition(3))
     other.save(spark, str(tmp_path))
     reloaded = type(model).load(spark, str(tmp_path))
     assert sorted(reloaded.predict(odd_ratings).collect()) == sorted(
