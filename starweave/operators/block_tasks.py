@@ -138,7 +138,7 @@ def _encode(parcels: Iterable[tuple[Sequence[int], int, Any]]) -> pa.Table:
     """Rows for (receiving blocks, sender, value). Large values are cut into parts."""
     rows = []
     for receivers, sender, value in parcels:
-        whole = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+        whole = memoryview(pickle.dumps(value, pickle.HIGHEST_PROTOCOL))
         size = len(whole) if sender == PROGRESS else _PART_BYTES
         parts = [whole[start : start + size] for start in range(0, len(whole), size)]
         rows += [(block, sender, *part) for block in receivers for part in enumerate(parts)]

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.functions.ratings import both_sides
 from starweave.functions.vectors import dot, finite_vector, vector_sum
 from starweave.models.base import attach, stack_sides, unstack_sides
 from starweave.models.descent import Learning
 from starweave.models.factors import FactorModel
-from starweave.operators.joins import join_large
+from starweave.operators.joins import join_large, lookup
 from starweave.sources.storage import materialize
 from starweave.streaming.sinks import UpsertTable
 
@@ -62,7 +63,9 @@ class OnlineModel:
         seen = self.table.figures(spark)
         count, stars = count + seen["n_ratings"], stars + seen["stars"]
 
-        parameters = materialize(self.table.read(spark))
+        touched = ratings.select(both_sides()).distinct()
+        stored = self.table.read(spark)
+        parameters = materialize(lookup(stored, touched, KEYS, "inner", spread_by="entity_id"))
         users, movies = unstack_sides(parameters)
         joined = attach(attach(ratings, users, ["user_id"], "user"), movies, ["movie_id"], "movie")
         biases = F.expr("coalesce(user_bias, 0) + coalesce(movie_bias, 0)")

@@ -11,7 +11,7 @@ MOVIES = [BUSY_MOVIE, 0, *range(2, 50, 3)]
 
 BAD_DATA_LINES = [
     *(None, "", "1 2 3", "1 2 3 4 5", "1\t2 3 4", "1 2 3 4 ", " 1 2 3 4", "1  2 3 4"),
-    *("1 2 3 4.0", "1 2 3 -4", "1 2 3 ٤", "1 2 3 4", "1 2 3 4 ", "1 2 3 4\u0085"),
+    *("1 2 3 4.0", "1 2 3 -4", "1 2 3 ٤", "1\u00a02 3 4", "1 2 3 4\u2028", "1 2 3 4\u0085"),
     *("1" * 19 + " 2 3 4", "9" * 3000),
 ]
 BAD_NUMBERS = [None, "", "nan", "inf", "3,5", "3.13.2", " 3.5", "3.", ".5", "1e0", "+3", "3\u0085"]
@@ -116,7 +116,7 @@ def _csv_lines(draw):
     files = {
         "plain.csv": [
             *(plain, "1,2,3,4", "1,2,3,4", " +5\t,-6,,-", "1,2,3", "1,2,3,4,", None, ""),
-            *('"1",2,3,4', "1.0,2,3,4", "١,2,3,4", "1 1,2,3,4", " 1,2,3,4", "1,2,3,4\u0085"),
+            *('"1",2,3,4', "1.0,2,3,4", "١,2,3,4", "1 1,2,3,4", "\u00a01,2,3,4", "1,2,3,4\u0085"),
             *(f"{2**63 - 1},{-(2**63)},{'0' * 40}7,1", f"{2**63},1,1,1", "--1,2,3,4", ",,,"),
         ],
         "mixed up+1.csv": [
@@ -206,7 +206,7 @@ def _mm_lines(draw, ratings):
         "1 2 3 4",
         "1 2 nan",
         "1 2 3\u0085",
-        "1 2 3",
+        "1\u00a02 3",
         "1 2 7",
     ]
     lines = [None, "1 2 3.5", "9 9 9", *lines]

@@ -7,7 +7,7 @@ from starweave.operators.joins import lookup
 from starweave.operators.ordering import number_rows
 from starweave.operators.splits import exact_sample, rated_rows, recut_holdout, shuffled_batches
 from starweave.plans.preparation.jobs import epoch_minibatches
-from starweave.plans.profiling.jobs import approx_audience_by_bin
+from starweave.plans.profiling.jobs import approx_audience_by_bin, movie_bin_drift, split_previews
 from tests.support import assert_same_rows
 
 
@@ -16,6 +16,17 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def test_filters_and_columns_reach_the_scan(spark, sample_dir, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    plan = plan_of(movie_bin_drift(spark, sample_dir), capsys)
+    assert "In(idx, [1,2,3])" in plan and "LessThanOrEqual(day_no,2243)" in plan
+    assert "user_id" not in plan
+
+
+def test_previews_are_cut_before_the_shuffle(spark, sample_dir, capsys):
+    assert plan_of(split_previews(spark, sample_dir), capsys).count("10, Partial") == 2
+
+
 @pytest.fixture
 def skewed(spark):
     facts = spark.range(3000).selectExpr("id AS row_id", "IF(id % 3 < 2, 7, NULLIF(id, 2)) AS key")

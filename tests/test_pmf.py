@@ -210,3 +210,11 @@ def test_a_few_users_get_their_exact_neighbours(spark, odd, odd_dir):
             (user, n, other, float(-s)) for n, (s, other) in enumerate(ranked[:10], start=1)
         ]
     assert_same_rows(approx_similar_users(spark, odd_dir).collect(), expected)
+
+
+@pytest.mark.parametrize("n_users", [1, 3])
+def test_fewer_users_than_places_all_become_neighbours(spark, n_users):
+    users = spark.range(n_users).selectExpr(
+        "id AS user_id", "array(1e300D, id * 1e-300D) AS factors"
+    )
+    assert len(similar_users(users, 2, 10).collect()) == n_users * (n_users - 1)

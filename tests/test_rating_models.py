@@ -173,6 +173,20 @@ def test_tasks_that_fail_and_are_retried_change_nothing(odd_ratings):
     assert sorted(retried.collect()) == sorted(steady.collect())
 
 
+def test_every_experiment_copes_with_odd_ratings(spark, odd_ratings):
+    ratings = odd_ratings.toPandas()
+
+    def check(experiment):
+        short = {name: 1 for name in ("epochs", "sweeps") if hasattr(experiment.trainer, name)}
+        rows = experiment.run(odd_ratings, None, **short).toPandas().merge(ratings)
+        assert sorted(rows.row_id) == sorted(ratings[ratings.idx.isin(experiment.predicts)].row_id)
+        scorable = rows.day_no.between(1, 2243) | (experiment.rows is not dated_rows)
+        assert (np.isfinite(rows.pred) == scorable).all()
+        assert rows.groupby(["user_id", "movie_id", "day_no"]).pred.nunique().max() == 1
+
+    concurrently(spark, check, jobs.EXPERIMENTS.values())
+
+
 def test_a_training_job_publishes_files_figures_and_the_model(spark, odd, odd_dir, tmp_path):
     rows = jobs.train_time_baseline(spark, odd_dir, str(tmp_path), save_model=True).collect()
     days = {row[0]: row[3] for row in odd["ratings"] if row[5] in (4, 5)}
