@@ -52,7 +52,7 @@ MAX_DIRECT_BLOCKS = 64
 
 # Steps with a direct exchange are chained into one Spark job, until there are this many of them or
 # a task has received this much.
-MAX_STEPS_PER_JOB = 25
+MAX_STEPS_PER_JOB = 12
 MAX_BYTES_PER_JOB = 256 << 20
 
 _KINDS = {"own": f"sender = {OWN}", "progress": f"sender = {PROGRESS}", "sums": "sender >= 0"}
@@ -100,12 +100,13 @@ class Blocks:
 
     def __enter__(self) -> Self:
         self._scratch = Scratch(self._spark)
+        self._blocks_path, *self._state_folders = (self._scratch.new_path() for _ in range(3))
         self._loop = _loop_session(self._spark)
         prepare = self._prepare
         packed = self._by_block(self.rows).applyInArrow(
             lambda rows: pack_block(rows, prepare), SCHEMA
         )
-        self._blocks_path = self._write(packed)
+        _write(packed, self._blocks_path)
         placed = self._placed(_read(self._loop, self._blocks_path, "own"))
         self._cached = placed.sortWithinPartitions("block").persist()
         return self
@@ -121,11 +122,22 @@ class Blocks:
     def run(self, steps: Iterable[Step], until_done: bool = False) -> None:
         """Apply the steps in turn; with `until_done`, only until one sets `progress.done`."""
         blocks, task_for = self._cached.groupBy("block"), cache(self._task)
-        for some_steps in batched(steps, self._steps_per_job):
-            rows = self._inbox()
+
+        # Building a job's plan takes about as long as running it on small data. The state
+        # alternates between two folders, so a plan can be run again once it has seen their new
+        # files.
+        @cache
+        def plan_for(some_steps: tuple[Step, ...], state_path: str | None) -> DataFrame:
+            rows = self._inbox(state_path)
             for number, step in enumerate(some_steps, start=1):
                 task = task_for(step, tell_progress=number == len(some_steps))
                 rows = blocks.cogroup(self._by_block(rows)).applyInArrow(task, SCHEMA)
+            return rows
+
+        for some_steps in batched(steps, self._steps_per_job):
+            rows = plan_for(some_steps, self._state_path)
+            rows.createOrReplaceTempView("next_state")
+            self._loop.catalog.refreshTable("next_state")
             self._replace_state(rows)
             if (until_done or log.isEnabledFor(logging.INFO)) and self.progress().done:
                 return
@@ -176,30 +188,23 @@ class Blocks:
         code = cloudpickle.dumps(partial(apply_step, step=step, **settings))
         return lambda packed, inbox: pickle.loads(code)(packed, inbox)
 
-    def _inbox(self) -> DataFrame:
-        """What the next step gets besides the blocks."""
-        # Before the first step this is empty, but unlike a literal table it keeps its partitioning.
-        sums = _read(self._loop, self._state_path or self._blocks_path, "sums")
-        if self._state_path is None:
-            return sums
+    def _inbox(self, state_path: str | None) -> DataFrame:
+        """What a step gets besides the blocks."""
+        if state_path is None:
+            # This is empty, but unlike a literal table it keeps the partitioning that it is given.
+            return _read(self._loop, self._blocks_path, "sums")
+        sums = _read(self._loop, state_path, "sums")
         if not self._direct:
             buckets = sums.repartitionById(self._partitions, "block").sortWithinPartitions("sender")
             sums = buckets.mapInArrow(add_up_bucket, SCHEMA)
-        return _read(self._loop, self._state_path, "own").union(sums)
-
-    def _write(self, rows: DataFrame) -> str:
-        # A column per kind of row lets each reader skip the other kinds.
-        kinds = (f"IF({condition}, payload, NULL) AS {kind}" for kind, condition in _KINDS.items())
-        path, writer = self._scratch.new_path(), rows.selectExpr(
-            "block", "sender", "part", *kinds
-        ).write
-        writer.options(**_WRITE_OPTIONS).parquet(path)
-        return path
+        return _read(self._loop, state_path, "own").union(sums)
 
     def _replace_state(self, rows: DataFrame) -> None:
-        superseded, self._state_path = self._state_path, self._write(rows)
-        if superseded:
-            self._scratch.discard(superseded)
+        free_path = next(path for path in self._state_folders if path != self._state_path)
+        _write(rows, free_path)
+        if self._state_path:
+            self._scratch.discard(self._state_path)
+        self._state_path = free_path
 
 
 def block_count(spark: SparkSession, n_rows: int, max_rows: int, min_rows: int) -> int:
@@ -222,6 +227,12 @@ def _loop_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    # A column per kind of row lets each reader skip the other kinds.
+    kinds = (f"IF({condition}, payload, NULL) AS {kind}" for kind, condition in _KINDS.items())
+    rows.selectExpr("block", "sender", "part", *kinds).write.options(**_WRITE_OPTIONS).parquet(path)
+
+
 def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
     stored = spark.read.schema(SCHEMA.replace("payload", kind)).parquet(path)
     return stored.filter(_KINDS[kind]).withColumnRenamed(kind, "payload")

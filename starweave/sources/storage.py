@@ -59,8 +59,9 @@ class Scratch:
         return path
 
     def discard(self, path: str) -> None:
-        """Delete a table that was written to a path from `new_path`."""
-        self._issued.remove(path)
+        """Delete the table at a path from `new_path`, which may then be written again."""
+        if path not in self._issued:
+            raise KeyError(path)
         self._delete(path)
 
     def close(self) -> None:
