@@ -19,7 +19,7 @@ from starweave.sources.storage import materialize
 def number_rows(
     rows: DataFrame,
     within: Sequence[str],
-    order_by: Sequence[str],
+    order_by: Sequence[Column | str],
     name: str = "seq_no",
     first: int = 1,
 ) -> DataFrame:
@@ -102,10 +102,13 @@ def first_rows(
 ) -> DataFrame:
     """The first `count` rows of each group, with their `place` from 1.
 
-    Meant for short lists: for up to 1000 rows Spark cuts every group before the shuffle.
+    Spark cuts short lists before the shuffle. For long ones it would not, so they are numbered.
     """
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
-    return rows.withColumn("place", place).filter(F.col("place") <= count)
+    if count < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
+        return rows.withColumn("place", place).filter(F.col("place") <= count)
+    numbered = number_rows(rows, within, order_by, "_place").filter(F.col("_place") <= count)
+    return numbered.withColumn("place", F.col("_place").cast("int")).drop("_place")
 
 
 def _run_shifts(rows: DataFrame, within: Sequence[str], runs: Sequence[str]) -> DataFrame:

@@ -75,14 +75,13 @@ class RatingBlocks(Blocks):
         ).first()
 
         # The layout can affect a model, so held-out rows have a say only if they would overfill it.
-        max_rows = MAX_BLOCK_VALUES // width
-        count = block_count(rows.sparkSession, n_train, max_rows, MIN_BLOCK_ROWS)
-        max_held = min(max_rows, MAX_BLOCK_ROWS.get(rows.sparkSession))
-        count = max(count, ceil(n_held / max_held))
+        spark = rows.sparkSession
+        max_rows = min(MAX_BLOCK_VALUES // width, MAX_BLOCK_ROWS.get(spark))
+        count = max(block_count(spark, n_train, max_rows, MIN_BLOCK_ROWS), ceil(n_held / max_rows))
 
         # Only a few users per block can be this large, which bounds the broadcast.
-        piece_rows = max(ceil(n_train / (count * BLOCK_PARTS)), 1)
-        shares = f"greatest(count_if(NOT held) / {piece_rows}, count_if(held) / {max_held})"
+        piece_rows = ceil(max(n_train / count, min(MIN_BLOCK_ROWS, max_rows)) / BLOCK_PARTS)
+        shares = f"greatest(count_if(NOT held) / {piece_rows}, count_if(held) / {max_rows})"
         pieces = F.expr(f"least(ceil({shares}), {count}) AS pieces")
         split = materialize(rows.groupBy("user_id").agg(pieces).filter("pieces > 1"))
         self.has_split_users = not split.isEmpty()

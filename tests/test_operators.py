@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from starweave.operators.histories import history_pages, whole_histories
 from starweave.operators.joins import lookup
-from starweave.operators.ordering import number_rows
+from starweave.operators.ordering import first_rows, number_rows
 from starweave.operators.splits import exact_sample, rated_rows, recut_holdout, shuffled_batches
 from starweave.plans.preparation.jobs import epoch_minibatches
 from starweave.plans.profiling.jobs import approx_audience_by_bin, movie_bin_drift, split_previews
@@ -62,6 +62,13 @@ def test_numbered_rows_come_out_in_order_from_many_partitions(spark, request, co
     assert numbered.collect() == list(expected.itertuples(index=False))
 
 
+@pytest.mark.parametrize("count", [2, 1500])
+def test_short_and_long_lists_of_first_rows(spark, count):
+    rows = spark.range(4000).selectExpr("id % 2 AS side", "id")
+    expected = [(n % 2, n, (3999 - n) // 2 + 1) for n in range(4000 - 2 * count, 4000)]
+    assert_same_rows(first_rows(rows, ["side"], [F.desc("id")], count).collect(), expected)
+
+
 @pytest.mark.parametrize("size", [0, 1, 777, 5000])
 def test_sample_has_the_exact_size_whatever_the_partitioning(spark, size):
     rows = spark.range(2**40, 2**40 + 5000).toDF("row_id")

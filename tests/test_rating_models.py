@@ -145,6 +145,15 @@ def test_descent_stays_stable_when_a_third_of_the_rows_are_copies(spark, planted
     assert model.train_rmse < 0.6
 
 
+@pytest.mark.parametrize("trainer", [ItemAutoencoderTrainer(), RatingRbmTrainer()])
+def test_one_rating_per_pair_models_handle_split_users(odd_ratings, configure, trainer):
+    configure({"spark.starweave.maxBlockRows": 30})
+    probe = rated_rows(odd_ratings, [4])
+    model = quickly(trainer).fit(rated_pairs(odd_ratings), probe)
+    assert model.users.count() == rated_rows(odd_ratings).select("user_id").distinct().count()
+    assert model.rmse(probe) == pytest.approx(model.history[-1]["held_out_rmse"], rel=1e-5)
+
+
 def test_both_ways_of_exchanging_sums_train_the_same_model(odd_ratings, configure):
     predictions = []
     for direct_bytes in (0, 10**9):
@@ -173,7 +182,8 @@ def test_tasks_that_fail_and_are_retried_change_nothing(odd_ratings):
     assert sorted(retried.collect()) == sorted(steady.collect())
 
 
-def test_every_experiment_copes_with_odd_ratings(spark, odd_ratings):
+def test_every_experiment_copes_with_odd_ratings(spark, odd_ratings, configure):
+    configure({"spark.starweave.maxBlockRows": 200})
     ratings = odd_ratings.toPandas()
 
     def check(experiment):
