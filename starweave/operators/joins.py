@@ -40,7 +40,7 @@ def lookup(
     table = table if stored else materialize(table)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    return _salted_join(facts, table, keys, how, spread_by)
+    return salted_join(facts, table, keys, how, spread_by)
 
 
 def join_large(
@@ -72,9 +72,10 @@ def _field_bytes(column: StructField) -> str:
     raise TypeError(f"cannot measure column {column.name} of type {kind.simpleString()}")
 
 
-def _salted_join(
+def salted_join(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str
 ) -> DataFrame:
+    """`lookup` for a table that is known to be large. `facts` is read twice."""
     rows_per_salt = ROWS_PER_SALT.get(facts.sparkSession)
     busy = materialize(
         facts.groupBy(keys)
