@@ -1,19 +1,19 @@
 """Scoring the quality of texts by how well they compress with two dictionaries.
 
 One Zstandard dictionary is built from good texts and one from bad texts. A text's `margin` is the
-difference of its two compressed sizes divided by their sum, positive if the good dictionary does
+difference of its two compressed sizes per byte of text, positive if the good dictionary does
 better. A logistic curve, fitted on labelled texts that neither dictionary has seen, turns the
 margin into the probability that the text is good. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.arrays import logistic
@@ -23,59 +23,95 @@ from starweave.operators.joins import join_large
 from starweave.sources.storage import materialize
 
 # A long text soon becomes its own dictionary, so texts are compressed in pieces of about this size.
-PIECE_BYTES = 1024
+PIECE_BYTES = 256
 COMPRESSION_LEVEL = 3
 BAD, GOOD = 0, 1
 
+# A weak penalty on the slope of the curve, which keeps it finite if the classes do not overlap.
+_SLOPE_PENALTY = 1e-4
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the logistic curve from margin to score."""
+    """The two dictionaries, the margin of a typical text, and the curve from margin to score."""
 
     good: bytes
     bad: bytes
+    typical_margin: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `margin` and `score` of each whole text. An empty text has the margin 0."""
-        log_odds = self.slope * F.col("margin") + self.intercept
-        return _margins(texts_of(docs), self).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        """`doc_id`, `margin` and `score` of each whole text; an empty one scores as a typical one."""
+        margin = self.margin(F.col("saving"), F.col("n_bytes"))
+        score = 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
+        savings = self.savings(texts_of(docs))
+        return savings.select("doc_id", margin.alias("margin"), score.alias("score"))
+
+    def margin[Number: (Column, np.ndarray)](self, saving: Number, n_bytes: Number) -> Number:
+        """The saving per byte. A typical piece is counted in, so a few bytes condemn no text."""
+        return (saving + PIECE_BYTES * self.typical_margin) / (n_bytes + PIECE_BYTES)
+
+    def savings(self, texts: DataFrame) -> DataFrame:
+        """Per `doc_id`, its `n_bytes` and the `saving` of the good dictionary over the bad one."""
+
+        def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
+            good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
+            for doc_id, raw in rows:
+                size, count = len(raw), -(-len(raw) // PIECE_BYTES)
+                pieces = (raw[size * at // count : size * (at + 1) // count] for at in range(count))
+                yield doc_id, size, sum(len(bad(piece)) - len(good(piece)) for piece in pieces)
+
+        raw_texts = texts.select("doc_id", F.col("text").cast("binary"))
+        return map_rows(raw_texts, measure, "doc_id long, n_bytes long, saving long")
+
+    def calibrated_on(
+        self, examples: Sequence[tuple], class_sizes: Mapping[int, int]
+    ) -> QualityModel:
+        """Fit the curve to (label, saving, bytes), weighted up to the true sizes of the classes."""
+        labels, saving, n_bytes = np.array(sorted(examples), int).reshape(-1, 3).T
+        sizes = np.array([class_sizes.get(BAD, 0), class_sizes.get(GOOD, 0)])
+        counts = np.bincount(labels, minlength=2)
+        if not counts.all():
+            return replace(self, intercept=float(np.log((sizes[GOOD] + 1) / (sizes[BAD] + 1))))
+        model = replace(self, typical_margin=float(np.median(saving / n_bytes.clip(min=1))))
+        weights = (sizes / sizes.sum() * len(labels) / counts)[labels]
+        slope, intercept = _logistic_curve(model.margin(saving, n_bytes), labels, weights)
+        return replace(model, slope=slope, intercept=intercept)
 
 
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_docs: int = 4000,
-    sample_pieces: int = 6000,
+    sample_pieces: int = 24_000,
     dictionary_bytes: int = 110 << 10,
 ) -> QualityModel:
     """Learn from `labels` (`doc_id`, `quality`: 1 good, 0 bad; other values are no labels).
 
     At most `sample_docs` documents of each class are drawn by a hash of their ids. Two in three of
-    them build its dictionary, from at most `sample_pieces` pieces; the others fit the curve, with
-    weights that restore the classes' true shares. Without labels every score is 0.5, and with one
-    class only it is that class's smoothed share.
+    them build its dictionary, from at most `sample_pieces` pieces, and the others fit the curve. A
+    document with both labels counts as good. Without examples of both classes, every score is the
+    smoothed share of good labels, which is 0.5 if there are none at all.
     """
     texts = texts_of(docs)
     known = labels.select(F.col("doc_id").cast("long"), "quality").filter("quality IN (0, 1)")
     known = one_row_per_id(known, prefer="quality")
     known = materialize(join_large(known, texts.select("doc_id"), "doc_id", "left_semi"))
-    class_sizes = dict(known.groupBy("quality").count().collect())
-    sample = materialize(fetch(materialize(_draw(known, sample_docs, "doc_id")), texts))
+    sample = materialize(fetch(_draw(known, sample_docs, "doc_id"), texts))
 
     # Deciding by text keeps the copies of a dictionary's texts out of the calibration.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
-    pieces = _draw(_pieces(sample.filter(~calibrates)), sample_pieces, "doc_id", "start").collect()
-    pieces.sort(key=lambda row: row.lot)
+    pieces = _draw(_pieces(sample.filter(~calibrates)), sample_pieces, "doc_id", "start")
+    pieces = sorted(pieces.select("lot", "quality", "piece").collect())
     good, bad = (
-        _dictionary([bytes(row.piece) for row in pieces if row.quality == label], dictionary_bytes)
+        _dictionary([bytes(piece) for _, own, piece in pieces if own == label], dictionary_bytes)
         for label in (GOOD, BAD)
     )
     model = QualityModel(good, bad)
-    unseen = _margins(sample.filter(calibrates).select("quality", "text"), model).collect()
-    slope, intercept = _fit_curve(sorted(unseen), class_sizes)
-    return replace(model, slope=slope, intercept=intercept)
+    unseen = join_large(model.savings(sample.filter(calibrates)), known, "doc_id")
+    examples = unseen.select("quality", "saving", "n_bytes").collect()
+    return model.calibrated_on(examples, dict(known.groupBy("quality").count().collect()))
 
 
 def _draw(rows: DataFrame, per_class: int, *keys: str) -> DataFrame:
@@ -98,26 +134,11 @@ def _pieces(sample: DataFrame) -> DataFrame:
 
 def _dictionary(pieces: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the pieces themselves if they are too few to choose from."""
-    if sum(map(len, pieces)) <= size:
+    available = sum(map(len, pieces))
+    if available < 32 * PIECE_BYTES:
         return b"".join(pieces)
-    trained = zstandard.train_dictionary(size, pieces, k=200, d=6, level=COMPRESSION_LEVEL)
-    return trained.as_bytes()
-
-
-def _margins(texts: DataFrame, model: QualityModel) -> DataFrame:
-    """The `margin` of each `text`, beside the whole number in the table's first column."""
-    key = texts.columns[0]
-
-    def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
-        compressors = [_compressor(model.good), _compressor(model.bad)]
-        for value, raw in rows:
-            count = -(-len(raw) // PIECE_BYTES)
-            pieces = [raw[len(raw) * i // count : len(raw) * (i + 1) // count] for i in range(count)]
-            good, bad = (sum(len(one.compress(piece)) for piece in pieces) for one in compressors)
-            yield value, (bad - good) / max(bad + good, 1)
-
-    raw_texts = texts.select(key, F.col("text").cast("binary"))
-    return map_rows(raw_texts, measure, f"{key} long, margin double")
+    size = min(size, available // 2)
+    return zstandard.train_dictionary(size, pieces, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -129,27 +150,21 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     )
 
 
-def _fit_curve(examples: Sequence[tuple], class_sizes: dict[int, int]) -> tuple[float, float]:
-    """Platt scaling of (label, margin) pairs: Newton's method on smoothed targets."""
-    sizes = np.array([class_sizes.get(BAD, 0), class_sizes.get(GOOD, 0)])
-    labels = np.array([label for label, _ in examples], int)
-    counts = np.bincount(labels, minlength=2)
-    curve = np.array([0, np.log((sizes[GOOD] + 1) / (sizes[BAD] + 1))])
-    if not counts.all():
-        return tuple(curve.tolist())
-    inputs = np.array([(margin, 1) for _, margin in examples])
-    targets = np.array([1 / (counts[BAD] + 2), 1 - 1 / (counts[GOOD] + 2)])[labels]
-    weights = (sizes / sizes.sum() / counts)[labels]
+def _logistic_curve(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[float]:
+    """The slope and intercept with the least weighted log loss, by Newton's method."""
+    inputs, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    penalty = np.diag([_SLOPE_PENALTY, 1e-9])
 
     def loss(candidate: np.ndarray) -> float:
         log_odds = inputs @ candidate
-        return weights @ (np.logaddexp(0, log_odds) - targets * log_odds)
+        misfit = weights @ (np.logaddexp(0, log_odds) - labels * log_odds)
+        return misfit + candidate @ penalty @ candidate / 2
 
     while True:
         scores = logistic(inputs @ curve)
-        curvature = inputs.T * (weights * scores * (1 - scores)) @ inputs + 1e-12 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - scores)))
+        curvature = inputs.T * (weights * scores * (1 - scores)) @ inputs + penalty
+        step = np.linalg.solve(curvature, inputs.T @ (weights * (labels - scores)) - penalty @ curve)
         better = min((curve + step / 2**halvings for halvings in range(12)), key=loss)
-        if loss(curve) - loss(better) < 1e-12:
-            return tuple(curve.tolist())
+        if loss(curve) - loss(better) < 1e-9:
+            return curve.tolist()
         curve = better
