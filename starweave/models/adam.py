@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 
+from starweave.operators.block_tasks import State
+
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
 
-def adam_step(values: np.ndarray, gradient: np.ndarray, memory: dict, rate: float) -> None:
-    """Move `values` against `gradient` in place. `memory` starts empty and holds the moments."""
-    steps = memory["steps"] = memory.get("steps", 0) + 1
-    mean = memory["mean"] = MEAN_DECAY * memory.get("mean", 0) + (1 - MEAN_DECAY) * gradient
-    square = SQUARE_DECAY * memory.get("square", 0) + (1 - SQUARE_DECAY) * gradient**2
-    memory["square"] = square
+def adam_step(state: State, name: str, gradient: np.ndarray, rate: float) -> None:
+    """Move the array `name` against `gradient` in place. Its moments are kept beside it."""
+    moments = [f"{moment}.{name}" for moment in ("steps", "mean_gradient", "mean_square")]
+    steps, mean, square = (state.get(moment, 0) for moment in moments)
+    steps += 1
+    mean = MEAN_DECAY * mean + (1 - MEAN_DECAY) * gradient
+    square = SQUARE_DECAY * square + (1 - SQUARE_DECAY) * gradient**2
+    state.update(zip(moments, (steps, mean, square), strict=True))
     unbiased_rate = rate * (1 - SQUARE_DECAY**steps) ** 0.5 / (1 - MEAN_DECAY**steps)
-    values -= unbiased_rate * mean / (np.sqrt(square) + EPSILON)
+    state[name] -= unbiased_rate * mean / (np.sqrt(square) + EPSILON)

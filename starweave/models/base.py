@@ -17,6 +17,10 @@ from starweave.sources import storage
 DESCRIPTION = "model.json"
 
 
+class NotConvergedError(RuntimeError):
+    """A solver that promises a tolerance ran out of iterations before it got there."""
+
+
 @dataclass
 class RatingModel(ABC):
     """A model whose fields are parameter tables and a few plain values.

@@ -2,69 +2,66 @@
 
 from __future__ import annotations
 
-import logging
-from itertools import cycle, islice
-
 import numpy as np
 from pyspark.sql import DataFrame
 
 from starweave.domain import SIDES
+from starweave.models.base import NotConvergedError
 from starweave.models.factors import FactorModel
-from starweave.operators.block_tasks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Arrays, Block, State, Sums, fused, record
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     count_ratings,
     error_figures,
     error_sums,
     note_counts,
+    rating_counts,
     training_index,
     training_sums,
 )
 
-log = logging.getLogger(__name__)
-
 
 def fit_biases(
-    training: DataFrame, penalty: float = 0.03, tolerance: float = 0.001, max_sweeps: int = 200
+    training: DataFrame, penalty: float = 0.03, tolerance: float = 0.001, max_sweeps: int = 2000
 ) -> FactorModel:
     """Minimise, summed over the ratings, squared error + `penalty` * the two squared biases.
 
     Movies and users take turns to move towards their best bias given the other side. Going a
     fixed factor beyond it (successive over-relaxation) cuts the sweeps needed to about a quarter.
-    Training ends after a sweep that found every bias within `tolerance` of its best value.
+    Training ends after a sweep that found every bias within `tolerance` of its best value. If there
+    is none among `max_sweeps`, it raises `NotConvergedError`.
     """
     overshoot = 2 / (1 + np.sqrt(1 - (1 + penalty) ** -2)) if penalty else 1.0
-    with RatingBlocks(training, width=1, bytes_per_movie=16) as blocks:
+    with RatingBlocks(training, width=1) as blocks:
         mean = blocks.mean
 
         def errors(block: Block, state: State) -> np.ndarray:
-            biases = sum(state.biases[side][training_index(block, side)] for side in SIDES)
-            return block.rating - (mean + biases)
+            biases = sum(state[side][training_index(block, side)] for side in SIDES)
+            return block["rating"] - (mean + biases)
 
         def move(state: State, side: str, summed_errors: np.ndarray) -> None:
-            mean_errors = summed_errors / state.counts[side]
-            gap = (mean_errors - penalty * state.biases[side]) / (1 + penalty)
-            state.biases[side] += overshoot * gap
-            state.unsettled += np.count_nonzero(np.abs(gap) > tolerance)
+            mean_errors = summed_errors / rating_counts(state, side)
+            gap = (mean_errors - penalty * state[side]) / (1 + penalty)
+            state[side] += overshoot * gap
+            state["unsettled"] += np.count_nonzero(np.abs(gap) > tolerance)
 
         def sum_movies(block: Block, state: State, totals: Sums) -> Sums:
-            error, unsettled, state.unsettled = errors(block, state), state.unsettled, 0
-            sums = {
+            error, unsettled, state["unsettled"] = errors(block, state), state["unsettled"], 0
+            return {
                 "movie": training_sums(block, "movie", error),
                 "unsettled": np.array([unsettled]),
+                **error_sums(train=error),
             }
-            return sums | error_sums(train=error)
 
         def begin(block: Block, state: State, totals: Sums) -> Sums:
-            state.biases = {side: np.zeros(block.axes[side].size) for side in SIDES}
-            state.unsettled = 1
+            state |= {side: np.zeros(block.axes[side].size) for side in SIDES}
+            state |= {"unsettled": 1, "sweep": 0}
             return {}
 
         def move_movies(block: Block, state: State, totals: Sums) -> Sums:
-            progress = state.progress
-            progress.history.append({"sweep": len(progress.history), **error_figures(totals)})
-            progress.done = not totals["unsettled"].any()
-            if progress.done:
+            record(state, sweep=state["sweep"], **error_figures(totals))
+            state |= {"sweep": state["sweep"] + 1, "done": not totals["unsettled"].any()}
+            if state["done"]:
                 return {}
             move(state, "movie", totals["movie"])
             return {"user": training_sums(block, "user", errors(block, state))}
@@ -73,18 +70,16 @@ def fit_biases(
             move(state, "user", totals["user"])
             return sum_movies(block, state, totals)
 
-        sweep = blocks.via_users(move_movies, move_users)
-        sweeps = islice(cycle(sweep), max_sweeps * len(sweep))
+        sweeps = blocks.via_users(move_movies, move_users) * max_sweeps
         blocks.run([count_ratings, fused(note_counts, begin, sum_movies), *sweeps], until_done=True)
-        progress = blocks.progress()
-        if not progress.done:
-            log.warning("the biases have not settled after %d sweeps", max_sweeps)
+        if not blocks.is_done():
+            raise NotConvergedError(f"the biases have not settled after {max_sweeps} sweeps")
         users, movies = (_table(blocks, side) for side in SIDES)
-    return FactorModel(mean, 0, users, movies, history=progress.history)
+        return FactorModel(mean, 0, users, movies, history=blocks.history())
 
 
 def _table(blocks: RatingBlocks, side: str) -> DataFrame:
-    def columns(block: Block, state: State) -> dict[str, np.ndarray]:
-        return {"n_ratings": state.counts[side].astype(np.int64), "bias": state.biases[side]}
+    def columns(block: Block, state: State) -> Arrays:
+        return {"n_ratings": rating_counts(state, side), "bias": state[side]}
 
     return blocks.parameters(side, columns, "n_ratings bigint, bias double")

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from starweave.domain import OTHER_SIDE, SIDES
 from starweave.functions.arrays import keyed_uniform, sum_by
 from starweave.models.base import RatingModel, attach
-from starweave.operators.block_tasks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Arrays, Block, State, Sums, fused, record
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     count_ratings,
     note_counts,
+    rating_counts,
     training_index,
     training_sums,
 )
@@ -64,46 +65,44 @@ class CoClusteringTrainer:
     def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> CoClustering:
         """Cluster the users and movies of `training`. Only its error counts, not `held_out`'s."""
         width = self.starts * max(self.user_clusters, self.movie_clusters)
-        with RatingBlocks(training, width=width, bytes_per_movie=8 * width) as blocks:
+        with RatingBlocks(training, width=width) as blocks:
             sweep = blocks.via_users(self._move_movies, self._move_users)
             first = [self._sum_ratings, fused(note_counts, self._begin)]
             blocks.run([*first, *sweep * self.sweeps, self._assess])
-            progress = blocks.progress()
+            history, best = blocks.history(), blocks.common("best_offsets")
             users, movies = (_table(blocks, side) for side in SIDES)
-        offsets = getattr(progress, "offsets", [])
-        return CoClustering(blocks.mean, offsets, users, movies, history=progress.history)
+        offsets = best["best_offsets"].tolist() if best else []
+        return CoClustering(blocks.mean, offsets, users, movies, history=history)
 
     def _n_clusters(self, side: str) -> int:
         return self.user_clusters if side == "user" else self.movie_clusters
 
     def _sum_ratings(self, block: Block, state: State, totals: Sums) -> Sums:
-        stars = {f"{side}.stars": training_sums(block, side, block.rating) for side in SIDES}
+        stars = {f"{side}.stars": training_sums(block, side, block["rating"]) for side in SIDES}
         return count_ratings(block, state, totals) | stars
 
     def _begin(self, block: Block, state: State, totals: Sums) -> Sums:
-        state.means, state.clusters = {}, {}
+        state["sweep"] = 0
         for number, side in enumerate(OTHER_SIDE):
-            state.means[side] = totals[f"{side}.stars"] / state.counts[side]
+            state[f"mean.{side}"] = totals[f"{side}.stars"] / rating_counts(state, side)
             draws = keyed_uniform([self.seed, number], block.axes[side].ids, self.starts)
-            state.clusters[side] = (draws.T * self._n_clusters(side)).astype(np.int32)
+            state[f"cluster.{side}"] = (draws.T * self._n_clusters(side)).astype(np.int32)
         return self._summarize(block, state)
 
     def _move_movies(self, block: Block, state: State, totals: Sums) -> Sums:
         self._assess(block, state, totals)
-        state.clusters["movie"] = _best_clusters(totals["movie"], state.offsets)
+        state["cluster.movie"] = _best_clusters(totals["movie"], state["offsets"])
         return self._by_other_cluster(block, state, "user")
 
     def _move_users(self, block: Block, state: State, totals: Sums) -> Sums:
-        state.clusters["user"] = _best_clusters(totals["user"], state.offsets.transpose(0, 2, 1))
+        state["cluster.user"] = _best_clusters(totals["user"], state["offsets"].swapaxes(1, 2))
         return self._summarize(block, state)
 
     def _summarize(self, block: Block, state: State) -> Sums:
         """Per start and block of clusters: the sums of 1, rating, residual and its square."""
         residual, shape = _residuals(block, state), (self.user_clusters, self.movie_clusters)
-        users, movies = (
-            state.clusters[side][:, training_index(block, side)] for side in SIDES
-        )
-        measures = (np.ones_like(residual), block.rating, residual, residual**2)
+        users, movies = (state[f"cluster.{s}"][:, training_index(block, s)] for s in SIDES)
+        measures = (np.ones_like(residual), block["rating"], residual, residual**2)
         cells = [
             [sum_by(cell, measure, shape[0] * shape[1]).reshape(shape) for measure in measures]
             for cell in np.ascontiguousarray(users * self.movie_clusters + movies, np.int64)
@@ -115,7 +114,7 @@ class CoClusteringTrainer:
         other, size = OTHER_SIDE[side], block.axes[side].size
         n_clusters, residual = self._n_clusters(other), _residuals(block, state)
         sums = np.empty((size, 2, self.starts, n_clusters), np.float32)
-        for start, clusters in enumerate(state.clusters[other]):
+        for start, clusters in enumerate(state[f"cluster.{other}"]):
             cell = training_index(block, side) * n_clusters + clusters[training_index(block, other)]
             for i, measure in enumerate((np.ones_like(residual), residual)):
                 sums[:, i, start] = sum_by(cell, measure, size * n_clusters).reshape(size, -1)
@@ -130,18 +129,19 @@ class CoClusteringTrainer:
             n = counts.sum(axis, keepdims=True)
             return np.where(n > 0, stars.sum(axis, keepdims=True) / n.clip(min=1), overall)
 
-        state.offsets = np.where(counts > 0, mean(()) - mean((1,)) - mean((2,)), -overall)
-        losses = (squares - 2 * state.offsets * residuals + counts * state.offsets**2).sum((1, 2))
-        state.best = int(losses.argmin())
-        error = float(np.sqrt(max(losses[state.best], 0) / counts[0].sum()))
-        state.progress.history.append({"sweep": len(state.progress.history), "train_rmse": error})
-        state.progress.offsets = state.offsets[state.best].tolist()
+        offsets = np.where(counts > 0, mean(()) - mean((1,)) - mean((2,)), -overall)
+        losses = (squares - 2 * offsets * residuals + counts * offsets**2).sum((1, 2))
+        best = int(losses.argmin())
+        error = float(np.sqrt(max(losses[best], 0) / counts[0].sum()))
+        record(state, sweep=state["sweep"], train_rmse=error)
+        state |= {"offsets": offsets, "best": best, "best_offsets": offsets[best]}
+        state["sweep"] += 1
         return {}
 
 
 def _residuals(block: Block, state: State) -> np.ndarray:
     """What the offsets have to explain: each rating less its user's and its movie's mean."""
-    return block.rating - sum(state.means[side][training_index(block, side)] for side in SIDES)
+    return block["rating"] - sum(state[f"mean.{s}"][training_index(block, s)] for s in SIDES)
 
 
 def _best_clusters(sums: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -151,7 +151,7 @@ def _best_clusters(sums: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _table(blocks: RatingBlocks, side: str) -> DataFrame:
-    def columns(block: Block, state: State) -> dict[str, np.ndarray]:
-        return {"cluster_no": state.clusters[side][state.best], "mean": state.means[side]}
+    def columns(block: Block, state: State) -> Arrays:
+        return {"cluster_no": state[f"cluster.{side}"][state["best"]], "mean": state[f"mean.{side}"]}
 
     return blocks.parameters(side, columns, "cluster_no int, mean double")

@@ -22,25 +22,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from starweave.functions.arrays import Groups, keyed_uniform, row_dots
-from starweave.operators.block_tasks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Arrays, Block, State, Step, Sums, fused, record
 from starweave.operators.parallel import concurrently
 from starweave.operators.rating_blocks import (
     AXIS_KEYS,
+    MIN_BLOCK_ROWS,
     RatingBlocks,
     count_ratings,
     error_figures,
     error_sums,
+    is_learned_elsewhere,
     note_counts,
+    rating_counts,
     training_index,
 )
 
-Values = dict[str, np.ndarray]
-
 MIN_BATCHES = 16
 MAX_BATCH_ROWS = 4000
 
 _NUMBER_COLUMNS = {"bias", "weight", "drift", "mean_day"}
-_CURVATURE_ROWS = 256
 _TINY = 1e-30
 
 
@@ -73,8 +73,9 @@ class Term(NamedTuple):
 class Descent(ABC):
     """The schedule and the steps of the descent. A subclass supplies the model.
 
-    A mini-batch has at least `batch_rows`, as far as its block does; by default it is small enough
-    to follow descent rating by rating. Rates are multiplied by `decay` after each epoch.
+    A mini-batch has at least `batch_rows`, unless the input or the largest allowed block has fewer;
+    by default it is small enough to follow descent rating by rating. Rates are multiplied by `decay`
+    after each epoch.
     """
 
     epochs: int = 20
@@ -92,7 +93,7 @@ class Descent(ABC):
         """The model's parameter tables by name."""
 
     @abstractmethod
-    def forward(self, values: Values) -> tuple[np.ndarray, Values]:
+    def forward(self, values: Arrays) -> tuple[np.ndarray, Arrays]:
         """From each row's values: its prediction less the mean, and its slope by each term."""
 
     def all_terms(self) -> dict[str, Term]:
@@ -107,65 +108,90 @@ class Descent(ABC):
                 saved[term.axis].append(name)
         return saved
 
-    def gather(self, block: Block, state: State, rows: np.ndarray) -> Values:
+    def gather(self, block: Block, state: State, rows: np.ndarray) -> Arrays:
         """The values that `forward` needs for some rows of a block."""
         return {
-            name: state.values[name].take(block.axes[term.axis].index[rows], axis=0)
+            name: state[name].take(block.axes[term.axis].index[rows], axis=0)
             for name, term in self.terms().items()
         }
 
-    def extend(self, block: Block, rows: pa.Table) -> None:
-        """Add what the steps need to a new block: here, how much each rating repeats others."""
+    def extend(self, block: Block, rows: pa.Table) -> Arrays:
+        """What the steps need of a new block: here, how much each rating repeats others."""
         movies = training_index(block, "movie")
         pairs = training_index(block, "user").astype(np.int64) * block.axes["movie"].size + movies
         _, pair, copies = np.unique(pairs, return_inverse=True, return_counts=True)
-        block.repetition = (1 - 1 / copies[pair]).astype(np.float32)
+        return {"repetition": (1 - 1 / copies[pair]).astype(np.float32)}
 
     def blocks(
         self, training: DataFrame, held_out: DataFrame | None, *extra_columns: Column
     ) -> RatingBlocks:
-        """The ratings in blocks of a size that suits the model."""
-        terms = self.all_terms().values()
+        """The ratings in blocks of a size that suits the model and its mini-batches."""
         return RatingBlocks(
             training,
             held_out,
-            width=max(term.width for term in terms),
-            bytes_per_movie=sum(4 * term.width + 24 for term in terms if "movie" in term.axis),
+            width=max(term.width for term in self.all_terms().values()),
+            min_rows=max(MIN_BLOCK_ROWS, 2 * (self.batch_rows or 0)),
             extra_columns=extra_columns,
             extend=self.extend,
         )
 
     def train(self, blocks: RatingBlocks) -> list[dict]:
-        """Run all epochs, leaving the parameters in `state.values`; return the errors by epoch."""
+        """Run all epochs, leaving the parameters in the state; return the errors by epoch."""
         mean = blocks.mean or 0.0
 
         def begin(block: Block, state: State, totals: Sums) -> Sums:
-            state.mean, state.epoch = mean, 0
-            self.initialize(block, state, totals)
+            state |= {"mean": mean, "epoch": 0}
+            self.initialize(block, state, note_counts(block, state, totals))
+            return self.user_sums(block, state)
+
+        def learn(block: Block, state: State, totals: Sums) -> Sums:
+            state |= measure(block, state, totals)
+            self.open_epoch(block, state)
             return self.run_epoch(block, state)
 
-        def next_epoch(block: Block, state: State, totals: Sums) -> Sums:
-            return end_epoch(block, state, totals) | self.run_epoch(block, state)
+        def report(block: Block, state: State, totals: Sums) -> Sums:
+            self.finish_epoch(block, state, totals)
+            errors = {name: state.pop(name) for name in list(state) if name.startswith("error.")}
+            return self.changes(block, state) | errors
 
-        def end_epoch(block: Block, state: State, totals: Sums) -> Sums:
+        def merge(block: Block, state: State, totals: Sums) -> Sums:
             note_errors(block, state, totals)
             self.merge(block, state, totals)
-            state.epoch += 1
+            state["epoch"] += 1
+            return self.user_sums(block, state)
+
+        def measure(block: Block, state: State, totals: Sums) -> Sums:
+            self.take_user_totals(block, state, totals)
+            if not state["epoch"]:
+                return {}
             parts = {"held_out": block.held}
-            if self.track_training_error or state.epoch == self.epochs:
+            if self.track_training_error or state["epoch"] == self.epochs:
                 parts["train"] = block.train
-            return error_sums(
-                **{name: self.errors(block, state, at) for name, at in parts.items()}
-            )
+            return error_sums(**{name: self.errors(block, state, at) for name, at in parts.items()})
 
         def note_errors(block: Block, state: State, totals: Sums) -> Sums:
-            if state.epoch:
-                state.progress.history.append({"epoch": state.epoch, **error_figures(totals)})
+            if state["epoch"]:
+                record(state, epoch=state["epoch"], **error_figures(totals))
             return {}
 
-        middle = [next_epoch] * (self.epochs - 1)
-        blocks.run([self.count, fused(note_counts, begin), *middle, end_epoch, note_errors])
-        return blocks.progress().history
+        first, later = (self.via_users(blocks, start, learn, report) for start in (begin, merge))
+        last = self.via_users(blocks, merge, measure)
+        blocks.run([self.count, *first, *later * (self.epochs - 1), *last, note_errors])
+        return blocks.history()
+
+    def via_users(self, blocks: RatingBlocks, *steps: Step) -> list[Step]:
+        """The parts of an epoch. They are one step unless a subclass passes sums between them."""
+        return [fused(*steps)]
+
+    def user_sums(self, block: Block, state: State) -> Sums:
+        """Sums over each shared user's ratings that the model needs whenever parameters change."""
+        return {}
+
+    def take_user_totals(self, block: Block, state: State, totals: Sums) -> None:
+        """Receive the totals of `user_sums`."""
+
+    def finish_epoch(self, block: Block, state: State, totals: Sums) -> None:
+        """Receive the totals of the sums by user that `run_epoch` returned."""
 
     def count(self, block: Block, state: State, totals: Sums) -> Sums:
         """The sums that `initialize` needs."""
@@ -173,7 +199,7 @@ class Descent(ABC):
 
     def initialize(self, block: Block, state: State, totals: Sums) -> None:
         """Set the start values."""
-        state.values = {
+        state |= {
             name: self.start_values(block, state, name, term)
             for name, term in self.all_terms().items()
         }
@@ -186,40 +212,53 @@ class Descent(ABC):
                 [self.seed, *name.encode()], block.axes[term.axis].ids, term.width
             )
             values += (draws - 0.5) * (np.sqrt(12) * term.deviation)
-        values[state.counts[term.axis] == 0] = 0
+        values[rating_counts(state, term.axis) == 0] = 0
         return values
 
+    def open_epoch(self, block: Block, state: State) -> None:
+        """Remember the shared parameters, and start counting strain."""
+        for name, term in self.all_terms().items():
+            state[f"before.{name}"] = state[name][block.axes[term.axis].shared]
+            state[f"strain.{name}"] = np.zeros(len(state[name]))
+
     def run_epoch(self, block: Block, state: State) -> Sums:
-        """Use every training row once; report how the shared parameters would change."""
-        terms = self.all_terms()
-        shared = {name: block.axes[term.axis].shared for name, term in terms.items()}
-        before = {name: state.values[name][rows] for name, rows in shared.items()}
-        state.strain = {name: np.zeros(len(state.values[name])) for name in terms}
-
-        random = np.random.default_rng([self.seed, state.epoch, block.number])
-        self.descend(block, state, random.permutation(block.train.stop), {})
-
-        sums = {}
-        for name, rows in shared.items():
-            strain = state.strain[name][rows]
-            sums[f"{terms[name].axis}.{name}"] = state.values[name][rows] - before[name]
-            sums[f"{terms[name].axis}.{name}.strain"] = np.column_stack([strain, reach(strain)])
-            state.values[name][rows] = before[name]
-        return sums
+        """Use every training row once."""
+        self.descend(block, state, self.shuffled_rows(block, state), {})
+        return {}
+
+    def shuffled_rows(self, block: Block, state: State) -> np.ndarray:
+        """The training rows in the order of the running epoch."""
+        random = np.random.default_rng([self.seed, state["epoch"], block.number])
+        return random.permutation(block.train.stop)
+
+    def changes(self, block: Block, state: State) -> Sums:
+        """Per shared key, side by side for its terms: the epoch's strain, reach and change.
+
+        A change that must be merged with those of other blocks is taken back until then.
+        """
+        columns = defaultdict(list)
+        for name, term in self.all_terms().items():
+            shared = block.axes[term.axis].shared
+            before, strain = state.pop(f"before.{name}"), state.pop(f"strain.{name}")[shared]
+            columns[term.axis] += [strain[:, None], reach(strain)[:, None], state[name][shared] - before]
+            joint = is_learned_elsewhere(block, state, term.axis)[shared]
+            state[name][shared[joint]] = before[joint]
+        return {axis: np.hstack(parts, dtype=np.float32) for axis, parts in columns.items()}
 
     def merge(self, block: Block, state: State, totals: Sums) -> None:
-        """Apply the changes of all blocks to the shared parameters."""
+        """Apply the `changes` of all blocks to the parameters that others learn too."""
         for name, term in self.all_terms().items():
-            strain, summed_reach = totals[f"{term.axis}.{name}.strain"].T
-            scale = (reach(strain) / (summed_reach + _TINY)).astype(np.float32)
-            change = scale[:, None] * totals[f"{term.axis}.{name}"]
-            state.values[name][block.axes[term.axis].shared] += change
+            shared = block.axes[term.axis].shared
+            joint = is_learned_elsewhere(block, state, term.axis)[shared]
+            own, totals[term.axis] = np.hsplit(totals[term.axis], [2 + term.width])
+            strain, summed_reach, change = np.hsplit(own[joint], [1, 2])
+            state[name][shared[joint]] += reach(strain) / (summed_reach + _TINY) * change
 
     def rate(self, term: Term, state: State) -> float:
         """The term's learning rate in the running epoch."""
-        return term.learning.rate * self.decay**state.epoch
+        return term.learning.rate * self.decay**state["epoch"]
 
-    def descend(self, block: Block, state: State, rows: np.ndarray, pulls: Values) -> None:
+    def descend(self, block: Block, state: State, rows: np.ndarray, pulls: Arrays) -> None:
         """Learn `rows` in mini-batches; `pulls` collects the gradients of the terms it names."""
         size = self.batch_rows or min(block.train.stop // MIN_BATCHES + 1, MAX_BATCH_ROWS)
         for batch in np.array_split(rows, max(len(rows) // size, 1)) if len(rows) else ():
@@ -236,36 +275,36 @@ class Descent(ABC):
     ) -> None:
         """Take the damped step for the keys of `groups`. This overwrites `pull`."""
         rate = self.rate(term, state) * reach(strain) / (strain + _TINY)
-        values = state.values[name].take(groups.keys, axis=0)
+        values = state[name].take(groups.keys, axis=0)
         values *= (1 - rate * term.learning.penalty * groups.sizes).astype(np.float32)[:, None]
         pull *= rate.astype(np.float32)[:, None]
         values += pull
-        state.values[name][groups.keys] = values
-        state.strain[name][groups.keys] += strain
+        state[name][groups.keys] = values
+        state[f"strain.{name}"][groups.keys] += strain
 
     def errors(self, block: Block, state: State, part: slice) -> np.ndarray:
         """Rating minus prediction for a part of the block's rows."""
         rows = np.arange(part.start, part.stop)
-        errors = block.rating[part] - state.mean
+        errors = block["rating"][part] - state["mean"]
         for start in range(0, len(rows), MAX_BATCH_ROWS):
             batch = slice(start, start + MAX_BATCH_ROWS)
             errors[batch] -= self.forward(self.gather(block, state, rows[batch]))[0]
         return errors
 
-    def _step(self, block: Block, state: State, rows: np.ndarray, pulls: Values) -> None:
+    def _step(self, block: Block, state: State, rows: np.ndarray, pulls: Arrays) -> None:
         terms = self.terms()
         pred, slopes = self.forward(self.gather(block, state, rows))
-        error = (block.rating[rows] - state.mean - pred)[:, None]
+        error = (block["rating"][rows] - state["mean"] - pred)[:, None]
 
         # Different ratings pull a vector in different directions, so the strongest direction is
         # what strains it. Copies of one pair all pull the same way, on all terms at once.
-        repeated = np.flatnonzero(block.repetition[rows])
+        repeated = np.flatnonzero(block["repetition"][rows])
         per_row, by_copies = defaultdict(float), np.zeros(len(rows))
         for name, term in terms.items():
             rate, copies = self.rate(term, state), slopes[name][repeated]
             per_row[term.family] += rate * (_top_curvature(slopes[name]) + term.learning.penalty)
             by_copies[repeated] += rate * row_dots(copies, copies)
-        by_copies *= block.repetition[rows]
+        by_copies *= block["repetition"][rows]
 
         axes = {term.axis for term in terms.values()}
         grouped = {axis: Groups(block.axes[axis].index[rows]) for axis in axes}
@@ -288,8 +327,8 @@ def value_tables(blocks: RatingBlocks, saved: dict[str, list[str]]) -> dict[str,
 def _value_table(blocks: RatingBlocks, axis: str, names: Sequence[str]) -> DataFrame:
     titles = {name: name.partition("_")[2] for name in names}
 
-    def columns(block: Block, state: State) -> Values:
-        values = {title: state.values[name] for name, title in titles.items()}
+    def columns(block: Block, state: State) -> Arrays:
+        values = {title: state[name] for name, title in titles.items()}
         numbers = values.keys() & _NUMBER_COLUMNS
         return values | {title: values[title][:, 0].astype(np.float64) for title in numbers}
 
@@ -306,8 +345,8 @@ def _top_curvature(slopes: np.ndarray) -> float:
     """The mean squared slope along the direction in which it is largest, by power iteration."""
     if slopes.shape[1] == 1:
         return float(np.square(slopes).mean())
-    some = slopes[:_CURVATURE_ROWS]
-    direction = some.sum(axis=0)
+    direction = slopes.sum(axis=0)
     for _ in range(4):
-        direction = (some @ direction) @ some / (len(some) * np.linalg.norm(direction) + _TINY)
+        length = len(slopes) * np.linalg.norm(direction) + _TINY
+        direction = (slopes @ direction) @ slopes / length
     return float(np.linalg.norm(direction))

@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 from starweave.domain import DRIFT_EXPONENT, N_BINS
 from starweave.functions.arrays import Groups, keyed_uniform, row_dots
 from starweave.functions.timeline import half_open_bin
-from starweave.models.descent import Descent, Learning, Term, Values, value_tables
+from starweave.models.descent import Descent, Learning, Term, value_tables
 from starweave.models.factors import FactorModel
-from starweave.operators.block_tasks import Block, State, Sums
+from starweave.operators.block_tasks import Arrays, Block, State, Step, Sums
 from starweave.operators.joins import join_large
-from starweave.operators.rating_blocks import RatingBlocks, make_axis, training_sums
+from starweave.operators.rating_blocks import (
+    RatingBlocks,
+    is_learned_elsewhere,
+    make_axis,
+    rating_counts,
+    training_index,
+    training_sums,
+)
 from starweave.sources.storage import materialize
 
 _IMPLICIT, _IMPLICIT_SUM = "movie_implicit_factors", "user_implicit_sum"
@@ -84,7 +91,7 @@ class FactorTrainer(Descent):
             saved["user"].append("user_mean_day")
         return saved
 
-    def forward(self, values: Values) -> tuple[np.ndarray, Values]:
+    def forward(self, values: Arrays) -> tuple[np.ndarray, Arrays]:
         one, dev = np.ones_like(values["user_bias"]), values.get("dev")
         slopes = {name: one for name in values if name.endswith("_bias")}
         if self.user_drift:
@@ -103,32 +110,32 @@ class FactorTrainer(Descent):
         slopes |= {"user_factors": movie, "day_factors": movie, "movie_factors": taste}
         return pred + row_dots(movie, taste), slopes
 
-    def gather(self, block: Block, state: State, rows: np.ndarray) -> Values:
+    def gather(self, block: Block, state: State, rows: np.ndarray) -> Arrays:
         values = super().gather(block, state, rows)
         if self.day_bias:
-            mean_day = state.values["user_mean_day"][block.axes["user"].index[rows]]
-            distance = (block.day[rows, None] - mean_day).astype(np.float32)
+            mean_day = state["user_mean_day"][block.axes["user"].index[rows]]
+            distance = (block["day"][rows, None] - mean_day).astype(np.float32)
             values["dev"] = np.sign(distance) * np.abs(distance) ** DRIFT_EXPONENT
         return values
 
-    def extend(self, block: Block, rows: pa.Table) -> None:
-        super().extend(block, rows)
+    def extend(self, block: Block, rows: pa.Table) -> Arrays:
+        arrays = super().extend(block, rows)
         if self.day_bias:
-            block.day = rows["day_no"].to_numpy().astype(np.int16)
-            block.axes["user_day"] = make_axis(rows, "user_day")
-            block.axes["movie_bin"] = make_axis(rows, "movie_bin")
+            arrays |= make_axis(rows, "user_day") | make_axis(rows, "movie_bin")
+            arrays["day"] = rows["day_no"].to_numpy().astype(np.int32)
+        return arrays
 
     def count(self, block: Block, state: State, totals: Sums) -> Sums:
         sums = super().count(block, state, totals)
         if self.day_bias:
-            sums["user.days"] = training_sums(block, "user", block.day[block.train])
+            sums["user.days"] = training_sums(block, "user", block["day"][block.train])
         return sums
 
     def initialize(self, block: Block, state: State, totals: Sums) -> None:
         super().initialize(block, state, totals)
         if self.day_bias:
-            mean_days = totals["user.days"] / state.counts["user"].clip(min=1)
-            state.values["user_mean_day"] = mean_days[:, None]
+            mean_days = totals["user.days"] / rating_counts(state, "user").clip(min=1)
+            state["user_mean_day"] = mean_days[:, None]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -137,8 +144,11 @@ class ImplicitFactorTrainer(FactorTrainer):
 
     An epoch takes a block's users in a few groups. Their implicit sums are held still while their
     ratings are learned, and the implicit factors then take one step, which costs two passes over
-    these ratings rather than one per rating. A user who is split over blocks has so many ratings
-    that their own factors can stand in for the sum; it is taken out of them when training ends.
+    these ratings rather than one per rating.
+
+    A user who is split over blocks takes the same step once per epoch. The parts of their implicit
+    sum are added up before it, and the pulls on that sum after it; every block then passes the whole
+    pull on to the user's movies that it holds.
     """
 
     implicit_deviation: float = 0.0
@@ -153,85 +163,84 @@ class ImplicitFactorTrainer(FactorTrainer):
         saved["user"].append(_IMPLICIT_SUM)
         return saved
 
-    def train(self, blocks: RatingBlocks) -> list[dict]:
-        history = super().train(blocks)
-        if blocks.has_split_users:
-            blocks.run([_sum_split_users, _separate_sums])
-        return history
+    def via_users(self, blocks: RatingBlocks, *steps: Step) -> list[Step]:
+        return blocks.via_users(*steps)
 
-    def initialize(self, block: Block, state: State, totals: Sums) -> None:
-        super().initialize(block, state, totals)
-        state.values[_IMPLICIT_SUM] = np.zeros_like(state.values["user_factors"])
+    def user_sums(self, block: Block, state: State) -> Sums:
+        shared = block.axes["user"].shared
+        rows = np.flatnonzero(np.isin(training_index(block, "user"), shared))
+        parts = np.zeros((len(shared), self.rank), np.float32)
+        users, sums = _implicit_sums(block, state, rows)
+        parts[np.searchsorted(shared, users)] = sums
+        return {"user": parts}
 
-    def gather(self, block: Block, state: State, rows: np.ndarray) -> Values:
-        sums = state.values[_IMPLICIT_SUM][block.axes["user"].index[rows]]
+    def take_user_totals(self, block: Block, state: State, totals: Sums) -> None:
+        state[_IMPLICIT_SUM] = np.zeros_like(state["user_factors"])
+        state[_IMPLICIT_SUM][block.axes["user"].shared] = totals["user"]
+
+    def gather(self, block: Block, state: State, rows: np.ndarray) -> Arrays:
+        sums = state[_IMPLICIT_SUM][block.axes["user"].index[rows]]
         return super().gather(block, state, rows) | {_IMPLICIT_SUM: sums}
 
-    def descend(self, block: Block, state: State, rows: np.ndarray, pulls: Values) -> None:
-        users = block.axes["user"]
-        pull = np.zeros_like(state.values["user_factors"])
+    def run_epoch(self, block: Block, state: State) -> Sums:
+        users, rows = block.axes["user"], self.shuffled_rows(block, state)
+        pull, strain = np.zeros_like(state["user_factors"]), state["strain.user_factors"]
         groups = min(self.user_groups, max(len(rows) // (2 * (self.batch_rows or 1)), 1))
-        group_of = np.floor(groups * keyed_uniform([self.seed, state.epoch], users.ids, 1)[:, 0])
+        group_of = np.floor(groups * keyed_uniform([self.seed, state["epoch"]], users.ids, 1)[:, 0])
         for group in range(groups):
             own = rows[group_of[users.index[rows]] == group]
-            whole = _of_whole_users(block, own)
-            _refresh_sums(block, state, whole)
-            super().descend(block, state, own, {"user_factors": pull})
-            self._step_implicit(block, state, whole, pull)
+            whole = _refresh_whole_users(block, state, own)
+            self.descend(block, state, own, {"user_factors": pull})
+            self._step_implicit(block, state, whole, pull, strain)
         # The sums follow from the implicit factors, and need not travel with the state.
-        del state.values[_IMPLICIT_SUM]
+        del state[_IMPLICIT_SUM]
+        return {"user.pull": pull[users.shared], "user.strain": strain[users.shared]}
 
-    def merge(self, block: Block, state: State, totals: Sums) -> None:
-        super().merge(block, state, totals)
-        state.values[_IMPLICIT_SUM] = np.zeros_like(state.values["user_factors"])
+    def finish_epoch(self, block: Block, state: State, totals: Sums) -> None:
+        users = block.axes["user"]
+        pull, strain = np.zeros((users.size, self.rank), np.float32), np.zeros(users.size)
+        pull[users.shared], strain[users.shared] = totals["user.pull"], totals["user.strain"]
+        is_split = is_learned_elsewhere(block, state, "user")[training_index(block, "user")]
+        self._step_implicit(block, state, np.flatnonzero(is_split), pull, strain)
 
     def errors(self, block: Block, state: State, part: slice) -> np.ndarray:
         user = block.axes["user"].index
-        histories = np.flatnonzero(np.isin(user[block.train], user[part]))
-        _refresh_sums(block, state, _of_whole_users(block, histories))
+        _refresh_whole_users(block, state, np.flatnonzero(np.isin(user[block.train], user[part])))
         return super().errors(block, state, part)
 
     def _step_implicit(
-        self, block: Block, state: State, rows: np.ndarray, pull: np.ndarray
+        self, block: Block, state: State, rows: np.ndarray, pull: np.ndarray, strain: np.ndarray
     ) -> None:
-        """Pass the `pull` on each user's taste on to the implicit factors of their movies."""
+        """Pass the `pull` and `strain` on each user's taste on to their movies in these rows."""
         user = block.axes["user"].index[rows]
-        n_ratings = state.counts["user"][user]
+        n_ratings = rating_counts(state, "user")[user]
         # A user's ratings strain the implicit sum as they do their factors; the penalties do not.
         family = self.terms()["user_factors"].family
         alike = (term for term in self.terms().values() if term.family == family)
         penalties = sum(self.rate(term, state) * term.learning.penalty for term in alike)
-        by_ratings = (state.strain["user_factors"][user] - penalties * n_ratings).clip(min=0)
+        by_ratings = (strain[user] - penalties * n_ratings).clip(min=0)
 
         term, movies = self.all_terms()[_IMPLICIT], Groups(block.axes["movie"].index[rows])
-        strain = movies.sum(by_ratings + self.rate(term, state) * term.learning.penalty)
+        by_movie = movies.sum(by_ratings + self.rate(term, state) * term.learning.penalty)
         shares = pull[user]
         shares *= (n_ratings**-0.5).astype(np.float32)[:, None]
-        self.move(state, _IMPLICIT, term, movies, movies.sum(shares), strain)
-
-
-def _of_whole_users(block: Block, rows: np.ndarray) -> np.ndarray:
-    users = block.axes["user"]
-    return rows[~np.isin(users.index[rows], users.shared)]
+        self.move(state, _IMPLICIT, term, movies, movies.sum(shares), by_movie)
 
 
-def _refresh_sums(block: Block, state: State, rows: np.ndarray) -> None:
-    """Set the implicit sums of the users in `rows` from their movies in these rows."""
+def _implicit_sums(block: Block, state: State, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The users in `rows`, and what their movies in these rows add to their implicit sums."""
     users = Groups(block.axes["user"].index[rows])
-    sums = users.sum_rows(state.values[_IMPLICIT], block.axes["movie"].index[rows])
-    sums /= np.sqrt(state.counts["user"][users.keys], dtype=np.float32)[:, None]
-    state.values[_IMPLICIT_SUM][users.keys] = sums
-
-
-def _sum_split_users(block: Block, state: State, totals: Sums) -> Sums:
-    _refresh_sums(block, state, np.arange(block.train.stop))
-    return {"user": state.values[_IMPLICIT_SUM][block.axes["user"].shared]}
+    sums = users.sum_rows(state[_IMPLICIT], block.axes["movie"].index[rows])
+    sums /= np.sqrt(rating_counts(state, "user")[users.keys], dtype=np.float32)[:, None]
+    return users.keys, sums
 
 
-def _separate_sums(block: Block, state: State, totals: Sums) -> Sums:
-    state.values[_IMPLICIT_SUM][block.axes["user"].shared] = totals["user"]
-    state.values["user_factors"][block.axes["user"].shared] -= totals["user"]
-    return {}
+def _refresh_whole_users(block: Block, state: State, rows: np.ndarray) -> np.ndarray:
+    """Recompute the implicit sums of the unsplit users in `rows`, and return these users' rows."""
+    whole = rows[~is_learned_elsewhere(block, state, "user")[block.axes["user"].index[rows]]]
+    users, sums = _implicit_sums(block, state, whole)
+    state[_IMPLICIT_SUM][users] = sums
+    return whole
 
 
 def _with_bin_biases(movies: DataFrame, cells: DataFrame) -> DataFrame:

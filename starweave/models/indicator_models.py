@@ -18,8 +18,8 @@ from starweave.functions.arrays import row_dots
 from starweave.functions.timeline import closed_bin
 from starweave.functions.vectors import dot
 from starweave.models.base import RatingModel, attach
-from starweave.models.descent import Descent, Learning, Term, Values, value_tables
-from starweave.operators.block_tasks import Block, State, Sums
+from starweave.models.descent import Descent, Learning, Term, value_tables
+from starweave.operators.block_tasks import Arrays, Block
 from starweave.operators.rating_blocks import AXIS_KEYS, make_axis
 
 INDICATORS = ("user", "movie", "bin")
@@ -77,7 +77,7 @@ class FactorizationMachineTrainer(Descent):
             terms[f"{axis}_factors"] = Term(axis, learning, self.rank, deviation)
         return terms
 
-    def forward(self, values: Values) -> tuple[np.ndarray, Values]:
+    def forward(self, values: Arrays) -> tuple[np.ndarray, Arrays]:
         all_factors = sum(values[f"{axis}_factors"] for axis in INDICATORS)
         pred, slopes = 0, {}
         for axis in INDICATORS:
@@ -87,9 +87,8 @@ class FactorizationMachineTrainer(Descent):
             slopes |= {f"{axis}_weight": np.ones_like(weight), f"{axis}_factors": others}
         return pred, slopes
 
-    def extend(self, block: Block, rows: pa.Table) -> None:
-        super().extend(block, rows)
-        block.axes["bin"] = make_axis(rows, "bin")
+    def extend(self, block: Block, rows: pa.Table) -> Arrays:
+        return super().extend(block, rows) | make_axis(rows, "bin")
 
 
 @dataclass
@@ -131,9 +130,11 @@ class OneHotNetworkTrainer(Descent):
         """Train on `training`, noting the errors on it and on `held_out` after every epoch."""
         with self.blocks(training, held_out) as blocks:
             history = self.train(blocks)
-            dense = getattr(blocks.progress(), "dense", ([], [], None))
-            tables = value_tables(blocks, self.saved())
-        return OneHotNetwork(*dense, tables["user"], tables["movie"], history=history)
+            dense = {name: row[0].tolist() for name, row in blocks.common("hidden", "output").items()}
+            users, movies = map(value_tables(blocks, self.saved()).get, ("user", "movie"))
+        bias = blocks.mean + dense["output_bias"][0] if blocks.mean is not None else None
+        layers = (dense.get(name, []) for name in ("hidden_biases", "output_weights"))
+        return OneHotNetwork(*layers, bias, users, movies, history=history)
 
     def terms(self) -> dict[str, Term]:
         width = self.hidden_units
@@ -146,7 +147,7 @@ class OneHotNetworkTrainer(Descent):
             "output_bias": Term("dense", self.learning),
         }
 
-    def forward(self, values: Values) -> tuple[np.ndarray, Values]:
+    def forward(self, values: Arrays) -> tuple[np.ndarray, Arrays]:
         inputs = values["user_weights"] + values["movie_weights"] + values["hidden_biases"]
         hidden = inputs.clip(min=0)
         backward = values["output_weights"] * (hidden > 0)
@@ -154,15 +155,5 @@ class OneHotNetworkTrainer(Descent):
         slopes |= {"output_weights": hidden, "output_bias": np.ones_like(values["output_bias"])}
         return row_dots(hidden, values["output_weights"]) + values["output_bias"][:, 0], slopes
 
-    def extend(self, block: Block, rows: pa.Table) -> None:
-        super().extend(block, rows)
-        block.axes["dense"] = make_axis(rows, "dense")
-
-    def merge(self, block: Block, state: State, totals: Sums) -> None:
-        super().merge(block, state, totals)
-        biases, weights, (offset,) = (
-            state.values[name][0].tolist() for name in (
-                "hidden_biases", "output_weights", "output_bias"
-            )
-        )
-        state.progress.dense = (biases, weights, state.mean + offset)
+    def extend(self, block: Block, rows: pa.Table) -> Arrays:
+        return super().extend(block, rows) | make_axis(rows, "dense")

@@ -7,7 +7,6 @@ so the hidden layer is a sum over the movie's ratings, and so is its gradient.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,19 +19,21 @@ from starweave.functions.ratings import from_unit, sigmoid
 from starweave.functions.vectors import dot
 from starweave.models.adam import adam_step
 from starweave.models.base import RatingModel, attach
-from starweave.operators.block_tasks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Arrays, Block, State, Sums, fused, record
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     count_ratings,
     error_figures,
     error_sums,
     note_counts,
+    rating_counts,
     training_index,
     training_sums,
 )
 
 SPAN = MAX_RATING - MIN_RATING
 START_DEVIATION = 0.05
+USER_WEIGHTS = ("encoder", "decoder", "bias")
 
 
 @dataclass
@@ -72,7 +73,7 @@ class ItemAutoencoderTrainer:
     def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> ItemAutoencoder:
         """Train on one rating per user and movie, noting both sets' errors after every epoch."""
         width = self.hidden_units
-        with RatingBlocks(training, held_out, width=3 * width, bytes_per_movie=4 * width) as blocks:
+        with RatingBlocks(training, held_out, width=3 * width) as blocks:
             mean = blocks.mean
 
             def begin(block: Block, state: State, totals: Sums) -> Sums:
@@ -80,16 +81,9 @@ class ItemAutoencoderTrainer:
                 return _encode(block, state)
 
             epoch = [_decode, *blocks.via_users(_propagate_back, self._update)]
-            blocks.run(
-                [
-                    count_ratings,
-                    fused(note_counts, begin),
-                    *epoch * self.epochs,
-                    _decode,
-                    _note_errors,
-                ]
-            )
-            history = blocks.progress().history
+            first = [count_ratings, fused(note_counts, begin)]
+            blocks.run([*first, *epoch * self.epochs, _decode, _note_errors])
+            history = blocks.history()
             users = blocks.parameters(
                 "user", _user_weights, "encoder array<float>, decoder array<float>, bias float"
             )
@@ -103,26 +97,26 @@ class ItemAutoencoderTrainer:
         # With hidden units near one half, these biases start every output near the mean rating.
         unit_mean = np.clip((mean - MIN_RATING) / SPAN, 0.01, 0.99)
         bias = float(np.log(unit_mean / (1 - unit_mean))) - decoder.sum(axis=1) / 2
-        state.weights = {"encoder": encoder.copy(), "decoder": decoder.copy(), "bias": bias}
-        state.hidden_bias = np.zeros((1, self.hidden_units), np.float32)
-        state.mean, state.epoch, state.moments = mean, 0, defaultdict(dict)
+        state |= {"encoder": encoder.copy(), "decoder": decoder.copy(), "bias": bias}
+        state |= {"hidden_bias": np.zeros((1, self.hidden_units), np.float32)}
+        state |= {"mean": mean, "epoch": 0}
 
     def _update(self, block: Block, state: State, totals: Sums) -> Sums:
-        counts = state.counts["user"].astype(np.float32)[:, None]
-        for name, weights in state.weights.items():
-            decay = 0 if name == "bias" else self.penalty * counts * weights
-            adam_step(weights, totals[f"user.{name}"] + decay, state.moments[name], self.rate)
-        adam_step(state.hidden_bias, state.hidden_bias_gradient, state.moments["hidden"], self.rate)
-        state.epoch += 1
+        counts = rating_counts(state, "user").astype(np.float32)[:, None]
+        for name in USER_WEIGHTS:
+            decay = 0 if name == "bias" else self.penalty * counts * state[name]
+            adam_step(state, name, totals[f"user.{name}"] + decay, self.rate)
+        adam_step(state, "hidden_bias", state.pop("hidden_bias_gradient"), self.rate)
+        state["epoch"] += 1
         return _encode(block, state)
 
 
 def _unit_ratings(block: Block) -> np.ndarray:
-    return (block.rating - MIN_RATING) / SPAN
+    return (block["rating"] - MIN_RATING) / SPAN
 
 
 def _encode(block: Block, state: State) -> Sums:
-    inputs = state.weights["encoder"][training_index(block, "user")]
+    inputs = state["encoder"][training_index(block, "user")]
     return {
         "movie": training_sums(block, "movie", inputs * _unit_ratings(block)[block.train, None])
     }
@@ -131,15 +125,15 @@ def _encode(block: Block, state: State) -> Sums:
 def _decode(block: Block, state: State, totals: Sums) -> Sums:
     """Measure the outputs, and send each movie the gradient by the inputs of its hidden units."""
     user, movie = block.axes["user"].index, block.axes["movie"].index
-    state.hidden = logistic(totals["movie"] + state.hidden_bias)
-    decoders = state.weights["decoder"][user]
-    output = logistic(row_dots(decoders, state.hidden[movie]) + state.weights["bias"][user])
+    hidden = state["hidden"] = logistic(totals["movie"] + state["hidden_bias"])
+    decoders = state["decoder"][user]
+    output = logistic(row_dots(decoders, hidden[movie]) + state["bias"][user])
     miss = output - _unit_ratings(block)
-    state.slope = (miss * output * (1 - output))[block.train, None]
-    known = (state.counts["user"][user] > 0) & (state.counts["movie"][movie] > 0)
-    errors = np.where(known, SPAN * miss, state.mean - block.rating)
-    by_hidden = training_sums(block, "movie", state.slope * decoders[block.train])
-    by_input = by_hidden * state.hidden * (1 - state.hidden)
+    slope = state["slope"] = (miss * output * (1 - output))[block.train, None]
+    known = (rating_counts(state, "user")[user] > 0) & (rating_counts(state, "movie")[movie] > 0)
+    errors = np.where(known, SPAN * miss, state["mean"] - block["rating"])
+    by_hidden = training_sums(block, "movie", slope * decoders[block.train])
+    by_input = by_hidden * hidden * (1 - hidden)
     return {
         "movie": by_input,
         "hidden_bias": by_input.sum(axis=0, keepdims=True),
@@ -149,25 +143,25 @@ def _decode(block: Block, state: State, totals: Sums) -> Sums:
 
 def _propagate_back(block: Block, state: State, totals: Sums) -> Sums:
     _note_errors(block, state, totals)
-    movie = training_index(block, "movie")
-    state.hidden_bias_gradient = totals["hidden_bias"]
+    movie, slope = training_index(block, "movie"), state.pop("slope")
+    state["hidden_bias_gradient"] = totals["hidden_bias"]
     gradients = {
         "encoder": totals["movie"][movie] * _unit_ratings(block)[block.train, None],
-        "decoder": state.hidden[movie] * state.slope,
-        "bias": state.slope[:, 0],
+        "decoder": state["hidden"][movie] * slope,
+        "bias": slope[:, 0],
     }
     return {f"user.{name}": training_sums(block, "user", rows) for name, rows in gradients.items()}
 
 
 def _note_errors(block: Block, state: State, totals: Sums) -> Sums:
-    if state.epoch:
-        state.progress.history.append({"epoch": state.epoch, **error_figures(totals)})
+    if state["epoch"]:
+        record(state, epoch=state["epoch"], **error_figures(totals))
     return {}
 
 
-def _user_weights(block: Block, state: State) -> dict[str, np.ndarray]:
-    return state.weights
+def _user_weights(block: Block, state: State) -> Arrays:
+    return {name: state[name] for name in USER_WEIGHTS}
 
 
-def _movie_codes(block: Block, state: State) -> dict[str, np.ndarray]:
-    return {"hidden": state.hidden}
+def _movie_codes(block: Block, state: State) -> Arrays:
+    return {"hidden": state["hidden"]}

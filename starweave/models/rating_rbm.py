@@ -17,7 +17,7 @@ from starweave.domain import MAX_RATING, MIN_RATING
 from starweave.functions.arrays import keyed_uniform, logistic, sum_by
 from starweave.functions.vectors import dot
 from starweave.models.base import RatingModel, attach
-from starweave.operators.block_tasks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Arrays, Block, State, Sums, fused, record
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     block_shares,
@@ -25,6 +25,7 @@ from starweave.operators.rating_blocks import (
     error_figures,
     error_sums,
     note_counts,
+    rating_counts,
     training_index,
     training_sums,
 )
@@ -82,66 +83,64 @@ class RatingRbmTrainer:
     def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> RatingRbm:
         """Train on one rating per user and movie, noting the error on `held_out` by epoch."""
         width = len(LEVELS) * (self.hidden_units + 1)
-        with RatingBlocks(training, held_out, width=width, bytes_per_movie=4 * width) as blocks:
+        with RatingBlocks(training, held_out, width=width) as blocks:
             mean = blocks.mean
 
             def begin(block: Block, state: State, totals: Sums) -> Sums:
-                state.mean = mean or 0.0
+                state["mean"] = mean or 0.0
                 return self._initialize(block, state, totals)
 
             first = blocks.via_users(fused(note_counts, begin), self._reconstruct, _contrast)
             later = blocks.via_users(self._update, self._reconstruct, _contrast)
             last = blocks.via_users(self._update, _measure)
-            blocks.run([_count_levels, *first, *later * (self.epochs - 1), *last, _note_progress])
-            progress = blocks.progress()
+            blocks.run([_count_levels, *first, *later * (self.epochs - 1), *last, _note_errors])
+            history, common = blocks.history(), blocks.common("hidden_bias")
             weights = ", ".join(f"weights_{level} array<float>" for level in LEVELS)
             users = blocks.parameters("user", _user_columns, "hidden array<float>")
             movies = blocks.parameters("movie", _movie_columns, f"biases array<float>, {weights}")
-        resting = getattr(progress, "resting_hidden", [0.5] * self.hidden_units)
-        return RatingRbm(mean, resting, users, movies, history=progress.history)
+        biases = common.get("hidden_bias", np.zeros((1, self.hidden_units + 1)))
+        return RatingRbm(mean, logistic(biases[0, 1:]).tolist(), users, movies, history=history)
 
     def _initialize(self, block: Block, state: State, totals: Sums) -> Sums:
         """Weights are (movie, rating, unit); unit 0 is always on and holds the visible biases."""
         movies, shape = block.axes["movie"], (len(LEVELS), self.hidden_units + 1)
         draws = keyed_uniform(self.seed, movies.ids, shape[0] * shape[1]).reshape(-1, *shape)
-        state.weights = (0.1 * (draws - 0.5)).astype(np.float32)
+        state["weights"] = (0.1 * (draws - 0.5)).astype(np.float32)
         overall = (totals["levels"] + 1) / (totals["levels"] + 1).sum()
-        state.weights[:, :, 0] = np.log(totals["movie.levels"] + len(LEVELS) * overall)
-        state.hidden_bias = np.zeros((1, shape[1]), np.float32)
-        state.speeds, state.epoch = (0.0, 0.0), 0
+        state["weights"][:, :, 0] = np.log(totals["movie.levels"] + len(LEVELS) * overall)
+        state["hidden_bias"] = np.zeros((1, shape[1]), np.float32)
+        state["epoch"] = 0
         return _hidden_inputs(block, state, _levels(block))
 
     def _reconstruct(self, block: Block, state: State, totals: Sums) -> Sums:
         """Draw the hidden units by user, so the pieces of a split user agree, then the ratings."""
-        state.hidden = _hidden_probabilities(state, totals["user"])
+        hidden = state["hidden"] = _hidden_probabilities(state, totals["user"])
         draws = keyed_uniform(
-            [self.seed, state.epoch], block.axes["user"].ids, self.hidden_units + 1
+            [self.seed, state["epoch"]], block.axes["user"].ids, self.hidden_units + 1
         )
-        odds = _rating_odds(block, state, block.train, (draws < state.hidden).astype(np.float32))
+        odds = _rating_odds(block, state, block.train, (draws < hidden).astype(np.float32))
         bounds = odds.cumsum(axis=1)
-        random = np.random.default_rng([self.seed, state.epoch, block.number])
-        state.drawn = (bounds[:, :-1] < bounds[:, -1:] * random.random((len(odds), 1))).sum(axis=1)
-        return _hidden_inputs(block, state, state.drawn)
+        random = np.random.default_rng([self.seed, state["epoch"], block.number])
+        thresholds = bounds[:, -1:] * random.random((len(odds), 1))
+        state["drawn"] = (bounds[:, :-1] < thresholds).sum(axis=1, dtype=np.int32)
+        return _hidden_inputs(block, state, state["drawn"])
 
     def _update(self, block: Block, state: State, totals: Sums) -> Sums:
-        _note_progress(block, state, totals)
-        support = (state.counts["movie"] + self.damping).astype(np.float32)[:, None, None]
-        gradients = (
-            totals["movie"] / support - self.penalty * state.weights,
-            (totals["hidden_bias"] / max(totals["n_users"][0], 1)).astype(np.float32),
-        )
-        state.speeds = [
-            self.momentum * speed + self.rate * gradient
-            for speed, gradient in zip(state.speeds, gradients, strict=True)
-        ]
-        state.weights += state.speeds[0]
-        state.hidden_bias += state.speeds[1]
-        state.epoch += 1
+        _note_errors(block, state, totals)
+        support = (rating_counts(state, "movie") + self.damping).astype(np.float32)[:, None, None]
+        gradients = {
+            "weights": totals["movie"] / support - self.penalty * state["weights"],
+            "hidden_bias": (totals["hidden_bias"] / max(totals["n_users"][0], 1)).astype(np.float32),
+        }
+        for name, gradient in gradients.items():
+            speed = self.momentum * state.get(f"speed.{name}", 0.0) + self.rate * gradient
+            state |= {name: state[name] + speed, f"speed.{name}": speed}
+        state["epoch"] += 1
         return _hidden_inputs(block, state, _levels(block))
 
 
 def _levels(block: Block) -> np.ndarray:
-    return block.rating[block.train].astype(np.int64) - MIN_RATING
+    return block["rating"][block.train].astype(np.int64) - MIN_RATING
 
 
 def _by_level(block: Block, levels: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -160,60 +159,57 @@ def _count_levels(block: Block, state: State, totals: Sums) -> Sums:
 
 def _hidden_inputs(block: Block, state: State, levels: np.ndarray) -> Sums:
     return {
-        "user": training_sums(block, "user", state.weights[training_index(block, "movie"), levels])
+        "user": training_sums(block, "user", state["weights"][training_index(block, "movie"), levels])
     }
 
 
 def _hidden_probabilities(state: State, inputs: np.ndarray) -> np.ndarray:
-    probabilities = logistic(inputs + state.hidden_bias)
+    probabilities = logistic(inputs + state["hidden_bias"])
     probabilities[:, 0] = 1
     return probabilities
 
 
 def _rating_odds(block: Block, state: State, rows: slice, hidden: np.ndarray) -> np.ndarray:
     user, movie = block.axes["user"].index[rows], block.axes["movie"].index[rows]
-    scores = np.einsum("nrh,nh->nr", state.weights[movie], hidden[user])
+    scores = np.einsum("nrh,nh->nr", state["weights"][movie], hidden[user])
     return np.exp(scores - scores.max(axis=1, keepdims=True))
 
 
 def _contrast(block: Block, state: State, totals: Sums) -> Sums:
     """The gradient: unit activity on the true ratings less that on the drawn ones."""
     user, imagined = training_index(block, "user"), _hidden_probabilities(state, totals["user"])
-    drawn, state.drawn = state.drawn, None
+    true = _by_level(block, _levels(block), state["hidden"][user])
     shares = block_shares(block, state, "user")[None]
     return {
-        "movie": _by_level(block, _levels(block), state.hidden[user]) - _by_level(
-            block, drawn, imagined[user]
-        ),
-        "hidden_bias": shares @ (state.hidden - imagined),
+        "movie": true - _by_level(block, state.pop("drawn"), imagined[user]),
+        "hidden_bias": shares @ (state["hidden"] - imagined),
         "n_users": shares.sum(axis=1),
         **_held_out_errors(block, state),
     }
 
 
 def _measure(block: Block, state: State, totals: Sums) -> Sums:
-    state.hidden = _hidden_probabilities(state, totals["user"])
+    state["hidden"] = _hidden_probabilities(state, totals["user"])
     return _held_out_errors(block, state)
 
 
 def _held_out_errors(block: Block, state: State) -> Sums:
-    odds = _rating_odds(block, state, block.held, state.hidden)
-    seen = state.counts["movie"][block.axes["movie"].index[block.held]] > 0
-    pred = np.where(seen, odds @ np.array(LEVELS) / odds.sum(axis=1), state.mean)
-    return error_sums(held_out=pred - block.rating[block.held])
+    odds = _rating_odds(block, state, block.held, state["hidden"])
+    seen = rating_counts(state, "movie")[block.axes["movie"].index[block.held]] > 0
+    pred = np.where(seen, odds @ np.array(LEVELS) / odds.sum(axis=1), state["mean"])
+    return error_sums(held_out=pred - block["rating"][block.held])
 
 
-def _note_progress(block: Block, state: State, totals: Sums) -> Sums:
-    if state.epoch:
-        state.progress.history.append({"epoch": state.epoch, **error_figures(totals)})
-    state.progress.resting_hidden = logistic(state.hidden_bias[0, 1:]).tolist()
+def _note_errors(block: Block, state: State, totals: Sums) -> Sums:
+    if state["epoch"]:
+        record(state, epoch=state["epoch"], **error_figures(totals))
     return {}
 
 
-def _user_columns(block: Block, state: State) -> dict[str, np.ndarray]:
-    return {"hidden": state.hidden[:, 1:]}
+def _user_columns(block: Block, state: State) -> Arrays:
+    return {"hidden": state["hidden"][:, 1:]}
 
 
-def _movie_columns(block: Block, state: State) -> dict[str, np.ndarray]:
-    weights = {f"weights_{level}": state.weights[:, i, 1:] for i, level in enumerate(LEVELS)}
-    return {"biases": state.weights[:, :, 0], **weights}
+def _movie_columns(block: Block, state: State) -> Arrays:
+    weights = {f"weights_{level}": state["weights"][:, i, 1:] for i, level in enumerate(LEVELS)}
+    return {"biases": state["weights"][:, :, 0], **weights}

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
-from itertools import chain, cycle
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from starweave.domain import OTHER_SIDE, SIDES
 from starweave.functions.arrays import keyed_uniform, row_dots
+from starweave.models.base import NotConvergedError
 from starweave.models.factors import FactorModel
-from starweave.operators.block_tasks import Block, State, Sums, fused
+from starweave.operators.block_tasks import Arrays, Block, State, Sums, fused, record
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     block_shares,
@@ -23,8 +23,6 @@ from starweave.operators.rating_blocks import (
     training_sums,
 )
 
-log = logging.getLogger(__name__)
-
 _NEGLIGIBLE = 1e-13
 
 
@@ -35,12 +33,13 @@ class TruncatedSvd:
     A basis V of movie vectors, wider than `rank`, is multiplied by A'A again and again. Neither V
     nor AV is ever in one place: they are orthogonalised through their small Gram matrices. The
     iteration ends when each leading vector v with eigenvalue s has |A'Av - sv| <= `tolerance` * s.
+    If `max_iterations` do not get there, it raises `NotConvergedError`.
     """
 
     rank: int = 20
     spare_vectors: int = 44
     tolerance: float = 1e-5
-    max_iterations: int = 200
+    max_iterations: int = 2000
     seed: int = 0
 
     def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> FactorModel:
@@ -49,68 +48,68 @@ class TruncatedSvd:
         `held_out` plays no part: the iteration has a fixed goal and no epochs to follow.
         """
         width = self.rank + self.spare_vectors
-        with RatingBlocks(training, width=2 * width, bytes_per_movie=8 * width) as blocks:
+        with RatingBlocks(training, width=2 * width) as blocks:
             mean = blocks.mean
 
             def begin(block: Block, state: State, totals: Sums) -> Sums:
-                state.mean, state.misses, state.factors = mean, np.ones(self.rank), None
-                state.basis = keyed_uniform(self.seed, block.axes["movie"].ids, width) - 0.5
-                return _multiply(block, state, "user", state.basis)
+                basis = keyed_uniform(self.seed, block.axes["movie"].ids, width) - 0.5
+                state |= {"mean": mean, "misses": np.ones(self.rank), "basis": basis}
+                return _multiply(block, state, "user", basis)
 
             first = [count_ratings, *blocks.via_users(fused(note_counts, begin), _multiply_back)]
             iteration = blocks.via_users(self._rotate, _multiply_back)
-            blocks.run(chain(first, cycle(iteration)), until_done=True)
-            history = blocks.progress().history
-            users, movies = (_table(blocks, side) for side in ("user", "movie"))
-        if history and history[-1]["residual"] > self.tolerance:
-            log.warning("the singular vectors have not settled: %s", history[-1])
+            blocks.run(first + iteration * (self.max_iterations + 1), until_done=True)
+            history = blocks.history()
+            if not blocks.is_done():
+                raise NotConvergedError(f"the singular vectors have not settled: {history[-1]}")
+            for last in history[-1:]:
+                last |= error_figures(blocks.common("error."))
+            users, movies = (_table(blocks, side) for side in SIDES)
         return FactorModel(mean, self.rank, users, movies, history=history)
 
     def _rotate(self, block: Block, state: State, totals: Sums) -> Sums:
         """Turn the basis into orthonormal estimates of the singular vectors, best first."""
-        if state.factors:
-            state.progress.history[-1] |= error_figures(totals)
-            state.progress.done = True
+        if _has_factors(state):
+            state |= totals | {"done": True}
             return {}
         values, turn = _ritz_pairs(totals["basis_gram"], totals["image_gram"])
-        estimates = state.basis @ turn
+        estimates, image = state.pop("basis") @ turn, state.pop("image")
         residual = float(np.sqrt(totals["misses"].max()))
-        history = state.progress.history
-        history.append(
-            {"residual": residual, "singular_values": np.sqrt(values[: self.rank]).tolist()}
-        )
-        if residual <= self.tolerance or len(history) == self.max_iterations:
-            users = state.image @ turn[:, : self.rank]
-            state.factors = {"user": users, "movie": estimates[:, : self.rank]}
+        record(state, residual=residual, singular_values=np.sqrt(values[: self.rank]))
+        if residual <= self.tolerance:
+            state |= {"user": image @ turn[:, : self.rank], "movie": estimates[:, : self.rank]}
             return {}
 
         matters = values > _NEGLIGIBLE * values[0]
-        state.basis = np.where(
-            matters, totals["movie"] @ turn / np.where(matters, values, 1), estimates
-        )
-        misses = (state.basis - estimates)[:, : self.rank]
-        state.misses = block_shares(block, state, "movie") @ misses**2
-        return _multiply(block, state, "user", state.basis)
+        basis = np.where(matters, totals["movie"] @ turn / np.where(matters, values, 1), estimates)
+        misses = (basis - estimates)[:, : self.rank]
+        state |= {"basis": basis, "misses": block_shares(block, state, "movie") @ misses**2}
+        return _multiply(block, state, "user", basis)
+
+
+def _has_factors(state: State) -> bool:
+    return "user" in state
 
 
 def _multiply(block: Block, state: State, side: str, vectors: np.ndarray) -> Sums:
     """This block's part of A times `vectors` for the side "user", or of A' times them."""
-    cells = vectors[training_index(block, "movie" if side == "user" else "user")]
-    cells *= (block.rating.astype(np.float64) - state.mean)[:, None]
+    cells = vectors[training_index(block, OTHER_SIDE[side])]
+    cells *= (block["rating"].astype(np.float64) - state["mean"])[:, None]
     return {side: training_sums(block, side, cells)}
 
 
 def _multiply_back(block: Block, state: State, totals: Sums) -> Sums:
     """The second half of an iteration or, once the factors are final, their training error."""
-    if state.factors:
-        users, movies = (rows[training_index(block, side)] for side, rows in state.factors.items())
-        return error_sums(train=state.mean + row_dots(users, movies) - block.rating)
-    state.image = totals["user"]
+    if _has_factors(state):
+        users, movies = (state[side][training_index(block, side)] for side in SIDES)
+        return error_sums(train=state["mean"] + row_dots(users, movies) - block["rating"])
+    basis, image = state["basis"], totals["user"]
+    state["image"] = image
     return {
-        "misses": state.misses,
-        "basis_gram": (state.basis.T * block_shares(block, state, "movie")) @ state.basis,
-        "image_gram": (state.image.T * block_shares(block, state, "user")) @ state.image,
-        **_multiply(block, state, "movie", state.image),
+        "misses": state["misses"],
+        "basis_gram": (basis.T * block_shares(block, state, "movie")) @ basis,
+        "image_gram": (image.T * block_shares(block, state, "user")) @ image,
+        **_multiply(block, state, "movie", image),
     }
 
 
@@ -131,7 +130,7 @@ def _ritz_pairs(basis_gram: np.ndarray, image_gram: np.ndarray) -> tuple[np.ndar
 
 
 def _table(blocks: RatingBlocks, side: str) -> DataFrame:
-    def columns(block: Block, state: State) -> dict[str, np.ndarray]:
-        return {"bias": np.zeros(block.axes[side].size), "factors": state.factors[side]}
+    def columns(block: Block, state: State) -> Arrays:
+        return {"bias": np.zeros(block.axes[side].size), "factors": state[side]}
 
     return blocks.parameters(side, columns, "bias double, factors array<double>")

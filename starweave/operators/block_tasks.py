@@ -1,49 +1,83 @@
-"""The task side of `starweave.operators.blocks`: what a block is, and how its sums become rows.
+"""The task side of `starweave.operators.blocks`: a block's arrays, and the rows that hold them.
 
-Arrays cross Spark as rows (`block`, `sender`, `part`, `payload`), in which `block` is the receiver.
+A row has a `block`, the `name` of an array, a `key`, and some numbers in the list column of their
+type. In a sum, the key is a user, a movie or a matrix row, and Spark adds up the rows of all blocks
+by name and key. Any other array is the block's own, and the key numbers its pages.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
-from operator import itemgetter
-from types import SimpleNamespace
-from typing import Any
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# A block has its `number`, its rows as arrays, and `axes`: per kind of key, such as "movie", the
-# positions (`shared`) and sorted ids (`shared_ids`) of the keys that other blocks may hold too.
-Block = SimpleNamespace
+SCHEMA = """block int, is_sum boolean, name string, key bigint, shape array<int>,
+    floats array<float>, doubles array<double>, ints array<int>, longs array<bigint>"""
+VALUE_COLUMNS = {"float32": "floats", "float64": "doubles", "int32": "ints", "int64": "longs"}
 
-# A block's parameters. Its `progress` must be the same in all blocks, and is readable from outside.
-State = SimpleNamespace
+# Arrays, or single numbers, by name.
+Arrays = dict[str, np.ndarray]
+
+# A block's parameters, and whatever else its steps keep. Setting "done" ends a run of steps.
+State = Arrays
 
 # Arrays to be added up over the blocks. One named "movie" or "movie.<anything>" has a row for every
 # key of that axis, or just for its shared keys. Any other array has the same shape in all blocks.
-Sums = dict[str, np.ndarray]
+Sums = Arrays
+
+HISTORY = "history."
+_PENDING = "pending."
+_PAGE_VALUES = 1 << 15
+
+
+class Axis(NamedTuple):
+    """One kind of key in a block, such as "movie".
+
+    It has the sorted `ids` of its keys, each row's `index` in them, the block's `n_training` rows
+    of each key, and the positions of the keys that are `shared` with other blocks.
+    """
+
+    ids: np.ndarray
+    index: np.ndarray
+    n_training: np.ndarray
+    shared: np.ndarray
+
+    @property
+    def size(self) -> int:
+        """The number of keys."""
+        return len(self.ids)
 
-# A step gets the totals of the sums that the previous step returned, and updates the state.
-Step = Callable[[Block, State, Sums], Sums]
 
-# The shared rows of some sums, each as (sorted ids, values).
-Message = dict[str, tuple[np.ndarray, np.ndarray]]
+class Block(Arrays):
+    """The rows of one block as named arrays. Those of an axis are named like `ids.movie`."""
 
-SCHEMA = "block int, sender int, part int, payload binary"
+    def __init__(self, number: int, arrays: Arrays):
+        super().__init__(arrays)
+        self.number = number
 
-# Values of `sender` for rows that are not messages: a block's own data or state, and its progress.
-OWN, PROGRESS = -1, -2
+    @cached_property
+    def axes(self) -> dict[str, Axis]:
+        """The axes by name."""
+        names = [name.removeprefix("ids.") for name in self if name.startswith("ids.")]
+        return {name: Axis(*(self[f"{part}.{name}"] for part in Axis._fields)) for name in names}
 
-_ARROW_SCHEMA = pa.schema(
-    {"block": pa.int32(), "sender": pa.int32(), "part": pa.int32(), "payload": pa.binary()}
-)
-_PART_BYTES = 1 << 20
-_OUTPUT_BATCH_ROWS = 4096
-_MESSAGES_AT_ONCE = 256
+    @property
+    def train(self) -> slice:
+        """The rows to learn from, which come first."""
+        return slice(0, self["n_training"])
+
+    @property
+    def held(self) -> slice:
+        """The rows on which the error is only measured."""
+        return slice(self["n_training"], self["n_rows"])
+
+
+# A step gets the totals of the sums that the previous step returned, and updates the state.
+Step = Callable[[Block, State, Sums], Sums]
 
 
 def fused(*steps: Step) -> Step:
@@ -51,165 +85,102 @@ def fused(*steps: Step) -> Step:
 
     def step(block: Block, state: State, totals: Sums) -> Sums:
         for part in steps:
-            totals = {} if state.progress.done else part(block, state, totals)
+            totals = {} if state.get("done") else part(block, state, totals)
         return totals
 
     return step
 
 
-def pack_block(rows: pa.Table, prepare: Callable[[pa.Table], Block]) -> pa.Table:
-    """Turn the rows of one block into its arrays."""
-    block = prepare(rows)
-    block.number = rows["block"][0].as_py()
-    return _encode([([block.number], OWN, block)])
-
-
-def load_state(
-    packed: pa.Table, rows: pa.Table, load: Callable[[Block, State, pa.Table], None]
-) -> pa.Table:
-    """Make a block's first state from ordinary rows."""
-    if not packed.num_rows:
-        return packed
-    block, state = _own_value(packed), _new_state()
-    load(block, state, rows)
-    return _encode([([block.number], OWN, state)])
-
-
-def unpack_state(
-    packed: pa.Table, states: pa.Table, unpack: Callable[[Block, State], pa.Table]
-) -> pa.Table:
-    """Turn a block's state into ordinary rows."""
-    table = unpack(_own_value(packed), _own_value(states))
-    return pa.Table.from_batches(table.to_batches(_OUTPUT_BATCH_ROWS), table.schema)
-
-
-def apply_step(
-    packed: pa.Table, inbox: pa.Table, step: Step, receivers: int, direct: bool, tell_progress: bool
-) -> pa.Table:
-    """Run a step on one block. Its sums go to all blocks if `direct`, else by key to buckets."""
-    if not packed.num_rows:
-        return packed
-    block, received = _own_value(packed), dict(_decode(inbox.to_pylist()))
-    state = received.pop(OWN, None) or _new_state()
-    totals = _complete(block, state, list(received.values()))
-    message = _share(block, state, fused(step)(block, state, totals))
-
-    parcels = [([block.number], OWN, state)]
-    if tell_progress:
-        parcels.append(([block.number], PROGRESS, state.progress))
-    if direct:
-        parcels.append((range(receivers), block.number, message))
-    else:
-        parcels += [
-            ([to], block.number, part) for to, part in _by_bucket(message, receivers).items()
-        ]
-    return _encode(parcels)
-
-
-def add_up_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer every sender with the totals for the ids that it sent to one bucket.
-
-    The rows must be sorted by sender. They are added up as they stream by; only their ids are kept.
-    """
-    rows = (row for batch in batches for row in batch.to_pylist())
-    if (first := next(rows, None)) is None:
-        return
-    by_sender = groupby(chain([first], rows), itemgetter("sender"))
-    totals, wanted = {}, {}
-    for some in batched((next(_decode(parts)) for _, parts in by_sender), _MESSAGES_AT_ONCE):
-        totals = _added([totals, *(message for _, message in some)])
-        for sender, message in some:
-            wanted[sender] = {name: ids for name, (ids, _) in message.items()}
-
-    def answer(name: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        all_ids, values = totals[name]
-        return ids, values[np.searchsorted(all_ids, ids)]
-
-    for sender, asked in wanted.items():
-        message = {name: answer(name, ids) for name, ids in asked.items()}
-        yield from _encode([([sender], first["block"], message)]).to_batches()
-
-
-def _new_state() -> State:
-    return State(progress=SimpleNamespace(history=[], done=False), awaited={})
-
-
-def _encode(parcels: Iterable[tuple[Sequence[int], int, Any]]) -> pa.Table:
-    """Rows for (receiving blocks, sender, value). Large values are cut into parts."""
-    rows = []
-    for receivers, sender, value in parcels:
-        whole = memoryview(pickle.dumps(value, pickle.HIGHEST_PROTOCOL))
-        size = len(whole) if sender == PROGRESS else _PART_BYTES
-        parts = [whole[start : start + size] for start in range(0, len(whole), size)]
-        rows += [(block, sender, *part) for block in receivers for part in enumerate(parts)]
-    return pa.table([list(column) for column in zip(*rows, strict=True)], _ARROW_SCHEMA)
-
-
-def _decode(rows: Iterable[dict]) -> Iterator[tuple[int, Any]]:
-    """(sender, value) in the order of the senders, so that sums do not depend on arrival order."""
-    ordered = sorted(rows, key=itemgetter("sender", "part"))
-    for sender, parts in groupby(ordered, itemgetter("sender")):
-        yield sender, pickle.loads(b"".join(part["payload"] for part in parts))
-
-
-def _own_value(rows: pa.Table) -> Any:
-    return dict(_decode(rows.to_pylist()))[OWN]
-
-
-def _shared_rows(block: Block, name: str, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows of a sum concern other blocks, and their ids."""
-    axis = block.axes.get(name.partition(".")[0])
-    if axis is None:
-        return np.arange(n_rows), np.arange(n_rows)
-    return np.arange(n_rows) if n_rows == len(axis.shared) else axis.shared, axis.shared_ids
-
-
-def _share(block: Block, state: State, sums: Sums) -> Message:
-    """Split sums into a message and the rest, which waits in the state."""
-    message, state.awaited = {}, {}
-    for name, values in sums.items():
-        rows, ids = _shared_rows(block, name, len(values))
-        if len(rows) == len(values):
-            message[name], rest = (ids, values), None
-        else:
-            message[name], rest = (ids, values[rows]), values.copy()
-            rest[rows] = 0
-        state.awaited[name] = (values.shape, values.dtype, rest)
-    return message
+def record(state: State, **figures: float | np.ndarray) -> None:
+    """Add a record to the history. All records have the same names, and all blocks the same ones."""
+    for name, value in figures.items():
+        state[HISTORY + name] = np.array([*state.get(HISTORY + name, ()), value])
 
 
-def _complete(block: Block, state: State, messages: Sequence[Message]) -> Sums:
-    """The totals of the awaited sums; ids that this block does not hold are passed over."""
-    totals = {}
-    for name, (shape, dtype, rest) in state.awaited.items():
-        totals[name] = np.zeros(shape, dtype) if rest is None else rest
-        rows, own_ids = _shared_rows(block, name, shape[0])
-        for ids, values in (message[name] for message in messages if name in message and len(rows)):
-            at = np.searchsorted(own_ids, ids).clip(max=len(rows) - 1)
-            held = own_ids[at] == ids
-            totals[name][rows[at[held]]] += values if held.all() else values[held]
-    return totals
-
-
-def _by_bucket(message: Message, buckets: int) -> dict[int, Message]:
-    """Cut a message by a hash of its ids, such that equal ids of all blocks meet in one bucket."""
-    parts = defaultdict(dict)
-    for name, (ids, values) in message.items():
-        bucket_of = ((ids.astype(np.uint64) * 0x9E3779B97F4A7C15) >> 32) % buckets
-        order = np.argsort(bucket_of, kind="stable")
-        used, starts = np.unique(bucket_of[order], return_index=True)
-        for bucket, rows in zip(used.tolist(), np.split(order, starts)[1:], strict=True):
-            parts[bucket][name] = (ids[rows], values[rows])
-    return parts
-
-
-def _added(messages: Sequence[Message]) -> Message:
+def run_step(step: Step, stored: pa.Table, inbox: pa.Table, resume: bool) -> pa.Table:
+    """From the rows of a block and those of its state and totals, the rows of its state and sums."""
+    if not stored.num_rows:
+        return stored
+    block, (state, received) = to_block(stored), _split_arrays(inbox)
+    if resume:
+        state["done"] = False
+
     totals = {}
-    for name in set().union(*messages):
-        parts = [message[name] for message in messages if name in message]
-        all_ids, sample = np.unique(np.concatenate([ids for ids, _ in parts])), parts[0][1]
-        sums = np.zeros((len(all_ids), *sample.shape[1:]), sample.dtype)
-        for ids, values in parts:
-            sums[np.searchsorted(all_ids, ids)] += values
-        totals[name] = (all_ids, sums)
-    return totals
+    for name in [name.removeprefix(_PENDING) for name in state if name.startswith(_PENDING)]:
+        totals[name] = state.pop(_PENDING + name)
+        if name in received:
+            totals[name][_axis_of(block, name).shared] = received.pop(name)
+
+    batches = []
+    for name, values in fused(step)(block, state, totals | received).items():
+        axis = _axis_of(block, name)
+        keys = np.arange(len(values)) if axis is None else axis.ids[axis.shared]
+        # The sums of keys that no other block holds are final already, and wait in the state.
+        if len(keys) < len(values) or not len(keys):
+            state[_PENDING + name], values = values, values[axis.shared]
+        if len(keys):
+            bounds = np.arange(len(keys) + 1) * values[0].size
+            batches.append(_batch(block.number, True, name, keys, values, bounds))
+    return pa.Table.from_batches([*_pages(block.number, state), *batches])
+
+
+def to_rows(block: Block) -> pa.Table:
+    """A block as rows."""
+    return pa.Table.from_batches(_pages(block.number, block))
+
+
+def to_block(rows: pa.Table) -> Block:
+    """The inverse of `to_rows`."""
+    return Block(rows["block"][0].as_py(), to_arrays(rows))
+
+
+def to_arrays(rows: pa.Table) -> Arrays:
+    """The own arrays in some rows of one block."""
+    return _split_arrays(rows)[0]
+
+
+def _split_arrays(rows: pa.Table) -> tuple[Arrays, Sums]:
+    arrays, sums = {}, {}
+    labels = pc.binary_join_element_wise(rows["is_sum"].cast("string"), rows["name"], " ")
+    labels = labels.combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.lexsort([rows["key"].to_numpy(), labels])
+    rows, sizes = rows.take(order).combine_chunks(), np.bincount(labels)
+    for start, size in zip((sizes.cumsum() - sizes).tolist(), sizes.tolist(), strict=True):
+        is_sum, name, shape = (rows[field][start].as_py() for field in ("is_sum", "name", "shape"))
+        (lists,) = (rows[kind] for kind in VALUE_COLUMNS.values() if rows[kind][start].is_valid)
+        values = np.array(lists.chunk(0).slice(start, size).flatten())
+        if is_sum:
+            sums[name] = values.reshape(size, *shape)
+        else:
+            arrays[name] = values.reshape(shape) if shape else values.item()
+    return arrays, sums
+
+
+def _axis_of(block: Block, name: str) -> Axis | None:
+    return block.axes.get(name.partition(".")[0])
+
+
+def _pages(block: int, arrays: Arrays) -> Iterator[pa.RecordBatch]:
+    for name, values in arrays.items():
+        values = np.asarray(values)
+        bounds = np.append(np.arange(0, max(values.size, 1), _PAGE_VALUES), values.size)
+        yield _batch(block, False, name, np.arange(len(bounds) - 1), values, bounds)
+
+
+def _batch(
+    block: int, is_sum: bool, name: str, keys: np.ndarray, values: np.ndarray, bounds: np.ndarray
+) -> pa.RecordBatch:
+    """One row per key, with the numbers of `values` between its `bounds`."""
+    values = values.astype(np.int32) if values.dtype == bool else values
+    shape = values.shape[1:] if is_sum else values.shape
+    columns = {
+        "block": pa.array(np.full(len(keys), block, np.int32)),
+        "is_sum": pa.repeat(is_sum, len(keys)),
+        "name": pa.repeat(name, len(keys)),
+        "key": pa.array(keys),
+        "shape": pa.repeat(pa.scalar(shape, pa.list_(pa.int32())), len(keys)),
+    }
+    for kind, column in VALUE_COLUMNS.items():
+        columns[column] = pa.nulls(len(keys), pa.list_(pa.type_for_alias(kind)))
+    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), values.ravel())
+    return pa.record_batch(columns | {VALUE_COLUMNS[values.dtype.name]: lists})

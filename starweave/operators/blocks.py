@@ -1,10 +1,10 @@
 """Iterating over a table that is cut into blocks of bounded size.
 
-Every trainer repeats one pattern: work on the rows of a block, then add up some results by key
-over all blocks. As Spark operations, one such step is
+Every trainer repeats one pattern: work on the rows of a block with numpy, then add up some results
+by key over all blocks. As Spark operations, one such step is
 
-    cached blocks  cogroup  (state of each block + totals addressed to it)  ->  state + sums
-    sums  repartition by key  ->  totals
+    cached blocks  cogroup  (each block's state and totals)  ->  new state, and sums by key
+    sums  groupBy(name, key)  ->  totals, one copy for each block that holds the key
 
 The rows are shuffled at the start and stay cached; only parameters and sums move. A block sums its
 own rows first, so a key sends one row per block however many ratings it has. State is written to
@@ -15,64 +15,62 @@ lost executor costs at most the steps since the last write.
 from __future__ import annotations
 
 import logging
-import pickle
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
-from functools import cache, partial
-from itertools import batched
+from itertools import islice
 from math import ceil
-from types import SimpleNamespace
 from typing import Self
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from starweave.operators.block_tasks import (
-    OWN,
-    PROGRESS,
+    HISTORY,
     SCHEMA,
+    VALUE_COLUMNS,
+    Arrays,
     Block,
     State,
     Step,
-    add_up_bucket,
-    apply_step,
-    load_state,
-    pack_block,
-    unpack_state,
+    run_step,
+    to_arrays,
+    to_block,
+    to_rows,
 )
-from starweave.operators.parallel import core_count, in_whole_waves
-from starweave.settings import DIRECT_EXCHANGE_BYTES, MAX_BLOCK_PARTITIONS, MAX_BLOCK_ROWS
-from starweave.sources.storage import Scratch, materialize
+from starweave.settings import MAX_BLOCK_PARTITIONS, MAX_BLOCK_ROWS, TRAINING_TASKS
+from starweave.sources.storage import Scratch, make_folder, materialize, rename, stored_bytes
 
 log = logging.getLogger(__name__)
 
-MAX_DIRECT_BLOCKS = 64
+# Arrays of a block whose names start like this stay in storage, and steps do not get them.
+RESTING = "resting."
 
-# Steps with a direct exchange are chained into one Spark job, until there are this many of them or
-# a task has received this much.
-MAX_STEPS_PER_JOB = 12
-MAX_BYTES_PER_JOB = 256 << 20
+# One aggregate adds up the sums of at most this many blocks; more blocks take more levels.
+FAN_IN = 128
+
+# Steps are chained into one Spark job, until there are this many of them or the rows of one block
+# add up to this many bytes.
+MAX_STEPS_PER_JOB = 10
+MAX_BYTES_PER_JOB = 64 << 20
 
-_KINDS = {"own": f"sender = {OWN}", "progress": f"sender = {PROGRESS}", "sums": "sender >= 0"}
 _LOOP_SETTINGS = {
     # The partitions follow from the blocks, so there is nothing to re-plan between steps.
     "spark.sql.adaptive.enabled": "false",
     # The shuffle files of a job are useless once its result is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Rows are large here.
-    "spark.sql.parquet.columnarReaderBatchSize": "8",
-    "spark.sql.inMemoryColumnarStorage.batchSize": "8",
+    # Rows can be large here.
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "16",
 }
 _WRITE_OPTIONS = {
     "compression": "none",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "parquet.enable.dictionary": "false",
-    "parquet.column.statistics.enabled": "false",
     "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "8",
-    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.max": "64",
+    "parquet.block.size": str(8 << 20),
 }
 
 
@@ -80,76 +78,93 @@ class Blocks:
     """A table in blocks, with a state per block. Use it as a context manager.
 
     `rows` has a column `block` in 0..`count` - 1, and `prepare` turns the rows of one block into
-    arrays. `sums_bytes` estimates the size of one step's sums over all blocks; while that is small,
-    every block gets them all and adds them up itself, which saves a stage per step.
+    arrays.
     """
 
-    def __init__(
-        self, rows: DataFrame, count: int, prepare: Callable[[pa.Table], Block], sums_bytes: int
-    ):
+    def __init__(self, rows: DataFrame, count: int, prepare: Callable[[pa.Table], Arrays]):
         self.rows = rows
         self.count = count
         self._prepare = prepare
-        self._spark = spark = rows.sparkSession
-        self._partitions = min(count, MAX_BLOCK_PARTITIONS.get(spark))
-        self._direct = count <= MAX_DIRECT_BLOCKS and sums_bytes < DIRECT_EXCHANGE_BYTES.get(spark)
-        affordable = MAX_BYTES_PER_JOB // (sums_bytes + 1) + 1
-        self._steps_per_job = min(affordable, MAX_STEPS_PER_JOB) if self._direct else 1
-        self._state_path: str | None = None
+        self._spark = rows.sparkSession
+        self._partitions = min(count, MAX_BLOCK_PARTITIONS.get(self._spark))
+        self._steps_per_job = 2
+        self._plans: dict[tuple[Step, ...], DataFrame] = {}
         self._n_logged = 0
 
     def __enter__(self) -> Self:
         self._scratch = Scratch(self._spark)
-        self._blocks_path, *self._state_folders = (self._scratch.new_path() for _ in range(3))
-        self._loop = _loop_session(self._spark)
+        self._paths = {name: self._scratch.new_path() for name in ("blocks", "state", "draft")}
+        self._loop = _loop_session(self._spark, self._partitions)
+        for name in ("blocks", "state"):
+            make_folder(self._spark, self._paths[name])
+            self._read(self._loop, name).createTempView(name)
+        in_use = self._loop.table("blocks").filter(~F.col("name").startswith(RESTING))
+        self._cached = self._placed(in_use).sortWithinPartitions("block")
         prepare = self._prepare
-        packed = self._by_block(self.rows).applyInArrow(
-            lambda rows: pack_block(rows, prepare), SCHEMA
-        )
-        _write(packed, self._blocks_path)
-        placed = self._placed(_read(self._loop, self._blocks_path, "own"))
-        self._cached = placed.sortWithinPartitions("block").persist()
+
+        def pack(rows):
+            return to_rows(Block(rows["block"][0].as_py(), prepare(rows)))
+
+        self._replace_blocks(self._by_block(self.rows).applyInArrow(pack, SCHEMA))
+        self._first_block = self._cached.agg(F.min("block")).first()[0]
         return self
 
     def __exit__(self, *_: object) -> None:
         self._cached.unpersist()
         self._scratch.close()
 
-    def start(self, rows: DataFrame, load: Callable[[Block, State, pa.Table], None]) -> None:
-        """Begin with the state that `load` makes of each block's share of `rows`."""
-        self._replace_state(self._with_blocks(rows, partial(load_state, load=load), SCHEMA))
-
     def run(self, steps: Iterable[Step], until_done: bool = False) -> None:
-        """Apply the steps in turn; with `until_done`, only until one sets `progress.done`."""
-        blocks, task_for = self._cached.groupBy("block"), cache(self._task)
-
-        # Building a job's plan takes about as long as running it on small data. The state
-        # alternates between two folders, so a plan can be run again once it has seen their new
-        # files.
-        @cache
-        def plan_for(some_steps: tuple[Step, ...], state_path: str | None) -> DataFrame:
-            rows = self._inbox(state_path)
-            for number, step in enumerate(some_steps, start=1):
-                task = task_for(step, tell_progress=number == len(some_steps))
-                rows = blocks.cogroup(self._by_block(rows)).applyInArrow(task, SCHEMA)
-            return rows
-
-        for some_steps in batched(steps, self._steps_per_job):
-            rows = plan_for(some_steps, self._state_path)
-            rows.createOrReplaceTempView("next_state")
-            self._loop.catalog.refreshTable("next_state")
-            self._replace_state(rows)
-            if (until_done or log.isEnabledFor(logging.INFO)) and self.progress().done:
+        """Apply the steps in turn; with `until_done`, only until one sets "done" in the state."""
+        steps = iter(steps)
+        while some_steps := tuple(islice(steps, self._steps_per_job)):
+            # Building a plan takes about as long as running it on small data, so plans are reused.
+            if some_steps not in self._plans:
+                self._plans[some_steps] = self._plan(some_steps)
+            self._replace("state", self._plans[some_steps])
+            block_bytes = stored_bytes(self._spark, self._paths["state"]) // self.count + 1
+            self._steps_per_job = min(ceil(MAX_BYTES_PER_JOB / block_bytes), MAX_STEPS_PER_JOB)
+            if log.isEnabledFor(logging.INFO):
+                self.history()
+            if until_done and self.is_done():
                 return
 
-    def progress(self) -> SimpleNamespace:
-        """What the steps have noted, at least `done` and a `history`, whose news is logged."""
-        row = _read(self._loop, self._state_path, "progress").select("payload").first()
-        progress = pickle.loads(row.payload) if row else SimpleNamespace(history=[], done=True)
-        for record in progress.history[self._n_logged :]:
-            log.info("%s", record)
-        self._n_logged = len(progress.history)
-        return progress
+    def common(self, *prefixes: str) -> Arrays:
+        """Small arrays that all blocks' states hold alike, by the start of their names.
+
+        There are none if the table is empty.
+        """
+        wanted = F.exists(F.lit(list(prefixes)), F.col("name").startswith)
+        rows = self._loop.table("state").filter(F.col("block") == F.lit(self._first_block))
+        return to_arrays(rows.filter(wanted & ~F.col("is_sum")).toArrow())
+
+    def is_done(self) -> bool:
+        """Whether a step of the last run has set "done", or there is nothing to work on."""
+        return bool(self.common("done").get("done", True))
+
+    def history(self) -> list[dict]:
+        """The records that the steps have made. New ones are logged."""
+        columns = {name[len(HISTORY) :]: v.tolist() for name, v in self.common(HISTORY).items()}
+        records = [dict(zip(columns, row, strict=True)) for row in zip(*columns.values())]
+        for news in records[self._n_logged :]:
+            log.info("%s", news)
+        self._n_logged = len(records)
+        return records
+
+    def attach(self, rows: DataFrame, load: Callable[[Block, pa.Table], None]) -> None:
+        """Let `load` change the arrays of each block, given the block's share of `rows`."""
+
+        def rewrite(stored, share):
+            if not stored.num_rows:
+                return stored
+            load(block := to_block(stored), share)
+            return to_rows(block)
+
+        self._replace_blocks(self._with_blocks(rows, rewrite, SCHEMA))
+
+    def revise(self, change: Callable[[Block, State], None]) -> None:
+        """Let `change` change the arrays of each block, given its state."""
+        states = self._loop.table("state").filter("NOT is_sum")
+        self.attach(states, lambda block, rows: change(block, to_arrays(rows)))
 
     def table(
         self,
@@ -161,10 +176,27 @@ class Blocks:
 
         Rows that several blocks hold alike are kept once if `shared_key` identifies them.
         """
-        states = _read(self._spark, self._state_path, "own")
-        rows = self._with_blocks(states, partial(unpack_state, unpack=unpack), schema)
+
+        def rows_of(stored, state):
+            table = unpack(to_block(stored), to_arrays(state))
+            return pa.Table.from_batches(table.to_batches(max_chunksize=4096), table.schema)
+
+        states = self._read(self._spark, "state").filter("NOT is_sum")
+        rows = self._with_blocks(states, rows_of, schema)
         return materialize(rows.dropDuplicates(list(shared_key)) if shared_key else rows)
 
+    def _plan(self, steps: Sequence[Step]) -> DataFrame:
+        def apply(step: Step, inbox: DataFrame, resume: bool) -> DataFrame:
+            both = self._cached.groupBy("block").cogroup(self._by_block(inbox))
+            return both.applyInArrow(lambda block, rows: run_step(step, block, rows, resume), SCHEMA)
+
+        stored = self._loop.table("state")
+        totals = add_up(stored.filter("is_sum"), self.count)
+        rows = apply(steps[0], stored.filter("NOT is_sum").unionByName(totals), resume=True)
+        for step in steps[1:]:
+            rows = apply(step, add_up(rows, self.count), resume=False)
+        return rows
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         # Hashing would leave some partitions empty and double others, unless each gets many blocks.
         if self._partitions == self.count:
@@ -177,62 +209,72 @@ class Blocks:
     def _with_blocks(
         self, rows: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        blocks = self._by_block(_read(self._spark, self._blocks_path, "own"))
-        return blocks.cogroup(self._by_block(rows)).applyInArrow(lambda a, b: task(a, b), schema)
-
-    def _task(self, step: Step, tell_progress: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
-        receivers = self.count if self._direct else self._partitions
-        settings = {"receivers": receivers, "direct": self._direct, "tell_progress": tell_progress}
-        # Serialising a trainer's code takes as long as a small stage, so a repeated step does it
-        # once.
-        code = cloudpickle.dumps(partial(apply_step, step=step, **settings))
-        return lambda packed, inbox: pickle.loads(code)(packed, inbox)
-
-    def _inbox(self, state_path: str | None) -> DataFrame:
-        """What a step gets besides the blocks."""
-        if state_path is None:
-            # This is empty, but unlike a literal table it keeps the partitioning that it is given.
-            return _read(self._loop, self._blocks_path, "sums")
-        sums = _read(self._loop, state_path, "sums")
-        if not self._direct:
-            buckets = sums.repartitionById(self._partitions, "block").sortWithinPartitions("sender")
-            sums = buckets.mapInArrow(add_up_bucket, SCHEMA)
-        return _read(self._loop, state_path, "own").union(sums)
-
-    def _replace_state(self, rows: DataFrame) -> None:
-        free_path = next(path for path in self._state_folders if path != self._state_path)
-        _write(rows, free_path)
-        if self._state_path:
-            self._scratch.discard(self._state_path)
-        self._state_path = free_path
+        blocks = self._by_block(self._read(rows.sparkSession, "blocks"))
+        return blocks.cogroup(self._by_block(rows)).applyInArrow(task, schema)
+
+    def _read(self, session: SparkSession, name: str) -> DataFrame:
+        return session.read.schema(SCHEMA).parquet(self._paths[name])
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        """Put new rows under the stored table's old path, where the existing plans find them."""
+        rows.write.options(**_WRITE_OPTIONS).parquet(self._paths["draft"])
+        self._scratch.discard(self._paths[name])
+        rename(self._spark, self._paths["draft"], self._paths[name])
+        self._loop.catalog.refreshTable(name)
+
+    def _replace_blocks(self, rows: DataFrame) -> None:
+        self._cached.unpersist()
+        self._replace("blocks", rows)
+        self._cached.persist()
+
+
+def add_up(rows: DataFrame, n_blocks: int, fan_in: int = FAN_IN) -> DataFrame:
+    """Replace each block's sum for a key by the total of all blocks; other rows pass unchanged.
+
+    The aggregate is a tree, so no group has more than `fan_in` rows even if every block holds its
+    key. Rows are added in the order of their blocks, which makes the rounding reproducible.
+    """
+    add = "(total, part) -> zip_with(total, part.{0}, (a, b) -> a + b)"
+    totals = [
+        f"aggregate(slice(parts, 2, {fan_in}), parts[0].{column}, {add.format(column)}) AS {column}"
+        for column in VALUE_COLUMNS.values()
+    ]
+    part = f"struct(block, senders, shape, {', '.join(VALUE_COLUMNS.values())})"
+    rows, reach = rows.selectExpr("*", "array(block) AS senders"), 1
+    while reach < n_blocks:
+        reach *= fan_in
+        rows = (
+            rows.groupBy("key", "name", "is_sum", F.expr(f"IF(is_sum, block DIV {reach}, block)"))
+            .agg(F.expr(f"sort_array(collect_list({part})) AS parts"))
+            .selectExpr(
+                "parts[0].block AS block",
+                *("is_sum", "name", "key"),
+                "parts[0].shape AS shape",
+                *totals,
+                "flatten(parts.senders) AS senders",
+            )
+        )
+    return rows.selectExpr("explode_outer(senders) AS block", "* EXCEPT (block, senders)")
 
 
 def block_count(spark: SparkSession, n_rows: int, max_rows: int, min_rows: int) -> int:
-    """Enough blocks for none to exceed `max_rows`, and more for idle cores, down to `min_rows`."""
-    needed = ceil(n_rows / min(max_rows, MAX_BLOCK_ROWS.get(spark)))
-    if needed > core_count(spark):
-        return in_whole_waves(spark, needed)
-    return max(needed, min(ceil(n_rows / min_rows), core_count(spark)), 2)
+    """Enough blocks for none to exceed `max_rows`, and more, down to `min_rows`, to fill the tasks.
+
+    The blocks can shape a model, so their number follows from the settings and not the cluster.
+    """
+    needed, tasks = ceil(n_rows / min(max_rows, MAX_BLOCK_ROWS.get(spark))), TRAINING_TASKS.get(spark)
+    if needed > tasks:
+        return ceil(needed / tasks) * tasks
+    return max(needed, min(n_rows // min_rows, tasks), 1)
 
 
-def _loop_session(spark: SparkSession) -> SparkSession:
+def _loop_session(spark: SparkSession, partitions: int) -> SparkSession:
     """A session like `spark` but tuned for the loop; the caller's settings stay untouched."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         # Settings of the whole application are refused here, and hold for this session anyway.
         with suppress(AnalysisException):
             session.conf.set(name, value)
-    for name, value in _LOOP_SETTINGS.items():
+    for name, value in {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
         session.conf.set(name, value)
     return session
-
-
-def _write(rows: DataFrame, path: str) -> None:
-    # A column per kind of row lets each reader skip the other kinds.
-    kinds = (f"IF({condition}, payload, NULL) AS {kind}" for kind, condition in _KINDS.items())
-    rows.selectExpr("block", "sender", "part", *kinds).write.options(**_WRITE_OPTIONS).parquet(path)
-
-
-def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    stored = spark.read.schema(SCHEMA.replace("payload", kind)).parquet(path)
-    return stored.filter(_KINDS[kind]).withColumnRenamed(kind, "payload")

@@ -1,15 +1,19 @@
 """Ratings cut into blocks by user, for the iterative trainers.
 
-A user's ratings lie in one block, so their parameters, which are most of any model, stay there.
-Only a user who would unbalance a block is split over several; like every movie, such a user is
+A user's ratings lie in one block, so their parameters, which are most of any model, are never added
+up. Only a user who would unbalance a block is split over several; like every movie, such a user is
 then shared, and their sums are added up across blocks.
+
+Where a training row goes depends on the training rows and the settings alone. Held-out rows join
+their user's block. If they would overfill it, they go to further blocks that learn nothing: these
+add zeros to the sums, and follow the parameters through the totals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from math import ceil
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +23,15 @@ from pyspark.sql import functions as F
 from starweave.domain import LAST_DAY
 from starweave.functions.arrays import sum_by, to_table
 from starweave.functions.draws import random_bucket
-from starweave.operators.block_tasks import Block, State, Step, Sums, fused
-from starweave.operators.blocks import Blocks, block_count
+from starweave.operators.block_tasks import Arrays, Axis, Block, State, Step, Sums, fused
+from starweave.operators.blocks import RESTING, Blocks, block_count
 from starweave.settings import MAX_BLOCK_ROWS
 from starweave.sources.storage import materialize
 
 # A block is made smaller until one number per row and factor stays within this many values ...
 MAX_BLOCK_VALUES = 64_000_000
-# ... and idle cores get blocks of their own only while these keep this many rows.
-MIN_BLOCK_ROWS = 16_000
+# ... and spare tasks get blocks of their own only while these keep this many rows.
+MIN_BLOCK_ROWS = 12_000
 # A user is split if they would fill more than one such part of a block.
 BLOCK_PARTS = 4
 
@@ -45,13 +49,15 @@ AXIS_KEYS = {
 _PERIOD_STRIDE = 2 * LAST_DAY + 1
 _COLUMNS = ("row_id", "user_id", "movie_id", "rating")
 
+Extend = Callable[[Block, pa.Table], Arrays]
+
 
 class RatingBlocks(Blocks):
     """Training ratings in blocks, together with `held_out` ratings on which to follow the error.
 
-    A block has the array `rating`, the slices `train` and `held` of its rows, and the axes "user"
-    and "movie". `extend` may add more from the table's `extra_columns`. `width` is the number of
-    values that the trainer needs per rating, and `bytes_per_movie` the size of a movie's sums.
+    A block has the array "rating" and the axes "user" and "movie". `extend` may add more arrays
+    from the table's `extra_columns`. `width` is the number of values that the trainer needs per
+    rating. Blocks have about `min_rows` or more, unless memory or the input allow only fewer.
     """
 
     def __init__(
@@ -60,76 +66,87 @@ class RatingBlocks(Blocks):
         held_out: DataFrame | None = None,
         *,
         width: int,
-        bytes_per_movie: int,
+        min_rows: int = MIN_BLOCK_ROWS,
         extra_columns: Sequence[Column] = (),
-        extend: Callable[[Block, pa.Table], None] | None = None,
+        extend: Extend | None = None,
     ):
         rows = training.select(*_COLUMNS, *extra_columns, F.lit(False).alias("held"))
         if held_out is not None:
             rows = rows.union(held_out.select(*_COLUMNS, *extra_columns, F.lit(True)))
-        n_train, n_held, n_movies, self.mean = rows.selectExpr(
-            "count_if(NOT held)",
-            "count_if(held)",
-            "approx_count_distinct(movie_id)",
-            "avg(rating) FILTER (WHERE NOT held)",
+        n_train, n_held, self.mean = rows.selectExpr(
+            "count_if(NOT held)", "count_if(held)", "avg(rating) FILTER (WHERE NOT held)"
         ).first()
-
-        # The layout can affect a model, so held-out rows have a say only if they would overfill it.
-        spark = rows.sparkSession
-        max_rows = min(MAX_BLOCK_VALUES // width, MAX_BLOCK_ROWS.get(spark))
-        count = max(block_count(spark, n_train, max_rows, MIN_BLOCK_ROWS), ceil(n_held / max_rows))
+        max_rows = min(MAX_BLOCK_VALUES // width, MAX_BLOCK_ROWS.get(rows.sparkSession))
+        count = block_count(rows.sparkSession, n_train, max_rows, min_rows)
 
         # Only a few users per block can be this large, which bounds the broadcast.
-        piece_rows = ceil(max(n_train / count, min(MIN_BLOCK_ROWS, max_rows)) / BLOCK_PARTS)
-        shares = f"greatest(count_if(NOT held) / {piece_rows}, count_if(held) / {max_rows})"
-        pieces = F.expr(f"least(ceil({shares}), {count}) AS pieces")
-        split = materialize(rows.groupBy("user_id").agg(pieces).filter("pieces > 1"))
-        self.has_split_users = not split.isEmpty()
-        piece = random_bucket(F.coalesce("pieces", F.lit(1)), 1, "row_id")
-        placed = rows.join(F.broadcast(split), "user_id", "left").select(
+        piece_rows = ceil(max(n_train / count / BLOCK_PARTS, min(min_rows, max_rows / BLOCK_PARTS)))
+        sizes = rows.groupBy("user_id").agg(
+            F.expr(f"least(ceil(count_if(NOT held) / {piece_rows}), {count}) AS pieces"),
+            F.expr(f"count_if(held) > {max_rows / BLOCK_PARTS} AS overflows"),
+        )
+        large = materialize(sizes.filter("pieces > 1 OR overflows"))
+        n_large, n_overflowing = large.selectExpr("count(*)", "count_if(overflows)").first()
+        all_overflow = n_held > count * max_rows
+        n_readers = ceil(n_held / max_rows) if all_overflow or n_overflowing else 0
+        self.shares_users = bool(n_large or n_readers)
+
+        pieces = F.greatest("pieces", F.lit(1))
+        overflows = F.coalesce("overflows", F.lit(False)) | F.lit(all_overflow)
+        home = (random_bucket(count, 0, "user_id") + random_bucket(pieces, 1, "row_id")) % count
+        reader = count + random_bucket(max(n_readers, 1), 2, "row_id")
+        placed = rows.join(F.broadcast(large), "user_id", "left").select(
             *rows.columns,
-            F.isnotnull("pieces").alias("is_split"),
-            ((random_bucket(count, 0, "user_id") + piece) % count).alias("block"),
+            ((pieces > 1) | overflows).alias("is_shared"),
+            F.when(F.col("held") & overflows, reader).otherwise(home).alias("block"),
         )
-        sums_bytes = min(n_train + n_held, n_movies * count) * bytes_per_movie
-        super().__init__(placed, count, _preparing(extend), sums_bytes)
+        super().__init__(placed, count + n_readers, partial(prepare_block, extend=extend))
 
     def via_users(self, *steps: Step) -> list[Step]:
-        """Steps that pass on sums by user only: a single step, unless some user is split."""
-        return list(steps) if self.has_split_users else [fused(*steps)]
+        """Steps that pass on sums by user only: a single step, unless blocks share some user."""
+        return list(steps) if self.shares_users else [fused(*steps)]
 
     def parameters(
-        self, axis: str, columns: Callable[[Block, State], dict[str, np.ndarray]], schema: str
+        self, axis: str, columns: Callable[[Block, State], Arrays], schema: str
     ) -> DataFrame:
         """One row per key of `axis` with training ratings: the key and the given `columns`."""
         keys = AXIS_KEYS[axis]
 
         def unpack(block: Block, state: State) -> pa.Table:
-            seen = state.counts[axis] > 0
-            values = block.axes[axis].keys | columns(block, state)
-            return to_table(**{name: column[seen] for name, column in values.items()})
+            learned = block.axes[axis].n_training > 0
+            values = {key: block[f"{RESTING}{axis}.{key}"] for key in keys} | columns(block, state)
+            return to_table(**{name: column[learned] for name, column in values.items()})
 
-        is_shared = self.has_split_users or "user_id" not in keys
+        is_shared = self.shares_users or "user_id" not in keys
         keyed_schema = ", ".join([*(f"{key} bigint" for key in keys), schema])
         return self.table(unpack, keyed_schema, keys if is_shared else ())
 
 
-def make_axis(rows: pa.Table, name: str) -> SimpleNamespace:
-    """One of `AXIS_KEYS` in a block: its `size` distinct `keys`, and each row's `index` in them."""
+def prepare_block(rows: pa.Table, extend: Extend | None = None) -> Arrays:
+    """The arrays of one block, from its ratings with the flags `held` and `is_shared` (the user)."""
+    rows = rows.sort_by([(name, "ascending") for name in ("held", "user_id", "row_id")])
+    arrays = {
+        "rating": rows["rating"].to_numpy().astype(np.float32),
+        "n_training": int((~rows["held"].to_numpy()).sum()),
+        "n_rows": rows.num_rows,
+        **make_axis(rows, "user"),
+        **make_axis(rows, "movie"),
+    }
+    return arrays | (extend(Block(0, arrays), rows) if extend else {})
+
+
+def make_axis(rows: pa.Table, name: str) -> Arrays:
+    """The arrays of one of `AXIS_KEYS` in a block: those of an `Axis`, and its key columns."""
     columns = {key: rows[key].to_numpy().astype(np.int64) for key in AXIS_KEYS[name]}
     row_ids = np.zeros(rows.num_rows, np.int64)
     for column in columns.values():
         row_ids = row_ids * _PERIOD_STRIDE + column
     ids, first_row, index = np.unique(row_ids, return_index=True, return_inverse=True)
-    is_shared = rows["is_split"].to_numpy()[first_row] | ("user_id" not in columns)
-    return SimpleNamespace(
-        keys={key: column[first_row] for key, column in columns.items()},
-        ids=ids,
-        size=len(ids),
-        index=index.astype(np.int32),
-        shared=np.flatnonzero(is_shared),
-        shared_ids=ids[is_shared],
-    )
+    n_training = np.bincount(index[~rows["held"].to_numpy()], minlength=len(ids))
+    shared = np.flatnonzero(rows["is_shared"].to_numpy()[first_row] | ("user_id" not in columns))
+    axis = Axis(ids, *(part.astype(np.int32) for part in (index, n_training, shared)))
+    keys = {f"{RESTING}{name}.{key}": column[first_row] for key, column in columns.items()}
+    return keys | {f"{part}.{name}": values for part, values in axis._asdict().items()}
 
 
 def training_index(block: Block, axis: str) -> np.ndarray:
@@ -142,23 +159,32 @@ def training_sums(block: Block, axis: str, values: np.ndarray) -> np.ndarray:
     return sum_by(training_index(block, axis), values, block.axes[axis].size)
 
 
-def block_shares(block: Block, state: State, axis: str) -> np.ndarray:
-    """This block's share of each key's ratings: weights under which every key counts once."""
-    return training_sums(block, axis, np.ones(block.train.stop)) / state.counts[axis].clip(min=1)
-
-
 def count_ratings(block: Block, state: State, totals: Sums) -> Sums:
     """The first step of every trainer; `note_counts` must follow it."""
-    ones = np.ones(block.train.stop)
-    return {axis: training_sums(block, axis, ones) for axis in block.axes}
+    return {name: axis.n_training.astype(np.int64) for name, axis in block.axes.items()}
 
 
 def note_counts(block: Block, state: State, totals: Sums) -> Sums:
-    """Keep each key's number of training ratings, over all blocks, in `state.counts`."""
-    state.counts = {axis: totals.pop(axis) for axis in block.axes}
+    """Keep the totals of `count_ratings` for `rating_counts`."""
+    state |= {f"count.{axis}": totals.pop(axis) for axis in block.axes}
     return totals
 
 
+def rating_counts(state: State, axis: str) -> np.ndarray:
+    """Each key's number of training ratings over all blocks."""
+    return state[f"count.{axis}"]
+
+
+def is_learned_elsewhere(block: Block, state: State, axis: str) -> np.ndarray:
+    """Whether each key has training ratings in other blocks."""
+    return block.axes[axis].n_training < rating_counts(state, axis)
+
+
+def block_shares(block: Block, state: State, axis: str) -> np.ndarray:
+    """This block's share of each key's ratings: weights under which every key counts once."""
+    return block.axes[axis].n_training / rating_counts(state, axis).clip(min=1)
+
+
 def error_sums(**errors: np.ndarray) -> Sums:
     """Sums from which `error_figures` gets the RMSE of each named set of errors."""
     return {
@@ -176,20 +202,3 @@ def error_figures(totals: Sums) -> dict[str, float]:
             rows, squares = sums[0].tolist()
             figures |= {f"{name}_rmse": (squares / rows) ** 0.5, f"{name}_rows": int(rows)}
     return figures
-
-
-def _preparing(extend: Callable[[Block, pa.Table], None] | None) -> Callable[[pa.Table], Block]:
-    def prepare(rows: pa.Table) -> Block:
-        rows = rows.sort_by([(name, "ascending") for name in ("held", "user_id", "row_id")])
-        n_train = int((~rows["held"].to_numpy()).sum())
-        block = Block(
-            rating=rows["rating"].to_numpy().astype(np.float32),
-            train=slice(0, n_train),
-            held=slice(n_train, rows.num_rows),
-            axes={name: make_axis(rows, name) for name in ("user", "movie")},
-        )
-        if extend:
-            extend(block, rows)
-        return block
-
-    return prepare

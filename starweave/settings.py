@@ -30,5 +30,5 @@ MAX_BLOCK_ROWS = Setting("spark.starweave.maxBlockRows", 1_000_000)
 # Up to this many blocks, each has a partition of its own.
 MAX_BLOCK_PARTITIONS = Setting("spark.starweave.maxBlockPartitions", 20_000)
 
-# Below this total size, blocks send their sums straight to each other.
-DIRECT_EXCHANGE_BYTES = Setting("spark.starweave.directExchangeBytes", 32 << 20)
+# Training data is cut into this many blocks, or into a multiple of it if these would be too large.
+TRAINING_TASKS = Setting("spark.starweave.trainingTasks", 8)

@@ -94,6 +94,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or below `path`."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, folder)

@@ -39,7 +39,6 @@ def as_if_large(configure):
             "spark.starweave.broadcastBytes": -1,
             "spark.starweave.rowsPerSalt": 20,
             "spark.starweave.maxBlockRows": 200,
-            "spark.starweave.directExchangeBytes": 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": 5,

@@ -5,67 +5,124 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.operators.block_tasks import fused
-from starweave.operators.rating_blocks import RatingBlocks, count_ratings, note_counts
+from starweave.operators.block_tasks import SCHEMA, Block, fused, record, to_block, to_rows
+from starweave.operators.blocks import add_up
+from starweave.operators.rating_blocks import (
+    RatingBlocks,
+    count_ratings,
+    note_counts,
+    rating_counts,
+)
 from starweave.operators.splits import rated_rows
 from starweave.sources.storage import shared_folder
+from starweave.sources.tables import literal_table
 from tests.made_up import BUSY_USER
 
 
-@pytest.mark.parametrize("direct_bytes", [0, 10**9])
-@pytest.mark.parametrize(("block_rows", "partitions"), [(70, 100), (30, 3), (1, 1)])
-def test_sums_are_added_up_across_blocks(
-    odd_ratings, configure, direct_bytes, block_rows, partitions
-):
+def test_arrays_survive_the_trip_through_rows():
+    arrays = {
+        "long": np.arange(100_000, dtype=np.float32).reshape(-1, 4),
+        "empty": np.zeros((0, 3)),
+        "ids": np.array([2**62, -1]),
+        "epoch": 3,
+        "mean": 0.5,
+    }
+    rows = to_rows(Block(7, arrays))
+    block = to_block(rows.take(np.random.default_rng(0).permutation(rows.num_rows)))
+    assert block.number == 7 and block.keys() == arrays.keys()
+    for name, values in arrays.items():
+        np.testing.assert_array_equal(block[name], values, strict=True)
+
+
+@pytest.mark.parametrize("fan_in", [2, 100])
+def test_every_sender_gets_the_total_and_own_rows_pass(spark, fan_in):
+    def row(block, is_sum, key, values):
+        return (block, is_sum, "movie", key, [2], None, values, None, None)
+
+    own = [row(block, False, 1, [0.5, float(block)]) for block in range(7)]
+    sums = [row(block, True, block % 2, [1.0, float(block)]) for block in range(7)]
+    totals = [row(block, True, block % 2, [3.0, 9.0] if block % 2 else [4.0, 12.0]) for block in range(7)]
+    added = add_up(literal_table(spark, own + sums, SCHEMA), 7, fan_in)
+    assert sorted(map(tuple, added.collect())) == sorted(own + totals)
+
+
+@pytest.mark.parametrize(("block_rows", "partitions"), [(70, 100), (30, 3), (1, 1), (10**6, 5)])
+def test_sums_are_added_up_across_blocks(odd_ratings, configure, block_rows, partitions):
     configure(
         {
             "spark.starweave.maxBlockRows": block_rows,
             "spark.starweave.maxBlockPartitions": partitions,
-            "spark.starweave.directExchangeBytes": direct_bytes,
         }
     )
     training = rated_rows(odd_ratings)
-    with RatingBlocks(training, rated_rows(odd_ratings, [4]), width=1, bytes_per_movie=8) as blocks:
+    with RatingBlocks(training, rated_rows(odd_ratings, [4]), width=1) as blocks:
         blocks.run([count_ratings, note_counts])
         for side in ("user", "movie"):
             counts = blocks.parameters(
-                side, lambda _, state, s=side: {"n": state.counts[s]}, "n double"
+                side, lambda _, state, s=side: {"n": rating_counts(state, s)}, "n bigint"
             )
             expected = Counter(key for (key,) in training.select(f"{side}_id").collect())
             assert sorted(counts.collect()) == sorted(expected.items())
 
 
-def test_a_busy_user_is_split_and_the_others_are_not(spark, configure):
-    configure({"spark.starweave.maxBlockRows": 3000})
-    ratings = spark.range(30_000).selectExpr(
+def busy_ratings(spark):
+    return spark.range(30_000).selectExpr(
         "id AS row_id",
         f"IF(id % 3 = 0, {BUSY_USER}, id DIV 20) AS user_id",
         "1L AS movie_id",
         "3 AS rating",
     )
-    placed = RatingBlocks(ratings, width=1, bytes_per_movie=8).rows
+
+
+def test_a_busy_user_is_split_and_the_others_are_not(spark, configure):
+    configure({"spark.starweave.maxBlockRows": 3000})
+    placed = RatingBlocks(busy_ratings(spark), width=1).rows
     assert placed.groupBy("block").count().agg(F.max("count")).first()[0] < 1.5 * 3000
     spread = placed.groupBy("user_id").agg(F.count_distinct("block").alias("n")).filter("n > 1")
     assert [row.user_id for row in spread.collect()] == [BUSY_USER]
 
 
-def test_steps_stop_when_done_and_survive_the_loss_of_the_cache(spark, odd_ratings):
+@pytest.mark.parametrize("n_training", [1000, 30_000])
+def test_held_out_rows_overfill_no_block_and_move_no_training_row(spark, configure, n_training):
+    configure({"spark.starweave.maxBlockRows": 3000})
+    training = busy_ratings(spark).filter(F.col("row_id") < n_training)
+    alone, beside = (RatingBlocks(training, held, width=1).rows for held in (None, busy_ratings(spark)))
+    assert beside.groupBy("block", "held").count().agg(F.max("count")).first()[0] < 1.5 * 3000
+    places = (sorted(rows.filter("NOT held").select("row_id", "block").collect()) for rows in (alone, beside))
+    assert next(places) == next(places)
+
+
+def test_steps_stop_when_done_and_survive_the_loss_of_the_cache(spark, odd_ratings, configure):
     def tick(block, state, totals):
-        state.progress.history.append(float(totals.get("rows", np.zeros(1))[0]))
-        state.progress.done = len(state.progress.history) == 5
-        return {"rows": np.array([len(block.rating)])}
+        record(state, rows=totals.get("rows", [0])[0])
+        state["done"] = len(state["history.rows"]) == 5
+        return {"rows": np.array([len(block["rating"])])}
 
+    configure({"spark.starweave.maxBlockRows": 200})
     training = rated_rows(odd_ratings)
-    with RatingBlocks(training, width=1, bytes_per_movie=8) as blocks:
+    with RatingBlocks(training, width=1) as blocks:
         blocks.run([tick, tick])
         spark.catalog.clearCache()
         blocks.run([tick, tick, fused(tick, tick), tick], until_done=True)
-        assert blocks.progress().history == [0] + [training.count()] * 4
+        assert blocks.count > 1
+        assert [news["rows"] for news in blocks.history()] == [0] + [training.count()] * 4
+
+
+def test_steps_see_revised_blocks(odd_ratings):
+    def look(block, state, totals):
+        state["seen"] = block.get("version", 0)
+        return {}
+
+    with RatingBlocks(rated_rows(odd_ratings), width=1) as blocks:
+        for version in range(3):
+            blocks.run([look])
+            assert blocks.common("seen") == {"seen": version}
+            blocks.revise(lambda block, state: block.update(version=state["seen"] + 1))
 
 
 def test_training_leaves_no_scratch_files_and_no_changed_settings(spark, odd_ratings):
     settings = spark.conf.getAll
-    with RatingBlocks(rated_rows(odd_ratings), width=1, bytes_per_movie=8) as blocks:
+    with RatingBlocks(rated_rows(odd_ratings), width=1) as blocks:
         blocks.run([count_ratings])
         assert list(Path(shared_folder(spark)).glob("starweave-scratch-*"))
     assert not list(Path(shared_folder(spark)).glob("starweave-scratch-*"))
