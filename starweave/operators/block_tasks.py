@@ -92,7 +92,7 @@ def fused(*steps: Step) -> Step:
 
 
 def record(state: State, **figures: float | np.ndarray) -> None:
-    """Add a record to the history. All records have the same names, and all blocks the same ones."""
+    """Add a record to the history. It has all names of the record before, and may add more."""
     for name, value in figures.items():
         state[HISTORY + name] = np.array([*state.get(HISTORY + name, ()), value])
 

@@ -144,7 +144,10 @@ class Blocks:
     def history(self) -> list[dict]:
         """The records that the steps have made. New ones are logged."""
         columns = {name[len(HISTORY) :]: v.tolist() for name, v in self.common(HISTORY).items()}
-        records = [dict(zip(columns, row, strict=True)) for row in zip(*columns.values())]
+        records = [
+            {name: values[-back] for name, values in columns.items() if back <= len(values)}
+            for back in range(max(map(len, columns.values()), default=0), 0, -1)
+        ]
         for news in records[self._n_logged :]:
             log.info("%s", news)
         self._n_logged = len(records)
