@@ -117,11 +117,11 @@ def import_engine_predictions(
         output, split_rows(read_ratings(spark, data_dir), [QUAL]).count()
     )
     lines = predictions.selectExpr(
-        "concat(dataset, '.pred') AS file_name", "seq_no", "coalesce(string(pred), 'nan') AS line"
+        "concat(dataset, '.pred') AS file_name", "seq_no", "coalesce(written, 'nan') AS line"
     )
     with publish(spark, out_dir) as out:
         write_line_files(lines, out.path("files"), ["seq_no"], expected=["qual.pred", "probe.pred"])
-    return predictions
+    return predictions.drop("written")
 
 
 def _load_csv(lines: DataFrame, out_dir: str | None) -> DataFrame:

@@ -51,15 +51,18 @@ def matrix_market_lines(
 def cut_trainer_output(lines: DataFrame, n_qual: int) -> DataFrame:
     """Cut `user movie prediction` lines into (`dataset`, `seq_no`, `pred`): qual, then probe.
 
-    An unreadable line keeps its place with a null `pred`, so later lines stay aligned.
+    The column `written` has each prediction as the trainer spelled it. An unreadable line keeps its
+    place with nulls, so later lines stay aligned.
     """
     blank, field = r"[ \t]", r"[^ \t]+"
     pattern = rf"\A{blank}*{field}{blank}+{field}{blank}+({DECIMAL}){blank}*\z"
     place = F.col("seq_no") - OUTPUT_HEADER_LINES
     is_qual = place <= n_qual
     numbered = number_lines(lines.withColumn("file_name", F.lit("output")), ["file_name"])
+    written = F.nullif(F.regexp_extract("line", pattern, 1), F.lit(""))
     return numbered.filter(place > 0).select(
         F.when(is_qual, "qual").otherwise("probe").alias("dataset"),
         F.when(is_qual, place).otherwise(place - n_qual).alias("seq_no"),
-        F.regexp_extract("line", pattern, 1).try_cast("double").alias("pred"),
+        written.try_cast("double").alias("pred"),
+        written.alias("written"),
     )

@@ -13,7 +13,7 @@ from starweave.plans.preparation import jobs as preparation
 from starweave.plans.scoring.jobs import score_saved_pmf
 from starweave.sources.releases import current
 from starweave.sources.text_files import read_lines, write_line_files
-from tests.support import assert_matches_sql, assert_same_rows, file_lines, published
+from tests.support import assert_matches_sql, assert_same_rows, file_lines, published, write_table
 
 CSV_HEADER = "User Number,Movie Number,Date Number,Rating"
 
@@ -185,6 +185,19 @@ def test_trainer_output_is_cut_from_a_text_file(spark, odd, odd_dir, tmp_path):
         assert [None if line == "nan" else float(line) for line in lines] == values
 
 
+def test_imported_values_stay_readable_however_small_or_large(spark, tmp_path):
+    values = ["0.0004", "123456789.5", "-3"]
+    lines = ["%%", "%", "1 1 3", *(f"1 1 {value}" for value in values)]
+    write_table(tmp_path, "mm_lines", list(enumerate(lines)))
+    write_table(tmp_path, "ratings", [(row_id, 1, 1, 1, 0, 5) for row_id in range(3)])
+    exchange.import_engine_predictions(spark, str(tmp_path), f"{tmp_path}/out")
+    written = file_lines(published(spark, tmp_path / "out", "files/qual.pred"))
+    assert written == values
+
+    write_table(tmp_path, "pred_lines", [("engine", 5, *line) for line in enumerate(written)])
+    assert blending.check_prediction_files(spark, str(tmp_path)).first().n_unreadable == 0
+
+
 def test_submissions_are_named_and_ordered(spark, odd_dir, tmp_path):
     result = blending.write_submissions(spark, odd_dir, str(tmp_path)).filter(
         "model_name = 'factor'"
