@@ -3,7 +3,8 @@
 Every run writes into a new folder `<out_dir>/release-NNNNNN` and finishes by adding a manifest.
 The output of a job is its newest release with a manifest. So a rerun replaces the earlier output
 in one step, a stopped run leaves it as it was, and a job may read the output that it replaces.
-Superseded releases are left to the retention rules of the storage.
+Superseded releases are left to the retention rules of the storage. A hint beside them tells where
+to look for the newest, so that they need not be listed.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from starweave.sources import storage
 log = logging.getLogger(__name__)
 
 MANIFEST = "_MANIFEST.json"
+_HINT = "_NEWEST"
 _RELEASE_NAME = re.compile(r"release-([0-9]+)")
 
 
@@ -63,18 +65,19 @@ def publish(spark: SparkSession, out_dir: str | None) -> Iterator[Release]:
     Without `out_dir` the release goes to a new place in the cluster's shared folder.
     """
     root = out_dir or storage.fresh_folder(spark, "output")
-    number = max(_numbers(spark, root), default=0) + 1
+    number = _highest_number(spark, root) + 1
     while not storage.claim(spark, f"{_folder(root, number)}/_CLAIMED"):
         number += 1
     release = Release(spark, _folder(root, number))
     yield release
     storage.write_note(spark, release.path(MANIFEST), json.dumps(release.figures, indent=1))
+    storage.write_hint(spark, f"{root}/{_HINT}", number)
     log.info("published %s", release.folder)
 
 
 def releases(spark: SparkSession, out_dir: str) -> Iterator[Release]:
     """The complete releases in `out_dir`, newest first."""
-    for number in sorted(_numbers(spark, out_dir), reverse=True):
+    for number in range(_highest_number(spark, out_dir), 0, -1):
         release = Release(spark, _folder(out_dir, number))
         if storage.exists(spark, release.path(MANIFEST)):
             release.figures = json.loads(storage.read_note(spark, release.path(MANIFEST)))
@@ -122,6 +125,12 @@ def _folder(root: str, number: int) -> str:
     return f"{root}/release-{number:06d}"
 
 
-def _numbers(spark: SparkSession, root: str) -> list[int]:
-    matches = map(_RELEASE_NAME.fullmatch, storage.list_names(spark, root))
-    return [int(match[1]) for match in matches if match]
+def _highest_number(spark: SparkSession, root: str) -> int:
+    """The number of the last release that was begun, or 0."""
+    number = storage.read_hint(spark, f"{root}/{_HINT}")
+    if number is None or not storage.exists(spark, _folder(root, number)):
+        matches = map(_RELEASE_NAME.fullmatch, storage.list_names(spark, root))
+        return max((int(match[1]) for match in matches if match), default=0)
+    while storage.exists(spark, _folder(root, number + 1)):
+        number += 1
+    return number

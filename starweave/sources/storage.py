@@ -9,6 +9,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -125,15 +126,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new text file, which appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    _write(spark, draft, text, overwrite=False)
     rename(spark, draft, path)
 
 
+def write_hint(spark: SparkSession, path: str, number: int) -> None:
+    """Note a number that only saves work, in place of the one noted there before."""
+    _write(spark, path, str(number), overwrite=True)
+
+
+def read_hint(spark: SparkSession, path: str) -> int | None:
+    """The number from `write_hint`; none if it is absent, or just being written."""
+    try:
+        return int(read_note(spark, path)) if exists(spark, path) else None
+    except (ValueError, Py4JJavaError):
+        return None
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a file written by `write_note`."""
     system, location = _locate(spark, path)
@@ -144,6 +153,15 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _write(spark: SparkSession, path: str, text: str, overwrite: bool) -> None:
+    system, location = _locate(spark, path)
+    stream = system.create(location, overwrite)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -21,6 +21,19 @@ def test_a_rerun_replaces_the_output_and_a_stopped_run_does_not(spark, tmp_path)
     assert current(spark, folder).load("numbers").count() == 5
 
 
+def test_the_current_release_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    for run in range(4):
+        with publish(spark, str(tmp_path)) as out:
+            out.report(run=run)
+        monkeypatch.setattr(storage, "list_names", None)
+    storage.write_hint(spark, f"{tmp_path}/_NEWEST", 2)
+    assert current(spark, str(tmp_path)).figures == {"run": 3}
+
+    monkeypatch.undo()
+    (tmp_path / "_NEWEST").write_text("torn")
+    assert current(spark, str(tmp_path)).figures == {"run": 3}
+
+
 def test_a_stage_runs_again_only_for_other_inputs(spark, tmp_path):
     built = []
     for inputs in ("a", "a", "b"):
