@@ -16,6 +16,14 @@ from starweave.sources import storage
 
 DESCRIPTION = "model.json"
 
+# The key columns of each kind of parameter table.
+TABLE_KEYS = {
+    "user": ["user_id"],
+    "movie": ["movie_id"],
+    "day": ["user_id", "day_no"],
+    "bin": ["time_bin"],
+}
+
 
 class NotConvergedError(RuntimeError):
     """A solver that promises a tolerance ran out of iterations before it got there."""
@@ -55,17 +63,26 @@ class RatingModel(ABC):
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model written by `save`."""
-        description = json.loads(storage.read_note(spark, f"{folder}/{DESCRIPTION}"))
+        description = read_description(spark, folder)
         if description["kind"] != cls.__name__:
             raise ValueError(f"{folder} holds a {description['kind']}, not a {cls.__name__}")
         tables = {name: spark.read.parquet(f"{folder}/{name}") for name in description["tables"]}
         return cls(**tables, **description["values"])
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Add the columns of a stored parameter table as `<prefix>_<name>`, null for unknown keys."""
-    names = (name if name in keys else f"{prefix}_{name}" for name in table.columns)
-    return lookup(rows, table.toDF(*names), keys, stored=True)
+def read_description(spark: SparkSession, folder: str) -> dict:
+    """The `kind`, the `tables` and the plain `values` of the model saved in `folder`."""
+    return json.loads(storage.read_note(spark, f"{folder}/{DESCRIPTION}"))
+
+
+def attach(rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Add the columns of stored parameter tables as `<kind>_<name>`, null for unknown keys."""
+    joined = rows
+    for kind, table in tables.items():
+        keys = TABLE_KEYS[kind]
+        names = (name if name in keys else f"{kind}_{name}" for name in table.columns)
+        joined = lookup(joined, table.toDF(*names), keys, stored=True, fact_keys=rows)
+    return joined
 
 
 def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:

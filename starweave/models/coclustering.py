@@ -38,9 +38,7 @@ class CoClustering(RatingModel):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """If the user or the movie is unseen, the other's mean; if both are, the overall mean."""
-        joined = attach(
-            attach(rows, self.users, ["user_id"], "user"), self.movies, ["movie_id"], "movie"
-        )
+        joined = attach(rows, user=self.users, movie=self.movies)
         offsets = F.lit(self.offsets).cast("array<array<double>>")
         offset = F.get(F.get(offsets, "user_cluster_no"), "movie_cluster_no")
         known = F.col("user_mean") + F.col("movie_mean") + offset

@@ -47,8 +47,10 @@ class FactorModel(RatingModel):
 
         Unknown users, movies and days contribute 0. A time-aware model gives nulls for a bad day.
         """
-        joined = attach(rows, self.users, ["user_id"], "user")
-        joined = attach(joined, self.movies.drop("implicit_factors"), ["movie_id"], "movie")
+        tables = {"user": self.users, "movie": self.movies.drop("implicit_factors")}
+        if self.user_days is not None:
+            tables["day"] = self.user_days
+        joined = attach(rows, **tables)
         terms = {
             "user_term": _or_zero("user_bias"),
             "movie_term": _or_zero("movie_bias"),
@@ -56,7 +58,6 @@ class FactorModel(RatingModel):
             "implicit_term": self._taste(joined, "user_implicit_sum"),
         }
         if self.user_days is not None:
-            joined = attach(joined, self.user_days, ["user_id", "day_no"], "day")
             dev = day_deviation(mean_day="user_mean_day")
             terms["user_term"] += _or_zero("user_drift") * dev + _or_zero("day_bias")
             terms["movie_term"] += _or_zero(F.get("movie_bin_biases", half_open_bin()))
@@ -72,22 +73,9 @@ class FactorModel(RatingModel):
         return self.with_terms(rows).select(*rows.columns, "pred")
 
     def with_feedback(self, training: DataFrame) -> Self:
-        """The model with each user's `implicit_sum` taken over their rows in `training`.
-
-        Summing per user first keeps the work linear: no rating meets the user's other ratings.
-        """
-        implicit = self.movies.select("movie_id", "implicit_factors")
-        sums = (
-            lookup(training, implicit, "movie_id", stored=True)
-            .groupBy("user_id")
-            .agg(
-                vector_sum("implicit_factors", self.rank).alias("total"),
-                implicit_norm(F.count("*")).alias("implicit_norm"),
-            )
-            .withColumn("implicit_sum", scaled("total", "implicit_norm", self.rank))
-            .drop("total")
-        )
-        users = self.users.drop("implicit_sum", "implicit_norm").join(sums, "user_id", "full")
+        """The model with each user's `implicit_sum` taken over their rows in `training`."""
+        sums = _per_user(training, self.movies, self.rank)
+        users = self.users.drop("implicit_sum").join(sums, "user_id", "full")
         return replace(self, users=materialize(users))
 
     def implicit_gradient(self, training: DataFrame) -> DataFrame:
@@ -135,25 +123,24 @@ def time_aware_model(
 ) -> FactorModel:
     """All terms from saved parameter tables, or with `rank` 0 the biases alone.
 
-    The overall mean and the users' mean days are not saved, and are taken from `training`.
+    The overall mean and the users' mean days and implicit sums are not saved. One aggregate over
+    `training` gives them all.
     """
     users = _cleaned(
         user_params, "user_id", ["bias", "drift"], {"factors": rank, "factor_drift": rank}
     )
-    mean_days = training.groupBy("user_id").agg(F.avg("day_no").alias("mean_day"))
     movie_vectors = {"bin_biases": N_BINS, "factors": rank, "implicit_factors": rank}
+    movies = _cleaned(movie_params, "movie_id", ["bias"], movie_vectors)
+    measures = ("avg(day_no) AS mean_day", "count(*) AS n_ratings", "sum(rating) AS stars")
+    histories = _per_user(training, movies, rank, *map(F.expr, measures))
+    users = materialize(users.join(histories, "user_id", "full"))
+    mean = users.selectExpr("sum(stars) / sum(n_ratings)").first()[0]
     user_days = (
         user_params.select("user_id", F.inline("day_biases"))
         .groupBy("user_id", "day_no")
         .agg(F.sum(finite_or_zero("bias")).alias("bias"))
     )
-    return FactorModel(
-        mean_rating(training),
-        rank,
-        materialize(users.join(mean_days, "user_id", "full")),
-        _cleaned(movie_params, "movie_id", ["bias"], movie_vectors),
-        materialize(user_days),
-    )
+    return FactorModel(mean, rank, users.drop("n_ratings", "stars"), movies, materialize(user_days))
 
 
 def mean_rating(training: DataFrame) -> float | None:
@@ -161,6 +148,26 @@ def mean_rating(training: DataFrame) -> float | None:
     return training.agg(F.avg("rating")).first()[0]
 
 
+def _per_user(training: DataFrame, movies: DataFrame, rank: int, *measures: Column) -> DataFrame:
+    """Some `measures` of each user's ratings and, if there are factors, their `implicit_sum`.
+
+    Summing per user first keeps the work linear: no rating meets the user's other ratings.
+    """
+    if not rank:
+        return training.groupBy("user_id").agg(*measures)
+    return (
+        lookup(training, movies.select("movie_id", "implicit_factors"), "movie_id", stored=True)
+        .groupBy("user_id")
+        .agg(
+            *measures,
+            vector_sum("implicit_factors", rank).alias("total"),
+            implicit_norm(F.count("*")).alias("norm"),
+        )
+        .withColumn("implicit_sum", scaled("total", "norm", rank))
+        .drop("total", "norm")
+    )
+
+
 def _cleaned(saved: DataFrame, key: str, numbers: list[str], widths: dict[str, int]) -> DataFrame:
     return saved.select(
         key,

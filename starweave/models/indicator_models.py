@@ -20,7 +20,7 @@ from starweave.functions.vectors import dot
 from starweave.models.base import RatingModel, attach
 from starweave.models.descent import Descent, Learning, Term, value_tables
 from starweave.operators.block_tasks import Arrays, Block
-from starweave.operators.rating_blocks import AXIS_KEYS, make_axis
+from starweave.operators.rating_blocks import make_axis
 
 INDICATORS = ("user", "movie", "bin")
 
@@ -37,9 +37,8 @@ class FactorizationMachine(RatingModel):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The intercept, the three weights and the three pairwise products; unseen ones add 0."""
-        joined = rows.withColumn("time_bin", closed_bin())
-        for name, table in zip(INDICATORS, (self.users, self.movies, self.bins), strict=True):
-            joined = attach(joined, table, AXIS_KEYS[name], name)
+        binned = rows.withColumn("time_bin", closed_bin())
+        joined = attach(binned, user=self.users, movie=self.movies, bin=self.bins)
         weights = [F.coalesce(f"{name}_weight", F.lit(0.0)) for name in INDICATORS]
         pairs = [
             dot(f"{a}_factors", f"{b}_factors", self.rank) for a, b in combinations(INDICATORS, 2)
@@ -103,9 +102,7 @@ class OneHotNetwork(RatingModel):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The network's output; an unseen user or movie sets no indicator."""
-        joined = attach(
-            attach(rows, self.users, ["user_id"], "user"), self.movies, ["movie_id"], "movie"
-        )
+        joined = attach(rows, user=self.users, movie=self.movies)
         pred = F.lit(self.output_bias).cast("double")
         for i, (bias, weight) in enumerate(
             zip(self.hidden_biases, self.output_weights, strict=True)

@@ -47,8 +47,7 @@ class ItemAutoencoder(RatingModel):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The user's output for the movie's training column; the mean if either is unseen."""
-        joined = attach(rows, self.users.drop("encoder"), ["user_id"], "user")
-        joined = attach(joined, self.movies, ["movie_id"], "movie")
+        joined = attach(rows, user=self.users.drop("encoder"), movie=self.movies)
         output = sigmoid(
             F.col("user_bias") + dot("user_decoder", "movie_hidden", self.hidden_units)
         )

@@ -47,9 +47,7 @@ class RatingRbm(RatingModel):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The expected rating given the user's hidden units; the mean for an unseen movie."""
-        joined = attach(
-            attach(rows, self.users, ["user_id"], "user"), self.movies, ["movie_id"], "movie"
-        )
+        joined = attach(rows, user=self.users, movie=self.movies)
         width = len(self.resting_hidden)
         scores = [
             F.col("movie_biases")[i] + dot("hidden", f"movie_weights_{level}", width)

@@ -7,7 +7,8 @@ keys salted over several tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,17 +31,19 @@ def lookup(
     *,
     spread_by: str = "row_id",
     stored: bool = False,
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join `table` to `facts` (`left` or `inner`) without sending a busy key to one task.
 
     `spread_by` is a column of `facts` that varies within a key. `table` is materialized before it
-    is measured, unless `stored` says that it is cheap to read twice.
+    is measured, unless `stored` says that it is cheap to read twice. Busy keys are counted in
+    `fact_keys`, if the same keys can be had more cheaply there than from `facts`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = table if stored else materialize(table)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    return salted_join(facts, table, keys, how, spread_by)
+    return salted_join(facts, table, keys, how, spread_by, fact_keys)
 
 
 def join_large(
@@ -53,6 +56,18 @@ def join_large(
     return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
 
 
+@contextmanager
+def ready_to_join(table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The table cached in the layout of `join_large`, which then neither shuffles nor sorts it."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = table.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table and tell whether it stays within `spark.starweave.broadcastBytes`."""
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])
@@ -73,21 +88,28 @@ def _field_bytes(column: StructField) -> str:
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str
+    facts: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: str,
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """`lookup` for a table that is known to be large. `facts` is read twice."""
+    """`lookup` for a table that is known to be large."""
     rows_per_salt = ROWS_PER_SALT.get(facts.sparkSession)
     busy = materialize(
-        facts.groupBy(keys)
+        (facts if fact_keys is None else fact_keys)
+        .groupBy(keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
         .filter("_salts > 1")
         .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(F.broadcast(busy), keys, "left").select(
-        *facts.columns, random_bucket(salts, 0, spread_by).alias("_salt")
-    )
+    # A row with a null key matches nothing, so it may go to any task.
+    has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    salt = F.when(has_key, random_bucket(salts, 0, spread_by)).otherwise(F.hash(spread_by))
+    spread = facts.join(F.broadcast(busy), keys, "left").select(*facts.columns, salt.alias("_salt"))
     copied = table.join(F.broadcast(busy), keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starweave.models.pmf import PmfModel
+from starweave.sources.releases import current
 from starweave.sources.tables import SAVED_PMF_RANK, read_table
 
 
@@ -21,3 +23,17 @@ def saved_parameters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def saved_pmf(spark: SparkSession, data_dir: str) -> PmfModel:
     """The plain factor model among the saved parameters."""
     return PmfModel.from_saved(*saved_parameters(spark, data_dir), SAVED_PMF_RANK)
+
+
+def published_pmf(spark: SparkSession, trained_dir: str, folder: str | None = None) -> PmfModel:
+    """The plain factor model that a training job last published in `trained_dir`.
+
+    `factorize_triple_folders` publishes one model per data folder, of which `folder` chooses one.
+    """
+    release = current(spark, trained_dir)
+    if folder is None:
+        return PmfModel.load(spark, release.path("model"))
+    factors = release.load("factors").filter(F.col("folder") == folder).drop("folder")
+    if factors.isEmpty():
+        raise ValueError(f"{release.folder} has no model for the folder {folder}")
+    return PmfModel.from_table(factors, release.figures["rank"])

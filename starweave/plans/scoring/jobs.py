@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 from starweave.domain import LEARNING_SPLITS, PROBE, RATED_SPLITS, TARGET_SPLITS
 from starweave.functions.ratings import in_splits, is_finite
 from starweave.models.factors import FactorModel, mean_rating, static_model, time_aware_model
-from starweave.models.pmf import PmfModel
 from starweave.operators import nearest
+from starweave.operators.joins import join_large
 from starweave.operators.splits import dated_rows, rated_rows, split_rows
-from starweave.plans.inputs import read_ratings, saved_parameters, saved_pmf
+from starweave.operators.top_lists import list_quality
+from starweave.plans.inputs import published_pmf, read_ratings, saved_parameters, saved_pmf
 from starweave.plans.outputs import PREDICTION_COLUMNS, publish_predictions
 from starweave.sources.prediction_files import write_prediction_files
-from starweave.sources.releases import current, publish
+from starweave.sources.releases import publish
+from starweave.sources.storage import materialize
 from starweave.sources.tables import SAVED_RANK, read_table
 
+# A user likes a movie if they give it at least this rating.
+LIKED_RATING = 4
+
 
 def score_saved_pmf(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
@@ -28,10 +33,7 @@ def score_saved_pmf(
 
     With `trained_dir`, the model is the one that a training job last published there.
     """
-    if trained_dir:
-        model = PmfModel.load(spark, current(spark, trained_dir).path("model"))
-    else:
-        model = saved_pmf(spark, data_dir)
+    model = published_pmf(spark, trained_dir) if trained_dir else saved_pmf(spark, data_dir)
     targets = split_rows(read_ratings(spark, data_dir), TARGET_SPLITS)
     with publish(spark, out_dir) as out:
         scored = publish_predictions(out, model.predict(targets))
@@ -63,6 +65,36 @@ def top_movies_per_user(spark: SparkSession, data_dir: str, count: int = 10) ->
     return nearest.top_movies(model.users, model.movies, seen, model.rank, count)
 
 
+def evaluate_top_movies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Judge the plain model's top lists, and those of the most rated movies, by likes in probe.
+
+    Only users and movies that the model knows take part, and a movie that a user has rated before
+    is neither listed nor liked.
+    """
+    ratings, model = read_ratings(spark, data_dir), saved_pmf(spark, data_dir)
+    pair, seen = ["user_id", "movie_id"], split_rows(ratings, LEARNING_SPLITS)
+    praised = rated_rows(ratings, [PROBE]).filter(F.col("rating") >= LIKED_RATING)
+    known = model.with_factors(praised).filter(~model.is_cold()).select(pair).distinct()
+    liked = materialize(join_large(known, seen.select(pair).distinct(), pair, "left_anti"))
+    users = materialize(join_large(model.users, liked.select("user_id").distinct(), "user_id"))
+
+    # Popularity is a model with one factor, in which all users are alike.
+    audiences = join_large(model.movies, seen.groupBy("movie_id").count(), "movie_id", "left")
+    popularity = audiences.selectExpr("movie_id", "array(double(coalesce(count, 0))) AS factors")
+    recommenders = {
+        "pmf": (users, model.movies, model.rank),
+        "popular": (users.withColumn("factors", F.lit([1.0])), materialize(popularity), 1),
+    }
+    pmf, popular = (
+        list_quality(nearest.top_movies(tastes, movies, seen, rank, count), liked, count).select(
+            F.lit(name).alias("recommender"), "*"
+        )
+        for name, (tastes, movies, rank) in recommenders.items()
+    )
+    measures = ("precision", "recall", "ndcg")
+    return pmf.union(popular).withColumnsRenamed({name: f"{name}_at_{count}" for name in measures})
+
+
 def approx_similar_users(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each user's nearest users by the cosine of their saved tastes, found approximately."""
     has_direction = (
@@ -97,7 +129,7 @@ def score_time_svdpp(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ratings = read_ratings(spark, data_dir)
     training = dated_rows(ratings)
     model = time_aware_model(*saved_parameters(spark, data_dir), SAVED_RANK, training)
-    predicted = model.with_feedback(training).predict(split_rows(ratings, TARGET_SPLITS))
+    predicted = model.predict(split_rows(ratings, TARGET_SPLITS))
     with publish(spark, out_dir) as out:
         return publish_predictions(out, predicted).select(PREDICTION_COLUMNS)
 

@@ -18,7 +18,8 @@ from starweave.domain import PROBE, QUAL, RATED_SPLITS
 from starweave.functions.ratings import both_sides, clip_to_scale, is_finite, rmse
 from starweave.functions.timeline import closed_bin
 from starweave.models.factors import static_model
-from starweave.operators.joins import join_large
+from starweave.models.pmf import PmfModel
+from starweave.operators.joins import join_large, ready_to_join
 from starweave.operators.splits import dated_rows, rated_rows, split_rows
 from starweave.plans.inputs import saved_parameters, saved_pmf
 from starweave.sources.storage import fresh_folder
@@ -101,11 +102,11 @@ def stream_score_requests(
 ) -> DataFrame:
     """Score arriving qual rows with the saved factor model; one that it cannot know `is_cold`."""
     folder = out_dir or fresh_folder(spark, "output")
-    model = saved_pmf(spark, data_dir)
+    saved = saved_pmf(spark, data_dir)
 
-    def score(requests: DataFrame, batch_id: int) -> None:
-        is_cold = model.is_cold()
-        scored = model.with_factors(requests).select(
+    def score(model: PmfModel, requests: DataFrame, batch_id: int) -> None:
+        is_cold, joined = model.is_cold(), model.narrowed_to(requests).with_factors(requests)
+        scored = joined.select(
             "row_id",
             "user_id",
             "movie_id",
@@ -114,9 +115,12 @@ def stream_score_requests(
         )
         append_once(scored, f"{folder}/scores", batch_id)
 
-    _drain(
-        split_rows(stream_table(spark, data_dir, "ratings", files_per_batch), [QUAL]), folder, score
-    )
+    arriving = split_rows(stream_table(spark, data_dir, "ratings", files_per_batch), [QUAL])
+    with (
+        ready_to_join(saved.users, "user_id") as users,
+        ready_to_join(saved.movies, "movie_id") as movies,
+    ):
+        _drain(arriving, folder, partial(score, PmfModel(saved.rank, users, movies)))
     schema = "row_id bigint, user_id bigint, movie_id bigint, is_cold boolean, pred double"
     return read_appended(spark, f"{folder}/scores", schema)
 
@@ -132,14 +136,15 @@ def stream_model_rmse(
     probe = rated_rows(read_table(spark, data_dir, "ratings"), [PROBE])
     truth = probe.select("row_id", "rating", closed_bin().alias("time_bin"))
     arriving = stream_table(spark, data_dir, "predictions", files_per_batch)
-    errors = (
-        join_large(_thin_out_copies(arriving.filter(is_finite("pred"))), truth, "row_id")
-        .dropDuplicates(["model_name", "row_id"])
-        .groupBy("model_name", "time_bin")
-        .agg(F.count("*").alias("n_scored"), rmse().alias("rmse"))
-    )
-    table = UpsertTable(f"{folder}/errors", errors.schema.toDDL(), ["model_name", "time_bin"])
-    _drain(errors, folder, table.upsert)
+    with ready_to_join(truth, "row_id") as prepared:
+        errors = (
+            join_large(_thin_out_copies(arriving.filter(is_finite("pred"))), prepared, "row_id")
+            .dropDuplicates(["model_name", "row_id"])
+            .groupBy("model_name", "time_bin")
+            .agg(F.count("*").alias("n_scored"), rmse().alias("rmse"))
+        )
+        table = UpsertTable(f"{folder}/errors", errors.schema.toDDL(), ["model_name", "time_bin"])
+        _drain(errors, folder, table.upsert)
     return table.read(spark)
 
 

@@ -12,7 +12,7 @@ from starweave.functions.vectors import dot, finite_vector, vector_sum
 from starweave.models.base import attach, stack_sides, unstack_sides
 from starweave.models.descent import Learning
 from starweave.models.factors import FactorModel
-from starweave.operators.joins import join_large, lookup
+from starweave.operators.joins import join_large
 from starweave.sources.storage import materialize
 from starweave.streaming.sinks import UpsertTable
 
@@ -64,10 +64,9 @@ class OnlineModel:
         count, stars = count + seen["n_ratings"], stars + seen["stars"]
 
         touched = ratings.select(both_sides()).distinct()
-        stored = self.table.read(spark)
-        parameters = materialize(lookup(stored, touched, KEYS, "inner", spread_by="entity_id"))
+        parameters = materialize(self.table.read(spark, only=touched))
         users, movies = unstack_sides(parameters)
-        joined = attach(attach(ratings, users, ["user_id"], "user"), movies, ["movie_id"], "movie")
+        joined = attach(ratings, user=users, movie=movies)
         biases = F.expr("coalesce(user_bias, 0) + coalesce(movie_bias, 0)")
         pred = stars / count + biases + dot("user_factors", "movie_factors", rank)
         lengths = sum(dot(name, name, rank) for name in ("user_factors", "movie_factors"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from starweave.operators.joins import lookup
 from starweave.sources import storage
 from starweave.sources.releases import Release, publish, releases
 from starweave.sources.tables import literal_table
@@ -30,12 +31,17 @@ class UpsertTable:
     newest_by: Sequence[str] = ("_batch",)
     compact_every: int = 10
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last complete batch."""
+    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """The table as of the last complete batch, or its rows for the distinct keys in `only`.
+
+        Those are picked before the versions of a key are compared, so the others are not shuffled.
+        """
         parts = self._parts(spark)
         if not parts:
             return literal_table(spark, [], self.schema)
         rows = self._rows(spark, parts)
+        if only is not None:
+            rows = lookup(rows, only, self.keys, "inner", spread_by="_batch")
         return (self._newest(rows) if len(parts) > 1 else rows).drop("_batch")
 
     def figures(self, spark: SparkSession) -> dict[str, Any]:

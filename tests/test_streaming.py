@@ -1,9 +1,12 @@
 """Streams fed in several files and runs, with a crash between writing a batch and noting it."""
 
+import re
+
 import numpy as np
 import pytest
 
 from starweave.models.factors import static_model
+from starweave.operators.joins import join_large, ready_to_join
 from starweave.operators.splits import rated_rows
 from starweave.sources.releases import current, releases
 from starweave.sources.tables import literal_table
@@ -101,6 +104,24 @@ def test_upserts_survive_compaction_and_replays(spark, tmp_path):
     ]
 
 
+def test_reading_some_keys_aggregates_only_their_versions(spark, tmp_path, capsys):
+    table = UpsertTable(str(tmp_path), "id bigint, version int", ["id"])
+    for batch_id in range(2):
+        table.upsert(spark.range(100 - batch_id).selectExpr("id", f"{batch_id} version"), batch_id)
+    some = table.read(spark, only=spark.range(98, 102))
+    some.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange hash") < plan.index("BroadcastHashJoin")
+    assert sorted(some.collect()) == [(98, 1), (99, 0)]
+
+
+def test_a_prepared_table_is_neither_shuffled_nor_sorted_for_a_batch(spark, odd_ratings, capsys):
+    with ready_to_join(odd_ratings, "row_id") as prepared:
+        join_large(spark.range(5).toDF("row_id"), prepared, "row_id").explain()
+    before_the_cache, found, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert found and re.findall("Exchange|Sort ", before_the_cache) == ["Sort ", "Exchange"]
+
+
 def test_a_half_appended_batch_is_completed_not_doubled(spark, tmp_path):
     rows = spark.range(6).selectExpr("id", "int(id % 2) AS idx")
     append_once(rows.filter("idx = 0"), str(tmp_path), 0, partition="idx")
