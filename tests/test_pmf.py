@@ -6,9 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from starweave.models.neighbours import fit_neighbours
+from starweave.models.neighbours import deal_to_tasks, fit_neighbours
 from starweave.models.pmf import PmfModel
 from starweave.models.pmf_training import PmfTrainer
+from starweave.operators import blocks
 from starweave.operators.nearest import similar_users, top_movies
 from starweave.operators.splits import rated_pairs, rated_rows
 from starweave.plans.inputs import read_ratings, saved_pmf
@@ -105,6 +106,32 @@ def test_early_stops_and_results_do_not_depend_on_the_blocks(odd_ratings, config
     assert_same_rows(*(model.to_table().collect() for model in models))
 
 
+def test_the_window_changes_no_result_and_bounds_what_an_iteration_moves(
+    odd_ratings, configure, monkeypatch
+):
+    configure({"spark.starweave.maxBlockRows": 200})
+    sizes, measure = [], blocks.stored_bytes
+    monkeypatch.setattr(blocks, "stored_bytes", lambda *at: sizes.append(measure(*at)) or sizes[-1])
+
+    def fit(**settings):
+        sizes.clear()
+        trainer = PmfTrainer(iterations=1, components_at_once=10, **settings)
+        return trainer.fit(rated_rows(odd_ratings)).to_table().collect(), max(sizes)
+
+    _, low_rank_bytes = fit(rank=10, passes=1)
+    narrow, narrow_bytes = fit(rank=30, passes=2)
+    wide, wide_bytes = fit(rank=30, passes=2, window=30)
+    assert_same_rows(narrow, wide, 1e-7)
+    assert narrow_bytes < 1.05 * low_rank_bytes < wide_bytes
+
+
+def test_the_search_gives_all_settings_the_effort_of_a_plain_training():
+    plain = PmfTrainer()
+    for trainer in pmf_jobs.SEARCH_SETTINGS:
+        assert (trainer.iterations, trainer.tolerance) == (plain.iterations, plain.tolerance)
+        assert trainer.rank == 5 * trainer.components_at_once
+
+
 def test_search_marks_the_setting_with_the_lowest_probe_error(spark, sample_dir):
     small = PmfTrainer(rank=2, passes=2, iterations=2, components_at_once=2)
     settings = [replace(small, rank=1, penalty=3.0), small]
@@ -174,10 +201,20 @@ def test_top_movies_are_the_same_from_small_tiles(spark, odd_dir, odd_ratings):
 
 
 def test_neighbours_are_the_same_from_small_blocks(odd_dir, odd_ratings):
-    model = fit_neighbours(rated_pairs(odd_ratings), block_rows=5)
+    model = fit_neighbours(rated_pairs(odd_ratings), block_rows=5, task_pairs=100)
     assert_matches_sql(model.neighbours, movie_neighbours, odd_dir)
 
 
+def test_a_long_history_is_spread_over_tasks_although_blocks_outnumber_cores(spark):
+    ratings = spark.range(3000).selectExpr("IF(id < 1000, 0, id DIV 4) AS user_id", "id AS movie_id")
+    n_blocks = 4 * spark.sparkContext.defaultParallelism
+    placed, n_tasks = deal_to_tasks(ratings, n_blocks, task_pairs=10_000)
+    rows = placed.toPandas()
+    stripes = rows.groupby("user_id").task.nunique()
+    assert stripes[0] >= 100 and stripes.median() == 1
+    assert sorted(rows.task.unique()) == list(range(n_tasks))
+
+
 def test_similar_users_are_mostly_the_true_ones_even_among_many_copies(spark):
     vectors = np.random.default_rng(0).normal(size=(9000, 8))
     vectors[::3] = vectors[0]
