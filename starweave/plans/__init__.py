@@ -15,5 +15,5 @@ def equivalent_sql(job: Callable) -> str | None:
 
     The statements lie beside the jobs, as `<job>.sql`, and the tests compare the two.
     """
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
     return statement.read_text() if statement.is_file() else None

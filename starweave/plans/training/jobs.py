@@ -21,11 +21,14 @@ from starweave.domain import (
     MIN_RATING,
     PROBE,
     QUAL,
+    RATED_SPLITS,
+    ROW_ORDERS,
     TARGET_SPLITS,
     TRAIN,
     VAL,
 )
 from starweave.functions.ratings import mse
+from starweave.functions.text import fixed_point
 from starweave.models import presets
 from starweave.models.base import RatingModel, stack_sides
 from starweave.models.biases import fit_biases
@@ -38,11 +41,24 @@ from starweave.models.neighbours import fit_neighbours
 from starweave.models.rating_rbm import RatingRbmTrainer
 from starweave.models.rbm_classifier import classify_ratings
 from starweave.models.spectral import TruncatedSvd
-from starweave.operators.splits import dated_rows, exact_sample, rated_pairs, rated_rows, split_rows
+from starweave.operators.ordering import number_rows
+from starweave.operators.splits import (
+    dated_rows,
+    exact_sample,
+    rated_pairs,
+    rated_rows,
+    recut_holdout,
+    split_rows,
+)
 from starweave.plans.inputs import read_ratings
 from starweave.plans.outputs import PREDICTION_COLUMNS, publish_predictions
-from starweave.sources.prediction_files import write_prediction_files
+from starweave.sources.prediction_files import (
+    SUBMISSION_DECIMALS,
+    time_label,
+    write_prediction_files,
+)
 from starweave.sources.releases import publish
+from starweave.sources.text_files import write_line_files
 
 
 class Trainer(Protocol):
@@ -186,6 +202,36 @@ def train_time_svdpp(
     return EXPERIMENTS["time_svdpp"].run(ratings, out_dir, **options)
 
 
+def recut_to_submission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0, **settings: Any
+) -> DataFrame:
+    """Train the main model on all known ratings but a random part of probe, and predict qual.
+
+    Returns probe and qual with each row's `set_name` and its place in that set. The held-out
+    `real_probe`, on which the error is followed, and `qual` are written as keyless files.
+    """
+    ratings = read_ratings(spark, data_dir)
+    known = recut_holdout(ratings, seed)
+    training, held_out = (
+        dated_rows(known, RATED_SPLITS).filter(F.col("set_name") == name)
+        for name in ("real_train", "real_probe")
+    )
+    model = replace(presets.TIME_SVDPP, **settings).fit(training, held_out)
+    qual = split_rows(ratings, [QUAL]).withColumn("set_name", F.lit("qual"))
+    predicted = model.predict(split_rows(known, [PROBE]).union(qual))
+    placed = number_rows(predicted, ["set_name"], ROW_ORDERS["um"])
+    lines = placed.filter("set_name != 'real_train'").withColumns(
+        {
+            "file_name": F.format_string(f"um_time_svdpp_%s_{time_label()}.pred", "set_name"),
+            "line": fixed_point("pred", SUBMISSION_DECIMALS),
+        }
+    )
+    with publish(spark, out_dir) as out:
+        out.report(history=model.history, train_rmse=model.train_rmse)
+        write_line_files(lines, out.path("files"), ["seq_no"], in_order=True)
+    return placed.select("row_id", "set_name", "seq_no", "user_id", "movie_id", "pred")
+
+
 def train_time_svdpp_day_factors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:

@@ -64,26 +64,27 @@ def declared_datasets(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_triple_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `user_id`, `movie_id` and `rating`, null if it is malformed, and `weight`."""
+    well_formed = has_fields("line", INTEGER, INTEGER, f"{DECIMAL}(?: {DECIMAL})?")
+    return lines.withColumn("fields", F.when(well_formed, F.split("line", " "))).selectExpr(
+        "* EXCEPT (fields)",
+        "bigint(fields[0]) AS user_id",
+        "bigint(fields[1]) AS movie_id",
+        "double(fields[2]) AS rating",
+        "coalesce(double(get(fields, 3)), 1D) AS weight",
+    )
+
+
 def parse_triples(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """The declared number of lines of every dataset, parsed.
 
     A bad line has a `reason` and keeps its `line`; both are null for a good one.
     """
     read = lookup(number_lines(lines, _FILE), datasets, _FILE, "inner", spread_by="line_no")
-    well_formed = has_fields("line", INTEGER, INTEGER, f"{DECIMAL}(?: {DECIMAL})?")
-    parsed = (
-        read.filter("seq_no <= n_declared")
-        .withColumn("fields", F.when(well_formed, F.split("line", " ")))
-        .selectExpr(
-            "*",
-            "bigint(fields[0]) AS user_id",
-            "bigint(fields[1]) AS movie_id",
-            "double(fields[2]) AS rating",
-            "coalesce(double(get(fields, 3)), 1D) AS weight",
-        )
-    )
+    parsed = parse_triple_lines(read.filter("seq_no <= n_declared"))
     inside = F.expr("user_id BETWEEN 1 AND n_users AND movie_id BETWEEN 1 AND n_movies")
-    reason = F.when(F.isnull("fields"), "malformed").when(~inside, "outside_matrix")
+    reason = F.when(F.isnull("user_id"), "malformed").when(~inside, "outside_matrix")
     return parsed.withColumn("reason", reason).selectExpr(
         "folder",
         "dataset",

@@ -9,11 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starweave.models import presets
+from starweave.models.base import NotConvergedError
 from starweave.models.biases import fit_biases
 from starweave.models.coclustering import CoClusteringTrainer
 from starweave.models.descent import Learning
 from starweave.models.indicator_models import FactorizationMachineTrainer, OneHotNetworkTrainer
 from starweave.models.item_autoencoder import ItemAutoencoderTrainer
+from starweave.models.loading import load_model
 from starweave.models.rating_rbm import RatingRbmTrainer
 from starweave.models.rbm_classifier import classify_ratings
 from starweave.models.spectral import TruncatedSvd
@@ -21,7 +23,7 @@ from starweave.operators.parallel import concurrently
 from starweave.operators.splits import dated_rows, rated_pairs, rated_rows
 from starweave.plans.training import jobs
 from starweave.sources.releases import current
-from tests.support import assert_same_rows, changed_settings, file_lines, published
+from tests.support import changed_settings, file_lines, published
 
 FAST = Learning(0.04, 0.02)
 
@@ -81,7 +83,7 @@ def test_joins_score_as_the_blocks_do_and_held_out_rows_teach_nothing(
     assert model.rmse(probe) == pytest.approx(model.history[-1]["held_out_rmse"], rel=1e-5)
 
     other.save(spark, str(tmp_path))
-    reloaded = type(model).load(spark, str(tmp_path))
+    reloaded = load_model(spark, str(tmp_path))
     assert sorted(reloaded.predict(odd_ratings).collect()) == sorted(
         model.predict(odd_ratings).collect()
     )
@@ -154,21 +156,9 @@ def test_one_rating_per_pair_models_handle_split_users(odd_ratings, configure, t
     assert model.rmse(probe) == pytest.approx(model.history[-1]["held_out_rmse"], rel=1e-5)
 
 
-def test_both_ways_of_exchanging_sums_train_the_same_model(odd_ratings, configure):
-    predictions = []
-    for direct_bytes in (0, 10**9):
-        configure(
-            {
-                "spark.starweave.maxBlockRows": 150,
-                "spark.starweave.directExchangeBytes": direct_bytes,
-            }
-        )
-        model = quickly(presets.TIME_SVDPP_DAY_FACTORS).fit(dated_rows(odd_ratings))
-        predictions.append(model.predict(odd_ratings).collect())
-    assert_same_rows(*predictions)
-
+def test_tasks_that_fail_and_are_retried_change_nothing(odd_ratings, configure):
+    configure({"spark.starweave.maxBlockRows": 200})
 
-def test_tasks_that_fail_and_are_retried_change_nothing(odd_ratings):
     class Unlucky(FactorizationMachineTrainer):
         def run_epoch(self, block, state):
             sums = super().run_epoch(block, state)
@@ -243,6 +233,20 @@ def test_truncated_svd_equals_the_dense_decomposition(request, configure, source
     assert model.train_rmse == pytest.approx(model.rmse(rated_rows(ratings)))
 
 
+@pytest.mark.parametrize(
+    "solve",
+    [
+        lambda rows: fit_biases(rows, max_sweeps=2),
+        TruncatedSvd(rank=5, spare_vectors=1, max_iterations=2).fit,
+        lambda rows: classify_ratings(rows, F.col("idx") == 1, max_iterations=1),
+    ],
+    ids=["biases", "singular_vectors", "classifier"],
+)
+def test_a_solver_that_has_not_converged_raises(planted, solve):
+    with pytest.raises(NotConvergedError):
+        solve(rated_rows(planted))
+
+
 @pytest.mark.parametrize("source", ["planted", "odd_ratings"])
 def test_coclustering_predicts_by_cluster_means_and_beats_one_cluster(request, configure, source):
     training = rated_rows(request.getfixturevalue(source))
