@@ -72,9 +72,8 @@ class LicenceModel:
         predicted = predicted.groupBy("doc_id").agg(F.collect_list(notice).alias("notices"))
 
         candidates = fetch(materialize(predicted), texts).select("*", F.inline("notices"))
-        candidates = candidates.withColumn("words", _words(F.get("text", "paragraph_no")))
         confirmed = (
-            self._with_similarity(candidates)
+            self._with_similarity(candidates.withColumn("text", F.get("text", "paragraph_no")))
             .filter(F.col("similarity") >= min_similarity)
             .groupBy("doc_id")
             .agg(F.collect_list(notice.withField("similarity", F.col("similarity"))).alias("found"))
@@ -123,15 +122,20 @@ class LicenceModel:
         )
 
     def _with_similarity(self, candidates: DataFrame) -> DataFrame:
-        """The greatest share of the word pairs of a template of its `family` that `words` has."""
+        """The greatest share of the word pairs of a template of its `family` that a `text` has.
+
+        All numbers count as equal here, since a family spans the versions of a licence.
+        """
+        words = _words(F.regexp_replace("text", "[0-9]+", "0"))
         templates = _template_table(candidates.sparkSession, self.templates)
-        templates = templates.withColumn("words", _words(F.col("text"))).groupBy("family")
+        templates = templates.withColumn("words", words).groupBy("family")
         templates = templates.agg(F.collect_list(_pairs(F.col("words"))).alias("templates"))
         shares = F.transform(
             "templates", lambda pairs: F.size(F.array_intersect("pairs", pairs)) / F.size(pairs)
         )
         return (
-            candidates.withColumn("pairs", _pairs(F.col("words")))
+            candidates.withColumn("words", words)
+            .withColumn("pairs", _pairs(F.col("words")))
             .join(F.broadcast(templates), "family")
             .withColumn("similarity", F.array_max(shares))
         )
