@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,12 +127,11 @@ class Workspace:
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A workspace whose tables are deleted on leaving, so results must be materialized within.
 
-    Meanwhile Spark frees the shuffle files of each step as soon as its table is written.
+    Meanwhile Spark frees the shuffle files of each step as soon as its table is written, unless the
+    session has its own setting for that.
     """
-    scratch, before = Scratch(spark), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with closing(Scratch(spark)) as scratch, ExitStack() as on_leaving:
+        if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            on_leaving.callback(spark.conf.unset, _SHUFFLE_CLEANUP)
         yield Workspace(scratch)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-        scratch.close()
