@@ -8,14 +8,14 @@ import json
 import logging
 from collections.abc import Sequence
 
-from starweave.catalog import all_jobs
+from starweave.catalog import JOB_MODULES, all_jobs
 from starweave.session import build_session, timed
 from starweave.sources.releases import publish
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> None:
     """Run the job, publish its output if asked to, and show the start of its result."""
-    jobs = all_jobs()
+    jobs = all_jobs(modules)
     overview = (
         f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()
     )

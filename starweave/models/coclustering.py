@@ -150,6 +150,7 @@ def _best_clusters(sums: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _table(blocks: RatingBlocks, side: str) -> DataFrame:
     def columns(block: Block, state: State) -> Arrays:
-        return {"cluster_no": state[f"cluster.{side}"][state["best"]], "mean": state[f"mean.{side}"]}
+        clusters = state[f"cluster.{side}"][state["best"]]
+        return {"cluster_no": clusters, "mean": state[f"mean.{side}"]}
 
     return blocks.parameters(side, columns, "cluster_no int, mean double")

@@ -74,8 +74,8 @@ class Descent(ABC):
     """The schedule and the steps of the descent. A subclass supplies the model.
 
     A mini-batch has at least `batch_rows`, unless the input or the largest allowed block has fewer;
-    by default it is small enough to follow descent rating by rating. Rates are multiplied by `decay`
-    after each epoch.
+    by default it is small enough to follow descent rating by rating. Rates are multiplied by
+    `decay` after each epoch.
     """
 
     epochs: int = 20
@@ -240,7 +240,8 @@ class Descent(ABC):
         for name, term in self.all_terms().items():
             shared = block.axes[term.axis].shared
             before, strain = state.pop(f"before.{name}"), state.pop(f"strain.{name}")[shared]
-            columns[term.axis] += [strain[:, None], reach(strain)[:, None], state[name][shared] - before]
+            change = state[name][shared] - before
+            columns[term.axis] += [strain[:, None], reach(strain)[:, None], change]
             joint = is_learned_elsewhere(block, state, term.axis)[shared]
             state[name][shared[joint]] = before[joint]
         return {axis: np.hstack(parts, dtype=np.float32) for axis, parts in columns.items()}

@@ -147,8 +147,8 @@ class ImplicitFactorTrainer(FactorTrainer):
     these ratings rather than one per rating.
 
     A user who is split over blocks takes the same step once per epoch. The parts of their implicit
-    sum are added up before it, and the pulls on that sum after it; every block then passes the whole
-    pull on to the user's movies that it holds.
+    sum are added up before it, and the pulls on that sum after it; every block then passes the
+    whole pull on to the user's movies that it holds.
     """
 
     implicit_deviation: float = 0.0

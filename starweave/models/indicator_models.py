@@ -127,8 +127,9 @@ class OneHotNetworkTrainer(Descent):
         """Train on `training`, noting the errors on it and on `held_out` after every epoch."""
         with self.blocks(training, held_out) as blocks:
             history = self.train(blocks)
-            dense = {name: row[0].tolist() for name, row in blocks.common("hidden", "output").items()}
+            common = blocks.common("hidden", "output")
             users, movies = map(value_tables(blocks, self.saved()).get, ("user", "movie"))
+        dense = {name: rows[0].tolist() for name, rows in common.items()}
         bias = blocks.mean + dense["output_bias"][0] if blocks.mean is not None else None
         layers = (dense.get(name, []) for name in ("hidden_biases", "output_weights"))
         return OneHotNetwork(*layers, bias, users, movies, history=history)

@@ -126,9 +126,10 @@ class RatingRbmTrainer:
     def _update(self, block: Block, state: State, totals: Sums) -> Sums:
         _note_errors(block, state, totals)
         support = (rating_counts(state, "movie") + self.damping).astype(np.float32)[:, None, None]
+        n_users = max(totals["n_users"][0], 1)
         gradients = {
             "weights": totals["movie"] / support - self.penalty * state["weights"],
-            "hidden_bias": (totals["hidden_bias"] / max(totals["n_users"][0], 1)).astype(np.float32),
+            "hidden_bias": (totals["hidden_bias"] / n_users).astype(np.float32),
         }
         for name, gradient in gradients.items():
             speed = self.momentum * state.get(f"speed.{name}", 0.0) + self.rate * gradient
@@ -156,9 +157,8 @@ def _count_levels(block: Block, state: State, totals: Sums) -> Sums:
 
 
 def _hidden_inputs(block: Block, state: State, levels: np.ndarray) -> Sums:
-    return {
-        "user": training_sums(block, "user", state["weights"][training_index(block, "movie"), levels])
-    }
+    weights = state["weights"][training_index(block, "movie"), levels]
+    return {"user": training_sums(block, "user", weights)}
 
 
 def _hidden_probabilities(state: State, inputs: np.ndarray) -> np.ndarray:

@@ -98,7 +98,7 @@ def record(state: State, **figures: float | np.ndarray) -> None:
 
 
 def run_step(step: Step, stored: pa.Table, inbox: pa.Table, resume: bool) -> pa.Table:
-    """From the rows of a block and those of its state and totals, the rows of its state and sums."""
+    """From the rows of a block and of its state and totals, those of its new state and sums."""
     if not stored.num_rows:
         return stored
     block, (state, received) = to_block(stored), _split_arrays(inbox)

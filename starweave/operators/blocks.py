@@ -191,7 +191,7 @@ class Blocks:
     def _plan(self, steps: Sequence[Step]) -> DataFrame:
         def apply(step: Step, inbox: DataFrame, resume: bool) -> DataFrame:
             both = self._cached.groupBy("block").cogroup(self._by_block(inbox))
-            return both.applyInArrow(lambda block, rows: run_step(step, block, rows, resume), SCHEMA)
+            return both.applyInArrow(lambda own, sent: run_step(step, own, sent, resume), SCHEMA)
 
         stored = self._loop.table("state")
         totals = add_up(stored.filter("is_sum"), self.count)
@@ -265,7 +265,8 @@ def block_count(spark: SparkSession, n_rows: int, max_rows: int, min_rows: int)
 
     The blocks can shape a model, so their number follows from the settings and not the cluster.
     """
-    needed, tasks = ceil(n_rows / min(max_rows, MAX_BLOCK_ROWS.get(spark))), TRAINING_TASKS.get(spark)
+    needed = ceil(n_rows / min(max_rows, MAX_BLOCK_ROWS.get(spark)))
+    tasks = TRAINING_TASKS.get(spark)
     if needed > tasks:
         return ceil(needed / tasks) * tasks
     return max(needed, min(n_rows // min_rows, tasks), 1)

@@ -123,7 +123,7 @@ class RatingBlocks(Blocks):
 
 
 def prepare_block(rows: pa.Table, extend: Extend | None = None) -> Arrays:
-    """The arrays of one block, from its ratings with the flags `held` and `is_shared` (the user)."""
+    """The arrays of one block, from its ratings with the flags `held` and `is_shared`."""
     rows = rows.sort_by([(name, "ascending") for name in ("held", "user_id", "row_id")])
     arrays = {
         "rating": rows["rating"].to_numpy().astype(np.float32),

@@ -41,7 +41,8 @@ def test_every_sender_gets_the_total_and_own_rows_pass(spark, fan_in):
 
     own = [row(block, False, 1, [0.5, float(block)]) for block in range(7)]
     sums = [row(block, True, block % 2, [1.0, float(block)]) for block in range(7)]
-    totals = [row(block, True, block % 2, [3.0, 9.0] if block % 2 else [4.0, 12.0]) for block in range(7)]
+    by_key = [[4.0, 12.0], [3.0, 9.0]]
+    totals = [row(block, True, block % 2, by_key[block % 2]) for block in range(7)]
     added = add_up(literal_table(spark, own + sums, SCHEMA), 7, fan_in)
     assert sorted(map(tuple, added.collect())) == sorted(own + totals)
 
@@ -86,10 +87,11 @@ def test_a_busy_user_is_split_and_the_others_are_not(spark, configure):
 def test_held_out_rows_overfill_no_block_and_move_no_training_row(spark, configure, n_training):
     configure({"spark.starweave.maxBlockRows": 3000})
     training = busy_ratings(spark).filter(F.col("row_id") < n_training)
-    alone, beside = (RatingBlocks(training, held, width=1).rows for held in (None, busy_ratings(spark)))
+    alone = RatingBlocks(training, width=1).rows
+    beside = RatingBlocks(training, busy_ratings(spark), width=1).rows
     assert beside.groupBy("block", "held").count().agg(F.max("count")).first()[0] < 1.5 * 3000
-    places = (sorted(rows.filter("NOT held").select("row_id", "block").collect()) for rows in (alone, beside))
-    assert next(places) == next(places)
+    places = beside.filter("NOT held").select("row_id", "block").collect()
+    assert sorted(places) == sorted(alone.select("row_id", "block").collect())
 
 
 def test_steps_stop_when_done_and_survive_the_loss_of_the_cache(spark, odd_ratings, configure):

@@ -73,11 +73,12 @@ def test_the_item_autoencoder_propagates_the_true_gradient():
     user, movie = np.array([(u, m) for u in range(5) for m in range(4) if (u + m) % 3]).T
     rating, flags = 1 + (user * 2 + movie) % 5, np.zeros(len(user), bool)
     columns = {"user_id": user, "movie_id": movie, "rating": rating, "row_id": np.arange(len(user))}
-    block, state = Block(0, prepare_block(pa.table(columns | {"held": flags, "is_shared": flags}))), {}
+    rows = pa.table(columns | {"held": flags, "is_shared": flags})
+    block, state = Block(0, prepare_block(rows)), {}
     note_counts(block, state, count_ratings(block, state, {}))
     item_autoencoder.ItemAutoencoderTrainer(hidden_units=3)._initialize(block, state, 3.0)
-    draw = np.random.default_rng(0)
-    weights = {name: draw.normal(size=state[name].shape) for name in ("encoder", "decoder", "bias", "hidden_bias")}
+    draw, names = np.random.default_rng(0), ("encoder", "decoder", "bias", "hidden_bias")
+    weights = {name: draw.normal(size=state[name].shape) for name in names}
     state |= weights
 
     decoded = item_autoencoder._decode(block, state, item_autoencoder._encode(block, state))
@@ -101,7 +102,9 @@ def test_the_item_autoencoder_propagates_the_true_gradient():
     [(presets.TIME_SVDPP_DAY_FACTORS, dated_rows), (RatingRbmTrainer(), rated_pairs)],
     ids=["descent", "boltzmann"],
 )
-def test_an_oversized_probe_set_is_scored_and_teaches_nothing(spark, planted, configure, trainer, rows_of):
+def test_an_oversized_probe_set_is_scored_and_teaches_nothing(
+    spark, planted, configure, trainer, rows_of
+):
     configure({"spark.starweave.maxBlockRows": 4000})
     training, trainer = rows_of(planted), replace(trainer, epochs=2)
 

@@ -206,7 +206,7 @@ def test_neighbours_are_the_same_from_small_blocks(odd_dir, odd_ratings):
 
 
 def test_a_long_history_is_spread_over_tasks_although_blocks_outnumber_cores(spark):
-    ratings = spark.range(3000).selectExpr("IF(id < 1000, 0, id DIV 4) AS user_id", "id AS movie_id")
+    ratings = spark.range(3000).selectExpr("IF(id < 1000, 0, id DIV 4) user_id", "id movie_id")
     n_blocks = 4 * spark.sparkContext.defaultParallelism
     placed, n_tasks = deal_to_tasks(ratings, n_blocks, task_pairs=10_000)
     rows = placed.toPandas()

@@ -28,7 +28,7 @@ def write_delivery(folder):
 
 
 def predictions_before_saving(spark, name, model):
-    rows = [(at, user, movie, min(day, 9999), 0, 5) for at, (user, movie, day) in enumerate(REQUESTS)]
+    rows = [(at, *pair, min(day, 9999), 0, 5) for at, (*pair, day) in enumerate(REQUESTS)]
     predicted = model.predict(frame(spark, "ratings", rows)).collect()
     return [(name, row.row_id, *REQUESTS[row.row_id], row.pred) for row in predicted]
 
