@@ -66,14 +66,17 @@ class LicenceModel:
         `unknown` if there is none, as for a null or empty text. `paragraph_break` is a pattern.
         """
         texts = texts_of(docs).withColumn("text", F.split("text", paragraph_break))
-        paragraphs = texts.select("doc_id", F.posexplode_outer("text").alias("paragraph_no", "text"))
-        predicted = self.classify(paragraphs).filter(F.col("family") != UNKNOWN)
+        numbered = F.posexplode_outer("text").alias("paragraph_no", "text")
+        predicted = self.classify(texts.select("doc_id", numbered)).filter(F.col("family") != UNKNOWN)
         notice = F.struct("paragraph_no", "family", "probability")
         predicted = predicted.groupBy("doc_id").agg(F.collect_list(notice).alias("notices"))
 
-        candidates = fetch(materialize(predicted), texts).select("*", F.inline("notices"))
+        with_text = F.transform(
+            "notices", lambda one: one.withField("text", F.get("text", one["paragraph_no"]))
+        )
+        candidates = fetch(materialize(predicted), texts).select("doc_id", F.inline(with_text))
         confirmed = (
-            self._with_similarity(candidates.withColumn("text", F.get("text", "paragraph_no")))
+            self._with_similarity(candidates)
             .filter(F.col("similarity") >= min_similarity)
             .groupBy("doc_id")
             .agg(F.collect_list(notice.withField("similarity", F.col("similarity"))).alias("found"))

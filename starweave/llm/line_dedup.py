@@ -60,17 +60,12 @@ class TemplateTree:
         with underscores added if that name is taken. A null text, like one that loses every line,
         becomes empty.
         """
-        dropped, lines = unused_name(docs, "dropped_lines"), unused_name(docs, "lines")
-        notes = self.recurring_lines(docs).toDF("doc_id", dropped)
-        text, loses_lines = F.coalesce("text", F.lit("")), F.col(dropped).isNotNull()
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-        rebuilt = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+        dropped, text = unused_name(docs, "dropped_lines"), F.coalesce("text", F.lit(""))
+        shortened = F.when(F.isnotnull(dropped), _without_lines(text, F.col(dropped)))
         return (
-            annotate(one_row_per_id(docs), notes)
-            .withColumn(lines, F.when(loses_lines, F.split(text, "\n")))
-            .withColumn("text", F.when(loses_lines, rebuilt).otherwise(text))
+            annotate(one_row_per_id(docs), self.recurring_lines(docs).toDF("doc_id", dropped))
+            .withColumn("text", shortened.otherwise(text))
             .withColumn(dropped, F.coalesce(dropped, F.array().cast("array<int>")))
-            .drop(lines)
         )
 
     def recurring_lines(self, docs: DataFrame) -> DataFrame:
@@ -103,7 +98,7 @@ class TemplateTree:
         )
 
     def _masked(self, lines: DataFrame) -> DataFrame:
-        """Replace each `line` by its tokens, singly spaced, with wildcards for the variable ones."""
+        """Replace each `line` by its tokens, singly spaced, with the variable ones masked."""
         line, masked = F.col("line"), F.col("masked")
         mask = F.when(line.rlike(_VARIABLE_MARK), F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD))
         constant_share = 1 - _count(masked, WILDCARD) / (_count(masked, " ") + 1)
@@ -145,6 +140,20 @@ class TemplateTree:
         )
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """The text without the lines of the sorted `numbers`, in time linear in its length."""
+
+    def flags_up_to(number: Column, at: Column) -> Column:
+        n_staying = number - F.coalesce(F.get(numbers, at - 1) + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(False), n_staying), True)
+
+    flags = F.flatten(F.transform(numbers, flags_up_to))
+    lines = F.zip_with(
+        F.split(text, "\n"), flags, lambda line, goes: F.when(goes, None).otherwise(line)
+    )
+    return F.array_join(lines, "\n")
+
+
 def _position() -> Column:
     return F.struct("doc_id", "line_no")
 

@@ -55,8 +55,15 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert result[0].dropped_lines_ == [0, 5, 6] and result[0].lines == "in the way"
 
 
+def test_a_text_of_very_many_lines_is_rebuilt_under_a_filter(spark):
+    rows = ["a footer\nown words\n" * 100_000, *["a footer"] * 4]
+    cleaned = TemplateTree().clean(documents(spark, rows)).filter("text != ''")
+    assert [row.text for row in cleaned.collect()] == ["own words\n" * 100_000]
+
+
 @pytest.mark.parametrize(
-    "tree", [TemplateTree(), TemplateTree(min_docs=2, depth=1, min_constant_share=0.7, keep_first=True)]
+    "tree",
+    [TemplateTree(), TemplateTree(min_docs=2, depth=1, min_constant_share=0.7, keep_first=True)],
 )
 def test_dropped_lines_equal_brute_force(spark, tree):
     draw, vocabulary = random.Random(0), ["a", "b", "7", "x9", *words("rare", 40)]
