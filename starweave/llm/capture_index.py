@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starweave.llm.frames import with_totals
 from starweave.llm.loser_tree import merge_runs
 from starweave.llm.tasks import map_rows
-from starweave.sources.storage import Scratch, make_folder, materialize
+from starweave.sources.storage import Scratch, full_uri, make_folder, materialize
 
 # An archive and an offset identify a capture, so comparing captures never gets past these columns.
 ORDER = ("url_key", "timestamp", "archive", "offset")
@@ -71,8 +71,8 @@ def capture_histories(records: DataFrame, run_captures: int = 50_000, fan_in: in
 
     runs = materialize(map_rows(captures, sort_into_runs, f"run long, place long, {columns}"))
     with closing(Scratch(records.sparkSession)) as scratch:
-        spill_folder = scratch.new_path()
-        make_folder(records.sparkSession, spill_folder)
+        make_folder(records.sparkSession, path := scratch.new_path())
+        spill_folder = full_uri(records.sparkSession, path)
 
         def merge_range(rows: Iterator[tuple]) -> Iterator[tuple]:
             slices = ([row[2:] for row in run] for _, run in groupby(rows, itemgetter(0)))

@@ -29,7 +29,7 @@ from starweave.llm.warc_format import (
     split_head,
     unpack_records,
 )
-from starweave.sources.storage import list_names, make_folder, materialize
+from starweave.sources.storage import full_uri, list_names, make_folder, materialize
 
 SUFFIX = ".warc.gz"
 NO_URL = "about:blank"
@@ -69,10 +69,10 @@ def write_archives(
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
     captures = one_row_per_id(captures, "page_id", "payload")
-    crawl = uuid.uuid4().hex
+    crawl, folder_uri = uuid.uuid4().hex, full_uri(spark, folder)
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-        storage, root = FileSystem.from_uri(folder)
+        storage, root = FileSystem.from_uri(folder_uri)
         for first in rows:
             name, draft = f"pages-{first[0]}{SUFFIX}", f"{root}/_{uuid.uuid4().hex}.open"
             with storage.open_output_stream(draft, None, buffer_size=1 << 20) as stream:
