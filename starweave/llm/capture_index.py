@@ -31,6 +31,7 @@ ORDER = ("url_key", "timestamp", "archive", "offset")
 
 _DETAILS = "length url record_type page_id refers_to payload_bytes payload_digest".split()
 _SPILL_BATCH_ROWS = 512
+_URL = r"^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]+)([^/?#]*)([^?#]*)\??([^#]*)"
 
 
 def url_key(url: Column) -> Column:
@@ -39,8 +40,7 @@ def url_key(url: Column) -> Column:
     It is lower-cased, and loses its scheme, user, `www.`, default port and fragment. The labels of
     the host are reversed and the query's arguments sorted. Without a host, it is only lower-cased.
     """
-    pattern = r"^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]+)([^/?#]*)([^?#]*)\??([^#]*)"
-    host, port, path, query = (F.regexp_extract(F.lower(url), pattern, at) for at in (1, 2, 3, 4))
+    host, port, path, query = (F.regexp_extract(F.lower(url), _URL, at) for at in (1, 2, 3, 4))
     key = F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),
         F.when(port.isin(":80", ":443"), "").otherwise(port),
@@ -52,7 +52,9 @@ def url_key(url: Column) -> Column:
     return F.when(host != "", key).otherwise(F.lower(url))
 
 
-def capture_histories(records: DataFrame, run_captures: int = 50_000, fan_in: int = 64) -> DataFrame:
+def capture_histories(
+    records: DataFrame, run_captures: int = 50_000, fan_in: int = 64
+) -> DataFrame:
     """Order the records of `read_archives` by URL key and time, then by archive and offset.
 
     Returns them without payload, with their `url_key`, their `ordinal` in the whole index from 0,

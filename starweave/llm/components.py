@@ -13,7 +13,7 @@ from starweave.llm.frames import Workspace, with_totals
 
 
 def smallest_reachable(space: Workspace, links: DataFrame) -> DataFrame:
-    """(`doc_id`, `other`) for each document that reaches a smaller id over such links: the least."""
+    """From links (`doc_id`, `other`), the least `other` that each id reaches, if it is smaller."""
     ends = ("doc_id", "other")
     edges = links.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other"))
     edges = space.store(edges.filter("doc_id != other").distinct())

@@ -32,6 +32,7 @@ from starweave.sources.storage import materialize
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _ITEM_OVERHEAD_BYTES = 64
+_MATCHES = "doc_id long, item_id long, containment double"
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,7 @@ class ContainmentSearch:
             index = _ItemIndex(self, shared_items.value)
             return ((doc_id, *match) for doc_id, text in rows for match in index.contained(text))
 
-        found = materialize(map_rows(texts, search, "doc_id long, item_id long, containment double"))
+        found = materialize(map_rows(texts, search, _MATCHES))
         shared_items.destroy()
         return found
 

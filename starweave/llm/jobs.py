@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a data folder, with a row per document or page."""
+"""Each corpus operator applied to a whole table of a data folder."""
 
 from __future__ import annotations
 
@@ -107,7 +107,7 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each document's quality. The labels of a fifth of the ids are `held_out` of training."""
+    """Score each document's quality. A fifth of the ids are `held_out` of training."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return judge_quality(docs, labels)
 

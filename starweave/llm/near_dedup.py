@@ -81,7 +81,7 @@ class ChosenPathJoin:
         return Similarity(Fraction(self.threshold).limit_denominator(10_000), self.shingle_words)
 
     def trees_for(self, depth: int) -> int:
-        """How many trees keep a pair at the threshold together for `depth` levels, with `recall`."""
+        """The trees needed to keep a pair at the threshold together for `depth` levels."""
         sure_choices, extra_choice = divmod(1 / self.threshold, 1)
         survival = 1.0
         for _ in range(depth):
@@ -140,7 +140,8 @@ class _Forest:
             children = self._with_load(self._branch(members), pivot=pivot)
             equal = F.zip_with("tokens", "pivot.tokens", lambda own, other: own == other)
             agreement = F.size(F.array_remove(equal, False))
-            children = children.withColumns({"agreement": agreement, "pivot": F.col("pivot.doc_id")})
+            children = children.withColumn("agreement", agreement)
+            children = children.withColumn("pivot", F.col("pivot.doc_id"))
             large, depth = self._set_small_aside(children), depth + 1
             members = self._without_crowds(large).select("node", *sets.columns)
         return depth
@@ -188,14 +189,17 @@ class _Forest:
         self._pivot_links.append(links)
 
         crowd = links.select(F.col("other").alias("pivot"), "doc_id", F.lit(True).alias("linked"))
-        self._small_nodes.append(self._tiles(join_large(nearby, crowd, ["pivot", "doc_id"], "left")))
+        tiles = self._tiles(join_large(nearby, crowd, ["pivot", "doc_id"], "left"))
+        self._small_nodes.append(tiles)
         return join_large(large, crowd, ["pivot", "doc_id"], "left_anti")
 
     def _tiles(self, nearby: DataFrame) -> DataFrame:
         """Small nodes in which each part of a crowd meets each part of the documents around it."""
         half, linked = self._join.node_load // 2, F.col("linked").isNotNull()
         inside, outside = (F.sum(F.when(side, F.col("weight"))) for side in (linked, ~linked))
-        sides = with_totals(nearby, ["pivot"], "doc_id", "outside > 0", inside=inside, outside=outside)
+        sides = with_totals(
+            nearby, ["pivot"], "doc_id", "outside > 0", inside=inside, outside=outside
+        )
 
         def parts(load: Column, is_own_side: Column) -> Column:
             all_parts = F.sequence(F.lit(0).cast("long"), F.ceil(load / half) - 1)

@@ -59,7 +59,7 @@ class PieceModel:
             if kind == _NORMAL
         }
         self._normal = list(self._scores)
-        self._fallback = [byte for byte in range(256) if byte > 127 or chr(byte) not in self._scores]
+        self._fallback = [b for b in range(256) if b > 127 or chr(b) not in self._scores]
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. Equal stretches, mostly words, are segmented once per call."""

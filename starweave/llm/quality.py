@@ -42,7 +42,7 @@ class QualityModel:
     intercept: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `margin` and `score` of each whole text; an empty one scores as a typical one."""
+        """`doc_id`, `margin` and `score` of each whole text; an empty one counts as typical."""
         margin = self.margin(F.col("saving"), F.col("n_bytes"))
         score = 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
         savings = self.savings(texts_of(docs))
@@ -163,7 +163,8 @@ def _logistic_curve(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray
     while True:
         scores = logistic(inputs @ curve)
         curvature = inputs.T * (weights * scores * (1 - scores)) @ inputs + penalty
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (labels - scores)) - penalty @ curve)
+        pull = inputs.T @ (weights * (labels - scores)) - penalty @ curve
+        step = np.linalg.solve(curvature, pull)
         better = min((curve + step / 2**halvings for halvings in range(12)), key=loss)
         if loss(curve) - loss(better) < 1e-9:
             return curve.tolist()

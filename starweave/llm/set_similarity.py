@@ -1,4 +1,4 @@
-"""What a task does for the near-duplicate search: sketch texts, and compare small groups of them."""
+"""The tasks of the near-duplicate search: sketching texts, and comparing small groups of them."""
 
 from __future__ import annotations
 
@@ -43,8 +43,9 @@ class Similarity:
     shingle_words: int
 
     def sketch(self, rows: Iterator[tuple], seed: int) -> Iterator[tuple]:
-        """Rows of `SKETCH_SCHEMA`: a digest of the whole set, its minwise tokens, a byte of each."""
-        multipliers = np.random.default_rng(seed).integers(0, 2**32, (SKETCH_SIZE, 1), np.uint32) | 1
+        """Rows of `SKETCH_SCHEMA`: a digest of the set, its minwise tokens, a byte of each."""
+        draws = np.random.default_rng(seed).integers(0, 2**32, (SKETCH_SIZE, 1), np.uint32)
+        multipliers = draws | 1
         for doc_id, raw in rows:
             shingles = self._shingles(raw)
             tokens = _minwise_tokens(shingles, multipliers) if len(shingles) else None

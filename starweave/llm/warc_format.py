@@ -37,7 +37,8 @@ def split_head(message: bytes) -> tuple[dict[str, str], bytes]:
 def pack_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One compressed record; its length and block digest are added to the `fields`."""
     closing = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    return zlib.compress(head("WARC/1.1", {**fields, **closing}) + block + _BLANK_LINE, level, _GZIP)
+    record = head("WARC/1.1", {**fields, **closing}) + block + _BLANK_LINE
+    return zlib.compress(record, level, _GZIP)
 
 
 def unpack_records(stream: BinaryIO) -> Iterator[tuple[int, int, dict[str, str], bytes]]:

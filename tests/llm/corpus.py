@@ -38,7 +38,7 @@ def odd_rows(first_id=1000):
     texts = [None, "", " \t\n", "x", "\0 日本語 😀", prose("long", 30_000), "y" * 5000]
     rows = list(enumerate(texts, start=first_id))
     repeated, contested = (2**40, prose("twice", 40)), -7
-    return [*rows, repeated, repeated, (contested, "a"), (contested, "b"), (None, prose("twice", 40))]
+    return [*rows, repeated, repeated, (contested, "a"), (contested, "b"), (None, repeated[1])]
 
 
 def as_read(rows):

@@ -10,7 +10,7 @@ from tests.llm.corpus import as_read, by_id, documents, odd_rows, runs_python
 
 @pytest.mark.parametrize(("radix", "rounds"), [(4, 3), (2, 5), (3, 0)])
 def test_groups_equal_those_of_a_dictionary(spark, radix, rounds):
-    rows = ["a b", "ab", "a\x0b\x0cb", "a\r\nb", "a b", "A b", "é  ", "\t\té"]
+    rows = ["a b", "ab", "a\x0b\x0cb", "a\r\nb", "a\u00a0b", "A b", "é  ", "\t\té"]
     rows += ["many copies"] * 300 + odd_rows()
     texts = as_read(rows)
     bare = {doc_id: re.sub(r"[ \t-\r]", "", text) for doc_id, text in texts.items()}
@@ -30,4 +30,5 @@ def test_entries_whose_short_digests_collide_stay_apart(spark):
     schema = """doc_id long, best struct<shortness: int, doc_id: long>, digest long, sha256 binary,
         n_bytes int"""
     root = merge_tree(literal_table(spark, rows, schema), radix=2, rounds=3).collect()
-    assert sorted((row.run, row.best.doc_id, row.group_size) for row in root) == [(0, 0, 20), (0, 1, 20)]
+    entries = sorted((row.run, row.best.doc_id, row.group_size) for row in root)
+    assert entries == [(0, 0, 20), (0, 1, 20)]

@@ -39,11 +39,11 @@ def test_joins_stay_exact_when_the_bitmap_is_full(spark, monkeypatch, bitmap_wor
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [(7 * at % 61, 7 * (at + 1) % 61) for at in range(60)]
     hub = [(999, at) for at in range(100, 400)] + [(500, 500), (601, 600), (600, 601)]
-    links, settings = literal_table(spark, chain + hub, "doc_id long, other long"), spark.conf.getAll
+    links = literal_table(spark, chain + hub, "doc_id long, other long")
+    settings = spark.conf.getAll
     with frames.workspace(spark) as space:
         roots = dict(smallest_reachable(space, links).collect())
-    assert roots == dict.fromkeys(range(1, 61), 0) | dict.fromkeys([*range(101, 400), 999], 100) | {
-        601: 600
-    }
+    around_hub = dict.fromkeys([*range(101, 400), 999], 100)
+    assert roots == dict.fromkeys(range(1, 61), 0) | around_hub | {601: 600}
     assert not list(Path(shared_folder(spark)).glob("starweave-scratch-*"))
     assert spark.conf.getAll == settings

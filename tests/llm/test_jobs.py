@@ -113,7 +113,8 @@ def test_each_stage_of_the_pipeline_takes_effect_and_a_rerun_resumes(spark, tmp_
         staying = set(kept.doc_id)
     assert gone == [set(range(0, 120, 4)), {200, *range(300, 330)}, {201, 202}, {203}]
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    not_callable = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", not_callable)
     assert corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").count() == len(expected)
 
 

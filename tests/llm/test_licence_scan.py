@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from starweave.llm.licence_scan import UNKNOWN, fit_licence_model
@@ -23,7 +25,7 @@ UNSEEN = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    ordinary = [f"The {prose(at, 4)} of the {prose(-at, 3)} is in a work by all" for at in range(200)]
+    ordinary = [f"The {prose(n, 4)} of the {prose(-n, 3)} is in a work by all" for n in range(200)]
     return fit_licence_model(documents(spark, [*ordinary, *odd_rows()]))
 
 
@@ -48,7 +50,7 @@ def test_notices_are_listed_in_order_and_odd_rows_are_unknown(spark, model):
 
 
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
-    wrapped = "Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided\nthat the following conditions are met"
+    wrapped = textwrap.fill(NOTICES["bsd"][-1], 50)
     docs = documents(spark, ["Mozilla 2 License MPL 0 Public Mozilla", wrapped])
     assert by_id(model.classify(docs.select("doc_id", "text")))[0].family == "mpl"
     result = by_id(model.scan(docs, paragraph_break=r"\n\s*\n"))

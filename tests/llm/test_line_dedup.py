@@ -39,12 +39,12 @@ def brute_force(rows, tree):
 
 
 def test_variable_fields_are_generalised_and_prose_stays(spark):
-    bodies = [f"It was the {prose(seed, 9)}\n\nonly here {seed:x>{seed}}y\n{seed} {seed}" for seed in range(6)]
-    bodies = [body.replace("only here", prose(-seed - 1, 2)) for seed, body in enumerate(bodies)]
-    # The mail addresses and names are made up for the test.
+    bodies = [f"It was the {prose(n, 9)}\n\n{prose(-n - 1, 2)} x{n}\n{n} {n}" for n in range(6)]
+    # The names and mail addresses are made up for the test.
+    footer = "This was posted by {0} in the forum\n  Write  to\t{0}@example.org\r"
     rows = [
-        f"Page {seed} of 9\n{body}\nThis was posted by {name} in the forum\n  Write  to\t{name}@example.org\r"
-        for seed, (body, name) in enumerate(zip(bodies, words("names", 6), strict=True))
+        f"Page {page} of 9\n{body}\n{footer.format(name)}"
+        for page, (body, name) in enumerate(zip(bodies, words("names", 6), strict=True))
     ]
     rows += ["my refrain\n" * 20, "Page 12 of 40", *["four times only"] * 4]
     docs = documents(spark, rows)

@@ -66,8 +66,9 @@ def test_the_number_of_trees_gives_the_target_recall(threshold, depth):
     draw, join = random.Random(0), ChosenPathJoin(threshold=threshold, recall=0.9)
 
     def survives(levels):
-        choices = int(1 / threshold + draw.random())
-        return not levels or any(draw.random() < threshold and survives(levels - 1) for _ in range(choices))
+        choices = range(int(1 / threshold + draw.random()))
+        children = (draw.random() < threshold and survives(levels - 1) for _ in choices)
+        return not levels or any(children)
 
     def recall(trees):
         return sum(any(survives(depth) for _ in range(trees)) for _ in range(40_000)) / 40_000

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starweave.llm.jobs import judge_quality
 from starweave.llm.quality import QualityModel, fit_quality_model
@@ -39,8 +38,8 @@ def test_held_out_labels_have_no_effect(spark):
     docs, labels = documents(spark, TEXTS), label_table(spark, list(enumerate(TRUTH)))
     judged = by_id(judge_quality(docs, labels))
     held_out = [doc_id for doc_id, row in judged.items() if row.held_out]
-    flipped = F.when(F.col("doc_id").isin(held_out), 1 - F.col("quality")).otherwise(F.col("quality"))
-    assert by_id(judge_quality(docs.repartition(5), labels.withColumn("quality", flipped))) == judged
+    flipped = label_table(spark, [(at, good ^ (at in held_out)) for at, good in enumerate(TRUTH)])
+    assert by_id(judge_quality(docs.repartition(5), flipped)) == judged
     assert [judged[at].predicted for at in held_out] == [TRUTH[at] for at in held_out]
 
 

@@ -18,10 +18,11 @@ from tests.llm.corpus import as_read, by_id, documents, odd_rows
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 ASSIGNMENT = 'password = "not-a-real-one'
 BUDGET = 1 << 20
+FRAGMENTS = [*"%\\&#;25u0dx8=\n ", "&#0;", "%C3", "\\ud800", "eJw", ACCESS_KEY]
 
 
-def b64(raw):
-    return base64.b64encode(raw).decode()
+def b64(raw, last_digits=b"+/"):
+    return base64.b64encode(raw, last_digits).decode()
 
 
 WRAPPERS = {
@@ -29,7 +30,7 @@ WRAPPERS = {
     ("unicode",): lambda text: "".join(f"\\u{ord(letter):04x}" for letter in text),
     ("base64",): lambda text: b64(text.encode()),
     ("base64", "gzip"): lambda text: b64(gzip.compress(text.encode())),
-    ("base64", "zlib"): lambda text: base64.urlsafe_b64encode(zlib.compress(text.encode())).decode(),
+    ("base64", "zlib"): lambda text: b64(zlib.compress(text.encode()), b"-_"),
     ("base64", "zstd", "gzip"): lambda text: b64(zstandard.compress(gzip.compress(text.encode()))),
 }
 
@@ -39,14 +40,15 @@ def spelled(text):
 
 
 def test_plain_secrets_and_near_misses():
-    text = f"😀 API_Key': 'abc123' token=short {ACCESS_KEY} {ACCESS_KEY[:-1]} secret={'0f' * 12} {'a' * 23}"
+    text = f"😀 API_Key': 'abc123' token=short {ACCESS_KEY} {ACCESS_KEY[:-1]}"
+    text += f" secret={'0f' * 12} {'a' * 23}"
     assert spelled(text) == [
         ("assign", "API_Key': 'abc123"),
         ("access", ACCESS_KEY),
         ("assign", f"secret={'0f' * 12}"),
         ("hex", "0f" * 12),
     ]
-    assert spelled("toKen=abcdefgh paſsword=abcdefgh secret=token: abcdefgh") == []
+    assert spelled("to\u212aen=abcdefgh pa\u017fsword=abcdefgh secret=token: abcdefgh") == []
 
 
 @pytest.mark.parametrize("depth", [1, 2, 3])
@@ -65,7 +67,7 @@ def test_every_nesting_is_unwrapped_and_mapped_back(depth):
         quote(quote(ASSIGNMENT)),
         ASSIGNMENT.replace('"', '\\"'),
         ASSIGNMENT.replace('"', "&quot;").replace("=", "&#x3d;"),
-        ASSIGNMENT.replace("ss", "s​s").replace("p", "ｐ"),
+        ASSIGNMENT.replace("ss", "s\u200bs").replace("p", "\uff50"),
         b64(ASSIGNMENT.encode("utf-16-le")),
         base64.encodebytes(f"{'.' * 50} {ASSIGNMENT}".encode()).decode().strip(),
         "path/" + b64(f"..... {ASSIGNMENT}".encode()),
@@ -92,7 +94,7 @@ def test_a_layer_that_decodes_to_itself_is_taken_once(monkeypatch):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"%\\&#;25u0dx8=\n ", "&#0;", "%C3", "\\ud800", "eJw", ACCESS_KEY])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_spans_of_garbage_lie_in_the_text(parts):
     text = "".join(parts)
     assert all(0 <= start < end <= len(text) for _, start, end, _ in find_secrets(text, BUDGET))

@@ -24,7 +24,7 @@ def unigram_model(scores, special_type=3):
     """A model file with the given pieces after <unk> and <s>, and without byte fallback."""
     pieces = [("<unk>", 0, 2), ("<s>", 0, special_type), *((*piece, 1) for piece in scores.items())]
     return b"".join(
-        message(1, message(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+        message(1, message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for text, score, kind in pieces
     )
 
@@ -48,12 +48,15 @@ def test_ids_and_decoding_equal_the_library(both, texts):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-9, -1)), st.text("ab", min_size=1, max_size=10))
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-9, -1)),
+    st.text("ab", min_size=1, max_size=10),
+)
 def test_viterbi_finds_the_best_of_all_segmentations(scores, text):
     scores = {"a": -4, "b": -3, **scores}
 
     def best(rest):
-        options = (score + best(rest[len(p) :]) for p, score in scores.items() if rest.startswith(p))
+        options = (scores[p] + best(rest[len(p) :]) for p in scores if rest.startswith(p))
         return max(options, default=0)
 
     automaton = PieceAutomaton([p.encode() for p in scores], np.array([*scores.values()], float))

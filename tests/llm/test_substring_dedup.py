@@ -36,7 +36,8 @@ def test_expansion_gives_the_common_prefixes_up_to_the_limit(raw, limit):
     order = suffix_array(text)
     assert [text[start:].tolist() for start in order] == suffixes
     common = [len(os.path.commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
-    assert bounded_common_prefixes(text[order - 1], limit).tolist() == [min(n, limit) for n in common]
+    derived = bounded_common_prefixes(text[order - 1], limit)
+    assert derived.tolist() == [min(length, limit) for length in common]
 
 
 @settings(deadline=None, database=None)
@@ -54,10 +55,12 @@ def test_a_shard_finds_where_each_string_starts_first(segments, length):
 @pytest.mark.parametrize(("length", "anchor_bytes"), [(100, 1 << 19), (100, 150), (7, 1 << 19)])
 def test_removal_equals_brute_force(spark, length, anchor_bytes):
     passage = prose("passage", 200).encode("ascii", "ignore").decode()
-    rows = [passage, f"<{passage[:99]}>", f"<{passage[200:300]}>", f"{passage[:100]}{passage[500:600]}"]
-    rows += [f"{prose(seed, 20)} {passage[seed : 90 + 3 * seed]} {prose(-seed, 9)}" for seed in range(40)]
+    rows = [passage, f"<{passage[:99]}>", f"<{passage[200:300]}>"]
+    rows += [passage[:100] + passage[500:600]]
+    rows += [f"{prose(n, 20)} {passage[n : 90 + 3 * n]} {prose(-n, 9)}" for n in range(40)]
     rows += ["ab" * 700, "ba" * 51, f"{prose('again', 30)} / {prose('again', 30)}", *[passage] * 50]
-    rows += [prose("ends", 30) + "é", prose("ends", 30) + "è", prose("cut", 12), prose("cut", 40)[90:]]
+    rows += [prose("ends", 30) + "é", prose("ends", 30) + "è"]
+    rows += [prose("cut", 12), prose("cut", 40)[90:]]
     rows += odd_rows()
     result = by_id(remove_repeated_substrings(documents(spark, rows), length, anchor_bytes))
     assert result == brute_force(rows, length)
