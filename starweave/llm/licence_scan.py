@@ -67,7 +67,8 @@ class LicenceModel:
         """
         texts = texts_of(docs).withColumn("text", F.split("text", paragraph_break))
         numbered = F.posexplode_outer("text").alias("paragraph_no", "text")
-        predicted = self.classify(texts.select("doc_id", numbered)).filter(F.col("family") != UNKNOWN)
+        predicted = self.classify(texts.select("doc_id", numbered))
+        predicted = predicted.filter(F.col("family") != UNKNOWN)
         notice = F.struct("paragraph_no", "family", "probability")
         predicted = predicted.groupBy("doc_id").agg(F.collect_list(notice).alias("notices"))
 

@@ -25,13 +25,14 @@ def pages(spark, rows):
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 5])
 def test_pages_survive_the_round_trip(spark, tmp_path, min_revisit_bytes):
-    bodies = ["<p>é</p>", None, "", "<p>é</p>", "\r\n\r\nWARC/1.1\r\n\0", prose(0, 100_000), *["hot"] * 50]
+    bodies = ["<p>é</p>", None, "", "<p>é</p>", "\r\n\r\nWARC/1.1\r\n\0", prose(0, 100_000)]
+    bodies += ["hot"] * 50
     rows = [(at, f"http://example.org/{at}", html) for at, html in enumerate(bodies)]
     rows[1:3] = [(1, None, None), (2, "http://example.org/ä b\r\nWARC-Type: x", "")]
     odd = [rows[0], (4, "http://example.org/lost", ""), (None, "http://example.org/none", "x")]
     folder = f"{tmp_path}/with space"
-    files = write_archives(pages(spark, rows + odd), folder, None, min_revisit_bytes, 2000).collect()
-    assert len(files) > 3 and sum(file.n_records for file in files) == len(rows)
+    files = write_archives(pages(spark, rows + odd), folder, None, min_revisit_bytes, 2000)
+    assert files.count() > 3 and sum(file.n_records for file in files.collect()) == len(rows)
 
     records = by_id(read_archives(spark, folder).select("page_id", "*"))
     payloads = [(html or "").encode() for html in bodies]
@@ -62,10 +63,13 @@ def test_a_task_that_fails_midway_leaves_no_record_twice(spark, tmp_path, monkey
     monkeypatch.setattr(warc, "pack_record", unlucky)
     rows = [(at, f"http://example.org/{at}", prose(at, 50)) for at in range(90)]
     write_archives(pages(spark, rows), str(tmp_path), archive_bytes=2000)
-    assert sorted(row.page_id for row in read_archives(spark, str(tmp_path)).collect()) == [*range(90)]
+    records = read_archives(spark, str(tmp_path)).collect()
+    assert sorted(record.page_id for record in records) == [*range(90)]
 
 
-@pytest.mark.parametrize("damage", [lambda raw: raw[:-3], lambda raw: raw[:30] + b"?" + raw[31:], gzip.compress])
+@pytest.mark.parametrize(
+    "damage", [lambda raw: raw[:-3], lambda raw: raw[:30] + b"?" + raw[31:], gzip.compress]
+)
 def test_a_damaged_archive_is_refused(damage):
     record = pack_record({"WARC-Type": "response"}, b"HTTP/1.1 200 OK\r\n\r\nbody", 6)
     assert [found[:2] for found in unpack_records(io.BytesIO(2 * record))] == [
@@ -95,14 +99,16 @@ def test_url_keys(spark):
 
 
 @pytest.mark.parametrize(("run_captures", "fan_in"), [(50_000, 64), (7, 3)])
-def test_histories_are_globally_ordered_whether_or_not_runs_spill(spark, tmp_path, run_captures, fan_in):
+def test_histories_are_globally_ordered_even_if_runs_spill(spark, tmp_path, run_captures, fan_in):
     hosts = ["www.hot.example", "hot.example", "a.example", "b.test"]
-    rows = [(at, f"http://{hosts[at % 4]}/{at % 11 * (at % 4 > 1)}", prose(at % 50, 5)) for at in range(300)]
+    urls = (f"http://{hosts[at % 4]}/{at % 11 * (at % 4 > 1)}" for at in range(300))
+    rows = [(at, url, prose(at % 50, 5)) for at, url in enumerate(urls)]
     captured_at = F.timestamp_seconds(F.nullif(F.col("page_id") * 37 % 41, F.lit(0)) * 10**7)
     write_archives(pages(spark, rows), str(tmp_path), captured_at, archive_bytes=10_000)
     index = capture_histories(read_archives(spark, str(tmp_path)), run_captures, fan_in)
     ordered = sorted(index.collect(), key=lambda row: [row[name] for name in ORDER])
-    assert [row.ordinal for row in ordered] == sorted(row.page_id for row in ordered) == [*range(300)]
+    assert [row.ordinal for row in ordered] == [*range(300)]
+    assert sorted(row.page_id for row in ordered) == [*range(300)]
     totals, so_far = Counter(row.url_key for row in ordered), Counter()
     for row in ordered:
         so_far[row.url_key] += 1
