@@ -39,8 +39,13 @@ def first_occurrences(segments: Sequence[bytes], length: int) -> tuple[np.ndarra
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The suffixes of a text whose last symbol is unique, in order, by prefix doubling."""
-    suffixes, ordered = _sorted_with_places(text)
-    ranks, tied, depth = np.empty(len(text), np.int64), np.arange(len(text)), 1
+    keys, depth, bits = text.copy(), 1, int(text.max()).bit_length()
+    while depth < len(text) and (depth + 1) * bits + len(text).bit_length() < 64:
+        keys <<= bits
+        keys[:-depth] |= text[depth:]
+        depth += 1
+    suffixes, ordered = _sorted_with_places(keys)
+    ranks, tied = np.empty(len(text), np.int64), np.arange(len(text))
     while True:
         # A suffix's rank is the first row of those that it is tied with; only ties are sorted on.
         opens = starts_run(ordered)
@@ -57,31 +62,39 @@ def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     """For each row, the length of its common prefix with the row before, or `limit` if longer."""
     size = len(transform)
     rows_by_symbol, first_column = _sorted_with_places(transform)
-    last_to_first = np.empty(size, np.int64)
-    last_to_first[rows_by_symbol] = np.arange(size)
     opens_symbol = starts_run(first_column)
+    occurrences = first_column * size + rows_by_symbol
+
+    # A row's symbol links it to a row of the first column, and to its neighbours with that symbol.
+    last_to_first, next_alike = np.empty(size, np.int64), np.empty(size, np.int32)
+    last_to_first[rows_by_symbol] = np.arange(size)
+    next_alike[rows_by_symbol] = np.append(np.where(opens_symbol, size, rows_by_symbol)[1:], size)
+    alike_before = np.where(opens_symbol, -1, np.roll(rows_by_symbol, 1))
 
     # The queue holds the row intervals of some strings of `level` symbols.
     lows = np.flatnonzero(opens_symbol)
     highs = np.append(lows[1:], size)
-    prefixes = np.full(size + 1, limit)
+    prefixes = np.full(size + 1, limit, np.int32)
     prefixes[lows] = prefixes[size] = 0
     for level in range(1, limit):
         if not len(lows):
             break
-        # Extending every string backwards by one symbol maps its rows to one interval per symbol.
+        # A string extends backwards by each symbol in its interval of the transform. The symbol's
+        # last row there gives the end of the new interval.
         widths = highs - lows
+        ends = widths.cumsum()
         sources = np.repeat(np.arange(len(lows)), widths)
-        rows = np.arange(len(sources)) + (highs - np.cumsum(widths))[sources]
-        mapped = np.sort(sources << 32 | last_to_first[rows])
-        rows = mapped & 0xFFFFFFFF
-        firsts = np.flatnonzero((np.diff(mapped, prepend=-2) != 1) | opens_symbol[rows])
-        lows, highs = rows[firsts], rows[firsts] + np.diff(firsts, append=len(rows))
-
-        # An interval whose end is not yet a boundary fixes its value; only those are extended.
-        fresh = prefixes[highs] == limit
-        lows, highs = lows[fresh], highs[fresh]
+        rows = np.arange(ends[-1]) + (highs - ends)[sources]
+        lasts = np.flatnonzero(next_alike[rows] >= highs[sources])
+        bottoms = last_to_first[rows[lasts]]
+
+        # An interval whose end is not yet a boundary fixes its value; only those are queued.
+        fresh = np.flatnonzero(prefixes[1:][bottoms] == limit)
+        outer_lows, lows = lows[sources[lasts[fresh]]], bottoms[fresh]
+        highs = lows + 1
         prefixes[highs] = level
+        wide = np.flatnonzero(alike_before[lows] >= outer_lows)
+        lows[wide] = occurrences.searchsorted(first_column[lows[wide]] * size + outer_lows[wide])
     return prefixes[:size]
 
 
