@@ -60,6 +60,12 @@ _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     # The shuffle files of a job are useless once its result is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A chain of steps makes a long plan with nothing to infer or reuse.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.exchange.reuse": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # A block is bounded anyway, and at this value Spark does not measure a batch after every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Rows can be large here.
     "spark.sql.parquet.columnarReaderBatchSize": "64",
     "spark.sql.inMemoryColumnarStorage.batchSize": "16",

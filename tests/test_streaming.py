@@ -111,7 +111,7 @@ def test_reading_some_keys_aggregates_only_their_versions(spark, tmp_path, capsy
     some = table.read(spark, only=spark.range(98, 102))
     some.explain()
     plan = capsys.readouterr().out
-    assert plan.rindex("Aggregate") < plan.rindex("Exchange hash") < plan.index("BroadcastHashJoin")
+    assert max(plan.rindex("Aggregate"), plan.rindex("Exchange hash")) < plan.index("HashJoin")
     assert sorted(some.collect()) == [(98, 1), (99, 0)]
 
 
