@@ -10,7 +10,8 @@ Neighbouring windows mostly share their anchor, and together they form a segment
    earliest position. Anchors that still have too much text are cut again by longer anchors, in the
    end by the whole window, so that no shard is large.
 3. Each shard builds its Burrows-Wheeler transform and expands intervals up to `min_length`, which
-   tells where each distinct window occurs first; see `burrows_wheeler`.
+   tells where each distinct window occurs first; see `burrows_wheeler`. Here too, a segment whose
+   anchor now occurs only once has nothing to be compared with.
 4. Every document loses the bytes under its other windows.
 
 Hashes only decide what is indexed together. A collision costs work, and never changes a result.
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from math import ceil
-from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -49,7 +49,7 @@ SHARD_BYTES = 128 << 10
 # Stands for the end of a run of windows that reaches the end of its document.
 _END = 2**31 - 1
 _RUNS = "doc_id long, start int, stop int"
-_SEGMENTS = "anchor long, doc_id long, start int, segment binary"
+_SEGMENTS = "anchor long, doc_id long, start int, segment binary, places int"
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -175,16 +175,16 @@ def _distinct_segments(stretches: DataFrame, min_length: int, anchor_length: int
         for doc_id, offset, raw, *skipped in rows:
             for first, last in _gaps(*skipped, len(raw) - min_length + 1):
                 part = raw[first : last + min_length - 1]
-                anchors, starts, stops, _ = segments_of(part, min_length, anchor_length)
-                for anchor, start, stop in zip(anchors.tolist(), starts.tolist(), stops.tolist()):
+                columns = (one.tolist() for one in segments_of(part, min_length, anchor_length))
+                for anchor, start, stop, places in zip(*columns):
                     segment = part[start : stop + min_length - 1]
-                    yield anchor, doc_id, offset + first + start, segment
+                    yield anchor, doc_id, offset + first + start, segment, places
 
     return (
         map_rows(stretches, cut, _SEGMENTS)
-        .groupBy("anchor", "segment")
+        .groupBy("anchor", "segment", "places")
         .agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-        .select("anchor", "earliest.*", "segment", F.length("segment").alias("n_bytes"))
+        .select("anchor", "earliest.*", "segment", "places", F.length("segment").alias("n_bytes"))
     )
 
 
@@ -192,26 +192,28 @@ def _first_runs(segments: DataFrame, min_length: int) -> DataFrame:
     """The runs of windows that are the first of their kind."""
 
     def index(anchors: Iterator[list[tuple]]) -> Iterator[tuple]:
-        for shard in _shards(anchors):
-            shard.sort(key=itemgetter(1, 2))
-            runs = first_occurrences([segment for *_, segment in shard], min_length)
-            for owner, offset, count in zip(*(column.tolist() for column in runs)):
-                _, doc_id, start, _ = shard[owner]
-                yield doc_id, start + offset, start + offset + count
+        shard, size = [], 0
+        for rows in anchors:
+            for _, doc_id, start, segment, places in rows:
+                if len(rows) == places == 1:
+                    yield doc_id, start, start + len(segment) - min_length + 1
+                else:
+                    shard.append((doc_id, start, segment))
+                    size += len(segment)
+            if size >= SHARD_BYTES:
+                yield from _first_runs_in_shard(shard, min_length)
+                shard, size = [], 0
+        if shard:
+            yield from _first_runs_in_shard(shard, min_length)
 
     return map_groups(segments, index, _RUNS)
 
 
-def _shards(anchors: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
-    shard, size = [], 0
-    for segments in anchors:
-        shard += segments
-        size += sum(len(row[3]) for row in segments)
-        if size >= SHARD_BYTES:
-            yield shard
-            shard, size = [], 0
-    if shard:
-        yield shard
+def _first_runs_in_shard(shard: list[tuple], min_length: int) -> Iterator[tuple]:
+    doc_ids, starts, segments = zip(*sorted(shard))
+    runs = first_occurrences(segments, min_length)
+    for owner, offset, count in zip(*(column.tolist() for column in runs)):
+        yield doc_ids[owner], starts[owner] + offset, starts[owner] + offset + count
 
 
 def _cut_out(texts: DataFrame, min_length: int) -> DataFrame:
