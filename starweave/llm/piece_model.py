@@ -100,13 +100,13 @@ class PieceModel:
         return ids[~(unknown & np.append(False, unknown[:-1]))] if unknown.any() else ids
 
     def _stay_apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Which pairs of pieces survive merging. Verdicts are kept in a table of fixed size."""
+        """Which pairs of pieces survive merging. Answers are kept in a table of fixed size."""
         pairs = (before - NONE) * len(self._ids) + after
-        cached = self._verdicts[pairs % _CACHED_PAIRS]
+        cached = self._answers[pairs % _CACHED_PAIRS]
         if len(missed := np.flatnonzero(cached >> 1 != pairs)):
             new, places = np.unique(pairs[missed], return_inverse=True)
             found = new << 1 | [self._pair_stays_apart(pair) for pair in new.tolist()]
-            self._verdicts[new % _CACHED_PAIRS], cached[missed] = found, found[places]
+            self._answers[new % _CACHED_PAIRS], cached[missed] = found, found[places]
         return cached & 1 == 1
 
     def _pair_stays_apart(self, pair: int) -> bool:
@@ -121,7 +121,7 @@ class PieceModel:
         return parts == wanted
 
     @cached_property
-    def _verdicts(self) -> np.ndarray:
+    def _answers(self) -> np.ndarray:
         return np.full(_CACHED_PAIRS, -1)
 
     @cached_property
