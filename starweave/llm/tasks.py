@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Spark's default of 64 MB is soon reached with texts, and each task then holds several copies of
+# such a batch outside the heap.
+_INPUT_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_INPUT_BATCH_BYTES = 2 << 20
+
 # A batch is turned into Python values in slices of about this many bytes.
 _SLICE_BYTES = 1 << 20
 
@@ -21,7 +26,12 @@ _OUTPUT_VALUES = 1 << 19
 def map_rows(
     rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Apply `work`, from an iterator of tuples to tuples of `schema`, once to each partition."""
+    """Apply `work`, from an iterator of tuples to tuples of `schema`, once to each partition.
+
+    A session that does not limit the bytes of an Arrow batch itself gets a low limit from here on.
+    """
+    if rows.sparkSession.conf.get(_INPUT_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_INPUT_BATCH_SETTING, _INPUT_BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
     return rows.mapInArrow(lambda batches: _batches(work(_tuples(batches)), arrow_schema), struct)
