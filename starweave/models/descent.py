@@ -334,7 +334,7 @@ def _value_table(blocks: RatingBlocks, axis: str, names: Sequence[str]) -> DataF
         return values | {title: values[title][:, 0].astype(np.float64) for title in numbers}
 
     types = {t: "double" if t in _NUMBER_COLUMNS else "array<float>" for t in titles.values()}
-    return blocks.parameters(axis, columns, ", ".join(map(" ".join, types.items())))
+    return blocks.parameters(axis, columns, ", ".join(map(" ".join, types.items())), names)
 
 
 def reach(strain: np.ndarray) -> np.ndarray:

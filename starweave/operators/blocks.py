@@ -60,7 +60,8 @@ _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     # The shuffle files of a job are useless once its result is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A chain of steps makes a long plan with nothing to infer or reuse.
+    # A chain of steps makes a long plan for few rows, with nothing to infer or reuse.
+    "spark.sql.codegen.wholeStage": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.exchange.reuse": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -168,7 +169,8 @@ class Blocks:
             load(block := to_block(stored), share)
             return to_rows(block)
 
-        self._replace_blocks(self._with_blocks(rows, rewrite, SCHEMA))
+        blocks = self._by_block(self._read(rows.sparkSession, "blocks"))
+        self._replace_blocks(blocks.cogroup(self._by_block(rows)).applyInArrow(rewrite, SCHEMA))
 
     def revise(self, change: Callable[[Block, State], None]) -> None:
         """Let `change` change the arrays of each block, given its state."""
@@ -180,18 +182,21 @@ class Blocks:
         unpack: Callable[[Block, State], pa.Table],
         schema: str,
         shared_key: Sequence[str] = (),
+        names: Sequence[str] = (),
     ) -> DataFrame:
         """The rows that `unpack` makes of each block's state. They outlive this context.
 
-        Rows that several blocks hold alike are kept once if `shared_key` identifies them.
+        Rows that several blocks hold alike are kept once if `shared_key` identifies them. If
+        `names` are given, only these arrays of the blocks and their states are read.
         """
 
         def rows_of(stored, state):
             table = unpack(to_block(stored), to_arrays(state))
             return pa.Table.from_batches(table.to_batches(max_chunksize=4096), table.schema)
 
-        states = self._read(self._spark, "state").filter("NOT is_sum")
-        rows = self._with_blocks(states, rows_of, schema)
+        needed = ~F.col("is_sum") & (F.col("name").isin(*names) if names else F.lit(True))
+        blocks, states = (self._read(self._spark, n).filter(needed) for n in ("blocks", "state"))
+        rows = self._by_block(blocks).cogroup(self._by_block(states)).applyInArrow(rows_of, schema)
         return materialize(rows.dropDuplicates(list(shared_key)) if shared_key else rows)
 
     def _plan(self, steps: Sequence[Step]) -> DataFrame:
@@ -215,12 +220,6 @@ class Blocks:
     def _by_block(self, rows: DataFrame) -> GroupedData:
         return self._placed(rows).groupBy("block")
 
-    def _with_blocks(
-        self, rows: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        blocks = self._by_block(self._read(rows.sparkSession, "blocks"))
-        return blocks.cogroup(self._by_block(rows)).applyInArrow(task, schema)
-
     def _read(self, session: SparkSession, name: str) -> DataFrame:
         return session.read.schema(SCHEMA).parquet(self._paths[name])
 

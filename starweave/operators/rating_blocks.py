@@ -107,19 +107,29 @@ class RatingBlocks(Blocks):
         return list(steps) if self.shares_users else [fused(*steps)]
 
     def parameters(
-        self, axis: str, columns: Callable[[Block, State], Arrays], schema: str
+        self,
+        axis: str,
+        columns: Callable[[Block, State], Arrays],
+        schema: str,
+        names: Sequence[str] = (),
     ) -> DataFrame:
-        """One row per key of `axis` with training ratings: the key and the given `columns`."""
+        """One row per key of `axis` with training ratings: the key and the given `columns`.
+
+        `names` may say which arrays of the state these need.
+        """
         keys = AXIS_KEYS[axis]
+        stored_keys = {key: f"{RESTING}{axis}.{key}" for key in keys}
+        if names:
+            names = [*names, *stored_keys.values(), *(f"{part}.{axis}" for part in Axis._fields)]
 
         def unpack(block: Block, state: State) -> pa.Table:
             learned = block.axes[axis].n_training > 0
-            values = {key: block[f"{RESTING}{axis}.{key}"] for key in keys} | columns(block, state)
+            values = {key: block[name] for key, name in stored_keys.items()} | columns(block, state)
             return to_table(**{name: column[learned] for name, column in values.items()})
 
         is_shared = self.shares_users or "user_id" not in keys
         keyed_schema = ", ".join([*(f"{key} bigint" for key in keys), schema])
-        return self.table(unpack, keyed_schema, keys if is_shared else ())
+        return self.table(unpack, keyed_schema, keys if is_shared else (), names)
 
 
 def prepare_block(rows: pa.Table, extend: Extend | None = None) -> Arrays:
