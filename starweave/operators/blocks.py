@@ -50,11 +50,14 @@ RESTING = "resting."
 # One aggregate adds up the sums of at most this many blocks; more blocks take more levels.
 FAN_IN = 128
 
-# Steps are chained into one Spark job, until there are this many of them or the rows of one block
+# Steps are chained into one Spark job, until there are this many of them or the rows of one task
 # add up to this many bytes.
 MAX_STEPS_PER_JOB = 10
 MAX_BYTES_PER_JOB = 64 << 20
 
+# A task groups up to this many bytes in a hash table. Beyond that it sorts them, which can spill.
+MAX_HASHED_BYTES = 8 << 20
+
 _LOOP_SETTINGS = {
     # The partitions follow from the blocks, so there is nothing to re-plan between steps.
     "spark.sql.adaptive.enabled": "false",
@@ -128,8 +131,7 @@ class Blocks:
             if some_steps not in self._plans:
                 self._plans[some_steps] = self._plan(some_steps)
             self._replace("state", self._plans[some_steps])
-            block_bytes = stored_bytes(self._spark, self._paths["state"]) // self.count + 1
-            self._steps_per_job = min(ceil(MAX_BYTES_PER_JOB / block_bytes), MAX_STEPS_PER_JOB)
+            self._adapt_to_size(stored_bytes(self._spark, self._paths["state"]))
             if log.isEnabledFor(logging.INFO):
                 self.history()
             if until_done and self.is_done():
@@ -199,6 +201,12 @@ class Blocks:
         rows = self._by_block(blocks).cogroup(self._by_block(states)).applyInArrow(rows_of, schema)
         return materialize(rows.dropDuplicates(list(shared_key)) if shared_key else rows)
 
+    def _adapt_to_size(self, step_bytes: int) -> None:
+        task_bytes = step_bytes // self._partitions + 1
+        self._steps_per_job = min(ceil(MAX_BYTES_PER_JOB / task_bytes), MAX_STEPS_PER_JOB)
+        groups = 1 << 16 if task_bytes <= MAX_HASHED_BYTES else 128
+        self._loop.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", groups)
+
     def _plan(self, steps: Sequence[Step]) -> DataFrame:
         def apply(step: Step, inbox: DataFrame, resume: bool) -> DataFrame:
             both = self._cached.groupBy("block").cogroup(self._by_block(inbox))

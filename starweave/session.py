@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark drops the checkpoints of intermediate results once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every sort takes a memory page, and clearing the default 64 MB outlasts a short task.
+    "spark.buffer.pageSize": "2m",
     # Recording the Python call site of every column expression slows down iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
