@@ -1,14 +1,16 @@
 """The task side of `starweave.operators.blocks`: a block's arrays, and the rows that hold them.
 
 A row has a `block`, the `name` of an array, a `key`, and some numbers in the list column of their
-type. In a sum, the key is a user, a movie or a matrix row, and Spark adds up the rows of all blocks
-by name and key. Any other array is the block's own, and the key numbers its pages.
+type. In a sum, the key is a matrix row or a tile of neighbouring users or movies, and Spark adds up
+the rows of all blocks by name and key. Any other array is the block's own, and the key numbers its
+pages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +31,14 @@ State = Arrays
 # key of that axis, or just for its shared keys. Any other array has the same shape in all blocks.
 Sums = Arrays
 
+# The numbers of consecutive ids that a tile of sums can span.
+TILE_SPANS = tuple(1 << bits for bits in range(9))
+TILE_COUNTS = "tiles."
+
 HISTORY = "history."
 _PENDING = "pending."
 _PAGE_VALUES = 1 << 15
+_BATCH_ROWS = 512
 
 
 class Axis(NamedTuple):
@@ -76,6 +83,38 @@ class Block(Arrays):
         return slice(self["n_training"], self["n_rows"])
 
 
+class Tiling(NamedTuple):
+    """How the sums of an axis are cut into rows.
+
+    A tile spans `spans[axis]` consecutive ids, with zeros for those that a block lacks. It is made
+    narrower, down to one id, while it has more than `max_values` numbers.
+    """
+
+    spans: Mapping[str, int]
+    max_values: int
+
+    def cut(self, axis: str, ids: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the tiles that the sorted `ids` fall into, and these tiles."""
+        span = self.spans[axis]
+        while span > 1 and span * prod(sums.shape[1:]) > self.max_values:
+            span //= 2
+        numbers, tile_of = np.unique(ids // span, return_inverse=True)
+        tiles = np.zeros((len(numbers), span, *sums.shape[1:]), sums.dtype)
+        tiles[tile_of, ids % span] = sums
+        return numbers, tiles
+
+
+class _Entry(NamedTuple):
+    """An array on its way into rows: for each of the `keys`, the next so many of its `values`."""
+
+    is_sum: bool
+    name: str
+    shape: tuple[int, ...]
+    keys: np.ndarray
+    lengths: np.ndarray
+    values: np.ndarray
+
+
 # A step gets the totals of the sums that the previous step returned, and updates the state.
 Step = Callable[[Block, State, Sums], Sums]
 
@@ -97,7 +136,18 @@ def record(state: State, **figures: float | np.ndarray) -> None:
         state[HISTORY + name] = np.array([*state.get(HISTORY + name, ()), value])
 
 
-def run_step(step: Step, stored: pa.Table, inbox: pa.Table, resume: bool) -> pa.Table:
+def count_tiles(block: Block) -> Arrays:
+    """Per axis, the number of tiles that its shared keys fall into at each of `TILE_SPANS`."""
+    shared = {name: axis.ids[axis.shared] for name, axis in block.axes.items()}
+    return {
+        TILE_COUNTS + name: np.array([len(np.unique(ids // span)) for span in TILE_SPANS])
+        for name, ids in shared.items()
+    }
+
+
+def run_step(
+    step: Step, stored: pa.Table, inbox: pa.Table, resume: bool, tiling: Tiling
+) -> pa.Table:
     """From the rows of a block and of its state and totals, those of its new state and sums."""
     if not stored.num_rows:
         return stored
@@ -105,28 +155,30 @@ def run_step(step: Step, stored: pa.Table, inbox: pa.Table, resume: bool) -> pa.
     if resume:
         state["done"] = False
 
-    totals = {}
+    totals = {name: _from_tiles(_axis_of(block, name), tiles) for name, tiles in received.items()}
     for name in [name.removeprefix(_PENDING) for name in state if name.startswith(_PENDING)]:
-        totals[name] = state.pop(_PENDING + name)
-        if name in received:
-            totals[name][_axis_of(block, name).shared] = received.pop(name)
+        whole = state.pop(_PENDING + name)
+        if name in totals:
+            whole[_axis_of(block, name).shared] = totals[name]
+        totals[name] = whole
 
-    batches = []
-    for name, values in fused(step)(block, state, totals | received).items():
+    sums = []
+    for name, values in fused(step)(block, state, totals).items():
         axis = _axis_of(block, name)
         keys = np.arange(len(values)) if axis is None else axis.ids[axis.shared]
         # The sums of keys that no other block holds are final already, and wait in the state.
         if len(keys) < len(values) or not len(keys):
             state[_PENDING + name], values = values, values[axis.shared]
-        if len(keys):
-            bounds = np.arange(len(keys) + 1) * values[0].size
-            batches.append(_batch(block.number, True, name, keys, values, bounds))
-    return pa.Table.from_batches([*_pages(block.number, state), *batches])
+        if axis is not None:
+            keys, values = tiling.cut(name.partition(".")[0], keys, values)
+        shape = values.shape[1:]
+        sums.append(_Entry(True, name, shape, keys, np.full(len(keys), prod(shape)), values))
+    return _to_table(block.number, [*_pages(state), *sums])
 
 
 def to_rows(block: Block) -> pa.Table:
     """A block as rows."""
-    return pa.Table.from_batches(_pages(block.number, block))
+    return _to_table(block.number, _pages(block))
 
 
 def to_block(rows: pa.Table) -> Block:
@@ -144,11 +196,13 @@ def _split_arrays(rows: pa.Table) -> tuple[Arrays, Sums]:
     labels = pc.binary_join_element_wise(rows["is_sum"].cast("string"), rows["name"], " ")
     labels = labels.combine_chunks().dictionary_encode().indices.to_numpy()
     order = np.lexsort([rows["key"].to_numpy(), labels])
-    rows, sizes = rows.take(order).combine_chunks(), np.bincount(labels)
-    for start, size in zip((sizes.cumsum() - sizes).tolist(), sizes.tolist(), strict=True):
-        is_sum, name, shape = (rows[field][start].as_py() for field in ("is_sum", "name", "shape"))
-        (lists,) = (rows[kind] for kind in VALUE_COLUMNS.values() if rows[kind][start].is_valid)
-        values = np.array(lists.chunk(0).slice(start, size).flatten())
+    rows, sizes = rows.take(order), np.bincount(labels)
+    starts = sizes.cumsum() - sizes
+    heads = (rows[field].take(starts).to_pylist() for field in ("is_sum", "name", "shape"))
+    columns = [rows[column].combine_chunks() for column in VALUE_COLUMNS.values()]
+    for start, size, is_sum, name, shape in zip(starts.tolist(), sizes.tolist(), *heads):
+        lists = next(column for column in columns if column[start].is_valid)
+        values = np.array(lists.slice(start, size).flatten())
         if is_sum:
             sums[name] = values.reshape(size, *shape)
         else:
@@ -160,27 +214,40 @@ def _axis_of(block: Block, name: str) -> Axis | None:
     return block.axes.get(name.partition(".")[0])
 
 
-def _pages(block: int, arrays: Arrays) -> Iterator[pa.RecordBatch]:
+def _from_tiles(axis: Axis | None, tiles: np.ndarray) -> np.ndarray:
+    if axis is None:
+        return tiles
+    numbers, places = np.divmod(axis.ids[axis.shared], tiles.shape[1])
+    return tiles[np.unique(numbers, return_inverse=True)[1], places]
+
+
+def _pages(arrays: Arrays) -> Iterator[_Entry]:
     for name, values in arrays.items():
         values = np.asarray(values)
-        bounds = np.append(np.arange(0, max(values.size, 1), _PAGE_VALUES), values.size)
-        yield _batch(block, False, name, np.arange(len(bounds) - 1), values, bounds)
+        pages = np.arange(max(values.size - 1, 0) // _PAGE_VALUES + 1)
+        lengths = np.minimum(values.size - pages * _PAGE_VALUES, _PAGE_VALUES)
+        yield _Entry(False, name, values.shape, pages, lengths, values)
 
 
-def _batch(
-    block: int, is_sum: bool, name: str, keys: np.ndarray, values: np.ndarray, bounds: np.ndarray
-) -> pa.RecordBatch:
-    """One row per key, with the numbers of `values` between its `bounds`."""
-    values = values.astype(np.int32) if values.dtype == bool else values
-    shape = values.shape[1:] if is_sum else values.shape
+def _to_table(block: int, entries: Iterable[_Entry]) -> pa.Table:
+    is_sum, names, shapes, keys, lengths, arrays = zip(*entries)
+    arrays = [values.astype(np.int32) if values.dtype == bool else values for values in arrays]
+    homes = [VALUE_COLUMNS[values.dtype.name] for values in arrays]
+    entry_of = np.repeat(np.arange(len(names)), [len(own) for own in keys])
     columns = {
-        "block": pa.array(np.full(len(keys), block, np.int32)),
-        "is_sum": pa.repeat(is_sum, len(keys)),
-        "name": pa.repeat(name, len(keys)),
-        "key": pa.array(keys),
-        "shape": pa.repeat(pa.scalar(shape, pa.list_(pa.int32())), len(keys)),
+        "block": np.full(len(entry_of), block, np.int32),
+        "is_sum": np.array(is_sum)[entry_of],
+        "name": pa.array(names).take(entry_of),
+        "key": np.concatenate(keys),
+        "shape": pa.array(shapes, pa.list_(pa.int32())).take(entry_of),
     }
     for kind, column in VALUE_COLUMNS.items():
-        columns[column] = pa.nulls(len(keys), pa.list_(pa.type_for_alias(kind)))
-    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), values.ravel())
-    return pa.record_batch(columns | {VALUE_COLUMNS[values.dtype.name]: lists})
+        is_used = (np.array(homes) == column)[entry_of]
+        bounds = np.append(0, np.cumsum(np.concatenate(lengths) * is_used))
+        parts = (values.ravel() for values, home in zip(arrays, homes) if home == column)
+        columns[column] = pa.ListArray.from_arrays(
+            pa.array(bounds, pa.int32()),
+            np.concatenate([np.empty(0, kind), *parts]),
+            mask=pa.array(~is_used),
+        )
+    return pa.Table.from_batches(pa.table(columns).to_batches(max_chunksize=_BATCH_ROWS))

@@ -7,9 +7,10 @@ by key over all blocks. As Spark operations, one such step is
     sums  groupBy(name, key)  ->  totals, one copy for each block that holds the key
 
 The rows are shuffled at the start and stay cached; only parameters and sums move. A block sums its
-own rows first, so a key sends one row per block however many ratings it has. State is written to
-the shared checkpoint folder as the steps go, and a step's result depends on its input alone, so a
-lost executor costs at most the steps since the last write.
+own rows first, so a key sends one sum per block however many ratings it has. Where ids lie close
+together, their sums share a row, as in a block matrix. State is written to the shared checkpoint
+folder as the steps go, and a step's result depends on its input alone, so a lost executor costs at
+most the steps since the last write.
 """
 
 from __future__ import annotations
@@ -29,11 +30,15 @@ from pyspark.sql import functions as F
 from starweave.operators.block_tasks import (
     HISTORY,
     SCHEMA,
+    TILE_COUNTS,
+    TILE_SPANS,
     VALUE_COLUMNS,
     Arrays,
     Block,
     State,
     Step,
+    Tiling,
+    count_tiles,
     run_step,
     to_arrays,
     to_block,
@@ -50,6 +55,13 @@ RESTING = "resting."
 # One aggregate adds up the sums of at most this many blocks; more blocks take more levels.
 FAN_IN = 128
 
+# Sums travel in tiles of neighbouring ids, as wide as they can be with this share of them in use.
+MIN_TILE_FILL = 0.7
+
+# One task copies a tile's totals to all blocks, so tiles get narrower as blocks get many.
+MAX_TILE_VALUES = 2048
+MAX_COPIED_VALUES = 1 << 20
+
 # Steps are chained into one Spark job, until there are this many of them or the rows of one task
 # add up to this many bytes.
 MAX_STEPS_PER_JOB = 10
@@ -113,10 +125,14 @@ class Blocks:
         prepare = self._prepare
 
         def pack(rows):
-            return to_rows(Block(rows["block"][0].as_py(), prepare(rows)))
+            block = Block(rows["block"][0].as_py(), prepare(rows))
+            block |= count_tiles(block)
+            return to_rows(block)
 
         self._replace_blocks(self._by_block(self.rows).applyInArrow(pack, SCHEMA))
         self._first_block = self._cached.agg(F.min("block")).first()[0]
+        tile_values = min(MAX_TILE_VALUES, MAX_COPIED_VALUES // self.count)
+        self.tiling = Tiling(self._tile_spans(), tile_values)
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -201,6 +217,17 @@ class Blocks:
         rows = self._by_block(blocks).cogroup(self._by_block(states)).applyInArrow(rows_of, schema)
         return materialize(rows.dropDuplicates(list(shared_key)) if shared_key else rows)
 
+    def _tile_spans(self) -> dict[str, int]:
+        """Per axis, the widest tile that its ids fill well enough. It has no effect on a total."""
+        counts = self._cached.filter(F.col("name").startswith(TILE_COUNTS)).groupBy("name")
+        counts = counts.agg(F.array(*(F.sum(F.get("longs", at)) for at in range(len(TILE_SPANS)))))
+        return {
+            name.removeprefix(TILE_COUNTS): max(
+                span for span, n in zip(TILE_SPANS, tiles) if MIN_TILE_FILL * span * n <= tiles[0]
+            )
+            for name, tiles in counts.collect()
+        }
+
     def _adapt_to_size(self, step_bytes: int) -> None:
         task_bytes = step_bytes // self._partitions + 1
         self._steps_per_job = min(ceil(MAX_BYTES_PER_JOB / task_bytes), MAX_STEPS_PER_JOB)
@@ -208,9 +235,14 @@ class Blocks:
         self._loop.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", groups)
 
     def _plan(self, steps: Sequence[Step]) -> DataFrame:
+        tiling = self.tiling
+
         def apply(step: Step, inbox: DataFrame, resume: bool) -> DataFrame:
+            def work(own, sent):
+                return run_step(step, own, sent, resume, tiling)
+
             both = self._cached.groupBy("block").cogroup(self._by_block(inbox))
-            return both.applyInArrow(lambda own, sent: run_step(step, own, sent, resume), SCHEMA)
+            return both.applyInArrow(work, SCHEMA)
 
         stored = self._loop.table("state")
         totals = add_up(stored.filter("is_sum"), self.count)

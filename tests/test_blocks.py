@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.operators.block_tasks import SCHEMA, Block, fused, record, to_block, to_rows
-from starweave.operators.blocks import add_up
+from starweave.operators.block_tasks import SCHEMA, Block, Tiling, fused, record, to_block, to_rows
+from starweave.operators.blocks import MAX_TILE_VALUES, add_up
 from starweave.operators.rating_blocks import (
     RatingBlocks,
     count_ratings,
@@ -66,6 +66,30 @@ def test_sums_are_added_up_across_blocks(odd_ratings, configure, block_rows, par
             assert sorted(counts.collect()) == sorted(expected.items())
 
 
+def test_tiles_are_padded_with_zeros_and_narrowed_for_wide_sums():
+    ids, tiling = np.array([-1, 0, 3, 9]), Tiling({"movie": 4}, max_values=8)
+    numbers, tiles = tiling.cut("movie", ids, np.array([1, 2, 3, 4]))
+    assert numbers.tolist() == [-1, 0, 2]
+    assert tiles.tolist() == [[0, 0, 0, 1], [2, 0, 0, 3], [0, 4, 0, 0]]
+    spans = [tiling.cut("movie", ids, np.ones((4, width)))[1].shape[1] for width in (2, 3, 100)]
+    assert spans == [4, 2, 1]
+
+
+@pytest.mark.parametrize(("stride", "span"), [(1, 256), (2**40 + 1, 1)])
+def test_only_close_ids_share_a_tile_and_the_totals_are_the_same(spark, configure, stride, span):
+    configure({"spark.starweave.maxBlockRows": 4000})
+    ratings = spark.range(20_000).selectExpr(
+        "id AS row_id", "id DIV 7 AS user_id", f"id % 500 * {stride} AS movie_id", "3 AS rating"
+    )
+    with RatingBlocks(ratings, width=1) as blocks:
+        assert blocks.tiling.spans["movie"] == span and blocks.tiling.max_values == MAX_TILE_VALUES
+        blocks.run([count_ratings, note_counts])
+        counts = blocks.parameters(
+            "movie", lambda _, state: {"n": rating_counts(state, "movie")}, "n bigint"
+        )
+    assert sorted(counts.collect()) == [(movie * stride, 40) for movie in range(500)]
+
+
 def busy_ratings(spark):
     return spark.range(30_000).selectExpr(
         "id AS row_id",
