@@ -1,10 +1,13 @@
 """Dropping boilerplate lines by a fixed-depth tree of line templates, in Spark SQL alone.
 
 As in the log parser Drain (He et al., 2017), tokens that are plainly variable are masked, and a
-line then descends by its token count and its leading tokens to a leaf. Within a leaf, a token is
-constant if enough documents have it at that place, and a variable field otherwise. Unlike Drain's
-first-come merging, these counts do not depend on the order of the lines, so they can be summed in
-parallel. A line's template is its constant tokens; templates that recur across documents go.
+line then descends by its token count and its leading tokens to a leaf. A token's support is how
+often the leaf has it at that place. A line's tokens are ranked by support, and its constants end
+where the support falls off. Since that is a ratio, the values of a field do not turn into constants
+as the corpus grows. Unlike Drain's first-come merging, these counts do not depend on the order of
+the lines, so they can be summed in parallel. A line's template is its constant tokens; templates
+that recur across documents go. What is left of a leaf is then counted again, so that a frequent
+template does not hide a rare one.
 
 Lines travel as two hashes. Tokens are compared only in leaves where a new template could recur,
 and once for each distinct line there.
@@ -23,11 +26,12 @@ from starweave.llm.frames import (
     fetch,
     one_row_per_id,
     texts_of,
+    union_all,
     unused_name,
     with_totals,
     workspace,
 )
-from starweave.operators.joins import salted_join
+from starweave.operators.joins import join_large, salted_join
 from starweave.sources.storage import materialize
 
 WILDCARD = "<*>"
@@ -37,6 +41,13 @@ _VARIABLE_MARK = "[0-9@]|://"
 _VARIABLE_TOKEN = f"(?<![^ ])[^ ]*?(?:{_VARIABLE_MARK})[^ ]*"
 _ODD_SPACING = r"\s\s+|[\t\x0B\f\r]"
 
+# The rarest constant of a line has at least this many times the support of any of its fields.
+_FIELD_GAP = 1.5
+
+# A token that is over this many times rarer than the one ranked before it is one value of many,
+# unless further constants go with it.
+_MANY_VALUES = 10
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -111,14 +122,11 @@ class TemplateTree:
         )
 
     def _generalise(self, space: Workspace, lines: DataFrame, texts: DataFrame) -> DataFrame:
-        """(`leaf`, `shape`, `template`) for the shapes that keep enough constant tokens."""
+        """(`leaf`, `shape`, `template`) for the shapes whose constant tokens may recur."""
         shapes = lines.groupBy("leaf", "shape").agg(
             F.count_distinct("doc_id").alias("n_docs"), F.min(_position()).alias("example")
         )
-        # A shape that recurs is all constant. So a new template needs enough of the other shapes.
-        rare_docs = F.sum(F.when(F.col("n_docs") < self.min_docs, F.col("n_docs")))
-        enough = f"support >= {self.min_docs}"
-        shapes = with_totals(space.store(shapes), ["leaf"], "shape", enough, support=rare_docs)
+        shapes = self._in_open_leaves(space.store(shapes))
 
         wanted = shapes.groupBy("example.doc_id").agg(
             F.collect_list(F.struct("leaf", "shape", "n_docs", "example.line_no")).alias("shapes")
@@ -126,18 +134,70 @@ class TemplateTree:
         examples = fetch(space.store(wanted), texts).withColumn("text", F.split("text", "\n"))
         examples = examples.select("text", F.inline("shapes"))
         examples = self._masked(examples.withColumn("line", F.get("text", "line_no")))
-        tokens = examples.withColumn("n_tokens", _count(F.col("line"), " ") + 1).select(
-            "leaf", "shape", "n_docs", "n_tokens", F.posexplode(F.split("line", " "))
+        tokens = F.transform(
+            F.split("line", " "), lambda token, at: F.when(token != WILDCARD, F.xxhash64(at, token))
         )
-        fields = tokens.filter(F.col("col") != WILDCARD)
-        fields = fields.withColumn("field", F.xxhash64("pos", "col")).drop("pos", "col")
-        constants = with_totals(fields, ["leaf", "field"], "shape", enough, support=F.sum("n_docs"))
-        return (
-            constants.groupBy("leaf", "shape", "n_tokens")
-            .agg(F.bit_xor("field").alias("template"), F.count("*").alias("n_constants"))
-            .filter(F.col("n_constants") >= self.min_constant_share * F.col("n_tokens"))
-            .select("leaf", "shape", "template")
+        shapes = space.store(examples.select("leaf", "shape", "n_docs", tokens.alias("tokens")))
+
+        found = []
+        while True:
+            found.append(space.store(self._templates(shapes)))
+            marked = join_large(shapes, found[-1], ["leaf", "shape"], "left")
+            shapes = space.store(self._left_over(marked))
+            if shapes.isEmpty():
+                return union_all(found)
+
+    def _in_open_leaves(self, shapes: DataFrame) -> DataFrame:
+        """The shapes of the leaves in which several shapes could share a recurring template."""
+        is_open = f"n_shapes > 1 AND support >= {self.min_docs}"
+        totals = {"n_shapes": F.count("*"), "support": F.sum("n_docs")}
+        return with_totals(shapes, ["leaf"], "shape", is_open, **totals).drop(*totals)
+
+    def _left_over(self, shapes: DataFrame) -> DataFrame:
+        """The shapes without a `template`, in the leaves that gave one and may give another."""
+        left = F.isnull("template")
+        is_open = f"changed AND n_shapes > 1 AND support >= {self.min_docs}"
+        totals = {
+            "changed": F.bool_or(~left),
+            "n_shapes": F.count_if(left),
+            "support": F.sum(F.when(left, F.col("n_docs"))),
+        }
+        shapes = with_totals(shapes, ["leaf"], "shape", is_open, **totals)
+        return shapes.filter(left).drop("template", *totals)
+
+    def _templates(self, shapes: DataFrame) -> DataFrame:
+        """(`leaf`, `shape`, `template`) by one count of the `tokens`, where it has support."""
+        enough, support = f"support >= {self.min_docs}", F.sum("n_docs")
+        keys = ["leaf", "shape", "n_docs", "n_tokens"]
+        tokens = shapes.withColumn("n_tokens", F.size("tokens"))
+        tokens = tokens.select(*keys, F.explode("tokens").alias("token")).dropna(subset="token")
+        # A token that is too rare on its own cannot be part of a recurring template.
+        tokens = with_totals(tokens, ["leaf", "token"], "shape", enough, support=support)
+        ranked = F.sort_array(F.collect_list(F.struct("support", "token")), asc=False)
+        n_constants = _n_constants(F.col("ranked"), self.min_constant_share * F.col("n_tokens"))
+        template = F.xxhash64(F.slice("ranked.token", 1, "n_constants")).alias("template")
+        proposed = (
+            tokens.groupBy(*keys)
+            .agg(ranked.alias("ranked"))
+            .withColumn("n_constants", n_constants)
+            .filter(F.isnotnull("n_constants"))
+            .select("leaf", "shape", "n_docs", template)
         )
+        proposed = with_totals(proposed, ["leaf", "template"], "shape", enough, support=support)
+        return proposed.select("leaf", "shape", "template")
+
+
+def _n_constants(ranked: Column, at_least: Column) -> Column:
+    """How many `ranked` tokens precede the first gap in support that leaves `at_least`, or null."""
+
+    def count_if_last(token: Column, at: Column) -> Column:
+        before = F.coalesce(F.get(ranked, at - 1)["support"], F.lit(0))
+        after = F.coalesce(F.get(ranked, at + 1)["support"], F.lit(0))
+        support = token["support"]
+        is_last = (support >= after * _FIELD_GAP) & (support * _MANY_VALUES >= before)
+        return F.when(is_last & (at + 1 >= at_least), at + 1)
+
+    return F.array_min(F.transform(ranked, count_if_last))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

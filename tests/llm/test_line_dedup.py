@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -8,6 +8,29 @@ from starweave.llm.line_dedup import TemplateTree
 from tests.llm.corpus import as_read, by_id, documents, odd_rows, prose, runs_python, words
 
 
+def constants_of(tokens, support, tree):
+    """The places and tokens that stay constant in a line, or None if too few do."""
+    fields = [field for field in enumerate(tokens) if field[1] != "<*>"]
+    fields = [field for field in fields if support[field] >= tree.min_docs]
+    fields.sort(key=support.get, reverse=True)
+    counts = [0, *map(support.get, fields), 0]
+    for n in range(1, len(fields) + 1):
+        is_gap = counts[n] >= 1.5 * counts[n + 1] and 10 * counts[n] >= counts[n - 1]
+        if is_gap and n >= tree.min_constant_share * len(tokens):
+            return frozenset(fields[:n])
+    return None
+
+
+def leaf_templates(shapes, tree):
+    """The template of each shape that has one. A shape is listed once per document."""
+    support = Counter(field for tokens in shapes for field in enumerate(tokens))
+    proposed = {tokens: constants_of(tokens, support, tree) for tokens in shapes}
+    votes = Counter(proposed[tokens] for tokens in shapes)
+    found = {shape: one for shape, one in proposed.items() if one and votes[one] >= tree.min_docs}
+    left = [tokens for tokens in shapes if tokens not in found]
+    return found | leaf_templates(left, tree) if found else {}
+
+
 def brute_force(rows, tree):
     """Build the whole tree in dictionaries, and list each document's recurring lines."""
     lines = {}
@@ -18,17 +41,14 @@ def brute_force(rows, tree):
                 enough = 1 - masked.count("<*>") / len(tokens) >= tree.min_constant_share
                 lines[doc_id, number] = tuple(masked if enough else tokens)
 
-    support = defaultdict(set)
-    for (doc_id, _), tokens in lines.items():
-        for field in enumerate(tokens):
-            support[len(tokens), tokens[: tree.depth], field].add((doc_id, tokens))
+    leaves = defaultdict(list)
+    for _, tokens in {(doc_id, tokens) for (doc_id, _), tokens in lines.items()}:
+        leaves[len(tokens), tokens[: tree.depth]].append(tokens)
+    templates = {leaf: leaf_templates(shapes, tree) for leaf, shapes in leaves.items()}
     members = defaultdict(list)
     for position, tokens in lines.items():
         leaf = (len(tokens), tokens[: tree.depth])
-        fields = [field for field in enumerate(tokens) if field[1] != "<*>"]
-        constants = tuple(field for field in fields if len(support[*leaf, field]) >= tree.min_docs)
-        is_general = len(constants) >= tree.min_constant_share * len(tokens)
-        members[leaf, constants if is_general else tokens].append(position)
+        members[leaf, templates[leaf].get(tokens, tokens)].append(position)
 
     dropped = defaultdict(list)
     for positions in members.values():
@@ -55,6 +75,28 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert result[0].dropped_lines_ == [0, 5, 6] and result[0].lines == "in the way"
 
 
+def filled(template, count):
+    """Lines whose fields each take one of 1,000 names that are made up for the test."""
+    draw, names = random.Random(template), sorted(set(words("names", 3000)))[:1000]
+    return [template.format(*draw.choices(names, k=template.count("{}"))) for _ in range(count)]
+
+
+@pytest.mark.parametrize("n_docs", [500, 20_000])
+def test_a_template_with_two_fields_goes_at_any_size(spark, n_docs):
+    rows = filled("This was posted by {} in the forum {}", n_docs)
+    assert TemplateTree().clean(documents(spark, rows)).filter("text = ''").count() == n_docs
+
+
+def test_a_large_leaf_loses_its_rare_template_too_and_keeps_its_prose(spark):
+    frequent = filled("This was posted by {} in the forum {}", 20_000)
+    rare = filled("This was posted by {} as reply to {}", 6)
+    own = [f"This was posted {prose(n, 6).upper()}" for n in range(50)]
+    own += filled("It was the {} {} {} {} {}", 10_000)
+    cleaned = TemplateTree(keep_first=True).clean(documents(spark, [*frequent, *rare, *own]))
+    staying = [row.text for row in cleaned.filter("text != ''").select("text").collect()]
+    assert len(staying) == 2 + len(own) and set(staying) == {frequent[0], rare[0], *own}
+
+
 def test_a_text_of_very_many_lines_is_rebuilt_under_a_filter(spark):
     rows = ["a footer\nown words\n" * 100_000, *["a footer"] * 4]
     cleaned = TemplateTree().clean(documents(spark, rows)).filter("text != ''")
