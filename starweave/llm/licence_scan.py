@@ -7,6 +7,9 @@ paragraphs of the corpus; held-out examples then set its temperature and the bia
 
 Every paragraph is scored by joining its features to the weights. A predicted family counts only if
 the paragraph also holds most word pairs of one of that family's templates.
+
+A hard-wrapped notice spans several paragraphs when those are lines. So runs of adjacent paragraphs
+that hold most word pairs of a template are classified too, and count if the families agree.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.frames import constant_rows, fetch, texts_of
@@ -64,6 +67,7 @@ class LicenceModel:
         A notice has a `paragraph_no` from 0, a `family`, its calibrated `probability` and the
         `similarity` to the closest template. `licence` is the family of the first notice. It is
         `unknown` if there is none, as for a null or empty text. `paragraph_break` is a pattern.
+        A notice may run on over paragraphs that have words; it is listed once, at its start.
         """
         texts = texts_of(docs).withColumn("text", F.split("text", paragraph_break))
         numbered = F.posexplode_outer("text").alias("paragraph_no", "text")
@@ -76,9 +80,15 @@ class LicenceModel:
             "notices", lambda one: one.withField("text", F.get("text", one["paragraph_no"]))
         )
         candidates = fetch(materialize(predicted), texts).select("doc_id", F.inline(with_text))
-        confirmed = (
+        wrapped = self._wrapped_notices(texts, min_similarity)
+        unbroken = (
             self._with_similarity(candidates)
             .filter(F.col("similarity") >= min_similarity)
+            .withColumn("last_no", F.col("paragraph_no"))
+            .select(*wrapped.columns)
+        )
+        confirmed = (
+            _listed_once(unbroken.unionByName(wrapped), _most_words(self.templates))
             .groupBy("doc_id")
             .agg(F.collect_list(notice.withField("similarity", F.col("similarity"))).alias("found"))
         )
@@ -125,12 +135,46 @@ class LicenceModel:
             .agg(F.array(*sums).alias("logits"))
         )
 
+    def _wrapped_notices(self, texts: DataFrame, min_similarity: float) -> DataFrame:
+        """The confirmed notices that run from `paragraph_no` to a later `last_no`."""
+        templates = _template_table(texts.sparkSession, self.templates)
+        templates = templates.withColumn("words", _words(_any_number("text")))
+        templates = templates.select("family", _pairs(F.col("words")).alias("template"))
+        known = ", ".join(f"'{pair}'" for row in templates.collect() for pair in row.template)
+
+        def with_pairs(rows: DataFrame, name: str, text: Column) -> DataFrame:
+            following = F.slice("words", 2, F.size("words"))
+            pairs = F.zip_with("words", following, lambda one, two: F.concat_ws(" ", one, two))
+            rows = rows.withColumn("words", _split(_any_number(text))).withColumn(name, pairs)
+            return rows.withColumn(name, F.expr(f"filter({name}, pair -> pair IN ({known}))"))
+
+        def share(pairs: str) -> Column:
+            return F.size(F.array_intersect("template", pairs)) / F.size("template")
+
+        # No run holds more of a template than its whole document does.
+        holds_template = share("pairs") >= min_similarity
+        likely = with_pairs(texts, "pairs", F.array_join("text", " "))
+        likely = likely.join(F.broadcast(templates), holds_template, "left_semi")
+
+        runs = _runs(likely, _most_words(self.templates))
+        runs = runs.withColumn("text", F.concat_ws(" ", "first", "inner", "last"))
+        runs = with_pairs(runs, "pairs", F.col("text")).join(F.broadcast(templates), holds_template)
+        runs = with_pairs(runs, "without_first", F.concat_ws(" ", "inner", "last"))
+        runs = with_pairs(runs, "without_last", F.concat_ws(" ", "first", "inner"))
+        needs_both_ends = share("pairs") > F.greatest(share("without_first"), share("without_last"))
+        runs = (
+            runs.filter(needs_both_ends)
+            .groupBy("doc_id", "paragraph_no", "last_no", "text", F.col("family").alias("held"))
+            .agg(F.max(share("pairs")).alias("similarity"))
+        )
+        return self.classify(materialize(runs)).filter("family = held").drop("held")
+
     def _with_similarity(self, candidates: DataFrame) -> DataFrame:
         """The greatest share of the word pairs of a template of its `family` that a `text` has.
 
         All numbers count as equal here, since a family spans the versions of a licence.
         """
-        words = _words(F.regexp_replace("text", "[0-9]+", "0"))
+        words = _words(_any_number("text"))
         templates = _template_table(candidates.sparkSession, self.templates)
         templates = templates.withColumn("words", words).groupBy("family")
         templates = templates.agg(F.collect_list(_pairs(F.col("words"))).alias("templates"))
@@ -170,6 +214,65 @@ def fit_licence_model(
     return model.calibrated_on(examples.filter(held_out))
 
 
+def _runs(texts: DataFrame, reach: int) -> DataFrame:
+    """Every run of two or more paragraphs with words over which `reach` words could be wrapped.
+
+    It goes from `paragraph_no` to `last_no`, and has the words within reach in its `first`, its
+    `inner` and its `last` paragraphs.
+    """
+    words = F.col("words")
+    paragraphs = texts.select("doc_id", F.posexplode_outer("text").alias("paragraph_no", "text"))
+    paragraphs = paragraphs.withColumn("words", _words(F.col("text"))).select(
+        "doc_id",
+        "paragraph_no",
+        F.slice(words, 1, reach).alias("opening"),
+        F.slice(words, F.greatest(F.size(words) - reach + 1, F.lit(1)), reach).alias("first"),
+    )
+    ahead = Window.partitionBy("doc_id").orderBy("paragraph_no").rowsBetween(1, reach)
+
+    def run_to(last: Column, at: Column) -> Column:
+        inner = F.flatten(F.slice("ahead", 1, at))
+        has_words = F.forall(F.slice("ahead", 1, at + 1), lambda one: F.size(one) > 0)
+        last_no = F.col("paragraph_no") + at + 1
+        run = F.struct(last_no.alias("last_no"), inner.alias("inner"), last.alias("last"))
+        return F.when((F.size("first") > 0) & has_words & (F.size(inner) < reach), run)
+
+    return paragraphs.withColumn("ahead", F.collect_list("opening").over(ahead)).select(
+        "doc_id", "paragraph_no", "first", F.inline(F.array_compact(F.transform("ahead", run_to)))
+    )
+
+
+def _listed_once(notices: DataFrame, reach: int) -> DataFrame:
+    """Drop each run that overlaps an unbroken notice of its family, or a better such run.
+
+    Only one notice can cross a paragraph break, so there a better run of any family prevails.
+    """
+    first, last = F.col("paragraph_no"), F.col("last_no")
+    rank = F.struct(
+        (last > first).alias("wrapped"),
+        (-F.col("similarity")).alias("distance"),
+        (last - first).alias("length"),
+        first,
+        last,
+        "family",
+    )
+    near = Window.partitionBy("doc_id").orderBy(first).rangeBetween(-reach, reach)
+
+    def beats(other: Column) -> Column:
+        n_shared = F.least(other["last_no"], last) - F.greatest(other["paragraph_no"], first) + 1
+        is_rival = (n_shared > 1) | ((n_shared == 1) & (other["family"] == F.col("family")))
+        return is_rival & (other < F.col("rank"))
+
+    ranked = notices.withColumn("rank", rank).withColumn("near", F.collect_list("rank").over(near))
+    return ranked.filter((first == last) | ~F.exists("near", beats)).drop("rank", "near")
+
+
+def _most_words(templates: Mapping[str, Sequence[str]]) -> int:
+    """A number of words that no template exceeds."""
+    texts = (text for family in templates.values() for text in family)
+    return max(len(re.split(_WORD_BREAK, text.lower())) for text in texts)
+
+
 def _ordinary_text(docs: DataFrame, count: int) -> DataFrame:
     texts = texts_of(docs)
     drawn = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(count)
@@ -209,6 +312,10 @@ def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     return constant_rows(spark, records, "number long, label int, family string, text string")
 
 
+def _any_number(text: Column | str) -> Column:
+    return F.regexp_replace(text, "[0-9]+", "0")
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(_split(text), "")
 

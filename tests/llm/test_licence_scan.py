@@ -2,6 +2,7 @@ import textwrap
 
 import pytest
 
+from starweave.llm.jobs import licence_report
 from starweave.llm.licence_scan import UNKNOWN, fit_licence_model
 from starweave.llm.licence_templates import NOTICES
 from tests.llm.corpus import as_read, by_id, documents, odd_rows, prose, runs_python
@@ -22,6 +23,22 @@ UNSEEN = {
     "They studied at MIT under the direction of a creative teacher.": UNKNOWN,
 }
 
+# Licence headers with their customary line breaks. The copyright holder is made up for the test.
+MIT_HEADER = """Copyright (c) 2031 Example Ltd.
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+GPL_HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+BSD_HEADER = """ * Copyright (c) 2031 Example Ltd.\r
+ * All rights reserved.\r
+ * Redistribution and use in source and binary forms, with or without\r
+ * modification, are permitted provided that the following conditions\r
+ * are met:"""
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -49,6 +66,29 @@ def test_notices_are_listed_in_order_and_odd_rows_are_unknown(spark, model):
     assert result == {at: (at, UNKNOWN, [], []) for at in as_read(rows) if at}
 
 
+def places(row):
+    return [(notice.paragraph_no, notice.family) for notice in row.notices]
+
+
+def test_the_report_finds_hard_wrapped_headers(spark, tmp_path):
+    rows = [MIT_HEADER, GPL_HEADER, BSD_HEADER, *(prose(n, 20) for n in range(100))]
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    result = by_id(licence_report(spark, str(tmp_path)))
+    found = {at: places(row) for at, row in result.items() if row.notices}
+    assert found == {0: [(2, "mit")], 1: [(0, "gpl")], 2: [(1, "proprietary"), (2, "bsd")]}
+
+
+def test_a_notice_is_listed_once_at_any_width_and_ends_at_a_blank_line(spark, model):
+    expected = {"All\nrights\nreserved.": [(0, "proprietary")], "All rights\n\nreserved.": []}
+    for family in ("mit", "bsd", "gpl", "lgpl", "agpl", "mpl", "cc-by", "cc-by-nc"):
+        for width in (1, 25, 50, 72):
+            lines = textwrap.wrap(NOTICES[family][-1], width, break_long_words=False)
+            text = "\n".join([prose(width, 50), *lines, "", *lines, "the end"])
+            expected[text] = [(1, family), (len(lines) + 2, family)]
+    result = by_id(model.scan(documents(spark, list(expected))))
+    assert {text: places(result[at]) for at, text in enumerate(expected)} == expected
+
+
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     wrapped = textwrap.fill(NOTICES["bsd"][-1], 50)
     docs = documents(spark, ["Mozilla 2 License MPL 0 Public Mozilla", wrapped])
