@@ -2,10 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Arrays, or single numbers, by name.
+Arrays = dict[str, np.ndarray]
+
+
+def by_batch(
+    compute: Callable[..., np.ndarray | pa.Array | Arrays], schema: str, *columns: Column | str
+) -> Column:
+    """A column of `schema` that `compute` makes of the Arrow arrays of `columns`, batch by batch.
+
+    A 2-D array becomes a column of lists, and arrays by name become a struct.
+    """
+
+    def convert(*arrays: pa.Array) -> pa.Array:
+        result = compute(*arrays)
+        if isinstance(result, dict):
+            return to_table(**result).to_struct_array().combine_chunks()
+        return to_table(result=result)["result"].combine_chunks()
+
+    return F.arrow_udf(convert, schema)(*columns)
+
+
+def side_by_side(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """Columns of numbers as a 2-D array, which has integers if they all have."""
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
