@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import numpy as np
 
-from starweave.operators.block_tasks import State
+from starweave.functions.arrays import Arrays
 
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
+_MOMENTS = ("steps", "mean_gradient", "mean_square")
 
 
-def adam_step(state: State, name: str, gradient: np.ndarray, rate: float) -> None:
+def with_moments(weights: Arrays) -> Arrays:
+    """The arrays, and beside each its moments before the first step."""
+    return weights | {
+        f"{moment}.{name}": np.zeros(() if moment == "steps" else values.shape, values.dtype)
+        for name, values in weights.items()
+        for moment in _MOMENTS
+    }
+
+
+def adam_step(state: Arrays, name: str, gradient: np.ndarray, rate: float) -> None:
     """Move the array `name` against `gradient` in place. Its moments are kept beside it."""
-    moments = [f"{moment}.{name}" for moment in ("steps", "mean_gradient", "mean_square")]
+    moments = [f"{moment}.{name}" for moment in _MOMENTS]
     steps, mean, square = (state.get(moment, 0) for moment in moments)
-    steps += 1
+    steps = round(float(steps)) + 1
     mean = MEAN_DECAY * mean + (1 - MEAN_DECAY) * gradient
     square = SQUARE_DECAY * square + (1 - SQUARE_DECAY) * gradient**2
     state.update(zip(moments, (steps, mean, square), strict=True))

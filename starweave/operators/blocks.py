@@ -44,7 +44,7 @@ from starweave.operators.block_tasks import (
     to_block,
     to_rows,
 )
-from starweave.settings import MAX_BLOCK_PARTITIONS, MAX_BLOCK_ROWS, TRAINING_TASKS
+from starweave.settings import MAX_BLOCK_PARTITIONS
 from starweave.sources.storage import Scratch, make_folder, materialize, rename, stored_bytes
 
 log = logging.getLogger(__name__)
@@ -305,18 +305,6 @@ def add_up(rows: DataFrame, n_blocks: int, fan_in: int = FAN_IN) -> DataFrame:
     return rows.selectExpr("explode_outer(senders) AS block", "* EXCEPT (block, senders)")
 
 
-def block_count(spark: SparkSession, n_rows: int, max_rows: int, min_rows: int) -> int:
-    """Enough blocks for none to exceed `max_rows`, and more, down to `min_rows`, to fill the tasks.
-
-    The blocks can shape a model, so their number follows from the settings and not the cluster.
-    """
-    needed = ceil(n_rows / min(max_rows, MAX_BLOCK_ROWS.get(spark)))
-    tasks = TRAINING_TASKS.get(spark)
-    if needed > tasks:
-        return ceil(needed / tasks) * tasks
-    return max(needed, min(n_rows // min_rows, tasks), 1)
-
-
 def _loop_session(spark: SparkSession, partitions: int) -> SparkSession:
     """A session like `spark` but tuned for the loop; the caller's settings stay untouched."""
     session = spark.newSession()

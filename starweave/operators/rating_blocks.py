@@ -24,7 +24,8 @@ from starweave.domain import LAST_DAY
 from starweave.functions.arrays import sum_by, to_table
 from starweave.functions.draws import random_bucket
 from starweave.operators.block_tasks import Arrays, Axis, Block, State, Step, Sums, fused
-from starweave.operators.blocks import RESTING, Blocks, block_count
+from starweave.operators.blocks import RESTING, Blocks
+from starweave.operators.training_rows import block_count
 from starweave.settings import MAX_BLOCK_ROWS
 from starweave.sources.storage import materialize
 
