@@ -9,7 +9,8 @@ import logging
 from collections.abc import Sequence
 
 from starweave.catalog import JOB_MODULES, all_jobs
-from starweave.session import build_session, timed
+from starweave.operators.metering import timed
+from starweave.session import build_session
 from starweave.sources.releases import publish
 
 

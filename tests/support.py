@@ -56,11 +56,16 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 def assert_matches_sql(result, job, data_dir):
     """The result equals that of the job's SQL statement, run by DuckDB on the same tables."""
+    assert_matches_statement(result, equivalent_sql(job), data_dir)
+
+
+def assert_matches_statement(result, statement, data_dir):
+    """The result equals that of a statement which DuckDB runs on the tables of a folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-    expected = pa.table(connection.sql(equivalent_sql(job)))
+    expected = pa.table(connection.sql(statement))
     assert result.columns == expected.column_names
     assert_same_rows(result.collect(), (row.values() for row in expected.to_pylist()))
 
