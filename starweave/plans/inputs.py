@@ -5,16 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.domain import PROBE, VAL
 from starweave.models.pmf import PmfModel
+from starweave.operators.splits import rated_rows, split_rows
 from starweave.sources.releases import current
+from starweave.sources.storage import materialize
 from starweave.sources.tables import SAVED_PMF_RANK, read_table
 
+# The raw columns from which the general-purpose learners predict a rating.
+FEATURES = ("row_id", "user_id", "movie_id", "day_no")
+
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of all five splits."""
     return read_table(spark, data_dir, "ratings")
 
 
+def probe_and_val(
+    spark: SparkSession, data_dir: str, needs_day: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """What general-purpose learners fit and predict: the rated probe rows, stored, and val."""
+    ratings = read_ratings(spark, data_dir)
+    usable = ratings.filter("day_no IS NOT NULL") if needs_day else ratings
+    return materialize(rated_rows(usable, [PROBE])), split_rows(usable, [VAL])
+
+
 def saved_parameters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The user and the movie side of the models that an earlier run saved."""
     return read_table(spark, data_dir, "user_params"), read_table(spark, data_dir, "movie_params")
