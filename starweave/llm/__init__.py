@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models: filter, deduplicate, scan and tokenize.
 
 An operator takes documents with the columns `doc_id` and `text`, and returns one row per document.
-All operators read their input alike:
+But for the manifest, which describes a table as it is, they all read their input alike:
 
 - A null text is an empty text.
 - A row without an id is no document, and is left out.
