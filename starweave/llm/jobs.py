@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm import sentence_pieces
 from starweave.llm.capture_index import capture_histories
+from starweave.llm.conversation_repair import ConversationRepair
 from starweave.llm.decontamination import ContainmentSearch
 from starweave.llm.exact_dedup import exact_duplicates
 from starweave.llm.licence_scan import fit_licence_model
 from starweave.llm.line_dedup import TemplateTree
+from starweave.llm.manifest import MerkleManifest
 from starweave.llm.near_dedup import ChosenPathJoin
+from starweave.llm.pii_candidates import PLAIN_KINDS
+from starweave.llm.pii_scan import find_candidates, fit_pii_model
 from starweave.llm.quality import fit_quality_model
 from starweave.llm.secret_scan import RULES, scan_secrets
 from starweave.llm.substring_dedup import remove_repeated_substrings
 from starweave.llm.tables import read_corpus_table, read_piece_model
 from starweave.llm.warc import read_archives, write_archives
-from starweave.sources.storage import fresh_folder
+from starweave.sources.storage import fresh_folder, materialize
 
 # A document passes the quality filter from this score on.
 MIN_QUALITY = 0.3
@@ -39,25 +45,37 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     `spans` joins `kind:start:end` by commas, and `base_sha256` is a digest of that list without the
     `n_encoded` secrets that only decoding brought out.
     """
+    found = scan_secrets(read_corpus_table(spark, data_dir, "documents"))
+    plain = F.filter("secrets", lambda secret: F.size(secret["encodings"]) == 0)
+    return found.withColumn("plain", plain).select(
+        "doc_id", *_span_summary("secrets", RULES, others="n_encoded")
+    )
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("plain", lambda secret: secret["kind"] == kind)).cast("long")
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's plain personal data by kind, and list the spans of all that is found.
 
-    found = scan_secrets(read_corpus_table(spark, data_dir, "documents"))
-    plain = F.filter("secrets", lambda secret: F.size(secret["encodings"]) == 0)
+    `spans` joins `kind:start:end` by commas, and `base_sha256` is a digest of that list without the
+    `n_added` spans that only the classifier found. The classifier is trained on these documents.
+    """
+    candidates = materialize(find_candidates(read_corpus_table(spark, data_dir, "documents")))
+    found = fit_pii_model(candidates).decide(candidates)
+    plain = F.filter("findings", lambda finding: finding["is_plain"])
     return found.withColumn("plain", plain).select(
-        "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in RULES),
-        F.sha2(listed(F.col("plain")), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-        (F.size("secrets") - F.size("plain")).cast("long").alias("n_encoded"),
+        "doc_id", *_span_summary("findings", PLAIN_KINDS, others="n_added")
     )
 
 
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit to all documents with one Merkle root, and give each the witness that proves it."""
+    return MerkleManifest().build(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations, after the cheapest edits that make their roles alternate."""
+    return ConversationRepair().repair(read_corpus_table(spark, data_dir, "conversations")).turns
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which items of the benchmark it contains."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -120,3 +138,21 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "margin"
     )
+
+
+def _span_summary(spans: str, kinds: Iterable[str], others: str) -> list[Column]:
+    """Counts by kind and a digest of the column `plain`; all `spans`, and how many more they are."""
+
+    def listed(name: str) -> Column:
+        texts = F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda span: span["kind"] == kind)).cast("long")
+
+    return [
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed("plain"), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+        (F.size(spans) - F.size("plain")).cast("long").alias(others),
+    ]

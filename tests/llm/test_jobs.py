@@ -28,6 +28,9 @@ JOBS = [
     jobs.repeated_substring_report,
     jobs.documents_without_boilerplate,
     jobs.quality_scores,
+    jobs.dataset_manifest,
+    jobs.personal_data_report,
+    jobs.repaired_conversations,
     corpus_pipeline.run,
 ]
 
