@@ -18,3 +18,14 @@ def random_rank(seed: int, *key: Column | str) -> Column:
 def random_bucket(buckets: int | Column, seed: int, *key: Column | str) -> Column:
     """A uniform integer in 0..`buckets` - 1."""
     return F.pmod(random_rank(seed, *key), F.lit(buckets)).cast("int")
+
+
+def random_fraction(seed: int | str, *key: str) -> str:
+    """SQL for a uniform number in [0, 1); the seed and the key are SQL too."""
+    return f"(shiftrightunsigned(xxhash64({seed}, {', '.join(key)}), 11) / {2**53}D)"
+
+
+def random_vector(seed: int, key: str, width: int, low: float, high: float) -> Column:
+    """`width` uniform numbers from `low` to `high`."""
+    element = f"{low}D + {high - low}D * {random_fraction(seed, key, 'place')}"
+    return F.expr(f"transform(sequence(1, {width}), place -> {element})")

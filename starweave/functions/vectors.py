@@ -6,6 +6,7 @@ arithmetic inside whole-stage code generation; Spark interprets lambda functions
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +17,15 @@ def _finite(value: str) -> str:
     return f"IF(abs({value}) < double('Infinity'), {value}, 0D)"
 
 
+def constant_array(values: np.ndarray) -> Column:
+    """A small array of any depth as one literal, whose numbers stay out of the generated code."""
+
+    def spelled(part: list | float) -> str:
+        return f"array({', '.join(map(spelled, part))})" if isinstance(part, list) else f"{part}D"
+
+    return F.expr(spelled(values.tolist()))
+
+
 def finite_or_zero(value: str) -> Column:
     """The number, or 0 if it is null, NaN or infinite."""
     return F.expr(_finite(value))

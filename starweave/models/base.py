@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field, fields
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from starweave.functions.ratings import is_rated, rmse
 from starweave.operators.joins import lookup
 from starweave.sources import storage
 
+log = logging.getLogger(__name__)
+
 DESCRIPTION = "model.json"
 
 # The key columns of each kind of parameter table.
@@ -29,6 +32,22 @@ class NotConvergedError(RuntimeError):
     """A solver that promises a tolerance ran out of iterations before it got there."""
 
 
+class Learning(NamedTuple):
+    """The learning rate of some parameters, and their penalty per rating."""
+
+    rate: float
+    penalty: float
+
+
+class History(list[dict]):
+    """What a trainer measures along the way."""
+
+    def note(self, **figures: object) -> None:
+        """Add a record, and log it."""
+        self.append(figures)
+        log.info("%s", figures)
+
+
 @dataclass
 class RatingModel(ABC):
     """A model whose fields are parameter tables and a few plain values.

@@ -2,23 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starweave.domain import SIDES
-from starweave.models.base import NotConvergedError
+from starweave.models.base import History, NotConvergedError
 from starweave.models.factors import FactorModel
-from starweave.operators.block_tasks import Arrays, Block, State, Sums, fused, record
-from starweave.operators.rating_blocks import (
-    RatingBlocks,
-    count_ratings,
-    error_figures,
-    error_sums,
-    note_counts,
-    rating_counts,
-    training_index,
-    training_sums,
-)
+from starweave.operators.rating_matrix import RatingMatrix, error_figures
 
 
 def fit_biases(
@@ -31,55 +21,32 @@ def fit_biases(
     Training ends after a sweep that found every bias within `tolerance` of its best value. If there
     is none among `max_sweeps`, it raises `NotConvergedError`.
     """
-    overshoot = 2 / (1 + np.sqrt(1 - (1 + penalty) ** -2)) if penalty else 1.0
-    with RatingBlocks(training, width=1) as blocks:
-        mean = blocks.mean
-
-        def errors(block: Block, state: State) -> np.ndarray:
-            biases = sum(state[side][training_index(block, side)] for side in SIDES)
-            return block["rating"] - (mean + biases)
-
-        def move(state: State, side: str, summed_errors: np.ndarray) -> None:
-            mean_errors = summed_errors / rating_counts(state, side)
-            gap = (mean_errors - penalty * state[side]) / (1 + penalty)
-            state[side] += overshoot * gap
-            state["unsettled"] += np.count_nonzero(np.abs(gap) > tolerance)
-
-        def sum_movies(block: Block, state: State, totals: Sums) -> Sums:
-            error, unsettled, state["unsettled"] = errors(block, state), state["unsettled"], 0
-            return {
-                "movie": training_sums(block, "movie", error),
-                "unsettled": np.array([unsettled]),
-                **error_sums(train=error),
-            }
-
-        def begin(block: Block, state: State, totals: Sums) -> Sums:
-            state |= {side: np.zeros(block.axes[side].size) for side in SIDES}
-            state |= {"unsettled": 1, "sweep": 0}
-            return {}
-
-        def move_movies(block: Block, state: State, totals: Sums) -> Sums:
-            record(state, sweep=state["sweep"], **error_figures(totals))
-            state |= {"sweep": state["sweep"] + 1, "done": not totals["unsettled"].any()}
-            if state["done"]:
-                return {}
-            move(state, "movie", totals["movie"])
-            return {"user": training_sums(block, "user", errors(block, state))}
-
-        def move_users(block: Block, state: State, totals: Sums) -> Sums:
-            move(state, "user", totals["user"])
-            return sum_movies(block, state, totals)
-
-        sweeps = blocks.via_users(move_movies, move_users) * max_sweeps
-        blocks.run([count_ratings, fused(note_counts, begin, sum_movies), *sweeps], until_done=True)
-        if not blocks.is_done():
-            raise NotConvergedError(f"the biases have not settled after {max_sweeps} sweeps")
-        users, movies = (_table(blocks, side) for side in SIDES)
-        return FactorModel(mean, 0, users, movies, history=blocks.history())
-
-
-def _table(blocks: RatingBlocks, side: str) -> DataFrame:
-    def columns(block: Block, state: State) -> Arrays:
-        return {"n_ratings": rating_counts(state, side), "bias": state[side]}
-
-    return blocks.parameters(side, columns, "n_ratings bigint, bias double")
+    overshoot, history = 2 / (1 + (1 - (1 + penalty) ** -2) ** 0.5) if penalty else 1.0, History()
+    with RatingMatrix(training, width=2) as matrix:
+        biases = {side: matrix.counts[side].selectExpr(f"{side}_id", "0D AS bias") for side in SIDES}
+        error = F.col("rating") - (matrix.mean or 0.0) - F.col("user_bias") - F.col("movie_bias")
+
+        def move(side: str) -> dict:
+            sums = matrix.training.joined(**biases).groupBy(f"{side}_id").agg(
+                F.count("*").alias("n_ratings"),
+                F.first(f"{side}_bias").alias("before"),
+                F.avg(error).alias("error"),
+                F.sum(error * error).alias("squares"),
+            )
+            gap = f"((error - {penalty}D * before) / {1 + penalty}D)"
+            moved = sums.selectExpr("*", f"{overshoot}D * {gap} AS step", "before + step AS bias")
+            table, seen = matrix.measure(
+                side,
+                moved,
+                gap=f"coalesce(max(abs({gap})), 0)",
+                squares="sum(squares + n_ratings * step * (step - 2 * error))",
+            )
+            biases[side] = table.select(f"{side}_id", "n_ratings", "bias")
+            return seen
+
+        for sweep in range(1, max_sweeps + 1):
+            movies, users = move("movie"), move("user")
+            history.note(sweep=sweep, **error_figures("train", matrix.n_ratings, users["squares"]))
+            if max(movies["gap"], users["gap"]) <= tolerance:
+                return FactorModel(matrix.mean, 0, *map(matrix.give, biases.values()), history=history)
+    raise NotConvergedError(f"the biases have not settled after {max_sweeps} sweeps")

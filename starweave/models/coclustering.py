@@ -7,24 +7,18 @@ means into one `offset` per block leaves: user mean + movie mean + offset.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import sqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.domain import OTHER_SIDE, SIDES
-from starweave.functions.arrays import keyed_uniform, sum_by
-from starweave.models.base import RatingModel, attach
-from starweave.operators.block_tasks import Arrays, Block, State, Sums, fused, record
-from starweave.operators.rating_blocks import (
-    RatingBlocks,
-    count_ratings,
-    note_counts,
-    rating_counts,
-    training_index,
-    training_sums,
-)
+from starweave.functions.draws import random_bucket
+from starweave.functions.vectors import constant_array
+from starweave.models.base import History, RatingModel, attach
+from starweave.operators.rating_matrix import RatingMatrix, RatingRows
 
 
 @dataclass
@@ -63,94 +57,86 @@ class CoClusteringTrainer:
     def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> CoClustering:
         """Cluster the users and movies of `training`. Only its error counts, not `held_out`'s."""
         width = self.starts * max(self.user_clusters, self.movie_clusters)
-        with RatingBlocks(training, width=width) as blocks:
-            sweep = blocks.via_users(self._move_movies, self._move_users)
-            first = [self._sum_ratings, fused(note_counts, self._begin)]
-            blocks.run([*first, *sweep * self.sweeps, self._assess])
-            history, best = blocks.history(), blocks.common("best_offsets")
-            users, movies = (_table(blocks, side) for side in SIDES)
-        offsets = best["best_offsets"].tolist() if best else []
-        return CoClustering(blocks.mean, offsets, users, movies, history=history)
-
-    def _n_clusters(self, side: str) -> int:
-        return self.user_clusters if side == "user" else self.movie_clusters
-
-    def _sum_ratings(self, block: Block, state: State, totals: Sums) -> Sums:
-        stars = {f"{side}.stars": training_sums(block, side, block["rating"]) for side in SIDES}
-        return count_ratings(block, state, totals) | stars
-
-    def _begin(self, block: Block, state: State, totals: Sums) -> Sums:
-        state["sweep"] = 0
-        for number, side in enumerate(OTHER_SIDE):
-            state[f"mean.{side}"] = totals[f"{side}.stars"] / rating_counts(state, side)
-            draws = keyed_uniform([self.seed, number], block.axes[side].ids, self.starts)
-            state[f"cluster.{side}"] = (draws.T * self._n_clusters(side)).astype(np.int32)
-        return self._summarize(block, state)
-
-    def _move_movies(self, block: Block, state: State, totals: Sums) -> Sums:
-        self._assess(block, state, totals)
-        state["cluster.movie"] = _best_clusters(totals["movie"], state["offsets"])
-        return self._by_other_cluster(block, state, "user")
-
-    def _move_users(self, block: Block, state: State, totals: Sums) -> Sums:
-        state["cluster.user"] = _best_clusters(totals["user"], state["offsets"].swapaxes(1, 2))
-        return self._summarize(block, state)
-
-    def _summarize(self, block: Block, state: State) -> Sums:
-        """Per start and block of clusters: the sums of 1, rating, residual and its square."""
-        residual, shape = _residuals(block, state), (self.user_clusters, self.movie_clusters)
-        users, movies = (state[f"cluster.{s}"][:, training_index(block, s)] for s in SIDES)
-        measures = (np.ones_like(residual), block["rating"], residual, residual**2)
-        cells = [
-            [sum_by(cell, measure, shape[0] * shape[1]).reshape(shape) for measure in measures]
-            for cell in np.ascontiguousarray(users * self.movie_clusters + movies, np.int64)
-        ]
-        return {"cells": np.array(cells)} | self._by_other_cluster(block, state, "movie")
-
-    def _by_other_cluster(self, block: Block, state: State, side: str) -> Sums:
-        """Per key, start and cluster of the other side: the count and the sum of the residuals."""
-        other, size = OTHER_SIDE[side], block.axes[side].size
-        n_clusters, residual = self._n_clusters(other), _residuals(block, state)
-        sums = np.empty((size, 2, self.starts, n_clusters), np.float32)
-        for start, clusters in enumerate(state[f"cluster.{other}"]):
-            cell = training_index(block, side) * n_clusters + clusters[training_index(block, other)]
-            for i, measure in enumerate((np.ones_like(residual), residual)):
-                sums[:, i, start] = sum_by(cell, measure, size * n_clusters).reshape(size, -1)
-        return {side: sums}
-
-    def _assess(self, block: Block, state: State, totals: Sums) -> Sums:
-        """Derive each start's offsets from its present clusters, and note which start leads."""
-        counts, stars, residuals, squares = totals["cells"].swapaxes(0, 1)
-        overall = stars[0].sum() / counts[0].sum()
+        with RatingMatrix(training, width=width) as matrix:
+            means = {
+                side: counts.selectExpr(f"{side}_id", "stars / n_ratings AS mean")
+                for side, counts in matrix.counts.items()
+            }
+            rows = matrix.training.joined(**means).selectExpr(
+                *matrix.training.keys, "rating", "rating - user_mean - movie_mean AS residual"
+            )
+            ratings, history = replace(matrix.training, rows=matrix.cache("rest", rows)), History()
+            clusters = {side: self._random_clusters(side, means[side]) for side in SIDES}
+            offsets, best = np.empty((1, 0)), 0
+            for sweep in range(self.sweeps + 1 if matrix.n_ratings else 0):
+                for side in ("movie", "user") if sweep else ():
+                    moved = _best_clusters(ratings, side, clusters[OTHER_SIDE[side]], offsets)
+                    clusters[side] = matrix.store(side, moved)
+                offsets, losses = self._assess(ratings, clusters, matrix.mean)
+                best = int(losses.argmin())
+                history.note(sweep=sweep, train_rmse=sqrt(max(losses[best], 0) / matrix.n_ratings))
+            users, movies = (
+                matrix.give(
+                    means[side]
+                    .join(clusters[side], f"{side}_id")
+                    .selectExpr(f"{side}_id", f"clusters[{best}] AS cluster_no", "mean")
+                )
+                for side in SIDES
+            )
+        return CoClustering(matrix.mean, offsets[best].tolist(), users, movies, history=history)
+
+    def _random_clusters(self, side: str, keys: DataFrame) -> DataFrame:
+        """Each key's `clusters`: one per start."""
+        count = self.user_clusters if side == "user" else self.movie_clusters
+        lots = ((F.lit(f"{side} {start}"), f"{side}_id") for start in range(self.starts))
+        clusters = F.array(*(random_bucket(count, self.seed, *lot) for lot in lots))
+        return keys.select(f"{side}_id", clusters.alias("clusters"))
+
+    def _assess(
+        self, ratings: RatingRows, clusters: dict[str, DataFrame], overall: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets by start, user cluster and movie cluster, and each start's squared error."""
+        shape = (self.starts, self.user_clusters, self.movie_clusters)
+        blocks = (
+            f"({start * shape[1]} + user_clusters[{start}]) * {shape[2]} + movie_clusters[{start}]"
+            for start in range(self.starts)
+        )
+        measures = ("count(*)", "sum(rating)", "sum(residual)", "sum(residual * residual)")
+        sums = np.zeros((np.prod(shape), len(measures)))
+        for block, *own in (
+            ratings.joined(**clusters)
+            .selectExpr(f"explode(array({', '.join(blocks)})) AS block", "rating", "residual")
+            .groupBy("block")
+            .agg(*map(F.expr, measures))
+            .collect()
+        ):
+            sums[block] = own
+        counts, stars, residuals, squares = sums.T.reshape(-1, *shape)
 
         def mean(axis: tuple[int, ...]) -> np.ndarray:
             n = counts.sum(axis, keepdims=True)
             return np.where(n > 0, stars.sum(axis, keepdims=True) / n.clip(min=1), overall)
 
         offsets = np.where(counts > 0, mean(()) - mean((1,)) - mean((2,)), -overall)
-        losses = (squares - 2 * offsets * residuals + counts * offsets**2).sum((1, 2))
-        best = int(losses.argmin())
-        error = float(np.sqrt(max(losses[best], 0) / counts[0].sum()))
-        record(state, sweep=state["sweep"], train_rmse=error)
-        state |= {"offsets": offsets, "best": best, "best_offsets": offsets[best]}
-        state["sweep"] += 1
-        return {}
-
-
-def _residuals(block: Block, state: State) -> np.ndarray:
-    """What the offsets have to explain: each rating less its user's and its movie's mean."""
-    return block["rating"] - sum(state[f"mean.{s}"][training_index(block, s)] for s in SIDES)
-
-
-def _best_clusters(sums: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per start and key, the cluster (last axis of `offsets`) with the least squared error."""
-    counts, residuals = sums.astype(np.float64).transpose(1, 2, 0, 3)
-    return (counts @ offsets**2 - 2 * residuals @ offsets).argmin(axis=2).astype(np.int32)
-
-
-def _table(blocks: RatingBlocks, side: str) -> DataFrame:
-    def columns(block: Block, state: State) -> Arrays:
-        clusters = state[f"cluster.{side}"][state["best"]]
-        return {"cluster_no": clusters, "mean": state[f"mean.{side}"]}
-
-    return blocks.parameters(side, columns, "cluster_no int, mean double")
+        return offsets, (squares - 2 * offsets * residuals + counts * offsets**2).sum((1, 2))
+
+
+def _best_clusters(
+    ratings: RatingRows, side: str, other: DataFrame, offsets: np.ndarray
+) -> DataFrame:
+    """Per key and start, the cluster whose offsets leave the least squared error on its ratings."""
+    other_side, offsets = OTHER_SIDE[side], offsets if side == "movie" else offsets.swapaxes(1, 2)
+    n_starts, _, n_clusters = offsets.shape
+    # Each key of the other side lists the offset that it would have with every cluster of this one.
+    choices = ", ".join(f"offsets[{start}][clusters[{start}]]" for start in range(n_starts))
+    offered = other.withColumn("offsets", constant_array(offsets))
+    offered = offered.selectExpr(f"{other_side}_id", f"concat({choices}) AS offsets")
+
+    def best(start: int) -> str:
+        misses = (f"(residual - {other_side}_offsets[{start * n_clusters + at}])" for at in every)
+        errors = f"array({', '.join(f'sum({miss} * {miss})' for miss in misses)})"
+        return f"int(array_position({errors}, array_min({errors})) - 1)"
+
+    every, rows = range(n_clusters), ratings.joined(**{other_side: offered})
+    clusters = F.expr(f"array({', '.join(map(best, range(n_starts)))}) AS clusters")
+    return rows.groupBy(f"{side}_id").agg(clusters)

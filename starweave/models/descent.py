@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from starweave.functions.arrays import Groups, keyed_uniform, row_dots
+from starweave.models.base import Learning
 from starweave.operators.block_tasks import Arrays, Block, State, Step, Sums, fused, record
 from starweave.operators.parallel import concurrently
 from starweave.operators.rating_blocks import (
@@ -44,13 +45,6 @@ _NUMBER_COLUMNS = {"bias", "weight", "drift", "mean_day"}
 _TINY = 1e-30
 
 
-class Learning(NamedTuple):
-    """The learning rate of some parameters, and their penalty per rating."""
-
-    rate: float
-    penalty: float
-
-
 class Term(NamedTuple):
     """A table of parameters: `width` values per key of `axis`.
 

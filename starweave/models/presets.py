@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from starweave.models.descent import Learning
+from starweave.models.base import Learning
 from starweave.models.factor_training import FactorTrainer, ImplicitFactorTrainer
+from starweave.models.time_biases import TimeBiasTrainer
 
 
 def uniform_trainer(rank: int, learning: Learning, **settings: object) -> FactorTrainer:
@@ -15,7 +16,7 @@ def uniform_trainer(rank: int, learning: Learning, **settings: object) -> Factor
     )
 
 
-TIME_BASELINE = FactorTrainer(
+TIME_BASELINE = TimeBiasTrainer(
     epochs=20,
     user_bias=Learning(0.003, 0.03),
     user_drift=Learning(0.00001, 50),

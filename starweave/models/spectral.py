@@ -5,39 +5,36 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starweave.domain import OTHER_SIDE, SIDES
-from starweave.functions.arrays import keyed_uniform, row_dots
-from starweave.models.base import NotConvergedError
+from starweave.domain import OTHER_SIDE
+from starweave.functions.arrays import Arrays, by_batch, to_matrix
+from starweave.functions.draws import random_vector
+from starweave.functions.vectors import dot, vector_sum
+from starweave.models.base import History, NotConvergedError
 from starweave.models.factors import FactorModel
-from starweave.operators.block_tasks import Arrays, Block, State, Sums, fused, record
-from starweave.operators.rating_blocks import (
-    RatingBlocks,
-    block_shares,
-    count_ratings,
-    error_figures,
-    error_sums,
-    note_counts,
-    training_index,
-    training_sums,
-)
+from starweave.operators.rating_matrix import RatingMatrix, error_figures
+from starweave.operators.training_rows import TrainingRows
 
-_NEGLIGIBLE = 1e-13
+_NEGLIGIBLE = 1e-10
+_MOVIES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True, kw_only=True)
 class TruncatedSvd:
-    """Subspace iteration on the matrix A of users by movies (Halko et al., 2011).
+    """The leading eigenvectors of A'A, for the matrix A of users by movies (LOBPCG; Knyazev, 2001).
 
-    A basis V of movie vectors, wider than `rank`, is multiplied by A'A again and again. Neither V
-    nor AV is ever in one place: they are orthogonalised through their small Gram matrices. The
-    iteration ends when each leading vector v with eigenvalue s has |A'Av - sv| <= `tolerance` * s.
-    If `max_iterations` do not get there, it raises `NotConvergedError`.
+    The movie table holds `vectors` that span the present estimates, their last changes and their
+    residuals, and the `images` of all these under A'A. The best mix of them follows from two small
+    Gram matrices. Only the new residuals are then multiplied by A'A: two joins and two aggregates.
+    The iteration ends when each leading vector v with eigenvalue s has |A'Av - sv| <= `tolerance`
+    * s. If `max_iterations` do not get there, it raises `NotConvergedError`.
     """
 
     rank: int = 20
-    spare_vectors: int = 44
+    spare_vectors: int = 20
     tolerance: float = 1e-5
     max_iterations: int = 2000
     seed: int = 0
@@ -47,70 +44,81 @@ class TruncatedSvd:
 
         `held_out` plays no part: the iteration has a fixed goal and no epochs to follow.
         """
-        width = self.rank + self.spare_vectors
-        with RatingBlocks(training, width=2 * width) as blocks:
-            mean = blocks.mean
-
-            def begin(block: Block, state: State, totals: Sums) -> Sums:
-                basis = keyed_uniform(self.seed, block.axes["movie"].ids, width) - 0.5
-                state |= {"mean": mean, "misses": np.ones(self.rank), "basis": basis}
-                return _multiply(block, state, "user", basis)
-
-            first = [count_ratings, *blocks.via_users(fused(note_counts, begin), _multiply_back)]
-            iteration = blocks.via_users(self._rotate, _multiply_back)
-            blocks.run(first + iteration * (self.max_iterations + 1), until_done=True)
-            history = blocks.history()
-            if not blocks.is_done():
-                raise NotConvergedError(f"the singular vectors have not settled: {history[-1]}")
-            for last in history[-1:]:
-                last |= error_figures(blocks.common("error."))
-            users, movies = (_table(blocks, side) for side in SIDES)
-        return FactorModel(mean, self.rank, users, movies, history=history)
-
-    def _rotate(self, block: Block, state: State, totals: Sums) -> Sums:
-        """Turn the basis into orthonormal estimates of the singular vectors, best first."""
-        if _has_factors(state):
-            state |= totals | {"done": True}
-            return {}
-        values, turn = _ritz_pairs(totals["basis_gram"], totals["image_gram"])
-        estimates, image = state.pop("basis") @ turn, state.pop("image")
-        residual = float(np.sqrt(totals["misses"].max()))
-        record(state, residual=residual, singular_values=np.sqrt(values[: self.rank]))
-        if residual <= self.tolerance:
-            state |= {"user": image @ turn[:, : self.rank], "movie": estimates[:, : self.rank]}
-            return {}
-
-        matters = values > _NEGLIGIBLE * values[0]
-        basis = np.where(matters, totals["movie"] @ turn / np.where(matters, values, 1), estimates)
-        misses = (basis - estimates)[:, : self.rank]
-        state |= {"basis": basis, "misses": block_shares(block, state, "movie") @ misses**2}
-        return _multiply(block, state, "user", basis)
-
-
-def _has_factors(state: State) -> bool:
-    return "user" in state
-
-
-def _multiply(block: Block, state: State, side: str, vectors: np.ndarray) -> Sums:
-    """This block's part of A times `vectors` for the side "user", or of A' times them."""
-    cells = vectors[training_index(block, OTHER_SIDE[side])]
-    cells *= (block["rating"].astype(np.float64) - state["mean"])[:, None]
-    return {side: training_sums(block, side, cells)}
-
-
-def _multiply_back(block: Block, state: State, totals: Sums) -> Sums:
-    """The second half of an iteration or, once the factors are final, their training error."""
-    if _has_factors(state):
-        users, movies = (state[side][training_index(block, side)] for side in SIDES)
-        return error_sums(train=state["mean"] + row_dots(users, movies) - block["rating"])
-    basis, image = state["basis"], totals["user"]
-    state["image"] = image
-    return {
-        "misses": state["misses"],
-        "basis_gram": (basis.T * block_shares(block, state, "movie")) @ basis,
-        "image_gram": (image.T * block_shares(block, state, "user")) @ image,
-        **_multiply(block, state, "movie", image),
-    }
+        width, history, values = self.rank + self.spare_vectors, History(), None
+        with RatingMatrix(training, width=width) as matrix:
+            nothing = F.array_repeat(F.lit(0.0), 2 * width)
+            n_tasks = matrix.sizes["movie"] // _MOVIES_PER_TASK + 1
+            movies = matrix.counts["movie"].select(
+                "movie_id",
+                nothing.alias("vectors"),
+                nothing.alias("images"),
+                random_vector(self.seed, "movie_id", width, -1, 1).alias("residuals"),
+            )
+            for _ in range(self.max_iterations + 1):
+                movies = matrix.store("extended", _extended(matrix, movies, width)).coalesce(n_tasks)
+                gram, image_gram = _grams(TrainingRows(movies, n_tasks), 3 * width)
+                residual = self._residual(gram.diagonal()[2 * width :], values)
+                values, mix = (part[..., :width] for part in _ritz_pairs(gram, image_gram))
+                movies = matrix.store("mixed", _mixed(movies, values, mix))
+                history.note(residual=residual, singular_values=np.sqrt(values[: self.rank]).tolist())
+                if residual <= self.tolerance:
+                    return self._model(matrix, movies, history)
+        raise NotConvergedError(f"the singular vectors have not settled: {history[-1]}")
+
+    def _residual(self, squared_lengths: np.ndarray, values: np.ndarray | None) -> float:
+        """The longest residual of a leading vector, relative to its eigenvalue."""
+        if values is None:
+            return 1.0
+        matters = np.flatnonzero(values[: self.rank] > _NEGLIGIBLE * values[0])
+        return float((np.sqrt(squared_lengths[matters]) / values[matters]).max(initial=0))
+
+    def _model(self, matrix: RatingMatrix, movies: DataFrame, history: History) -> FactorModel:
+        movies = movies.select("movie_id", F.slice("vectors", 1, self.rank).alias("factors"))
+        users = matrix.store("users", _multiplied(matrix, "user", movies, self.rank))
+        error = F.col("rating") - (matrix.mean or 0) - dot("user_factors", "movie_factors", self.rank)
+        squares = matrix.training.joined(user=users, movie=movies).agg(F.sum(F.pow(error, 2)))
+        history[-1] |= error_figures("train", matrix.n_ratings, squares.first()[0])
+        tables = (matrix.give(table.withColumn("bias", F.lit(0.0))) for table in (users, movies))
+        return FactorModel(matrix.mean, self.rank, *tables, history=history)
+
+
+def _multiplied(matrix: RatingMatrix, side: str, other: DataFrame, width: int) -> DataFrame:
+    """A times the movies' `factors` for the side "user", or A' times the users'."""
+    cell, factors = f"(rating - {matrix.mean or 0}D)", f"{OTHER_SIDE[side]}_factors"
+    rows = matrix.training.joined(**{OTHER_SIDE[side]: other})
+    return rows.groupBy(f"{side}_id").agg(vector_sum(factors, width, cell).alias("factors"))
+
+
+def _extended(matrix: RatingMatrix, movies: DataFrame, width: int) -> DataFrame:
+    """Append the `residuals` to the vectors, and their images to the images."""
+    users = _multiplied(matrix, "user", movies.selectExpr("movie_id", "residuals AS factors"), width)
+    images = _multiplied(matrix, "movie", users, width)
+    return movies.join(images.hint("shuffle_hash"), "movie_id").selectExpr(
+        "movie_id", "concat(vectors, residuals) AS vectors", "concat(images, factors) AS images"
+    )
+
+
+def _grams(movies: TrainingRows, width: int) -> np.ndarray:
+    def products(table: pa.Table) -> np.ndarray:
+        vectors, images = (to_matrix(table[name], width) for name in ("vectors", "images"))
+        return np.array([vectors.T @ vectors, vectors.T @ images])
+
+    return movies.total(products, (2, width, width))
+
+
+def _mixed(movies: DataFrame, values: np.ndarray, mix: np.ndarray) -> DataFrame:
+    """The new estimates and what they took from outside the old ones, with images and residuals."""
+    width = len(values)
+    both = np.hstack([mix, np.pad(mix[width:], [(width, 0), (0, 0)])])
+
+    def compute(*lists: pa.Array) -> Arrays:
+        vectors, images = (to_matrix(own, 3 * width) @ both for own in lists)
+        residuals = images[:, :width] - values * vectors[:, :width]
+        return {"vectors": vectors, "images": images, "residuals": residuals}
+
+    schema = "vectors array<double>, images array<double>, residuals array<double>"
+    mixed = by_batch(compute, schema, "vectors", "images").alias("mixed")
+    return movies.select("movie_id", mixed).select("movie_id", "mixed.*")
 
 
 def _ritz_pairs(basis_gram: np.ndarray, image_gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,10 +135,3 @@ def _ritz_pairs(basis_gram: np.ndarray, image_gram: np.ndarray) -> tuple[np.ndar
     return np.pad(values[::-1].clip(min=0), lacking), np.pad(
         whiten @ turn[:, ::-1], [(0, 0), lacking]
     )
-
-
-def _table(blocks: RatingBlocks, side: str) -> DataFrame:
-    def columns(block: Block, state: State) -> Arrays:
-        return {"bias": np.zeros(block.axes[side].size), "factors": state[side]}
-
-    return blocks.parameters(side, columns, "bias double, factors array<double>")

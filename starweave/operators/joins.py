@@ -87,6 +87,18 @@ def _field_bytes(column: StructField) -> str:
     raise TypeError(f"cannot measure column {column.name} of type {kind.simpleString()}")
 
 
+def busy_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with too many rows for one task, and the `_salts` that each needs; a small table."""
+    rows_per_salt = ROWS_PER_SALT.get(facts.sparkSession)
+    return (
+        facts.groupBy(keys)
+        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+        .filter("_salts > 1")
+        .orderBy(F.desc("_salts"))
+        .limit(MAX_SALTED_KEYS)
+    )
+
+
 def salted_join(
     facts: DataFrame,
     table: DataFrame,
@@ -96,15 +108,7 @@ def salted_join(
     fact_keys: DataFrame | None = None,
 ) -> DataFrame:
     """`lookup` for a table that is known to be large."""
-    rows_per_salt = ROWS_PER_SALT.get(facts.sparkSession)
-    busy = materialize(
-        (facts if fact_keys is None else fact_keys)
-        .groupBy(keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-        .filter("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
-    )
+    busy = materialize(busy_keys(facts if fact_keys is None else fact_keys, keys))
     salts = F.coalesce("_salts", F.lit(1))
     # A row with a null key matches nothing, so it may go to any task.
     has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))

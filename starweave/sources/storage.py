@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections import defaultdict
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Checkpoints:
+    """Successive versions of named tables. It deletes only checkpoints that it made itself."""
+
+    def __init__(self) -> None:
+        self._made: dict[str, list[tuple[SparkSession, str]]] = defaultdict(list)
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """`materialize` a new version, and delete all but the one before it."""
+        stored = materialize(rows)
+        folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._made[name].append((rows.sparkSession, folder))
+        self._trim(name, 2)
+        return stored
+
+    def close(self) -> None:
+        """Delete all versions."""
+        for name in self._made:
+            self._trim(name, 0)
+
+    def _trim(self, name: str, n_kept: int) -> None:
+        while len(self._made[name]) > n_kept:
+            system, location = _locate(*self._made[name].pop(0))
+            system.delete(location, True)
+
+
 class Scratch:
     """A private working folder in shared storage. It deletes only paths that it handed out."""
 
