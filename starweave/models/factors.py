@@ -148,6 +148,12 @@ def mean_rating(training: DataFrame) -> float | None:
     return training.agg(F.avg("rating")).first()[0]
 
 
+def bin_biases(bias: str = "bias") -> Column:
+    """Aggregate over a movie's rows by `time_bin`: its biases in all bins, 0 where it has none."""
+    slots = ", ".join(f"sum(IF(time_bin = {number}, {bias}, 0D))" for number in range(N_BINS))
+    return F.expr(f"array({slots}) AS bin_biases")
+
+
 def _per_user(training: DataFrame, movies: DataFrame, rank: int, *measures: Column) -> DataFrame:
     """Some `measures` of each user's ratings and, if there are factors, their `implicit_sum`.
 
