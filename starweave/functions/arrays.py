@@ -37,9 +37,10 @@ def side_by_side(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of equally long lists without nulls as a 2-D array."""
+    """A column of equally long lists, or of single numbers, without nulls as a 2-D array."""
     whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return whole.flatten().to_numpy().reshape(len(whole), width)
+    numbers = whole.flatten() if pa.types.is_nested(whole.type) else whole
+    return numbers.to_numpy().reshape(len(whole), width)
 
 
 def to_table(**columns: np.ndarray | pa.Array) -> pa.Table:

@@ -6,11 +6,14 @@ arithmetic inside whole-stage code generation; Spark interprets lambda functions
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SPELLED_OUT = 32
+_SLICE = 26
 
 
 def _finite(value: str) -> str:
@@ -59,6 +62,21 @@ def vector_sum(vector: str, width: int, weight: str | None = None) -> Column:
     return F.expr(f"array({sums})")
 
 
+def vector_totals(rows: DataFrame, keys: Sequence[str], vector: str, width: int) -> DataFrame:
+    """Per key, the `total` of a vector of any width.
+
+    A long vector is summed in slices, so that the aggregate stays narrow enough to be compiled.
+    """
+    if width <= MAX_SPELLED_OUT:
+        return rows.groupBy(*keys).agg(vector_sum(vector, width).alias("total"))
+    starts = f"explode(sequence(0, {width - 1}, {_SLICE})) AS start"
+    sums = ", ".join(f"sum(get({vector}, start + {at}))" for at in range(_SLICE))
+    whole = f"slice(flatten(sort_array(collect_list(struct(start, sums))).sums), 1, {width})"
+    slices = rows.selectExpr(*keys, vector, starts).groupBy(*keys, "start")
+    slices = slices.agg(F.expr(f"array({sums}) AS sums"))
+    return slices.groupBy(*keys).agg(F.expr(f"{whole} AS total"))
+
+
 def position_of_largest(vector: str) -> Column:
     """The position of the largest element, from 0; the first one on ties."""
     return F.expr(f"int(array_position({vector}, array_max({vector})) - 1)")

@@ -23,7 +23,9 @@ def fit_biases(
     """
     overshoot, history = 2 / (1 + (1 - (1 + penalty) ** -2) ** 0.5) if penalty else 1.0, History()
     with RatingMatrix(training, width=2) as matrix:
-        biases = {side: matrix.counts[side].selectExpr(f"{side}_id", "0D AS bias") for side in SIDES}
+        biases = {
+            side: matrix.counts[side].selectExpr(f"{side}_id", "0D AS bias") for side in SIDES
+        }
         error = F.col("rating") - (matrix.mean or 0.0) - F.col("user_bias") - F.col("movie_bias")
 
         def move(side: str) -> dict:
@@ -48,5 +50,7 @@ def fit_biases(
             movies, users = move("movie"), move("user")
             history.note(sweep=sweep, **error_figures("train", matrix.n_ratings, users["squares"]))
             if max(movies["gap"], users["gap"]) <= tolerance:
-                return FactorModel(matrix.mean, 0, *map(matrix.give, biases.values()), history=history)
+                return FactorModel(
+                    matrix.mean, 0, *map(matrix.give, biases.values()), history=history
+                )
     raise NotConvergedError(f"the biases have not settled after {max_sweeps} sweeps")

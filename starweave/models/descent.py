@@ -7,51 +7,52 @@ rate times curvature over some ratings their `strain`. One by one, they would mo
 share 1 - exp(-strain) of the way to where they want it: their `reach`. So changes are added and
 then scaled to the reach of all their ratings together. The same rule damps a mini-batch in which
 one user or movie has many rows. A `pull` is a summed error gradient, pointing downhill.
+
+An epoch is one pass over the users' rows, which hold their ratings and their own parameters. It
+returns these rows anew, and rows of changes to the `shared` tables: those of the movies, and of any
+users that are split over blocks. An aggregate and a join apply the changes.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starweave.functions.arrays import Groups, keyed_uniform, row_dots
-from starweave.models.base import Learning
-from starweave.operators.block_tasks import Arrays, Block, State, Step, Sums, fused, record
+from starweave.functions.arrays import Arrays, Groups, by_batch, keyed_uniform, row_dots, to_matrix
+from starweave.functions.vectors import vector_totals
+from starweave.models.base import History, Learning, RatingModel
+from starweave.operators.block_arrays import AXIS_KEYS, Block, key_ids, nested, unnested
 from starweave.operators.parallel import concurrently
-from starweave.operators.rating_blocks import (
-    AXIS_KEYS,
-    MIN_BLOCK_ROWS,
-    RatingBlocks,
-    count_ratings,
-    error_figures,
-    error_sums,
-    is_learned_elsewhere,
-    note_counts,
-    rating_counts,
-    training_index,
-)
+from starweave.operators.rating_matrix import error_figures
+from starweave.operators.user_blocks import MIN_BLOCK_ROWS, UserBlocks, rows_of
 
 MIN_BATCHES = 16
 MAX_BATCH_ROWS = 4000
 
-_NUMBER_COLUMNS = {"bias", "weight", "drift", "mean_day"}
+_NUMBER_COLUMNS = {"bias", "weight", "drift"}
+_USER_AXES = ("user", "user_day")
 _TINY = 1e-30
 
+# Parameter tables by axis.
+Tables = dict[str, DataFrame]
+
 
 class Term(NamedTuple):
-    """A table of parameters: `width` values per key of `axis`.
+    """Parameters in the `column` of the table of an `axis`: `width` values per key.
 
     They start random with standard `deviation` around `start`.
     """
 
     axis: str
+    column: str
     learning: Learning
     width: int = 1
     deviation: float = 0.0
@@ -62,6 +63,15 @@ class Term(NamedTuple):
         """Terms of one family, such as a user's bias and day bias, can absorb the same error."""
         return self.axis.partition("_")[0], self.width > 1
 
+    @property
+    def sql_type(self) -> str:
+        """The type of its column."""
+        return "float" if self.column in _NUMBER_COLUMNS else "array<float>"
+
+    def as_column(self, values: np.ndarray) -> np.ndarray:
+        """Values by key and place, in the shape of its column."""
+        return values[:, 0] if self.column in _NUMBER_COLUMNS else values
+
 
 @dataclass(frozen=True, kw_only=True)
 class Descent(ABC):
@@ -84,176 +94,225 @@ class Descent(ABC):
 
     @abstractmethod
     def terms(self) -> dict[str, Term]:
-        """The model's parameter tables by name."""
+        """The model's parameters by name."""
 
     @abstractmethod
     def forward(self, values: Arrays) -> tuple[np.ndarray, Arrays]:
         """From each row's values: its prediction less the mean, and its slope by each term."""
 
+    @abstractmethod
+    def model(self, mean: float | None, tables: Tables) -> RatingModel:
+        """The model with these parameter tables."""
+
     def all_terms(self) -> dict[str, Term]:
-        """The `terms`, and any tables that a subclass moves by steps of its own."""
+        """The `terms`, and any that a subclass moves by steps of its own."""
         return self.terms()
 
-    def saved(self) -> dict[str, list[str]]:
-        """Per axis with keys, the values that go into the model's table for it."""
-        saved = defaultdict(list)
-        for name, term in self.all_terms().items():
-            if AXIS_KEYS[term.axis]:
-                saved[term.axis].append(name)
-        return saved
+    def derived_terms(self) -> dict[str, Term]:
+        """Values per user that follow from the parameters, and go into the model with them."""
+        return {}
 
-    def gather(self, block: Block, state: State, rows: np.ndarray) -> Arrays:
-        """The values that `forward` needs for some rows of a block."""
-        return {
-            name: state[name].take(block.axes[term.axis].index[rows], axis=0)
-            for name, term in self.terms().items()
-        }
+    def rating_columns(self) -> list[Column]:
+        """What the model needs of a rating besides its user and movie."""
+        return []
+
+    def user_means(self) -> dict[str, str]:
+        """The averages of a user's `rating_columns` that the model needs, by name."""
+        return {}
 
-    def extend(self, block: Block, rows: pa.Table) -> Arrays:
-        """What the steps need of a new block: here, how much each rating repeats others."""
-        movies = training_index(block, "movie")
-        pairs = training_index(block, "user").astype(np.int64) * block.axes["movie"].size + movies
-        _, pair, copies = np.unique(pairs, return_inverse=True, return_counts=True)
-        return {"repetition": (1 - 1 / copies[pair]).astype(np.float32)}
-
-    def blocks(
-        self, training: DataFrame, held_out: DataFrame | None, *extra_columns: Column
-    ) -> RatingBlocks:
-        """The ratings in blocks of a size that suits the model and its mini-batches."""
-        return RatingBlocks(
+    def blocks(self, training: DataFrame, held_out: DataFrame | None) -> UserBlocks:
+        """The users in blocks of a size that suits the model and its mini-batches."""
+        return UserBlocks(
             training,
             held_out,
             width=max(term.width for term in self.all_terms().values()),
             min_rows=max(MIN_BLOCK_ROWS, 2 * (self.batch_rows or 0)),
-            extra_columns=extra_columns,
-            extend=self.extend,
+            extra_columns=self.rating_columns(),
+            user_means=self.user_means(),
         )
 
-    def train(self, blocks: RatingBlocks) -> list[dict]:
-        """Run all epochs, leaving the parameters in the state; return the errors by epoch."""
-        mean = blocks.mean or 0.0
-
-        def begin(block: Block, state: State, totals: Sums) -> Sums:
-            state |= {"mean": mean, "epoch": 0}
-            self.initialize(block, state, note_counts(block, state, totals))
-            return self.user_sums(block, state)
-
-        def learn(block: Block, state: State, totals: Sums) -> Sums:
-            state |= measure(block, state, totals)
-            self.open_epoch(block, state)
-            return self.run_epoch(block, state)
-
-        def report(block: Block, state: State, totals: Sums) -> Sums:
-            self.finish_epoch(block, state, totals)
-            errors = {name: state.pop(name) for name in list(state) if name.startswith("error.")}
-            return self.changes(block, state) | errors
-
-        def merge(block: Block, state: State, totals: Sums) -> Sums:
-            note_errors(block, state, totals)
-            self.merge(block, state, totals)
-            state["epoch"] += 1
-            return self.user_sums(block, state)
-
-        def measure(block: Block, state: State, totals: Sums) -> Sums:
-            self.take_user_totals(block, state, totals)
-            if not state["epoch"]:
-                return {}
-            parts = {"held_out": block.held}
-            if self.track_training_error or state["epoch"] == self.epochs:
-                parts["train"] = block.train
-            return error_sums(**{name: self.errors(block, state, at) for name, at in parts.items()})
-
-        def note_errors(block: Block, state: State, totals: Sums) -> Sums:
-            if state["epoch"]:
-                record(state, epoch=state["epoch"], **error_figures(totals))
-            return {}
-
-        first, later = (self.via_users(blocks, start, learn, report) for start in (begin, merge))
-        last = self.via_users(blocks, merge, measure)
-        blocks.run([self.count, *first, *later * (self.epochs - 1), *last, note_errors])
-        return blocks.history()
-
-    def via_users(self, blocks: RatingBlocks, *steps: Step) -> list[Step]:
-        """The parts of an epoch. They are one step unless a subclass passes sums between them."""
-        return [fused(*steps)]
-
-    def user_sums(self, block: Block, state: State) -> Sums:
-        """Sums over each shared user's ratings that the model needs whenever parameters change."""
-        return {}
-
-    def take_user_totals(self, block: Block, state: State, totals: Sums) -> None:
-        """Receive the totals of `user_sums`."""
-
-    def finish_epoch(self, block: Block, state: State, totals: Sums) -> None:
-        """Receive the totals of the sums by user that `run_epoch` returned."""
-
-    def count(self, block: Block, state: State, totals: Sums) -> Sums:
-        """The sums that `initialize` needs."""
-        return count_ratings(block, state, totals)
-
-    def initialize(self, block: Block, state: State, totals: Sums) -> None:
-        """Set the start values."""
-        state |= {
-            name: self.start_values(block, state, name, term)
-            for name, term in self.all_terms().items()
-        }
-
-    def start_values(self, block: Block, state: State, name: str, term: Term) -> np.ndarray:
-        """Start values drawn by key, so all blocks agree. Keys without ratings stay at 0."""
-        values = np.full((block.axes[term.axis].size, term.width), term.start, np.float32)
+    def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> RatingModel:
+        """Train on `training`, noting the error on `held_out` after every epoch."""
+        history = History()
+        with self.blocks(training, held_out) as blocks:
+            axes = dict.fromkeys(term.axis for term in self.all_terms().values())
+            axes = [axis for axis in axes if blocks.splits_users or axis not in _USER_AXES]
+            users, start = blocks.users, partial(self._start_table, blocks)
+            shared = dict(zip(axes, concurrently(blocks.session, start, axes)))
+
+            def predict(rows: DataFrame) -> DataFrame:
+                measured, _ = self._pass(blocks, users, shared, n_done, learns=False)
+                return self._export(blocks, measured, shared).predict(rows)
+
+            # A pass first measures what the epoch before has left; the last does only that.
+            n_epochs = self.epochs if blocks.n_ratings else 0
+            for n_done in range(n_epochs + 1):
+                shared = self.completed(blocks, shared)
+                result, squares = self._pass(blocks, users, shared, n_done, n_done < n_epochs)
+                if n_done:
+                    n_measured = blocks.n_ratings if self._measures_training(n_done) else 0
+                    history.note(
+                        epoch=n_done,
+                        **blocks.held_out_figures(squares["held_out"], predict),
+                        **error_figures("train", n_measured, squares["train"]),
+                    )
+                if n_done < n_epochs:
+                    users, shared = rows_of(result, "users"), self._merged(blocks, shared, result)
+            return replace(self._export(blocks, result, shared), history=history)
+
+    def completed(self, blocks: UserBlocks, shared: Tables) -> Tables:
+        """The shared tables with the `derived_terms` of the split users."""
+        return shared
+
+    def changes(self, blocks: UserBlocks, shared: Tables, result: DataFrame) -> Tables:
+        """The rows of changes that an epoch's `result` makes to each shared table."""
+        return {axis: rows_of(result, axis) for axis in shared}
+
+    def _terms_on(self, axis: str, derived: bool = False) -> dict[str, Term]:
+        terms = self.all_terms() | (self.derived_terms() if derived else {})
+        return {name: term for name, term in terms.items() if term.axis == axis}
+
+    def _measures_training(self, n_done: int) -> bool:
+        return self.track_training_error or n_done == self.epochs
+
+    def _start_table(self, blocks: UserBlocks, axis: str) -> DataFrame:
+        terms, keys = self._terms_on(axis), AXIS_KEYS[axis]
+
+        def draw(*columns: pa.Array) -> Arrays:
+            ids = key_ids(column.to_numpy() for column in columns)
+            return _columns(terms, {name: self._start_values(name, ids) for name in terms})
+
+        users = blocks.users.filter("is_split") if axis in _USER_AXES else blocks.users
+        rated = users.select("user_id", F.inline("ratings")).filter("NOT held").select(keys)
+        drawn = rated.distinct().withColumn("start", by_batch(draw, _ddl(terms), *keys))
+        return blocks.store(axis, drawn.select(*keys, "start.*"))
+
+    def _start_values(self, name: str, ids: np.ndarray) -> np.ndarray:
+        term = self.all_terms()[name]
+        values = np.full((len(ids), term.width), term.start, np.float32)
         if term.deviation:
-            draws = keyed_uniform(
-                [self.seed, *name.encode()], block.axes[term.axis].ids, term.width
-            )
+            draws = keyed_uniform([self.seed, *name.encode()], ids, term.width)
             values += (draws - 0.5) * (np.sqrt(12) * term.deviation)
-        values[rating_counts(state, term.axis) == 0] = 0
         return values
 
-    def open_epoch(self, block: Block, state: State) -> None:
-        """Remember the shared parameters, and start counting strain."""
+    def _pass(
+        self, blocks: UserBlocks, users: DataFrame, shared: Tables, n_done: int, learns: bool
+    ) -> tuple[DataFrame, dict]:
+        """Sum the squared errors of the present parameters, and then, if it `learns`, move them."""
+        mean, changed = blocks.mean or 0.0, {a: self._terms_on(a) for a in shared if learns}
+        own, by_day = self._terms_on("user", derived=not learns), self._terms_on("user_day")
+
+        def work(block: Block) -> dict[str, pa.Table]:
+            state = self.load(block) | {"mean": mean, "epoch": n_done}
+            measured = block.train if not learns or self._measures_training(n_done) else slice(0, 0)
+            squares = {
+                name: [np.square(self.errors(block, state, part), dtype=np.float64).sum()]
+                for name, part in (("train", measured), ("held_out", block.held))
+            }
+            rows = self.learn(block, state, changed) if learns else {}
+            columns = _columns(own, state)
+            if by_day:
+                is_rated = block.axis("user_day").n_training > 0
+                days = block.keyed("user_day", is_rated, **_columns(by_day, state))
+                columns["days"] = nested(days, block.axis("user").ids)
+            return rows | {"users": block.with_columns(**columns), "squares": pa.table(squares)}
+
+        days = [f"days array<struct<day_no int, {_ddl(by_day)}>>"] if by_day else []
+        outputs = {
+            "users": blocks.user_schema(_ddl(own), *days),
+            "squares": "train double, held_out double",
+            **{axis: self.change_schema(axis, terms) for axis, terms in changed.items()},
+        }
+        result, name = blocks.map(users, work, outputs, **shared), "epoch" if learns else "measured"
+        return blocks.measure(
+            name, result, train="sum(squares.train)", held_out="sum(squares.held_out)"
+        )
+
+    def _merged(self, blocks: UserBlocks, shared: Tables, result: DataFrame) -> Tables:
+        changes = self.changes(blocks, shared, result)
+
+        def merge(axis: str) -> DataFrame:
+            terms = self._terms_on(axis).values()
+            return blocks.store(axis, apply_changes(shared[axis], changes[axis], list(terms)))
+
+        return dict(zip(shared, concurrently(blocks.session, merge, shared)))
+
+    def _export(self, blocks: UserBlocks, measured: DataFrame, shared: Tables) -> RatingModel:
+        users = rows_of(measured, "users").filter("n_ratings > 0")
+        tables = shared | {"user": users}
+        if self._terms_on("user_day"):
+            tables["user_day"] = users.select("user_id", "is_split", F.inline("days"))
+
+        def export(axis: str) -> DataFrame:
+            table, keys = tables[axis], AXIS_KEYS[axis]
+            columns = [F.col(key).cast("bigint") for key in keys]
+            for term in self._terms_on(axis, derived=True).values():
+                is_number = term.column in _NUMBER_COLUMNS
+                columns.append(F.col(term.column).cast("double") if is_number else term.column)
+            columns += self.user_means() if axis == "user" else ()
+            if axis in _USER_AXES and blocks.splits_users:
+                pieces = table.filter("is_split").select(columns).dropDuplicates(keys)
+                table = table.filter("NOT is_split").select(columns).union(pieces)
+            return blocks.give(table.select(columns))
+
+        return self.model(
+            blocks.mean, dict(zip(tables, concurrently(blocks.session, export, tables)))
+        )
+
+    def change_schema(self, axis: str, terms: dict[str, Term]) -> str:
+        """The columns of the rows that `learn` returns for an axis."""
+        keys = (f"{key} {'bigint' if key.endswith('_id') else 'int'}" for key in AXIS_KEYS[axis])
+        pairs = (f"{t.column}_change {t.sql_type}, {t.column}_strain float" for t in terms.values())
+        return ", ".join([*keys, *pairs])
+
+    def load(self, block: Block) -> Arrays:
+        """The values of each term for the keys of a block. Keys without ratings stay at 0."""
+        own, state = {"user": block.users}, {}
+        if "days" in block.users.column_names:
+            own["user_day"] = unnested(block.users, "days")
         for name, term in self.all_terms().items():
-            state[f"before.{name}"] = state[name][block.axes[term.axis].shared]
-            state[f"strain.{name}"] = np.zeros(len(state[name]))
+            axis = block.axis(term.axis)
+            values = np.zeros((axis.size, term.width), np.float32)
+            if term.axis in own and term.column in own[term.axis].column_names:
+                places, _ = axis.find(own[term.axis])
+                values[places] = to_matrix(own[term.axis][term.column], term.width)
+            elif term.axis in _USER_AXES:
+                is_rated = axis.n_training > 0
+                values[is_rated] = self._start_values(name, axis.ids[is_rated])
+            state[name] = block.values(term.axis, term.column, term.width, values)
+        return state
+
+    def learn(
+        self, block: Block, state: Arrays, shared: dict[str, dict[str, Term]]
+    ) -> dict[str, pa.Table]:
+        """Run an epoch on a block, and return its changes to the `shared` terms by axis."""
+        before = {name: state[name].copy() for terms in shared.values() for name in terms}
+        state |= {f"strain.{name}": np.zeros(len(state[name])) for name in self.all_terms()}
+        state["repetition"] = _repetition(block)
+        self.run_epoch(block, state)
+        return {axis: change_rows(block, terms, before, state) for axis, terms in shared.items()}
+
+    def gather(self, block: Block, state: Arrays, rows: np.ndarray) -> Arrays:
+        """The values that `forward` needs for some rows of a block."""
+        return {
+            name: state[name].take(block.axis(term.axis).index[rows], axis=0)
+            for name, term in self.terms().items()
+        }
 
-    def run_epoch(self, block: Block, state: State) -> Sums:
+    def run_epoch(self, block: Block, state: Arrays) -> None:
         """Use every training row once."""
         self.descend(block, state, self.shuffled_rows(block, state), {})
-        return {}
 
-    def shuffled_rows(self, block: Block, state: State) -> np.ndarray:
+    def shuffled_rows(self, block: Block, state: Arrays) -> np.ndarray:
         """The training rows in the order of the running epoch."""
         random = np.random.default_rng([self.seed, state["epoch"], block.number])
         return random.permutation(block.train.stop)
 
-    def changes(self, block: Block, state: State) -> Sums:
-        """Per shared key, side by side for its terms: the epoch's strain, reach and change.
-
-        A change that must be merged with those of other blocks is taken back until then.
-        """
-        columns = defaultdict(list)
-        for name, term in self.all_terms().items():
-            shared = block.axes[term.axis].shared
-            before, strain = state.pop(f"before.{name}"), state.pop(f"strain.{name}")[shared]
-            change = state[name][shared] - before
-            columns[term.axis] += [strain[:, None], reach(strain)[:, None], change]
-            joint = is_learned_elsewhere(block, state, term.axis)[shared]
-            state[name][shared[joint]] = before[joint]
-        return {axis: np.hstack(parts, dtype=np.float32) for axis, parts in columns.items()}
-
-    def merge(self, block: Block, state: State, totals: Sums) -> None:
-        """Apply the `changes` of all blocks to the parameters that others learn too."""
-        for name, term in self.all_terms().items():
-            shared = block.axes[term.axis].shared
-            joint = is_learned_elsewhere(block, state, term.axis)[shared]
-            own, totals[term.axis] = np.hsplit(totals[term.axis], [2 + term.width])
-            strain, summed_reach, change = np.hsplit(own[joint], [1, 2])
-            state[name][shared[joint]] += reach(strain) / (summed_reach + _TINY) * change
-
-    def rate(self, term: Term, state: State) -> float:
+    def rate(self, term: Term, state: Arrays) -> float:
         """The term's learning rate in the running epoch."""
         return term.learning.rate * self.decay**state["epoch"]
 
-    def descend(self, block: Block, state: State, rows: np.ndarray, pulls: Arrays) -> None:
+    def descend(self, block: Block, state: Arrays, rows: np.ndarray, pulls: Arrays) -> None:
         """Learn `rows` in mini-batches; `pulls` collects the gradients of the terms it names."""
         size = self.batch_rows or min(block.train.stop // MIN_BATCHES + 1, MAX_BATCH_ROWS)
         for batch in np.array_split(rows, max(len(rows) // size, 1)) if len(rows) else ():
@@ -261,7 +320,7 @@ class Descent(ABC):
 
     def move(
         self,
-        state: State,
+        state: Arrays,
         name: str,
         term: Term,
         groups: Groups,
@@ -277,7 +336,7 @@ class Descent(ABC):
         state[name][groups.keys] = values
         state[f"strain.{name}"][groups.keys] += strain
 
-    def errors(self, block: Block, state: State, part: slice) -> np.ndarray:
+    def errors(self, block: Block, state: Arrays, part: slice) -> np.ndarray:
         """Rating minus prediction for a part of the block's rows."""
         rows = np.arange(part.start, part.stop)
         errors = block["rating"][part] - state["mean"]
@@ -286,23 +345,23 @@ class Descent(ABC):
             errors[batch] -= self.forward(self.gather(block, state, rows[batch]))[0]
         return errors
 
-    def _step(self, block: Block, state: State, rows: np.ndarray, pulls: Arrays) -> None:
+    def _step(self, block: Block, state: Arrays, rows: np.ndarray, pulls: Arrays) -> None:
         terms = self.terms()
         pred, slopes = self.forward(self.gather(block, state, rows))
         error = (block["rating"][rows] - state["mean"] - pred)[:, None]
 
         # Different ratings pull a vector in different directions, so the strongest direction is
         # what strains it. Copies of one pair all pull the same way, on all terms at once.
-        repeated = np.flatnonzero(block["repetition"][rows])
+        repeated = np.flatnonzero(state["repetition"][rows])
         per_row, by_copies = defaultdict(float), np.zeros(len(rows))
         for name, term in terms.items():
             rate, copies = self.rate(term, state), slopes[name][repeated]
             per_row[term.family] += rate * (_top_curvature(slopes[name]) + term.learning.penalty)
             by_copies[repeated] += rate * row_dots(copies, copies)
-        by_copies *= block["repetition"][rows]
+        by_copies *= state["repetition"][rows]
 
         axes = {term.axis for term in terms.values()}
-        grouped = {axis: Groups(block.axes[axis].index[rows]) for axis in axes}
+        grouped = {axis: Groups(block.axis(axis).index[rows]) for axis in axes}
         for name, term in terms.items():
             groups = grouped[term.axis]
             pull = groups.sum(error * slopes[name])
@@ -312,23 +371,35 @@ class Descent(ABC):
             self.move(state, name, term, groups, pull, strain)
 
 
-def value_tables(blocks: RatingBlocks, saved: dict[str, list[str]]) -> dict[str, DataFrame]:
-    """The trained values as one table per axis, in which "user_bias" is the column `bias`, etc."""
-    spark = blocks.rows.sparkSession
-    tables = concurrently(spark, lambda axis: _value_table(blocks, axis, saved[axis]), saved)
-    return dict(zip(saved, tables, strict=True))
-
-
-def _value_table(blocks: RatingBlocks, axis: str, names: Sequence[str]) -> DataFrame:
-    titles = {name: name.partition("_")[2] for name in names}
-
-    def columns(block: Block, state: State) -> Arrays:
-        values = {title: state[name] for name, title in titles.items()}
-        numbers = values.keys() & _NUMBER_COLUMNS
-        return values | {title: values[title][:, 0].astype(np.float64) for title in numbers}
-
-    types = {t: "double" if t in _NUMBER_COLUMNS else "array<float>" for t in titles.values()}
-    return blocks.parameters(axis, columns, ", ".join(map(" ".join, types.items())), names)
+def change_rows(block: Block, terms: dict[str, Term], before: Arrays, state: Arrays) -> pa.Table:
+    """Per shared key that the block has learned: the change and strain of `terms` of one axis."""
+    columns = {}
+    for name, term in terms.items():
+        columns[f"{term.column}_change"] = term.as_column(state[name] - before[name])
+        columns[f"{term.column}_strain"] = state[f"strain.{name}"].astype(np.float32)
+    is_changed = block.is_listed(term.axis) & (block.axis(term.axis).n_training > 0)
+    return block.keyed(term.axis, is_changed, **columns)
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, terms: list[Term]) -> DataFrame:
+    """Add up the blocks' `change_rows` by key, scale them to their joint reach, and apply them."""
+    keys, parts, moved, at = AXIS_KEYS[terms[0].axis], [], [], 0
+    for term in terms:
+        name, strain = term.column, f"coalesce({term.column}_strain, 0F)"
+        share = f"-expm1(-total[{at}]) / (total[{at + 1}] + {_TINY}D) AS {name}_share"
+        if name in _NUMBER_COLUMNS:
+            change = f"array(coalesce({name}_change, 0F))"
+            value = f"{name} + {name}_share * total[{at + 2}]"
+        else:
+            change = f"coalesce({name}_change, array_repeat(0F, {term.width}))"
+            value = f"transform({name}, (old, at) -> old + {name}_share * total[{at + 2} + at])"
+        parts += [f"array({strain}, float(-expm1(-{strain})))", change]
+        moved.append((share, f"CAST({value} AS {term.sql_type}) AS {name}"))
+        at += 2 + term.width
+    side_by_side = changes.selectExpr(*keys, f"concat({', '.join(parts)}) AS change")
+    shares, values = zip(*moved)
+    totals = vector_totals(side_by_side, keys, "change", at).selectExpr("*", *shares)
+    return table.join(totals.hint("shuffle_hash"), keys).selectExpr(*keys, *values)
 
 
 def reach(strain: np.ndarray) -> np.ndarray:
@@ -345,3 +416,18 @@ def _top_curvature(slopes: np.ndarray) -> float:
         length = len(slopes) * np.linalg.norm(direction) + _TINY
         direction = (slopes @ direction) @ slopes / length
     return float(np.linalg.norm(direction))
+
+
+def _repetition(block: Block) -> np.ndarray:
+    """How much each training rating repeats others of the same user and movie."""
+    pairs = block.training_index("user") * block.axis("movie").size + block.training_index("movie")
+    _, pair, copies = np.unique(pairs, return_inverse=True, return_counts=True)
+    return (1 - 1 / copies[pair]).astype(np.float32)
+
+
+def _columns(terms: dict[str, Term], values: Arrays) -> Arrays:
+    return {term.column: term.as_column(values[name]) for name, term in terms.items()}
+
+
+def _ddl(terms: dict[str, Term]) -> str:
+    return ", ".join(f"{term.column} {term.sql_type}" for term in terms.values())

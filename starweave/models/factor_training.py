@@ -6,24 +6,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.domain import DRIFT_EXPONENT, N_BINS
-from starweave.functions.arrays import Groups, keyed_uniform, row_dots
+from starweave.domain import DRIFT_EXPONENT
+from starweave.functions.arrays import Arrays, Groups, keyed_uniform, row_dots
 from starweave.functions.timeline import half_open_bin
-from starweave.models.descent import Descent, Learning, Term, value_tables
-from starweave.models.factors import FactorModel
-from starweave.operators.block_tasks import Arrays, Block, State, Step, Sums
+from starweave.functions.vectors import vector_sum
+from starweave.models.base import Learning
+from starweave.models.descent import Descent, Tables, Term, change_rows
+from starweave.models.factors import FactorModel, bin_biases
+from starweave.operators.block_arrays import Block
 from starweave.operators.joins import join_large
-from starweave.operators.rating_blocks import (
-    RatingBlocks,
-    is_learned_elsewhere,
-    make_axis,
-    rating_counts,
-    training_index,
-    training_sums,
-)
+from starweave.operators.user_blocks import UserBlocks, rows_of
 from starweave.sources.storage import materialize
 
 _IMPLICIT, _IMPLICIT_SUM = "movie_implicit_factors", "user_implicit_sum"
@@ -58,38 +53,33 @@ class FactorTrainer(Descent):
         if bool(self.rank) != bool(self.factors):
             raise ValueError("give both a rank and the learning of the factors, or neither")
 
-    def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> FactorModel:
-        """Train on `training`, noting the error on `held_out` after every epoch."""
-        columns = [F.col("day_no"), half_open_bin().alias("time_bin")] if self.day_bias else []
-        with self.blocks(training, held_out, *columns) as blocks:
-            history = self.train(blocks)
-            tables = value_tables(blocks, self.saved())
-        if self.day_bias:
-            tables["movie"] = _with_bin_biases(tables["movie"], tables["movie_bin"])
-        users, movies, days = (tables.get(axis) for axis in ("user", "movie", "user_day"))
-        return FactorModel(
-            blocks.mean, self.rank, users, movies, days, self.clipped, history=history
-        )
-
     def terms(self) -> dict[str, Term]:
         terms = {
-            "user_bias": Term("user", self.user_bias),
-            "user_drift": Term("user", self.user_drift),
-            "day_bias": Term("user_day", self.day_bias),
-            "movie_bias": Term("movie", self.movie_bias),
-            "bin_bias": Term("movie_bin", self.bin_bias),
-            "user_factors": Term("user", self.factors, self.rank, self.deviation),
-            "user_factor_drift": Term("user", self.factor_drift, self.rank),
-            "day_factors": Term("user_day", self.day_factors, self.rank),
-            "movie_factors": Term("movie", self.factors, self.rank, self.deviation),
+            "user_bias": Term("user", "bias", self.user_bias),
+            "user_drift": Term("user", "drift", self.user_drift),
+            "day_bias": Term("user_day", "bias", self.day_bias),
+            "movie_bias": Term("movie", "bias", self.movie_bias),
+            "bin_bias": Term("movie_bin", "bias", self.bin_bias),
+            "user_factors": Term("user", "factors", self.factors, self.rank, self.deviation),
+            "user_factor_drift": Term("user", "factor_drift", self.factor_drift, self.rank),
+            "day_factors": Term("user_day", "factors", self.day_factors, self.rank),
+            "movie_factors": Term("movie", "factors", self.factors, self.rank, self.deviation),
         }
         return {name: term for name, term in terms.items() if term.learning}
 
-    def saved(self) -> dict[str, list[str]]:
-        saved = super().saved()
+    def rating_columns(self) -> list[Column]:
+        return [F.col("day_no"), half_open_bin().alias("time_bin")] if self.day_bias else []
+
+    def user_means(self) -> dict[str, str]:
+        return {"mean_day": "day_no"} if self.day_bias else {}
+
+    def model(self, mean: float | None, tables: Tables) -> FactorModel:
+        movies = tables["movie"]
         if self.day_bias:
-            saved["user"].append("user_mean_day")
-        return saved
+            grids = tables["movie_bin"].groupBy("movie_id").agg(bin_biases())
+            movies = materialize(join_large(movies, grids, "movie_id"))
+        days = tables.get("user_day")
+        return FactorModel(mean, self.rank, tables["user"], movies, days, self.clipped)
 
     def forward(self, values: Arrays) -> tuple[np.ndarray, Arrays]:
         one, dev = np.ones_like(values["user_bias"]), values.get("dev")
@@ -110,32 +100,17 @@ class FactorTrainer(Descent):
         slopes |= {"user_factors": movie, "day_factors": movie, "movie_factors": taste}
         return pred + row_dots(movie, taste), slopes
 
-    def gather(self, block: Block, state: State, rows: np.ndarray) -> Arrays:
-        values = super().gather(block, state, rows)
-        if self.day_bias:
-            mean_day = state["user_mean_day"][block.axes["user"].index[rows]]
-            distance = (block["day"][rows, None] - mean_day).astype(np.float32)
-            values["dev"] = np.sign(distance) * np.abs(distance) ** DRIFT_EXPONENT
-        return values
-
-    def extend(self, block: Block, rows: pa.Table) -> Arrays:
-        arrays = super().extend(block, rows)
-        if self.day_bias:
-            arrays |= make_axis(rows, "user_day") | make_axis(rows, "movie_bin")
-            arrays["day"] = rows["day_no"].to_numpy().astype(np.int32)
-        return arrays
-
-    def count(self, block: Block, state: State, totals: Sums) -> Sums:
-        sums = super().count(block, state, totals)
+    def load(self, block: Block) -> Arrays:
+        state = super().load(block)
         if self.day_bias:
-            sums["user.days"] = training_sums(block, "user", block["day"][block.train])
-        return sums
+            mean_days = block.users["mean_day"].to_numpy()[block.axis("user").index]
+            distance = (block["day_no"] - mean_days).astype(np.float32)[:, None]
+            state["dev"] = np.sign(distance) * np.abs(distance) ** DRIFT_EXPONENT
+        return state
 
-    def initialize(self, block: Block, state: State, totals: Sums) -> None:
-        super().initialize(block, state, totals)
-        if self.day_bias:
-            mean_days = totals["user.days"] / rating_counts(state, "user").clip(min=1)
-            state["user_mean_day"] = mean_days[:, None]
+    def gather(self, block: Block, state: Arrays, rows: np.ndarray) -> Arrays:
+        values = super().gather(block, state, rows)
+        return values | {"dev": state["dev"][rows]} if self.day_bias else values
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -155,95 +130,122 @@ class ImplicitFactorTrainer(FactorTrainer):
     user_groups: int = 4
 
     def all_terms(self) -> dict[str, Term]:
-        implicit = Term("movie", self.factors, self.rank, self.implicit_deviation)
+        implicit = Term(
+            "movie", "implicit_factors", self.factors, self.rank, self.implicit_deviation
+        )
         return self.terms() | {_IMPLICIT: implicit}
 
-    def saved(self) -> dict[str, list[str]]:
-        saved = super().saved()
-        saved["user"].append(_IMPLICIT_SUM)
-        return saved
-
-    def via_users(self, blocks: RatingBlocks, *steps: Step) -> list[Step]:
-        return blocks.via_users(*steps)
-
-    def user_sums(self, block: Block, state: State) -> Sums:
-        shared = block.axes["user"].shared
-        rows = np.flatnonzero(np.isin(training_index(block, "user"), shared))
-        parts = np.zeros((len(shared), self.rank), np.float32)
-        users, sums = _implicit_sums(block, state, rows)
-        parts[np.searchsorted(shared, users)] = sums
-        return {"user": parts}
-
-    def take_user_totals(self, block: Block, state: State, totals: Sums) -> None:
-        state[_IMPLICIT_SUM] = np.zeros_like(state["user_factors"])
-        state[_IMPLICIT_SUM][block.axes["user"].shared] = totals["user"]
-
-    def gather(self, block: Block, state: State, rows: np.ndarray) -> Arrays:
-        sums = state[_IMPLICIT_SUM][block.axes["user"].index[rows]]
+    def derived_terms(self) -> dict[str, Term]:
+        return {_IMPLICIT_SUM: Term("user", "implicit_sum", self.factors, self.rank)}
+
+    def completed(self, blocks: UserBlocks, shared: Tables) -> Tables:
+        if not blocks.splits_users:
+            return shared
+
+        def parts(block: Block) -> np.ndarray:
+            implicit = block.values("movie", "implicit_factors", self.rank)
+            sums = block.training_sums("user", implicit[block.training_index("movie")])
+            return sums / np.sqrt(block.n_ratings, dtype=np.float32)[:, None]
+
+        sums = blocks.split_user_sums(blocks.users, parts, self.rank, movie=shared["movie"])
+        users = shared["user"].join(sums.withColumnRenamed("total", "implicit_sum"), "user_id")
+        return shared | {"user": users}
+
+    def changes(self, blocks: UserBlocks, shared: Tables, result: DataFrame) -> Tables:
+        changes = super().changes(blocks, shared, result)
+        terms = {_IMPLICIT: self.all_terms()[_IMPLICIT]}
+        if not blocks.splits_users:
+            return changes
+
+        def pass_on(block: Block) -> dict[str, pa.Table]:
+            before = {_IMPLICIT: block.values("movie", "implicit_factors", self.rank)}
+            state = {
+                _IMPLICIT: before[_IMPLICIT].copy(),
+                f"strain.{_IMPLICIT}": np.zeros(block.axis("movie").size),
+                "epoch": block.tables["user"]["epoch"][0].as_py(),
+            }
+            pull, strain = block.values("user", "pull", self.rank), block.values(
+                "user", "strain", 1
+            )
+            self._step_implicit(block, state, np.arange(block.train.stop), pull, strain[:, 0])
+            return {"movie": change_rows(block, terms, before, state)}
+
+        pulls = changes["user"].groupBy("user_id", "epoch").agg(
+            vector_sum("pull", self.rank).alias("pull"), F.sum("factors_strain").alias("strain")
+        )
+        passed_on = blocks.map(
+            blocks.users.filter("is_split"),
+            pass_on,
+            {"movie": self.change_schema("movie", terms)},
+            user=blocks.store("pulls", pulls),
+            movie=shared["movie"],
+        )
+        movies = changes["movie"].unionByName(rows_of(passed_on, "movie"), allowMissingColumns=True)
+        return changes | {"movie": movies}
+
+    def change_schema(self, axis: str, terms: dict[str, Term]) -> str:
+        schema = super().change_schema(axis, terms)
+        return f"{schema}, pull array<float>, epoch int" if axis == "user" else schema
+
+    def load(self, block: Block) -> Arrays:
+        sums = block.values("user", "implicit_sum", self.rank)
+        return super().load(block) | {_IMPLICIT_SUM: sums}
+
+    def learn(
+        self, block: Block, state: Arrays, shared: dict[str, dict[str, Term]]
+    ) -> dict[str, pa.Table]:
+        state["pull"] = np.zeros_like(state["user_factors"])
+        rows = super().learn(block, state, shared)
+        if "user" in rows:
+            places, _ = block.axis("user").find(rows["user"])
+            pulls = block.keyed("user", places, pull=state["pull"])["pull"]
+            epochs = pa.array(np.full(len(places), state["epoch"]))
+            rows["user"] = rows["user"].append_column("pull", pulls).append_column("epoch", epochs)
+        return rows
+
+    def gather(self, block: Block, state: Arrays, rows: np.ndarray) -> Arrays:
+        sums = state[_IMPLICIT_SUM][block.axis("user").index[rows]]
         return super().gather(block, state, rows) | {_IMPLICIT_SUM: sums}
 
-    def run_epoch(self, block: Block, state: State) -> Sums:
-        users, rows = block.axes["user"], self.shuffled_rows(block, state)
-        pull, strain = np.zeros_like(state["user_factors"]), state["strain.user_factors"]
+    def run_epoch(self, block: Block, state: Arrays) -> None:
+        users, rows = block.axis("user"), self.shuffled_rows(block, state)
         groups = min(self.user_groups, max(len(rows) // (2 * (self.batch_rows or 1)), 1))
         group_of = np.floor(groups * keyed_uniform([self.seed, state["epoch"]], users.ids, 1)[:, 0])
         for group in range(groups):
             own = rows[group_of[users.index[rows]] == group]
             whole = _refresh_whole_users(block, state, own)
-            self.descend(block, state, own, {"user_factors": pull})
-            self._step_implicit(block, state, whole, pull, strain)
-        # The sums follow from the implicit factors, and need not travel with the state.
-        del state[_IMPLICIT_SUM]
-        return {"user.pull": pull[users.shared], "user.strain": strain[users.shared]}
-
-    def finish_epoch(self, block: Block, state: State, totals: Sums) -> None:
-        users = block.axes["user"]
-        pull, strain = np.zeros((users.size, self.rank), np.float32), np.zeros(users.size)
-        pull[users.shared], strain[users.shared] = totals["user.pull"], totals["user.strain"]
-        is_split = is_learned_elsewhere(block, state, "user")[training_index(block, "user")]
-        self._step_implicit(block, state, np.flatnonzero(is_split), pull, strain)
-
-    def errors(self, block: Block, state: State, part: slice) -> np.ndarray:
-        user = block.axes["user"].index
+            self.descend(block, state, own, {"user_factors": state["pull"]})
+            self._step_implicit(block, state, whole, state["pull"], state["strain.user_factors"])
+
+    def errors(self, block: Block, state: Arrays, part: slice) -> np.ndarray:
+        user = block.axis("user").index
         _refresh_whole_users(block, state, np.flatnonzero(np.isin(user[block.train], user[part])))
         return super().errors(block, state, part)
 
     def _step_implicit(
-        self, block: Block, state: State, rows: np.ndarray, pull: np.ndarray, strain: np.ndarray
+        self, block: Block, state: Arrays, rows: np.ndarray, pull: np.ndarray, strain: np.ndarray
     ) -> None:
         """Pass the `pull` and `strain` on each user's taste on to their movies in these rows."""
-        user = block.axes["user"].index[rows]
-        n_ratings = rating_counts(state, "user")[user]
+        user = block.axis("user").index[rows]
+        n_ratings = block.n_ratings[user]
         # A user's ratings strain the implicit sum as they do their factors; the penalties do not.
         family = self.terms()["user_factors"].family
         alike = (term for term in self.terms().values() if term.family == family)
         penalties = sum(self.rate(term, state) * term.learning.penalty for term in alike)
         by_ratings = (strain[user] - penalties * n_ratings).clip(min=0)
 
-        term, movies = self.all_terms()[_IMPLICIT], Groups(block.axes["movie"].index[rows])
+        term, movies = self.all_terms()[_IMPLICIT], Groups(block.axis("movie").index[rows])
         by_movie = movies.sum(by_ratings + self.rate(term, state) * term.learning.penalty)
         shares = pull[user]
         shares *= (n_ratings**-0.5).astype(np.float32)[:, None]
         self.move(state, _IMPLICIT, term, movies, movies.sum(shares), by_movie)
 
 
-def _implicit_sums(block: Block, state: State, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The users in `rows`, and what their movies in these rows add to their implicit sums."""
-    users = Groups(block.axes["user"].index[rows])
-    sums = users.sum_rows(state[_IMPLICIT], block.axes["movie"].index[rows])
-    sums /= np.sqrt(rating_counts(state, "user")[users.keys], dtype=np.float32)[:, None]
-    return users.keys, sums
-
-
-def _refresh_whole_users(block: Block, state: State, rows: np.ndarray) -> np.ndarray:
+def _refresh_whole_users(block: Block, state: Arrays, rows: np.ndarray) -> np.ndarray:
     """Recompute the implicit sums of the unsplit users in `rows`, and return these users' rows."""
-    whole = rows[~is_learned_elsewhere(block, state, "user")[block.axes["user"].index[rows]]]
-    users, sums = _implicit_sums(block, state, whole)
-    state[_IMPLICIT_SUM][users] = sums
+    whole = rows[~block.is_listed("user")[block.axis("user").index[rows]]]
+    users = Groups(block.axis("user").index[whole])
+    sums = users.sum_rows(state[_IMPLICIT], block.axis("movie").index[whole])
+    sums /= np.sqrt(block.n_ratings[users.keys], dtype=np.float32)[:, None]
+    state[_IMPLICIT_SUM][users.keys] = sums
     return whole
-
-
-def _with_bin_biases(movies: DataFrame, cells: DataFrame) -> DataFrame:
-    slots = ", ".join(f"sum(IF(time_bin = {number}, bias, 0D))" for number in range(N_BINS))
-    grids = cells.groupBy("movie_id").agg(F.expr(f"array({slots}) AS bin_biases"))
-    return materialize(join_large(movies, grids, "movie_id"))

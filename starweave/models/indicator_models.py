@@ -10,17 +10,14 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.arrays import row_dots
+from starweave.functions.arrays import Arrays, row_dots
 from starweave.functions.timeline import closed_bin
 from starweave.functions.vectors import dot
-from starweave.models.base import RatingModel, attach
-from starweave.models.descent import Descent, Learning, Term, value_tables
-from starweave.operators.block_tasks import Arrays, Block
-from starweave.operators.rating_blocks import make_axis
+from starweave.models.base import Learning, RatingModel, attach
+from starweave.models.descent import Descent, Tables, Term
 
 INDICATORS = ("user", "movie", "bin")
 
@@ -60,20 +57,19 @@ class FactorizationMachineTrainer(Descent):
     learning: Learning = Learning(0.02, 0.04)
     bin_learning: Learning = Learning(0.0005, 0.1)
 
-    def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> FactorizationMachine:
-        """Train on `training`, noting the error on `held_out` after every epoch."""
-        with self.blocks(training, held_out, closed_bin().alias("time_bin")) as blocks:
-            history = self.train(blocks)
-            users, movies, bins = map(value_tables(blocks, self.saved()).get, INDICATORS)
-        return FactorizationMachine(blocks.mean, self.rank, users, movies, bins, history=history)
+    def rating_columns(self) -> list[Column]:
+        return [closed_bin().alias("time_bin")]
+
+    def model(self, mean: float | None, tables: Tables) -> FactorizationMachine:
+        return FactorizationMachine(mean, self.rank, *map(tables.get, INDICATORS))
 
     def terms(self) -> dict[str, Term]:
         terms = {}
         for axis in INDICATORS:
             learning = self.bin_learning if axis == "bin" else self.learning
             deviation = 0.0 if axis == "bin" else self.deviation
-            terms[f"{axis}_weight"] = Term(axis, learning)
-            terms[f"{axis}_factors"] = Term(axis, learning, self.rank, deviation)
+            terms[f"{axis}_weight"] = Term(axis, "weight", learning)
+            terms[f"{axis}_factors"] = Term(axis, "factors", learning, self.rank, deviation)
         return terms
 
     def forward(self, values: Arrays) -> tuple[np.ndarray, Arrays]:
@@ -86,9 +82,6 @@ class FactorizationMachineTrainer(Descent):
             slopes |= {f"{axis}_weight": np.ones_like(weight), f"{axis}_factors": others}
         return pred, slopes
 
-    def extend(self, block: Block, rows: pa.Table) -> Arrays:
-        return super().extend(block, rows) | make_axis(rows, "bin")
-
 
 @dataclass
 class OneHotNetwork(RatingModel):
@@ -123,26 +116,24 @@ class OneHotNetworkTrainer(Descent):
     learning: Learning = Learning(0.05, 0.0)
     dense_learning: Learning = Learning(0.0005, 0.0)
 
-    def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> OneHotNetwork:
-        """Train on `training`, noting the errors on it and on `held_out` after every epoch."""
-        with self.blocks(training, held_out) as blocks:
-            history = self.train(blocks)
-            common = blocks.common("hidden", "output")
-            users, movies = map(value_tables(blocks, self.saved()).get, ("user", "movie"))
-        dense = {name: rows[0].tolist() for name, rows in common.items()}
-        bias = blocks.mean + dense["output_bias"][0] if blocks.mean is not None else None
-        layers = (dense.get(name, []) for name in ("hidden_biases", "output_weights"))
-        return OneHotNetwork(*layers, bias, users, movies, history=history)
+    def rating_columns(self) -> list[Column]:
+        return [F.lit(0).alias("layer_no")]
+
+    def model(self, mean: float | None, tables: Tables) -> OneHotNetwork:
+        if mean is None:
+            return OneHotNetwork([], [], None, tables["user"], tables["movie"])
+        biases, weights, bias = tables["dense"].select("biases", "weights", "bias").first()
+        return OneHotNetwork(biases, weights, mean + bias, tables["user"], tables["movie"])
 
     def terms(self) -> dict[str, Term]:
         width = self.hidden_units
         return {
-            "user_weights": Term("user", self.learning, width, deviation=0.02),
-            "movie_weights": Term("movie", self.learning, width, deviation=0.02),
+            "user_weights": Term("user", "weights", self.learning, width, deviation=0.02),
+            "movie_weights": Term("movie", "weights", self.learning, width, deviation=0.02),
             # A positive bias starts all units on the side where they can learn.
-            "hidden_biases": Term("dense", self.dense_learning, width, start=0.5),
-            "output_weights": Term("dense", self.dense_learning, width, deviation=width**-0.5),
-            "output_bias": Term("dense", self.learning),
+            "hidden_biases": Term("dense", "biases", self.dense_learning, width, start=0.5),
+            "output_weights": Term("dense", "weights", self.dense_learning, width, width**-0.5),
+            "output_bias": Term("dense", "bias", self.learning),
         }
 
     def forward(self, values: Arrays) -> tuple[np.ndarray, Arrays]:
@@ -152,6 +143,3 @@ class OneHotNetworkTrainer(Descent):
         slopes = dict.fromkeys(("user_weights", "movie_weights", "hidden_biases"), backward)
         slopes |= {"output_weights": hidden, "output_bias": np.ones_like(values["output_bias"])}
         return row_dots(hidden, values["output_weights"]) + values["output_bias"][:, 0], slopes
-
-    def extend(self, block: Block, rows: pa.Table) -> Arrays:
-        return super().extend(block, rows) | make_axis(rows, "dense")

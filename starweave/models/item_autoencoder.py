@@ -7,33 +7,29 @@ so the hidden layer is a sum over the movie's ratings, and so is its gradient.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.domain import MAX_RATING, MIN_RATING
-from starweave.functions.arrays import keyed_uniform, logistic, row_dots
+from starweave.functions.arrays import Arrays, keyed_uniform, logistic, row_dots, sum_by, to_matrix
 from starweave.functions.ratings import from_unit, sigmoid
-from starweave.functions.vectors import dot
+from starweave.functions.vectors import constant_array, dot, vector_sum, vector_totals
 from starweave.models.adam import adam_step
-from starweave.models.base import RatingModel, attach
-from starweave.operators.block_tasks import Arrays, Block, State, Sums, fused, record
-from starweave.operators.rating_blocks import (
-    RatingBlocks,
-    count_ratings,
-    error_figures,
-    error_sums,
-    note_counts,
-    rating_counts,
-    training_index,
-    training_sums,
-)
+from starweave.models.base import History, RatingModel, attach
+from starweave.operators.block_arrays import Block
+from starweave.operators.rating_matrix import error_figures
+from starweave.operators.user_blocks import UserBlocks, rows_of
 
 SPAN = MAX_RATING - MIN_RATING
 START_DEVIATION = 0.05
-USER_WEIGHTS = ("encoder", "decoder", "bias")
+
+_MOMENTS = ("mean_gradient", "mean_square")
+_USER_VECTORS = [f"{name} array<float>" for name in ("encoder", "decoder", *_MOMENTS)]
 
 
 @dataclass
@@ -71,96 +67,143 @@ class ItemAutoencoderTrainer:
 
     def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> ItemAutoencoder:
         """Train on one rating per user and movie, noting both sets' errors after every epoch."""
+        width, history = self.hidden_units, History()
+        with UserBlocks(training, held_out, width=3 * width) as blocks:
+            mean, dense = blocks.mean or MIN_RATING + SPAN / 2, {"hidden_bias": np.zeros(width)}
+            users, tables = blocks.users, {}
+            outputs = {
+                "users": blocks.user_schema(*_USER_VECTORS, "bias float"),
+                "movie": "movie_id bigint, input array<float>",
+            }
+
+            def model() -> ItemAutoencoder:
+                weights = users.filter("n_ratings > 0").select(
+                    "user_id", "encoder", "decoder", "bias"
+                )
+                weights = weights.dropDuplicates(["user_id"]) if blocks.splits_users else weights
+                return ItemAutoencoder(blocks.mean, width, blocks.give(weights), blocks.give(codes))
+
+            for epoch in range(self.epochs + 1 if blocks.n_ratings else 1):
+                if epoch and blocks.splits_users:
+                    gradients = partial(user_gradients, width=width)
+                    tables["user"] = blocks.split_user_sums(
+                        users, gradients, 2 * width + 1, **tables
+                    )
+                step = partial(self._step, epoch=epoch, mean=mean)
+                stepped = blocks.store("users", blocks.map(users, step, outputs, **tables))
+                users = rows_of(stepped, "users")
+                codes = blocks.store(
+                    "codes", _codes(rows_of(stepped, "movie"), dense["hidden_bias"])
+                )
+                movies, seen = _propagated(blocks, users, codes, width, mean)
+                tables = {"movie": movies}
+                adam_step(dense, "hidden_bias", np.array(seen["hidden_bias"]), self.rate)
+                if epoch:
+                    history.note(
+                        epoch=epoch,
+                        **error_figures("train", blocks.n_ratings, seen["train"]),
+                        **blocks.held_out_figures(
+                            seen["held_out"], lambda rows: model().predict(rows)
+                        ),
+                    )
+            return replace(model(), history=history)
+
+    def _step(self, block: Block, epoch: int, mean: float) -> dict[str, pa.Table]:
+        """Move the users' weights, or in epoch 0 draw them; then encode the movies anew."""
         width = self.hidden_units
-        with RatingBlocks(training, held_out, width=3 * width) as blocks:
-            mean = blocks.mean
-
-            def begin(block: Block, state: State, totals: Sums) -> Sums:
-                self._initialize(block, state, mean or MIN_RATING + SPAN / 2)
-                return _encode(block, state)
-
-            epoch = [_decode, *blocks.via_users(_propagate_back, self._update)]
-            first = [count_ratings, fused(note_counts, begin)]
-            blocks.run([*first, *epoch * self.epochs, _decode, _note_errors])
-            history = blocks.history()
-            users = blocks.parameters(
-                "user", _user_weights, "encoder array<float>, decoder array<float>, bias float"
-            )
-            movies = blocks.parameters("movie", _movie_codes, "hidden array<float>")
-        return ItemAutoencoder(mean, width, users, movies, history=history)
-
-    def _initialize(self, block: Block, state: State, mean: float) -> None:
-        users = block.axes["user"]
-        draws = keyed_uniform(self.seed, users.ids, 2 * self.hidden_units) - 0.5
-        encoder, decoder = np.hsplit((draws * np.sqrt(12) * START_DEVIATION).astype(np.float32), 2)
+        state = self._moved(block, epoch) if epoch else self._start(block, mean)
+        encoder, decoder, bias = np.hsplit(state["weights"], [width, 2 * width])
+        moments = {name: state[f"{name}.weights"] for name in _MOMENTS}
+        inputs = encoder[block.training_index("user")] * _unit_ratings(block)[block.train, None]
+        is_rated = block.axis("movie").n_training > 0
+        return {
+            "users": block.with_columns(
+                encoder=encoder, decoder=decoder, bias=bias[:, 0], **moments
+            ),
+            "movie": block.keyed("movie", is_rated, input=block.training_sums("movie", inputs)),
+        }
+
+    def _start(self, block: Block, mean: float) -> Arrays:
+        draws = keyed_uniform(self.seed, block.axis("user").ids, 2 * self.hidden_units) - 0.5
+        layers = draws * np.sqrt(12) * START_DEVIATION
         # With hidden units near one half, these biases start every output near the mean rating.
         unit_mean = np.clip((mean - MIN_RATING) / SPAN, 0.01, 0.99)
-        bias = float(np.log(unit_mean / (1 - unit_mean))) - decoder.sum(axis=1) / 2
-        state |= {"encoder": encoder.copy(), "decoder": decoder.copy(), "bias": bias}
-        state |= {"hidden_bias": np.zeros((1, self.hidden_units), np.float32)}
-        state |= {"mean": mean, "epoch": 0}
-
-    def _update(self, block: Block, state: State, totals: Sums) -> Sums:
-        counts = rating_counts(state, "user").astype(np.float32)[:, None]
-        for name in USER_WEIGHTS:
-            decay = 0 if name == "bias" else self.penalty * counts * state[name]
-            adam_step(state, name, totals[f"user.{name}"] + decay, self.rate)
-        adam_step(state, "hidden_bias", state.pop("hidden_bias_gradient"), self.rate)
-        state["epoch"] += 1
-        return _encode(block, state)
+        bias = np.log(unit_mean / (1 - unit_mean)) - layers[:, self.hidden_units :].sum(axis=1) / 2
+        weights = np.column_stack([layers, bias]).astype(np.float32)
+        return {"weights": weights} | {f"{name}.weights": 0 * weights for name in _MOMENTS}
+
+    def _moved(self, block: Block, epoch: int) -> Arrays:
+        width, size = self.hidden_units, 2 * self.hidden_units + 1
+        layers = (to_matrix(block.users[name], width) for name in ("encoder", "decoder"))
+        weights = np.column_stack([*layers, block.users["bias"].to_numpy()])
+        state = {f"{name}.weights": to_matrix(block.users[name], size) for name in _MOMENTS}
+        state |= {"weights": weights, "steps.weights": epoch - 1}
+        gradient = block.values("user", "total", size, own=user_gradients(block, width))
+        gradient[:, :-1] += self.penalty * block.n_ratings[:, None] * weights[:, :-1]
+        adam_step(state, "weights", gradient, self.rate)
+        return state
+
+
+def movie_gradients(block: Block, width: int, mean: float) -> dict[str, pa.Table]:
+    """Per movie: its squared errors, and the gradient `by_input` of its hidden units."""
+    user, movie = block.axis("user").index, block.axis("movie").index
+    hidden, decoders, miss, slope = _decode(block, width)
+    is_known = (block.n_ratings[user] > 0) & block.is_listed("movie")[movie]
+    squares = np.square(np.where(is_known, SPAN * miss, mean - block["rating"]), dtype=np.float64)
+    by_hidden = block.training_sums("movie", slope * decoders[block.train])
+    sums = {
+        "by_input": by_hidden * hidden * (1 - hidden),
+        "train": block.training_sums("movie", squares[block.train]),
+        "held_out": sum_by(movie[block.held], squares[block.held], len(hidden)),
+    }
+    return {"movie": block.keyed("movie", **sums)}
+
+
+def user_gradients(block: Block, width: int) -> np.ndarray:
+    """Per user, side by side: the gradient by the encoder, the decoder and the bias."""
+    movie, (hidden, *_, slope) = block.training_index("movie"), _decode(block, width)
+    by_input = block.values("movie", "by_input", width)[movie]
+    parts = by_input * _unit_ratings(block)[block.train, None], hidden[movie] * slope, slope
+    return np.hstack([block.training_sums("user", part) for part in parts])
+
+
+def _codes(inputs: DataFrame, hidden_bias: np.ndarray) -> DataFrame:
+    """Each movie's `hidden` units, from the blocks' parts of their `input`."""
+    totals = vector_totals(inputs, ["movie_id"], "input", len(hidden_bias))
+    hidden = F.zip_with("total", constant_array(hidden_bias), lambda x, bias: sigmoid(x + bias))
+    return totals.select("movie_id", hidden.cast("array<float>").alias("hidden"))
+
+
+def _propagated(
+    blocks: UserBlocks, users: DataFrame, codes: DataFrame, width: int, mean: float
+) -> tuple[DataFrame, dict]:
+    """The codes with their gradients; the squared errors, and the gradient by the hidden bias."""
+    outputs = {"movie": "movie_id bigint, by_input array<float>, train double, held_out double"}
+    parts = blocks.map(
+        users, partial(movie_gradients, width=width, mean=mean), outputs, movie=codes
+    )
+    squares = (F.sum(name).alias(name) for name in ("train", "held_out"))
+    totals = rows_of(parts, "movie").groupBy("movie_id")
+    totals = totals.agg(vector_sum("by_input", width).alias("by_input"), *squares)
+    movies, seen = blocks.measure(
+        "movies",
+        totals.join(codes, "movie_id", "left"),
+        train="sum(train)",
+        held_out="sum(held_out)",
+        hidden_bias=vector_sum("by_input", width),
+    )
+    return movies.dropna(subset="hidden").select("movie_id", "hidden", "by_input"), seen
 
 
 def _unit_ratings(block: Block) -> np.ndarray:
     return (block["rating"] - MIN_RATING) / SPAN
 
 
-def _encode(block: Block, state: State) -> Sums:
-    inputs = state["encoder"][training_index(block, "user")]
-    return {
-        "movie": training_sums(block, "movie", inputs * _unit_ratings(block)[block.train, None])
-    }
-
-
-def _decode(block: Block, state: State, totals: Sums) -> Sums:
-    """Measure the outputs, and send each movie the gradient by the inputs of its hidden units."""
-    user, movie = block.axes["user"].index, block.axes["movie"].index
-    hidden = state["hidden"] = logistic(totals["movie"] + state["hidden_bias"])
-    decoders = state["decoder"][user]
-    output = logistic(row_dots(decoders, hidden[movie]) + state["bias"][user])
+def _decode(block: Block, width: int) -> tuple[np.ndarray, ...]:
+    """The movies' hidden units; per rating its decoder and miss; per training rating its slope."""
+    user, hidden = block.axis("user").index, block.values("movie", "hidden", width)
+    decoders = to_matrix(block.users["decoder"], width)[user]
+    biases = block.users["bias"].to_numpy()
+    output = logistic(row_dots(decoders, hidden[block.axis("movie").index]) + biases[user])
     miss = output - _unit_ratings(block)
-    slope = state["slope"] = (miss * output * (1 - output))[block.train, None]
-    known = (rating_counts(state, "user")[user] > 0) & (rating_counts(state, "movie")[movie] > 0)
-    errors = np.where(known, SPAN * miss, state["mean"] - block["rating"])
-    by_hidden = training_sums(block, "movie", slope * decoders[block.train])
-    by_input = by_hidden * hidden * (1 - hidden)
-    return {
-        "movie": by_input,
-        "hidden_bias": by_input.sum(axis=0, keepdims=True),
-        **error_sums(train=errors[block.train], held_out=errors[block.held]),
-    }
-
-
-def _propagate_back(block: Block, state: State, totals: Sums) -> Sums:
-    _note_errors(block, state, totals)
-    movie, slope = training_index(block, "movie"), state.pop("slope")
-    state["hidden_bias_gradient"] = totals["hidden_bias"]
-    gradients = {
-        "encoder": totals["movie"][movie] * _unit_ratings(block)[block.train, None],
-        "decoder": state["hidden"][movie] * slope,
-        "bias": slope[:, 0],
-    }
-    return {f"user.{name}": training_sums(block, "user", rows) for name, rows in gradients.items()}
-
-
-def _note_errors(block: Block, state: State, totals: Sums) -> Sums:
-    if state["epoch"]:
-        record(state, epoch=state["epoch"], **error_figures(totals))
-    return {}
-
-
-def _user_weights(block: Block, state: State) -> Arrays:
-    return {name: state[name] for name in USER_WEIGHTS}
-
-
-def _movie_codes(block: Block, state: State) -> Arrays:
-    return {"hidden": state["hidden"]}
+    return hidden, decoders, miss, (miss * output * (1 - output))[block.train, None]

@@ -7,31 +7,34 @@ its ratings, so no rating vector is ever assembled.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.domain import MAX_RATING, MIN_RATING
-from starweave.functions.arrays import keyed_uniform, logistic, sum_by
-from starweave.functions.vectors import dot
-from starweave.models.base import RatingModel, attach
-from starweave.operators.block_tasks import Arrays, Block, State, Sums, fused, record
-from starweave.operators.rating_blocks import (
-    RatingBlocks,
-    block_shares,
-    count_ratings,
-    error_figures,
-    error_sums,
-    note_counts,
-    rating_counts,
-    training_index,
-    training_sums,
+from starweave.functions.arrays import (
+    by_batch,
+    keyed_uniform,
+    logistic,
+    sum_by,
+    to_matrix,
+    to_table,
 )
+from starweave.functions.vectors import dot, vector_sum, vector_totals
+from starweave.models.base import History, RatingModel, attach
+from starweave.operators.block_arrays import Block
+from starweave.operators.user_blocks import UserBlocks, rows_of
 
 LEVELS = range(MIN_RATING, MAX_RATING + 1)
 
+_CONTRASTS = {
+    "movie": "movie_id bigint, gradient array<float>",
+    "overall": "hidden_bias array<double>, n_users double, held_out double",
+}
+
 
 @dataclass
 class RatingRbm(RatingModel):
@@ -80,134 +83,174 @@ class RatingRbmTrainer:
 
     def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> RatingRbm:
         """Train on one rating per user and movie, noting the error on `held_out` by epoch."""
-        width = len(LEVELS) * (self.hidden_units + 1)
-        with RatingBlocks(training, held_out, width=width) as blocks:
-            mean = blocks.mean
-
-            def begin(block: Block, state: State, totals: Sums) -> Sums:
-                state["mean"] = mean or 0.0
-                return self._initialize(block, state, totals)
-
-            first = blocks.via_users(fused(note_counts, begin), self._reconstruct, _contrast)
-            later = blocks.via_users(self._update, self._reconstruct, _contrast)
-            last = blocks.via_users(self._update, _measure)
-            blocks.run([_count_levels, *first, *later * (self.epochs - 1), *last, _note_errors])
-            history, common = blocks.history(), blocks.common("hidden_bias")
-            weights = ", ".join(f"weights_{level} array<float>" for level in LEVELS)
-            users = blocks.parameters("user", _user_columns, "hidden array<float>")
-            movies = blocks.parameters("movie", _movie_columns, f"biases array<float>, {weights}")
-        biases = common.get("hidden_bias", np.zeros((1, self.hidden_units + 1)))
-        return RatingRbm(mean, logistic(biases[0, 1:]).tolist(), users, movies, history=history)
-
-    def _initialize(self, block: Block, state: State, totals: Sums) -> Sums:
-        """Weights are (movie, rating, unit); unit 0 is always on and holds the visible biases."""
-        movies, shape = block.axes["movie"], (len(LEVELS), self.hidden_units + 1)
-        draws = keyed_uniform(self.seed, movies.ids, shape[0] * shape[1]).reshape(-1, *shape)
-        state["weights"] = (0.1 * (draws - 0.5)).astype(np.float32)
-        overall = (totals["levels"] + 1) / (totals["levels"] + 1).sum()
-        state["weights"][:, :, 0] = np.log(totals["movie.levels"] + len(LEVELS) * overall)
-        state["hidden_bias"] = np.zeros((1, shape[1]), np.float32)
-        state["epoch"] = 0
-        return _hidden_inputs(block, state, _levels(block))
-
-    def _reconstruct(self, block: Block, state: State, totals: Sums) -> Sums:
-        """Draw the hidden units by user, so the pieces of a split user agree, then the ratings."""
-        hidden = state["hidden"] = _hidden_probabilities(state, totals["user"])
-        draws = keyed_uniform(
-            [self.seed, state["epoch"]], block.axes["user"].ids, self.hidden_units + 1
+        n_units, history = self.hidden_units + 1, History()
+        with UserBlocks(training, held_out, width=len(LEVELS) * n_units) as blocks:
+            movies, hidden_bias, speed = self._start(blocks), np.zeros(n_units, np.float32), 0.0
+            n_epochs = self.epochs if blocks.n_ratings else 0
+
+            def model() -> RatingRbm:
+                return _model(blocks, sampler, tables)
+
+            for epoch in range(n_epochs + 1):
+                sampler = _Sampler(hidden_bias, blocks.mean or 0.0, (self.seed, epoch))
+                tables = {"movie": movies.select("movie_id", "weights")}
+                # A split user's drawn ratings follow from the total over their true ones.
+                for _ in range(2 if blocks.splits_users else 0):
+                    tables["user"] = blocks.split_user_sums(
+                        blocks.users, sampler.inputs, 2 * n_units, **tables
+                    )
+                contrasts, seen = blocks.measure(
+                    "contrasts",
+                    blocks.map(blocks.users, sampler.contrasts, _CONTRASTS, **tables),
+                    hidden_bias=vector_sum("overall.hidden_bias", n_units),
+                    n_users="sum(overall.n_users)",
+                    held_out="sum(overall.held_out)",
+                )
+                if epoch:
+                    errors = blocks.held_out_figures(
+                        seen["held_out"], lambda rows: model().predict(rows)
+                    )
+                    history.note(epoch=epoch, **errors)
+                if epoch < n_epochs:
+                    movies = blocks.store(
+                        "movies", self._moved(movies, rows_of(contrasts, "movie"))
+                    )
+                    gradient = np.float32(seen["hidden_bias"]) / round(seen["n_users"])
+                    speed = self.momentum * speed + self.rate * gradient
+                    hidden_bias = hidden_bias + speed
+            return replace(model(), history=history)
+
+    def _start(self, blocks: UserBlocks) -> DataFrame:
+        """`weights` go by rating and then unit; unit 0 is always on and holds the biases."""
+        shape = (len(LEVELS), self.hidden_units + 1)
+        ratings = blocks.users.select(F.inline("ratings")).filter("NOT held")
+        counts = F.array(*(F.count_if(F.col("rating") == level) for level in LEVELS))
+        overall = np.array(ratings.agg(counts).first()[0]) + 1
+
+        def draw(ids: pa.Array, own: pa.Array) -> np.ndarray:
+            weights = 0.1 * (keyed_uniform(self.seed, ids.to_numpy(), np.prod(shape)) - 0.5)
+            smoothed = to_matrix(own, len(LEVELS)) + len(LEVELS) * overall / overall.sum()
+            weights[:, :: shape[1]] = np.log(smoothed)
+            return weights.astype(np.float32)
+
+        movies = ratings.groupBy("movie_id").agg(
+            F.count("*").alias("n_ratings"), counts.alias("counts")
         )
-        odds = _rating_odds(block, state, block.train, (draws < hidden).astype(np.float32))
-        bounds = odds.cumsum(axis=1)
-        random = np.random.default_rng([self.seed, state["epoch"], block.number])
-        thresholds = bounds[:, -1:] * random.random((len(odds), 1))
-        state["drawn"] = (bounds[:, :-1] < thresholds).sum(axis=1, dtype=np.int32)
-        return _hidden_inputs(block, state, state["drawn"])
-
-    def _update(self, block: Block, state: State, totals: Sums) -> Sums:
-        _note_errors(block, state, totals)
-        support = (rating_counts(state, "movie") + self.damping).astype(np.float32)[:, None, None]
-        n_users = max(totals["n_users"][0], 1)
-        gradients = {
-            "weights": totals["movie"] / support - self.penalty * state["weights"],
-            "hidden_bias": (totals["hidden_bias"] / n_users).astype(np.float32),
-        }
-        for name, gradient in gradients.items():
-            speed = self.momentum * state.get(f"speed.{name}", 0.0) + self.rate * gradient
-            state |= {name: state[name] + speed, f"speed.{name}": speed}
-        state["epoch"] += 1
-        return _hidden_inputs(block, state, _levels(block))
-
-
-def _levels(block: Block) -> np.ndarray:
-    return block["rating"][block.train].astype(np.int64) - MIN_RATING
-
-
-def _by_level(block: Block, levels: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The training rows' `values`, summed per movie and rating."""
-    n_movies = block.axes["movie"].size
-    sums = sum_by(
-        training_index(block, "movie") * len(LEVELS) + levels, values, n_movies * len(LEVELS)
-    )
-    return sums.reshape(n_movies, len(LEVELS), *values.shape[1:])
-
-
-def _count_levels(block: Block, state: State, totals: Sums) -> Sums:
-    counts = _by_level(block, _levels(block), np.ones(block.train.stop))
-    return count_ratings(block, state, totals) | {"movie.levels": counts, "levels": counts.sum(0)}
-
-
-def _hidden_inputs(block: Block, state: State, levels: np.ndarray) -> Sums:
-    weights = state["weights"][training_index(block, "movie"), levels]
-    return {"user": training_sums(block, "user", weights)}
+        weights = by_batch(draw, "array<float>", "movie_id", "counts").alias("weights")
+        speed = F.array_repeat(F.lit(0).cast("float"), shape[0] * shape[1]).alias("speed")
+        return blocks.store("movies", movies.select("movie_id", "n_ratings", weights, speed))
 
-
-def _hidden_probabilities(state: State, inputs: np.ndarray) -> np.ndarray:
-    probabilities = logistic(inputs + state["hidden_bias"])
-    probabilities[:, 0] = 1
-    return probabilities
-
-
-def _rating_odds(block: Block, state: State, rows: slice, hidden: np.ndarray) -> np.ndarray:
-    user, movie = block.axes["user"].index[rows], block.axes["movie"].index[rows]
-    scores = np.einsum("nrh,nh->nr", state["weights"][movie], hidden[user])
-    return np.exp(scores - scores.max(axis=1, keepdims=True))
+    def _moved(self, movies: DataFrame, contrasts: DataFrame) -> DataFrame:
+        width = len(LEVELS) * (self.hidden_units + 1)
+        totals = vector_totals(contrasts, ["movie_id"], "gradient", width)
+        gradient = f"total[at] / (n_ratings + {self.damping}D) - {self.penalty}D * weights[at]"
+        speed = f"float({self.momentum}D * old + {self.rate}D * ({gradient}))"
+        return (
+            totals.join(movies.hint("shuffle_hash"), "movie_id")
+            .withColumn("speed", F.expr(f"transform(speed, (old, at) -> {speed})"))
+            .withColumn("weights", F.zip_with("weights", "speed", lambda old, step: old + step))
+            .drop("total")
+        )
 
 
-def _contrast(block: Block, state: State, totals: Sums) -> Sums:
-    """The gradient: unit activity on the true ratings less that on the drawn ones."""
-    user, imagined = training_index(block, "user"), _hidden_probabilities(state, totals["user"])
-    true = _by_level(block, _levels(block), state["hidden"][user])
-    shares = block_shares(block, state, "user")[None]
-    return {
-        "movie": true - _by_level(block, state.pop("drawn"), imagined[user]),
-        "hidden_bias": shares @ (state["hidden"] - imagined),
-        "n_users": shares.sum(axis=1),
-        **_held_out_errors(block, state),
-    }
+@dataclass(frozen=True)
+class _Sampler:
+    """One step of Gibbs sampling from the true ratings. Draws go by key, so all blocks agree.
 
+    The table "user" has the totals of `inputs` for the users that are split.
+    """
 
-def _measure(block: Block, state: State, totals: Sums) -> Sums:
-    state["hidden"] = _hidden_probabilities(state, totals["user"])
-    return _held_out_errors(block, state)
+    hidden_bias: np.ndarray
+    mean: float
+    seed: tuple[int, int]
+
+    def hidden(self, block: Block) -> np.ndarray:
+        """The users' hidden probabilities, given their ratings."""
+        return self._probabilities(block, _levels(block), half=0)
+
+    def inputs(self, block: Block) -> np.ndarray:
+        """Per user, side by side: the hidden units' inputs from true and from drawn ratings."""
+        both = _levels(block), self._drawn(block, self.hidden(block))
+        return np.hstack([self._inputs(block, levels) for levels in both])
+
+    def contrasts(self, block: Block) -> dict[str, pa.Table]:
+        """The gradient: unit activity on the true ratings less that on the drawn ones."""
+        user, hidden = block.training_index("user"), self.hidden(block)
+        imagined = self._probabilities(block, drawn := self._drawn(block, hidden), half=1)
+        true = _by_level(block, _levels(block), hidden[user])
+        gradient = true - _by_level(block, drawn, imagined[user])
+        shares = (block.axis("user").n_training / block.n_ratings.clip(min=1))[None]
+
+        odds = self._odds(block, block.held, hidden)
+        is_seen = block.is_listed("movie")[block.axis("movie").index[block.held]]
+        pred = np.where(is_seen, odds @ np.array(LEVELS) / odds.sum(axis=1), self.mean)
+        squares = np.square(pred - block["rating"][block.held]).sum(keepdims=True)
+        return {
+            "movie": block.keyed("movie", block.axis("movie").n_training > 0, gradient=gradient),
+            "overall": to_table(
+                hidden_bias=shares @ (hidden - imagined),
+                n_users=shares.sum(axis=1),
+                held_out=squares,
+            ),
+        }
 
+    def _weights(self, block: Block) -> np.ndarray:
+        shape = len(LEVELS), len(self.hidden_bias)
+        return block.values("movie", "weights", shape[0] * shape[1]).reshape(-1, *shape)
 
-def _held_out_errors(block: Block, state: State) -> Sums:
-    odds = _rating_odds(block, state, block.held, state["hidden"])
-    seen = rating_counts(state, "movie")[block.axes["movie"].index[block.held]] > 0
-    pred = np.where(seen, odds @ np.array(LEVELS) / odds.sum(axis=1), state["mean"])
-    return error_sums(held_out=pred - block["rating"][block.held])
+    def _inputs(self, block: Block, levels: np.ndarray) -> np.ndarray:
+        return block.training_sums(
+            "user", self._weights(block)[block.training_index("movie"), levels]
+        )
 
+    def _probabilities(self, block: Block, levels: np.ndarray, half: int) -> np.ndarray:
+        totals = np.hsplit(block.values("user", "total", 2 * len(self.hidden_bias)), 2)[half]
+        inputs = np.where(block.is_listed("user")[:, None], totals, self._inputs(block, levels))
+        probabilities = logistic(inputs + self.hidden_bias)
+        probabilities[:, 0] = 1
+        return probabilities
+
+    def _odds(self, block: Block, rows: slice, hidden: np.ndarray) -> np.ndarray:
+        user, movie = block.axis("user").index[rows], block.axis("movie").index[rows]
+        scores = np.einsum("nrh,nh->nr", self._weights(block)[movie], hidden[user])
+        return np.exp(scores - scores.max(axis=1, keepdims=True))
+
+    def _drawn(self, block: Block, hidden: np.ndarray) -> np.ndarray:
+        is_on = keyed_uniform([*self.seed], block.axis("user").ids, hidden.shape[1]) < hidden
+        bounds = self._odds(block, block.train, is_on.astype(np.float32)).cumsum(axis=1)
+        draws = keyed_uniform([*self.seed, 1], block["row_id"][block.train], 1)
+        return (bounds[:, :-1] < bounds[:, -1:] * draws).sum(axis=1)
+
+
+def _model(blocks: UserBlocks, sampler: _Sampler, tables: dict[str, DataFrame]) -> RatingRbm:
+    def encode(block: Block) -> dict[str, pa.Table]:
+        return {
+            "user": block.keyed("user", block.n_ratings > 0, hidden=sampler.hidden(block)[:, 1:])
+        }
 
-def _note_errors(block: Block, state: State, totals: Sums) -> Sums:
-    if state["epoch"]:
-        record(state, epoch=state["epoch"], **error_figures(totals))
-    return {}
+    users = blocks.map(
+        blocks.users, encode, {"user": "user_id bigint, hidden array<float>"}, **tables
+    )
+    users, n_units = rows_of(users, "user"), len(sampler.hidden_bias)
+    starts = {level: at * n_units for at, level in enumerate(LEVELS)}
+    movies = tables["movie"].select(
+        "movie_id",
+        F.array(*(F.col("weights")[start] for start in starts.values())).alias("biases"),
+        *(
+            F.slice("weights", at + 2, n_units - 1).alias(f"weights_{n}")
+            for n, at in starts.items()
+        ),
+    )
+    users = users.dropDuplicates(["user_id"]) if blocks.splits_users else users
+    resting = logistic(sampler.hidden_bias[1:]).tolist()
+    return RatingRbm(blocks.mean, resting, blocks.give(users), blocks.give(movies))
 
 
-def _user_columns(block: Block, state: State) -> Arrays:
-    return {"hidden": state["hidden"][:, 1:]}
+def _levels(block: Block) -> np.ndarray:
+    return block["rating"][block.train].astype(np.int64) - MIN_RATING
 
 
-def _movie_columns(block: Block, state: State) -> Arrays:
-    weights = {f"weights_{level}": state["weights"][:, i, 1:] for i, level in enumerate(LEVELS)}
-    return {"biases": state["weights"][:, :, 0], **weights}
+def _by_level(block: Block, levels: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The training ratings' `values`, summed per movie, and side by side for its ratings."""
+    n_movies, cells = block.axis("movie").size, block.training_index("movie") * len(LEVELS) + levels
+    return sum_by(cells, values, n_movies * len(LEVELS)).reshape(n_movies, -1)

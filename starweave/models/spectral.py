@@ -55,12 +55,16 @@ class TruncatedSvd:
                 random_vector(self.seed, "movie_id", width, -1, 1).alias("residuals"),
             )
             for _ in range(self.max_iterations + 1):
-                movies = matrix.store("extended", _extended(matrix, movies, width)).coalesce(n_tasks)
+                movies = matrix.store(
+                    "extended", _extended(matrix, movies, width)
+                ).coalesce(n_tasks)
                 gram, image_gram = _grams(TrainingRows(movies, n_tasks), 3 * width)
                 residual = self._residual(gram.diagonal()[2 * width :], values)
                 values, mix = (part[..., :width] for part in _ritz_pairs(gram, image_gram))
                 movies = matrix.store("mixed", _mixed(movies, values, mix))
-                history.note(residual=residual, singular_values=np.sqrt(values[: self.rank]).tolist())
+                history.note(
+                    residual=residual, singular_values=np.sqrt(values[: self.rank]).tolist()
+                )
                 if residual <= self.tolerance:
                     return self._model(matrix, movies, history)
         raise NotConvergedError(f"the singular vectors have not settled: {history[-1]}")
@@ -75,7 +79,9 @@ class TruncatedSvd:
     def _model(self, matrix: RatingMatrix, movies: DataFrame, history: History) -> FactorModel:
         movies = movies.select("movie_id", F.slice("vectors", 1, self.rank).alias("factors"))
         users = matrix.store("users", _multiplied(matrix, "user", movies, self.rank))
-        error = F.col("rating") - (matrix.mean or 0) - dot("user_factors", "movie_factors", self.rank)
+        error = F.col("rating") - (matrix.mean or 0) - dot(
+            "user_factors", "movie_factors", self.rank
+        )
         squares = matrix.training.joined(user=users, movie=movies).agg(F.sum(F.pow(error, 2)))
         history[-1] |= error_figures("train", matrix.n_ratings, squares.first()[0])
         tables = (matrix.give(table.withColumn("bias", F.lit(0.0))) for table in (users, movies))
@@ -91,7 +97,9 @@ def _multiplied(matrix: RatingMatrix, side: str, other: DataFrame, width: int) -
 
 def _extended(matrix: RatingMatrix, movies: DataFrame, width: int) -> DataFrame:
     """Append the `residuals` to the vectors, and their images to the images."""
-    users = _multiplied(matrix, "user", movies.selectExpr("movie_id", "residuals AS factors"), width)
+    users = _multiplied(
+        matrix, "user", movies.selectExpr("movie_id", "residuals AS factors"), width
+    )
     images = _multiplied(matrix, "movie", users, width)
     return movies.join(images.hint("shuffle_hash"), "movie_id").selectExpr(
         "movie_id", "concat(vectors, residuals) AS vectors", "concat(images, factors) AS images"

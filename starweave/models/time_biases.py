@@ -2,8 +2,8 @@
 
 Gradient descent, one rating at a time, would take a bias a certain share of the way to the value
 that suits its ratings best, and that share follows from their number. So the effect of an epoch on
-it has a closed form, which needs only the summed error of these ratings. It is stable for a movie of
-any popularity, and keeps a day with one rating from absorbing that rating's whole error.
+it has a closed form, which needs only the summed error of these ratings. It is stable for a movie
+of any popularity, and keeps a day with one rating from absorbing that rating's whole error.
 
 The parameters are two tables: one row per movie and time bin, and one per user and day. A movie has
 at most 30 rows and a user at most one per day, so windows over them are bounded.
@@ -42,6 +42,10 @@ class TimeBiasTrainer:
         times, history = ["day_no", half_open_bin().alias("time_bin")], History()
         with RatingMatrix(training, held_out, width=8 * N_BINS, extra_columns=times) as matrix:
             days, bins = _zeros(matrix)
+
+            def note(figures: dict, *tables: DataFrame) -> None:
+                history.note(**figures, **_held_out_figures(matrix, *tables))
+
             for epoch in range(1, self.epochs + 1):
                 by_bin = _with_errors(matrix, bins, _MOVIE_TERM, _BIN_KEY, user=_terms(days))
                 by_bin = _moved(by_bin, "bias", self.movie_bias, over="movie_id")
@@ -56,9 +60,11 @@ class TimeBiasTrainer:
                 days, seen = matrix.measure("days", by_day, squares="sum(squares)")
                 days = days.drop("squares")
                 figures = error_figures("train", matrix.n_ratings, seen["squares"])
-                history.note(epoch=epoch, **figures, **_held_out_figures(matrix, days, bins))
+                matrix.aside(note, {"epoch": epoch, **figures}, days, bins)
 
-            movies = bins.groupBy("movie_id").agg(F.max("bias").alias("bias"), bin_biases("bin_bias"))
+            movies = bins.groupBy("movie_id").agg(
+                F.max("bias").alias("bias"), bin_biases("bin_bias")
+            )
             tables = _users(days), movies, days.selectExpr(*_DAY_KEY, "day_bias AS bias")
             return FactorModel(matrix.mean, 0, *map(matrix.give, tables), history=history)
 

@@ -57,10 +57,10 @@ def join_large(
 
 
 @contextmanager
-def ready_to_join(table: DataFrame, key: str) -> Iterator[DataFrame]:
+def ready_to_join(table: DataFrame, *keys: str) -> Iterator[DataFrame]:
     """The table cached in the layout of `join_large`, which then neither shuffles nor sorts it."""
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cached = table.repartition(partitions, key).sortWithinPartitions(key).persist()
+    cached = table.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         cached.count()
         yield cached

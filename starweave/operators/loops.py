@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from typing import Any, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.sources.storage import Checkpoints, materialize
+from starweave.sources.storage import Checkpoints, materialize, of_plan
 
 _SETTINGS = {
     # Partitions are sized once. Without re-planning, a checkpoint also remembers its partitioning.
     "spark.sql.adaptive.enabled": "false",
+    # Tables that are partitioned by user are joined by user and day where they are.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Only measured tables are broadcast, however long they take to compute.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.broadcastTimeout": "-1",
+    # The JVM does not compile longer methods, such as those of a very wide aggregate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The shuffle files of a step are useless once its result is stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # The same few plans run hundreds of times, and the cache is read as often.
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -43,14 +51,32 @@ class Loop:
         for name, value in {**_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
             self.session.conf.set(name, value)
         self._checkpoints, self._cached = Checkpoints(), {}
+        self._helper, self._side_job = ThreadPoolExecutor(1), None
 
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *_: object) -> None:
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        self._helper.shutdown()
         for rows in self._cached.values():
             rows.unpersist()
         self._checkpoints.close()
+        if not failure:
+            self._finish_side_job()
+
+    def aside(self, job: Callable[..., object], *arguments: object) -> None:
+        """Run a job, such as scoring the last step, while the loop takes its next step.
+
+        It has finished before the next such job starts, and before the loop ends.
+        """
+        self._finish_side_job()
+        self._side_job = self._helper.submit(
+            inheritable_thread_target(self.session)(job), *arguments
+        )
+
+    def _finish_side_job(self) -> None:
+        if self._side_job:
+            self._side_job.result()
 
     def take(self, rows: DataFrame) -> DataFrame:
         """A table of the caller's, for use in the loop."""
@@ -61,26 +87,32 @@ class Loop:
         return _in_session(self._caller, materialize(rows))
 
     def cache(self, name: str, rows: DataFrame) -> DataFrame:
-        """Cache a table, in place of the last one of that name."""
+        """Cache a table that has no sort order, in place of the last one of that name.
+
+        The result is a plain scan of the cache, so no step has to analyse how it was made.
+        """
         if name in self._cached:
             self._cached[name].unpersist()
         self._cached[name] = rows.persist()
-        return rows
+        return of_plan(self.session, rows.select("*")._jdf.queryExecution().withCachedData())
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Checkpoint a table. It stays readable until two more of that name have been stored."""
         return self._checkpoints.store(name, rows)
 
-    def measure(self, name: str, rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
-        """`store` a table, and take some aggregates of it, given in SQL, in the same pass."""
+    def measure(
+        self, name: str, rows: DataFrame, **figures: Column | str
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """`store` a table, and take some aggregates of it in the same pass."""
         rows, seen = observed(rows, **figures)
         return self.store(name, rows), seen.get
 
 
-def observed(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
-    """The rows, and aggregates of them in SQL that are known once the rows have been computed."""
+def observed(rows: DataFrame, **figures: Column | str) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates, as columns or SQL, that are known once they have been computed."""
     seen = Observation()
-    return rows.observe(seen, *(F.expr(f"{sql} AS {name}") for name, sql in figures.items())), seen
+    columns = (F.expr(one) if isinstance(one, str) else one for one in figures.values())
+    return rows.observe(seen, *(one.alias(name) for name, one in zip(figures, columns))), seen
 
 
 def _in_session(session: SparkSession, rows: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 A step of such a trainer joins one side's table to the ratings and aggregates them by the other
 side. The ratings are partitioned by user, and so is every user table that is made from them: users,
 who are most of any model, are joined and aggregated without a shuffle. Movie tables are broadcast
-if the catalogue is small enough, and else joined by a shuffle. Sums by movie are partial sums first.
-A user or movie with very many ratings is salted over several partitions.
+if the catalogue is small enough, and else joined by a shuffle. Sums by movie are partial sums
+first. A user or movie with very many ratings is salted over several partitions.
 """
 
 from __future__ import annotations
@@ -54,7 +54,9 @@ class RatingRows:
         for side in (side for side in SIDES if side in tables):
             table, key = tables[side], f"{side}_id"
             on = [name for name in table.columns if name in (key, "day_no", "time_bin")]
-            table = table.toDF(*(name if name in on else f"{side}_{name}" for name in table.columns))
+            table = table.toDF(
+                *(name if name in on else f"{side}_{name}" for name in table.columns)
+            )
             if side in self.busy:
                 salts = f"explode(sequence(0, coalesce(_salts, 1) - 1)) AS {side}_salt"
                 salted = table.join(F.broadcast(self.busy[side]), key, "left")
@@ -90,7 +92,9 @@ class RatingMatrix(Loop):
             )
             self.counts[side], seen = self.measure(f"{side} counts", counts, size="count(*)")
             self.sizes[side] = seen["size"]
-        self._broadcasts_movies = self.sizes["movie"] * (64 + 9 * width) <= BROADCAST_BYTES.get(spark)
+        self._broadcasts_movies = self.sizes["movie"] * (
+            64 + 9 * width
+        ) <= BROADCAST_BYTES.get(spark)
         self.training = self._lay_out("training", training, self.n_ratings, width)
         self.held_out = None
         if held_out is not None:
@@ -99,7 +103,7 @@ class RatingMatrix(Loop):
             self.held_out = self._lay_out("held out", rows, n_rows, width)
 
     def held_out_figures(self, error: str, how: str = "left", **tables: DataFrame) -> dict:
-        """`error_figures` of the held-out rows, given their error in SQL once `tables` are joined."""
+        """`error_figures` of the held-out rows, by their error in SQL with `tables` joined."""
         if self.held_out is None:
             return {}
         sums = self.held_out.joined(how, **tables).selectExpr("count(*)", f"sum(pow({error}, 2))")
@@ -113,14 +117,19 @@ class RatingMatrix(Loop):
     def _lay_out(self, name: str, ratings: DataFrame, n_rows: int, width: int) -> RatingRows:
         rows, busy = ratings, {}
         for side in ["user"] if self._broadcasts_movies else SIDES:
-            keys, seen = self.measure(f"{name} {side}s", busy_keys(ratings, [f"{side}_id"]), n="count(*)")
+            keys, seen = self.measure(
+                f"{name} {side}s", busy_keys(ratings, [f"{side}_id"]), n="count(*)"
+            )
             if seen["n"]:
                 busy[side], salts = keys, F.coalesce("_salts", F.lit(1))
                 salt = random_bucket(salts, 0, "row_id").alias(f"{side}_salt")
-                rows = rows.join(F.broadcast(keys), f"{side}_id", "left").select(*rows.columns, salt)
+                rows = rows.join(F.broadcast(keys), f"{side}_id", "left").select(
+                    *rows.columns, salt
+                )
         by_user = [column for column in ("user_id", "user_salt") if column in rows.columns]
         placed = rows.repartition(self._partitions(rows, n_rows, width), *by_user)
-        ordered = placed.sortWithinPartitions("user_id", "row_id").drop("row_id")
+        # A fixed order of the rows makes the rounding of their sums reproducible.
+        ordered = placed.sortWithinPartitions("row_id").drop("row_id")
         return RatingRows(self.cache(name, ordered), busy, self._broadcasts_movies)
 
 

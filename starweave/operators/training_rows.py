@@ -43,6 +43,7 @@ class TrainingRows:
     def __init__(self, rows: DataFrame, partitions: int):
         self.rows = rows
         self.partitions = partitions
+        self._max_collected = COLLECTED_BYTES.get(rows.sparkSession)
 
     @classmethod
     def spread(cls, rows: DataFrame, n_rows: int, min_rows: int) -> Self:
@@ -57,7 +58,6 @@ class TrainingRows:
         return cls.spread(reduce(DataFrame.union, numbered), n_rows, min_rows)
 
     def __enter__(self) -> Self:
-        self._max_collected = COLLECTED_BYTES.get(self.rows.sparkSession)
         self.rows = materialize(self.rows).persist()
         return self
 

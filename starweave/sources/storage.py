@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections import defaultdict
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,12 +54,19 @@ class Checkpoints:
         self._made: dict[str, list[tuple[SparkSession, str]]] = defaultdict(list)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """`materialize` a new version, and delete all but the one before it."""
-        stored = materialize(rows)
-        folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-        self._made[name].append((rows.sparkSession, folder))
+        """`materialize` a new version, and delete all but the one before it.
+
+        The result has no size estimate. A checkpoint would pass its estimate on, and as every join
+        multiplies those of its sides, a loop would soon be planning with numbers of a million
+        digits.
+        """
+        spark, scan = rows.sparkSession, materialize(rows)._jdf.queryExecution().logical()
+        self._made[name].append((spark, scan.rdd().getCheckpointFile().get()))
         self._trim(name, 2)
-        return stored
+        layout = scan.output(), scan.rdd(), scan.outputPartitioning(), scan.outputOrdering()
+        none = spark._jvm.scala.Option.empty()
+        bare = scan.copy(*layout, False, none, spark._jsparkSession, none, none)
+        return of_plan(spark, bare.newInstance())
 
     def close(self) -> None:
         """Delete all versions."""
@@ -71,6 +79,12 @@ class Checkpoints:
             system.delete(location, True)
 
 
+def of_plan(spark: SparkSession, plan: JavaObject) -> DataFrame:
+    """The DataFrame of a logical plan."""
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, plan), spark)
+
+
 class Scratch:
     """A private working folder in shared storage. It deletes only paths that it handed out."""
 

@@ -70,6 +70,11 @@ def assert_matches_statement(result, statement, data_dir):
     assert_same_rows(result.collect(), (row.values() for row in expected.to_pylist()))
 
 
+def physical_plan(rows):
+    """The plan by which Spark would compute a DataFrame, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def published(spark, out_dir, name=""):
     """The path of an output in the current release."""
     return Path(current(spark, str(out_dir)).path(name))

@@ -7,14 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
-from starweave.functions.arrays import logistic
+from starweave.functions.arrays import logistic, to_matrix, to_table
 from starweave.models import item_autoencoder, presets
-from starweave.models.descent import Learning
+from starweave.models.base import Learning
 from starweave.models.factor_training import ImplicitFactorTrainer
 from starweave.models.rating_rbm import RatingRbmTrainer
-from starweave.operators.block_tasks import Block
+from starweave.operators.block_arrays import Block, nested
 from starweave.operators.parallel import concurrently
-from starweave.operators.rating_blocks import count_ratings, note_counts, prepare_block
 from starweave.operators.splits import dated_rows, rated_pairs
 from tests.support import frame
 
@@ -48,7 +47,7 @@ def test_implicit_factors_move_down_their_gradient(spark, configure, block_rows,
         deviation=0.5,
         implicit_deviation=0.3,
     )
-    assert trainer.blocks(ratings, None).shares_users == is_split
+    assert trainer.blocks(ratings, None).splits_users == is_split
 
     def parameters(learning):
         model = replace(trainer, factors=learning).fit(ratings)
@@ -71,30 +70,36 @@ def test_implicit_factors_move_down_their_gradient(spark, configure, block_rows,
 
 def test_the_item_autoencoder_propagates_the_true_gradient():
     user, movie = np.array([(u, m) for u in range(5) for m in range(4) if (u + m) % 3]).T
-    rating, flags = 1 + (user * 2 + movie) % 5, np.zeros(len(user), bool)
-    columns = {"user_id": user, "movie_id": movie, "rating": rating, "row_id": np.arange(len(user))}
-    rows = pa.table(columns | {"held": flags, "is_shared": flags})
-    block, state = Block(0, prepare_block(rows)), {}
-    note_counts(block, state, count_ratings(block, state, {}))
-    item_autoencoder.ItemAutoencoderTrainer(hidden_units=3)._initialize(block, state, 3.0)
-    draw, names = np.random.default_rng(0), ("encoder", "decoder", "bias", "hidden_bias")
-    weights = {name: draw.normal(size=state[name].shape) for name in names}
-    state |= weights
-
-    decoded = item_autoencoder._decode(block, state, item_autoencoder._encode(block, state))
-    gradients = item_autoencoder._propagate_back(block, state, decoded)
-    gradients["user.hidden_bias"] = decoded["hidden_bias"]
-
+    rating, draw = 1 + (user * 2 + movie) % 5, np.random.default_rng(0)
+    shapes = {"encoder": (5, 3), "decoder": (5, 3), "bias": 5, "hidden_bias": 3}
+    weights = {name: draw.normal(size=shape) for name, shape in shapes.items()}
     inputs = np.zeros((4, 5))
     inputs[movie, user] = (rating - 1) / 4
 
+    rows = pa.table({"user_id": user, "movie_id": movie, "rating": rating, "held": user < 0})
+    users = to_table(
+        block=np.zeros(5, int),
+        user_id=np.arange(5),
+        n_ratings=np.bincount(user),
+        ratings=nested(rows, np.arange(5)),
+        decoder=weights["decoder"],
+        bias=weights["bias"],
+    )
+    hidden = logistic(inputs @ weights["encoder"] + weights["hidden_bias"])
+    movies = to_table(movie_id=np.arange(4), hidden=hidden)
+    by_input = item_autoencoder.movie_gradients(Block(users, {"movie": movies}), 3, 3.0)["movie"]
+    movies = movies.append_column("by_input", by_input["by_input"])
+    by_user = item_autoencoder.user_gradients(Block(users, {"movie": movies}), 3)
+    by_hidden_bias = to_matrix(movies["by_input"], 3).sum(axis=0)
+    gradients = dict(zip(shapes, [by_user[:, :3], by_user[:, 3:6], by_user[:, 6], by_hidden_bias]))
+
     def loss(encoder, decoder, bias, hidden_bias):
         outputs = logistic(logistic(inputs @ encoder + hidden_bias) @ decoder.T + bias)
         return np.square(outputs - inputs)[movie, user].sum() / 2
 
     for name, values in weights.items():
         expected = numeric_gradient(lambda nudged, n=name: loss(**weights | {n: nudged}), values)
-        np.testing.assert_allclose(gradients[f"user.{name}"], expected, atol=1e-8)
+        np.testing.assert_allclose(gradients[name], expected, atol=1e-8)
 
 
 @pytest.mark.parametrize(
@@ -137,5 +142,5 @@ def test_blocks_are_large_enough_for_the_batches(spark, n_rows):
     ratings = spark.range(n_rows).selectExpr(
         "id AS row_id", "id DIV 10 AS user_id", "1L AS movie_id", "3 AS rating"
     )
-    sizes = presets.MINIBATCH_MF.blocks(ratings, None).rows.groupBy("block").count().collect()
+    sizes = presets.MINIBATCH_MF.blocks(ratings, None).ratings.groupBy("block").count().collect()
     assert min(size for _, size in sizes) >= min(n_rows, presets.MINIBATCH_MF.batch_rows)

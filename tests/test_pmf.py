@@ -9,7 +9,7 @@ import pytest
 from starweave.models.neighbours import deal_to_tasks, fit_neighbours
 from starweave.models.pmf import PmfModel
 from starweave.models.pmf_training import PmfTrainer
-from starweave.operators import blocks
+from starweave.operators.loops import Loop
 from starweave.operators.nearest import similar_users, top_movies
 from starweave.operators.splits import rated_pairs, rated_rows
 from starweave.plans.inputs import read_ratings, saved_pmf
@@ -106,23 +106,18 @@ def test_early_stops_and_results_do_not_depend_on_the_blocks(odd_ratings, config
     assert_same_rows(*(model.to_table().collect() for model in models))
 
 
-def test_the_window_changes_no_result_and_bounds_what_an_iteration_moves(
-    odd_ratings, configure, monkeypatch
-):
-    configure({"spark.starweave.maxBlockRows": 200})
-    sizes, measure = [], blocks.stored_bytes
-    monkeypatch.setattr(blocks, "stored_bytes", lambda *at: sizes.append(measure(*at)) or sizes[-1])
-
-    def fit(**settings):
-        sizes.clear()
-        trainer = PmfTrainer(iterations=1, components_at_once=10, **settings)
-        return trainer.fit(rated_rows(odd_ratings)).to_table().collect(), max(sizes)
-
-    _, low_rank_bytes = fit(rank=10, passes=1)
-    narrow, narrow_bytes = fit(rank=30, passes=2)
-    wide, wide_bytes = fit(rank=30, passes=2, window=30)
-    assert_same_rows(narrow, wide, 1e-7)
-    assert narrow_bytes < 1.05 * low_rank_bytes < wide_bytes
+def test_an_iteration_moves_only_its_own_components_at_any_rank(odd_ratings, monkeypatch):
+    widths, store = set(), Loop.store
+
+    def measure_and_store(loop, name, rows):
+        stored = store(loop, name, rows)
+        if "x" in rows.columns:
+            widths.add(stored.selectExpr("max(size(x))").first()[0])
+        return stored
+
+    monkeypatch.setattr(Loop, "store", measure_and_store)
+    PmfTrainer(rank=30, passes=1, iterations=2, components_at_once=10).fit(rated_rows(odd_ratings))
+    assert widths == {10}
 
 
 def test_the_search_gives_all_settings_the_effort_of_a_plain_training():

@@ -9,10 +9,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starweave.models import presets
-from starweave.models.base import NotConvergedError
+from starweave.models.base import Learning, NotConvergedError
 from starweave.models.biases import fit_biases
 from starweave.models.coclustering import CoClusteringTrainer
-from starweave.models.descent import Learning
 from starweave.models.indicator_models import FactorizationMachineTrainer, OneHotNetworkTrainer
 from starweave.models.item_autoencoder import ItemAutoencoderTrainer
 from starweave.models.loading import load_model
@@ -161,9 +160,8 @@ def test_tasks_that_fail_and_are_retried_change_nothing(odd_ratings, configure):
 
     class Unlucky(FactorizationMachineTrainer):
         def run_epoch(self, block, state):
-            sums = super().run_epoch(block, state)
+            super().run_epoch(block, state)
             assert block.number == 0 or TaskContext.get().attemptNumber() > 0, "made-up failure"
-            return sums
 
     steady, retried = (
         kind(epochs=2).fit(rated_rows(odd_ratings)).predict(odd_ratings)
