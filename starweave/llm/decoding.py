@@ -1,18 +1,24 @@
-"""Unwrapping the encoded parts of a text, layer by layer, while tracking where they came from."""
+"""Unwrapping the encoded parts of a text, layer by layer, while tracking where they came from.
+
+A worklist takes up each layer, and adds those inside it. Compressed data is inflated as a stream
+and passed on in overlapping chunks, so memory does not depend on how far it inflates.
+"""
 
 from __future__ import annotations
 
 import base64
 import html
 import re
+import string
 import unicodedata
 import zlib
 from bisect import bisect_right
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import itemgetter
-from urllib.parse import unquote
+from typing import NamedTuple
+from urllib.parse import unquote, unquote_to_bytes
 
 import xxhash
 import zstandard
@@ -37,44 +43,55 @@ _ESCAPE_START = re.compile(
 _BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
 _NOT_TEXT = re.compile(r"[\x00-\x08\x0e-\x1f\ufffd]")
 _READABLE_STRETCH = re.compile(r"[\x20-\x7e]{12}")
+_BASE64_BYTES = (string.ascii_letters + string.digits + "+/-_\r\n").encode()
+_URL_TOKEN = re.compile(r"[\w.~%+/*!()'-]+", re.ASCII)
 
 # The first bytes of compressed streams.
-_MAGIC_NUMBERS = {
-    "gzip": (b"\x1f\x8b\x08",),
-    "zlib": (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"),
-    "zstd": (b"\x28\xb5\x2f\xfd",),
-}
+_MAGIC_NUMBER = re.compile(
+    rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<zstd>\x28\xb5\x2f\xfd)"
+)
 
 # Compressed bytes are fed in steps so small that none can inflate to more than a few megabytes.
 _INFLATE_STEP = 64
 
+# Inflated data is scanned in chunks, each of which repeats the end of the one before. It repeats a
+# whole unfinished stretch of base64, if that is not too long to hold.
+CHUNK_BYTES, OVERLAP_BYTES, MAX_OVERLAP_BYTES = 1 << 20, 1 << 12, 1 << 25
+
 
 @dataclass(frozen=True)
-class Layer:
-    """Decoded content, and how to get from a span of it to a span of the layer it came from.
+class Origin:
+    """How to get from a span of a layer to a span of the layer that it was decoded from.
 
-    `pieces` are (start, end, parent start, parent end) of the stretches that decoding replaced;
-    what follows such a stretch was copied. The content is bytes while it is still compressed, and
-    None if it was too large to unwrap.
+    `pieces` are (start, end, outer start, outer end) of the stretches that decoding replaced; what
+    follows such a stretch was copied. Without pieces, all of it stands for the whole `span` of the
+    document.
     """
 
-    content: str | bytes | None
+    span: Span
     encoding: str = ""
-    parent: Layer | None = None
+    outer: Origin | None = None
     pieces: tuple[tuple[int, int, int, int], ...] = ()
 
-    def lineage(self) -> Iterator[Layer]:
-        """This layer and those around it, without the document itself."""
-        layer = self
-        while layer.parent:
-            yield layer
-            layer = layer.parent
+    def encodings(self) -> list[str]:
+        """The encodings around the layer, outermost first."""
+        origin, names = self, []
+        while origin.outer:
+            names.append(origin.encoding)
+            origin = origin.outer
+        return names[::-1]
 
     def in_document(self, start: int, end: int) -> Span:
-        """The span of the document that encodes the given span of this layer."""
-        for layer in self.lineage():
-            start, end = layer._source(start)[0], layer._source(end - 1)[1]
-        return start, end
+        """The span of the document that encodes the given span of the layer."""
+        origin = self
+        while origin.pieces:
+            start, end, origin = origin._source(start)[0], origin._source(end - 1)[1], origin.outer
+        return origin.span if origin.outer else (start, end)
+
+    def is_decoded(self, start: int, end: int) -> bool:
+        """Whether decoding changed a span of the layer or its edges, so that it is new here."""
+        at = bisect_right(self.pieces, end, key=itemgetter(0)) - 1
+        return not self.pieces or (at > 0 and self.pieces[at][1] >= start)
 
     def _source(self, position: int) -> Span:
         at = bisect_right(self.pieces, position, key=itemgetter(0)) - 1
@@ -84,62 +101,173 @@ class Layer:
         return source_end + position - end, source_end + position - end + 1
 
 
-def layers(text: str, budget: int) -> Iterator[Layer]:
-    """The text itself, and every layer that can be unwrapped from it, outermost first.
+class Layer(NamedTuple):
+    """Decoded text, and where it came from."""
+
+    text: str
+    origin: Origin
+
+
+# Work that is still to do: a layer, or a stream that gives more work bit by bit.
+type _Task = Layer | Iterator[_Task]
+
 
-    Decoding goes on until nothing changes. Content that has already come out of the same span is
-    not taken up again, which ends cycles. Once `budget` characters and bytes have been produced,
-    what is still wrapped is given as layers without content.
+class Decoder:
+    """Unwraps one document until nothing changes.
+
+    Content that has already come out of the same span is not taken up again, which ends cycles. A
+    span may give `allowance` bytes in all, whatever other spans give. If it holds more, as a bomb
+    does, it is noted as `unfinished`.
     """
-    waiting, seen = deque([Layer(text)]), set()
-    while waiting:
-        layer = waiting.popleft()
-        yield layer
-        for inner in _unwrap(layer, budget):
-            size = len(inner.content)
-            raw = inner.content if isinstance(inner.content, bytes) else inner.content.encode()
-            mark = (xxhash.xxh3_128_digest(raw), inner.in_document(0, size)) if size else None
-            if mark is None or mark in seen:
-                continue
-            seen.add(mark)
-            # Mapping a span back takes a step per enclosing layer, so depth is charged for too.
-            budget -= size + 16 * sum(1 for _ in layer.lineage())
-            if budget < 0:
-                start, end = mark[1]
-                inner = Layer(None, inner.encoding, Layer(text), ((0, 1, start, end),))
-            waiting.append(inner)
-
-
-def _unwrap(layer: Layer, budget: int) -> Iterator[Layer]:
-    if isinstance(layer.content, bytes):
-        kind = _compression(layer.content)
-        inflated = _inflate(layer.content, kind, max(budget, 0))
-        content = inflated if len(inflated) > budget else _as_content(inflated)
-        yield Layer(content, kind, layer, ((0, len(content), 0, len(layer.content)),))
-    elif layer.content:
-        yield from _unescaped_lines(layer)
-        yield from _base64_blobs(layer)
-
-
-def _unescaped_lines(layer: Layer) -> Iterator[Layer]:
-    """Each line that has URL or Unicode escapes, with one level of them resolved."""
-    text, line_end = layer.content, 0
-    while hint := _ESCAPE_START.search(text, line_end):
-        line_start = text.rfind("\n", 0, hint.start()) + 1
-        line_end = text.find("\n", hint.start())
-        line_end = len(text) if line_end < 0 else line_end
-        parts, pieces, kinds = [], [(0, 0, line_start, line_start)], set()
-        for escape in _ESCAPE.finditer(text, hint.start(), line_end):
-            if (plain := _unescape(escape)) == escape[0]:
+
+    def __init__(self, allowance: int | None = None):
+        self.unfinished: set[Span] = set()
+        self._allowance, self._spent, self._seen = allowance, Counter(), set()
+
+    def layers(self, text: str) -> Iterator[Layer]:
+        """The text itself, and every layer that can be unwrapped from it."""
+        waiting: list[_Task] = [Layer(text, Origin((0, len(text))))]
+        while waiting:
+            if isinstance(task := waiting.pop(), Layer):
+                yield task
+                waiting += [*self._escaped_lines(task), *self._base64_blobs(task)]
+            elif inner := next(task, None):
+                waiting += [task, inner]
+
+    def admits(self, content: bytes, span: Span) -> bool:
+        """Charge some content to its span, and tell whether it is new and within the allowance."""
+        if self.is_exhausted(span):
+            return False
+        self._spent[span] += len(content)
+        mark, n_seen = (xxhash.xxh3_128_digest(content), span), len(self._seen)
+        self._seen.add(mark)
+        return len(self._seen) > n_seen
+
+    def is_exhausted(self, span: Span) -> bool:
+        """Whether a span, which has more to give, has used up its allowance."""
+        if is_over := self._allowance is not None and self._spent[span] > self._allowance:
+            self.unfinished.add(span)
+        return is_over
+
+    def _escaped_lines(self, layer: Layer) -> Iterator[_Task]:
+        """Each line that has URL or Unicode escapes, with one level of them resolved."""
+        (text, outer), end = layer, 0
+        while hint := _ESCAPE_START.search(text, end):
+            start, end = text.rfind("\n", 0, hint.start()) + 1, text.find("\n", hint.start())
+            end = len(text) if end < 0 else end
+            line = text[start:end]
+            as_form = _URL_TOKEN.sub(_plus_as_space, line) if "+" in line else line
+            for reading in dict.fromkeys([line, as_form]):
+                plain, encoding, pieces = _unescaped(reading, start)
+                if encoding and self.admits(plain.encode(), span := outer.in_document(start, end)):
+                    yield Layer(plain, Origin(span, encoding, outer, pieces))
+            for token in _URL_TOKEN.finditer(text, start, end) if "url" in encoding else ():
+                for raw in map(unquote_to_bytes, dict.fromkeys([token[0], _plus_as_space(token)])):
+                    if "%" in token[0] and (magic := _MAGIC_NUMBER.search(raw)):
+                        origin = Origin(outer.in_document(*token.span()), "url", outer)
+                        yield _Stream(self, origin).close(raw[magic.start() :])
+
+    def _base64_blobs(self, layer: Layer) -> Iterator[_Task]:
+        for blob in _BASE64.finditer(layer.text):
+            digits = "".join(blob[0].split()).rstrip("=")
+            is_word = digits.isalpha() and (digits[1:].islower() or digits.isupper())
+            if not is_word and layer.origin.is_decoded(*blob.span()):
+                span = layer.origin.in_document(*blob.span())
+                yield self._alignments(digits, Origin(span, "base64", layer.origin))
+
+    def _alignments(self, digits: str, origin: Origin) -> Iterator[_Task]:
+        """A path, a word or another line may be glued to the front, so every alignment is tried."""
+        for skipped in range(4):
+            usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
+            yield _Stream(self, origin).close(base64.urlsafe_b64decode(usable + "=="))
+
+
+class _Stream:
+    """Bytes that arrive in pieces. They are read as text, and inflated from any magic number on."""
+
+    def __init__(self, decoder: Decoder, origin: Origin):
+        self._decoder, self._origin = decoder, origin
+        self._buffer, self._n_repeated, self._position = bytearray(), 0, 0
+        self._inflater = self._inner = None
+
+    def write(self, data: bytes) -> Iterator[_Task]:
+        self._buffer += data
+        if len(self._buffer) < max(CHUNK_BYTES, 2 * self._n_repeated):
+            return
+        yield from self._unwrap(chunk := bytes(self._buffer))
+        unbroken = len(chunk) - len(chunk.rstrip(_BASE64_BYTES))
+        if unbroken > MAX_OVERLAP_BYTES:
+            self._decoder.unfinished.add(self._origin.span)
+            unbroken = 0
+        # An even number of bytes goes, so that UTF-16 stays aligned.
+        n_done = max(len(chunk) - unbroken - OVERLAP_BYTES, 0) // 2 * 2
+        del self._buffer[:n_done]
+        self._n_repeated, self._position = len(self._buffer), self._position - n_done
+
+    def close(self, data: bytes = b"") -> Iterator[_Task]:
+        yield from self._unwrap(bytes(self._buffer + data))
+        if self._inner:
+            yield self._inner.close()
+
+    def _unwrap(self, chunk: bytes) -> Iterator[_Task]:
+        is_new = chunk and self._decoder.admits(chunk, self._origin.span)
+        if is_new and (text := _as_text(chunk)):
+            yield Layer(text, self._origin)
+        if is_new or self._n_repeated:
+            yield from self._inflate(chunk)
+        self._position = max(self._position, len(chunk) - 3)
+
+    def _inflate(self, chunk: bytes) -> Iterator[_Task]:
+        retry, span = self._position, self._origin.span
+        while self._position < len(chunk):
+            if not self._inflater:
+                if not (magic := _MAGIC_NUMBER.search(chunk, self._position)):
+                    return
+                # Compressed members that follow each other directly are one stream.
+                if not self._inner or magic.start() > self._position:
+                    yield from [self._inner.close()] if self._inner else ()
+                    self._inner = _Stream(
+                        self._decoder, Origin(span, magic.lastgroup, self._origin)
+                    )
+                self._inflater = _new_inflater(magic.lastgroup)
+                self._position, retry = magic.start(), magic.start() + 1
+            if self._decoder.is_exhausted(span):
+                return
+            step = chunk[self._position : self._position + _INFLATE_STEP]
+            try:
+                inflated = self._inflater.decompress(step)
+            except (zlib.error, zstandard.ZstdError):
+                self._inflater, self._position = None, retry
                 continue
-            copied = text[pieces[-1][3] : escape.start()]
-            start = pieces[-1][1] + len(copied)
-            parts += [copied, plain]
-            pieces.append((start, start + len(plain), *escape.span()))
+            self._position += len(step) - len(self._inflater.unused_data)
+            self._inflater = None if self._inflater.eof else self._inflater
+            yield self._inner.write(inflated)
+
+
+def _new_inflater(kind: str):
+    if kind == "zstd":
+        return zstandard.ZstdDecompressor().decompressobj()
+    return zlib.decompressobj(zlib.MAX_WBITS | 32)
+
+
+def _plus_as_space(token: re.Match) -> str:
+    """A percent-encoded token as a web form means it."""
+    return token[0].replace("+", " ") if "%" in token[0] else token[0]
+
+
+def _unescaped(line: str, offset: int) -> tuple[str, str, tuple]:
+    """A line with its escapes resolved, their kinds, and its pieces if it starts at `offset`."""
+    parts, pieces, kinds, n_done = [], [(0, 0, offset, offset)], set(), 0
+    for escape in _ESCAPE.finditer(line):
+        if (plain := _unescape(escape)) != escape[0]:
+            start = pieces[-1][1] + escape.start() - n_done
+            parts += [line[n_done : escape.start()], plain]
+            pieces.append(
+                (start, start + len(plain), offset + escape.start(), offset + escape.end())
+            )
             kinds.add("url" if escape["url"] else "unicode")
-        if parts:
-            line = "".join(parts) + text[pieces[-1][3] : line_end]
-            yield Layer(line, "+".join(sorted(kinds)), layer, tuple(pieces))
+            n_done = escape.end()
+    return "".join(parts) + line[n_done:], "+".join(sorted(kinds)), tuple(pieces)
 
 
 def _unescape(escape: re.Match) -> str:
@@ -159,46 +287,8 @@ def _unescape(escape: re.Match) -> str:
     return "\ufffd" if 0xD800 <= code_point <= 0xDFFF else chr(code_point)
 
 
-def _base64_blobs(layer: Layer) -> Iterator[Layer]:
-    for blob in _BASE64.finditer(layer.content):
-        digits = "".join(blob[0].split()).rstrip("=")
-        if digits.isalpha() and (digits[1:].islower() or digits.isupper()):
-            continue
-        # A path or a word may be glued to the front, so every alignment of the digits is tried.
-        for skipped in range(4):
-            usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
-            content = _as_content(base64.urlsafe_b64decode(usable + "=="))
-            yield Layer(content, "base64", layer, ((0, len(content), *blob.span()),))
-
-
-def _as_content(raw: bytes) -> str | bytes:
-    """Decoded bytes as they are if compressed, else as text; empty if nothing is readable."""
-    if _compression(raw):
-        return raw
+def _as_text(raw: bytes) -> str:
+    """Decoded bytes as text; empty if nothing in them is readable."""
     is_utf16 = raw.startswith(b"\xff\xfe") or len(raw) > 1 and not raw[1::2].strip(b"\0")
     text = raw.decode("utf-16-le" if is_utf16 else "utf-8", "replace")
     return text if not _NOT_TEXT.search(text) or _READABLE_STRETCH.search(text) else ""
-
-
-def _compression(raw: bytes) -> str | None:
-    return next((kind for kind, magic in _MAGIC_NUMBERS.items() if raw.startswith(magic)), None)
-
-
-def _inflate(raw: bytes, kind: str, limit: int) -> bytes:
-    """As much as can be decompressed of one or more streams, stopping soon after `limit` bytes."""
-
-    def new_stream():
-        if kind == "zstd":
-            return zstandard.ZstdDecompressor().decompressobj()
-        return zlib.decompressobj(zlib.MAX_WBITS | 32)
-
-    stream, inflated, position = new_stream(), bytearray(), 0
-    while position < len(raw) and len(inflated) <= limit:
-        step = raw[position : position + _INFLATE_STEP]
-        try:
-            inflated += stream.decompress(step)
-        except (zlib.error, zstandard.ZstdError):
-            break
-        position += len(step) - len(stream.unused_data)
-        stream = new_stream() if stream.eof else stream
-    return bytes(inflated)

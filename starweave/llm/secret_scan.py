@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from starweave.llm.decoding import layers
+from starweave.llm.decoding import Decoder, Span
 from starweave.llm.frames import texts_of
 from starweave.llm.tasks import map_rows
 
@@ -26,15 +26,14 @@ RULES = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 
-# An encoded span that was too large to unwrap, and so cannot be cleared.
-OPAQUE = "opaque"
-KINDS = (*RULES, OPAQUE)
-
 _SCHEMA = """doc_id long,
-    secrets array<struct<kind: string, start: long, end: long, encodings: array<string>>>"""
+    secrets array<struct<kind: string, start: long, end: long, encodings: array<string>>>,
+    unfinished array<struct<start: long, end: long>>"""
+
+Secret = tuple[str, int, int, list[str]]
 
 
-def scan_secrets(docs: DataFrame, decoding_budget: int = 32 << 20) -> DataFrame:
+def scan_secrets(docs: DataFrame, bytes_per_span: int | None = 1 << 30) -> DataFrame:
     """List the secrets of every document; the list is empty for a null or empty text.
 
     A secret has a `kind`, a `start` and an exclusive `end` in code points of the document, and the
@@ -42,28 +41,32 @@ def scan_secrets(docs: DataFrame, decoding_budget: int = 32 << 20) -> DataFrame:
     base64 has the span of the whole encoded stretch. Secrets are ordered by start, then by kind,
     and a span is listed once per kind.
 
-    To disarm decompression bombs, a document's layers may hold `decoding_budget` characters plus
-    eight times its length. What is still wrapped then is reported with the kind `opaque`.
+    Texts of any length are scanned whole, and compressed layers in bounded memory. Only time calls
+    for a limit: a bomb could inflate for days. So an encoded span that gives more than
+    `bytes_per_span` is listed as `unfinished`, with what was found in it so far. None lifts this.
     """
 
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((doc_id, find_secrets(text, decoding_budget)) for doc_id, text in rows)
+        return ((doc_id, *find_secrets(text, bytes_per_span)) for doc_id, text in rows)
 
     return map_rows(texts_of(docs), scan, _SCHEMA)
 
 
-def find_secrets(text: str, decoding_budget: int) -> list[tuple[str, int, int, list[str]]]:
-    """(kind, start, end, encodings) of the secrets in all layers of one text."""
-    found = {}
-    for layer in layers(text, decoding_budget + 8 * len(text)):
-        if isinstance(layer.content, bytes):
-            continue
-        matches = [(OPAQUE, 0, 1)] if layer.content is None else _matches(layer.content)
-        for kind, *span in matches:
-            start, end = layer.in_document(*span)
-            encodings = [outer.encoding for outer in layer.lineage()][::-1]
-            found.setdefault((start, KINDS.index(kind), end), (kind, start, end, encodings))
-    return [found[position] for position in sorted(found)]
+def find_secrets(text: str, bytes_per_span: int | None = None) -> tuple[list[Secret], list[Span]]:
+    """The secrets in all layers of one text, and its unfinished spans."""
+    decoder, found, plain_ends = Decoder(bytes_per_span), {}, {}
+    for layer in decoder.layers(text):
+        for kind, *span in _matches(layer.text):
+            (start, end), encodings = layer.origin.in_document(*span), layer.origin.encodings()
+            # Another reading of a line may cut a plain secret short, which makes it no new one.
+            if end > plain_ends.get((kind, start), start):
+                # Short data is stored unchanged by compressors, so the deepest find tells the most.
+                place = start, list(RULES).index(kind), end
+                if place not in found or len(encodings) > len(found[place][-1]):
+                    found[place] = kind, start, end, encodings
+            if not encodings:
+                plain_ends[kind, start] = end
+    return [found[place] for place in sorted(found)], sorted(decoder.unfinished)
 
 
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:

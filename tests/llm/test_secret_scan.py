@@ -2,9 +2,12 @@
 
 import base64
 import gzip
+import random
+import tracemalloc
 import zlib
 from itertools import product
-from urllib.parse import quote
+from types import SimpleNamespace
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -17,7 +20,7 @@ from tests.llm.corpus import as_read, by_id, documents, odd_rows
 
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 ASSIGNMENT = 'password = "not-a-real-one'
-BUDGET = 1 << 20
+PACKED = gzip.compress(f"{ASSIGNMENT} and then some ".encode() * 5, mtime=32)
 FRAGMENTS = [*"%\\&#;25u0dx8=\n ", "&#0;", "%C3", "\\ud800", "eJw", ACCESS_KEY]
 
 
@@ -36,7 +39,7 @@ WRAPPERS = {
 
 
 def spelled(text):
-    return [(kind, text[start:end]) for kind, start, end, _ in find_secrets(text, BUDGET)]
+    return [(kind, text[start:end]) for kind, start, end, _ in find_secrets(text)[0]]
 
 
 def test_plain_secrets_and_near_misses():
@@ -58,7 +61,7 @@ def test_every_nesting_is_unwrapped_and_mapped_back(depth):
         for encodings in reversed(nesting):
             wrapped = WRAPPERS[encodings](wrapped)
         expected = ("assign", 5, 5 + len(wrapped), [name for names in nesting for name in names])
-        assert expected in find_secrets(f"é\nin {wrapped} out", BUDGET)
+        assert expected in find_secrets(f"é\nin {wrapped} out")[0]
 
 
 @pytest.mark.parametrize(
@@ -72,6 +75,12 @@ def test_every_nesting_is_unwrapped_and_mapped_back(depth):
         base64.encodebytes(f"{'.' * 50} {ASSIGNMENT}".encode()).decode().strip(),
         "path/" + b64(f"..... {ASSIGNMENT}".encode()),
         b64(gzip.compress(ASSIGNMENT[:5].encode()) + gzip.compress(ASSIGNMENT[5:].encode())[:-6]),
+        "-" * 72 + "\n" + b64(PACKED),
+        b64(b"some other line of data " * 3) + "\n" + b64(PACKED),
+        "org/download/v2/" + b64(PACKED),
+        quote_plus(ASSIGNMENT),
+        quote(PACKED),
+        quote_plus(PACKED),
     ],
 )
 def test_the_span_is_that_of_the_disguise(disguised):
@@ -79,29 +88,57 @@ def test_the_span_is_that_of_the_disguise(disguised):
 
 
 def test_a_plain_secret_beside_an_escape_is_listed_once():
-    assert find_secrets(f"%20 {ACCESS_KEY}", BUDGET) == [("access", 4, 24, [])]
+    assert find_secrets(f"%20 {ACCESS_KEY}")[0] == [("access", 4, 24, [])]
 
 
-def test_a_bomb_is_reported_and_not_unpacked():
-    bomb = b64(zstandard.compress(b"a " * 50_000_000))
-    assert spelled(f"{ACCESS_KEY} {bomb}") == [("access", ACCESS_KEY), ("opaque", bomb)]
+def test_a_plus_in_a_plain_secret_gives_no_second_span():
+    assert spelled("token=abcdefg+hij%20") == [("assign", "token=abcdefg+hij")]
+
+
+def test_a_large_layer_is_scanned_to_its_end_in_bounded_memory():
+    blob = b64(gzip.compress(f"{ASSIGNMENT}\n{'no secret. ' * 3_200_000}{ACCESS_KEY}".encode()))
+    tracemalloc.start()
+    secrets, unfinished = find_secrets(blob)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [kind for kind, *_, encodings in secrets if encodings] == ["assign", "access"]
+    assert peak < 12 << 20 and not unfinished
+
+
+@pytest.mark.parametrize("n_before", range(0, 2000, 130))
+def test_chunks_cut_neither_a_secret_nor_an_inner_layer(monkeypatch, n_before):
+    monkeypatch.setattr(decoding, "CHUNK_BYTES", 256)
+    monkeypatch.setattr(decoding, "OVERLAP_BYTES", 40)
+    noise = "".join(random.Random(n_before).choices("ghijklmnop .,", k=2000))
+    inner = b64(zlib.compress(f"{noise} {ASSIGNMENT}".encode()))
+    content = f"{noise[:n_before]} {ACCESS_KEY} {inner} {noise}".encode()
+    blob = b64(gzip.compress(gzip.compress(content)))
+    assert spelled(blob) == [("assign", blob), ("access", blob)]
+
+
+def test_a_bomb_uses_up_only_its_own_allowance():
+    bomb, small = b64(zstandard.compress(ACCESS_KEY.encode() + b" a" * 10**7)), b64(PACKED)
+    secrets, unfinished = find_secrets(f"{bomb} {small}", bytes_per_span=1 << 20)
+    assert [secret[:2] for secret in secrets] == [("access", 0), ("assign", len(bomb) + 1)]
+    assert unfinished == [(0, len(bomb))]
 
 
 def test_a_layer_that_decodes_to_itself_is_taken_once(monkeypatch):
-    monkeypatch.setattr(decoding, "_inflate", lambda raw, kind, limit: raw)
-    found = list(decoding.layers(b64(gzip.compress(b"a quine", mtime=0)), BUDGET))
-    assert [layer.encoding for layer in found] == ["", "base64"]
+    echo = SimpleNamespace(decompress=bytes, unused_data=b"", eof=False)
+    monkeypatch.setattr(decoding, "_new_inflater", lambda kind: echo)
+    found = decoding.Decoder().layers(b64(b"\x1f\x8b\x08 this stands for a quine"))
+    assert [layer.origin.encodings() for layer in found] == [[], ["base64"]]
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_spans_of_garbage_lie_in_the_text(parts):
     text = "".join(parts)
-    assert all(0 <= start < end <= len(text) for _, start, end, _ in find_secrets(text, BUDGET))
+    assert all(0 <= start < end <= len(text) for _, start, end, _ in find_secrets(text)[0])
 
 
 def test_every_document_gets_a_list(spark):
     rows = ["x " * 200_000 + ACCESS_KEY, b64(ACCESS_KEY.encode()), *odd_rows()]
     result = by_id(scan_secrets(documents(spark, rows)))
     found = {0: [("access", 400_000, 400_020, [])], 1: [("access", 0, 28, ["base64"])]}
-    assert result == {doc_id: (doc_id, found.get(doc_id, [])) for doc_id in as_read(rows)}
+    assert result == {doc_id: (doc_id, found.get(doc_id, []), []) for doc_id in as_read(rows)}
