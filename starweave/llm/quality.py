@@ -2,8 +2,8 @@
 
 One Zstandard dictionary is built from good texts and one from bad texts. A text's `margin` is the
 difference of its two compressed sizes per byte of text, positive if the good dictionary does
-better. A logistic curve, fitted on labelled texts that neither dictionary has seen, turns the
-margin into the probability that the text is good. Scoring needs no shuffle.
+better. A logistic curve, fitted on labelled texts that neither dictionary has seen, turns margin
+and length into the probability that the text is good. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -27,43 +27,59 @@ PIECE_BYTES = 256
 COMPRESSION_LEVEL = 3
 BAD, GOOD = 0, 1
 
-# A weak penalty on the slope of the curve, which keeps it finite if the classes do not overlap.
+# A weak penalty on the slopes of the curve, which keeps them finite if the classes do not overlap.
 _SLOPE_PENALTY = 1e-4
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, the margin of a typical text, and the curve from margin to score."""
+    """The two dictionaries, and the curve from a text's `inputs` to its score."""
 
     good: bytes
     bad: bytes
-    typical_margin: float = 0.0
-    slope: float = 0.0
+    slopes: tuple[float, float] = (0.0, 0.0)
     intercept: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `margin` and `score` of each whole text; an empty one counts as typical."""
-        margin = self.margin(F.col("saving"), F.col("n_bytes"))
-        score = 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
+        """`doc_id`, `margin` and `score` of each whole text, however long.
+
+        Two dictionaries that both fail on a text tie on it, which says nothing in its favour. So
+        once the curve is fitted, a text that the good dictionary does not shorten at all scores 0.
+        That includes a null or empty text.
+        """
+        saving, n_bytes = F.col("saving"), F.col("n_bytes")
+        score = 1 / (1 + F.exp(-self.log_odds(saving, n_bytes)))
+        score = F.when(F.col("is_familiar"), score).otherwise(0.0) if any(self.slopes) else score
+        margin, _ = inputs(saving, n_bytes)
         savings = self.savings(texts_of(docs))
         return savings.select("doc_id", margin.alias("margin"), score.alias("score"))
 
-    def margin[Number: (Column, np.ndarray)](self, saving: Number, n_bytes: Number) -> Number:
-        """The saving per byte. A typical piece is counted in, so a few bytes condemn no text."""
-        return (saving + PIECE_BYTES * self.typical_margin) / (n_bytes + PIECE_BYTES)
+    def log_odds[Number: (Column, np.ndarray)](self, saving: Number, n_bytes: Number) -> Number:
+        """The log-odds that a text is good."""
+        margin, shortness = inputs(saving, n_bytes)
+        return self.slopes[0] * margin + self.slopes[1] * shortness + self.intercept
 
     def savings(self, texts: DataFrame) -> DataFrame:
-        """Per `doc_id`, its `n_bytes` and the `saving` of the good dictionary over the bad one."""
+        """Per `doc_id`, its `n_bytes` and the `saving` of the good dictionary over the bad one.
+
+        It `is_familiar` if the good dictionary does better than none on some piece of it.
+        """
 
         def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
-            good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
+            good, bad, plain = (_compressor(one).compress for one in (self.good, self.bad, b""))
             for doc_id, raw in rows:
                 size, count = len(raw), -(-len(raw) // PIECE_BYTES)
-                pieces = (raw[size * at // count : size * (at + 1) // count] for at in range(count))
-                yield doc_id, size, sum(len(bad(piece)) - len(good(piece)) for piece in pieces)
+                saving, is_familiar = 0, False
+                for at in range(count):
+                    piece = raw[size * at // count : size * (at + 1) // count]
+                    by_good = len(good(piece))
+                    saving += len(bad(piece)) - by_good
+                    is_familiar = is_familiar or by_good < len(plain(piece))
+                yield doc_id, size, saving, is_familiar
 
         raw_texts = texts.select("doc_id", F.col("text").cast("binary"))
-        return map_rows(raw_texts, measure, "doc_id long, n_bytes long, saving long")
+        schema = "doc_id long, n_bytes long, saving long, is_familiar boolean"
+        return map_rows(raw_texts, measure, schema)
 
     def calibrated_on(
         self, examples: Sequence[tuple], class_sizes: Mapping[int, int]
@@ -74,10 +90,14 @@ class QualityModel:
         counts = np.bincount(labels, minlength=2)
         if not counts.all():
             return replace(self, intercept=float(np.log((sizes[GOOD] + 1) / (sizes[BAD] + 1))))
-        model = replace(self, typical_margin=float(np.median(saving / n_bytes.clip(min=1))))
         weights = (sizes / sizes.sum() * len(labels) / counts)[labels]
-        slope, intercept = _logistic_curve(model.margin(saving, n_bytes), labels, weights)
-        return replace(model, slope=slope, intercept=intercept)
+        *slopes, intercept = _logistic_curve(inputs(saving, n_bytes), labels, weights)
+        return replace(self, slopes=tuple(slopes), intercept=intercept)
+
+
+def inputs[Number: (Column, np.ndarray)](saving: Number, n_bytes: Number) -> tuple[Number, Number]:
+    """A text's margin and shortness. It counts as a piece longer, so a few bytes weigh little."""
+    return saving / (n_bytes + PIECE_BYTES), PIECE_BYTES / (n_bytes + PIECE_BYTES)
 
 
 def fit_quality_model(
@@ -150,20 +170,22 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     )
 
 
-def _logistic_curve(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[float]:
-    """The slope and intercept with the least weighted log loss, by Newton's method."""
-    inputs, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    penalty = np.diag([_SLOPE_PENALTY, 1e-9])
+def _logistic_curve(
+    columns: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray
+) -> list[float]:
+    """The slopes and the intercept with the least weighted log loss, by Newton's method."""
+    design, curve = np.column_stack([*columns, np.ones(len(labels))]), np.zeros(len(columns) + 1)
+    penalty = np.diag([_SLOPE_PENALTY] * len(columns) + [1e-9])
 
     def loss(candidate: np.ndarray) -> float:
-        log_odds = inputs @ candidate
+        log_odds = design @ candidate
         misfit = weights @ (np.logaddexp(0, log_odds) - labels * log_odds)
         return misfit + candidate @ penalty @ candidate / 2
 
     while True:
-        scores = logistic(inputs @ curve)
-        curvature = inputs.T * (weights * scores * (1 - scores)) @ inputs + penalty
-        pull = inputs.T @ (weights * (labels - scores)) - penalty @ curve
+        scores = logistic(design @ curve)
+        curvature = design.T * (weights * scores * (1 - scores)) @ design + penalty
+        pull = design.T @ (weights * (labels - scores)) - penalty @ curve
         step = np.linalg.solve(curvature, pull)
         better = min((curve + step / 2**halvings for halvings in range(12)), key=loss)
         if loss(curve) - loss(better) < 1e-9:

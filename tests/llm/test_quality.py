@@ -1,10 +1,12 @@
 import numpy as np
 import pytest
+import zstandard
 
 from starweave.llm.jobs import judge_quality
 from starweave.llm.quality import QualityModel, fit_quality_model
 from starweave.sources.tables import literal_table
 from tests.llm.corpus import as_read, by_id, documents, odd_rows, prose, words
+from tests.support import assert_same_rows
 
 
 def junk(seed, count):
@@ -17,12 +19,29 @@ def label_table(spark, rows):
     return literal_table(spark, rows, "doc_id long, quality int")
 
 
+def in_plain_python(model, doc_id, text):
+    raw = text.encode()
+    count = -(-len(raw) // 256)
+    pieces = [raw[len(raw) * at // count : len(raw) * (at + 1) // count] for at in range(count)]
+
+    def sizes(dictionary):
+        known = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
+        packer = zstandard.ZstdCompressor(write_content_size=False, write_dict_id=False, **known)
+        return np.array([len(packer.compress(piece)) for piece in pieces])
+
+    good, bad, plain = map(sizes, (model.good, model.bad, None))
+    margin, shortness = np.array([(bad - good).sum(), 256]) / (len(raw) + 256)
+    score = 1 / (1 + np.exp(-np.dot(model.slopes, [margin, shortness]) - model.intercept))
+    return doc_id, float(margin), float(score * (good < plain).any())
+
+
 TRUTH = [int(at % 4 > 0) for at in range(400)]
 TEXTS = [(prose if good else junk)(at, 40 + at % 90) for at, good in enumerate(TRUTH)]
 
 
 def test_unseen_texts_are_classified_and_whole_texts_count(spark):
-    rows = [*TEXTS, prose("start", 300) + junk(0, 3000), TEXTS[399], *odd_rows()]
+    rows = [*TEXTS, prose("start", 300) + junk(0, 3000), TEXTS[399]]
+    rows += ["!!! ### $$$", "asdf qwer zxcv", prose("short", 12), *odd_rows()]
     labels = [*enumerate(TRUTH[:300]), (0, 0), (301, None), (302, 7), (None, 1), (10**6, 0)]
     docs = documents(spark, rows)
     model = fit_quality_model(docs, label_table(spark, labels), sample_docs=100)
@@ -31,7 +50,11 @@ def test_unseen_texts_are_classified_and_whole_texts_count(spark):
     assert [int(result[at].score >= 0.5) for at in range(300, 400)] == TRUTH[300:]
     assert result[400].score < 0.1 and result[401].score == result[399].score
     assert all(0 <= row.score <= 1 for row in result.values())
-    assert result[1000].margin == result[1001].margin == pytest.approx(model.typical_margin)
+    assert [result[at].score for at in (402, 403, 1000, 1001)] == [0] * 4
+    assert result[404].score > 0.3
+    assert_same_rows(
+        result.values(), (in_plain_python(model, *row) for row in as_read(rows).items())
+    )
 
 
 def test_held_out_labels_have_no_effect(spark):
@@ -49,7 +72,7 @@ def test_the_curve_recovers_true_probabilities_from_a_balanced_sample():
     examples = [(good, int(draw.normal(100 * good, 50)), 1000) for good in [0, 1] * 5000]
     model = QualityModel(b"", b"").calibrated_on(examples, {0: 10_000, 1: 90_000})
     savings = np.array([0, 50, 100])
-    log_odds = model.slope * model.margin(savings, 1000) + model.intercept
+    log_odds = model.log_odds(savings, 1000)
     np.testing.assert_allclose(log_odds, np.log(9) + (savings - 50) / 25, atol=0.15)
 
 
