@@ -1,21 +1,24 @@
 """Exact deduplication by merging sorted runs of digests up a tree, in Spark SQL alone.
 
-Texts are read once and never shuffled. Their digests are dealt into runs. In each round, the runs
-whose numbers differ in just one more digit are merged into the lowest of them, as in a binomial
-tree, and every text keeps one entry: its best document and its count. So however many copies a
-text has, a merge sees at most `radix` entries of it. A run is stored in slices by digest, which
-keeps even the last merge spread over the cluster.
+Texts are read once and never shuffled. Their digests are dealt into runs. One exchange cuts all
+runs into the same slices by digest and sorts them, so that partner runs meet slice by slice, and
+even the last merge is spread over the cluster. In each round, the runs whose numbers differ in just
+one more digit are merged into one, as in a binomial tree. A merge is a chain of sort-merge joins,
+whose result is still sliced and sorted for the next round. Every text keeps one entry in a run: its
+best document and its count. So however many copies a text has, a merge sees at most `radix` entries
+of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.frames import texts_of
-from starweave.operators.joins import salted_join
+from starweave.operators.joins import join_large, ready_to_join, salted_join
 from starweave.sources.storage import materialize
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -25,12 +28,12 @@ WHITESPACE = " \t\n\x0b\x0c\r"
 _IDENTITY = ["digest", "sha256", "n_bytes"]
 
 
-def exact_duplicates(docs: DataFrame, radix: int = 4, rounds: int = 3) -> DataFrame:
+def exact_duplicates(docs: DataFrame, radix: int = 4, rounds: int = 2) -> DataFrame:
     """Group the documents whose texts are equal once all ASCII whitespace is deleted.
 
     Of each group, the document with the most code points stays; ties go to the smallest id. Null,
     empty and blank texts form one group. There are `radix ** rounds` runs to begin with, a number
-    that has no effect on the result.
+    that has no effect on the result. A text of any length is hashed whole, where it is read.
 
     Returns `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` (of the compared text).
     """
@@ -49,19 +52,36 @@ def exact_duplicates(docs: DataFrame, radix: int = 4, rounds: int = 3) -> DataFr
 
 def merge_tree(digests: DataFrame, radix: int, rounds: int) -> DataFrame:
     """The run at the root of the tree: for each distinct text, its `best` and its `group_size`."""
-    leaf = F.pmod(F.hash("doc_id"), F.lit(radix**rounds))
-    runs = _merge_into(leaf, digests.withColumn("group_size", F.lit(1)))
-    for level in range(1, rounds + 1):
-        runs = _merge_into(F.col("run") - F.col("run") % radix**level, runs)
-    return runs
-
-
-def _merge_into(receiver: Column, entries: DataFrame) -> DataFrame:
-    # The minimum of a struct makes this a sort aggregate: each task orders the entries it receives
-    # by run and digest, spilling as needed, and folds equal neighbours in one pass.
-    return entries.groupBy(receiver.alias("run"), *_IDENTITY).agg(
-        F.min("best").alias("best"), F.sum("group_size").alias("group_size")
+    leaf = F.pmod(F.hash("doc_id"), F.lit(radix**rounds)).alias("run")
+    entries = digests.groupBy(*_IDENTITY, leaf).agg(
+        F.min("best").alias("best"), F.count("*").alias("group_size")
     )
+    earlier = F.lag("run", default=-1).over(Window.partitionBy(_IDENTITY).orderBy("run"))
+    with ready_to_join(entries.withColumn("earlier_run", earlier), *_IDENTITY) as leaves:
+        runs = {at: leaves.filter(F.col("run") == at) for at in range(radix**rounds)}
+        for distance in (radix**level for level in range(rounds)):
+            partners = (range(at, at + radix * distance, distance) for at in list(runs)[::radix])
+            runs = {
+                own.start: _merge(_texts_in(leaves, own), map(runs.get, own)) for own in partners
+            }
+        return materialize(runs[0])
+
+
+def _texts_in(leaves: DataFrame, numbers: range) -> DataFrame:
+    """Each text of some neighbouring leaves once, in order: where the first of them has it."""
+    is_own = F.col("run").between(numbers.start, numbers.stop - 1)
+    return leaves.filter(is_own & (F.col("earlier_run") < numbers.start)).select(_IDENTITY)
+
+
+def _merge(texts: DataFrame, runs: Iterable[DataFrame]) -> DataFrame:
+    """Walk along all runs at once. Unlike full joins, left joins to `texts` keep the order."""
+    bests, sizes = [], []
+    for at, run in enumerate(runs):
+        own = run.selectExpr(*_IDENTITY, f"best AS best_{at}", f"group_size AS size_{at}")
+        texts = join_large(texts, own, _IDENTITY, "left")
+        bests.append(f"best_{at}")
+        sizes.append(F.coalesce(f"size_{at}", F.lit(0)))
+    return texts.select(*_IDENTITY, F.least(*bests).alias("best"), sum(sizes).alias("group_size"))
 
 
 def _digests(texts: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@ import re
 
 import pytest
 
+from starweave.llm import exact_dedup
 from starweave.llm.exact_dedup import exact_duplicates, merge_tree
 from starweave.sources.tables import literal_table
 from tests.llm.corpus import as_read, by_id, documents, odd_rows, runs_python
 
 
-@pytest.mark.parametrize(("radix", "rounds"), [(4, 3), (2, 5), (3, 0)])
+@pytest.mark.parametrize(("radix", "rounds"), [(4, 2), (2, 3), (3, 0)])
 def test_groups_equal_those_of_a_dictionary(spark, radix, rounds):
     rows = ["a b", "ab", "a\x0b\x0cb", "a\r\nb", "a\u00a0b", "A b", "é  ", "\t\té"]
     rows += ["many copies"] * 300 + odd_rows()
@@ -30,5 +31,17 @@ def test_entries_whose_short_digests_collide_stay_apart(spark):
     schema = """doc_id long, best struct<shortness: int, doc_id: long>, digest long, sha256 binary,
         n_bytes int"""
     root = merge_tree(literal_table(spark, rows, schema), radix=2, rounds=3).collect()
-    entries = sorted((row.run, row.best.doc_id, row.group_size) for row in root)
-    assert entries == [(0, 0, 20), (0, 1, 20)]
+    assert sorted((row.best.doc_id, row.group_size) for row in root) == [(0, 20), (1, 20)]
+
+
+def test_no_round_sorts_or_shuffles_again(spark, monkeypatch):
+    stored, materialize = [], exact_dedup.materialize
+    monkeypatch.setattr(exact_dedup, "materialize", lambda x: stored.append(x) or materialize(x))
+    exact_duplicates(documents(spark, [str(at % 30) for at in range(200)]), radix=2, rounds=2)
+
+    def steps(plan):
+        children = [plan.children().apply(at) for at in range(plan.children().size())]
+        return [plan.nodeName(), *(name for child in children for name in steps(child))]
+
+    names = steps(stored[-1]._jdf.queryExecution().executedPlan().executedPlan().plan())
+    assert names.count("SortMergeJoin") == 6 and not {"Sort", "ShuffleQueryStage"} & set(names)
