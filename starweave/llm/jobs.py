@@ -43,12 +43,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's plainly visible secrets by kind, and list the spans of all of them.
 
     `spans` joins `kind:start:end` by commas, and `base_sha256` is a digest of that list without the
-    `n_encoded` secrets that only decoding brought out.
+    `n_encoded` secrets that only decoding brought out. `unfinished` lists decompression bombs.
     """
     found = scan_secrets(read_corpus_table(spark, data_dir, "documents"))
     plain = F.filter("secrets", lambda secret: F.size(secret["encodings"]) == 0)
     return found.withColumn("plain", plain).select(
-        "doc_id", *_span_summary("secrets", RULES, others="n_encoded")
+        "doc_id", *_span_summary("secrets", RULES, others="n_encoded"), "unfinished"
     )
 
 
@@ -118,9 +118,9 @@ def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines whose template recurs across documents."""
+    """Each document's text without the lines whose template recurs, but for the first of each."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    cleaned = TemplateTree().clean(docs)
+    cleaned = TemplateTree(keep_first=True).clean(docs)
     return cleaned.withColumn("n_dropped", F.size("dropped_lines").cast("long"))
 
 
@@ -141,7 +141,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _span_summary(spans: str, kinds: Iterable[str], others: str) -> list[Column]:
-    """Counts by kind and a digest of the column `plain`; all `spans`, and how many more they are."""
+    """Counts by kind and a digest of the column `plain`; all `spans`, and their surplus."""
 
     def listed(name: str) -> Column:
         texts = F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

@@ -1,21 +1,24 @@
 """Dropping boilerplate lines by a fixed-depth tree of line templates, in Spark SQL alone.
 
 As in the log parser Drain (He et al., 2017), tokens that are plainly variable are masked, and a
-line then descends by its token count and its leading tokens to a leaf. A token's support is how
-often the leaf has it at that place. A line's tokens are ranked by support, and its constants end
-where the support falls off. Since that is a ratio, the values of a field do not turn into constants
-as the corpus grows. Unlike Drain's first-come merging, these counts do not depend on the order of
-the lines, so they can be summed in parallel. A line's template is its constant tokens; templates
-that recur across documents go. What is left of a leaf is then counted again, so that a frequent
-template does not hide a rare one.
-
-Lines travel as two hashes. Tokens are compared only in leaves where a new template could recur,
+line then descends by its token count and its leading tokens to a leaf. If too few lines open like
+it, it takes the wildcard branch instead, which goes by the tokens after those. A token's support is
+how often the leaf has it at that place. A line's tokens are ranked by support, and its constants
+end where the support falls off. Since that is a ratio, the values of a field do not turn into
+constants as the corpus grows. Unlike Drain's first-come merging, these counts do not depend on the
+order of the lines, so they can be summed in parallel. A line's template is its constant tokens;
+templates that recur across documents go. What is left of a leaf is then counted again, so that a
+frequent template does not hide a rare one.
+
+Lines travel as hashes. Tokens are compared only in leaves where a new template could recur,
 and once for each distinct line there.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from starweave.llm.frames import (
     annotate,
     fetch,
     one_row_per_id,
+    split_by_bitmap,
     texts_of,
     union_all,
     unused_name,
@@ -37,9 +41,8 @@ from starweave.sources.storage import materialize
 WILDCARD = "<*>"
 
 # A token with a digit, a mail address or a URL is a variable field wherever it stands.
-_VARIABLE_MARK = "[0-9@]|://"
-_VARIABLE_TOKEN = f"(?<![^ ])[^ ]*?(?:{_VARIABLE_MARK})[^ ]*"
-_ODD_SPACING = r"\s\s+|[\t\x0B\f\r]"
+_VARIABLE_TOKEN = "(?<![^ ])(?:[^ 0-9@:]++|:(?!//))*+[^ ]++"
+_OTHER_SPACES = "\t\x0b\x0c\r"
 
 # The rarest constant of a line has at least this many times the support of any of its fields.
 _FIELD_GAP = 1.5
@@ -48,28 +51,37 @@ _FIELD_GAP = 1.5
 # unless further constants go with it.
 _MANY_VALUES = 10
 
+# Documents are sketched by so many of their word triples, and are copies if they share this part.
+_SKETCH_SIZE, _COPY_OVERLAP = 16, 0.5
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """Finds the lines whose template occurs in at least `min_docs` documents.
 
     Lines end at line feeds, and tokens at whitespace. The tree branches on the first `depth`
-    tokens. A line is generalised only while `min_constant_share` of its tokens stay constant, and
-    otherwise matches just itself. Blank lines, and lines that only one document repeats, stay. With
-    `keep_first`, so does a template's first line, by document id and then by position.
+    tokens. Sentences often open alike, so those prove nothing: a word is taken for a field only if
+    `min_constant_share` of the other tokens stay constant too, and `min_constants` in all. Else a
+    line matches just itself. Blank lines, and lines that only one document repeats, stay.
+
+    With `keep_first`, so does a template's first line, by document id and then by position. With
+    `spare_copies`, a line stays where it recurs only because its whole document does. Near copies
+    then remain near copies, for a later step to choose one of them.
     """
 
     min_docs: int = 5
     depth: int = 3
     min_constant_share: float = 0.5
+    min_constants: int = 5
     keep_first: bool = False
+    spare_copies: bool = False
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """The documents with all their columns, and their `text` without the recurring lines.
 
         One more column, last, lists the numbers of the dropped lines from 0. It is `dropped_lines`,
         with underscores added if that name is taken. A null text, like one that loses every line,
-        becomes empty.
+        becomes empty. Texts of any length and any number of lines are read whole, in linear time.
         """
         dropped, text = unused_name(docs, "dropped_lines"), F.coalesce("text", F.lit(""))
         shortened = F.when(F.isnotnull(dropped), _without_lines(text, F.col(dropped)))
@@ -84,50 +96,86 @@ class TemplateTree:
         texts = texts_of(docs)
         with workspace(docs.sparkSession) as space:
             lines = space.store(self._parse(texts))
-            templates = self._generalise(space, lines, texts)
-            lines = salted_join(lines, templates, ["leaf", "shape"], "left", "doc_id")
-            lines = lines.withColumn("template", F.coalesce("template", "shape")).drop("shape")
+            shapes = lines.groupBy("shape", "leaf", "wildcard_leaf").agg(
+                F.count_distinct("doc_id").alias("n_docs"), F.min(_position()).alias("example")
+            )
+            shapes = space.store(shapes)
+            repeated = shapes.filter(F.col("n_docs") >= self.min_docs).select("shape")
+            known = join_large(self._generalise(space, shapes, texts), repeated, "shape", "full")
+            known = space.store(known.selectExpr("shape", "coalesce(template, shape) AS template"))
+
+            likely, _ = split_by_bitmap(lines.select("doc_id", "line_no", "shape"), known, "shape")
+            lines = space.store(
+                salted_join(likely, known, ["shape"], "inner", "doc_id").drop("shape")
+            )
+            totals = {"n_docs": F.count_distinct("doc_id"), "first": F.min(_position())}
             recurring = with_totals(
-                space.store(lines),
-                ["leaf", "template"],
-                "doc_id",
-                f"n_docs >= {self.min_docs}",
-                n_docs=F.count_distinct("doc_id"),
-                first=F.min(_position()),
+                lines, ["template"], "doc_id", f"n_docs >= {self.min_docs}", **totals
             )
+            if self.spare_copies:
+                recurring = _outside_copies(space, space.store(recurring), texts)
             if self.keep_first:
                 recurring = recurring.filter(_position() != F.col("first"))
             numbers = F.sort_array(F.collect_list("line_no")).alias("line_numbers")
             return materialize(recurring.groupBy("doc_id").agg(numbers))
 
     def _parse(self, texts: DataFrame) -> DataFrame:
-        """Each line that is not blank, with hashes of its `leaf` and of its masked `shape`."""
+        """Each line that is not blank, with hashes of its masked `shape` and of its two leaves.
+
+        A line that is too short to have a field needs no leaf.
+        """
         lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        path = (_count(F.col("line"), " "), F.substring_index("line", " ", self.depth))
-        return self._masked(lines.filter(F.col("line").rlike(r"\S"))).select(
-            "doc_id", "line_no", F.xxhash64(*path).alias("leaf"), F.xxhash64("line").alias("shape")
+        lines = self._masked(lines.filter(F.col("line").rlike(r"\S")))
+        leading, longer = (F.substring_index("line", " ", n * self.depth) for n in (1, 2))
+        following = F.substr(longer, F.length(leading) + 1)
+
+        def leaf(tokens: Column) -> Column:
+            return F.when(F.col("n_tokens") > self.min_constants, F.xxhash64("n_tokens", tokens))
+
+        return lines.withColumn("n_tokens", _count(F.col("line"), " ") + 1).select(
+            *("doc_id", "line_no", F.xxhash64("line").alias("shape")),
+            *(leaf(leading).alias("leaf"), leaf(following).alias("wildcard_leaf")),
         )
 
     def _masked(self, lines: DataFrame) -> DataFrame:
         """Replace each `line` by its tokens, singly spaced, with the variable ones masked."""
         line, masked = F.col("line"), F.col("masked")
-        mask = F.when(line.rlike(_VARIABLE_MARK), F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD))
+        # Most lines need neither rewriting, and plain searches tell so much faster than patterns.
+        is_odd = reduce(or_, map(line.contains, ["  ", *_OTHER_SPACES]))
+        spaced = F.when(is_odd, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+        has_variables = line.rlike("[0-9@]") | line.contains("://")
         constant_share = 1 - _count(masked, WILDCARD) / (_count(masked, " ") + 1)
         chosen = F.when(constant_share >= self.min_constant_share, masked).otherwise(line)
         return (
-            lines.withColumn("line", F.trim(F.regexp_replace(line, _ODD_SPACING, " ")))
-            .withColumn("masked", mask)
+            lines.withColumn("line", F.trim(spaced))
+            .withColumn(
+                "masked", F.when(has_variables, F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD))
+            )
             .withColumn("line", chosen)
             .drop("masked")
         )
 
-    def _generalise(self, space: Workspace, lines: DataFrame, texts: DataFrame) -> DataFrame:
-        """(`leaf`, `shape`, `template`) for the shapes whose constant tokens may recur."""
-        shapes = lines.groupBy("leaf", "shape").agg(
-            F.count_distinct("doc_id").alias("n_docs"), F.min(_position()).alias("example")
-        )
-        shapes = self._in_open_leaves(space.store(shapes))
+    def _routed(self, space: Workspace, shapes: DataFrame) -> DataFrame:
+        """The shapes with the `leaf` in which they end, if a template could recur there."""
 
+        def well_used(rows: DataFrame, condition: str = "true") -> DataFrame:
+            sizes = rows.groupBy("leaf").agg(
+                F.sum("n_docs").alias("support"), F.count("*").alias("n")
+            )
+            return space.store(sizes.filter(f"support >= {self.min_docs} AND {condition}"))
+
+        shapes = shapes.dropna(subset="leaf")
+        likely, rare = split_by_bitmap(shapes, common := well_used(shapes), "leaf")
+        likely = salted_join(likely, common, ["leaf"], "left", "shape")
+        leaf = F.expr("IF(support IS NULL, wildcard_leaf, leaf) AS leaf")
+        shapes = likely.unionByName(rare, allowMissingColumns=True)
+        shapes = space.store(shapes.select(leaf, "shape", "n_docs", "example"))
+        likely, _ = split_by_bitmap(shapes, open_leaves := well_used(shapes, "n > 1"), "leaf")
+        return salted_join(likely, open_leaves.select("leaf"), ["leaf"], "inner", "shape")
+
+    def _generalise(self, space: Workspace, shapes: DataFrame, texts: DataFrame) -> DataFrame:
+        """(`leaf`, `shape`, `template`) for the shapes whose constant tokens may recur."""
+        shapes = self._routed(space, shapes)
         wanted = shapes.groupBy("example.doc_id").agg(
             F.collect_list(F.struct("leaf", "shape", "n_docs", "example.line_no")).alias("shapes")
         )
@@ -147,12 +195,6 @@ class TemplateTree:
             if shapes.isEmpty():
                 return union_all(found)
 
-    def _in_open_leaves(self, shapes: DataFrame) -> DataFrame:
-        """The shapes of the leaves in which several shapes could share a recurring template."""
-        is_open = f"n_shapes > 1 AND support >= {self.min_docs}"
-        totals = {"n_shapes": F.count("*"), "support": F.sum("n_docs")}
-        return with_totals(shapes, ["leaf"], "shape", is_open, **totals).drop(*totals)
-
     def _left_over(self, shapes: DataFrame) -> DataFrame:
         """The shapes without a `template`, in the leaves that gave one and may give another."""
         left = F.isnull("template")
@@ -168,14 +210,16 @@ class TemplateTree:
     def _templates(self, shapes: DataFrame) -> DataFrame:
         """(`leaf`, `shape`, `template`) by one count of the `tokens`, where it has support."""
         enough, support = f"support >= {self.min_docs}", F.sum("n_docs")
-        keys = ["leaf", "shape", "n_docs", "n_tokens"]
-        tokens = shapes.withColumn("n_tokens", F.size("tokens"))
+        keys, share = ["leaf", "shape", "n_docs", "n_needed"], self.min_constant_share
+        beyond_route = self.depth + share * (F.size(F.array_compact("tokens")) - self.depth)
+        n_needed = F.greatest(F.lit(self.min_constants), share * F.size("tokens"), beyond_route)
+        tokens = shapes.withColumn("n_needed", F.ceil(n_needed))
         tokens = tokens.select(*keys, F.explode("tokens").alias("token")).dropna(subset="token")
         # A token that is too rare on its own cannot be part of a recurring template.
         tokens = with_totals(tokens, ["leaf", "token"], "shape", enough, support=support)
         ranked = F.sort_array(F.collect_list(F.struct("support", "token")), asc=False)
-        n_constants = _n_constants(F.col("ranked"), self.min_constant_share * F.col("n_tokens"))
-        template = F.xxhash64(F.slice("ranked.token", 1, "n_constants")).alias("template")
+        n_constants = _n_constants(F.col("ranked"), F.col("n_needed"))
+        template = F.xxhash64("leaf", F.slice("ranked.token", 1, "n_constants")).alias("template")
         proposed = (
             tokens.groupBy(*keys)
             .agg(ranked.alias("ranked"))
@@ -187,6 +231,29 @@ class TemplateTree:
         return proposed.select("leaf", "shape", "template")
 
 
+def _outside_copies(space: Workspace, recurring: DataFrame, texts: DataFrame) -> DataFrame:
+    """The recurring lines whose document is unlike most others that have their template.
+
+    Counting a template's documents by each hash of their sketches gives every document its mean
+    overlap with the others, without comparing any two.
+    """
+    holders = recurring.groupBy("doc_id").agg(F.collect_set("template").alias("templates"))
+    triples = "transform(words, (word, at) -> hash(word, get(words, at + 1), get(words, at + 2)))"
+    sketch = F.slice(F.sort_array(F.array_distinct(F.expr(triples))), 1, _SKETCH_SIZE)
+    holders = fetch(space.store(holders), texts).withColumn(
+        "words", F.split(F.lower("text"), r"\s+")
+    )
+    holders = space.store(holders.select("doc_id", "templates", sketch.alias("sketch")))
+    hashes = holders.selectExpr("doc_id", "sketch", "explode(templates) AS template")
+    hashes = hashes.selectExpr(
+        "doc_id", "template", "size(sketch) AS size", "explode(sketch) AS hash"
+    )
+    hashes = with_totals(hashes, ["template", "hash"], "doc_id", "n > 1", n=F.count("*"))
+    overlaps = hashes.groupBy("doc_id", "template").agg(F.expr("sum(n - 1) / max(size) AS overlap"))
+    is_unlike = F.coalesce("overlap", F.lit(0)) < _COPY_OVERLAP * (F.col("n_docs") - 1)
+    return join_large(recurring, overlaps, ["doc_id", "template"], "left").filter(is_unlike)
+
+
 def _n_constants(ranked: Column, at_least: Column) -> Column:
     """How many `ranked` tokens precede the first gap in support that leaves `at_least`, or null."""
 

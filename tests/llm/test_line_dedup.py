@@ -11,12 +11,16 @@ from tests.llm.corpus import as_read, by_id, documents, odd_rows, prose, runs_py
 def constants_of(tokens, support, tree):
     """The places and tokens that stay constant in a line, or None if too few do."""
     fields = [field for field in enumerate(tokens) if field[1] != "<*>"]
+    share = tree.min_constant_share
+    needed = max(
+        tree.min_constants, share * len(tokens), tree.depth + share * (len(fields) - tree.depth)
+    )
     fields = [field for field in fields if support[field] >= tree.min_docs]
     fields.sort(key=support.get, reverse=True)
     counts = [0, *map(support.get, fields), 0]
     for n in range(1, len(fields) + 1):
         is_gap = counts[n] >= 1.5 * counts[n + 1] and 10 * counts[n] >= counts[n - 1]
-        if is_gap and n >= tree.min_constant_share * len(tokens):
+        if is_gap and n >= needed:
             return frozenset(fields[:n])
     return None
 
@@ -41,13 +45,21 @@ def brute_force(rows, tree):
                 enough = 1 - masked.count("<*>") / len(tokens) >= tree.min_constant_share
                 lines[doc_id, number] = tuple(masked if enough else tokens)
 
+    shapes = [tokens for _, tokens in {(doc_id, tokens) for (doc_id, _), tokens in lines.items()}]
+    openings = Counter((len(tokens), tokens[: tree.depth]) for tokens in shapes)
+
+    def leaf_of(tokens):
+        if openings[leaf := (len(tokens), tokens[: tree.depth])] >= tree.min_docs:
+            return leaf
+        return len(tokens), "<*>", tokens[tree.depth : 2 * tree.depth]
+
     leaves = defaultdict(list)
-    for _, tokens in {(doc_id, tokens) for (doc_id, _), tokens in lines.items()}:
-        leaves[len(tokens), tokens[: tree.depth]].append(tokens)
+    for tokens in shapes:
+        leaves[leaf_of(tokens)].append(tokens)
     templates = {leaf: leaf_templates(shapes, tree) for leaf, shapes in leaves.items()}
     members = defaultdict(list)
     for position, tokens in lines.items():
-        leaf = (len(tokens), tokens[: tree.depth])
+        leaf = leaf_of(tokens)
         members[leaf, templates[leaf].get(tokens, tokens)].append(position)
 
     dropped = defaultdict(list)
@@ -87,6 +99,23 @@ def test_a_template_with_two_fields_goes_at_any_size(spark, n_docs):
     assert TemplateTree().clean(documents(spark, rows)).filter("text = ''").count() == n_docs
 
 
+@pytest.mark.parametrize("n_docs", [500, 20_000])
+def test_sentences_that_only_open_alike_stay_and_a_leading_field_is_generalised(spark, n_docs):
+    own = filled("I do not {} {} {}", n_docs) + filled("I do not like {}", 20)
+    signatures = filled("{} wrote this post in the general forum", 8)
+    cleaned = TemplateTree().clean(documents(spark, own + signatures))
+    assert sorted(row.text for row in cleaned.select("text").collect()) == [""] * 8 + sorted(own)
+
+
+def test_copies_can_be_spared_and_still_lose_their_boilerplate(spark):
+    body, footer = [prose(at, 20) for at in range(12)], prose("footer", 7)
+    copies = [[*body[:at], f"{body[at]} edited", *body[at + 1 :]] for at in range(8)]
+    bodies = [*map("\n".join, copies), *(prose(-at, 30) for at in range(20, 50)), *["so short"] * 6]
+    rows = [f"{text}\n{footer}" for text in bodies[:-6]] + bodies[-6:]
+    result = by_id(TemplateTree(spare_copies=True).clean(documents(spark, rows)))
+    assert [result[at].text for at in range(len(rows))] == bodies
+
+
 def test_a_large_leaf_loses_its_rare_template_too_and_keeps_its_prose(spark):
     frequent = filled("This was posted by {} in the forum {}", 20_000)
     rare = filled("This was posted by {} as reply to {}", 6)
@@ -105,7 +134,10 @@ def test_a_text_of_very_many_lines_is_rebuilt_under_a_filter(spark):
 
 @pytest.mark.parametrize(
     "tree",
-    [TemplateTree(), TemplateTree(min_docs=2, depth=1, min_constant_share=0.7, keep_first=True)],
+    [
+        TemplateTree(),
+        TemplateTree(min_docs=2, depth=1, min_constant_share=0.7, min_constants=2, keep_first=True),
+    ],
 )
 def test_dropped_lines_equal_brute_force(spark, tree):
     draw, vocabulary = random.Random(0), ["a", "b", "7", "x9", *words("rare", 40)]
