@@ -3,12 +3,11 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given. As in the operators of `starweave.llm`, rows
 without an id are left out, rows that share an id are one document, and a null text is empty.
+Very long texts are read whole by every stage, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,10 @@ from starweave.llm.jobs import judge_quality
 from starweave.llm.line_dedup import TemplateTree
 from starweave.llm.near_dedup import ChosenPathJoin
 from starweave.llm.tables import read_corpus_table, read_piece_model
-from starweave.sources.storage import exists, fresh_folder, materialize, rename
+from starweave.sources.releases import Release, fingerprint, run_stage
+from starweave.sources.storage import fresh_folder, materialize
+
+_INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,9 +33,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop boilerplate lines, and the documents that had nothing else; `n_chars` follows.
 
-    Each template keeps its first line, so that a text with many copies does not vanish altogether.
+    Lines that recur only among copies of one document stay. Else the copies would be cut down to
+    their differences, and the next stage could no longer tell that they are copies.
     """
-    cleaned = TemplateTree(keep_first=True).clean(docs)
+    cleaned = TemplateTree(spare_copies=True).clean(docs)
     untouched = F.size(cleaned.columns[-1]) == 0
     kept = cleaned.filter(untouched | F.col("text").rlike(r"\S")).drop(cleaned.columns[-1])
     if "n_chars" in docs.columns:
@@ -47,9 +50,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of `benchmark`."""
-    items = read_corpus_table(spark, data_dir, "benchmark")
-    return _drop(docs, ContainmentSearch().matches(docs, items))
+    """Drop the documents that contain an item of `benchmark`.
+
+    An item with fewer words than a shingle, such as the answer "Yes", is no sign of a leak.
+    """
+    search, items = ContainmentSearch(), read_corpus_table(spark, data_dir, "benchmark")
+    items = items.filter(F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+")) >= search.shingle_words)
+    return _drop(docs, search.matches(docs, items))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,16 +76,19 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, writing each one's result as Parquet below `out_dir`.
 
-    Run again with the same `out_dir`, it goes on after the last stage that was completed.
+    Run again with the same `out_dir` on the same tables, it goes on after the last stage that was
+    completed. If a table has changed, all stages write a new release.
     """
+    docs, *others = (read_corpus_table(spark, data_dir, name) for name in _INPUT_TABLES)
     folder = out_dir or fresh_folder(spark, "corpus")
-    docs = read_corpus_table(spark, data_dir, "documents")
+    inputs = fingerprint(docs, *others) if out_dir else folder
+
+    def build(release: Release) -> None:
+        release.save("documents", stage(spark, docs, data_dir))
+
     for name, stage in STAGES:
-        if not exists(spark, f"{folder}/{name}"):
-            draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
-            stage(spark, docs, data_dir).write.parquet(draft)
-            rename(spark, draft, f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        release = run_stage(spark, f"{folder}/{name}", inputs, build)
+        docs, inputs = release.load("documents"), release.folder
     return docs
 
 
