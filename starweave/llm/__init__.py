@@ -6,6 +6,7 @@ But for the manifest, which describes a table as it is, they all read their inpu
 - A null text is an empty text.
 - A row without an id is no document, and is left out.
 - Rows that share an id are one document. If their texts differ, the greatest one counts.
+- A very long text is read whole, by one task; nothing is cut off or sampled.
 - Other columns, whatever their names, have no effect.
 - An empty table gives an empty result.
 """

@@ -54,8 +54,9 @@ class ConversationRepair:
     """The `costs` of the edits, and the most turns in a segment, which has no effect on the result.
 
     A turn's first fault counts. It is blank if it has only whitespace, a duplicate if its role and
-    text came earlier in the conversation, and truncated if it does not end in `.`, `!` or `?`. Blank
-    and duplicate turns are deleted. Roles count by their first letter, and inserted turns are empty.
+    text came earlier in the conversation, and truncated if it does not end in `.`, `!` or `?`.
+    Blank and duplicate turns are deleted. Roles count by their first letter, and inserted turns are
+    empty.
     """
 
     costs: Costs = Costs()
@@ -69,8 +70,8 @@ class ConversationRepair:
         """Repair rows of (`conv_id`, `turn`, `role`, `text`); other columns have no effect.
 
         Rows go by `turn`, nulls first, and then by role and text. A row without a `conv_id` is left
-        out, a null role or text is empty, and a repeated row is a duplicate. Texts and conversations
-        of any length are read whole. An empty table gives empty results.
+        out, a null role or text is empty, and a repeated row is a duplicate. Texts and
+        conversations of any length are read whole. An empty table gives empty results.
         """
         with workspace(turns.sparkSession) as space:
             rows = space.store(_in_order(turns))
@@ -80,12 +81,15 @@ class ConversationRepair:
     def _segments(self, rows: DataFrame) -> DataFrame:
         """Each segment's `first_row`, its `signature`, and its share of the report's counts."""
         firsts = rows.groupBy("conv_id", "digest").agg(F.min("row").alias("row"))
-        marked = join_large(rows, firsts.select("row", F.lit(True).alias("is_first")), "row", "left")
+        marked = join_large(
+            rows, firsts.select("row", F.lit(True).alias("is_first")), "row", "left"
+        )
         is_blank, is_repeat, initial = F.col("is_blank"), F.isnull("is_first"), F.col("initial")
         symbol = F.when(is_blank | is_repeat, MUST_GO).when(F.col("is_cut"), F.upper(initial))
         member = F.struct("row", "turn", "initial", symbol.otherwise(initial).alias("symbol"))
         segments = marked.groupBy("conv_id", F.expr(f"row DIV {self.segment_turns}")).agg(
-            F.sort_array(F.collect_list(member)).alias("members"), F.count_if(is_blank).alias("blank")
+            F.sort_array(F.collect_list(member)).alias("members"),
+            F.count_if(is_blank).alias("blank"),
         )
         segments = segments.selectExpr(
             "conv_id",
@@ -165,7 +169,10 @@ def _in_order(turns: DataFrame) -> DataFrame:
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     rows = turns.filter("conv_id IS NOT NULL").select(
-        F.col("conv_id").cast("long"), F.col("turn").cast("long"), role.name("role"), text.name("text")
+        F.col("conv_id").cast("long"),
+        F.col("turn").cast("long"),
+        role.name("role"),
+        text.name("text"),
     )
     # The last key spreads very many copies of one row over several ranges.
     rows = rows.withColumn("copy", F.spark_partition_id()).orderBy(*rows.columns, "copy")
@@ -208,7 +215,9 @@ def _repaired(plans: DataFrame, rows: DataFrame) -> DataFrame:
                 yield conv_id, turn, first_row + place, edit, role
 
     steps = map_rows(
-        plans.select("conv_id", "first_row", "first_turn", "signature", "route.entry", "route.audit"),
+        plans.select(
+            "conv_id", "first_row", "first_turn", "signature", "route.entry", "route.audit"
+        ),
         edits,
         "conv_id long, turn long, row long, edit string, new_role string",
     )

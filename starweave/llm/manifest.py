@@ -69,9 +69,13 @@ class MerkleManifest:
         """
         sound = manifest.filter(folded_root("leaf", "witness") == root)
         places = sound.select(self.key, "leaf", F.sha2(F.array_join("witness", ""), 256)).distinct()
-        present = rows.select(self.key, leaf_digest(*self.fields).alias("leaf"), F.lit(1).alias("n"))
+        present = rows.select(
+            self.key, leaf_digest(*self.fields).alias("leaf"), F.lit(1).alias("n")
+        )
         both = present.union(places.select(self.key, "leaf", F.lit(-1)))
-        return both.groupBy(self.key, "leaf").agg(F.sum("n").alias("surplus")).filter("surplus != 0")
+        return both.groupBy(self.key, "leaf").agg(F.sum("n").alias("surplus")).filter(
+            "surplus != 0"
+        )
 
     def _join_subroots(self, subroots: DataFrame) -> DataFrame:
         """Give the root of each group's tree its witness in the tree of all groups."""

@@ -68,7 +68,9 @@ def _context_labelers(kind: str) -> dict[str, Labeler]:
     cues = frozenset(lexicon.CUES[kind].lower().split())
 
     def is_announced(mention: Mention) -> bool | None:
-        votes = (_either(w in cues, w in lexicon.IMPERSONAL_CUES) for w in mention.words_before[::-1])
+        votes = (
+            _either(w in cues, w in lexicon.IMPERSONAL_CUES) for w in mention.words_before[::-1]
+        )
         return next((vote for vote in votes if vote is not None), None)
 
     def stands_alone(mention: Mention) -> bool:
@@ -139,7 +141,9 @@ def _has_iban_length(mention: Mention) -> bool | None:
 _VARIED = {"pattern: varied digits": Labeler(_has_varied_digits, 0.999, 0.2)}
 _OWN_LABELERS = {
     "email": {
-        "pattern: mailbox form": Labeler(_matches(r"(?!.*\.\.)\w[\w.%+-]{0,63}[@ \[(].+"), 0.97, 0.4),
+        "pattern: mailbox form": Labeler(
+            _matches(r"(?!.*\.\.)\w[\w.%+-]{0,63}[@ \[(].+"), 0.97, 0.4
+        ),
         "gazetteer: top-level domain": Labeler(_has_known_ending, 0.99, 0.85),
         "gazetteer: personal mailbox": Labeler(_is_personal_mailbox, 0.99, 0.4),
     },

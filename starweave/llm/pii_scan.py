@@ -41,8 +41,9 @@ _HIDDEN_VOTES_WEIGHT = 0.5
 _PENALTY = 2.0
 _TRAINING_STEPS = 200
 
-_CANDIDATE = "kind string, start long, end long, is_plain boolean, ballot string, features array<int>"
-_FINDING = "kind string, start long, end long, is_plain boolean, probability double"
+_SPAN = "kind string, start long, end long, is_plain boolean"
+_CANDIDATE = f"{_SPAN}, ballot string, features array<int>"
+_FINDING = f"{_SPAN}, probability double"
 
 
 class Candidate(NamedTuple):
@@ -92,7 +93,7 @@ class PiiModel:
         return map_rows(candidates, work, f"doc_id long, findings array<struct<{_FINDING}>>")
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """Each `text` with tags such as `[EMAIL]` for its findings; overlapping ones share a tag."""
+        """Each `text` with tags such as `[EMAIL]` for its findings; overlapping ones share one."""
 
         def work(rows: Iterator[tuple]) -> Iterator[tuple]:
             for doc_id, text in rows:
@@ -204,7 +205,9 @@ def _fit_label_model(kind: str, ballots: Mapping[str, int]) -> LabelModel:
     return guess.fitted_to(ballots, anchors=np.flatnonzero(is_anchor))
 
 
-def _train_classifier(examples: Sequence[Candidate], models: Mapping[str, LabelModel]) -> np.ndarray:
+def _train_classifier(
+    examples: Sequence[Candidate], models: Mapping[str, LabelModel]
+) -> np.ndarray:
     """Lower the cross-entropy with the soft labels, by accelerated descent from the label models.
 
     The penalty pulls towards that start, so a vote that the sample lacks keeps its worth.

@@ -25,4 +25,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_piece_model(path: str | None = None) -> bytes:
     """A SentencePiece model file; without a path, the default one in the folder `TOKENIZER_DIR`."""
+    if not (path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError("give the path of a SentencePiece model, or set TOKENIZER_DIR")
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL)).read_bytes()

@@ -56,7 +56,9 @@ def brute_force(rows):
             if edit != "D":
                 initial = next(initials)
                 turns.append((role if edit == "K" else ROLES[initial], text, edit, turn))
-        results[conv_id] = (conv_id, gaps, *map(faults.count, range(3)), illegal, cost, audit), turns
+        results[conv_id] = (
+            conv_id, gaps, *map(faults.count, range(3)), illegal, cost, audit
+        ), turns
     return results
 
 
@@ -104,10 +106,14 @@ def test_report_and_repaired_turns_equal_brute_force(spark, configure):
     configure({"spark.starweave.rowsPerSalt": 2})
     rows = [*odd_turns(), (None, 0, "user", "Nobody's.")]
     turns = with_clashes(literal_table(spark, rows, SCHEMAS["conversations"]))
-    (report, repaired), expected = ConversationRepair(segment_turns=7).repair(turns), brute_force(rows)
+    (
+        report, repaired
+    ), expected = ConversationRepair(segment_turns=7).repair(turns), brute_force(rows)
     assert by_id(report) == {conv_id: own for conv_id, (own, _) in expected.items()}
     assert sorted(repaired.collect()) == [
-        (conv_id, at, *turn) for conv_id, (_, own) in expected.items() for at, turn in enumerate(own)
+        (conv_id, at, *turn)
+        for conv_id, (_, own) in expected.items()
+        for at, turn in enumerate(own)
     ]
     digests = {conv_id: transcript_digest(own) for conv_id, (_, own) in expected.items() if own}
     assert dict(transcript_digests(repaired).collect()) == digests

@@ -15,7 +15,7 @@ from starweave.sources.tables import literal_table
 from tests.llm import test_substring_dedup
 from tests.llm.corpus import as_read, by_id, documents, odd_rows, prose
 from tests.llm.test_quality import junk
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, published
 
 JOBS = [
     jobs.near_duplicate_groups,
@@ -69,9 +69,11 @@ def test_the_secret_report_lists_what_plain_patterns_find(spark, sample_dir, sam
         found.sort(key=lambda secret: secret[1][0])
         spans = ",".join(f"{kind}:{start}:{end}" for kind, (start, end) in found)
         counts = (sum(own == kind for own, _ in found) for kind in patterns)
-        expected[doc_id] = (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
+        expected[doc_id] = (
+            doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans, 0, []
+        )
     assert by_id(jobs.secret_report(spark, sample_dir)) == expected
-    assert any(row[-2] for row in expected.values())
+    assert any(row[-3] for row in expected.values())
 
 
 def test_the_substring_report_equals_brute_force(spark, sample_dir, sample_texts):
@@ -101,24 +103,33 @@ def test_each_stage_of_the_pipeline_takes_effect_and_a_rerun_resumes(spark, tmp_
     texts |= {at: f"{texts[at]}\n{footer}" for at in (1, 2, 3, 5, 6, 7)}
     texts |= {200: footer, 201: texts[9], 202: f"{texts[10]} more", 203: f"{prose(203, 90)} {item}"}
     texts |= dict.fromkeys(range(300, 330), texts[11])
-    expected[1] = texts[1]
+    lines = [prose(f"line {at}", 20) for at in range(12)]
+    texts |= {400 + at: "\n".join(lines).replace(lines[at], f"{lines[at]} ka") for at in range(8)}
+    expected[400] = texts[400]
     rows = [(at, text, "en", "made up", len(text)) for at, text in texts.items()]
-    data_dir = write_folder(spark, tmp_path, documents=rows, labels=labels, benchmark=[(0, item)])
+    items = [(0, item), (1, texts[13].split()[0])]
+    data_dir = write_folder(spark, tmp_path, documents=rows, labels=labels, benchmark=items)
 
     encoded = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
     assert dict(sentence_pieces.decode(encoded, read_piece_model()).collect()) == expected
     staying, gone = set(texts), []
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        kept = pd.read_parquet(f"{tmp_path}/out/{name}")
+        kept = pd.read_parquet(published(spark, f"{tmp_path}/out/{name}", "documents"))
         assert list(kept) == ["doc_id", "text", "lang", "source", "n_chars"]
         assert (kept.n_chars == kept.text.map(len)).all()
         gone.append(staying - set(kept.doc_id))
         staying = set(kept.doc_id)
-    assert gone == [set(range(0, 120, 4)), {200, *range(300, 330)}, {201, 202}, {203}]
+    copies = {201, 202, *range(300, 330), *range(401, 408)}
+    assert gone == [set(range(0, 120, 4)), {200}, copies, {203}]
 
     not_callable = [(name, None) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", not_callable)
     assert corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").count() == len(expected)
+    changed_dir = write_folder(
+        spark, tmp_path / "new", documents=rows[1:], labels=labels, benchmark=items
+    )
+    with pytest.raises(TypeError, match="not callable"):
+        corpus_pipeline.run(spark, changed_dir, f"{tmp_path}/out")
 
 
 def test_each_stage_copes_with_odd_rows(spark, tmp_path):
@@ -130,3 +141,16 @@ def test_each_stage_copes_with_odd_rows(spark, tmp_path):
         assert by_id(result).keys() == as_read(odd_rows()).keys()
 
     concurrently(spark, check, [stage for _, stage in corpus_pipeline.STAGES])
+
+
+def test_the_filtering_stages_judge_odd_rows_by_real_labels_and_items(spark, tmp_path):
+    rows = [(at, (prose if at % 4 else junk)(at, 150)) for at in range(120)] + odd_rows()
+    labels = [(at, int(at % 4 > 0), 0) for at in range(120)] + [(1000, None, None), (None, 1, 0)]
+    items = [(0, prose("long", 30)), (0, prose("long", 30)), (1, None), (2, ""), (None, "x")]
+    folder, docs = write_folder(
+        spark, tmp_path, labels=labels, benchmark=items
+    ), documents(spark, rows)
+    good = by_id(corpus_pipeline.drop_low_quality(spark, docs, folder))
+    assert good.keys() - range(120) == {1005, 2**40}
+    clean = by_id(corpus_pipeline.drop_contaminated(spark, docs, folder))
+    assert as_read(rows).keys() - clean.keys() == {1005}

@@ -96,7 +96,9 @@ def test_plain_spans_equal_those_of_their_patterns():
     assert min(kinds[kind] for kind in PLAIN_KINDS) > 20
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "0", "1 ", "1.", "+1", "a@", "@a.", "Ab ", "a:", "(at)"])
+@pytest.mark.parametrize(
+    "unit", ["a", "7", "0", "1 ", "1.", "+1", "a@", "@a.", "Ab ", "a:", "(at)"]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     candidates_in(unit * 100_000 + ".1.1.1")
@@ -107,7 +109,9 @@ def test_reliabilities_are_recovered_from_votes_alone():
     draw = np.random.default_rng(0)
     sensitivity, specificity = np.array([0.95, 0.6, 0.85, 0.5]), np.array([0.7, 0.97, 0.9, 0.5])
     truth = draw.random((60_000, 1)) < 0.35
-    votes = np.where(draw.random((60_000, 4)) < np.where(truth, sensitivity, 1 - specificity), "+", "-")
+    votes = np.where(
+        draw.random((60_000, 4)) < np.where(truth, sensitivity, 1 - specificity), "+", "-"
+    )
     ballots = list(map("".join, np.where(draw.random(votes.shape) < 0.2, ".", votes)))
     fitted = LabelModel(0.5, np.full(4, 0.8), np.full(4, 0.8)).fitted_to(Counter(ballots))
     np.testing.assert_allclose(fitted.sensitivity, sensitivity, atol=0.05)
