@@ -1,15 +1,14 @@
 """Finding licence notices with a trained paragraph classifier, without Python on the executors.
 
-A paragraph's features are the words that occur in some licence template, and the pairs in which
-those follow each other. A multinomial logistic regression tells the licence families from each
-other and from `unknown`. It learns from damaged copies of the templates and from ordinary
-paragraphs of the corpus; held-out examples then set its temperature and the bias of `unknown`.
+Texts are cut into paragraphs, whose hard line wraps are undone. A paragraph's features are its
+words and pairs of words. A word that the model has never seen counts in the pairs with its
+neighbours, which is how an unfamiliar licence name shows. A multinomial logistic regression tells
+the licence families from each other and from `unknown`. It learns from the templates in varying
+surroundings, from denials and foreign licences, and from ordinary paragraphs of the corpus.
+Held-out examples then set its temperature and the bias of `unknown`.
 
 Every paragraph is scored by joining its features to the weights. A predicted family counts only if
-the paragraph also holds most word pairs of one of that family's templates.
-
-A hard-wrapped notice spans several paragraphs when those are lines. So runs of adjacent paragraphs
-that hold most word pairs of a template are classified too, and count if the families agree.
+the paragraph also holds most word pairs of one of that family's templates, which is a second join.
 """
 
 from __future__ import annotations
@@ -17,15 +16,21 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain, product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.frames import constant_rows, fetch, texts_of
-from starweave.llm.licence_templates import LOOKALIKES, NOTICES
+from starweave.llm.frames import constant_rows, fetch, split_by_bitmap, texts_of
+from starweave.llm.licence_templates import (
+    LOOKALIKES,
+    NEAR_MISSES,
+    NOTICES,
+    PROPRIETARY,
+    UNHEARD_OF,
+)
 from starweave.operators.joins import join_large
 from starweave.sources.storage import materialize
 
@@ -34,15 +39,28 @@ UNKNOWN = "unknown"
 # The model, which is broadcast, has at most this many features.
 MAX_FEATURES = 20_000
 
+# Weights are whole multiples of this, so their sums are exact in any order.
+WEIGHT_UNIT = 0.001
+
+# A paragraph ends with a line that closes a sentence, and at lines without a letter or digit.
+_WORDLESS = r"[^\p{L}\p{N}\n]*+\n"
+_AFTER_SENTENCE = r"""(?<=[.!?]["') \t\r]{0,4}\n)(?<!\sv\.\r?\n)"""
+PARAGRAPH_BREAK = rf"\n(?:{_AFTER_SENTENCE}|{_WORDLESS})(?:{_WORDLESS})*+"
+
+# A longer paragraph is classified in overlapping passages, so that it cannot drown a notice.
+PASSAGE_WORDS, PASSAGE_STRIDE = 120, 80
+
 _WORD_BREAK = "[^a-z0-9à-ɏ]+"
-_COPIES_PER_TEMPLATE = 40
-_DROPPED_WORD_PERCENT = 10
-_TRAINING_PARTITIONS = 4
+_PLACE = ["doc_id", "paragraph_no", "passage_no"]
+
+_COPIES_PER_TEXT = 12
+_DROPPED_WORD_PERCENT, _MIN_WORDS_TO_DAMAGE = 8, 16
+_TRAINING_PARTITIONS = 2
 
 # Corpus paragraphs with one of these are not trusted to be examples of `unknown`.
 _LEGAL_WORDS = "(?i)licen[cs]|rights|public domain|permi(ssion|tted)|prohibited|cc0"
 
-_TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
+_TEMPERATURES = (0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_BIASES = (-3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 3.0)
 
 
@@ -60,42 +78,34 @@ class LicenceModel:
     unknown_bias: float = 0.0
 
     def scan(
-        self, docs: DataFrame, min_similarity: float = 0.7, paragraph_break: str = "\n"
+        self, docs: DataFrame, min_similarity: float = 0.7, paragraph_break: str = PARAGRAPH_BREAK
     ) -> DataFrame:
         """Per document: its confirmed `notices` in order, their sorted `families`, and a `licence`.
 
         A notice has a `paragraph_no` from 0, a `family`, its calibrated `probability` and the
-        `similarity` to the closest template. `licence` is the family of the first notice. It is
-        `unknown` if there is none, as for a null or empty text. `paragraph_break` is a pattern.
-        A notice may run on over paragraphs that have words; it is listed once, at its start.
+        `similarity` to the closest template. `licence` is the family whose notices match the most
+        word pairs of its templates, or on a tie the one stated first. Any open licence outranks
+        `proprietary`. Without a notice it is `unknown`, as for a null or empty text. Texts of any
+        length and any number of lines are read whole, in linear time.
         """
-        texts = texts_of(docs).withColumn("text", F.split("text", paragraph_break))
-        numbered = F.posexplode_outer("text").alias("paragraph_no", "text")
-        predicted = self.classify(texts.select("doc_id", numbered))
-        predicted = predicted.filter(F.col("family") != UNKNOWN)
-        notice = F.struct("paragraph_no", "family", "probability")
-        predicted = predicted.groupBy("doc_id").agg(F.collect_list(notice).alias("notices"))
-
-        with_text = F.transform(
-            "notices", lambda one: one.withField("text", F.get("text", one["paragraph_no"]))
-        )
-        candidates = fetch(materialize(predicted), texts).select("doc_id", F.inline(with_text))
-        wrapped = self._wrapped_notices(texts, min_similarity)
-        unbroken = (
-            self._with_similarity(candidates)
-            .filter(F.col("similarity") >= min_similarity)
-            .withColumn("last_no", F.col("paragraph_no"))
-            .select(*wrapped.columns)
+        texts = texts_of(docs)
+        predicted = self.classify(_passages(texts, paragraph_break))
+        predicted = materialize(predicted.filter(F.col("family") != UNKNOWN))
+        confirmed = self._confirmed(_with_texts(predicted, texts, paragraph_break), min_similarity)
+
+        notice = F.struct("paragraph_no", "family", "probability", "similarity")
+        rank = (F.col("family") == PROPRIETARY, -F.sum("n_shared"), F.min("paragraph_no"), "family")
+        stated = confirmed.groupBy("doc_id", "family").agg(
+            F.collect_list(notice).alias("notices"), F.struct(*rank).alias("rank")
         )
-        confirmed = (
-            _listed_once(unbroken.unionByName(wrapped), _most_words(self.templates))
-            .groupBy("doc_id")
-            .agg(F.collect_list(notice.withField("similarity", F.col("similarity"))).alias("found"))
+        found = stated.groupBy("doc_id").agg(
+            F.min("rank")["family"].alias("licence"),
+            F.flatten(F.collect_list("notices")).alias("notices"),
         )
-        notices = F.sort_array(F.coalesce("found", F.array()))
-        return join_large(texts.select("doc_id"), confirmed, "doc_id", "left").select(
+        notices = F.sort_array(F.coalesce("notices", F.array()))
+        return join_large(texts.select("doc_id"), found, "doc_id", "left").select(
             "doc_id",
-            F.coalesce(F.get(notices, 0)["family"], F.lit(UNKNOWN)).alias("licence"),
+            F.coalesce("licence", F.lit(UNKNOWN)).alias("licence"),
             F.sort_array(F.array_distinct(notices["family"])).alias("families"),
             notices.alias("notices"),
         )
@@ -126,8 +136,8 @@ class LicenceModel:
 
     def _logits(self, rows: DataFrame) -> DataFrame:
         """Replace the column `grams` by `logits`; the other columns identify a row."""
-        keys = [name for name in rows.columns if name != "grams"]
-        sums = [F.sum(F.col("weights")[at]) + bias for at, bias in enumerate(self.intercepts)]
+        keys, weights = [name for name in rows.columns if name != "grams"], F.col("weights")
+        sums = (F.sum(weights[at]) * WEIGHT_UNIT + bias for at, bias in enumerate(self.intercepts))
         return (
             rows.select(*keys, F.explode_outer("grams").alias("gram"))
             .join(F.broadcast(self.weights), "gram")
@@ -135,171 +145,116 @@ class LicenceModel:
             .agg(F.array(*sums).alias("logits"))
         )
 
-    def _wrapped_notices(self, texts: DataFrame, min_similarity: float) -> DataFrame:
-        """The confirmed notices that run from `paragraph_no` to a later `last_no`."""
-        templates = _template_table(texts.sparkSession, self.templates)
-        templates = templates.withColumn("words", _words(_any_number("text")))
-        templates = templates.select("family", _pairs(F.col("words")).alias("template"))
-        known = ", ".join(f"'{pair}'" for row in templates.collect() for pair in row.template)
-
-        def with_pairs(rows: DataFrame, name: str, text: Column) -> DataFrame:
-            following = F.slice("words", 2, F.size("words"))
-            pairs = F.zip_with("words", following, lambda one, two: F.concat_ws(" ", one, two))
-            rows = rows.withColumn("words", _split(_any_number(text))).withColumn(name, pairs)
-            return rows.withColumn(name, F.expr(f"filter({name}, pair -> pair IN ({known}))"))
-
-        def share(pairs: str) -> Column:
-            return F.size(F.array_intersect("template", pairs)) / F.size("template")
-
-        # No run holds more of a template than its whole document does.
-        holds_template = share("pairs") >= min_similarity
-        likely = with_pairs(texts, "pairs", F.array_join("text", " "))
-        likely = likely.join(F.broadcast(templates), holds_template, "left_semi")
-
-        runs = _runs(likely, _most_words(self.templates))
-        runs = runs.withColumn("text", F.concat_ws(" ", "first", "inner", "last"))
-        runs = with_pairs(runs, "pairs", F.col("text")).join(F.broadcast(templates), holds_template)
-        runs = with_pairs(runs, "without_first", F.concat_ws(" ", "inner", "last"))
-        runs = with_pairs(runs, "without_last", F.concat_ws(" ", "first", "inner"))
-        needs_both_ends = share("pairs") > F.greatest(share("without_first"), share("without_last"))
-        runs = (
-            runs.filter(needs_both_ends)
-            .groupBy("doc_id", "paragraph_no", "last_no", "text", F.col("family").alias("held"))
-            .agg(F.max(share("pairs")).alias("similarity"))
-        )
-        return self.classify(materialize(runs)).filter("family = held").drop("held")
-
-    def _with_similarity(self, candidates: DataFrame) -> DataFrame:
-        """The greatest share of the word pairs of a template of its `family` that a `text` has.
-
-        All numbers count as equal here, since a family spans the versions of a licence.
-        """
-        words = _words(_any_number("text"))
-        templates = _template_table(candidates.sparkSession, self.templates)
-        templates = templates.withColumn("words", words).groupBy("family")
-        templates = templates.agg(F.collect_list(_pairs(F.col("words"))).alias("templates"))
-        shares = F.transform(
-            "templates", lambda pairs: F.size(F.array_intersect("pairs", pairs)) / F.size(pairs)
+    def _confirmed(self, predicted: DataFrame, min_similarity: float) -> DataFrame:
+        """Per paragraph and family: the word pairs of a template that it has, if enough."""
+        templates = _with_pairs(_template_table(predicted.sparkSession, self.templates)).select(
+            "family", "number", F.size("pairs").alias("n_pairs"), F.explode("pairs").alias("pair")
         )
+        best = (F.max(name).alias(name) for name in ("probability", "similarity", "n_shared"))
         return (
-            candidates.withColumn("words", words)
-            .withColumn("pairs", _pairs(F.col("words")))
-            .join(F.broadcast(templates), "family")
-            .withColumn("similarity", F.array_max(shares))
+            _with_pairs(predicted)
+            .select(*_PLACE, "family", "probability", F.explode_outer("pairs").alias("pair"))
+            .join(F.broadcast(templates), ["family", "pair"])
+            .groupBy(*_PLACE, "family", "probability", "number", "n_pairs")
+            .agg(F.count("*").alias("n_shared"))
+            .withColumn("similarity", F.col("n_shared") / F.col("n_pairs"))
+            .filter(F.col("similarity") >= min_similarity)
+            .groupBy("doc_id", "paragraph_no", "family")
+            .agg(*best)
         )
 
 
 def fit_licence_model(
     docs: DataFrame, templates: Mapping[str, Sequence[str]] = NOTICES, sample_paragraphs: int = 2000
 ) -> LicenceModel:
-    """Train on the `templates` of each family, which have two words or more.
+    """Train on the `templates` of each family, which have two to forty words.
 
     At most `sample_paragraphs` paragraphs of `docs`, drawn by hash, show what ordinary text is
-    like. They serve as examples of `unknown`, and as the surroundings of some damaged templates.
+    like. They serve as examples of `unknown`, and as the surroundings of some other examples.
     """
     examples = _examples(docs.sparkSession, templates, _ordinary_text(docs, sample_paragraphs))
-    examples = _with_grams(examples, templates).repartition(_TRAINING_PARTITIONS)
-    examples = materialize(examples)
-    held_out = F.pmod(F.hash("example"), F.lit(4)) == 0
+    examples = _with_grams(examples.repartition(_TRAINING_PARTITIONS), templates)
+    examples, held_out = materialize(examples), F.pmod("example", F.lit(4)) == 3
 
     counter = CountVectorizer(inputCol="grams", outputCol="features", binary=True)
-    counter = counter.setVocabSize(MAX_FEATURES).setMinDF(3).fit(examples.filter(~held_out))
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False)
+    counter = counter.setVocabSize(MAX_FEATURES).setMinDF(4).fit(examples.filter(~held_out))
+    regression = LogisticRegression(family="multinomial", regParam=2e-5, standardization=False)
     fitted = regression.setTol(1e-4).fit(counter.transform(examples.filter(~held_out)))
 
-    columns = fitted.coefficientMatrix.toArray().T.round(6).tolist()
+    columns = (fitted.coefficientMatrix.toArray().T / WEIGHT_UNIT).round().astype(int).tolist()
     records = [{"gram": g, "weights": w} for g, w in zip(counter.vocabulary, columns, strict=True)]
-    weights = constant_rows(docs.sparkSession, records, "gram string, weights array<double>")
+    weights = constant_rows(docs.sparkSession, records, "gram string, weights array<int>")
     model = LicenceModel(templates, materialize(weights), fitted.interceptVector.toArray().tolist())
     return model.calibrated_on(examples.filter(held_out))
 
 
-def _runs(texts: DataFrame, reach: int) -> DataFrame:
-    """Every run of two or more paragraphs with words over which `reach` words could be wrapped.
+def known_words(templates: Mapping[str, Sequence[str]]) -> list[str]:
+    """The words that a model with these templates can tell apart."""
+    spelled = " ".join(chain(*templates.values(), NEAR_MISSES, LOOKALIKES)).lower()
+    words = re.split(_WORD_BREAK, re.sub("[0-9]+", "0", spelled.replace("licenc", "licens")))
+    return sorted(set(words) - {"", UNHEARD_OF})
 
-    It goes from `paragraph_no` to `last_no`, and has the words within reach in its `first`, its
-    `inner` and its `last` paragraphs.
-    """
-    words = F.col("words")
-    paragraphs = texts.select("doc_id", F.posexplode_outer("text").alias("paragraph_no", "text"))
-    paragraphs = paragraphs.withColumn("words", _words(F.col("text"))).select(
-        "doc_id",
-        "paragraph_no",
-        F.slice(words, 1, reach).alias("opening"),
-        F.slice(words, F.greatest(F.size(words) - reach + 1, F.lit(1)), reach).alias("first"),
-    )
-    ahead = Window.partitionBy("doc_id").orderBy("paragraph_no").rowsBetween(1, reach)
 
-    def run_to(last: Column, at: Column) -> Column:
-        inner = F.flatten(F.slice("ahead", 1, at))
-        has_words = F.forall(F.slice("ahead", 1, at + 1), lambda one: F.size(one) > 0)
-        last_no = F.col("paragraph_no") + at + 1
-        run = F.struct(last_no.alias("last_no"), inner.alias("inner"), last.alias("last"))
-        return F.when((F.size("first") > 0) & has_words & (F.size(inner) < reach), run)
-
-    return paragraphs.withColumn("ahead", F.collect_list("opening").over(ahead)).select(
-        "doc_id", "paragraph_no", "first", F.inline(F.array_compact(F.transform("ahead", run_to)))
+def _passages(texts: DataFrame, paragraph_break: str) -> DataFrame:
+    """The `text` of each paragraph, or of each passage of a long one, by its place."""
+    numbered = F.posexplode_outer(F.split("text", paragraph_break)).alias("paragraph_no", "text")
+    word = "(?:[^ ]++ ?)"
+    passage = f"{word}{{1,{PASSAGE_WORDS}}}+"
+    overlapping = f"(?=({passage}))(?:{passage}$|{word}{{{PASSAGE_STRIDE}}}+)"
+    cut = F.regexp_extract_all(F.array_join(_words("text"), " "), F.lit(overlapping))
+    passages = F.when(F.octet_length("text") > 2 * PASSAGE_WORDS, cut).otherwise(F.array("text"))
+    return texts.select("doc_id", numbered).select(
+        "doc_id", "paragraph_no", F.posexplode_outer(passages).alias("passage_no", "text")
     )
 
 
-def _listed_once(notices: DataFrame, reach: int) -> DataFrame:
-    """Drop each run that overlaps an unbroken notice of its family, or a better such run.
-
-    Only one notice can cross a paragraph break, so there a better run of any family prevails.
-    """
-    first, last = F.col("paragraph_no"), F.col("last_no")
-    rank = F.struct(
-        (last > first).alias("wrapped"),
-        (-F.col("similarity")).alias("distance"),
-        (last - first).alias("length"),
-        first,
-        last,
-        "family",
-    )
-    near = Window.partitionBy("doc_id").orderBy(first).rangeBetween(-reach, reach)
-
-    def beats(other: Column) -> Column:
-        n_shared = F.least(other["last_no"], last) - F.greatest(other["paragraph_no"], first) + 1
-        is_rival = (n_shared > 1) | ((n_shared == 1) & (other["family"] == F.col("family")))
-        return is_rival & (other < F.col("rank"))
-
-    ranked = notices.withColumn("rank", rank).withColumn("near", F.collect_list("rank").over(near))
-    return ranked.filter((first == last) | ~F.exists("near", beats)).drop("rank", "near")
-
-
-def _most_words(templates: Mapping[str, Sequence[str]]) -> int:
-    """A number of words that no template exceeds."""
-    texts = (text for family in templates.values() for text in family)
-    return max(len(re.split(_WORD_BREAK, text.lower())) for text in texts)
+def _with_texts(predicted: DataFrame, texts: DataFrame, paragraph_break: str) -> DataFrame:
+    """Give some stored passages their `text` again, shuffling little more than those."""
+    place = F.xxhash64(*_PLACE).alias("place")
+    likely, _ = split_by_bitmap(texts, predicted, "doc_id")
+    passages = _passages(likely, paragraph_break).select("*", place)
+    likely, _ = split_by_bitmap(passages, predicted.select(place), "place")
+    return join_large(predicted, likely.drop("place"), _PLACE)
 
 
 def _ordinary_text(docs: DataFrame, count: int) -> DataFrame:
     texts = texts_of(docs)
     drawn = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(count)
-    paragraphs = fetch(drawn, texts).select(F.explode(F.split("text", "\n")).alias("text"))
-    paragraphs = paragraphs.filter(~F.col("text").rlike(_LEGAL_WORDS)).distinct()
-    numbered = paragraphs.withColumn("example", F.xxhash64("text"))
+    passages = _passages(fetch(drawn, texts), PARAGRAPH_BREAK).select("text")
+    passages = passages.filter(~F.col("text").rlike(_LEGAL_WORDS)).distinct()
+    numbered = passages.withColumn("example", F.xxhash64("text"))
     return materialize(numbered.orderBy("example").limit(count))
 
 
 def _examples(
     spark: SparkSession, templates: Mapping[str, Sequence[str]], ordinary: DataFrame
 ) -> DataFrame:
-    """(`example`, `label`, `text`): ordinary text, and copies of templates with words missing."""
-    sources = {UNKNOWN: LOOKALIKES, **templates}
-    n_copies = _COPIES_PER_TEMPLATE * sum(map(len, sources.values()))
-    first = F.col("number") * _COPIES_PER_TEMPLATE
-    copies = _template_table(spark, sources).withColumn(
-        "example", F.explode(F.sequence(first, first + _COPIES_PER_TEMPLATE - 1))
-    )
-    damaged = F.filter(
-        _words(F.col("text")),
-        lambda _, at: F.pmod(F.hash("example", at), F.lit(100)) >= _DROPPED_WORD_PERCENT,
-    )
-    hosts = ordinary.groupBy(F.pmod("example", F.lit(2 * n_copies)).alias("example"))
-    copies = join_large(copies, hosts.agg(F.min("text").alias("host")), "example", "left").select(
-        "example", "label", F.concat_ws(" ", "host", damaged).alias("text")
+    """(`example`, `label`, `text`): ordinary text, and varied copies of all given texts.
+
+    The first copy is the text itself. The others may lack some words and get neighbours: ordinary
+    text, a lookalike and, since an open licence outranks it, a reservation of all rights.
+    """
+
+    def lot(name: Column | str, sides: int) -> Column:
+        return F.when(is_varied, F.pmod(F.hash("example", F.lit(name)), F.lit(sides)))
+
+    sources = {UNKNOWN: (*NEAR_MISSES, *LOOKALIKES), **templates}
+    n_copies = _COPIES_PER_TEXT * sum(map(len, sources.values()))
+    first, is_varied = F.col("number") * _COPIES_PER_TEXT, F.col("example") % _COPIES_PER_TEXT > 0
+    numbers = F.explode(F.sequence(first, first + _COPIES_PER_TEXT - 1)).alias("example")
+    copies = _template_table(spark, sources).select("label", _words("text").alias("words"), numbers)
+    is_whole = ~is_varied | (F.size("words") < _MIN_WORDS_TO_DAMAGE) | (F.col("label") == 0)
+    text = F.concat_ws(
+        " ",
+        F.when(lot("host", 2) == 0, F.col("host")),
+        F.when((lot("reserved", 5) == 0) & (F.col("label") > 0), NOTICES[PROPRIETARY][0]),
+        F.filter("words", lambda _, at: is_whole | (lot(at, 100) >= _DROPPED_WORD_PERCENT)),
+        F.get(F.lit(list(LOOKALIKES)), lot("lookalike", 2 * len(LOOKALIKES))),
+        F.when(lot("host", 2) == 1, F.col("host")),
     )
+    hosts = ordinary.groupBy(F.pmod("example", F.lit(n_copies)).alias("example"))
+    copies = join_large(copies, hosts.agg(F.min("text").alias("host")), "example", "left")
+    copies = copies.select("example", "label", text.alias("text"))
     return copies.unionByName(ordinary.withColumn("label", F.lit(0)))
 
 
@@ -312,32 +267,30 @@ def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     return constant_rows(spark, records, "number long, label int, family string, text string")
 
 
-def _any_number(text: Column | str) -> Column:
-    return F.regexp_replace(text, "[0-9]+", "0")
-
+def _words(text: str) -> Column:
+    """The words in lower case. All numbers are alike, since a family spans a licence's versions."""
+    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.array_remove(F.split(F.regexp_replace(spelled, "[0-9]+", "0"), _WORD_BREAK), "")
 
-def _words(text: Column) -> Column:
-    return F.array_remove(_split(text), "")
 
-
-def _split(text: Column) -> Column:
-    return F.split(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _WORD_BREAK)
+def _pairs(words: str) -> Column:
+    """The pairs of neighbours in a column of words."""
+    following = F.slice(words, 2, F.size(words))
+    return F.transform(following, lambda word, at: F.concat_ws(" ", F.get(words, at), word))
 
 
-def _pairs(words: Column) -> Column:
-    """The distinct pairs of neighbours in a column of words."""
-    following = F.slice(words, 2, F.size(words))
-    pairs = F.transform(following, lambda word, at: F.concat_ws(" ", words[at], word))
-    return F.array_distinct(pairs)
+def _with_pairs(rows: DataFrame) -> DataFrame:
+    pairs = F.array_distinct(_pairs("words"))
+    return rows.withColumn("words", _words("text")).withColumn("pairs", pairs)
 
 
 def _with_grams(rows: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace the column `text` by its features, `grams`."""
-    spelled = " ".join(text for texts in templates.values() for text in texts).lower()
-    vocabulary = sorted(set(re.split(_WORD_BREAK, spelled.replace("licenc", "licens"))) - {""})
-    known = F.filter(_split(F.col("text")), lambda word: word.isin(vocabulary))
-    grams = F.concat(F.array_distinct("text"), _pairs(F.col("text")))
-    return rows.withColumn("text", known).withColumn("grams", grams).drop("text")
+    """Replace the column `text` by its distinct features, `grams`; an unknown word is "?"."""
+    vocabulary = ", ".join(f"'{word}'" for word in known_words(templates))
+    known = F.expr(f"transform(text, word -> IF(word IN ({vocabulary}), word, '?'))")
+    grams = F.array_except(F.concat("text", _pairs("text")), F.lit(["?", "? ?"]))
+    rows = rows.withColumn("text", _words("text")).withColumn("text", known)
+    return rows.withColumn("grams", grams).drop("text")
 
 
 def _calibrated(temperature: Column, unknown_bias: Column) -> Column:

@@ -1,11 +1,16 @@
+import re
 import textwrap
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from starweave.llm.jobs import licence_report
-from starweave.llm.licence_scan import UNKNOWN, fit_licence_model
-from starweave.llm.licence_templates import NOTICES
+from starweave.llm.licence_scan import UNKNOWN, WEIGHT_UNIT, fit_licence_model, known_words
+from starweave.llm.licence_templates import NEAR_MISSES, NOTICES
 from tests.llm.corpus import as_read, by_id, documents, odd_rows, prose, runs_python
+from tests.support import assert_same_rows, physical_plan
 
 # Wordings that are not among the templates. The names in them are made up for the test.
 UNSEEN = {
@@ -18,6 +23,9 @@ UNSEEN = {
     "Maps are licensed under CC BY-NC 4.0 unless noted.": "cc-by-nc",
     "Figure 2 is licensed under CC BY 4.0.": "cc-by",
     "Copyright 2031 Example Ltd. All Rights Reserved.": "proprietary",
+    "Copyright 2031 Example Ltd. All rights reserved. Licensed under the MIT license.": "mit",
+    "Licensed under the Frobnitz Public License 2.0.": UNKNOWN,
+    "Our logo is not released under the Apache License 2.0": UNKNOWN,
     "Anglers need a licence, which is free of charge to any person under 16.": UNKNOWN,
     "The general public may use all of the reserved seats.": UNKNOWN,
     "They studied at MIT under the direction of a creative teacher.": UNKNOWN,
@@ -48,11 +56,12 @@ def model(spark):
 
 def test_unseen_wordings_and_all_templates_get_their_family(spark, model):
     expected = UNSEEN | {text: family for family, texts in NOTICES.items() for text in texts}
+    expected |= dict.fromkeys(NEAR_MISSES, UNKNOWN)
     rows = [f"{prose(at, 30)}\n{text}\nthe end" for at, text in enumerate(expected)]
     scanned = model.scan(documents(spark, rows))
     result = by_id(scanned)
     assert {text: result[at].licence for at, text in enumerate(expected)} == expected
-    assert not runs_python(scanned)
+    assert not runs_python(scanned) and "NestedLoop" not in physical_plan(scanned)
 
 
 def test_notices_are_listed_in_order_and_odd_rows_are_unknown(spark, model):
@@ -60,8 +69,8 @@ def test_notices_are_listed_in_order_and_odd_rows_are_unknown(spark, model):
     rows = [f"{reserved}\n\n{prose(0, 20_000)} {mit}\n{reserved}", *odd_rows()]
     result = by_id(model.scan(documents(spark, rows)))
     found = result.pop(0)
-    assert (found.licence, found.families) == ("proprietary", ["mit", "proprietary"])
-    assert [notice.paragraph_no for notice in found.notices] == [0, 2, 3]
+    assert (found.licence, found.families) == ("mit", ["mit", "proprietary"])
+    assert [notice.paragraph_no for notice in found.notices] == [0, 1, 2]
     assert all(notice.probability > 0.9 and notice.similarity == 1 for notice in found.notices)
     assert result == {at: (at, UNKNOWN, [], []) for at in as_read(rows) if at}
 
@@ -75,7 +84,8 @@ def test_the_report_finds_hard_wrapped_headers(spark, tmp_path):
     documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     result = by_id(licence_report(spark, str(tmp_path)))
     found = {at: places(row) for at, row in result.items() if row.notices}
-    assert found == {0: [(2, "mit")], 1: [(0, "gpl")], 2: [(1, "proprietary"), (2, "bsd")]}
+    assert found == {0: [(1, "mit")], 1: [(0, "gpl")], 2: [(1, "proprietary"), (2, "bsd")]}
+    assert result[2].licence == "bsd"
 
 
 def test_a_notice_is_listed_once_at_any_width_and_ends_at_a_blank_line(spark, model):
@@ -83,15 +93,79 @@ def test_a_notice_is_listed_once_at_any_width_and_ends_at_a_blank_line(spark, mo
     for family in ("mit", "bsd", "gpl", "lgpl", "agpl", "mpl", "cc-by", "cc-by-nc"):
         for width in (1, 25, 50, 72):
             lines = textwrap.wrap(NOTICES[family][-1], width, break_long_words=False)
-            text = "\n".join([prose(width, 50), *lines, "", *lines, "the end"])
-            expected[text] = [(1, family), (len(lines) + 2, family)]
+            text = "\n".join([prose(width, 50) + ".", *lines, "", *lines, "the end"])
+            expected[text] = [(1, family), (2, family)]
     result = by_id(model.scan(documents(spark, list(expected))))
     assert {text: places(result[at]) for at, text in enumerate(expected)} == expected
 
 
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
-    wrapped = textwrap.fill(NOTICES["bsd"][-1], 50)
-    docs = documents(spark, ["Mozilla 2 License MPL 0 Public Mozilla", wrapped])
+    docs = documents(spark, ["The Mozilla 2 Public MPL 0 License MPL, Mozilla Public"])
     assert by_id(model.classify(docs.select("doc_id", "text")))[0].family == "mpl"
-    result = by_id(model.scan(docs, paragraph_break=r"\n\s*\n"))
-    assert [result[at].licence for at in (0, 1)] == [UNKNOWN, "bsd"]
+    assert by_id(model.scan(docs))[0].licence == UNKNOWN
+
+
+def test_the_best_supported_family_wins_and_on_a_tie_the_first(spark, model):
+    expected = {
+        f"License: MIT\n\n{GPL_HEADER}": "gpl",
+        "Released under the GNU LGPL.\nReleased under the GNU AGPL.": "lgpl",
+        "Released under the GNU AGPL.\nReleased under the GNU LGPL.": "agpl",
+        "All rights reserved.\n" * 20 + "a line.\n" * 100_000 + "License: MIT": "mit",
+    }
+    result = by_id(model.scan(documents(spark, list(expected))))
+    assert [result[at].licence for at in range(len(expected))] == list(expected.values())
+
+
+def test_the_systems_licence_texts_get_their_own_family(spark, model):
+    files = sorted(Path("/usr/share/common-licenses").glob("*"))
+    if not files:
+        pytest.skip("this system keeps no licence texts")
+    result = by_id(model.scan(documents(spark, [file.read_text() for file in files])))
+    named = {file.name: file.name.lower().split("-")[0] for file in files}
+    found = {file.name: result[at].licence for at, file in enumerate(files)}
+    assert found == {name: family.replace("cc0", "public-domain") for name, family in named.items()}
+
+
+def brute_force(model, rows):
+    """Score and confirm every passage of every paragraph in plain Python."""
+    weights = {gram: np.array(own) * WEIGHT_UNIT for gram, own in model.weights.collect()}
+    vocabulary, classes = set(known_words(NOTICES)), [UNKNOWN, *NOTICES]
+
+    def words_of(text):
+        spelled = re.sub("[0-9]+", "0", text.lower().replace("licenc", "licens"))
+        return re.findall("[a-z0-9à-ɏ]+", spelled)
+
+    def notice_in(words):
+        known = [word if word in vocabulary else "?" for word in words]
+        grams = {*known, *map(" ".join, pairwise(known))} & weights.keys()
+        logits = sum(map(weights.get, grams), np.array(model.intercepts)) / model.temperature
+        logits[0] += model.unknown_bias
+        family = classes[logits.argmax()] if grams else UNKNOWN
+        templates = [set(pairwise(words_of(text))) for text in NOTICES.get(family, ())]
+        similarity = max(
+            (len(one & set(pairwise(words))) / len(one) for one in templates), default=0
+        )
+        return family, 1 / np.exp(logits - logits.max()).sum(), similarity
+
+    found = {}
+    for doc_id, text in as_read(rows).items():
+        for number, paragraph in enumerate(re.split(r"(?:(?<=[.!?])\r?\n|\n\n)\n*", text)):
+            words = words_of(paragraph)
+            for start in range(0, max(len(words) - 40, 1), 80):
+                family, *figures = notice_in(words[start : start + 120])
+                if figures[1] >= 0.7:
+                    key = doc_id, number, family
+                    found[key] = np.maximum(found.get(key, 0), figures).tolist()
+    return [(*key, *figures) for key, figures in found.items()]
+
+
+def test_notices_equal_those_of_plain_python(spark, model):
+    statements = [*UNSEEN, *NEAR_MISSES[::9], *(texts[-1] for texts in NOTICES.values())]
+    rows = [
+        f"{prose(at, 7 * at)}\n{textwrap.fill(text, 40)} {prose(-at, at)}\n\n{statements[at - 5]}"
+        for at, text in enumerate(statements)
+    ]
+    rows += [MIT_HEADER, GPL_HEADER, BSD_HEADER, *odd_rows()]
+    notices = model.scan(documents(spark, rows)).selectExpr("doc_id", "inline(notices)").collect()
+    assert len(notices) > 40
+    assert_same_rows(notices, brute_force(model, rows))
