@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,14 @@ def fit_biases(
 ) -> FactorModel:
     """Minimise, summed over the ratings, squared error + `penalty` * the two squared biases.
 
-    Movies and users take turns to move towards their best bias given the other side. Going a
-    fixed factor beyond it (successive over-relaxation) cuts the sweeps needed to about a quarter.
+    Movies and users take turns to move to their best bias given the other side. Where ratings
+    connect them well, a few sweeps suffice. If progress is slow, they go a fixed factor beyond that
+    value from then on (successive over-relaxation), which bounds the sweeps for any ratings.
     Training ends after a sweep that found every bias within `tolerance` of its best value. If there
     is none among `max_sweeps`, it raises `NotConvergedError`.
     """
-    overshoot, history = 2 / (1 + (1 - (1 + penalty) ** -2) ** 0.5) if penalty else 1.0, History()
+    best_overshoot = 2 / (1 + (1 - (1 + penalty) ** -2) ** 0.5) if penalty else 1.0
+    overshoot, last_gap, history = 1.0, inf, History()
     with RatingMatrix(training, width=2) as matrix:
         biases = {
             side: matrix.counts[side].selectExpr(f"{side}_id", "0D AS bias") for side in SIDES
@@ -49,7 +53,11 @@ def fit_biases(
         for sweep in range(1, max_sweeps + 1):
             movies, users = move("movie"), move("user")
             history.note(sweep=sweep, **error_figures("train", matrix.n_ratings, users["squares"]))
-            if max(movies["gap"], users["gap"]) <= tolerance:
+            gap = max(movies["gap"], users["gap"])
+            if gap > (best_overshoot - 1) * last_gap:
+                overshoot = best_overshoot
+            last_gap = gap
+            if gap <= tolerance:
                 return FactorModel(
                     matrix.mean, 0, *map(matrix.give, biases.values()), history=history
                 )

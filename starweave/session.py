@@ -15,6 +15,9 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every sort takes a memory page, and clearing the default 64 MB outlasts a short task.
     "spark.buffer.pageSize": "2m",
+    # Training loops run in sessions of their own, and with these share their compiled expressions.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
