@@ -1,4 +1,4 @@
-"""Judging ranked lists of movies by the movies that their users turned out to like."""
+"""Ranked lists of movies: by popularity, and judged by what their users turned out to like."""
 
 from __future__ import annotations
 
@@ -8,7 +8,35 @@ from math import log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.operators.joins import join_large
+from starweave.operators.joins import join_large, lookup
+from starweave.operators.ordering import first_rows, number_rows
+from starweave.sources.storage import materialize
+
+
+def popular_movies(users: DataFrame, movies: DataFrame, seen: DataFrame, count: int) -> DataFrame:
+    """Each user's `count` most `seen` movies that they have not seen; ties go to the lower id.
+
+    The movies are ranked once. A user who has seen n of them is offered just the first n + `count`,
+    so the work grows with the ratings and not with users times movies.
+    """
+    audiences = seen.groupBy("movie_id").count()
+    chart = join_large(movies.select("movie_id"), audiences, "movie_id", "left")
+    chart = chart.selectExpr("movie_id", "'all' AS chart", "-coalesce(count, 0) AS rarity")
+    chart = number_rows(chart, ["chart"], ["rarity", "movie_id"], "chart_no")
+    chart = materialize(chart.select("movie_id", "chart_no"))
+
+    def in_chart(rows: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, chart, key, "inner", spread_by="user_id", stored=True)
+
+    taken = in_chart(seen.select("user_id", "movie_id").distinct(), "movie_id").drop("movie_id")
+    depths = join_large(
+        users.select("user_id"), taken.groupBy("user_id").count(), "user_id", "left"
+    )
+    offers = f"explode(sequence(1L, {count} + coalesce(count, 0))) AS chart_no"
+    unseen = join_large(depths.selectExpr("user_id", offers), taken, taken.columns, "left_anti")
+    return in_chart(
+        first_rows(unseen, ["user_id"], ["chart_no"], count), "chart_no"
+    ).drop("chart_no")
 
 
 def list_quality(lists: DataFrame, liked: DataFrame, count: int) -> DataFrame:

@@ -14,7 +14,7 @@ from starweave.models.factors import FactorModel, mean_rating, static_model, tim
 from starweave.operators import nearest
 from starweave.operators.joins import join_large
 from starweave.operators.splits import dated_rows, rated_rows, split_rows
-from starweave.operators.top_lists import list_quality
+from starweave.operators.top_lists import list_quality, popular_movies
 from starweave.plans.inputs import published_pmf, read_ratings, saved_parameters, saved_pmf
 from starweave.plans.outputs import PREDICTION_COLUMNS, publish_predictions
 from starweave.sources.prediction_files import write_prediction_files
@@ -78,18 +78,13 @@ def evaluate_top_movies(spark: SparkSession, data_dir: str, count: int = 10) ->
     liked = materialize(join_large(known, seen.select(pair).distinct(), pair, "left_anti"))
     users = materialize(join_large(model.users, liked.select("user_id").distinct(), "user_id"))
 
-    # Popularity is a model with one factor, in which all users are alike.
-    audiences = join_large(model.movies, seen.groupBy("movie_id").count(), "movie_id", "left")
-    popularity = audiences.selectExpr("movie_id", "array(double(coalesce(count, 0))) AS factors")
-    recommenders = {
-        "pmf": (users, model.movies, model.rank),
-        "popular": (users.withColumn("factors", F.lit([1.0])), materialize(popularity), 1),
+    recommended = {
+        "pmf": nearest.top_movies(users, model.movies, seen, model.rank, count),
+        "popular": popular_movies(users, model.movies, seen, count),
     }
     pmf, popular = (
-        list_quality(nearest.top_movies(tastes, movies, seen, rank, count), liked, count).select(
-            F.lit(name).alias("recommender"), "*"
-        )
-        for name, (tastes, movies, rank) in recommenders.items()
+        list_quality(lists, liked, count).select(F.lit(name).alias("recommender"), "*")
+        for name, lists in recommended.items()
     )
     measures = ("precision", "recall", "ndcg")
     return pmf.union(popular).withColumnsRenamed({name: f"{name}_at_{count}" for name in measures})
