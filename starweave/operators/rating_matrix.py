@@ -25,8 +25,8 @@ from starweave.settings import BROADCAST_BYTES
 
 # A partition is made smaller until `width` numbers for each of its rows stay within this many ...
 MAX_PARTITION_VALUES = 32_000_000
-# ... and spare cores get partitions of their own only while these keep this many rows.
-MIN_PARTITION_ROWS = 60_000
+# ... and spare cores get partitions of their own only while these keep so many rows or numbers.
+MIN_PARTITION_ROWS, MIN_PARTITION_VALUES = 60_000, 800_000
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,8 @@ class RatingMatrix(Loop):
     @staticmethod
     def _partitions(rows: DataFrame, n_rows: int, width: int) -> int:
         by_size = ceil(n_rows * width / MAX_PARTITION_VALUES)
-        return max(task_count(rows.sparkSession, n_rows, MIN_PARTITION_ROWS), by_size)
+        min_rows = min(MIN_PARTITION_ROWS, ceil(MIN_PARTITION_VALUES / width))
+        return max(task_count(rows.sparkSession, n_rows, min_rows), by_size)
 
     def _lay_out(self, name: str, ratings: DataFrame, n_rows: int, width: int) -> RatingRows:
         rows, busy = ratings, {}

@@ -120,6 +120,20 @@ def test_an_iteration_moves_only_its_own_components_at_any_rank(odd_ratings, mon
     assert widths == {10}
 
 
+def test_many_components_at_once_are_alternating_least_squares(planted):
+    training, rank = rated_rows(planted), 8
+    trainer = PmfTrainer(rank=rank, passes=1, iterations=2, components_at_once=rank)
+    model, rows = trainer.fit(training), training.toPandas()
+    users, movies = dict(model.users.collect()), dict(model.movies.collect())
+    for user, own in rows.groupby("user_id"):
+        x = np.array([movies[movie] for movie in own.movie_id])
+        best = np.linalg.solve(x.T @ x + trainer.penalty * len(x) * np.eye(rank), x.T @ own.rating)
+        np.testing.assert_allclose(users[user], best, atol=1e-9)
+    assert model.objective(training).first().objective == pytest.approx(
+        model.history[-1]["objective"]
+    )
+
+
 def test_the_search_gives_all_settings_the_effort_of_a_plain_training():
     plain = PmfTrainer()
     for trainer in pmf_jobs.SEARCH_SETTINGS:
