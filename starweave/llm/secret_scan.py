@@ -44,6 +44,7 @@ def scan_secrets(docs: DataFrame, bytes_per_span: int | None = 1 << 30) -> DataF
     Texts of any length are scanned whole, and compressed layers in bounded memory. Only time calls
     for a limit: a bomb could inflate for days. So an encoded span that gives more than
     `bytes_per_span` is listed as `unfinished`, with what was found in it so far. None lifts this.
+    So is one whose inflated data has more unbroken base64 than `decoding.MAX_OVERLAP_BYTES`.
     """
 
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
