@@ -43,6 +43,7 @@ MAX_FEATURES = 20_000
 WEIGHT_UNIT = 0.001
 
 # A paragraph ends with a line that closes a sentence, and at lines without a letter or digit.
+# The "v." before a version number closes no sentence.
 _WORDLESS = r"[^\p{L}\p{N}\n]*+\n"
 _AFTER_SENTENCE = r"""(?<=[.!?]["') \t\r]{0,4}\n)(?<!\sv\.\r?\n)"""
 PARAGRAPH_BREAK = rf"\n(?:{_AFTER_SENTENCE}|{_WORDLESS})(?:{_WORDLESS})*+"

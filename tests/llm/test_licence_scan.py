@@ -149,7 +149,8 @@ def brute_force(model, rows):
 
     found = {}
     for doc_id, text in as_read(rows).items():
-        for number, paragraph in enumerate(re.split(r"(?:(?<=[.!?])\r?\n|\n\n)\n*", text)):
+        paragraphs = re.split(r"(?:(?<=[.!?])(?<!\sv\.)\r?\n|\n\n)\n*", text)
+        for number, paragraph in enumerate(paragraphs):
             words = words_of(paragraph)
             for start in range(0, max(len(words) - 40, 1), 80):
                 family, *figures = notice_in(words[start : start + 120])
