@@ -1,17 +1,24 @@
 """An Aho-Corasick automaton over a vocabulary, and the Viterbi pass that it drives.
 
-The pass reads many independent stretches of text side by side, one byte position at a time.
+The pass reads many independent stretches of text side by side, one byte position at a time. The few
+that outlast all others are finished one by one, since a step on tiny arrays costs more than it saves.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 
 NONE = -1
 
+# Stretches are read side by side while there are more than this many.
+FEW_STRETCHES = 8
+
+_CACHED_NEIGHBOURS = 1 << 16
+
 # Whether each piece may follow the piece before it, which is NONE at the start of a stretch.
 Admits = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -81,7 +88,8 @@ class PieceAutomaton:
         best[first_cells] = 0
 
         states = np.zeros(len(order), np.int32)
-        for position, count in enumerate(n_longer.tolist()):
+        n_steps = int(np.count_nonzero(n_longer > FEW_STRETCHES))
+        for position, count in enumerate(n_longer[:n_steps].tolist()):
             states = self._next.take(states[:count] * 256 + text[first_bytes[:count] + position])
             cells, pieces = first_cells[:count] + (position + 1), self._longest[states]
             while len(cells):
@@ -96,10 +104,50 @@ class PieceAutomaton:
                 linked = np.flatnonzero(pieces != NONE)
                 cells, pieces = cells[linked], pieces[linked]
 
-        on_path, cells = np.zeros(len(best), bool), first_cells + lengths[order]
-        while len(cells):
+        for at in np.flatnonzero(lengths[order] > n_steps):
+            rest = text[first_bytes[at] + n_steps : bounds[order[at] + 1]].tobytes()
+            self._read_on(rest, states.item(at), first_cells.item(at) + n_steps, best, last, admits)
+
+        chosen = self._trace_back(first_cells + lengths[order], last)
+        return last[chosen], np.searchsorted(chosen, bounds + np.arange(len(bounds)))
+
+    def _read_on(
+        self,
+        rest: bytes,
+        state: int,
+        reached: int,
+        best: np.ndarray,
+        last: np.ndarray,
+        admits: Admits | None,
+    ) -> None:
+        """Relax the cells of one stretch after the one it has `reached`, from its `state` there."""
+
+        @lru_cache(_CACHED_NEIGHBOURS)
+        def may_follow(before: int, piece: int) -> bool:
+            return not admits or admits(np.array([before]), np.array([piece])).item()
+
+        tables = self._next.ravel(), self._longest, self._shorter, self._lengths, self._scores
+        moves, longest, shorter, lengths, scores = map(memoryview, tables)
+        best_at, last_at = memoryview(best), memoryview(last)
+        for cell, byte in enumerate(rest, reached + 1):
+            state = moves[state * 256 + byte]
+            piece = longest[state]
+            while piece != NONE:
+                start = cell - lengths[piece]
+                score = best_at[start] + scores[piece]
+                if score > best_at[cell] and may_follow(last_at[start], piece):
+                    best_at[cell], last_at[cell] = score, piece
+                piece = shorter[piece]
+
+    def _trace_back(self, cells: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The cells in which a piece ends, on the best paths to the given ones."""
+        on_path = np.zeros(len(last), bool)
+        while len(cells) > FEW_STRETCHES:
             on_path[cells] = True
             cells = cells - self._lengths[last[cells]]
             cells = cells[last[cells] != NONE]
-        chosen = np.flatnonzero(on_path)
-        return last[chosen], np.searchsorted(chosen, bounds + np.arange(len(bounds)))
+        for cell in cells.tolist():
+            while (piece := last.item(cell)) != NONE:
+                on_path[cell] = True
+                cell -= self._lengths.item(piece)
+        return np.flatnonzero(on_path)

@@ -27,6 +27,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     `model` is the content of a model file. A null or empty text has no ids. The round trip fails
     where the model normalises text, has no piece for a character, or meets its own space mark.
+    A very long text is encoded whole, in time and memory that are linear in it, spaces or not.
     """
     shared_model = _broadcast(docs.sparkSession, model)
 

@@ -1,4 +1,6 @@
 import struct
+import time
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -6,7 +8,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starweave.llm import sentence_pieces
+from starweave.llm import piece_automaton, sentence_pieces
 from starweave.llm.piece_automaton import PieceAutomaton
 from starweave.llm.piece_model import PieceModel
 from starweave.llm.tables import read_piece_model
@@ -65,6 +67,22 @@ def test_viterbi_finds_the_best_of_all_segmentations(scores, text):
     assert "".join(pieces) == text and sum(map(scores.get, pieces)) == best(text)
 
 
+@settings(deadline=None, database=None)
+@given(TEXTS, st.sampled_from([0, 2, 10**6]))
+def test_stretches_read_side_by_side_or_alone_give_the_same_ids(both, texts, few):
+    ours, library = both
+    with mock.patch.object(piece_automaton, "FEW_STRETCHES", few):
+        assert [ids.tolist() for ids in ours.encode(texts)] == list(map(library.encode, texts))
+
+
+def test_a_megabyte_without_a_break_is_encoded_in_seconds():
+    model, text = read_piece_model(), prose(0, 100) + "a" * 1_000_000
+    started = time.process_time()
+    (ids,) = PieceModel(model).encode([text])
+    assert time.process_time() - started < 20
+    assert ids.tolist() == sentencepiece.SentencePieceProcessor(model_proto=model).encode(text)
+
+
 def test_documents_survive_the_round_trip(spark):
     model, rows = read_piece_model(), [prose(0, 50), "  two  spaces\n<s> <0x41>", *odd_rows()]
     library, texts = sentencepiece.SentencePieceProcessor(model_proto=model), as_read(rows)
