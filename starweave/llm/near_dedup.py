@@ -8,7 +8,13 @@ Independent trees are grown until a pair at the threshold is found with the targ
 
 A crowd of near copies would never branch into small nodes. Its members are compared with one pivot
 instead. Those that link to it are connected anyway, so they need no comparison with each other.
-They are compared with the node's other documents that could be near them, and leave the node.
+They leave the node once its fringe, the other documents that could be near them, has been tried.
+If either side is small, the two meet in tiles, which is linear work. Where both are large:
+
+- Crowd and fringe branch by the shingles that the pivot lacks, and the rare ones make small nodes.
+- A fringe document whose other shingles are too few for a link needs nothing more.
+- The rest meets ever larger parts of the crowd. A document retires at its first link, as further
+  ones would connect nothing new; only one that finds none is compared with the whole crowd.
 """
 
 from __future__ import annotations
@@ -35,7 +41,12 @@ PLANNED_DEPTH = 8
 # In the load of a node, a document counts once for every so many shingles.
 SHINGLES_PER_WEIGHT = 1024
 
+# Each wave multiplies the share of a crowd that its fringe has met by this much.
+WAVE_GROWTH = 4
+
+_SIDES = {"inside": "linked", "outside": "NOT linked"}
 _LINKS = "doc_id long, other long"
+_AROUND_PIVOT = "pivot long, doc_id long, linked boolean, n_shingles long, novel array<long>"
 
 
 @dataclass(frozen=True)
@@ -46,7 +57,8 @@ class ChosenPathJoin:
     `shingle_words` words is a single shingle. A null, empty or blank text has none, and is linked
     with nothing. Every link is confirmed on the full sets. `recall` is the chance of finding a pair
     that is just at the threshold and lies on the longest path; all other pairs fare better. A node
-    is small if its load, a count in which long documents weigh more, is at most `node_load`.
+    is small if its load, a count in which long documents weigh more, is at most `node_load`. A very
+    long text is read whole, and takes eight bytes per shingle in the tasks that compare it.
     """
 
     threshold: float = 0.75
@@ -89,15 +101,18 @@ class ChosenPathJoin:
             survival = 1 - lost**sure_choices * (1 - extra_choice + extra_choice * lost)
         return 1 if survival == 1 else ceil(log(1 - self.recall) / log(1 - survival))
 
+    def weight(self, n_shingles: Column) -> Column:
+        """What a document adds to the load of a node."""
+        return F.least(F.ceil(n_shingles / SHINGLES_PER_WEIGHT), F.lit(self.node_load // 2))
+
     def _distinct_sets(self, sketches: DataFrame) -> DataFrame:
-        weight = F.ceil(F.max("n_shingles") / SHINGLES_PER_WEIGHT)
         return (
             sketches.filter("n_shingles > 0")
             .groupBy("digest")
             .agg(
                 F.min("doc_id").alias("doc_id"),
                 F.count("*").alias("copies"),
-                F.least(weight, F.lit(self.node_load // 2)).alias("weight"),
+                self.weight(F.max("n_shingles")).alias("weight"),
                 F.any_value("tokens").alias("tokens"),
                 F.any_value("brief").alias("brief"),
             )
@@ -178,28 +193,73 @@ class _Forest:
         # Jaccard distance is a metric: whatever is near a pivot's partner is this near the pivot.
         nearby = large.filter(F.col("agreement") >= least_agreement(2 * threshold - 1))
         nearby = nearby.select("pivot", "doc_id", "weight", "agreement").distinct()
-        nearby = with_totals(nearby, ["pivot"], "doc_id", is_crowd, load=close_load)
-        nearby = self._space.store(nearby)
+        totals = {"load": close_load, "whole_load": F.sum("weight")}
+        nearby = with_totals(nearby, ["pivot"], "doc_id", is_crowd, **totals)
 
-        batches = nearby.filter(is_close).groupBy("pivot", _part(F.col("load"), node_load))
+        batches = nearby.groupBy("pivot", _part(F.col("whole_load"), node_load // 2))
         batches = batches.agg(F.sort_array(F.collect_list("doc_id")).alias("members"))
         batches = batches.withColumn("members", F.array_prepend("members", F.col("pivot")))
-        links = self._compare(batches, self._texts, self._join.similarity.links_to_first, _LINKS)
-        links = self._space.store(links)
-        self._pivot_links.append(links)
-
-        crowd = links.select(F.col("other").alias("pivot"), "doc_id", F.lit(True).alias("linked"))
-        tiles = self._tiles(join_large(nearby, crowd, ["pivot", "doc_id"], "left"))
-        self._small_nodes.append(tiles)
-        return join_large(large, crowd, ["pivot", "doc_id"], "left_anti")
-
-    def _tiles(self, nearby: DataFrame) -> DataFrame:
-        """Small nodes in which each part of a crowd meets each part of the documents around it."""
-        half, linked = self._join.node_load // 2, F.col("linked").isNotNull()
-        inside, outside = (F.sum(F.when(side, F.col("weight"))) for side in (linked, ~linked))
+        measure = self._join.similarity.around_first
+        around = self._space.store(self._compare(batches, self._texts, measure, _AROUND_PIVOT))
+        around = around.withColumn("weight", self._join.weight(F.col("n_shingles")))
+
+        crowd = around.filter("linked")
+        self._pivot_links.append(crowd.selectExpr("doc_id", "pivot AS other"))
+        if not (wide := self._set_narrow_aside(around)).isEmpty():
+            self._attach_in_waves(self._undecided(self._space.store(wide)))
+        return join_large(large, crowd.select("pivot", "doc_id"), ["pivot", "doc_id"], "left_anti")
+
+    def _undecided(self, around: DataFrame) -> DataFrame:
+        """Make small nodes of rare shingles; return the fringe that could link without, and crowds.
+
+        Each member of a crowd gets the number of its `part`.
+        """
+        node_load, key = self._join.node_load, ["pivot", "doc_id"]
+        holders = around.select(*key, "linked", "weight", F.explode("novel").alias("shingle"))
+        holders = holders.withColumn("node", F.xxhash64("pivot", "shingle")).drop("shingle")
+        totals = {"load": F.sum("weight"), "is_mixed": F.min("linked") != F.max("linked")}
+        rare = with_totals(holders, ["node"], "doc_id", f"load <= {node_load}", **totals)
+        rare = self._space.store(rare.select(*key, F.expr("IF(is_mixed, node, NULL) AS node")))
+        node = F.xxhash64(F.lit(len(self._small_nodes)), "node").alias("node")
+        self._small_nodes.append(rare.filter("node IS NOT NULL").select(node, "doc_id"))
+
+        n_rare = rare.groupBy(key).agg(F.count("*").alias("n_rare"))
         sides = with_totals(
-            nearby, ["pivot"], "doc_id", "outside > 0", inside=inside, outside=outside
+            join_large(around.drop("novel"), n_rare, key, "left").fillna(0, "n_rare"),
+            ["pivot"],
+            "doc_id",
+            smallest=F.expr("min(n_shingles) FILTER (WHERE linked)"),
+            load=F.expr("sum(weight) FILTER (WHERE linked)"),
         )
+        shared = F.col("n_shingles") - F.col("n_rare")
+        total = F.col("n_shingles") + F.greatest("smallest", shared)
+        sides = sides.filter(F.col("linked") | self._join.similarity.reached(shared, total))
+        part = F.when(F.col("linked"), _part(F.col("load"), node_load // 2)).alias("part")
+        return self._space.store(sides.select(*key, "linked", "weight", part))
+
+    def _attach_in_waves(self, sides: DataFrame) -> None:
+        """Link each fringe document to one member of its crowd, if any of them is similar."""
+        n_parts = 1
+        while not (sides := self._set_narrow_aside(sides)).isEmpty():
+            met = _with_side_loads(sides.filter(f"NOT linked OR part < {n_parts}"))
+            tiles = self._space.store(self._tiles(met))
+            rows = fetch(tiles, self._texts).select(*tiles.columns, "text")
+            links = map_groups(rows, self._join.similarity.links_inward, f"pivot long, {_LINKS}")
+            links = self._space.store(links)
+            self._pivot_links.append(links.drop("pivot"))
+            rest = sides.filter(f"NOT linked OR part >= {n_parts}")
+            rest = join_large(rest, links.drop("other"), ["pivot", "doc_id"], "left_anti")
+            sides, n_parts = self._space.store(rest), n_parts * WAVE_GROWTH
+
+    def _set_narrow_aside(self, sides: DataFrame) -> DataFrame:
+        """Keep tiles for comparison where crowd or fringe is small, and return the other sides."""
+        loaded, is_narrow = _with_side_loads(sides), F.least(*_SIDES) <= self._join.node_load
+        self._small_nodes.append(self._tiles(loaded.filter(is_narrow)).select("node", "doc_id"))
+        return loaded.filter(~is_narrow).drop(*_SIDES)
+
+    def _tiles(self, sides: DataFrame) -> DataFrame:
+        """Small nodes in which each part of a crowd meets each part of the documents around it."""
+        half, linked = self._join.node_load // 2, F.col("linked")
 
         def parts(load: Column, is_own_side: Column) -> Column:
             all_parts = F.sequence(F.lit(0).cast("long"), F.ceil(load / half) - 1)
@@ -208,7 +268,7 @@ class _Forest:
         tiles = sides.withColumn("row", parts(F.col("inside"), linked))
         tiles = tiles.withColumn("column", parts(F.col("outside"), ~linked))
         node = F.xxhash64(F.lit(len(self._small_nodes)), "pivot", "row", "column")
-        return tiles.select(node.alias("node"), "doc_id")
+        return tiles.select(node.alias("node"), "pivot", "linked", "doc_id")
 
     def _compare(
         self,
@@ -228,6 +288,12 @@ class _Forest:
         )
 
 
+def _with_side_loads(sides: DataFrame) -> DataFrame:
+    """The rows of pivots that have both a crowd and a fringe, with the load of either."""
+    loads = {name: F.expr(f"sum(weight) FILTER (WHERE {test})") for name, test in _SIDES.items()}
+    return with_totals(sides, ["pivot"], "doc_id", "inside > 0 AND outside > 0", **loads)
+
+
 def _part(load: Column, load_per_part: int) -> Column:
     """The part that a document falls into when its group is cut by hash."""
     return F.pmod(F.xxhash64("doc_id"), F.ceil(load / load_per_part))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate
 from math import comb
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column
 
 from starweave.llm.shingles import n_shared, shingle_set, starts_run
 
@@ -21,6 +22,8 @@ _SKETCH_MISS = 1e-6
 _SHINGLES_AT_ONCE = 1024
 _SKETCHES_AT_ONCE = 32
 
+Count = int | np.ndarray | Column
+
 
 def least_agreement(similarity: float) -> int:
     """In how many places the sketches of two sets this similar agree, all but surely."""
@@ -65,26 +68,45 @@ class Similarity:
     def spanning_links(self, groups: Iterator[list[tuple]]) -> Iterator[tuple]:
         """Compare all (id, text) of each group exactly; link each text to the first it reaches."""
         for members in groups:
-            sets = [self._shingles(raw) for _, raw in members]
-            sizes = np.array([len(shingles) for shingles in sets])
-            labels = _components(self._reached(_intersections(sets), sizes[:, None] + sizes))
+            labels = _components(self._similar([raw for _, raw in members]))
             for at in np.flatnonzero(labels != np.arange(len(labels))):
                 yield members[at][0], members[labels[at]][0]
 
-    def links_to_first(self, groups: Iterator[list[tuple]]) -> Iterator[tuple]:
-        """(id, first id) for each (id, text) that is similar to the first of its group."""
+    def around_first(self, groups: Iterator[list[tuple]]) -> Iterator[tuple]:
+        """Measure each (id, text) against the first of its group, unless no text is near both.
+
+        Yields the first id, the id, whether they are similar, the number of the text's shingles,
+        and those that the first text lacks.
+        """
+        two_steps = replace(self, threshold=2 * self.threshold - 1)
         for (first_id, first_text), *others in groups:
             first = self._shingles(first_text)
             for doc_id, raw in others:
-                shingles = self._shingles(raw)
-                if self._reached(n_shared(shingles, first), len(shingles) + len(first)):
-                    yield doc_id, first_id
+                own = self._shingles(raw)
+                novel = own[first.take(first.searchsorted(own), mode="clip") != own]
+                sizes = len(own) - len(novel), len(own) + len(first)
+                if two_steps.reached(*sizes):
+                    yield first_id, doc_id, self.reached(*sizes), len(own), novel.view(np.int64)
+
+    def links_inward(self, groups: Iterator[list[tuple]]) -> Iterator[tuple]:
+        """Of rows (group, pivot, inside, id, text), link each outside to a similar one inside."""
+        for members in groups:
+            _, pivots, inside, ids, texts = zip(*members)
+            inward = self._similar(texts) & np.less.outer(inside, inside)
+            for at in np.flatnonzero(inward.any(axis=1)):
+                yield pivots[at], ids[at], ids[inward[at].argmax()]
+
+    def reached(self, shared: Count, total: Count) -> bool | np.ndarray | Column:
+        """Whether two sets are similar, by their intersection and the sum of their sizes."""
+        return shared * self.threshold.denominator >= (total - shared) * self.threshold.numerator
 
     def _shingles(self, raw: bytes) -> np.ndarray:
         return shingle_set(raw.lower().split(), self.shingle_words)
 
-    def _reached(self, shared: int | np.ndarray, total: int | np.ndarray) -> bool | np.ndarray:
-        return shared * self.threshold.denominator >= (total - shared) * self.threshold.numerator
+    def _similar(self, texts: Sequence[bytes]) -> np.ndarray:
+        sets = [self._shingles(raw) for raw in texts]
+        sizes = np.array([len(shingles) for shingles in sets])
+        return self.reached(_intersections(sets), sizes[:, None] + sizes)
 
 
 def _minwise_tokens(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:

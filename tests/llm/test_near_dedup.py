@@ -61,6 +61,24 @@ def test_crowds_of_near_copies_are_settled_in_small_groups(spark, monkeypatch):
     assert len(sizes) > 2 and max(sizes) < 1.3 * 64
 
 
+def test_a_fringe_keeps_all_its_links_while_most_of_it_never_meets_the_crowd(spark, monkeypatch):
+    base = words("fringe", 120)
+    rows = [edited(base, seed, 1 + seed % 5) for seed in range(400)]
+    # These reach the crowd only through the rare shingles of the copy that they derive from.
+    rows += [edited(rows[1 + 5 * at].split(), 1000 + at, 3) for at in range(20)]
+    fringes, set_aside = [], near_dedup._Forest._set_narrow_aside
+
+    def note_and_set_aside(forest, sides):
+        fringes.append(sides.filter("pivot = 0 AND NOT linked").count())
+        return set_aside(forest, sides)
+
+    monkeypatch.setattr(near_dedup._Forest, "_set_narrow_aside", note_and_set_aside)
+    result = ChosenPathJoin(node_load=72).components(documents(spark, rows))
+    assert by_id(result) == brute_force(rows)
+    whole, undecided, after_one_wave, *_ = fringes
+    assert 0 < undecided < whole / 2 and after_one_wave < undecided / 2
+
+
 @pytest.mark.parametrize(("threshold", "depth"), [(0.75, 1), (0.75, 8), (0.4, 3)])
 def test_the_number_of_trees_gives_the_target_recall(threshold, depth):
     draw, join = random.Random(0), ChosenPathJoin(threshold=threshold, recall=0.9)
