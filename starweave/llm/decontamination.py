@@ -42,7 +42,8 @@ class ContainmentSearch:
     Words are compared in lower case and without ASCII punctuation. An item with fewer than
     `shingle_words` words is one shingle; one without words, or without an id, matches nothing.
     `recall` is the least chance of finding an item that just meets the threshold; it rises quickly
-    above that. About `block_bytes` of the benchmark are broadcast at a time.
+    above that. About `block_bytes` of the benchmark are broadcast at a time. A very long document
+    is read whole, and gets a longer signature, so that the recall holds for it too.
     """
 
     threshold: float = 0.5

@@ -61,7 +61,7 @@ def remove_repeated_substrings(
     Earlier means in a document with a smaller id, or before it in the same document, overlapping or
     not. Strings never cross documents, and are judged on the input. Null, empty and short texts
     lose nothing. An anchor with more than `anchor_bytes` of segments is cut again, which has no
-    effect on the result.
+    effect on the result. A very long text is read whole, and its segments go to many shards.
 
     Returns `doc_id`, `n_bytes`, the maximal `removed` spans (`start`, exclusive `end`, in bytes),
     and the bytes that are `kept`, which are binary because a cut may fall inside a character.

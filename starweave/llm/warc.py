@@ -53,7 +53,8 @@ def write_archives(
     `min_revisit_bytes`, the one with the smallest id gets a response record, and the others revisit
     it. `captured_at` is a timestamp; if it is absent or null, the capture is dated 1970. A null URL
     becomes `about:blank`, and characters that no URL may hold are percent-encoded. Rows without an
-    id are left out, and of rows that share one, that with the greatest HTML is written.
+    id are left out, and of rows that share one, that with the greatest HTML is written. A very long
+    page is neither cut nor split: it is one record.
 
     Returns the `archive` names with their `n_records` and `n_bytes`.
     """
