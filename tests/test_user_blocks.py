@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.models import presets
+from starweave.functions.arrays import distinct_ids, sum_by, to_table
+from starweave.models import descent, presets
 from starweave.models.base import Learning
 from starweave.models.descent import Term, apply_changes
+from starweave.operators.block_arrays import Block, nested
 from starweave.operators.parallel import concurrently
 from starweave.operators.splits import dated_rows, rated_rows
 from starweave.operators.user_blocks import UserBlocks, rows_of
@@ -117,3 +119,29 @@ def test_changes_are_added_for_a_rare_movie_and_averaged_for_a_popular_one(spark
     )
     values = [row.x for row in sorted(moved.collect())]
     np.testing.assert_allclose(values, [[7] * 40, [6] * 40, [6] * 40], rtol=1e-5)
+
+
+def test_a_step_measures_slopes_that_terms_share_once(monkeypatch):
+    ids, widths, measure = np.arange(6), [], descent._top_curvature
+    ratings = to_table(user_id=ids, movie_id=ids % 2, rating=np.float32(ids), held=ids < 0)
+    users = to_table(block=0 * ids, user_id=ids, n_ratings=ids**0, ratings=nested(ratings, ids))
+    trainer, block = replace(presets.CLIPPED_MF, batch_rows=6), Block(users, {})
+
+    def noted(slopes):
+        widths.append(slopes.shape[1])
+        return measure(slopes)
+
+    monkeypatch.setattr(descent, "_top_curvature", noted)
+    trainer.learn(block, trainer.load(block) | {"mean": 3.0, "epoch": 0}, {})
+    assert widths == [1, trainer.rank, trainer.rank]
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 5000])
+@pytest.mark.parametrize("width", [1, 5, 60])
+def test_ids_are_grouped_and_numbered_beyond_sixteen_bits(n_rows, width):
+    draw = np.random.default_rng(0)
+    index, values = draw.integers(0, 70_000, n_rows), draw.integers(0, 9, (n_rows, width))
+    expected = np.zeros((70_000, width), values.dtype)
+    np.add.at(expected, index, values)
+    np.testing.assert_array_equal(sum_by(index, values, 70_000), expected)
+    np.testing.assert_equal(distinct_ids(-index), np.unique(-index, return_inverse=True))
