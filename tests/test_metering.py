@@ -71,3 +71,17 @@ def test_a_pass_adds_up_all_partitions_and_survives_a_lost_cache(spark, configur
         spark.catalog.clearCache()
         totals = rows.total(histogram, [70_001], batch_rows=7)
     assert rows.partitions > 1 and totals.tolist() == [at % 700 == 0 for at in range(70_001)]
+
+
+def test_the_driver_gets_large_sums_once_from_all_partitions(spark, monkeypatch):
+    rows, received = spark.range(6, numPartitions=6), []
+    collect = type(rows).toArrow
+
+    def measured(frame):
+        received.append((table := collect(frame)).nbytes)
+        return table
+
+    monkeypatch.setattr(type(rows), "toArrow", measured)
+    totals = TrainingRows(rows, 6).total(lambda table: np.arange(300_000.0), [300_000])
+    np.testing.assert_array_equal(totals, 6 * np.arange(300_000))
+    assert sum(received) < 1.1 * totals.nbytes
