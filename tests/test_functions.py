@@ -11,6 +11,7 @@ from starweave.functions.ratings import clip_to_scale, from_unit, min_max_scaled
 from starweave.functions.text import fixed_point
 from starweave.functions.timeline import closed_bin, day_deviation, half_open_bin
 from starweave.sources.tables import literal_table
+from tests.support import physical_plan
 
 
 def evaluate(spark, values, kind, expression):
@@ -102,3 +103,13 @@ def test_keyed_draws_are_uniform_independent_and_tied_to_their_key():
     np.testing.assert_allclose(np.quantile(draws, [0.1, 0.5, 0.9]), [0.1, 0.5, 0.9], atol=0.01)
     series = [*draws[1:].T, draws[:-1, 0], arrays.keyed_uniform(5, keys, 1)[1:, 0]]
     np.testing.assert_allclose(np.corrcoef(series), np.eye(5), atol=0.04)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 4, 1000])
+def test_long_vectors_are_totalled_in_one_shuffle(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    rows = spark.range(36).selectExpr("id % 2 a", "int(id % 3) b", "array_repeat(float(id), 40) x")
+    totals = vectors.vector_totals(rows, ["a", "b"], "x", 40)
+    assert physical_plan(totals).count("Exchange") == 1
+    expected = [(at % 2, at % 3, [sum(range(at, 36, 6))] * 40) for at in range(6)]
+    assert sorted(totals.collect()) == sorted(expected)
