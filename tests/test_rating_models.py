@@ -1,5 +1,6 @@
 """Trainers of rating models, against planted structure and plain single-machine versions."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from starweave.functions.arrays import to_table
 from starweave.models import presets
 from starweave.models.base import Learning, NotConvergedError
 from starweave.models.biases import fit_biases
@@ -15,9 +17,10 @@ from starweave.models.coclustering import CoClusteringTrainer
 from starweave.models.indicator_models import FactorizationMachineTrainer, OneHotNetworkTrainer
 from starweave.models.item_autoencoder import ItemAutoencoderTrainer
 from starweave.models.loading import load_model
-from starweave.models.rating_rbm import RatingRbmTrainer
+from starweave.models.rating_rbm import RatingRbmTrainer, _Sampler
 from starweave.models.rbm_classifier import classify_ratings
 from starweave.models.spectral import TruncatedSvd
+from starweave.operators.block_arrays import Block, nested
 from starweave.operators.parallel import concurrently
 from starweave.operators.splits import dated_rows, rated_pairs, rated_rows
 from starweave.plans.training import jobs
@@ -290,3 +293,20 @@ def test_classifier_job_tests_on_an_exact_fifth(spark, odd_dir, odd_ratings, tmp
     assert rows.is_test.sum() == np.ceil(len(rows) / 5) and rows.pred_class.between(1, 5).all()
     error = ((rows.pred_class - rows.rating)[rows.is_test] ** 2).mean()
     assert current(spark, str(tmp_path)).figures["test_mse"] == pytest.approx(error)
+
+
+def test_sampling_makes_no_copy_of_the_weights_for_every_rating():
+    rows, ids, n_units = np.arange(50_000), np.arange(1000), 17
+    ratings = to_table(
+        row_id=rows, user_id=rows // 50, movie_id=rows % 50, rating=1.0 + rows % 5, held=rows < 0
+    )
+    sizes = np.full(len(ids), 50)
+    users = to_table(block=0 * ids, user_id=ids, n_ratings=sizes, ratings=nested(ratings, ids))
+    block, sampler = Block(users, {}), _Sampler(np.zeros(n_units, np.float32), 3.0, (0, 0))
+    tracemalloc.start()
+    try:
+        sampler.contrasts(block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(rows) * 5 * n_units * 4
