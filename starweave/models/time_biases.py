@@ -11,7 +11,7 @@ at most 30 rows and a user at most one per day, so windows over them are bounded
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,9 @@ class TimeBiasTrainer:
     def fit(self, training: DataFrame, held_out: DataFrame | None = None) -> FactorModel:
         """Train on ratings with valid days, noting the errors of both sets after every epoch."""
         times, history = ["day_no", half_open_bin().alias("time_bin")], History()
-        with RatingMatrix(training, held_out, width=8 * N_BINS, extra_columns=times) as matrix:
+        with RatingMatrix(
+            training, held_out, width=8, movie_width=8 * N_BINS, extra_columns=times
+        ) as matrix:
             days, bins = _zeros(matrix)
 
             def note(figures: dict, *tables: DataFrame) -> None:
@@ -130,13 +132,13 @@ def _held_out_figures(matrix: RatingMatrix, days: DataFrame, bins: DataFrame) ->
     if matrix.held_out is None:
         return {}
     movies = bins.groupBy("movie_id").agg(F.max("bias").alias("bias"), bin_biases("bin_bias"))
-    by_day = F.map_from_entries(F.collect_list(F.struct("day_no", "day_bias"))).alias("by_day")
-    users = days.groupBy("user_id", "bias", "drift", "mean_day").agg(by_day)
     terms = [
         F.col("user_bias") + F.col("user_drift") * day_deviation(mean_day="user_mean_day"),
-        F.try_element_at("user_by_day", "day_no"),
+        F.col("user_day_bias"),
         F.col("movie_bias") + F.get("movie_bin_biases", "time_bin"),
     ]
     error = F.col("rating") - sum((F.coalesce(term, F.lit(0)) for term in terms), matrix.mean or 0)
-    rows = matrix.held_out.joined("left", user=users, movie=movies)
+    rows = matrix.held_out.joined("left", user=_users(days), movie=movies)
+    by_day = days.select(*_DAY_KEY, "day_bias")
+    rows = replace(matrix.held_out, rows=rows).joined("left", user=by_day)
     return error_figures("held_out", *rows.agg(F.count("*"), F.sum(error * error)).first())

@@ -69,8 +69,9 @@ class RatingRows:
 class RatingMatrix(Loop):
     """The `training` and `held_out` ratings as `RatingRows`, in a loop of their own.
 
-    `width` is the most numbers per user or movie that the trainer joins to them. `counts` has, per
-    side, the `n_ratings` and `stars` of each key with training ratings, and `sizes` their number.
+    `width` is the most numbers that the trainer joins to a rating from one side. A movie's table
+    may hold more, such as some per time bin: its `movie_width`. `counts` has, per side, the
+    `n_ratings` and `stars` of each key with training ratings, and `sizes` their number.
     """
 
     def __init__(
@@ -79,6 +80,7 @@ class RatingMatrix(Loop):
         held_out: DataFrame | None = None,
         *,
         width: int,
+        movie_width: int | None = None,
         extra_columns: Sequence[Column | str] = (),
     ):
         spark = training.sparkSession
@@ -93,7 +95,7 @@ class RatingMatrix(Loop):
             self.counts[side], seen = self.measure(f"{side} counts", counts, size="count(*)")
             self.sizes[side] = seen["size"]
         self._broadcasts_movies = self.sizes["movie"] * (
-            64 + 9 * width
+            64 + 9 * (movie_width or width)
         ) <= BROADCAST_BYTES.get(spark)
         self.training = self._lay_out("training", training, self.n_ratings, width)
         self.held_out = None
