@@ -17,6 +17,7 @@ from starweave.operators.parallel import in_whole_waves, over_all_cores
 
 TILE_USERS = 50_000
 TILE_MOVIES = 20_000
+TILE_SEEN = 250_000
 
 # Few enough users per matrix product that their scores stay in the processor's cache.
 _USERS_PER_PRODUCT = 128
@@ -35,10 +36,12 @@ def top_movies(
     """Each user's `count` best movies outside `seen`, by the dot product of their `factors`.
 
     This is exact. The matrix of scores is cut into tiles of bounded size; a task multiplies out
-    one tile and keeps only its best movies per user. Scores are rounded to six decimals, and ties
-    go to the lower movie id.
+    one tile and keeps only its best movies per user. It also holds the tile's share of `seen`, so
+    there are enough tiles to bound that too. Scores are rounded to six decimals, and ties go to the
+    lower movie id.
     """
-    n_rows = in_whole_waves(users.sparkSession, users.count() / TILE_USERS)
+    needed = max(users.count() / TILE_USERS, seen.count() / TILE_SEEN)
+    n_rows = in_whole_waves(users.sparkSession, needed)
     n_columns = max(ceil(movies.count() / tile_movies), 1)
     n_tiles = n_rows * n_columns
     row_start = random_bucket(n_rows, 0, "user_id") * n_columns

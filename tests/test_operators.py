@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.operators import nearest
 from starweave.operators.histories import history_pages, whole_histories
 from starweave.operators.joins import lookup
 from starweave.operators.ordering import first_rows, number_rows
@@ -131,3 +132,20 @@ def test_audience_estimates_are_close(spark, request, tables):
         exact = [len(bins[time_bin].drop_duplicates(key)) for key in keys]
         assert n_ratings == len(bins[time_bin])
         assert distinct == pytest.approx(exact, rel=0.05, abs=3)
+
+
+def test_a_tile_holds_a_bounded_share_of_seen_pairs_when_few_users_are_asked(spark, monkeypatch):
+    best_in_tile = nearest._best_in_tile
+
+    def bounded(factors, excluded, *settings):
+        if excluded.num_rows > 1500:
+            raise MemoryError(f"{excluded.num_rows} seen pairs in one tile")
+        return best_in_tile(factors, excluded, *settings)
+
+    monkeypatch.setattr(nearest, "TILE_SEEN", 1000)
+    monkeypatch.setattr(nearest, "_best_in_tile", bounded)
+    users = spark.range(2).selectExpr("id AS user_id", "array(1D) AS factors")
+    movies = spark.range(3).selectExpr("id AS movie_id", "array(double(id)) AS factors")
+    seen = spark.range(30_000).selectExpr("id AS user_id", "2 - id % 2 AS movie_id")
+    best = nearest.top_movies(users, movies, seen, rank=1, count=1)
+    assert sorted(best.collect()) == [(0, 1, 1, 1.0), (1, 1, 2, 2.0)]
