@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.operators.joins import fits_broadcast, join_large, lookup
+from starweave.operators.parallel import in_whole_waves
+from starweave.settings import MAX_SORT_ROWS
 from starweave.sources.storage import materialize
 
 
@@ -22,13 +24,22 @@ def number_rows(
     order_by: Sequence[Column | str],
     name: str = "seq_no",
     first: int = 1,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Add each row's place in its group, counted from `first` without gaps.
 
     `within` names non-null columns and `order_by` must not tie. The result is sorted by both.
+    Given `n_rows`, the number of rows, its partitions stay bounded whatever the session's number of
+    shuffle partitions, and so does the memory of the tasks that sort or write them.
     """
+    spark, order = rows.sparkSession, [*within, *order_by]
+    if (tasks := n_rows / MAX_SORT_ROWS.get(spark)) > 1:
+        ordered = rows.repartitionByRange(in_whole_waves(spark, tasks), *order)
+        ordered = ordered.sortWithinPartitions(*order)
+    else:
+        ordered = rows.orderBy(*order)
     ranged = materialize(
-        rows.orderBy(*within, *order_by).withColumns(
+        ordered.withColumns(
             {"_run": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
         )
     )

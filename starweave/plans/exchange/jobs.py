@@ -97,7 +97,8 @@ def export_colon_ratings(
     """Export the training set as `user::movie::rating::day` lines in movie-user order."""
     training = rated_rows(read_ratings(spark, data_dir)).filter("day_no IS NOT NULL")
     named = training.withColumn("file_name", F.lit("train.dat"))
-    lines = number_rows(named, ["file_name"], ROW_ORDERS["mu"], "line_no").select(
+    numbered = number_rows(named, ["file_name"], ROW_ORDERS["mu"], "line_no", n_rows=named.count())
+    lines = numbered.select(
         "file_name",
         "line_no",
         F.concat_ws("::", "user_id", "movie_id", "rating", "day_no").alias("line"),

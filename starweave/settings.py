@@ -35,3 +35,6 @@ MAX_BLOCK_PARTITIONS = Setting("spark.starweave.maxBlockPartitions", 20_000)
 
 # Training data is cut into this many blocks, or into a multiple of it if these would be too large.
 TRAINING_TASKS = Setting("spark.starweave.trainingTasks", 8)
+
+# A sort whose size is known gets at least one task for this many rows.
+MAX_SORT_ROWS = Setting("spark.starweave.maxSortRows", 500_000)

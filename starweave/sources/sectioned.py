@@ -43,9 +43,9 @@ def lay_out_files(
 
     order = ROW_ORDERS["mu"]
     wanted = rows.filter(F.col("section").isin(*placements))
-    numbered = number_rows(
-        wanted.select("section", *dict.fromkeys([*order, *fields])), ["section"], order
-    )
+    wanted = wanted.select("section", *dict.fromkeys([*order, *fields]))
+    sizes = {key: size for layout in layouts.values() for key, size in layout.section_sizes.items()}
+    numbered = number_rows(wanted, ["section"], order, n_rows=sum(sizes.values()))
     files = F.coalesce(
         *(F.when(F.col("section") == key, F.array(places)) for key, places in placements.items())
     )

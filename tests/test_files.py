@@ -239,3 +239,13 @@ def test_a_stopped_run_to_a_submission_resumes_after_its_last_stage(
     (file,) = published(spark, tmp_path / "submission", "files").glob("mu_means_qual_*")
     values = by_file(result.filter("idx = 5").select("seq_no", "pred").collect())[()]
     assert file_lines(file) == [f"{value:.3f}" for value in values]
+
+
+@pytest.mark.parametrize("job", [exchange.export_matrix_market_time, exchange.export_colon_ratings])
+def test_an_export_is_sorted_and_written_in_bounded_parts(spark, configure, tmp_path, job):
+    rows = [(at, at % 97, 1 + at % 3, 1 + at, 1 + at % 5, 1) for at in range(2000)]
+    write_table(tmp_path, "ratings", rows)
+    configure({"spark.starweave.maxSortRows": 200, "spark.sql.shuffle.partitions": 2})
+    lines = job(spark, str(tmp_path))
+    assert max(lines.rdd.glom().map(len).collect()) < 2 * 200
+    assert_matches_sql(lines, job, str(tmp_path))
