@@ -4,9 +4,10 @@ from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starweave.models.neighbours import deal_to_tasks, fit_neighbours
+from starweave.models.neighbours import _common_sums, _merged, deal_to_tasks, fit_neighbours
 from starweave.models.pmf import PmfModel
 from starweave.models.pmf_training import PmfTrainer
 from starweave.operators.loops import Loop
@@ -264,3 +265,19 @@ def test_fewer_users_than_places_all_become_neighbours(spark, n_users):
         "id AS user_id", "array(1e300D, id * 1e-300D) AS factors"
     )
     assert len(similar_users(users, 2, 10).collect()) == n_users * (n_users - 1)
+
+
+@pytest.mark.parametrize("ends", [(0, 299), (-(2**63), 2**63 - 1)])
+def test_the_sums_of_a_pair_of_movies_travel_exactly_in_a_few_bytes(ends):
+    draw, ids = np.random.default_rng(0), np.array([ends[0], *range(1, 299), ends[1]])
+    stars = draw.integers(1, 6, (1000, 300)) * (draw.random((1000, 300)) < 0.05)
+    (user, movie), rated = np.nonzero(stars), np.sign(stars)
+    rows = pa.table({"user_id": user, "movie_id": ids[movie], "rating": stars[user, movie]})
+    part = next(_common_sums(rows, 0, 1))
+    partners, sums = _merged([part, part])
+
+    sides = zip((0, 1, 0, 2, 0, 1), (0, 0, 1, 0, 2, 1))
+    expected = np.array([(rated * stars**x)[:, 0] @ (rated * stars**y) for x, y in sides])
+    np.testing.assert_array_equal(partners, ids[expected[0] > 0])
+    np.testing.assert_array_equal(sums, 2 * expected[:, expected[0] > 0])
+    assert sum(len(own) for own in part.values() if isinstance(own, bytes)) < 8 * len(partners)
