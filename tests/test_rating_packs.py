@@ -71,3 +71,8 @@ def test_a_busy_user_is_not_packed_into_one_task(spark, configure):
     )
     with RatingMatrix(ratings, width=2) as matrix:
         assert not rating_packs.can_pack(matrix, 2)
+
+
+def test_an_iteration_is_a_single_job(spark, odd_ratings):
+    short = PmfTrainer(rank=1, passes=1, iterations=2, tolerance=0)
+    assert extra_jobs(spark, rated_rows(odd_ratings), short, replace(short, iterations=5)) == 3
