@@ -76,3 +76,8 @@ def test_a_busy_user_is_not_packed_into_one_task(spark, configure):
 def test_an_iteration_is_a_single_job(spark, odd_ratings):
     short = PmfTrainer(rank=1, passes=1, iterations=2, tolerance=0)
     assert extra_jobs(spark, rated_rows(odd_ratings), short, replace(short, iterations=5)) == 3
+
+
+def test_packed_nonnegative_factors_are_those_of_the_joins(odd_ratings, monkeypatch):
+    trainer = PmfTrainer(rank=3, passes=1, iterations=2, components_at_once=2, nonnegative=True)
+    assert_same_as_joined(trainer, odd_ratings, monkeypatch)
