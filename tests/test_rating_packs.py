@@ -81,3 +81,8 @@ def test_an_iteration_is_a_single_job(spark, odd_ratings):
 def test_packed_nonnegative_factors_are_those_of_the_joins(odd_ratings, monkeypatch):
     trainer = PmfTrainer(rank=3, passes=1, iterations=2, components_at_once=2, nonnegative=True)
     assert_same_as_joined(trainer, odd_ratings, monkeypatch)
+
+
+def test_a_pass_over_all_components_at_once_takes_two_jobs(spark, odd_ratings):
+    short = PmfTrainer(rank=2, passes=1, components_at_once=2, iterations=1, nonnegative=True)
+    assert extra_jobs(spark, rated_rows(odd_ratings), short, replace(short, passes=3)) == 4
