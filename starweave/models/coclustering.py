@@ -7,18 +7,22 @@ means into one `offset` per block leaves: user mean + movie mean + offset.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import sqrt
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.domain import OTHER_SIDE, SIDES
+from starweave.functions.arrays import Arrays, to_matrix, to_table
 from starweave.functions.draws import random_bucket
 from starweave.functions.vectors import constant_array
 from starweave.models.base import History, RatingModel, attach
 from starweave.operators.rating_matrix import RatingMatrix, RatingRows
+from starweave.operators.rating_packs import RatingPacks, can_pack
 
 
 @dataclass
@@ -62,17 +66,12 @@ class CoClusteringTrainer:
                 side: counts.selectExpr(f"{side}_id", "stars / n_ratings AS mean")
                 for side, counts in matrix.counts.items()
             }
-            rows = matrix.training.joined(**means).selectExpr(
-                *matrix.training.keys, "rating", "rating - user_mean - movie_mean AS residual"
-            )
-            ratings, history = replace(matrix.training, rows=matrix.cache("rest", rows)), History()
             clusters = {side: self._random_clusters(side, means[side]) for side in SIDES}
-            offsets, best = np.empty((1, 0)), 0
-            for sweep in range(self.sweeps + 1 if matrix.n_ratings else 0):
-                for side in ("movie", "user") if sweep else ():
-                    moved = _best_clusters(ratings, side, clusters[OTHER_SIDE[side]], offsets)
-                    clusters[side] = matrix.store(side, moved)
-                offsets, losses = self._assess(ratings, clusters, matrix.mean)
+            is_packed = can_pack(matrix, 3 * self.starts * self.user_clusters)
+            run = self._packed_sweeps if is_packed else self._joined_sweeps
+            offsets, best, history = np.empty((1, 0)), 0, History()
+            sweeps = run(matrix, means, clusters) if matrix.n_ratings else ()
+            for sweep, (offsets, losses) in enumerate(sweeps):
                 best = int(losses.argmin())
                 history.note(sweep=sweep, train_rmse=sqrt(max(losses[best], 0) / matrix.n_ratings))
             users, movies = (
@@ -92,6 +91,50 @@ class CoClusteringTrainer:
         clusters = F.array(*(random_bucket(count, self.seed, *lot) for lot in lots))
         return keys.select(f"{side}_id", clusters.alias("clusters"))
 
+    def _joined_sweeps(
+        self, matrix: RatingMatrix, means: dict[str, DataFrame], clusters: dict[str, DataFrame]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Move the `clusters` in place, and yield the offsets and errors of every sweep."""
+        rows = matrix.training.joined(**means).selectExpr(
+            *matrix.training.keys, "rating", "rating - user_mean - movie_mean AS residual"
+        )
+        ratings, offsets = replace(matrix.training, rows=matrix.cache("rest", rows)), None
+        for sweep in range(self.sweeps + 1):
+            for side in ("movie", "user") if sweep else ():
+                moved = _best_clusters(ratings, side, clusters[OTHER_SIDE[side]], offsets)
+                clusters[side] = matrix.store(side, moved)
+            offsets, losses = self._assess(ratings, clusters, matrix.mean)
+            yield offsets, losses
+
+    def _packed_sweeps(
+        self, matrix: RatingMatrix, means: dict[str, DataFrame], clusters: dict[str, DataFrame]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same in one pass a sweep, which moves the users and sums by their cluster and movie.
+
+        Both the offsets and the movies' next clusters follow from these sums.
+        """
+        users = clusters["user"].selectExpr("user_id", "CAST(clusters AS array<double>) AS values")
+        packs = RatingPacks(matrix, users, self.starts)
+        rows = matrix.cache("rest", packs.rows.select("counts", "movies", "targets", "values"))
+        movie_means = packs.movies["stars"].to_numpy() / packs.movies["n_ratings"].to_numpy()
+        drawn = clusters["movie"].toArrow().sort_by("movie_id")["clusters"]
+        state = _Sweep(movie_means, to_matrix(drawn, self.starts).T, None)
+        shape = (3, self.starts, self.user_clusters, len(movie_means))
+        for sweep in range(self.sweeps + 1):
+            sums, (squares,) = packs.by_movie(rows, state.add_sums, int(np.prod(shape[:3])))
+            sums = sums.reshape(shape)
+            members = np.eye(self.movie_clusters)[state.movie_clusters]
+            counts, stars, residuals = np.einsum("ksum,smc->ksuc", sums, members)
+            offsets = _offsets(counts, stars, matrix.mean)
+            yield offsets, squares + (counts * offsets**2 - 2 * offsets * residuals).sum((1, 2))
+            if sweep < self.sweeps:
+                moved = np.array([*map(_cheapest, sums[0], sums[2], offsets)])
+                state = replace(state, movie_clusters=moved, offsets=offsets)
+        final = state.movie_clusters.T.astype(np.int32)
+        movies = to_table(movie_id=packs.movie_ids, clusters=final)
+        clusters["movie"] = matrix.session.createDataFrame(movies)
+        clusters["user"] = packs.by_user(state.users, "user_id bigint, clusters array<int>")
+
     def _assess(
         self, ratings: RatingRows, clusters: dict[str, DataFrame], overall: float
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -112,13 +155,70 @@ class CoClusteringTrainer:
         ):
             sums[block] = own
         counts, stars, residuals, squares = sums.T.reshape(-1, *shape)
+        offsets = _offsets(counts, stars, overall)
+        return offsets, (squares - 2 * offsets * residuals + counts * offsets**2).sum((1, 2))
 
-        def mean(axis: tuple[int, ...]) -> np.ndarray:
-            n = counts.sum(axis, keepdims=True)
-            return np.where(n > 0, stars.sum(axis, keepdims=True) / n.clip(min=1), overall)
 
-        offsets = np.where(counts > 0, mean(()) - mean((1,)) - mean((2,)), -overall)
-        return offsets, (squares - 2 * offsets * residuals + counts * offsets**2).sum((1, 2))
+@dataclass(frozen=True)
+class _Sweep:
+    """What decides the users' clusters. Without `offsets`, they keep the packs' random ones."""
+
+    movie_means: np.ndarray
+    movie_clusters: np.ndarray
+    offsets: np.ndarray | None
+
+    def users(self, pack: Arrays) -> pa.Table:
+        """Each user's `clusters`: one per start."""
+        clusters = self._user_clusters(pack, *self._ratings(pack))
+        return to_table(user_id=pack["user_ids"], clusters=clusters.T.astype(np.int32))
+
+    def add_sums(self, pack: Arrays, sums: np.ndarray) -> np.ndarray:
+        """Add the counts, stars and residuals by start, user cluster and movie; return squares."""
+        user, movie, residuals = self._ratings(pack)
+        sums = sums.reshape(3, len(self.movie_clusters), -1)
+        for start, clusters in enumerate(self._user_clusters(pack, user, movie, residuals)):
+            cells = (clusters * len(self.movie_means)).take(user) + movie
+            for total, weights in zip(sums[:, start], (None, pack["targets"], residuals)):
+                total += np.bincount(cells, weights, len(total))
+        return np.array([np.square(residuals).sum()])
+
+    def _ratings(self, pack: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        counts, ratings, movie = pack["counts"], pack["targets"], pack["movies"].astype(np.intp)
+        user = np.arange(len(counts)).repeat(counts)
+        user_means = np.bincount(user, ratings) / counts
+        return user, movie, ratings - user_means.take(user) - self.movie_means.take(movie)
+
+    def _user_clusters(
+        self, pack: Arrays, user: np.ndarray, movie: np.ndarray, residuals: np.ndarray
+    ) -> np.ndarray:
+        if self.offsets is None:
+            return pack["values"].astype(np.intp)
+        n_users, best = len(pack["counts"]), []
+        for clusters, offsets in zip(self.movie_clusters, self.offsets):
+            cells, size = (clusters * n_users).take(movie) + user, offsets.shape[1] * n_users
+            sums = (np.bincount(cells, own, size).reshape(-1, n_users) for own in (None, residuals))
+            best.append(_cheapest(*sums, offsets.T))
+        return np.array(best)
+
+
+def _offsets(counts: np.ndarray, stars: np.ndarray, overall: float) -> np.ndarray:
+    """The offsets from the ratings' counts and sums by start, user cluster and movie cluster."""
+
+    def mean(axis: tuple[int, ...]) -> np.ndarray:
+        n = counts.sum(axis, keepdims=True)
+        return np.where(n > 0, stars.sum(axis, keepdims=True) / n.clip(min=1), overall)
+
+    return np.where(counts > 0, mean(()) - mean((1,)) - mean((2,)), -overall)
+
+
+def _cheapest(counts: np.ndarray, residuals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per key, the first cluster with the least squared error.
+
+    All arrays have a row per cluster of the other side. The sums have a column per key, and the
+    `offsets` one per cluster to choose from.
+    """
+    sums, weights = np.vstack([counts, residuals]), np.vstack([offsets**2, -2 * offsets])
+    return np.einsum("ok,oc->ck", sums, weights).argmin(axis=0)
 
 
 def _best_clusters(

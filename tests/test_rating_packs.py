@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from starweave.models import pmf_training
+from starweave.models.coclustering import CoClusteringTrainer
 from starweave.models.pmf_training import PmfTrainer
 from starweave.operators import rating_packs
 from starweave.operators.rating_matrix import RatingMatrix
@@ -86,3 +87,8 @@ def test_packed_nonnegative_factors_are_those_of_the_joins(odd_ratings, monkeypa
 def test_a_pass_over_all_components_at_once_takes_two_jobs(spark, odd_ratings):
     short = PmfTrainer(rank=2, passes=1, components_at_once=2, iterations=1, nonnegative=True)
     assert extra_jobs(spark, rated_rows(odd_ratings), short, replace(short, passes=3)) == 4
+
+
+def test_a_sweep_of_coclustering_is_a_single_job(spark, odd_ratings):
+    short = CoClusteringTrainer(sweeps=1, starts=2)
+    assert extra_jobs(spark, rated_rows(odd_ratings), short, replace(short, sweeps=4)) == 3
