@@ -27,6 +27,9 @@ from starweave.settings import BROADCAST_BYTES
 MAX_PARTITION_VALUES = 32_000_000
 # ... and spare cores get partitions of their own only while these keep so many rows or numbers.
 MIN_PARTITION_ROWS, MIN_PARTITION_VALUES = 60_000, 800_000
+# A movie table goes through the driver in every step. Above this share of the broadcast limit, that
+# pays only if it is tiny beside the ratings that a join would shuffle: a byte for each, or less.
+SMALL_CATALOGUE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -95,9 +98,9 @@ class RatingMatrix(Loop):
             )
             self.counts[side], seen = self.measure(f"{side} counts", counts, size="count(*)")
             self.sizes[side] = seen["size"]
-        self._broadcasts_movies = self.sizes["movie"] * (
-            64 + 9 * (movie_width or width)
-        ) <= BROADCAST_BYTES.get(spark)
+        limit = BROADCAST_BYTES.get(spark)
+        limit = min(limit, max(limit * SMALL_CATALOGUE_SHARE, self.n_ratings))
+        self._broadcasts_movies = self.sizes["movie"] * (64 + 9 * (movie_width or width)) <= limit
         self.training = self._lay_out("training", training, self.n_ratings, width)
         self.held_out, self.sources, n_rows = None, [training], self.n_ratings
         if held_out is not None:

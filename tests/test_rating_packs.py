@@ -92,3 +92,15 @@ def test_a_pass_over_all_components_at_once_takes_two_jobs(spark, odd_ratings):
 def test_a_sweep_of_coclustering_is_a_single_job(spark, odd_ratings):
     short = CoClusteringTrainer(sweeps=1, starts=2)
     assert extra_jobs(spark, rated_rows(odd_ratings), short, replace(short, sweeps=4)) == 3
+
+
+@pytest.mark.parametrize(("n_ratings", "is_broadcast"), [(200, False), (20_000, True)])
+def test_a_sizeable_catalogue_is_broadcast_only_beside_many_ratings(
+    spark, configure, n_ratings, is_broadcast
+):
+    configure({"spark.starweave.broadcastBytes": 10_000})
+    ratings = spark.range(n_ratings).selectExpr(
+        "id AS row_id", "id % 77 AS user_id", "id % 100 AS movie_id", "3 AS rating"
+    )
+    with RatingMatrix(ratings, width=2) as matrix:
+        assert matrix.training.broadcasts_movies == is_broadcast
