@@ -36,11 +36,18 @@ def side_by_side(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
+def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """A column in one piece, which is copied only if it has several."""
+    if not isinstance(column, pa.ChunkedArray):
+        return column
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists, or of single numbers, without nulls as a 2-D array."""
-    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    numbers = whole.flatten() if pa.types.is_nested(whole.type) else whole
-    return numbers.to_numpy().reshape(len(whole), width)
+    lists = whole(lists)
+    numbers = lists.flatten() if pa.types.is_nested(lists.type) else lists
+    return numbers.to_numpy().reshape(len(lists), width)
 
 
 def to_table(**columns: np.ndarray | pa.Array) -> pa.Table:

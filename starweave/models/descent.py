@@ -223,7 +223,8 @@ class Descent(ABC):
             "squares": "train double, held_out double",
             **{axis: self.change_schema(axis, terms) for axis, terms in changed.items()},
         }
-        result, name = blocks.map(users, work, outputs, **shared), "epoch" if learns else "measured"
+        result = blocks.map(users, work, outputs, packs=learns, **shared)
+        name = "epoch" if learns else "measured"
         return blocks.measure(
             name, result, train="sum(squares.train)", held_out="sum(squares.held_out)"
         )

@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
+from starweave.functions.arrays import to_table, whole
 from starweave.functions.draws import random_bucket
+from starweave.functions.packing import packed, unpacked
 from starweave.functions.vectors import vector_totals
 from starweave.operators.block_arrays import AXIS_KEYS, Block
 from starweave.operators.joins import fits_broadcast, join_large
@@ -92,6 +94,7 @@ class UserBlocks(Loop):
             n_overflowing="count_if(overflows)",
         )
         self.splits_users, self._left_out, self._is_small = bool(seen["n_split"]), None, {}
+        self._packed_kinds: dict[str, pa.ListType] = {}
         if seen["n_overflowing"] or self._n_held_out > count * max_rows:
             rows, self._left_out = rows.filter("NOT held"), held_out
 
@@ -122,23 +125,35 @@ class UserBlocks(Loop):
         return ", ".join([*own, *more_columns])
 
     def map(
-        self, users: DataFrame, work: Work, outputs: Mapping[str, str], **tables: DataFrame
+        self,
+        users: DataFrame,
+        work: Work,
+        outputs: Mapping[str, str],
+        packs: bool = False,
+        **tables: DataFrame,
     ) -> DataFrame:
         """Apply `work` to each block of `users`, which sees stored `tables` by axis.
 
         It returns a table for each of the `outputs`, whose columns are given in DDL; `rows_of` gets
         one of them from the result. A parameter table is broadcast if it is measured to be small.
         Else each block gets the rows that it needs by a join.
+
+        If it `packs`, the lists of the output "users" become bytes, which makes them much cheaper
+        to hand on. A later `work` sees them as lists again.
         """
         struct = StructType.fromDDL(
             ", ".join(f"{name} struct<{ddl}>" for name, ddl in outputs.items())
         )
+        if packs:
+            struct = self._with_packed_users(struct)
+        kinds = dict(self._packed_kinds)
         schema, large = to_arrow_schema(struct), [a for a in tables if not self._fits(tables[a])]
         small = {axis: table.toArrow() for axis, table in tables.items() if axis not in large}
         small = self.session.sparkContext.broadcast(small)
 
         def results(rows: pa.Table, joined: Mapping[str, pa.Table]) -> Iterator[pa.RecordBatch]:
-            for name, table in work(Block(rows, small.value | joined)).items():
+            for name, table in work(Block(_unpack(rows, kinds), small.value | joined)).items():
+                table = _pack(table, kinds) if packs and name == "users" else table
                 yield from _as_column(table, name, schema).to_batches(max_chunksize=4096)
 
         def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,11 +162,12 @@ class UserBlocks(Loop):
 
         def map_group(rows: pa.Table, sent: pa.Table) -> pa.Table:
             joined = {axis: _from_column(sent[axis]) for axis in large}
-            return pa.Table.from_batches(results(rows, joined), schema)
+            return pa.Table.from_batches(results(rows, joined) if rows.num_rows else [], schema)
 
         if not large:
             return users.mapInArrow(map_partition, struct)
-        shares = (_shares(users, axis, tables[axis]) for axis in large)
+        rated = self.users if users.schema["ratings"].dataType == BinaryType() else users
+        shares = (_shares(rated, axis, tables[axis]) for axis in large)
         sent = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), shares)
         return users.groupBy("block").cogroup(sent.groupBy("to_block")).applyInArrow(
             map_group, struct
@@ -181,6 +197,14 @@ class UserBlocks(Loop):
             squares = predict(self._left_out).selectExpr("sum(pow(pred - rating, 2))").first()[0]
         return error_figures("held_out", self._n_held_out, squares)
 
+    def _with_packed_users(self, outputs: StructType) -> StructType:
+        users = outputs["users"].dataType
+        lists = StructType([field for field in users if isinstance(field.dataType, ArrayType)])
+        self._packed_kinds |= {field.name: field.type for field in to_arrow_schema(lists)}
+        fields = [StructField(f.name, BinaryType()) if f in lists.fields else f for f in users]
+        others = (output for output in outputs if output.name != "users")
+        return StructType([StructField("users", StructType(fields)), *others])
+
     def _fits(self, table: DataFrame) -> bool:
         """A parameter table keeps its size, so each kind is measured once."""
         if (kind := tuple(table.columns)) not in self._is_small:
@@ -210,9 +234,24 @@ def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(own)
 
 
+def _pack(users: pa.Table, kinds: Mapping[str, pa.ListType]) -> pa.Table:
+    columns = dict(zip(users.column_names, users.columns))
+    for name in columns.keys() & kinds.keys():
+        columns[name] = packed(whole(columns[name]).cast(kinds[name]))
+    return to_table(**columns)
+
+
+def _unpack(users: pa.Table, kinds: Mapping[str, pa.ListType]) -> pa.Table:
+    columns = dict(zip(users.column_names, users.columns))
+    for name in columns.keys() & kinds.keys():
+        if not pa.types.is_nested(columns[name].type):
+            columns[name] = unpacked(columns[name], kinds[name])
+    return to_table(**columns)
+
+
 def _as_column(table: pa.Table, name: str, schema: pa.Schema) -> pa.Table:
     fields = list(schema.field(name).type)
-    members = [table[field.name].combine_chunks().cast(field.type) for field in fields]
+    members = [whole(table[field.name]).cast(field.type) for field in fields]
     columns = {field.name: pa.nulls(table.num_rows, field.type) for field in schema}
     return pa.table(columns | {name: pa.StructArray.from_arrays(members, fields=fields)}, schema)
 
