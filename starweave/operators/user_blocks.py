@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StructField, StructType
 
 from starweave.functions.arrays import to_table, whole
 from starweave.functions.draws import random_bucket
@@ -138,7 +138,7 @@ class UserBlocks(Loop):
         one of them from the result. A parameter table is broadcast if it is measured to be small.
         Else each block gets the rows that it needs by a join.
 
-        If it `packs`, the lists of the output "users" become bytes, which makes them much cheaper
+        If it `packs`, the flat lists of the output "users" become bytes, which makes them much cheaper
         to hand on. A later `work` sees them as lists again.
         """
         struct = StructType.fromDDL(
@@ -199,7 +199,7 @@ class UserBlocks(Loop):
 
     def _with_packed_users(self, outputs: StructType) -> StructType:
         users = outputs["users"].dataType
-        lists = StructType([field for field in users if isinstance(field.dataType, ArrayType)])
+        lists = StructType([field for field in users if _is_flat_list(field.dataType)])
         self._packed_kinds |= {field.name: field.type for field in to_arrow_schema(lists)}
         fields = [StructField(f.name, BinaryType()) if f in lists.fields else f for f in users]
         others = (output for output in outputs if output.name != "users")
@@ -234,6 +234,15 @@ def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(own)
 
 
+def _is_flat_list(kind: DataType) -> bool:
+    """Whether it holds numbers or structs of them. Lists within lists cannot be `packed`."""
+    if not isinstance(kind, ArrayType):
+        return False
+    item = kind.elementType
+    members = [field.dataType for field in item] if isinstance(item, StructType) else [item]
+    return not any(isinstance(member, ArrayType) for member in members)
+
+
 def _pack(users: pa.Table, kinds: Mapping[str, pa.ListType]) -> pa.Table:
     columns = dict(zip(users.column_names, users.columns))
     for name in columns.keys() & kinds.keys():
