@@ -9,8 +9,8 @@ then scaled to the reach of all their ratings together. The same rule damps a mi
 one user or movie has many rows. A `pull` is a summed error gradient, pointing downhill.
 
 An epoch is one pass over the users' rows, which hold their ratings and their own parameters. It
-returns these rows anew, and rows of changes to the `shared` tables: those of the movies, and of any
-users that are split over blocks. An aggregate and a join apply the changes.
+returns these anew, block by block as bytes, and rows of changes to the `shared` tables: those of the
+movies, and of any users that are split over blocks. An aggregate and a join apply the changes.
 """
 
 from __future__ import annotations
@@ -221,11 +221,11 @@ class Descent(ABC):
 
         days = [f"days array<struct<day_no int, {_ddl(by_day)}>>"] if by_day else []
         outputs = {
-            "users": blocks.user_schema(_ddl(own), *days),
+            "users": blocks.user_schema(_ddl(own), *days, with_ratings=learns),
             "squares": "train double, held_out double",
             **{axis: self.change_schema(axis, terms) for axis, terms in changed.items()},
         }
-        result = blocks.map(users, work, outputs, packs=learns, **shared)
+        result = blocks.map(users, work, outputs, packs="blocks" if learns else None, **shared)
         name = "epoch" if learns else "measured"
         return blocks.measure(
             name, result, train="sum(squares.train)", held_out="sum(squares.held_out)"
@@ -291,7 +291,7 @@ class Descent(ABC):
         """Run an epoch on a block, and return its changes to the `shared` terms by axis."""
         before = {name: state[name].copy() for terms in shared.values() for name in terms}
         state |= {f"strain.{name}": np.zeros(len(state[name])) for name in self.all_terms()}
-        state["repetition"] = _repetition(block)
+        state["repetition"] = block.remembered("repetition", _repetition)
         self.run_epoch(block, state)
         return {axis: change_rows(block, terms, before, state) for axis, terms in shared.items()}
 
@@ -430,7 +430,8 @@ def _top_curvature(slopes: np.ndarray) -> float:
 
 def _repetition(block: Block) -> np.ndarray:
     """How much each training rating repeats others of the same user and movie."""
-    pairs = block.training_index("user") * block.axis("movie").size + block.training_index("movie")
+    users = block.training_index("user").astype(np.int64)
+    pairs = users * block.axis("movie").size + block.training_index("movie")
     _, pair, copies = np.unique(pairs, return_inverse=True, return_counts=True)
     return (1 - 1 / copies[pair]).astype(np.float32)
 

@@ -103,9 +103,7 @@ class FactorTrainer(Descent):
     def load(self, block: Block) -> Arrays:
         state = super().load(block)
         if self.day_bias:
-            mean_days = block.users["mean_day"].to_numpy()[block.axis("user").index]
-            distance = (block["day_no"] - mean_days).astype(np.float32)[:, None]
-            state["dev"] = np.sign(distance) * np.abs(distance) ** DRIFT_EXPONENT
+            state["dev"] = block.remembered("dev", _day_deviations)
         return state
 
     def gather(self, block: Block, state: Arrays, rows: np.ndarray) -> Arrays:
@@ -242,6 +240,12 @@ class ImplicitFactorTrainer(FactorTrainer):
         self.move(state, _IMPLICIT, term, movies, movies.sum_rows(shares, place), by_movie)
 
 
+def _day_deviations(block: Block) -> np.ndarray:
+    mean_days = block.users["mean_day"].to_numpy()[block.axis("user").index]
+    distance = (block["day_no"] - mean_days).astype(np.float32)[:, None]
+    return np.sign(distance) * np.abs(distance) ** DRIFT_EXPONENT
+
+
 def _refresh_whole_users(block: Block, state: Arrays, rows: np.ndarray) -> np.ndarray:
     """Recompute the implicit sums of the unsplit users in `rows`, and return these users' rows."""
     whole = rows[~block.is_listed("user")[block.axis("user").index[rows]]]

@@ -95,7 +95,7 @@ class ItemAutoencoderTrainer:
                         users.drop("encoder", *_MOMENTS), gradients, 2 * width + 1, **tables
                     )
                 step = partial(self._step, epoch=epoch, mean=mean)
-                stepped = blocks.map(users, step, outputs, packs=True, **tables)
+                stepped = blocks.map(users, step, outputs, packs="lists", **tables)
                 stepped = blocks.store("users", stepped)
                 users = rows_of(stepped, "users")
                 codes = blocks.store(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from typing import NamedTuple
+import pickle
+from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -67,10 +68,46 @@ class Block:
         order, n_training = np.argsort(is_held, kind="stable"), int((~is_held).sum())
         self._columns = {name: ratings[name].to_numpy()[order] for name in ratings.column_names}
         self.train, self.held = slice(0, n_training), slice(n_training, len(order))
-        self._axes, self._found, self._groups = {}, {}, {}
+        self._axes, self._found, self._groups, self._remembered = {}, {}, {}, {}
+
+    @classmethod
+    def from_bytes(cls, content: bytes, tables: Mapping[str, pa.Table]) -> Self:
+        """The inverse of `to_bytes`, with the `tables` of another pass."""
+        block = cls.__new__(cls)
+        vars(block).update(pickle.loads(content), tables=tables)
+        block._axes = {name: Axis(*parts) for name, parts in block._axes.items()}
+        return block
+
+    def to_bytes(self, users: pa.Table) -> bytes:
+        """The block with new rows of its `users`, which then lack the column `ratings`.
+
+        Its axes and all that it has `remembered` are kept, so no later pass works them out again.
+        They are kept as plain values, since executors need not be able to import these classes.
+        """
+        # The order of the rows and their axes tell all that these columns would.
+        implied = {"row_id", "held", *(key for axis in self._axes.values() for key in axis.keys)}
+        kept = {
+            "users": users.select([name for name in users.column_names if name != "ratings"]),
+            "_columns": {name: own for name, own in self._columns.items() if name not in implied},
+            "_axes": {
+                name: tuple(axis._replace(index=axis.index.astype(np.int32, copy=False)))
+                for name, axis in self._axes.items()
+            },
+        }
+        emptied = {name: {} for name in ("tables", "_found", "_groups")}
+        return pickle.dumps(vars(self) | kept | emptied, pickle.HIGHEST_PROTOCOL)
 
     def __getitem__(self, column: str) -> np.ndarray:
-        return self._columns[column]
+        if column in self._columns:
+            return self._columns[column]
+        axis = {key: axis for axis in self._axes.values() for key in axis.keys}[column]
+        return axis.keys[column].take(axis.index)
+
+    def remembered(self, name: str, compute: Callable[[Self], np.ndarray]) -> np.ndarray:
+        """What `compute` makes of the ratings, which is the same in every pass."""
+        if name not in self._remembered:
+            self._remembered[name] = compute(self)
+        return self._remembered[name]
 
     def axis(self, name: str) -> Axis:
         """One of `AXIS_KEYS`."""

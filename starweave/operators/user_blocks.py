@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property, partial, reduce
 from itertools import groupby, pairwise
 from math import ceil
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,10 @@ MAX_BLOCK_VALUES = 64_000_000
 MIN_BLOCK_ROWS = 12_000
 # A user is split if they would fill more than one such part of a block.
 BLOCK_PARTS = 4
+# A block that is handed on whole is cut into rows of this size, which the JVM allocates cheaply.
+PIECE_BYTES = 1 << 18
+
+_PIECES = "block int, piece_no int, piece binary"
 
 Work = Callable[[Block], Mapping[str, pa.Table]]
 
@@ -119,9 +124,10 @@ class UserBlocks(Loop):
         placed = users.repartitionById(self._partitions, "block")
         return self.store("ratings", placed.sortWithinPartitions("block", "user_id"))
 
-    def user_schema(self, *more_columns: str) -> str:
+    def user_schema(self, *more_columns: str, with_ratings: bool = True) -> str:
         """The columns of `users` and some more, in DDL."""
-        own = (f"{field.name} {field.dataType.simpleString()}" for field in self.users.schema)
+        fields = (field for field in self.users.schema if with_ratings or field.name != "ratings")
+        own = (f"{field.name} {field.dataType.simpleString()}" for field in fields)
         return ", ".join([*own, *more_columns])
 
     def map(
@@ -129,7 +135,7 @@ class UserBlocks(Loop):
         users: DataFrame,
         work: Work,
         outputs: Mapping[str, str],
-        packs: bool = False,
+        packs: Literal["lists", "blocks"] | None = None,
         **tables: DataFrame,
     ) -> DataFrame:
         """Apply `work` to each block of `users`, which sees stored `tables` by axis.
@@ -138,13 +144,16 @@ class UserBlocks(Loop):
         one of them from the result. A parameter table is broadcast if it is measured to be small.
         Else each block gets the rows that it needs by a join.
 
-        If it `packs`, the flat lists of the output "users" become bytes, which makes them much cheaper
-        to hand on. A later `work` sees them as lists again.
+        If it `packs` "lists", the flat lists of the output "users" become bytes, which makes them much
+        cheaper to hand on. A later `work` sees them as lists again. With "blocks", that output is
+        each whole block as a few rows of bytes. This is cheaper still, but only `map` can read it.
         """
+        if packs == "blocks":
+            outputs = {**outputs, "users": _PIECES}
         struct = StructType.fromDDL(
             ", ".join(f"{name} struct<{ddl}>" for name, ddl in outputs.items())
         )
-        if packs:
+        if packs == "lists":
             struct = self._with_packed_users(struct)
         kinds = dict(self._packed_kinds)
         schema, large = to_arrow_schema(struct), [a for a in tables if not self._fits(tables[a])]
@@ -152,9 +161,14 @@ class UserBlocks(Loop):
         small = self.session.sparkContext.broadcast(small)
 
         def results(rows: pa.Table, joined: Mapping[str, pa.Table]) -> Iterator[pa.RecordBatch]:
-            for name, table in work(Block(_unpack(rows, kinds), small.value | joined)).items():
-                table = _pack(table, kinds) if packs and name == "users" else table
-                yield from _as_column(table, name, schema).to_batches(max_chunksize=4096)
+            block = _block(rows, kinds, small.value | joined)
+            for name, table in work(block).items():
+                batch_rows = 4096
+                if name == "users" and packs == "blocks":
+                    table, batch_rows = _pieces(block.number, block.to_bytes(table)), 1
+                elif name == "users" and packs:
+                    table = _pack(table, kinds)
+                yield from _as_column(table, name, schema).to_batches(max_chunksize=batch_rows)
 
         def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _blocks_of(batches):
@@ -166,7 +180,7 @@ class UserBlocks(Loop):
 
         if not large:
             return users.mapInArrow(map_partition, struct)
-        rated = self.users if users.schema["ratings"].dataType == BinaryType() else users
+        rated = users if dict(users.dtypes).get("ratings", "binary") != "binary" else self.users
         shares = (_shares(rated, axis, tables[axis]) for axis in large)
         sent = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), shares)
         return users.groupBy("block").cogroup(sent.groupBy("to_block")).applyInArrow(
@@ -234,6 +248,22 @@ def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(own)
 
 
+def _block(
+    rows: pa.Table, kinds: Mapping[str, pa.ListType], tables: Mapping[str, pa.Table]
+) -> Block:
+    if "piece" not in rows.column_names:
+        return Block(_unpack(rows, kinds), tables)
+    pieces = (rows["piece"][at].as_buffer() for at in np.argsort(rows["piece_no"].to_numpy()))
+    return Block.from_bytes(b"".join(pieces), tables)
+
+
+def _pieces(number: int, content: bytes) -> pa.Table:
+    bounds = pa.array([*range(0, len(content), PIECE_BYTES), len(content)], pa.int32())
+    count, buffers = len(bounds) - 1, [None, bounds.buffers()[1], pa.py_buffer(content)]
+    pieces = pa.Array.from_buffers(pa.binary(), count, buffers)
+    return to_table(block=np.full(count, number), piece_no=np.arange(count), piece=pieces)
+
+
 def _is_flat_list(kind: DataType) -> bool:
     """Whether it holds numbers or structs of them. Lists within lists cannot be `packed`."""
     if not isinstance(kind, ArrayType):

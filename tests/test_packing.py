@@ -2,11 +2,15 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from starweave.functions.arrays import to_table
 from starweave.functions.packing import packed, unpacked
 from starweave.models import presets
+from starweave.operators import user_blocks
+from starweave.operators.block_arrays import Block, nested
 from starweave.operators.splits import dated_rows
 from starweave.operators.user_blocks import UserBlocks
 
@@ -49,3 +53,30 @@ def test_epochs_hand_users_on_as_bytes_and_learn_the_same(planted, monkeypatch):
     for table in ("users", "movies", "user_days"):
         one, other = (sorted(getattr(model, table).collect()) for model in models)
         assert one == other
+
+
+def test_epochs_hand_on_a_few_rows_per_block_and_not_one_per_user(planted, monkeypatch):
+    counts, map_blocks = [], UserBlocks.map
+
+    def noted(blocks, users, *arguments, **options):
+        counts.append(users.count())
+        return map_blocks(blocks, users, *arguments, **options)
+
+    monkeypatch.setattr(UserBlocks, "map", noted)
+    replace(presets.TIME_SVDPP, rank=4, epochs=1).fit(dated_rows(planted))
+    assert counts[-1] < counts[0] / 10
+
+
+def test_a_block_comes_back_from_its_pieces_in_any_order(monkeypatch):
+    monkeypatch.setattr(user_blocks, "PIECE_BYTES", 100)
+    ids = np.arange(6)
+    ratings = to_table(user_id=ids, movie_id=2**60 + ids % 2, rating=ids / 2, held=ids == 1)
+    users = to_table(block=0 * ids, user_id=ids, n_ratings=ids**0, ratings=nested(ratings, ids))
+    block = Block(users, {})
+    places = block.remembered("places", lambda own: own.axis("movie").index)
+    pieces = user_blocks._pieces(0, block.to_bytes(block.with_columns(bias=ids / 4)))
+    later = user_blocks._block(pieces[::-1], {}, {})
+    assert later.users["bias"].to_pylist() == (ids / 4).tolist() and later.held == block.held
+    np.testing.assert_array_equal(later.remembered("places", pytest.fail), places)
+    for column in ("user_id", "movie_id", "rating"):
+        np.testing.assert_array_equal(later[column], block[column], strict=True)
