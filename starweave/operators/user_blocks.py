@@ -81,15 +81,16 @@ class UserBlocks(Loop):
         # A block is bounded anyway, and at this value Spark does not measure a batch row by row.
         self.session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2**31 - 1)
 
-        rows, self._measures = self.take(rows), {"n_ratings": "count_if(NOT held)"}
-        for name, column in (user_means or {}).items():
-            self._measures[name] = f"coalesce(avg({column}) FILTER (WHERE NOT held), 0)"
+        rows, self._user_means = self.take(rows), dict(user_means or {})
+        measures = {"n_ratings": "count_if(NOT held)"}
+        for name, column in self._user_means.items():
+            measures[name] = f"coalesce(avg({column}) FILTER (WHERE NOT held), 0)"
         part_rows = max_rows / BLOCK_PARTS
         piece_rows = ceil(max(self.n_ratings / count / BLOCK_PARTS, min(min_rows, part_rows)))
         sizes = rows.groupBy("user_id").agg(
             F.expr(f"least(ceil(count_if(NOT held) / {piece_rows}), {count}) AS pieces"),
             F.expr(f"count_if(held) > {part_rows} AS overflows"),
-            *(F.expr(f"{measure} AS {name}") for name, measure in self._measures.items()),
+            *(F.expr(f"{measure} AS {name}") for name, measure in measures.items()),
         )
         # Only a few users per block can be this large, which bounds the broadcast.
         large, seen = self.measure(
@@ -104,7 +105,7 @@ class UserBlocks(Loop):
             rows, self._left_out = rows.filter("NOT held"), held_out
 
         piece = random_bucket(F.greatest("pieces", F.lit(1)), 1, "row_id")
-        self._rating = F.struct(*(name for name in rows.columns if name != "user_id"))
+        self._rating_fields = [name for name in rows.columns if name != "user_id"]
         self.ratings = rows.join(F.broadcast(large.filter("pieces > 1")), "user_id", "left")
         self.ratings = self.ratings.withColumn(
             "block", (random_bucket(count, 0, "user_id") + piece) % count
@@ -116,13 +117,24 @@ class UserBlocks(Loop):
 
         `n_ratings` and the `user_means` cover all of the user's training ratings.
         """
-        users = self.ratings.groupBy("block", "user_id").agg(
-            F.expr("isnotnull(max(pieces)) AS is_split"),
-            *(F.expr(f"coalesce(max({n}), {sql}) AS {n}") for n, sql in self._measures.items()),
-            F.sort_array(F.collect_list(self._rating)).alias("ratings"),
-        )
-        placed = users.repartitionById(self._partitions, "block")
-        return self.store("ratings", placed.sortWithinPartitions("block", "user_id"))
+        fields, means = self._rating_fields, self._user_means
+        struct = self.ratings.select(
+            "block",
+            "user_id",
+            F.isnotnull("pieces").alias("is_split"),
+            "n_ratings",
+            *means,
+            F.array(F.struct(*fields)).alias("ratings"),
+        ).schema
+        schema = to_arrow_schema(struct)
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _blocks_of(batches):
+                yield from _by_user(rows, fields, means).cast(schema).to_batches(max_chunksize=4096)
+
+        placed = self.ratings.select("block", "user_id", "n_ratings", *means, *fields)
+        placed = placed.repartitionById(self._partitions, "block").sortWithinPartitions("block")
+        return self.store("ratings", placed.mapInArrow(gather, struct))
 
     def user_schema(self, *more_columns: str, with_ratings: bool = True) -> str:
         """The columns of `users` and some more, in DDL."""
@@ -248,6 +260,31 @@ def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(own)
 
 
+def _by_user(rows: pa.Table, fields: list[str], means: Mapping[str, str]) -> pa.Table:
+    """A block's ratings as rows of `users`. Only those of split users come with their figures."""
+    order = [(name, "ascending") for name in ("user_id", *fields)]
+    rows = rows.combine_chunks().sort_by(order, null_placement="at_start")
+    ids, is_training = rows["user_id"].to_numpy(), ~rows["held"].to_numpy()
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    users = rows.take(starts)
+
+    def total(values: np.ndarray, kind: type) -> np.ndarray:
+        return np.add.reduceat(np.where(is_training, values, 0), starts, dtype=kind)
+
+    figures = {"n_ratings": total(is_training, np.int64)}
+    for name, column in means.items():
+        counts = total(rows[column].is_valid().to_numpy(), np.int64).clip(min=1)
+        figures[name] = total(rows[column].fill_null(0).to_numpy(), np.float64) / counts
+    ratings = pa.StructArray.from_arrays([whole(rows[name]) for name in fields], fields)
+    return to_table(
+        block=users["block"],
+        user_id=users["user_id"],
+        is_split=whole(users["n_ratings"]).is_valid(),
+        **{name: whole(users[name]).fill_null(pa.array(own)) for name, own in figures.items()},
+        ratings=pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ratings),
+    )
+
+
 def _block(
     rows: pa.Table, kinds: Mapping[str, pa.ListType], tables: Mapping[str, pa.Table]
 ) -> Block:

@@ -145,3 +145,25 @@ def test_ids_are_grouped_and_numbered_beyond_sixteen_bits(n_rows, width):
     np.add.at(expected, index, values)
     np.testing.assert_array_equal(sum_by(index, values, 70_000), expected)
     np.testing.assert_equal(distinct_ids(-index), np.unique(-index, return_inverse=True))
+
+
+def test_users_get_their_sorted_ratings_without_an_aggregate_of_lists(spark, monkeypatch):
+    plans, store = {}, UserBlocks.store
+
+    def explain_and_store(blocks, name, rows):
+        plans[name] = physical_plan(rows)
+        return store(blocks, name, rows)
+
+    monkeypatch.setattr(UserBlocks, "store", explain_and_store)
+    schema = "row_id long, user_id long, movie_id long, rating int, day_no int"
+    training = [(3, 7, 1, 5, 10), (1, 7, 2, 4, 15), (2, 7, 2, 3, None), (6, 2**62, 1, 1, None)]
+    held_out = [(0, 7, 1, 2, 99), (5, 4, 1, 2, 99)]
+    with UserBlocks(
+        *(literal_table(spark, rows, schema) for rows in (training, held_out)),
+        width=1,
+        extra_columns=[F.col("day_no")],
+        user_means={"mean_day": "day_no"},
+    ) as blocks:
+        users = blocks.users.select("user_id", "n_ratings", "mean_day", "ratings.row_id").collect()
+    assert users == [(4, 0, 0, [5]), (7, 3, 12.5, [0, 1, 2, 3]), (2**62, 1, 0, [6])]
+    assert "Aggregate" not in plans["ratings"]
