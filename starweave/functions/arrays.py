@@ -68,6 +68,13 @@ def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
 
+def put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`table[rows] = values` for a C-ordered table, copying each row in one piece."""
+    row = np.dtype((np.void, table.itemsize * table.shape[1]))
+    if len(rows):
+        table.view(row).put(rows, np.ascontiguousarray(values, table.dtype).view(row))
+
+
 def logistic(values: np.ndarray) -> np.ndarray:
     """1 / (1 + exp(-x)), which is 0 where the exponential overflows."""
     with np.errstate(over="ignore"):
@@ -110,7 +117,7 @@ class Groups:
         np.not_equal(ordered[1:], ordered[:-1], out=is_bound[1:-1])
         bounds = np.flatnonzero(is_bound)
         self._starts, self.sizes = bounds[:-1], bounds[1:] - bounds[:-1]
-        self.keys = ordered.take(self._starts)
+        self.keys = ordered.take(self._starts).astype(np.intp, copy=False)
 
     def sum(self, values: np.ndarray) -> np.ndarray:
         """The sum of each group's rows, in the order of `keys`."""

@@ -26,7 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.arrays import Arrays, Groups, by_batch, keyed_uniform, row_dots, to_matrix
+from starweave.functions.arrays import (
+    Arrays,
+    Groups,
+    by_batch,
+    keyed_uniform,
+    put_rows,
+    row_dots,
+    to_matrix,
+)
 from starweave.functions.vectors import vector_totals
 from starweave.models.base import History, Learning, RatingModel
 from starweave.operators.block_arrays import AXIS_KEYS, Block, key_ids, nested, unnested
@@ -297,10 +305,10 @@ class Descent(ABC):
 
     def gather(self, block: Block, state: Arrays, rows: np.ndarray) -> Arrays:
         """The values that `forward` needs for some rows of a block."""
-        return {
-            name: state[name].take(block.axis(term.axis).index[rows], axis=0)
-            for name, term in self.terms().items()
-        }
+        terms = self.terms()
+        axes = {term.axis for term in terms.values()}
+        places = {axis: block.axis(axis).index.take(rows).astype(np.intp) for axis in axes}
+        return {name: state[name].take(places[term.axis], axis=0) for name, term in terms.items()}
 
     def run_epoch(self, block: Block, state: Arrays) -> None:
         """Use every training row once."""
@@ -336,8 +344,8 @@ class Descent(ABC):
         values *= (1 - rate * term.learning.penalty * groups.sizes).astype(np.float32)[:, None]
         pull *= rate.astype(np.float32)[:, None]
         values += pull
-        state[name][groups.keys] = values
-        state[f"strain.{name}"][groups.keys] += strain
+        put_rows(state[name], groups.keys, values)
+        np.add.at(state[f"strain.{name}"], groups.keys, strain)
 
     def errors(self, block: Block, state: Arrays, part: slice) -> np.ndarray:
         """Rating minus prediction for a part of the block's rows."""
@@ -352,11 +360,11 @@ class Descent(ABC):
     def _step(self, block: Block, state: Arrays, rows: np.ndarray, pulls: Arrays) -> None:
         terms = self.terms()
         pred, slopes = self.forward(self.gather(block, state, rows))
-        error = (block["rating"][rows] - state["mean"] - pred)[:, None]
+        error = (block["rating"].take(rows) - state["mean"] - pred)[:, None]
 
         # Different ratings pull a vector in different directions, so the strongest direction is
         # what strains it. Copies of one pair all pull the same way, on all terms at once.
-        repetition = state["repetition"][rows]
+        repetition = state["repetition"].take(rows)
         repeated, measured = np.flatnonzero(repetition), {}
         per_row, by_copies = defaultdict(float), np.zeros(len(rows))
         for name, term in terms.items():
@@ -370,13 +378,13 @@ class Descent(ABC):
         by_copies *= repetition
 
         axes = {term.axis for term in terms.values()}
-        grouped = {axis: Groups(block.axis(axis).index[rows]) for axis in axes}
+        grouped = {axis: Groups(block.axis(axis).index.take(rows)) for axis in axes}
         copy_strains = {axis: groups.sum(by_copies) for axis, groups in grouped.items()}
         for name, term in terms.items():
             groups = grouped[term.axis]
             pull = groups.weighted_sum(slopes[name], error)
             if name in pulls:
-                pulls[name][groups.keys] += pull
+                put_rows(pulls[name], groups.keys, pulls[name].take(groups.keys, axis=0) + pull)
             strain = groups.sizes * per_row[term.family] + copy_strains[term.axis]
             self.move(state, name, term, groups, pull, strain)
 
@@ -421,7 +429,7 @@ def _top_curvature(slopes: np.ndarray) -> float:
     """The mean squared slope along the direction in which it is largest, by power iteration."""
     if slopes.shape[1] == 1:
         return float(np.square(slopes).mean())
-    direction = slopes.sum(axis=0)
+    direction = np.einsum("ij->j", slopes)
     for _ in range(4):
         length = len(slopes) * np.linalg.norm(direction) + _TINY
         direction = (slopes @ direction) @ slopes / length

@@ -108,7 +108,7 @@ class FactorTrainer(Descent):
 
     def gather(self, block: Block, state: Arrays, rows: np.ndarray) -> Arrays:
         values = super().gather(block, state, rows)
-        return values | {"dev": state["dev"][rows]} if self.day_bias else values
+        return values | {"dev": state["dev"].take(rows, axis=0)} if self.day_bias else values
 
 
 @dataclass(frozen=True, kw_only=True)

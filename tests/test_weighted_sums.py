@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from starweave.functions.arrays import Groups
+from starweave.functions.arrays import Groups, put_rows
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 3000])
@@ -13,3 +13,14 @@ def test_weighted_sums_round_like_sums_of_the_products(n_rows, width):
     expected = groups.sum(weights * table[rows])
     np.testing.assert_array_equal(groups.weighted_sum(table[rows], weights), expected, strict=True)
     np.testing.assert_array_equal(groups.weighted_sum(table, weights, rows), expected, strict=True)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 30])
+@pytest.mark.parametrize("width", [1, 16])
+def test_rows_are_put_in_one_piece_as_an_assignment_would_put_them(n_rows, width):
+    draw = np.random.default_rng(0)
+    table, rows = draw.random((40, width), np.float32), draw.permutation(40)[:n_rows]
+    expected, values = table.copy(), draw.random((width, n_rows)).T
+    expected[rows] = values
+    put_rows(table, rows, values)
+    np.testing.assert_array_equal(table, expected, strict=True)
