@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -106,6 +106,8 @@ class Groups:
 
     # Below this width one `reduceat` beats a vectorised sum per group size.
     WIDE = 48
+    # But it pays for every group and column, so groups of up to so many rows are spared it.
+    FEW = 4
 
     def __init__(self, index: np.ndarray):
         # Numpy sorts 16-bit numbers in linear time, so longer ones are sorted digit by digit.
@@ -151,19 +153,33 @@ class Groups:
             return np.add.reduceat(table.take(ordered_rows, axis=0), self._starts)
         sums = table.take(ordered_rows[self._starts], axis=0)
         if table.shape[1] < self.WIDE:
-            several, members, starts = self._with_several
-            sums[several] = np.add.reduceat(table.take(ordered_rows[members], axis=0), starts)
+            for alike, members in self._few:
+                rest = table.take(ordered_rows.take(members), axis=0)
+                put_rows(sums, alike, sums.take(alike, axis=0) + reduce(np.add, rest))
+            many, members, starts = self._many
+            rest = table.take(ordered_rows.take(members), axis=0)
+            put_rows(sums, many, np.add.reduceat(rest, starts))
             return sums
         for alike, members in self._by_size:
             sums[alike] = table.take(ordered_rows[members], axis=0).sum(axis=0)
         return sums
 
     @cached_property
-    def _with_several(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The groups of several rows, the sorted positions of their rows, and where each starts."""
-        several = np.flatnonzero(self.sizes > 1)
-        members, sizes = np.flatnonzero((self.sizes > 1).repeat(self.sizes)), self.sizes[several]
-        return several, members, sizes.cumsum() - sizes
+    def _few(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per size from 2 to `FEW`: its groups, and the sorted positions of their later rows."""
+        groups = {size: np.flatnonzero(self.sizes == size) for size in range(2, self.FEW + 1)}
+        return [
+            (alike, self._starts.take(alike) + np.arange(1, size)[:, None])
+            for size, alike in groups.items()
+            if len(alike)
+        ]
+
+    @cached_property
+    def _many(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The larger groups, the sorted positions of their rows, and where each starts."""
+        is_large = self.sizes > self.FEW
+        many, members = np.flatnonzero(is_large), np.flatnonzero(is_large.repeat(self.sizes))
+        return many, members, self.sizes[many].cumsum() - self.sizes[many]
 
     @cached_property
     def _by_size(self) -> list[tuple[np.ndarray, np.ndarray]]:

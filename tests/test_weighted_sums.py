@@ -24,3 +24,12 @@ def test_rows_are_put_in_one_piece_as_an_assignment_would_put_them(n_rows, width
     expected[rows] = values
     put_rows(table, rows, values)
     np.testing.assert_array_equal(table, expected, strict=True)
+
+
+def test_small_groups_are_spared_the_sum_by_column_and_round_like_it():
+    draw, sizes = np.random.default_rng(0), np.tile(np.arange(1, 12), 20)
+    groups = Groups(np.arange(len(sizes)).repeat(sizes))
+    values = draw.random((sizes.sum(), 20), np.float32)
+    expected = np.add.reduceat(values, sizes.cumsum() - sizes)
+    np.testing.assert_array_equal(groups.sum(values), expected, strict=True)
+    assert groups.sizes[groups._many[0]].min() == 5
