@@ -33,3 +33,9 @@ def test_small_groups_are_spared_the_sum_by_column_and_round_like_it():
     expected = np.add.reduceat(values, sizes.cumsum() - sizes)
     np.testing.assert_array_equal(groups.sum(values), expected, strict=True)
     assert groups.sizes[groups._many[0]].min() == 5
+
+
+def test_a_mini_batch_takes_the_products_of_all_group_sizes_at_once():
+    groups = Groups(np.arange(40).repeat(np.arange(1, 41)))
+    assert [len(run) for run in groups._runs(Groups.RUN_VALUES // 100)] == [39]
+    assert [len(run) for run in groups._runs(1)] == [1] * 39
