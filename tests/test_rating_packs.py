@@ -104,3 +104,16 @@ def test_a_sizeable_catalogue_is_broadcast_only_beside_many_ratings(
     )
     with RatingMatrix(ratings, width=2) as matrix:
         assert matrix.training.broadcasts_movies == is_broadcast
+
+
+@pytest.mark.parametrize(("n_movies", "n_bytes"), [(255, 1), (300, 2)])
+def test_a_movie_takes_no_more_bytes_than_the_catalogue_needs(spark, n_movies, n_bytes):
+    ratings = spark.range(600).selectExpr(
+        "id AS row_id", "id % 7 AS user_id", f"id % {n_movies} * 1000 AS movie_id", "3 AS rating"
+    )
+    with RatingMatrix(ratings, width=2) as matrix:
+        users = matrix.counts["user"].selectExpr("user_id", "array(0D) AS values")
+        packs = rating_packs.RatingPacks(matrix, users, 1)
+        assert packs.rows.selectExpr("sum(length(movies))").first()[0] == 600 * n_bytes
+        places = packs.by_user(lambda pack: pa.table({"no": pack["movies"]}), "no long").collect()
+    assert sorted(places) == sorted((row % n_movies,) for row in range(600))
