@@ -117,3 +117,17 @@ def test_a_movie_takes_no_more_bytes_than_the_catalogue_needs(spark, n_movies, n
         assert packs.rows.selectExpr("sum(length(movies))").first()[0] == 600 * n_bytes
         places = packs.by_user(lambda pack: pa.table({"no": pack["movies"]}), "no long").collect()
     assert sorted(places) == sorted((row % n_movies,) for row in range(600))
+
+
+def test_passes_over_all_components_leave_the_targets_as_they_are(planted, monkeypatch):
+    seen, update = [], rating_packs.RatingPacks.update
+
+    def noted(packs, *arguments):
+        figures = update(packs, *arguments)
+        seen.append(packs.rows.select("targets", "held_targets").collect())
+        return figures
+
+    monkeypatch.setattr(rating_packs.RatingPacks, "update", noted)
+    trainer = PmfTrainer(rank=2, passes=2, components_at_once=2, iterations=1, nonnegative=True)
+    trainer.fit(rated_rows(planted), rated_rows(planted, [4]))
+    assert len(seen) == 3 and seen[0] == seen[1] == seen[2]
